@@ -3,7 +3,7 @@
 A plug-in's vote stands until it votes again. Pairing each bar with each expert's standing
 vote would multiply the bars by the number of experts. Instead each vote becomes a *shift*:
 how much it moves the weighted sum, for each of the seven regimes. A bar then reads the
-running sum of the shifts for its own regime. The sums are decimals, so they never drift.
+running sum of the shifts for its own regime.
 """
 
 from pyspark.sql import DataFrame
@@ -22,16 +22,19 @@ CONSENSUS_INPUTS = ("regime_id", "adx_val", "rsi_val", "atr_rel")
 # The running sums that a bar gets, and the column of the shifts that each one adds up.
 STANDING_SUMS = {"plugins": "joined", **{f"standing_{regime}": f"shift_{regime}" for regime in REGIMES}}
 
+# Weights are rounded to multiples of 1 / this. Doubles add those exactly, so the running sums never drift.
+_WEIGHT_GRID = number(2**40)
 _EXPERT_VOTES = Series(("symbol", "experto_id"), "bar_ts", "day")
 
 
 def vote_shifts(votes: DataFrame, weights: DataFrame) -> DataFrame:
     """Per symbol and bar_ts: how many plug-ins voted for the first time, and the shift per regime."""
     cast = _EXPERT_VOTES.scan(project(final_votes(votes), "*", day=utc_day("bar_ts")), replaced=previous("voto"))
-    changes = project(cast.where("NOT voto <=> replaced"), "*", change="tinyint(voto - coalesce(replaced, 0))")
-    by_regime = {f"weight_{regime}": f"CAST(max(IF(regime = '{regime}', weight, NULL)) AS DECIMAL(30, 15))" for regime in REGIMES}
+    changes = project(cast.where("NOT voto <=> replaced"), "*", change="voto - coalesce(replaced, 0)")
+    on_grid = f"rint(weight * {_WEIGHT_GRID}) / {_WEIGHT_GRID}"
+    by_regime = {f"weight_{regime}": f"max(IF(regime = '{regime}', {on_grid}, NULL))" for regime in REGIMES}
     weighted = changes.join(summarize(weights, ["experto_id"], **by_regime), "experto_id", "left")
-    shifts = {f"shift_{regime}": f"sum(change * coalesce(weight_{regime}, 1))" for regime in REGIMES}
+    shifts = {f"shift_{regime}": f"sum(change * coalesce(weight_{regime}, 1D))" for regime in REGIMES}
     return summarize(weighted, BAR_KEY, joined="count_if(replaced IS NULL)", **shifts)
 
 
@@ -64,7 +67,7 @@ def with_consensus(bars: DataFrame, shifts: DataFrame | None, weights: DataFrame
     )
     momentum = "momentum_vote * coalesce(momentum_weight, 1D)"
     guarded = f"IF(is_stable, {momentum} + coalesce(guardian_weight, 1D), {momentum} * {number(rules.veto_damping)})"
-    standing = f"double(CASE regime_id {' '.join(f'WHEN {regime} THEN standing_{regime}' for regime in REGIMES)} END)"
+    standing = f"CASE regime_id {' '.join(f'WHEN {regime} THEN standing_{regime}' for regime in REGIMES)} END"
     weighted = seen.join(_built_in_weights(weights).hint("broadcast"), "regime_id", "left")
     return project(weighted, *seen.columns, **consensus_values(f"{guarded} + {standing}"))
 

@@ -20,6 +20,7 @@ from barloom.operators.indicators import (
     MACD_SLOW_SPAN,
     MAIN_SPAN,
     OSCILLATOR_SPAN,
+    PRICE_SPANS,
     VOLUME_BARS,
 )
 from barloom.operators.relational import derive, newest, project, top
@@ -29,7 +30,7 @@ from barloom.sources.schemas import FAN_SPANS, INDICATORS
 
 FRAME_BARS = 400
 
-_FRAMES_AT_ONCE = 64
+_FRAMES_AT_ONCE = 32
 _ADDED = "frame_bars int, " + ", ".join(f"{name} double" for name in INDICATORS)
 
 
@@ -77,86 +78,98 @@ def _evaluate(rows: DataFrame, keys: Sequence[str], order: str, wanted: str, kee
 def _frame_kernel(pack: Pack) -> Iterator[tuple[np.ndarray, dict]]:
     wanted = np.flatnonzero(pack["is_wanted"])
     if len(wanted):
-        frames = _frames_as_polled(pack["bar_ts"].astype(np.int64), pack["is_wanted"])
-        inputs = [pack[name].astype(np.float64) for name in INDICATOR_INPUTS]
-        chunks = (frames[start : start + _FRAMES_AT_ONCE] for start in range(0, len(frames), _FRAMES_AT_ONCE))
+        links, frames = _frames_as_polled(pack["bar_ts"].astype(np.int64), pack["is_wanted"])
         with np.errstate(divide="ignore", invalid="ignore"):
-            parts = [_indicators(chunk, *inputs) for chunk in chunks]
-        yield wanted, {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+            indicators = _indicators(_moves(pack, *links.T), frames)
+        yield wanted, indicators
 
 
-def _frames_as_polled(times: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
-    """Per wanted row, the row indices of its frame, oldest bar first and padded in front with -1."""
-    known_times, versions, frames = [], array("q", [-1] * FRAME_BARS), array("q")
+def _frames_as_polled(times: np.ndarray, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replay the rows in order and take down the frame at each wanted one.
+
+    A *link* is a row and the row of the bar before it, or -1 for none. Returns all links,
+    and per frame the indices of its links, oldest first and padded in front with -1.
+    """
+    known_times, versions, links = [], [], []
+    chain, frames = array("q", [-1] * FRAME_BARS), array("q")
     for row, (time, wanted) in enumerate(zip(times.tolist(), is_wanted.tolist())):
         slot = bisect_left(known_times, time)
-        if known_times[slot : slot + 1] == [time]:
-            versions[FRAME_BARS + slot] = row
-        else:
+        if known_times[slot : slot + 1] != [time]:
             known_times.insert(slot, time)
-            versions.insert(FRAME_BARS + slot, row)
+            versions.insert(slot, row)
+            chain.insert(FRAME_BARS + slot, -1)
+        versions[slot] = row
+        for relinked in range(slot, min(slot + 2, len(versions))):
+            chain[FRAME_BARS + relinked] = len(links)
+            links.append((versions[relinked], versions[relinked - 1] if relinked else -1))
         if wanted:
-            frames.extend(versions[-FRAME_BARS:])
-    return np.frombuffer(frames, dtype=np.int64).reshape(-1, FRAME_BARS)
+            frames.extend(chain[-FRAME_BARS:])
+            if len(versions) > FRAME_BARS:
+                frames[-FRAME_BARS] = len(links)
+                links.append((versions[-FRAME_BARS], -1))
+    return np.array(links), np.frombuffer(frames, dtype=np.int64).reshape(-1, FRAME_BARS)
+
+
+def _moves(pack: Pack, now: np.ndarray, before: np.ndarray) -> dict[str, np.ndarray]:
+    """What each link contributes to the averages, followed by the zero that padding contributes."""
+    high, low, close, volume = (pack[name] for name in INDICATOR_INPUTS)
+    is_linked = before >= 0
+    step, rise, fall = (is_linked * (prices[now] - prices[before]) for prices in (close, high, -low))
+    gap = np.maximum(np.abs(high[now] - close[before]), np.abs(low[now] - close[before]))
+    moves = {
+        "bar": np.ones(len(now)),
+        "close": close[now],
+        "gain": np.maximum(step, 0),
+        "loss": np.maximum(-step, 0),
+        "range": np.maximum(high[now] - low[now], np.where(is_linked, gap, -np.inf)),
+        "advance": rise * (rise > np.maximum(fall, 0)),
+        "decline": fall * (fall > np.maximum(rise, 0)),
+        "volume": volume[now],
+    }
+    return {name: np.append(values, 0.0) for name, values in moves.items()}
 
 
-def _indicators(
-    frames: np.ndarray, highs: np.ndarray, lows: np.ndarray, closes: np.ndarray, volumes: np.ndarray
-) -> dict[str, np.ndarray]:
+def _indicators(moves: dict[str, np.ndarray], frames: np.ndarray) -> dict[str, np.ndarray]:
     """The indicators of each frame's last bar; NaN where one is undefined."""
-    filled = (frames >= 0).astype(np.float64)
-    sizes = filled.sum(axis=1)
-    high, low, close = highs[frames], lows[frames], closes[frames] * filled
     age = np.arange(FRAME_BARS - 1, -1, -1)
-
-    def step(now: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """``now`` minus the previous bar's ``before``; 0 where the frame has no previous bar."""
-        moves = np.zeros_like(now)
-        moves[:, 1:] = (now[:, 1:] - before[:, :-1]) * filled[:, :-1]
-        return moves
-
-    def closing_means(values: np.ndarray, span: int) -> np.ndarray:
-        """The average at the last bar but one, and at the last bar."""
-        weights = decay(span) ** age[:, None] * (age[:, None] >= [1, 0])
-        return ((values @ weights) / (filled @ weights)).T
-
-    scale = decay(OSCILLATOR_SPAN) ** age
-    weight_so_far = np.cumsum(filled * scale, axis=1) + (1 - filled)
-
-    def running_means(values: np.ndarray) -> np.ndarray:
-        return np.cumsum(values * scale, axis=1) / weight_so_far
-
-    gap = np.maximum(np.abs(step(high, close)), np.abs(step(low, close)))
-    true_range = (high - low) * filled
-    np.maximum(true_range[:, 1:], gap[:, 1:], out=true_range[:, 1:], where=frames[:, :-1] >= 0)
-    atr = running_means(true_range)
-
-    rise, fall = step(high, high), -step(low, low)
-    di_plus = 100 * running_means(rise * (rise > np.maximum(fall, 0))) / (atr + EPSILON)
-    di_minus = 100 * running_means(fall * (fall > np.maximum(rise, 0))) / (atr + EPSILON)
-    adx = closing_means(100 * np.abs(di_plus - di_minus) / (di_plus + di_minus + EPSILON), OSCILLATOR_SPAN)
-
-    close_step = step(close, close)
-    gain = closing_means(np.maximum(close_step, 0), OSCILLATOR_SPAN)
-    loss = closing_means(np.maximum(-close_step, 0), OSCILLATOR_SPAN)
-    rsi = 100 - 100 / (1 + gain / (loss + EPSILON))
-
-    ema = {span: closing_means(close, span) for span in (*FAN_SPANS, MACD_FAST_SPAN, MACD_SLOW_SPAN)}
-    volume = volumes[frames[:, -VOLUME_BARS:]]
-    mean_volume = volume.mean(axis=1)
+    weights = {(span, 0): decay(span) ** age for span in (*PRICE_SPANS, OSCILLATOR_SPAN)}
+    weights |= {(span, 1): weights[span, 0] * (age > 0) for span in (MAIN_SPAN, OSCILLATOR_SPAN)}
+    weights |= {"all": age >= 0, "volume": age < VOLUME_BARS}
+    weight_matrix, move_matrix = np.array(list(weights.values())), np.column_stack(list(moves.values()))
+    closing_weights = np.column_stack([weights[OSCILLATOR_SPAN, back] for back in (0, 1)])
+
+    # ADX needs the directional index at every bar of a frame. Its common factors cancel, which
+    # leaves the ratio of two running sums.
+    net = moves["advance"] - moves["decline"]
+    gross = moves["advance"] + moves["decline"] + EPSILON * (moves["range"] + EPSILON * moves["bar"]) / 100
+    sums, index_sums = [], []
+    for start in range(0, len(frames), _FRAMES_AT_ONCE):
+        chunk = frames[start : start + _FRAMES_AT_ONCE]
+        sums.append(weight_matrix @ move_matrix.take(chunk, axis=0))
+        ahead, moved = (np.cumsum(part.take(chunk) * weights[OSCILLATOR_SPAN, 0], axis=1) for part in (net, gross))
+        index_sums.append(np.divide(np.abs(ahead), moved, out=ahead, where=chunk >= 0) @ closing_weights)
+    total = {key: dict(zip(moves, by_move)) for key, by_move in zip(weights, np.concatenate(sums).transpose(1, 2, 0))}
+
+    def mean(move: str, span: int = OSCILLATOR_SPAN, back: int = 0) -> np.ndarray:
+        return total[span, back][move] / total[span, back]["bar"]
+
+    rsi = [100 - 100 / (1 + mean("gain", back=back) / (mean("loss", back=back) + EPSILON)) for back in (0, 1)]
+    adx = [100 * np.concatenate(index_sums)[:, back] / total[OSCILLATOR_SPAN, back]["bar"] for back in (0, 1)]
+    close, volume = moves["close"][frames[:, -1]], moves["volume"][frames[:, -1]]
+    mean_volume = total["volume"]["volume"] / VOLUME_BARS * (total["volume"]["bar"] == VOLUME_BARS)
     return {
-        "frame_bars": sizes,
-        **{f"ema_{span}": ema[span][1] for span in FAN_SPANS},
-        "ema_princ": ema[MAIN_SPAN][1],
-        "ema_princ_slope": ema[MAIN_SPAN][1] - ema[MAIN_SPAN][0],
-        "rsi_val": rsi[1],
-        "rsi_velocidad": rsi[1] - rsi[0],
-        "macd_val": ema[MACD_FAST_SPAN][1] - ema[MACD_SLOW_SPAN][1],
-        "di_plus": di_plus[:, -1].copy(),
-        "di_minus": di_minus[:, -1].copy(),
-        "adx_val": adx[1],
-        "adx_diff": adx[1] - adx[0],
-        "atr_act": atr[:, -1].copy(),
-        "atr_rel": np.where(close[:, -1] != 0, atr[:, -1] / close[:, -1], np.nan),
-        "volumen_relativo": np.where((sizes >= VOLUME_BARS) & (mean_volume != 0), volume[:, -1] / mean_volume, np.nan),
+        "frame_bars": total["all"]["bar"],
+        **{f"ema_{span}": mean("close", span) for span in FAN_SPANS},
+        "ema_princ": mean("close", MAIN_SPAN),
+        "ema_princ_slope": mean("close", MAIN_SPAN) - mean("close", MAIN_SPAN, back=1),
+        "rsi_val": rsi[0],
+        "rsi_velocidad": rsi[0] - rsi[1],
+        "macd_val": mean("close", MACD_FAST_SPAN) - mean("close", MACD_SLOW_SPAN),
+        "di_plus": 100 * mean("advance") / (mean("range") + EPSILON),
+        "di_minus": 100 * mean("decline") / (mean("range") + EPSILON),
+        "adx_val": adx[0],
+        "adx_diff": adx[0] - adx[1],
+        "atr_act": mean("range"),
+        "atr_rel": np.where(close != 0, mean("range") / close, np.nan),
+        "volumen_relativo": np.where(mean_volume != 0, volume / mean_volume, np.nan),
     }

@@ -122,6 +122,8 @@ class Series:
             carries[carried] = running.across.format(summary=f"_{name}", window=across)
             insides[inside] = running.inside.format(value=running.value, window=within)
             results[name] = running.merge.format(inside=inside, carried=carried)
+        # The join below would add this filter to one of the two readers only, and they could share no shuffle.
+        rows = rows.where(f"{self.slice} IS NOT NULL")
         inherited = project(summarize(rows, self.slice_keys, **summaries), *self.slice_keys, **carries)
         joined = project(rows, "*", **insides).join(inherited.hint("shuffle_hash"), self.slice_keys)
         return project(joined, *rows.columns, **results)
@@ -149,11 +151,13 @@ class Series:
     def sliced_evenly(self, rows: DataFrame) -> DataFrame:
         """Add the slice column where the order has no natural periods, as with ids that have gaps.
 
-        Slices are Spark's range partitions. Their bounds come from a random sample, so the
-        result is stored at once: every reader then sees the same slices.
+        Rows are sorted into range partitions, and each partition is cut into runs of equal
+        length. The ranges come from a random sample, so the result is stored at once: every
+        reader then sees the same slices.
         """
-        ranges = rows.repartitionByRange(*self.keys, self.order)
-        return materialize(derive(ranges, **{self.slice: "spark_partition_id()"}))
+        ordered = rows.repartitionByRange(*self.keys, self.order).sortWithinPartitions(*self.keys, self.order)
+        number = f"monotonically_increasing_id() DIV {block_rows(rows.sparkSession)}"
+        return materialize(derive(ordered, **{self.slice: number}))
 
 
 def as_of(

@@ -1,14 +1,15 @@
 """Score many settings of the trading rules in one pass over the signals.
 
-Signals are not copied per trial. They are shuffled once, by symbol and day; each day gets
-one header row that lists its trials; and the kernel advances all trials of many days
-together, one bar at a time, as (day x trial) arrays.
+Signals are not copied per trial. They are shuffled by symbol and day, once per set of about
+500 trials; each day gets one header row that lists its trials; and the kernel advances all
+trials of many days together, one bar at a time, as (day x trial) arrays.
 
 The evaluation rules differ from the live ones: conviction is tested first and on the raw
 vote sum, the trailing stop arms later, clusters never mix sides, and there is no loss limit.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,7 @@ from barloom.functions.signals import side_name
 from barloom.operators.account import with_day_ends
 from barloom.operators.bars import BAR_KEY, HISTORY
 from barloom.operators.drawdown import chain_days
-from barloom.operators.groups import Kernel, Pack, dense_array, map_groups
+from barloom.operators.groups import Kernel, Pack, map_groups
 from barloom.operators.relational import project, stack, summarize
 
 SETTINGS = ("umbral_disparo", "umbral_cierre", "tp_cluster", "trailing_pct", "max_ordenes")
@@ -31,7 +32,9 @@ REASONS = ("day_end", "conviction", "target", "trailing")
 
 # Keeps the efficiency of a trial without any drawdown finite.
 _EPSILON = 1e-9
+_TRIALS_PER_SET = 512
 _LANES_PER_PACK = 8192
+_FEWEST_LANES_PER_DAY = 64
 _CLOSES_PER_BATCH = 65_536
 
 
@@ -47,7 +50,7 @@ class TrialRun:
     """Trials on the result of ``trial_days``.
 
     ``trials`` has a trial_id and the ``SETTINGS``. With a symbol column, each symbol has its
-    own trials; without, all share them. Either way there are ``count`` per symbol.
+    own trials; without, all share them. ``count`` is their number per symbol.
     """
 
     days: DataFrame
@@ -76,17 +79,19 @@ class TrialRun:
         scores = summarize(days, keys, closes="sum(closes)", total_pnl="double(sum(net))", max_drawdown="double(max(deepest))")
         return project(scores, "*", efficiency=f"total_pnl / (max_drawdown + {number(_EPSILON)})")
 
-    def _fold(self, kernel: Kernel, keep: tuple[str, ...] | list[str], added: str) -> DataFrame:
-        headers = self.days.where("NOT ends_day").select(*HISTORY.slice_keys).distinct()
-        listed = f"collect_list(struct(bigint(trial_id) AS id, array({', '.join(SETTINGS)}) AS settings))"
-        if "symbol" in self.trials.columns:
-            headers = headers.join(summarize(self.trials, ["symbol"], trials=listed), "symbol")
-        else:
-            headers = headers.withColumn("trials", self.trials.selectExpr(listed).scalar())
-        headers = project(headers, *HISTORY.slice_keys, trial_ids="trials.id", settings="trials.settings", ends_day="false")
-        rows = stack(self.days, headers)
-        days_per_pack = max(1, _LANES_PER_PACK // max(self.count, 1))
-        return map_groups(rows, HISTORY.slice_keys, "bar_ts", kernel, keep, added, days_per_pack)
+    def _fold(self, kernel: Kernel, keep: Sequence[str], added: str) -> DataFrame:
+        sets = max(math.ceil(self.count / _TRIALS_PER_SET), 1)
+        owner = ["symbol", "trial_set"] if "symbol" in self.trials.columns else ["trial_set"]
+        listed = summarize(
+            project(self.trials, "*", trial_set=f"int(pmod(xxhash64(trial_id), {sets}))"),
+            owner,
+            trials=f"collect_list(struct(bigint(trial_id) AS trial_id, {', '.join(SETTINGS)}))",
+        )
+        days = project(self.days, "*", trial_set=f"explode(sequence(0, {sets - 1}))")
+        group = [*HISTORY.slice_keys, "trial_set"]
+        headers = days.where("NOT ends_day").select(*group, "ends_day").distinct().join(listed, owner)
+        days_per_pack = _LANES_PER_PACK * sets // max(self.count, _FEWEST_LANES_PER_DAY)
+        return map_groups(stack(days, headers), group, "bar_ts", kernel, keep, added, days_per_pack)
 
 
 def mark_best(scores: DataFrame, trial: str) -> DataFrame:
@@ -115,22 +120,25 @@ class _Lockstep:
         self.pack = pack
         lengths = np.diff(pack.starts, append=len(pack)) - 1
         # The header has no bar_ts and sorts first. A day without one holds only a day-end copy.
-        has_header = pack.rows["trial_ids"].is_valid().to_numpy(zero_copy_only=False)[pack.starts]
+        has_header = pack.rows["trials"].is_valid().to_numpy(zero_copy_only=False)[pack.starts]
         longest_first = np.argsort(-lengths[has_header], kind="stable")
         self.headers, self.lengths = pack.starts[has_header][longest_first], lengths[has_header][longest_first]
-        ids = pack.rows["trial_ids"].take(self.headers)
-        self.trials = len(ids[0]) if len(ids) else 0
-        self.trial_ids = dense_array(ids, self.trials).ravel()
+
+        # Days with fewer trials than the widest get idle lanes, whose NaN settings never open an order.
+        listed = pack.rows["trials"].take(self.headers)
+        counts, trials = listed.value_lengths().to_numpy(), listed.flatten()
+        self.width = counts.max(initial=0)
+        self.is_used = np.arange(self.width) < counts[:, None]
+        self.trial_ids = np.zeros(self.is_used.shape, dtype=np.int64)
+        self.trial_ids[self.is_used] = trials.field("trial_id").to_numpy()
+        self.settings = np.full((len(SETTINGS), *self.is_used.shape), np.nan)
+        self.settings[:, self.is_used] = [trials.field(name).to_numpy() for name in SETTINGS]
 
     def __iter__(self) -> Iterator[_Closes]:
-        if not self.trials:
-            return
-        settings = dense_array(self.pack.rows["settings"].take(self.headers), self.trials, len(SETTINGS))
-        settings = np.ascontiguousarray(settings.transpose(2, 0, 1))
         prices, votes, day_ends = self.pack["close_price"], self.pack["vote_sum"], self.pack["ends_day"]
-        state = np.zeros((5, *settings.shape[1:]))
-        for step, running in enumerate(np.searchsorted(-self.lengths, -np.arange(self.lengths[0]))):
-            fire_at, conviction_floor, target, trailing_share, max_orders = settings[:, :running]
+        state = np.zeros((5, *self.is_used.shape))
+        for step, running in enumerate(np.searchsorted(-self.lengths, -np.arange(self.lengths.max(initial=0)))):
+            fire_at, conviction_floor, target, trailing_share, max_orders = self.settings[:, :running]
             side, orders, cost, peak, opened_row = state[:, :running]
             rows = self.headers[:running, None] + 1 + step
             price, vote, day_end = prices[rows], votes[rows], day_ends[rows]
@@ -141,7 +149,7 @@ class _Lockstep:
             trailed = (peak > TRAILING_FROM) & (pnl < trailing_share * peak)
             lanes = np.flatnonzero((orders > 0) & (day_end | doubted | on_target | trailed))
             if len(lanes):
-                days = lanes // self.trials
+                days = lanes // self.width
                 reasons = np.where(day_end.take(days), 0, np.where(doubted.take(lanes), 1, 3 - on_target.take(lanes)))
                 units = side.take(lanes) * orders.take(lanes)
                 yield _Closes(lanes, rows.take(days), opened_row.take(lanes), units, reasons, pnl.take(lanes) + 0.0)
@@ -161,7 +169,7 @@ def _closes_kernel(pack: Pack) -> Iterator[tuple[np.ndarray, dict]]:
     def as_batch(steps: list[_Closes]) -> tuple[np.ndarray, dict]:
         closes = _Closes(*map(np.concatenate, zip(*(vars(step).values() for step in steps))))
         return closes.rows, {
-            "trial_id": lockstep.trial_ids[closes.lanes],
+            "trial_id": lockstep.trial_ids.take(closes.lanes),
             "opened_ts": times[closes.opened_rows.astype(np.int64)],
             "direction": np.sign(closes.units),
             "orders": np.abs(closes.units),
@@ -182,8 +190,8 @@ def _closes_kernel(pack: Pack) -> Iterator[tuple[np.ndarray, dict]]:
 
 def _summary_kernel(pack: Pack) -> Iterator[tuple[np.ndarray, dict]]:
     lockstep = _Lockstep(pack)
-    closes, net, fall = np.zeros((3, len(lockstep.trial_ids)))
-    high, low = np.full((2, len(lockstep.trial_ids)), np.nan)
+    closes, net, fall = np.zeros((3, lockstep.is_used.size))
+    high, low = np.full((2, lockstep.is_used.size), np.nan)
     for step in lockstep:
         closes[step.lanes] += 1
         net[step.lanes] += step.pnl
@@ -193,4 +201,5 @@ def _summary_kernel(pack: Pack) -> Iterator[tuple[np.ndarray, dict]]:
         low[lanes] = np.fmin(low[lanes], point)
         fall[lanes] = np.maximum(fall[lanes], best - point)
     summary = {"trial_id": lockstep.trial_ids, "closes": closes, "net": net, "high": high, "low": low, "fall": fall}
-    yield np.repeat(lockstep.headers, lockstep.trials), summary
+    used = np.flatnonzero(lockstep.is_used)
+    yield lockstep.headers.repeat(lockstep.width)[used], {name: lanes.take(used) for name, lanes in summary.items()}

@@ -1,11 +1,12 @@
 """Sliding windows of indicators, scaled for a model, and the labels of what followed them."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -188,6 +189,32 @@ def with_pooled_inputs(samples: DataFrame, spec: WindowSpec) -> DataFrame:
     return samples.withColumn("inputs", pooled("x")).drop("x")
 
 
+def rolling_z_scores(bars: DataFrame, keep: Sequence[str], length: int, scores: Mapping[str, str]) -> DataFrame:
+    """History bars' ``keep`` columns, and for each name in ``scores`` its column's z-score in the last bars.
+
+    Nulls are left out of a window; a score is null until a symbol has ``length`` bars. Spark's
+    sliding frames would aggregate each window anew, row by row, which is many times slower.
+    """
+    blocks = HISTORY.blocks(bars, before=length - 1)
+    rows = blocks.selectExpr(*keep, "block", "position", "is_own", *scores.values())
+    added = ", ".join(f"{name} double" for name in scores)
+    return map_groups(rows, HISTORY.block_keys, "position", partial(_z_score_kernel, length, scores), keep, added)
+
+
+def _z_score_kernel(length: int, scores: Mapping[str, str], pack: Pack) -> Iterator[tuple[np.ndarray, dict]]:
+    own, results = np.flatnonzero(pack["is_own"]), {}
+    for name, column in scores.items():
+        values = np.append(np.full(length - 1, np.nan), pack[column])
+        # Measuring from the scored value makes a constant window exactly 0.
+        gaps = sliding_window_view(values, length)[own] - pack[column][own, None]
+        is_known = ~np.isnan(gaps)
+        with np.errstate(invalid="ignore"):
+            mean = gaps.sum(axis=1, where=is_known) / is_known.sum(axis=1)
+            deviation = np.sqrt(((gaps - mean[:, None]) ** 2).sum(axis=1, where=is_known) / is_known.sum(axis=1))
+        results[name] = np.where(pack["position"][own] >= length - 1, (0 - mean) / (deviation + STD_EPSILON), np.nan)
+    yield own, results
+
+
 def _window_kernel(spec: WindowSpec, back: int, pooled: bool, pack: Pack) -> Iterator[tuple[np.ndarray, dict]]:
     values, wanted = spec.matrix(pack), np.flatnonzero(pack["is_wanted"])
     for start in range(0, len(wanted), WINDOWS_AT_ONCE):

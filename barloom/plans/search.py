@@ -24,7 +24,6 @@ from barloom.sources.tables import collect_settings, read_table
 
 # The model needs 45 bars for its first vote, and trading starts two bars after that.
 WARM_UP_BARS = 46
-MAX_THRESHOLD_TRIALS = 10_000
 MAX_LABEL_TRIALS = 1_000
 
 # How far a second-wave trial may lie from its parent, as a share of the range. It halves with each wave.
@@ -154,8 +153,7 @@ def _recorded_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _listed_trials(spark: SparkSession, tables_dir: str, signals: DataFrame) -> TrialRun:
     trials = read_table(spark, tables_dir, "threshold_trials")
-    count = len(collect_settings(trials.select("trial_id"), MAX_THRESHOLD_TRIALS, "threshold trials"))
-    return TrialRun(materialize(trial_days(signals)), trials, count)
+    return TrialRun(materialize(trial_days(signals)), trials, trials.count())
 
 
 def _save_scores(output: Output, scores: DataFrame, trials: DataFrame) -> DataFrame:

@@ -9,11 +9,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.catalog import job
-from barloom.functions.literals import number
 from barloom.operators.bars import BAR_KEY, HISTORY, history_bars
 from barloom.operators.relational import project
 from barloom.operators.series import previous
-from barloom.operators.windows import STD_EPSILON
+from barloom.operators.windows import rolling_z_scores
 from barloom.sources.schemas import FAN
 from barloom.sources.tables import read_table
 
@@ -28,17 +27,9 @@ _STANDARDIZED = {
 @job
 def normalized_sensors(spark: SparkSession, tables_dir: str, window_bars: int = 45) -> DataFrame:
     """Sensors on a common scale: bounded ones as shares, the others as z-scores over the last 45 bars."""
-    blocks = HISTORY.blocks(_bars(spark, tables_dir, "rsi_val", "adx_val", *_STANDARDIZED.values()), before=window_bars - 1)
-    frame = HISTORY.over(1 - window_bars, 0)
-
-    def score(value: str) -> str:
-        deviation = f"stddev_pop({value}) {frame}"
-        return f"""CASE WHEN position < {window_bars - 1} OR {value} IS NULL THEN NULL
-                        WHEN {deviation} = 0 THEN 0D
-                        ELSE ({value} - avg({value}) {frame}) / ({deviation} + {number(STD_EPSILON)}) END"""
-
-    scores = {name: score(value) for name, value in _STANDARDIZED.items()}
-    return _own(project(blocks, *BAR_KEY, "is_own", norm_rsi="rsi_val / 100", norm_adx="adx_val / 100", **scores))
+    bars = _bars(spark, tables_dir, "rsi_val", "adx_val", *_STANDARDIZED.values())
+    scaled = project(bars, "*", norm_rsi="rsi_val / 100", norm_adx="adx_val / 100")
+    return rolling_z_scores(scaled, (*BAR_KEY, "norm_rsi", "norm_adx"), window_bars, _STANDARDIZED)
 
 
 @job
@@ -126,18 +117,17 @@ def momentum_divergence(spark: SparkSession, tables_dir: str, lookback_bars: int
 def effort_turbulence(spark: SparkSession, tables_dir: str, window_bars: int = 45) -> DataFrame:
     """Flag moves of over one ATR on thin volume, and ranges of over twice their recent mean."""
     blocks = HISTORY.blocks(_bars(spark, tables_dir, "atr_act", "atr_rel", "volumen_relativo"), before=window_bars)
-    usual = f"avg(atr_rel) {HISTORY.over(-window_bars, -1)}"
-    measured = project(
+    context = project(
         blocks,
         "*",
-        move_atr=f"IF(atr_act > 0, abs(close_price - lag(close_price) {HISTORY.over()}) / atr_act, NULL)",
-        turbulence=f"IF({usual} > 0, atr_rel / {usual}, NULL)",
+        step=f"close_price - lag(close_price) {HISTORY.over()}",
+        usual=f"avg(atr_rel) {HISTORY.over(-window_bars, -1)}",
     )
     return project(
-        _own(measured),
+        context.where("is_own"),
         *BAR_KEY,
-        "move_atr",
-        "turbulence",
+        move_atr="IF(atr_act > 0, abs(step) / atr_act, NULL)",
+        turbulence="IF(usual > 0, atr_rel / usual, NULL)",
         hollow_move="(round(move_atr, 9) > 1 AND volumen_relativo < 1) IS TRUE",
         is_turbulent="(round(turbulence, 9) > 2) IS TRUE",
     )
@@ -145,7 +135,3 @@ def effort_turbulence(spark: SparkSession, tables_dir: str, window_bars: int = 4
 
 def _bars(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     return history_bars(read_table(spark, tables_dir, "market_history"), *columns)
-
-
-def _own(blocks: DataFrame) -> DataFrame:
-    return blocks.where("is_own").drop("is_own")

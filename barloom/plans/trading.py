@@ -44,7 +44,7 @@ def history_consensus(spark: SparkSession, tables_dir: str, rules: TradingRules,
         read_table(spark, tables_dir, name) for name in ("market_history", "expert_votes", "expert_weights")
     )
     bars = history_bars(history, *CONSENSUS_INPUTS, *columns)
-    return with_consensus(bars, materialize(vote_shifts(votes, weights)), weights, rules)
+    return with_consensus(bars, vote_shifts(votes, weights), weights, rules)
 
 
 def history_ledger(spark: SparkSession, tables_dir: str, rules: TradingRules) -> DataFrame:

@@ -56,6 +56,7 @@ TOPIC_FIELDS = {
 ENVELOPE = ("msg_id", "session_id", "symbol", "topic", "sequence_id", "received_at")
 
 _FIELD_TYPES = {field: kind for fields in TOPIC_FIELDS.values() for field, kind in fields.items()}
+_OPENS_OBJECT = r"\A\s*\{"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 # The variant types that a JSON value of each column type parses to.
 _VARIANT_TYPES = {
@@ -77,27 +78,41 @@ def on_topics(topics: Collection[str]) -> str:
 
 
 def decode(messages: DataFrame, wanted: Mapping[str, Collection[str]]) -> DataFrame:
-    """Add ``is_readable`` and one column for each field that is ``wanted`` on some topic.
+    """Replace the payload by ``is_readable`` and one column for each field that is ``wanted`` on some topic."""
+    fields = dict.fromkeys(field for fields in wanted.values() for field in fields)
+    return with_fields(parse(messages, fields), wanted)
 
-    A payload is readable if it is exactly one JSON object. A column is null on other topics
-    and where the field is missing, null or of another type; nothing is converted.
+
+def parse(messages: DataFrame, fields: Collection[str] = tuple(_FIELD_TYPES)) -> DataFrame:
+    """Add ``is_readable``, true if the payload is exactly one JSON object, and ``body``, which holds its ``fields``.
+
+    Spark's parsers stop after the first JSON value, so the payload is followed by a seal:
+    finding that in second place shows that nothing else came between. The fast parser refuses
+    an object that repeats a field; those few go through the slow one, which keeps the last value.
     """
-    fields = list(dict.fromkeys(field for fields in wanted.values() for field in fields))
-    layout = ", ".join([*(f"`{field}` variant" for field in fields), "_seal bigint"])
-    # Spark's parser stops after the first JSON value. Reading on to a seal shows that nothing else follows.
     sealed = """concat('[', payload, ',{"_seal":', string(xxhash64(payload)), '}]')"""
-    parsed = project(messages, "*", _json=f"from_json({sealed}, 'array<struct<{layout}>>', {_STRICT_JSON})")
-    whole = "size(_json) = 2 AND get(_json, 1)._seal = xxhash64(payload)"
+    layout = ", ".join(f"`{field}` variant" for field in (*fields, "_seal"))
+    slow = f"to_variant_object(from_json({sealed}, 'array<struct<{layout}>>', {_STRICT_JSON}))"
+    body = f"coalesce(try_parse_json({sealed}), IF(json_array_length({sealed}) = 2, {slow}, NULL))"
     # Filters cannot be pushed through a generator, so each payload is parsed only once.
-    bodies = project(parsed, *messages.columns, _body=f"explode(array(IF({whole}, get(_json, 0), NULL)))")
+    parsed = project(messages, "*", body=f"explode(array({body}))")
+    is_sealed = "try_variant_get(body, '$[1]._seal', 'bigint') = xxhash64(payload)"
+    return project(parsed, "*", is_readable=f"(payload RLIKE {text(_OPENS_OBJECT)} AND {is_sealed}) IS TRUE")
+
 
+def with_fields(parsed: DataFrame, wanted: Mapping[str, Collection[str]]) -> DataFrame:
+    """Parsed messages with typed columns in place of payload and body.
+
+    A column is null on topics where its field is not ``wanted``, and where the field is
+    missing, null or of another type; nothing is converted.
+    """
     columns = {}
-    for field in fields:
-        value, kind = f"_body.`{field}`", _FIELD_TYPES[field]
-        listed = on_topics([topic for topic in wanted if field in wanted[topic]])
-        well_typed = f"substring_index(schema_of_variant({value}), '(', 1) IN ({_VARIANT_TYPES[kind]})"
-        columns[column_name(field)] = f"IF({listed} AND {well_typed}, try_cast({value} AS {kind}), NULL)"
-    return project(bodies, *messages.columns, is_readable="_body IS NOT NULL", **columns)
+    for field in dict.fromkeys(field for fields in wanted.values() for field in fields):
+        value, kind = f"variant_get(body, '$[0].{field}')", _FIELD_TYPES[field]
+        is_due = f"{on_topics([topic for topic in wanted if field in wanted[topic]])} AND is_readable"
+        well_typed = f"substring(schema_of_variant({value}), 1, 7) IN ({_VARIANT_TYPES[kind]})"
+        columns[column_name(field)] = f"IF({is_due} AND {well_typed}, try_cast({value} AS {kind}), NULL)"
+    return project(parsed, *(name for name in parsed.columns if name not in ("payload", "body")), **columns)
 
 
 def payload(**fields: str) -> str:
@@ -116,3 +131,16 @@ def replies(rows: DataFrame, topic: str, columns: Collection[str], /, **fields:
     fields = {field: column_name(field) for field in TOPIC_FIELDS[topic] if column_name(field) in columns} | fields
     envelope = [f"{text(topic)} AS topic" if name == "topic" else name for name in ENVELOPE]
     return rows.selectExpr(*envelope, f"{payload(**fields)} AS payload", *columns)
+
+
+def _parse_sealed(fields: Collection[str]) -> str:
+    """The variant ``[payload, {"_seal": hash of the payload}]``, or null if that is not JSON.
+
+    Spark's parsers stop after the first JSON value; finding the seal in second place shows
+    that nothing else followed. The fast parser refuses an object that repeats a field, so
+    those few go through the slower one, which keeps the last value.
+    """
+    sealed = """concat('[', payload, ',{"_seal":', string(xxhash64(payload)), '}]')"""
+    layout = ", ".join(f"`{field}` variant" for field in (*fields, "_seal"))
+    tolerant = f"to_variant_object(from_json({sealed}, 'array<struct<{layout}>>', {_STRICT_JSON}))"
+    return f"coalesce(try_parse_json({sealed}), IF(json_array_length({sealed}) = 2, {tolerant}, NULL))"

@@ -132,7 +132,7 @@ def executor_stream(
 
     readable = bus.decode(stream.rows, _WANTED).where("is_readable")
     messages = derive(readable, role=_ROLE, experto_id="IF(voto IS NULL, NULL, experto_id)")
-    stream.run_in_order(messages.drop("payload", "is_readable", "win", "topic"), SESSIONS, step)
+    stream.run_in_order(messages.drop("is_readable", "win", "topic"), SESSIONS, step)
     return states.read().selectExpr(*MESSAGE_KEY, *columns)
 
 
@@ -143,14 +143,16 @@ def _recaps(rows: DataFrame) -> DataFrame:
     """
     message = "struct(msg_id, received_at, voto)"
     ends = summarize(rows, (*_SLOT, "slice"), head=f"min_by({message}, msg_id)", tail=f"max_by({message}, msg_id)")
-    in_slot = f"OVER ({window(_SLOT, 'slice')})"
+    ends = materialize(project(ends, "*", turn=f"dense_rank() OVER ({window(SESSIONS.keys, 'slice')})"))
+    in_slot = f"OVER ({window(_SLOT, 'turn')})"
     spans = project(
-        ends.join(summarize(rows, SESSIONS.keys, last_slice="max(slice)"), "session_id"),
+        ends,
         *_SLOT,
         "tail",
         head=f"first(head) {in_slot}",
-        sent_in="slice",
-        holds_until=f"coalesce(lead(slice) {in_slot}, last_slice)",
+        sent_in="turn",
+        holds_until=f"coalesce(lead(turn) {in_slot}, max(turn) OVER (PARTITION BY session_id))",
     )
-    copies = project(spans.where("sent_in < holds_until"), "*", slice="explode(sequence(sent_in + 1, holds_until))")
-    return copies.selectExpr(*_SLOT, "slice", "false AS is_new", "inline(array_distinct(array(head, tail)))")
+    copies = project(spans.where("sent_in < holds_until"), "*", turn="explode(sequence(sent_in + 1, holds_until))")
+    placed = copies.join(ends.select("session_id", "turn", "slice").distinct(), ["session_id", "turn"])
+    return placed.selectExpr(*_SLOT, "slice", "false AS is_new", "inline(array_distinct(array(head, tail)))")

@@ -1,4 +1,12 @@
-"""The two risk processes, which turn a session's decisions into clusters and close them."""
+"""The two risk processes, which turn a session's decisions into clusters and close them.
+
+Both are state machines, and nothing bounds the messages of a session or of its days. But
+some messages leave no order open, whatever came before. The first such message in each
+slice starts a *stretch* that can be folded without knowing the past.
+"""
+
+import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,15 +18,16 @@ from barloom.operators.account import (
     CLOSE_COLUMNS,
     IS_CLOSE,
     NO_SAVED_STATE,
+    PNL_AFTER_STATUS,
     Cluster,
     run_account,
     saved_state,
     with_day_ends,
     with_totals,
 )
-from barloom.operators.groups import fold_rows
+from barloom.operators.groups import FOLD_STATE, fold_rows
 from barloom.operators.relational import derive, project
-from barloom.operators.series import Series, greatest, latest, total
+from barloom.operators.series import Running, Series, greatest, latest, least, total
 from barloom.rules import CHAMPION_MODEL, DEFAULT_RULES, TradingRules
 from barloom.session import materialize
 from barloom.sources import bus
@@ -68,8 +77,7 @@ def risk_manager_stream(
 ) -> DataFrame:
     """Apply the trading rules to each session: a message in ``results`` per close, one in ``status`` per quote.
 
-    A day begins when a market message's date sorts after the previous one's, and days fold
-    independently.
+    A day begins when a market message's date sorts after the previous one's.
     """
     stream = Stream(spark, tables_dir, "bus_messages", output_dir, pace)
     results, status = stream.appended("results"), stream.appended("status")
@@ -77,27 +85,15 @@ def risk_manager_stream(
     status_columns = ("market_time", "open_orders", "floating_pnl", "daily_pnl", "total_pnl")
 
     def step(rows: DataFrame, _: int) -> tuple[Writes, DataFrame]:
-        dated = SESSIONS.scan(rows, date_before=latest("market_date", before=True))
-        dated = project(dated, "*", starts_day="int((market_date > date_before) IS TRUE)")
-        ledger = run_account(
-            with_day_ends(SESSIONS.scan(dated, day=total("starts_day")), "day", "day - starts_day"),
-            ("session_id", "day"),
-            rules,
-            at="msg_id",
-            price=_PRICE,
-            is_quote=on(bus.MARKET),
-            consensus=only_on(bus.CONSENSUS, "coalesce(consenso_actual, 0D)"),
-            direction=f"IF(price_at_entry IS NULL, 0, {side_direction('action')})",
-        )
-        ledger = materialize(project(ledger, "*", turn="struct(msg_id, day)"))
+        ledger = materialize(_within_loss_limit(materialize(_unlimited_ledger(rows, rules)), rules))
         closes = derive(ledger.where(IS_CLOSE), opened_msg_id="opened_at", **CLOSE_COLUMNS)
         totals = with_totals(Series(SESSIONS.keys, "turn", SESSIONS.slice), ledger)
         writes = {
             results: bus.replies(closes, bus.RESULT, close_columns),
             status: bus.replies(totals.where(f"{on(bus.MARKET)} AND NOT ends_day"), bus.STATUS, status_columns),
         }
-        last_date = "coalesce(market_date, date_before)"
-        return writes, saved_state(ledger, SESSIONS.keys, "turn", "final_pnl", msg_id="msg_id", market_date=last_date)
+        day = {"msg_id": "msg_id", "market_date": "coalesce(market_date, date_before)", "day_earlier": "day_pnl"}
+        return writes, saved_state(ledger, SESSIONS.keys, "turn", "final_pnl", **day)
 
     wanted = {
         bus.MARKET: ("Timestamp", "Close_Price"),
@@ -105,7 +101,8 @@ def risk_manager_stream(
         bus.DECISION: ("action", "price_at_entry"),
     }
     market_date = only_on(bus.MARKET, "substring_index(nullif(market_time, ''), ' ', 1)")
-    messages = project(subscribe(stream.rows, wanted), "*", market_date=market_date, **NO_SAVED_STATE)
+    state = {"day_earlier": "double(NULL)", **NO_SAVED_STATE}
+    messages = project(subscribe(stream.rows, wanted), "*", market_date=market_date, **state)
     stream.run_in_order(messages, SESSIONS, step)
     return results.read().selectExpr(*MESSAGE_KEY, *close_columns)
 
@@ -130,12 +127,9 @@ def confidence_exit_stream(
     def step(rows: DataFrame, _: int) -> tuple[Writes, DataFrame]:
         advised = SESSIONS.scan(rows, last_vote=latest("voto"), last_confidence=latest("confianza"))
         advised = project(advised, "*", vote="coalesce(last_vote, 0)", confidence="coalesce(last_confidence, 0D)")
-        # Below this confidence a quote leaves no order open, whatever came before. The first
-        # such quote in each slice therefore starts a stretch that can be folded on its own.
         clears = f"{on(bus.MARKET)} AND confidence < {number(GIVE_UP_BELOW)}"
-        stretches = SESSIONS.scan(advised, cleared_in=greatest(f"IF({clears}, slice, NULL)", before=True))
         ledger = fold_rows(
-            project(stretches, "*", stretch="coalesce(cleared_in, -1)"),
+            SESSIONS.scan(advised, stretch=_stretch(clears)).fillna(-1, "stretch"),
             ("session_id", "stretch"),
             "msg_id",
             ConfidenceExit,
@@ -163,3 +157,41 @@ def confidence_exit_stream(
     )
     stream.run_in_order(messages.drop("experto_id"), SESSIONS, step)
     return status.read().selectExpr(*MESSAGE_KEY, *columns)
+
+
+def _stretch(clears: str) -> Running:
+    """The slice of the last earlier message that ``clears`` the account."""
+    return greatest(f"IF({clears}, slice, NULL)", before=True)
+
+
+def _unlimited_ledger(rows: DataFrame, rules: TradingRules) -> DataFrame:
+    """The ledger without the daily loss limit, the only rule that would tie one stretch to the next."""
+    consensus = only_on(bus.CONSENSUS, "coalesce(consenso_actual, 0D)")
+    clears = f"abs({consensus}) < {number(rules.conviction_floor)}"
+    dated = SESSIONS.scan(rows, date_before=latest("market_date", before=True), stretch=_stretch(clears))
+    dated = project(dated.fillna(-1, "stretch"), "*", starts_day="int((market_date > date_before) IS TRUE)")
+    return run_account(
+        with_day_ends(SESSIONS.scan(dated, day=total("starts_day")), "day", "day - starts_day"),
+        ("session_id", "day", "stretch"),
+        replace(rules, daily_loss_limit=-math.inf),
+        at="msg_id",
+        price=_PRICE,
+        is_quote=on(bus.MARKET),
+        consensus=consensus,
+        direction=f"IF(price_at_entry IS NULL, 0, {side_direction('action')})",
+    )
+
+
+def _within_loss_limit(ledger: DataFrame, rules: TradingRules) -> DataFrame:
+    """Apply the loss limit afterwards: the close that reaches it ends all trading for its day."""
+    days = Series(("session_id", "day"), SESSIONS.order, SESSIONS.slice)
+    summed = days.scan(ledger, day_sum=total(exact("coalesce(day_earlier, IF(ends_day, NULL, final_pnl))")))
+    breach = f"IF(day_sum <= {number(rules.daily_loss_limit)}, struct(msg_id, day_sum), NULL)"
+    when_halted = {"open_orders": "0", "floating_pnl": "0D", "razon": "NULL", "final_pnl": "NULL", FOLD_STATE: "NULL"}
+    return derive(
+        days.scan(summed, halt=least(breach, before=True)),
+        **{name: f"IF(halt IS NULL, {name}, {value})" for name, value in when_halted.items()},
+        daily_pnl=f"double(coalesce(halt.day_sum, day_sum - {exact(PNL_AFTER_STATUS)}))",
+        day_pnl="double(coalesce(halt.day_sum, day_sum))",
+        turn="struct(msg_id, day)",
+    )

@@ -55,7 +55,9 @@ def default_sizes(spark):
         spark.conf.unset(name)
     yield
     for name, value in before.items():
-        if value is not None:
+        if value is None:
+            spark.conf.unset(name)
+        else:
             spark.conf.set(name, value)
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from barloom.sources import bus
 from barloom.streaming import deciding, perception, records, records_sql, risk
+from tests.made_up import START
 from tests.plain import bus as plain
 from tests.support import appended, assert_same, grouped, pick, run_in_installments
 
@@ -66,6 +67,29 @@ def test_risk_manager(tables, run, assert_published):
     assert_published("status", bus.STATUS, [row for row in reports if "razon" not in row])
 
 
+def test_the_loss_limit_holds_across_stops_until_the_next_day(spark, tables, tmp_path):
+    # A made-up session that loses 4,000 again and again, except when the limit keeps it from trading.
+    loss = [
+        (bus.DECISION, {"action": "BUY", "price_at_entry": 5000}),
+        (bus.CONSENSUS, {"Close_Price": 1000, "consenso_actual": 0}),
+    ]
+    script = [
+        message
+        for day, repeats in (("01", 70), ("02", 20))
+        for message in [(bus.MARKET, {"Timestamp": f"2021-01-{day} 10:00:00", "Close_Price": 1000}), *loss] * repeats
+    ]
+    messages = [
+        {"msg_id": msg_id, "session_id": 1, "symbol": "HOT", "received_at": START}
+        | {"topic": topic, "payload": json.dumps(fields)}
+        for msg_id, (topic, fields) in enumerate(script)
+    ]
+    session = tables.replacing("bus_messages", messages, tmp_path / "session")
+    closes = run_in_installments(spark, risk.risk_manager_stream, session, "bus_messages", tmp_path)
+    assert sorted(close.msg_id for close in closes.collect()) == [2, 5, 8, 212, 215, 218]
+    statuses = [row for row in plain.run(plain.risk_reports, session) if "razon" not in row]
+    assert_same([pick(row, *statuses[0]) for row in appended(spark, tmp_path, "status")], statuses, KEY)
+
+
 def test_confidence_exit(spark, tables, run, tmp_path):
     expected = plain.run(plain.confidence_exits, tables)
     assert len({row["razon"] for row in expected}) == 4

@@ -39,6 +39,18 @@ def test_threshold_search_scores_all_trials_and_reports_the_best(spark, tables,
     assert_same(saved(spark, tmp_path, "best"), best, ["symbol"])
 
 
+def test_more_trials_than_fit_one_set_are_all_scored(spark, tables, signals, tmp_path):
+    distinct = tables.rows("threshold_trials")[:3]
+    trials = [distinct[trial_id % 3] | {"trial_id": trial_id} for trial_id in range(1200)]
+    many = tables.replacing("threshold_trials", trials, tmp_path / "input")
+    expected = [
+        score | {"trial_id": trial_id, "is_best": score["is_best"] and trial_id < 3}
+        for score in trading.search(signals, trials[:3])
+        for trial_id in range(score["trial_id"], len(trials), 3)
+    ]
+    assert_same(search.threshold_search(spark, many.path), expected, ("symbol", "trial_id"))
+
+
 def test_adaptive_search_scores_truly_improves_and_repeats(spark, tables, signals):
     rows = records(search.adaptive_threshold_search(spark, tables.path))
     series, tried = grouped(signals, "symbol", order="bar_ts"), grouped(rows, "symbol", order="trial_no")
