@@ -3,7 +3,7 @@
 from barloom.functions.literals import number
 from barloom.functions.statistics import argmax
 from barloom.rules import TradingRules
-from barloom.sources.schemas import PROBABILITIES
+from barloom.sources.schemas import FAN, PROBABILITIES
 
 # The relative ATR from which a bar counts as noisy. Trends tolerate more than other regimes.
 NOISE_LIMITS = {5: 0.0015, 6: 0.0018}
@@ -15,9 +15,12 @@ NEUTRAL_RSI = 50
 REGIME_PROBABILITIES = f"array({', '.join(f'coalesce({name}, 0D)' for name in PROBABILITIES)})"
 REGIME = {"regime_id": argmax(REGIME_PROBABILITIES), "confidence": f"array_max({REGIME_PROBABILITIES})"}
 
+FAN_IS_INCOMPLETE = " OR ".join(f"{average} IS NULL" for average in FAN)
+FAN_WIDTH = f"IF({FAN_IS_INCOMPLETE}, NULL, greatest({', '.join(FAN)}) - least({', '.join(FAN)}))"
+
 
 def noise_verdict(regime: str) -> dict[str, str]:
-    """Judge ``atr_rel`` against the tolerance of the regime in force."""
+    """Test ``atr_rel`` against the tolerance of the regime in force."""
     cases = " ".join(f"WHEN {regime_id} THEN {number(limit)}" for regime_id, limit in NOISE_LIMITS.items())
     limit = f"CASE {regime} {cases} ELSE {number(DEFAULT_NOISE_LIMIT)} END"
     is_stable = f"(coalesce(atr_rel, 0D) < {limit})"

@@ -30,7 +30,8 @@ _CANCELLATION = 1e-4
 def daily_returns(bars: DataFrame) -> DataFrame:
     """Per symbol and day, the ``minutes`` that follow another bar directly, and their ``returns``."""
     bars = HISTORY.scan(bars, previous_ts=previous("bar_ts"), previous_close=previous("close_price"))
-    adjacent = bars.where(f"unix_micros(bar_ts) - unix_micros(previous_ts) = {TIMEFRAME_SECONDS['M1'] * MICROS_PER_SECOND}")
+    minute = TIMEFRAME_SECONDS["M1"] * MICROS_PER_SECOND
+    adjacent = bars.where(f"unix_micros(bar_ts) - unix_micros(previous_ts) = {minute}")
     moves = "collect_list(struct(bar_ts, (close_price - previous_close) / previous_close AS change))"
     days = summarize(adjacent, HISTORY.slice_keys, moves=moves).where(f"size(moves) >= {MIN_SHARED_MINUTES}")
     return project(days, *HISTORY.slice_keys, minutes="moves.bar_ts", returns="moves.change")
@@ -43,14 +44,16 @@ def correlations(returns: DataFrame, tile_symbols: int = TILE_SYMBOLS) -> DataFr
     return pairs.withColumnsRenamed({"day": "trade_date", "symbol": "symbol_a"})
 
 
-def exposed_peers(returns: DataFrame, activity: DataFrame, threshold: float, tile_symbols: int = TILE_SYMBOLS) -> DataFrame:
+def exposed_peers(
+    returns: DataFrame, activity: DataFrame, threshold: float, tile_symbols: int = TILE_SYMBOLS
+) -> DataFrame:
     """Per decision with any, the number of ``peers``: symbols holding orders that correlated the day before.
 
     ``activity`` has, per symbol and day, the lists of times ``deciding`` and ``holding``.
     """
     days = derive(returns, day="date_add(day, 1)").join(activity, HISTORY.slice_keys)
-    kernel = partial(_peer_kernel, threshold)
-    counts = map_groups(_tile_pairs(days, tile_symbols), _TILE_PAIR, "symbol", kernel, ["symbol"], "bar_ts timestamp, peers int")
+    tiles, kernel = _tile_pairs(days, tile_symbols), partial(_peer_kernel, threshold)
+    counts = map_groups(tiles, _TILE_PAIR, "symbol", kernel, ["symbol"], "bar_ts timestamp, peers int")
     return summarize(counts, BAR_KEY, peers="int(sum(peers))")
 
 

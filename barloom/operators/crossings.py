@@ -11,7 +11,15 @@ from barloom.operators.relational import project
 
 
 def first_touches(
-    rows: DataFrame, group: Sequence[str], keep: Sequence[str], *, wanted: str, level: str, from_above: str, low: str, high: str
+    rows: DataFrame,
+    group: Sequence[str],
+    keep: Sequence[str],
+    *,
+    wanted: str,
+    level: str,
+    from_above: str,
+    low: str,
+    high: str,
 ) -> DataFrame:
     """For each ``wanted`` row, the first later bar of its bounded group that reaches its ``level``.
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 import barloom
-from barloom.operators.relational import summarize
+from barloom.operators.relational import project, summarize
 from barloom.session import shuffle_partitions
 
 # Kernels travel with their tasks, so executors need not have the package installed.
@@ -126,7 +126,7 @@ def fold_rows(
             yield pa.record_batch([batch[name] for name in kept] + new, names=names)
 
     ordered = rows.repartition(*keys).sortWithinPartitions(*keys, F.expr(order))
-    return ordered.selectExpr("*", *(f"{sql} AS {name}" for sql, name in zip(inputs, arguments))).mapInArrow(run, schema)
+    return project(ordered, "*", **dict(zip(arguments, inputs))).mapInArrow(run, schema)
 
 
 def sum_groups(rows: DataFrame, keys: Sequence[str], statistic: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:

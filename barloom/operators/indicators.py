@@ -20,14 +20,14 @@ VOLUME_BARS = 20
 EPSILON = 1e-9
 
 _PREVIOUS_CLOSE = f"lag(close_price) {POLLED.over()}"
+_MEAN_VOLUME = f"avg(tick_volume) {POLLED.over(1 - VOLUME_BARS, 0)}"
 _MOVES = {
     "close_step": f"close_price - {_PREVIOUS_CLOSE}",
     "high_rise": f"high_price - lag(high_price) {POLLED.over()}",
     "low_fall": f"lag(low_price) {POLLED.over()} - low_price",
     "true_range": f"""greatest(
         high_price - low_price, abs(high_price - {_PREVIOUS_CLOSE}), abs(low_price - {_PREVIOUS_CLOSE}))""",
-    "volumen_relativo": f"""IF(
-        position >= {VOLUME_BARS - 1}, try_divide(tick_volume, avg(tick_volume) {POLLED.over(1 - VOLUME_BARS, 0)}), NULL)""",
+    "volumen_relativo": f"IF(position >= {VOLUME_BARS - 1}, try_divide(tick_volume, {_MEAN_VOLUME}), NULL)",
 }
 
 _PRICE_AVERAGES = {f"ema_{span}": Average("close_price", span) for span in PRICE_SPANS}

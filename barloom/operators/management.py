@@ -119,7 +119,8 @@ def with_trade_levels(bars: DataFrame, rules: Management) -> DataFrame:
         move=sharp_move(HISTORY, "atr_act", rules.zones),
     )
     origin = f"IF(move != lag(move, 1, 0) {along}, lag(close_price, {rules.zones.move_bars}) {along}, NULL)"
-    marked = project(marked, "*", new_supply=f"IF(move < 0, {origin}, NULL)", new_demand=f"IF(move > 0, {origin}, NULL)")
+    zones = {"new_supply": f"IF(move < 0, {origin}, NULL)", "new_demand": f"IF(move > 0, {origin}, NULL)"}
+    marked = project(marked, "*", **zones)
 
     def remembered(level: str) -> str:
         so_far = HISTORY.over(last=0)
@@ -135,7 +136,9 @@ def with_trade_levels(bars: DataFrame, rules: Management) -> DataFrame:
     return project(
         placed.where("is_own"),
         *bars.columns,
-        *("is_last", "new_low", "new_high"),
+        "is_last",
+        "new_low",
+        "new_high",
         first_stop=f"IF(direction * (close_price - swing) > 0, swing, close_price - direction * {ATR_STOP_DISTANCE})",
         target="IF(direction * (zone - close_price) > 0, zone, NULL)",
     )
@@ -143,7 +146,8 @@ def with_trade_levels(bars: DataFrame, rules: Management) -> DataFrame:
 
 def manage_positions(bars: DataFrame, rules: Management) -> DataFrame:
     """One row per position. A decision opens one if none is open and a stop can be set."""
-    inputs = ("unix_micros(bar_ts)", "close_price", "is_last", "direction", "first_stop", "target", "new_low", "new_high")
+    levels = ("first_stop", "target", "new_low", "new_high")
+    inputs = ("unix_micros(bar_ts)", "close_price", "is_last", "direction", *levels)
     placed = with_trade_levels(bars, rules)
     outcomes = fold_rows(placed, HISTORY.slice_keys, HISTORY.order, Position, inputs, _OUTCOME, settings=(rules,))
     return outcomes.where("exit_reason IS NOT NULL").selectExpr(

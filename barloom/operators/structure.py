@@ -171,7 +171,10 @@ def _both_views(bars: DataFrame, rules: PatternRules) -> DataFrame:
     views = project(
         project(POLLED.blocks(bars, before=reach), "*", view="explode(array(1, -1))"),
         *POLLED_BAR_KEY,
-        *("position", "block", "is_own", "view"),
+        "position",
+        "block",
+        "is_own",
+        "view",
         top="IF(view > 0, high_price, -low_price)",
         bottom="IF(view > 0, low_price, -high_price)",
         close="view * close_price",

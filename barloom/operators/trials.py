@@ -76,7 +76,9 @@ class TrialRun:
         added = "trial_id bigint, closes bigint, " + ", ".join(f"{name} double" for name in amounts)
         days = self._fold(_summary_kernel, HISTORY.slice_keys, added)
         days = chain_days(project(days, *keys, "day", "closes", **{name: exact(name) for name in amounts}), keys)
-        scores = summarize(days, keys, closes="sum(closes)", total_pnl="double(sum(net))", max_drawdown="double(max(deepest))")
+        scores = summarize(
+            days, keys, closes="sum(closes)", total_pnl="double(sum(net))", max_drawdown="double(max(deepest))"
+        )
         return project(scores, "*", efficiency=f"total_pnl / (max_drawdown + {number(_EPSILON)})")
 
     def _fold(self, kernel: Kernel, keep: Sequence[str], added: str) -> DataFrame:
@@ -96,7 +98,8 @@ class TrialRun:
 
 def mark_best(scores: DataFrame, trial: str) -> DataFrame:
     """Add ``is_best``: each symbol's most efficient trial, the lowest on ties."""
-    return project(scores, "*", is_best=f"row_number() OVER (PARTITION BY symbol ORDER BY efficiency DESC, {trial}) = 1")
+    place = f"row_number() OVER (PARTITION BY symbol ORDER BY efficiency DESC, {trial})"
+    return project(scores, "*", is_best=f"{place} = 1")
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,7 @@ def final_votes(votes: DataFrame, *columns: str) -> DataFrame:
     return newest(votes.where(IS_USABLE), VOTE_KEY, "vote_id", ("voto", *columns))
 
 
-def judged_votes(votes: DataFrame) -> DataFrame:
+def vote_verdicts(votes: DataFrame) -> DataFrame:
     """Each distinct vote with its number of ``copies`` and its ``verdict``: a fault, superseded or ok."""
     distinct = project(summarize(votes, votes.columns, copies="count(*)"), "*", fault=_FAULT)
     # Joining on vote_id, which is unique here, keeps a bar with very many votes from skewing the join.

@@ -109,6 +109,10 @@ def order_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return project(
         orders.join(in_force, instant),
-        *("msg_id", "symbol", "side", "quote.tick_id", "quote.tick_ts"),
+        "msg_id",
+        "symbol",
+        "side",
+        "quote.tick_id",
+        "quote.tick_ts",
         order_price="IF(side = 'BUY', quote.ask, quote.bid)",
     )

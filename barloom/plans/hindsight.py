@@ -58,14 +58,14 @@ def champion_challenger(
         champion=f"max_by(voto, vote_id) FILTER (WHERE experto_id = {text(champion)})",
         challenger=f"max_by(voto, vote_id) FILTER (WHERE experto_id = {text(challenger)})",
     )
-    judged = project(
+    checked = project(
         duels.dropna().join(_bars_with_outcome(spark, tables_dir, ATR_LABEL, "atr_rel"), list(BAR_KEY)),
         "*",
         week_start=week_start("day"),
         truth=class_vote(ATR_LABEL.label("outcome")),
     )
     return summarize(
-        judged,
+        checked,
         ["symbol", "week_start"],
         bars="count(*)",
         champion_accuracy="count_if(champion = truth) / count(*)",
@@ -124,7 +124,10 @@ def reputation_learning(
     hit_rate = f"({wins} + {number(prior_trades / 2)}) / ({trades} + {number(prior_trades)})"
     learned = project(
         days.join(weights, list(_REPUTATION), "left"),
-        *("trade_date", *_REPUTATION, "wins", "losses"),
+        "trade_date",
+        *_REPUTATION,
+        "wins",
+        "losses",
         given_weight="coalesce(weight, 1D)",
         weight=f"round(coalesce(weight, 1D) * 2 * {hit_rate}, 6)",
     )
@@ -147,7 +150,9 @@ def _backed_clusters(spark: SparkSession, tables_dir: str, rules: TradingRules)
     ledger = materialize(trade_bars(days, rules))
     closes = project(
         ledger.where(IS_CLOSE),
-        *("symbol", "first_direction", "final_pnl"),
+        "symbol",
+        "first_direction",
+        "final_pnl",
         trade_date=utc_day("bar_ts"),
         bar_ts="timestamp_micros(opened_at)",
     )

@@ -77,7 +77,8 @@ def indicator_table(spark: SparkSession, tables_dir: str, output_dir: str | None
 @job
 def trailing_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 18 indicators as the live feed would have computed them: from each bar's last 400 bars."""
-    return trailing_frames(_bars(spark, tables_dir)).selectExpr(*POLLED_BAR_KEY, "frame_bars", "close_price", *INDICATORS)
+    frames = trailing_frames(_bars(spark, tables_dir))
+    return frames.selectExpr(*POLLED_BAR_KEY, "frame_bars", "close_price", *INDICATORS)
 
 
 @job

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.catalog import job
 from barloom.operators.bars import BAR_KEY
 from barloom.operators.relational import newest, project, stack, summarize
-from barloom.operators.votes import judged_votes
+from barloom.operators.votes import vote_verdicts
 from barloom.session import materialize
+from barloom.sinks.increments import UpsertTable
 from barloom.sinks.output import Output
 from barloom.sources.history_csv import parse_lines
 from barloom.sources.reputation import parse_files
@@ -32,33 +33,28 @@ def history_csv_import(spark: SparkSession, tables_dir: str, output_dir: str | N
 def history_csv_merge(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the sound lines of a delivery into the stored ``history``, one row per symbol and minute.
 
-    The first run stores market_history; later runs merge into what the last one left. The
-    merged table is a new version, so a stop half-way loses nothing. ``origin`` tells what
-    this merge did with a row: kept, inserted or replaced.
+    The first run stores market_history; later runs merge into what the last one left. A merge
+    adds only the delivered rows and rewrites no stored one, so a stop half-way loses nothing.
+    ``origin`` tells what this merge did with a row: kept, inserted or replaced.
     """
-    output = Output(spark, output_dir)
+    history = UpsertTable(Output(spark, output_dir).folder / "history", BAR_KEY)
     lines = parse_lines(read_table(spark, tables_dir, "history_csv")).where("fault IS NULL")
-    if output.has("history"):
-        stored = output.load("history")
-    else:
-        current = newest(read_table(spark, tables_dir, "market_history"), BAR_KEY, "row_id", MARKET_COLUMNS)
-        stored = output.save("history", current.selectExpr(*BAR_KEY, "'kept' AS origin", *MARKET_COLUMNS))
+    if history.newest_batch() is None:
+        stored = newest(read_table(spark, tables_dir, "market_history"), BAR_KEY, "row_id", MARKET_COLUMNS)
+        history.write(0, project(stored, "*", delivery="0", was_stored="true"))
 
-    values = f"struct({', '.join(MARKET_COLUMNS)})"
-    delivered = project(newest(lines, BAR_KEY, "line_id", MARKET_COLUMNS), *BAR_KEY, delivered=values)
-    merged = project(
-        project(stored, *BAR_KEY, stored=values).join(delivered, list(BAR_KEY), "full"),
-        *BAR_KEY,
-        origin="CASE WHEN delivered IS NULL THEN 'kept' WHEN stored IS NULL THEN 'inserted' ELSE 'replaced' END",
-        survivor="coalesce(delivered, stored)",
-    )
-    return output.save("history", merged.selectExpr(*BAR_KEY, "origin", "survivor.*"))
+    delivery = history.newest_batch() + 1
+    delivered = materialize(newest(lines, BAR_KEY, "line_id", MARKET_COLUMNS))
+    known = project(history.as_of(delivery - 1, delivered.select(*BAR_KEY)), *BAR_KEY, was_stored="true")
+    history.write(delivery, project(delivered, "*", delivery=str(delivery)).join(known, list(BAR_KEY), "left"))
+    origin = f"CASE WHEN delivery < {delivery} THEN 'kept' WHEN was_stored THEN 'replaced' ELSE 'inserted' END"
+    return history.read().selectExpr(*BAR_KEY, f"{origin} AS origin", *MARKET_COLUMNS)
 
 
 @job
 def vote_validation(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort plug-in votes into ``clean`` and ``quarantine``, and count the verdicts per expert."""
-    votes = materialize(judged_votes(read_table(spark, tables_dir, "expert_votes")))
+    votes = materialize(vote_verdicts(read_table(spark, tables_dir, "expert_votes")))
     Output(spark, output_dir).save_all(
         clean=votes.where("verdict = 'ok'").drop("copies", "verdict"),
         quarantine=votes.where("verdict NOT IN ('ok', 'superseded')"),

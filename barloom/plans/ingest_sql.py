@@ -8,12 +8,12 @@ VOTE_VALIDATION = """
                  WHEN voto IS NULL OR voto NOT IN (-1, 0, 1) THEN 'bad_vote'
                  WHEN confianza IS NULL OR confianza < 0 OR confianza > 1 THEN 'bad_confidence' END AS fault
         FROM expert_votes
-    ), judged AS (
-        SELECT *, coalesce(fault, if(
-            vote_id < max(vote_id) OVER (PARTITION BY symbol, experto_id, bar_ts, fault), 'superseded', 'ok')) AS verdict
+    ), checked AS (
+        SELECT *, max(vote_id) OVER (PARTITION BY symbol, experto_id, bar_ts, fault) AS last_vote_id,
+            coalesce(fault, if(vote_id < last_vote_id, 'superseded', 'ok')) AS verdict
         FROM votes
     )
     SELECT experto_id, verdict, count(DISTINCT vote_id) AS votes, count(*) - count(DISTINCT vote_id) AS repeats
-    FROM judged
+    FROM checked
     GROUP BY experto_id, verdict
 """

@@ -143,7 +143,7 @@ def shadow_retraining(
     """For each day, fit a model on the week before it and test it on that day.
 
     A sample trains only models for days after its label was settled. All days' models come
-    from one pass over the samples and are saved in ``models``, one row per trade_date.
+    from one pass over the samples and are saved in ``models``, each in its trade_date's folder.
     """
     spec = ZSCORE_SAMPLES
     settled_on = f"lead(day, {spec.target.horizon}) {HISTORY.over()}"
@@ -156,8 +156,8 @@ def shadow_retraining(
     served = daily.where(f"settled_on < {last_served}").selectExpr(
         f"explode(sequence(date_add(settled_on, 1), {last_served})) AS trade_date", "cell", "value"
     )
-    weekly = summarize(served, ["trade_date", "cell"], value="sum(value)")
-    models = Output(spark, output_dir).save("models", discriminant.fit(weekly, ["trade_date"]))
+    fitted = discriminant.fit(summarize(served, ["trade_date", "cell"], value="sum(value)"), ["trade_date"])
+    models = Output(spark, output_dir).save("models", fitted, partition_by="trade_date")
     return summarize(
         discriminant.with_predictions(samples, models, ["trade_date"]),
         ["trade_date"],

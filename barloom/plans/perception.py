@@ -67,14 +67,14 @@ def regime_consistency(spark: SparkSession, tables_dir: str, window_bars: int =
         is_erratic=f"(regime_id != {before} AND regime_id != {two_before} AND {before} != {two_before}) IS TRUE",
         recent=f"collect_list(regime_id) {HISTORY.over(1 - window_bars, 0)}",
     )
-    judged = project(
+    checked = project(
         blocks,
         "*",
         regime_changes=f"int(count_if(changed) {HISTORY.over(2 - window_bars, 0)})",
         stability_index="(size(recent) - size(array_remove(recent, regime_id))) / size(recent)",
     ).where("is_own")
     # Runs have no limit, so their starts are carried from block to block.
-    runs = Series(HISTORY.keys, "position", "block").scan(judged, run_start=greatest("IF(changed, position, 0)"))
+    runs = Series(HISTORY.keys, "position", "block").scan(checked, run_start=greatest("IF(changed, position, 0)"))
     return runs.selectExpr(
         *BAR_KEY, "regime_id", "regime_changes", "stability_index", "position - run_start + 1 AS run_bars", "is_erratic"
     )

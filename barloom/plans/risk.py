@@ -6,12 +6,18 @@ from barloom.catalog import job
 from barloom.functions.amounts import exact
 from barloom.functions.literals import number
 from barloom.functions.signals import fired_direction, side_name
-from barloom.operators.account import bar_closes
+from barloom.operators.account import bar_closes, trade_bars, trading_days
 from barloom.operators.bars import BAR_KEY, HISTORY, history_bars
 from barloom.operators.consensus import decisions
 from barloom.operators.correlation import correlations, daily_returns, exposed_peers
 from barloom.operators.crossings import first_touches
-from barloom.operators.management import ATR_STOP_DISTANCE, DEFAULT_MANAGEMENT, Management, manage_positions
+from barloom.operators.management import (
+    ATR_STOP_DISTANCE,
+    DEFAULT_MANAGEMENT,
+    Management,
+    manage_positions,
+    with_trade_levels,
+)
 from barloom.operators.relational import project, summarize
 from barloom.operators.series import window
 from barloom.plans.trading import history_consensus, history_ledger
@@ -81,6 +87,48 @@ def structural_trade_management(
     return manage_positions(materialize(project(consensus, *columns, direction=fired_direction(rules))), management)
 
 
+@job
+def survival_filter(
+    spark: SparkSession,
+    tables_dir: str,
+    min_reward_risk: float = 1.5,
+    rules: TradingRules = DEFAULT_RULES,
+    management: Management = DEFAULT_MANAGEMENT,
+) -> DataFrame:
+    """A last check of each decision: has the account room for it, and is the likely gain worth the risk?
+
+    The stop lies behind the last swing and the target at the last opposing zone. ``verdict``
+    is approved or the first objection: no_room, daily_drawdown, no_stop, no_target or poor_ratio.
+    """
+    atr_columns = ("atr_act", "sl_factor_atr")
+    days = trading_days(history_consensus(spark, tables_dir, rules, *atr_columns), *atr_columns)
+    bars = project(
+        trade_bars(days, rules).where("NOT ends_day"),
+        *BAR_KEY,
+        *atr_columns,
+        "day",
+        "close_price",
+        "open_orders",
+        day_pnl="round(daily_pnl + floating_pnl, 6)",
+        direction=fired_direction(rules),
+    )
+    return project(
+        with_trade_levels(materialize(bars), management).where("direction != 0"),
+        *BAR_KEY,
+        side=side_name("direction"),
+        price_at_entry="close_price",
+        stop_price="first_stop",
+        target_price="target",
+        reward_risk="try_divide(target - close_price, close_price - first_stop)",
+        verdict=f"""CASE WHEN open_orders >= {rules.max_orders} THEN 'no_room'
+                         WHEN day_pnl <= {number(rules.daily_loss_limit)} THEN 'daily_drawdown'
+                         WHEN first_stop IS NULL THEN 'no_stop'
+                         WHEN target IS NULL THEN 'no_target'
+                         WHEN reward_risk < {number(min_reward_risk)} THEN 'poor_ratio'
+                         ELSE 'approved' END""",
+    )
+
+
 @job
 def symbol_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily correlation of minute returns for each two symbols that share at least 30 of them."""

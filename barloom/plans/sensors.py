@@ -9,6 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.catalog import job
+from barloom.functions.signals import FAN_IS_INCOMPLETE, FAN_WIDTH
 from barloom.operators.bars import BAR_KEY, HISTORY, history_bars
 from barloom.operators.relational import project
 from barloom.operators.series import previous
@@ -36,17 +37,15 @@ def normalized_sensors(spark: SparkSession, tables_dir: str, window_bars: int =
 def fan_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order and width of the moving-average fan, its slope as an angle, and its agreement with the long trend."""
     bars = _bars(spark, tables_dir, *FAN, "ema_princ_slope")
-    fan = ", ".join(FAN)
-    incomplete = " OR ".join(f"{average} IS NULL" for average in FAN)
     rising, falling = (" AND ".join(f"{fast} {order} {slow}" for fast, slow in pairwise(FAN)) for order in "><")
     return project(
         bars,
         *BAR_KEY,
-        fan_status=f"""CASE WHEN {incomplete} THEN NULL
+        fan_status=f"""CASE WHEN {FAN_IS_INCOMPLETE} THEN NULL
                             WHEN {rising} THEN 'expanded_bullish'
                             WHEN {falling} THEN 'expanded_bearish'
                             ELSE 'tangled' END""",
-        expansion_ratio=f"IF({incomplete}, NULL, (greatest({fan}) - least({fan})) / close_price)",
+        expansion_ratio=f"{FAN_WIDTH} / close_price",
         slope_angle="degrees(atan(ema_princ_slope))",
         confluence="""CASE int(sign(close_price - ema_320) * sign(ema_princ_slope))
                           WHEN 0 THEN 'flat' WHEN 1 THEN 'aligned' WHEN -1 THEN 'pullback' END""",
@@ -59,7 +58,8 @@ def structure_breaks(spark: SparkSession, tables_dir: str, half_bars: int = 15)
     blocks = HISTORY.blocks(_bars(spark, tables_dir), before=2 * half_bars)
     newer, along = HISTORY.over(1 - half_bars, 0), HISTORY.over()
     halves = project(blocks, "*", new_high=f"max(close_price) {newer}", new_low=f"min(close_price) {newer}")
-    halves = project(halves, "*", old_high=f"lag(new_high, {half_bars}) {along}", old_low=f"lag(new_low, {half_bars}) {along}")
+    older = {f"old_{edge}": f"lag(new_{edge}, {half_bars}) {along}" for edge in ("high", "low")}
+    halves = project(halves, "*", **older)
     structure = f"""CASE WHEN position < {2 * half_bars - 1} THEN NULL
                          WHEN new_high > old_high AND new_low > old_low THEN 'up'
                          WHEN new_high < old_high AND new_low < old_low THEN 'down' END"""
@@ -73,7 +73,8 @@ def trend_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag accelerating ADX, a widening directional gap, and MACD zero crossings that the fast average backs."""
     bars = _bars(spark, tables_dir, "adx_diff", "di_plus", "di_minus", "macd_val", "ema_10")
     bars = project(bars, "*", di_gap="round(di_plus - di_minus, 6)")
-    bars = HISTORY.scan(bars, **{f"{name}_before": previous(name) for name in ("adx_diff", "di_gap", "macd_val", "ema_10")})
+    compared = ("adx_diff", "di_gap", "macd_val", "ema_10")
+    bars = HISTORY.scan(bars, **{f"{name}_before": previous(name) for name in compared})
     cross = """CASE WHEN macd_val > 0 AND macd_val_before <= 0 THEN 1
                     WHEN macd_val < 0 AND macd_val_before >= 0 THEN -1 ELSE 0 END"""
     return project(

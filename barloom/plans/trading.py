@@ -12,7 +12,7 @@ from barloom.functions import journal
 from barloom.functions.amounts import exact
 from barloom.functions.clock import utc_text
 from barloom.functions.literals import number, text
-from barloom.functions.signals import fired_direction, side_name
+from barloom.functions.signals import FAN_WIDTH, fired_direction, side_name
 from barloom.operators.account import (
     IS_CLOSE,
     PNL_AFTER_STATUS,
@@ -33,6 +33,7 @@ from barloom.operators.votes import HAS_CONFIDENCE, IS_USABLE, final_votes
 from barloom.rules import DEFAULT_RULES, FLASH_CRASH, LOST_CONVICTION, TREND_REGIMES, TradingRules
 from barloom.session import materialize, side_by_side
 from barloom.sinks.output import Output
+from barloom.sources.schemas import FAN
 from barloom.sources.tables import read_table
 
 _CONSENSUS_COLUMNS = (*BAR_KEY, "close_price", "regime_id", "int(plugins) AS plugins", "vote_sum", "consenso")
@@ -132,6 +133,34 @@ def order_intents(spark: SparkSession, tables_dir: str, rules: TradingRules = DE
     )
 
 
+@job
+def entry_triggers(spark: SparkSession, tables_dir: str, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
+    """Time the entry for each run of same-side decisions within a day: the first bar on which the flow confirms it.
+
+    The flow confirms when RSI moves the decision's way, volume is above its mean and the
+    moving-average fan widens. ``waiting_cost`` is how much worse the price had become by then.
+    """
+    bars = history_consensus(spark, tables_dir, rules, "rsi_velocidad", "volumen_relativo", *FAN)
+    in_day = f"OVER ({window(HISTORY.slice_keys, 'bar_ts')})"
+    bars = project(bars, "*", direction=fired_direction(rules), fan_width=FAN_WIDTH)
+    bars = project(
+        bars,
+        "*",
+        starts_run=f"direction != lag(direction, 1, 0) {in_day}",
+        confirms=f"direction * rsi_velocidad > 0 AND volumen_relativo > 1 AND fan_width > lag(fan_width) {in_day}",
+    )
+    runs = summarize(
+        project(bars, "*", intent_ts=f"max(IF(starts_run, bar_ts, NULL)) {in_day}").where("direction != 0"),
+        [*HISTORY.slice_keys, "intent_ts", "direction"],
+        bars="count(*)",
+        intent_price="min_by(close_price, bar_ts)",
+        trigger_ts="min(bar_ts) FILTER (WHERE confirms)",
+        trigger_price="min_by(close_price, bar_ts) FILTER (WHERE confirms)",
+    )
+    timed = project(runs, "*", side=side_name("direction"), waiting_cost="direction * (trigger_price - intent_price)")
+    return timed.drop("day", "direction")
+
+
 @job
 def cluster_closes(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, rules: TradingRules = DEFAULT_RULES
@@ -223,7 +252,8 @@ def _journal(ledger: DataFrame, rules: TradingRules) -> DataFrame:
                      {floating} AS pnl_flotante, {overall} AS pnl_total_historico"""
         return f"IF({happens}, struct({fields}), NULL)"
 
-    close, decision = journal.close_detail("final_pnl", "razon"), journal.decision_detail(side_name("vote_sum"), "consenso")
+    close = journal.close_detail("final_pnl", "razon")
+    decision = journal.decision_detail(side_name("vote_sum"), "consenso")
     events = (
         event(1, f"razon != {text(LOST_CONVICTION)}", journal.CLOSE_EVENT, close),
         event(2, "open_orders > 0", journal.STATUS_EVENT, journal.status_detail("open_orders")),

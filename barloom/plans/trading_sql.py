@@ -1,6 +1,7 @@
 """Consensus, decisions and intents stated in plain DuckDB SQL, which the tests compare them with."""
 
 from barloom.plans.perception_sql import HISTORY_BARS, MOMENTUM_VOTES, NOISE_GATE, half_even
+from barloom.sources.schemas import FAN
 
 
 def _weight(expert: str) -> str:
@@ -53,3 +54,20 @@ ORDER_INTENTS = f"""
     WHERE abs(excitation) > 0.75 AND pull * excitation > 0
     GROUP BY symbol, bar_ts, regime_id, excitation
 """
+
+ENTRY_TRIGGERS = f"""
+    WITH history AS (
+        SELECT *, [{", ".join(FAN)}] AS fan, if(list_count(fan) = 6, list_max(fan) - list_min(fan), NULL) AS width,
+            width > lag(width) OVER (PARTITION BY symbol, trade_date ORDER BY n) AS widens
+        FROM ({HISTORY_BARS})
+    ), fired AS (
+        SELECT *, n - row_number() OVER (PARTITION BY symbol, side ORDER BY n) AS run,
+            if(side = 'BUY', rsi_velocidad > 0, rsi_velocidad < 0) AND volumen_relativo > 1 AND widens AS confirms
+        FROM history JOIN ({TRADE_DECISIONS}) USING (symbol, bar_ts)
+    )
+    SELECT symbol, min(bar_ts) AS intent_ts, count(*) AS bars, first(close_price ORDER BY n) AS intent_price,
+        min(bar_ts) FILTER (confirms) AS trigger_ts, first(close_price ORDER BY n) FILTER (confirms) AS trigger_price,
+        side, if(side = 'BUY', trigger_price - intent_price, intent_price - trigger_price) AS waiting_cost
+    FROM fired
+    GROUP BY symbol, trade_date, side, run
+"""

@@ -1,4 +1,4 @@
-"""Tables that a stream extends by one ``batch=<n>`` folder per micro-batch.
+"""Tables that grow by one ``batch=<n>`` folder per micro-batch or delivery.
 
 A folder that is already there is left alone, so a batch that Spark replays after a stop
 is stored exactly once.
@@ -29,9 +29,12 @@ class AppendTable:
         if not (self.folder / name).exists():
             self.folder.publish(name, lambda pending: self._store(batch_id, rows, pending.path))
 
+    def newest_batch(self) -> int | None:
+        return self.folder.highest_number(_BATCH)
+
     def read(self) -> DataFrame:
         """The table as it stands."""
-        newest = self.folder.highest_number(_BATCH)
+        newest = self.newest_batch()
         if newest is None:
             raise FileNotFoundError(f"No batch has been stored under {self.folder.path}")
         return self.as_of(newest)
@@ -85,14 +88,18 @@ class UpsertTable(AppendTable):
         write_parquet(rows, path)
 
     def _resolve(self, batches: Sequence[int], matching: DataFrame | None = None) -> DataFrame:
-        rows = self._load(*((self.folder / f"{_BATCH}{batch}").path for batch in batches))
-        columns = [name for name in rows.columns if name != "batch"]
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "semi")
-        if len(batches) > 1:
-            newest = F.expr(f"max(batch) OVER (PARTITION BY {', '.join(self.keys)})")
-            rows = rows.withColumn("newest_batch", newest).where("batch = newest_batch")
-        return rows.selectExpr(*columns)
+        def load(numbers: Sequence[int]) -> DataFrame:
+            rows = self._load(*((self.folder / f"{_BATCH}{number}").path for number in numbers))
+            return rows if matching is None else rows.join(matching.distinct(), matching.columns, "semi")
+
+        oldest = load(batches[:1]).drop("batch")
+        if len(batches) == 1:
+            return oldest
+        # The oldest folder is by far the largest. As long as the changes are few, it is not shuffled.
+        newest = F.expr(f"max(batch) OVER (PARTITION BY {', '.join(self.keys)})")
+        changes = load(batches[1:])
+        current = changes.withColumn("newest", newest).where("batch = newest").select(*oldest.columns)
+        return current.unionByName(oldest.join(changes, self.keys, "anti"))
 
 
 def live_batches(batch_id: int) -> list[int]:

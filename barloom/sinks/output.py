@@ -28,11 +28,11 @@ _VERSION = "v"
 _REPORT_FILE = "report.json"
 
 
-def write_parquet(rows: DataFrame, path: str, **options) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, **options) -> None:
     """Write Parquet, sparing floating-point columns the dictionary that their values would overflow."""
     repetitive = (field.name for field in rows.schema if not isinstance(field.dataType, (DoubleType, ArrayType)))
     dictionaries = {_DICTIONARY: False, **{f"{_DICTIONARY}#{name}": True for name in repetitive}}
-    rows.write.options(**dictionaries, **options).parquet(path)
+    rows.write.options(**dictionaries, **options).parquet(path, partitionBy=partition_by)
 
 
 class Output:
@@ -64,7 +64,7 @@ class Output:
         return home / f"{_VERSION}{version}"
 
     def save(self, name: str, rows: DataFrame, **options) -> DataFrame:
-        """Publish a Parquet table and return its rows as stored."""
+        """Publish a Parquet table, with the options of ``write_parquet``, and return its rows as stored."""
         version = self.publish(name, lambda folder: write_parquet(rows, folder.path, **options))
         return self.spark.read.schema(rows.schema).parquet(version.path)
 

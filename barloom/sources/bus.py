@@ -131,16 +131,3 @@ def replies(rows: DataFrame, topic: str, columns: Collection[str], /, **fields:
     fields = {field: column_name(field) for field in TOPIC_FIELDS[topic] if column_name(field) in columns} | fields
     envelope = [f"{text(topic)} AS topic" if name == "topic" else name for name in ENVELOPE]
     return rows.selectExpr(*envelope, f"{payload(**fields)} AS payload", *columns)
-
-
-def _parse_sealed(fields: Collection[str]) -> str:
-    """The variant ``[payload, {"_seal": hash of the payload}]``, or null if that is not JSON.
-
-    Spark's parsers stop after the first JSON value; finding the seal in second place shows
-    that nothing else followed. The fast parser refuses an object that repeats a field, so
-    those few go through the slower one, which keeps the last value.
-    """
-    sealed = """concat('[', payload, ',{"_seal":', string(xxhash64(payload)), '}]')"""
-    layout = ", ".join(f"`{field}` variant" for field in (*fields, "_seal"))
-    tolerant = f"to_variant_object(from_json({sealed}, 'array<struct<{layout}>>', {_STRICT_JSON}))"
-    return f"coalesce(try_parse_json({sealed}), IF(json_array_length({sealed}) = 2, {tolerant}, NULL))"

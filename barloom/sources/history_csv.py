@@ -23,9 +23,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         project(content, "*", cells="split(raw_line, ',')"),
         "*",
         time=f"IF(trim(cells[0]) RLIKE {text(_TIME)}, try_cast(trim(cells[0]) || 'Z' AS TIMESTAMP), NULL)",
-        numbers=f"transform(slice(cells, 2, {len(MARKET_COLUMNS)}), cell -> try_cast(nullif(trim(cell), '') AS DOUBLE))",
+        numbers="transform(slice(cells, 2, size(cells)), cell -> try_cast(nullif(trim(cell), '') AS DOUBLE))",
     )
-    judged = project(
+    checked = project(
         typed,
         "*",
         fault=f"""CASE
@@ -36,4 +36,4 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         END""",
     )
     values = {name: f"IF(fault IS NULL, get(numbers, {index}), NULL)" for index, name in enumerate(MARKET_COLUMNS)}
-    return project(judged, "line_id", "symbol", "raw_line", "fault", bar_ts="IF(fault IS NULL, time, NULL)", **values)
+    return project(checked, "line_id", "symbol", "raw_line", "fault", bar_ts="IF(fault IS NULL, time, NULL)", **values)

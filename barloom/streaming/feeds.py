@@ -187,7 +187,9 @@ def _from_first_change(arrived: DataFrame, stored: DataFrame, calendar: DataFram
     changes = summarize(arrived, keys, changed_ts="min(bar_ts)", changed_day="min(day)")
     settled = calendar.join(changes, keys).where("day < changed_day")
     settled = project(settled, "*", is_needed=f"sum(bars) OVER ({window(keys, 'day DESC')}) - bars < {VOLUME_BARS}")
-    restarts = summarize(settled, keys, first_day="min(IF(is_needed, day, NULL))", skipped="sum(IF(is_needed, 0, bars))")
+    restarts = summarize(
+        settled, keys, first_day="min(IF(is_needed, day, NULL))", skipped="sum(IF(is_needed, 0, bars))"
+    )
     restarts = project(
         changes.join(restarts, keys, "left"),
         *keys,
@@ -203,7 +205,9 @@ def _from_first_change(arrived: DataFrame, stored: DataFrame, calendar: DataFram
     columns = ("day", *_POLL_COLUMNS, *AVERAGES, "changed_ts", "skipped")
     return project(
         POLLED.scan(materialize(newest(versions, POLLED_BAR_KEY, "poll_id", columns)), place=POSITION),
-        *(*POLLED_BAR_KEY, "day", *_POLL_COLUMNS),
+        *POLLED_BAR_KEY,
+        "day",
+        *_POLL_COLUMNS,
         is_affected="bar_ts >= changed_ts",
         position="skipped + place",
         **{seed_column(name): f"IF(place = 0 AND skipped > 0, {name}, NULL)" for name in AVERAGES},

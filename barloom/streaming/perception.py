@@ -44,7 +44,7 @@ def guardian_vote_stream(
 def noise_gate_stream(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Judge each market message against the noise tolerance of the regime last announced in its session."""
+    """Test each market message against the noise tolerance of the regime last announced in its session."""
     stream = Stream(spark, tables_dir, "bus_messages", output_dir, pace)
     messages = stream.appended("messages")
     columns = ("market_time", "regime_id", "noise_level", "is_stable", "action_potential")

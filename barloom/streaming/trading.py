@@ -21,6 +21,7 @@ from barloom.operators.relational import derive, project, stack, summarize
 from barloom.operators.series import greatest
 from barloom.rules import DEFAULT_RULES, TradingRules
 from barloom.session import materialize
+from barloom.sinks.output import Output
 from barloom.sources.tables import read_table
 from barloom.streaming.feeds import HISTORY_ROWS, MINUTE_POLLS, minute_polls, publish_bars
 from barloom.streaming.runner import CATCH_UP, Pace, Stream, Writes
@@ -29,13 +30,14 @@ from barloom.streaming.runner import CATCH_UP, Pace, Stream, Writes
 class Desk:
     """Trades micro-batches of bars, appending to ``decisions``, ``closes`` and ``status``.
 
-    Its state, in ``accounts``, is each symbol's last bar with the account as that bar left it.
+    Its state is each symbol's last bar: with the account as that bar left it, in ``accounts``,
+    and with the sum of the plug-ins' shifts up to it, in ``standing``.
     """
 
     def __init__(self, stream: Stream, weights: DataFrame, shifts: DataFrame | None, rules: TradingRules):
         self.weights, self.shifts, self.rules = weights, shifts, rules
         self.decisions, self.closes, self.status = map(stream.appended, ("decisions", "closes", "status"))
-        self.accounts = stream.upserted("accounts", HISTORY.keys)
+        self.accounts, self.standing = (stream.upserted(name, HISTORY.keys) for name in ("accounts", "standing"))
 
     def trade(self, bars: DataFrame, batch_id: int) -> Writes:
         """Trade bars that are newer than all earlier bars of their symbols."""
@@ -44,24 +46,35 @@ class Desk:
             bars = stack(bars, materialize(self.accounts.as_of(batch_id - 1, bars.select("symbol"))))
         bars = project(bars, "*", day=utc_day("bar_ts"), is_new=f"{FOLD_STATE} IS NULL")
 
-        consensus = with_consensus(bars, self._shifts_for(bars, batch_id), self.weights, self.rules)
+        shifts = None if self.shifts is None else self._shifts_up_to(bars, batch_id)
+        consensus = with_consensus(bars, shifts, self.weights, self.rules)
         ledger = materialize(trade_bars(trading_days(consensus, "is_new", *NO_SAVED_STATE), self.rules))
         last_bar = {name: name for name in ("bar_ts", "close_price", "regime_id")}
-        return {
+        writes = {
             self.decisions: decisions(ledger.where("is_new AND NOT ends_day"), self.rules),
             self.closes: bar_closes(ledger),
             self.status: bar_status(with_totals(HISTORY, ledger).where("is_new")),
             self.accounts: saved_state(ledger, HISTORY.keys, "struct(bar_ts, day)", "final_pnl", **last_bar),
         }
-
-    def _shifts_for(self, bars: DataFrame, batch_id: int) -> DataFrame | None:
-        """The plug-ins' shifts over the time that the bars span, with all earlier ones summed into its start."""
-        if self.shifts is None or batch_id == 0:
-            return self.shifts
-        spans = summarize(bars, ["symbol"], first_ts="min(bar_ts)", last_ts="max(bar_ts)")
-        reached = self.shifts.join(spans, "symbol").where("bar_ts <= last_ts")
-        sums = {shift: f"sum({shift})" for shift in STANDING_SUMS.values()}
-        return materialize(summarize(derive(reached, bar_ts="greatest(bar_ts, first_ts)"), BAR_KEY, **sums))
+        if shifts is not None:
+            sums = {shift: f"sum({shift})" for shift in STANDING_SUMS.values()}
+            writes[self.standing] = summarize(shifts, HISTORY.keys, bar_ts="max(bar_ts)", **sums)
+        return writes
+
+    def _shifts_up_to(self, bars: DataFrame, batch_id: int) -> DataFrame:
+        """The shifts up to each symbol's last bar. Those of earlier batches come summed into one row."""
+        spans = summarize(bars, HISTORY.keys, resumed_ts="max(IF(is_new, NULL, bar_ts))", last_ts="max(bar_ts)")
+        spans = materialize(spans)
+        # Constant bounds let Parquet skip the shifts that no symbol needs.
+        low, high = spans.selectExpr(
+            "IF(any(resumed_ts IS NULL), NULL, unix_micros(min(resumed_ts)))", "coalesce(unix_micros(max(last_ts)), 0)"
+        ).first()
+        shifts = self.shifts.where(f"bar_ts <= timestamp_micros({high})")
+        if low is not None:
+            shifts = shifts.where(f"bar_ts > timestamp_micros({low})")
+        due = shifts.join(spans, "symbol").where("bar_ts <= last_ts AND (bar_ts <= resumed_ts) IS NOT TRUE")
+        earlier = [self.standing.as_of(batch_id - 1, spans.select("symbol"))] if batch_id else []
+        return stack(due.select(*shifts.columns), *earlier)
 
 
 @job
@@ -79,18 +92,22 @@ def history_replay_stream(
     """
     votes, weights = (read_table(spark, tables_dir, name) for name in ("expert_votes", "expert_weights"))
     stream = Stream(spark, tables_dir, "market_history", output_dir, pace)
-    desk, ignored = Desk(stream, weights, materialize(vote_shifts(votes, weights)), rules), stream.appended("ignored")
+    shifts = Output(spark).save("shifts", vote_shifts(votes, weights).sortWithinPartitions("bar_ts"))
+    desk, ignored = Desk(stream, weights, shifts, rules), stream.appended("ignored")
 
     def step(rows: DataFrame, batch_id: int) -> tuple[Writes, DataFrame]:
-        judged = HISTORY_ROWS.scan(rows, newest_ts=greatest("bar_ts", before=True)).where("is_new")
-        accepted = judged.where("bar_ts IS NOT NULL AND (newest_ts IS NULL OR bar_ts > newest_ts)")
+        checked = HISTORY_ROWS.scan(rows, newest_ts=greatest("bar_ts", before=True)).where("is_new")
+        accepted = checked.where("bar_ts IS NOT NULL AND (newest_ts IS NULL OR bar_ts > newest_ts)")
         counts = {"without_price": "count_if(bar_ts IS NULL)", "not_newer": "count_if(bar_ts <= newest_ts)"}
         reached = summarize(rows, ["symbol"], row_id="max(row_id)", bar_ts="max(bar_ts)")
-        return desk.trade(accepted, batch_id) | {ignored: summarize(judged, ["symbol"], **counts)}, reached
+        return desk.trade(accepted, batch_id) | {ignored: summarize(checked, ["symbol"], **counts)}, reached
 
     rows = project(
         derive(stream.rows, **REGIME),
-        *("row_id", "symbol", "close_price", *CONSENSUS_INPUTS),
+        "row_id",
+        "symbol",
+        "close_price",
+        *CONSENSUS_INPUTS,
         bar_ts="IF(close_price > 0, bar_ts, NULL)",
     )
     stream.run_in_order(rows, HISTORY_ROWS, step, unique_ids=True)

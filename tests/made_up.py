@@ -23,6 +23,8 @@ SERIES = {
     "ONE": (5, 0.001, [10]),
 }
 
+_AWKWARD_AMOUNTS = [-0.004, 0.125, 2.675, -1234.5]
+
 
 def all_tables() -> dict[str, list[dict]]:
     chance = random.Random(11)
@@ -41,10 +43,17 @@ def all_tables() -> dict[str, list[dict]]:
         "label_trials": [
             {"trial_id": 7, "ventana": 15, "horizonte": 20, "mult_atr": 0.8},
             {"trial_id": 2, "ventana": 90, "horizonte": 3, "mult_atr": 2.5},
+            {"trial_id": 1, "ventana": 15, "horizonte": 800, "mult_atr": 1.0},
         ],
     }
 
 
+def history_of(closes: dict[str, list[float]]) -> list[dict]:
+    """History rows that have nothing but each symbol's closes, a minute apart."""
+    bars = [(symbol, START + index * MINUTE, close) for symbol in closes for index, close in enumerate(closes[symbol])]
+    return [dict(zip(("row_id", "symbol", "bar_ts", "close_price"), (row_id, *bar))) for row_id, bar in enumerate(bars)]
+
+
 def _numbered(chance: random.Random, rows: list[dict], id_column: str, repeats: float = 0) -> list[dict]:
     """Give rows rising ids with gaps, repeat a share of them and shuffle all."""
     next_id = 10**12
@@ -116,7 +125,8 @@ def _csv_lines(chance: random.Random, history: list[dict]) -> list[dict]:
 
     times = [" 2020-02-29 00:00:00 ", "2021-02-29 00:00:00", "2021-3-14 02:30:00", "2021-03-14T02:30:00", ""]
     times += ["2021-03-14 24:00:00", "2021-03-14 23:59:60", "0000-01-01 00:00:00", "2021-03-14 02:30:00.5", "timestamp"]
-    cells = ["", "  ", " -2. ", "+.5", "1E-3", "1e", "1e999", "NaN", "inf", "1d", "0x10", "1_0", "１２", "\t1", "1\n", '"1"']
+    cells = ["", "  ", " -2. ", "+.5", "1E-3", "1e", "1e999", "NaN", "inf", "1d", "0x10", "1_0"]
+    cells += ["１２", "\t1", "1\n", '"1"']
     lines = [None, "", "   ", ",".join(["Timestamp", *MARKET_FIELDS]), " Timestamp ", "Timestamps,1", "\t", ","]
     lines += [line() + ",", line()[:40], line() + line(), line(cell="1,5"), *map(line, times)]
     lines += [line(cell=cell) for cell in [*cells, ".", "-", "1 2"]]
@@ -238,7 +248,7 @@ def _payload(chance: random.Random, topic: str, time: str, price: float, mood: i
         },
         bus.RESULT: chance.choice(
             [
-                {"win": False, "regimen": 0, "final_pnl": chance.choice([-0.004, 0.125, 2.675, -1234.5]), "razon": 'a,"b'},
+                {"win": False, "regimen": 0, "final_pnl": chance.choice(_AWKWARD_AMOUNTS), "razon": 'a,"b'},
                 {"status": "executed", "ticket": 2**40, "action": side, "price": price, "volume": 0.01},
             ]
         ),
@@ -256,7 +266,8 @@ def _payload_text(chance: random.Random, fields: dict) -> str | None:
 
 
 def _messages(chance: random.Random) -> list[dict]:
-    topics = [*bus.TOPIC_FIELDS, bus.MARKET, bus.MARKET, bus.VOTE, bus.VOTE, bus.DECISION, "heartbeat", "Brain_Decision"]
+    topics = [*bus.TOPIC_FIELDS, bus.MARKET, bus.MARKET, bus.VOTE, bus.VOTE, bus.DECISION]
+    topics += ["heartbeat", "Brain_Decision"]
     sessions = {1: "HOT", 2: "TWIN", 2**40: "UNQUOTED"}
     prices = {session: _walk(chance, 30_000, 0.002, list(range(3000))) for session in sessions}
     rows, received_at = [], START
@@ -299,7 +310,8 @@ def _replies(chance: random.Random) -> list[dict]:
 def _reputation_files(chance: random.Random) -> list[dict]:
     def matrix() -> str:
         experts, weights = (*EXPERTS, "guardian_vestibular_v1"), [0, 0.25, 0.45, 1.55, 2, None, "high", True]
-        return json.dumps({regime: {expert: chance.choice(weights) for expert in experts} for regime in "015"}, indent=1)
+        regimes = {regime: {expert: chance.choice(weights) for expert in experts} for regime in "015"}
+        return json.dumps(regimes, indent=1)
 
     texts = [matrix(), None, matrix(), "", matrix()[:-3], matrix(), "{}", "[]", matrix() + "}", '{"0": {"a": NaN}}']
     texts += ['{"0": 5, "1": "{\\"a\\": 1}", "5": {"a": 9}, "5": {"pattern_v1": 1, "pattern_v1": 3e-1}}', matrix()]

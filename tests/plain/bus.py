@@ -48,9 +48,13 @@ def run(process: Callable, tables: Tables, *arguments) -> list[dict]:
 
 
 def weights_of(file: dict) -> dict[tuple, float]:
-    regimes = (json_object(file["matrix_json"]) or {}).items()
-    entries = ((regime, *entry) for regime, experts in regimes if isinstance(experts, dict) for entry in experts.items())
-    return {(regime, expert): weight for regime, expert, weight in entries if type(weight) in (int, float)}
+    return {
+        (regime, expert): weight
+        for regime, experts in (json_object(file["matrix_json"]) or {}).items()
+        if isinstance(experts, dict)
+        for expert, weight in experts.items()
+        if type(weight) in (int, float)
+    }
 
 
 def shortest(number: float) -> str:

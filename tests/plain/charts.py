@@ -85,33 +85,44 @@ def zones(bars: list[dict], memory: int) -> Iterator[dict]:
         }
 
 
-def managed_positions(bars: list[dict]) -> Iterator[dict]:
-    prices, days = [bar["close_price"] for bar in bars], [bar["bar_ts"].date() for bar in bars] + [None]
-    swings = {side: {index + 3: prices[index] for index in peaks([-side * p for p in prices])} for side in (1, -1)}
-    moves = sharp_moves(bars, [bar["atr_act"] for bar in bars])
-    obstacles = {side: {end: prices[end - 5] for end in moves if moves[end] == -side} for side in (1, -1)}
+def swings_of(bars: list[dict]) -> dict[int, dict[int, float]]:
+    """Per trade direction, the swings behind the price, by the index of the bar that confirms them."""
+    prices = [bar["close_price"] for bar in bars]
+    return {side: {index + 3: prices[index] for index in peaks([-side * p for p in prices])} for side in (1, -1)}
+
+
+def trade_plans(bars: list[dict]) -> Iterator[tuple[int, int, float | None, float | None]]:
+    """The index, direction, first stop and target of every decision."""
+    swings, moves = swings_of(bars), sharp_moves(bars, [bar["atr_act"] for bar in bars])
+    obstacles = {side: {end: bars[end - 5]["close_price"] for end in moves if moves[end] == -side} for side in (1, -1)}
 
     def latest(levels: dict[int, float], now: int) -> float | None:
         return next((levels[index] for index in range(now, now - 241, -1) if index in levels), None)
 
-    free_from = 0
-    for start, bar in enumerate(bars):
-        if start < free_from or abs(bar["vote_sum"]) < 0.75 or days[start + 1] != days[start]:
+    for now, bar in enumerate(bars):
+        if abs(bar["vote_sum"]) >= 0.75:
+            side, entry = 1 if bar["vote_sum"] > 0 else -1, bar["close_price"]
+            stop, target = latest(swings[side], now), latest(obstacles[side], now)
+            if stop is None or side * (entry - stop) <= 0:
+                has_atr = (bar["atr_act"] or 0) > 0 and (bar["sl_factor_atr"] or 0) > 0
+                stop = entry - side * bar["atr_act"] * bar["sl_factor_atr"] if has_atr else None
+            yield now, side, stop, target if target and side * (target - entry) > 0 else None
+
+
+def managed_positions(bars: list[dict]) -> Iterator[dict]:
+    prices, days = [bar["close_price"] for bar in bars], [bar["bar_ts"].date() for bar in bars] + [None]
+    swings, free_from = swings_of(bars), 0
+    for start, side, stop, target in trade_plans(bars):
+        if start < free_from or stop is None or days[start + 1] != days[start]:
             continue
-        side, entry = 1 if bar["vote_sum"] > 0 else -1, prices[start]
-        stop, target = latest(swings[side], start), latest(obstacles[side], start)
-        if stop is None or side * (entry - stop) <= 0:
-            if not ((bar["atr_act"] or 0) > 0 and (bar["sl_factor_atr"] or 0) > 0):
-                continue
-            stop = entry - side * bar["atr_act"] * bar["sl_factor_atr"]
-        has_target = target is not None and side * (target - entry) > 0
+        bar, entry = bars[start], prices[start]
         position = {"symbol": bar["symbol"], "opened_ts": bar["bar_ts"], "side": side_of(side), "entry_price": entry}
         position |= {"initial_stop": stop, "stop_moves": 0}
         position |= dict.fromkeys(["break_even_ts", "partial_ts", "partial_price"])
 
         now = start + 1
         while side * (prices[now] - stop) > 0 and days[now + 1] == days[now]:
-            if has_target and not position["partial_ts"] and side * (prices[now] - target) >= 0:
+            if target and not position["partial_ts"] and side * (prices[now] - target) >= 0:
                 position |= {"partial_ts": bars[now]["bar_ts"], "partial_price": prices[now]}
             swing = swings[side].get(now)
             if swing and now - 3 > start and side * stop < side * swing < side * prices[now]:

@@ -113,8 +113,8 @@ def trial_closes(bars: list[dict], trial: dict) -> list[dict]:
                 "trailing": book.peak > 150 and pnl < trial["trailing_pct"] * book.peak,
             }
             if any(tests.values()):
-                close = book.close(price, max(tests, key=tests.get), "opened_ts")
-                closes.append(pick(bar | close, "symbol", "bar_ts", "opened_ts", "side", "orders", "razon", "final_pnl"))
+                close = bar | book.close(price, max(tests, key=tests.get), "opened_ts")
+                closes.append(pick(close, "symbol", "bar_ts", "opened_ts", "side", "orders", "razon", "final_pnl"))
         is_opposed = book.orders and book.orders[0][0] * vote < 0
         if abs(vote) >= trial["umbral_disparo"] and len(book.orders) < trial["max_ordenes"] and not is_opposed:
             book.orders.append((1 if vote > 0 else -1, price, bar["bar_ts"]))

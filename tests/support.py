@@ -130,7 +130,8 @@ def assert_same(actual: DataFrame | list[dict], expected: list[dict], key: Seque
     found, wanted = ({tuple(row[name] for name in key): row for row in rows} for rows in (actual, expected))
     assert len(found) == len(actual), "a key occurs twice in the result"
     assert len(wanted) == len(expected), "a key occurs twice in the expectation"
-    missing, surplus = ([one[key] for key in one.keys() - other.keys()] for one, other in ((wanted, found), (found, wanted)))
+    missing = [row for identity, row in wanted.items() if identity not in found]
+    surplus = [row for identity, row in found.items() if identity not in wanted]
     assert not missing and not surplus, f"{len(missing)} missing: {missing[:3]}; {len(surplus)} surplus: {surplus[:3]}"
     for identity, row in wanted.items():
         assert found[identity].keys() == row.keys()

@@ -105,7 +105,7 @@ def test_journal(tables, run, tmp_path):
         lines = []
         for file in sorted((tmp_path / "output" / "journal").glob(f"batch=*/session_id={session}/*.csv")):
             header, *content = csv.reader(file.read_text("utf-8").splitlines())
-            assert header == ["Timestamp_Mercado", "Regimen", "Evento", "Detalle", "PnL_Flotante", "PnL_Total_Historico"]
+            assert ",".join(header) == "Timestamp_Mercado,Regimen,Evento,Detalle,PnL_Flotante,PnL_Total_Historico"
             lines += content
         assert [line[3] for line in lines] == [event["detalle"] for event in events]
 

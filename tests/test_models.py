@@ -27,7 +27,7 @@ PROBABILITIES = ("p_neutral", "p_buy", "p_sell")
 
 @pytest.fixture
 def long_history(sample_tables, default_sizes):
-    """Sample tables with over 30,000 training samples, enough to judge a model."""
+    """Sample tables with over 30,000 training samples, enough to measure a model."""
     return sample_tables("sf0.1")
 
 
@@ -138,7 +138,8 @@ def test_model_threshold_search_trades_the_vote_of_the_previous_bar(spark, table
     signals = [bar | {"vote_sum": bar["momentum_vote"] + lagged[bar["symbol"], bar["bar_ts"]]} for bar in signals]
     lengths = Counter(bar["symbol"] for bar in signals)
     expected = trading.search(signals, tables.rows("threshold_trials"))
-    assert_same(scores, [score | {"signal_bars": lengths[score["symbol"]]} for score in expected], ("symbol", "trial_id"))
+    expected = [score | {"signal_bars": lengths[score["symbol"]]} for score in expected]
+    assert_same(scores, expected, ("symbol", "trial_id"))
 
 
 @pytest.mark.parametrize("damage", ["missing", "unreadable"])

@@ -54,7 +54,8 @@ def test_scans_equal_windows_over_whole_series(spark, drawn):
 def test_blocks_give_rolling_frames_of_any_reach(spark, before, after):
     chance = random.Random(before)
     rows = as_series(spark, [(chance.choice("aaab"), chance.random() < 0.2, chance.randrange(999)) for _ in range(300)])
-    rolled = project(SERIES.blocks(rows, before, after), "turn", "is_own", near=f"sum(value) {SERIES.over(-before, after)}")
+    blocks = SERIES.blocks(rows, before, after)
+    rolled = project(blocks, "turn", "is_own", near=f"sum(value) {SERIES.over(-before, after)}")
     frame = f"OVER (PARTITION BY name ORDER BY turn ROWS BETWEEN {before} PRECEDING AND {after} FOLLOWING)"
     expected = records(project(rows, "turn", is_own="true", near=f"sum(value) {frame}"))
     assert_same(rolled.where("is_own"), expected, ["turn"])
@@ -90,7 +91,8 @@ def test_first_at_or_below_equals_a_linear_search(values, level):
 
 @pytest.mark.parametrize(("count", "score"), [(99, "id"), (1999, "0"), (2500, "least(id, 1500)")])
 def test_top_share_is_exact_however_many_scores_tie(spark, count, score):
-    flagged, _ = with_top_share(spark.range(count).selectExpr("id", f"double({score}) AS score"), "score", ["id"], 100, "top")
+    rows = spark.range(count).selectExpr("id", f"double({score}) AS score")
+    flagged, _ = with_top_share(rows, "score", ["id"], 100, "top")
     top = flagged.where("top").collect()
     assert [row.score for row in top] == sorted(row.score for row in flagged.collect())[::-1][: count // 100]
 
@@ -98,7 +100,7 @@ def test_top_share_is_exact_however_many_scores_tie(spark, count, score):
 def test_payloads_decode_as_with_a_strict_json_parser(spark):
     # Made-up payloads: a sound one, corrupted by replacing, inserting or dropping tokens.
     chance, payloads = random.Random(1), set()
-    junk = [*'{}[],:-1 \t﻿', '"voto"', '"voto":', ',"voto":2', '"\\u12"', '"\\q"', '"\t"', '"x', "'a'", ""]
+    junk = [*'{}[],:-1 \t\ufeff', '"voto"', '"voto":', ',"voto":2', '"\\u12"', '"\\q"', '"\t"', '"x', "'a'", ""]
     junk += ["1.0", "01", "1.", ".5", "1e", "1e2", "NaN", "tru", "true", "null", "/**/", '{"y":1,"y":2}']
     for _ in range(20_000):
         tokens = ["{", '"voto"', ":", "1", ",", '"extra"', ":", "[2]", ",", '"meta"', ":", '"\\u00f1"', "}"]
@@ -111,7 +113,8 @@ def test_payloads_decode_as_with_a_strict_json_parser(spark):
     for row in records(decoded):
         fields = fields_of({"topic": bus.VOTE, "payload": row["original"]})
         known = fields or {}
-        assert (row["is_readable"], row["voto"], row["meta"]) == (fields is not None, known.get("voto"), known.get("meta"))
+        assert row["is_readable"] == (fields is not None), row["original"]
+        assert (row["voto"], row["meta"]) == (known.get("voto"), known.get("meta")), row["original"]
 
 
 def test_any_text_survives_as_a_literal(spark):

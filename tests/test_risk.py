@@ -9,9 +9,9 @@ from barloom.plans import risk, risk_sql
 from barloom.plans.perception_sql import HISTORY_BARS
 from barloom.plans.trading_sql import TRADE_DECISIONS, WEIGHTED_CONSENSUS
 from barloom.sources.tables import read_table
-from tests.made_up import MINUTE, START
-from tests.plain.charts import managed_positions
-from tests.plain.trading import trade
+from tests.made_up import history_of
+from tests.plain.charts import managed_positions, trade_plans
+from tests.plain.trading import side_of, trade
 from tests.support import Tables, assert_same, grouped, pick, records
 
 KEY = ("symbol", "bar_ts")
@@ -37,9 +37,8 @@ def test_correlations_do_not_depend_on_the_tiling(spark, tables):
 
 
 def test_a_return_that_is_constant_on_the_shared_minutes_has_no_correlation(spark, tmp_path):
-    prices = {"doubling": [2.0**minute for minute in range(40)] + [7.0], "jumpy": [3 + minute % 7 for minute in range(40)]}
-    bars = [(symbol, START + index * MINUTE, price) for symbol in prices for index, price in enumerate(prices[symbol])]
-    history = [dict(zip(("row_id", *KEY, "close_price"), (row_id, *bar))) for row_id, bar in enumerate(bars)]
+    doubling, jumpy = [2.0**minute for minute in range(40)], [3 + minute % 7 for minute in range(40)]
+    history = history_of({"doubling": [*doubling, 7.0], "jumpy": jumpy})
     (pair,) = records(risk.symbol_correlation(spark, Tables.create(tmp_path, market_history=history).path))
     assert (pair["shared_minutes"], pair["correlation"]) == (39, None)
 
@@ -86,11 +85,38 @@ def test_basket_target(spark, tables, consensus):
     assert_same(risk.basket_target(spark, tables.path, account=100_000), expected, ["trade_date"])
 
 
-def test_structural_trade_management(spark, tables):
+@pytest.fixture(scope="module")
+def charts(tables):
     bars = tables.sql(f"""
         SELECT consensus.*, atr_act, sl_factor_atr
         FROM ({WEIGHTED_CONSENSUS}) consensus JOIN ({HISTORY_BARS}) USING (symbol, bar_ts)""")
-    expected = [row for series in grouped(bars, "symbol", order="bar_ts").values() for row in managed_positions(series)]
+    return list(grouped(bars, "symbol", order="bar_ts").values())
+
+
+def test_survival_filter(spark, tables, charts):
+    expected = []
+    for bars in charts:
+        statuses = trade(bars)[1]
+        for index, side, stop, target in trade_plans(bars):
+            price, status = bars[index]["close_price"], statuses[index]
+            ratio = None if None in (stop, target) else abs(target - price) / abs(price - stop)
+            verdicts = {
+                "no_room": status["open_orders"] == 10,
+                "daily_drawdown": status["daily_pnl"] + status["floating_pnl"] <= -10000,
+                "no_stop": stop is None,
+                "no_target": target is None,
+                "poor_ratio": ratio is not None and ratio < 1.5,
+                "approved": True,
+            }
+            plan = {"side": side_of(side), "price_at_entry": price, "stop_price": stop, "target_price": target}
+            plan |= {"reward_risk": ratio, "verdict": max(verdicts, key=verdicts.get)}
+            expected.append(pick(status, *KEY) | plan)
+    assert {"approved", "poor_ratio", "no_target", "no_room"} <= {decision["verdict"] for decision in expected}
+    assert_same(risk.survival_filter(spark, tables.path), expected, KEY)
+
+
+def test_structural_trade_management(spark, tables, charts):
+    expected = [position for bars in charts for position in managed_positions(bars)]
     for event in ("stop_moves", "break_even_ts", "partial_ts"):
         assert any(position[event] for position in expected)
     assert_same(risk.structural_trade_management(spark, tables.path), expected, ("symbol", "opened_ts"), 2e-6)

@@ -77,10 +77,15 @@ def test_label_search_counts_samples_and_holds_up_against_the_majority(spark, ta
         settings = {"length": trial["ventana"], "horizon": trial["horizonte"], "atr_multiple": trial["mult_atr"]}
         labels = Counter(sample["label"] for sample in windows.samples(tables, **settings, scale=len))
         row = rows[trial["trial_id"]]
-        assert [row["samples"], row["n_neutral"], row["n_buy"], row["n_sell"]] == [labels.total(), *map(labels.get, range(3), [0] * 3)]
-        assert row["majority_accuracy"] == pytest.approx(max(labels.values()) / labels.total(), abs=0.025)
-        assert row["val_accuracy"] >= row["majority_accuracy"] - 0.02
-
-    best = min(trials, key=lambda trial: (-rows[trial["trial_id"]]["val_accuracy"], trial["trial_id"]))
-    assert [trial_id for trial_id, row in rows.items() if row["is_best"]] == [best["trial_id"]]
-    assert Output(spark, str(tmp_path)).last_report()["best"] == best
+        assert [row["n_neutral"], row["n_buy"], row["n_sell"]] == [labels[0], labels[1], labels[2]]
+        assert row["samples"] == labels.total()
+        if labels:
+            assert row["majority_accuracy"] == pytest.approx(max(labels.values()) / labels.total(), abs=0.025)
+            assert row["val_accuracy"] >= row["majority_accuracy"] - 0.02
+        else:
+            assert row["majority_accuracy"] is row["val_accuracy"] is None
+
+    scored = [trial for trial in trials if rows[trial["trial_id"]]["samples"]]
+    best = sorted(scored, key=lambda trial: (-rows[trial["trial_id"]]["val_accuracy"], trial["trial_id"]))[:1]
+    assert [trial for trial in trials if rows[trial["trial_id"]]["is_best"]] == best
+    assert Output(spark, str(tmp_path)).last_report()["best"] == next(iter(best), None)
