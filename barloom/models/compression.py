@@ -22,24 +22,27 @@ class Compressor:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], size: int) -> "Compressor":
-        """Fit from one aggregation: the features' means and covariances."""
+        """Fit from one aggregation: the means of the features and of their products.
+
+        Measuring from any one of the rows keeps the variances precise, and exactly 0 for a constant.
+        """
+        origin = np.array(rows.select(*features).first() or [0.0] * len(features))
+        shifted = project(rows, **{name: f"{name} - {number(value)}" for name, value in zip(features, origin)})
         upper = np.triu_indices(len(features))
-        averages = (f"avg({name})" for name in features)
-        products = (f"covar_pop({features[i]}, {features[j]})" for i, j in zip(*upper))
-        means, covariances = rows.selectExpr(
-            *(f"array({', '.join(f'coalesce({sql}, 0D)' for sql in group)})" for group in (averages, products))
-        ).first()
-        covariance = np.zeros((len(features), len(features)))
-        covariance[upper] = covariances
+        terms = (*features, *(f"{features[i]} * {features[j]}" for i, j in zip(*upper)))
+        count, *sums = shifted.selectExpr("count(*)", *(f"coalesce(sum({term}), 0D)" for term in terms)).first()
+        offsets, products = np.split(np.array(sums) / max(count, 1), [len(features)])
+        covariance = -np.outer(offsets, offsets)
+        covariance[upper] += products
         deviations = np.sqrt(covariance.diagonal())
         scale = np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations > 0)
         _, directions = np.linalg.eigh(covariance * np.outer(scale, scale), UPLO="U")
-        return cls(features, means, deviations.tolist(), directions.T[::-1][:size].tolist())
+        return cls(features, (origin + offsets).tolist(), deviations.tolist(), directions.T[::-1][:size].tolist())
 
     def with_errors(self, rows: DataFrame) -> DataFrame:
         """Add the standardized features' mean square, ``energy``, and the part of it that is lost, ``error``."""
         standardized = {
-            f"_z_{name}": f"({name} - {number(mean)}) / {number(deviation)}" if deviation else "0D"
+            f"_z_{name}": f"({name} - {number(mean)}) * {number(1 / deviation)}" if deviation else "0D"
             for name, mean, deviation in zip(self.features, self.means, self.deviations)
         }
         code = {

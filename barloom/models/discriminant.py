@@ -5,6 +5,7 @@ discriminant needs only sums: the class counts, the class totals and the inputs'
 products. Those come from one grouped pass, and sums of several groups can be added up.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -23,15 +24,15 @@ _MIN_VARIANCE = 1e-9
 
 
 def moments(samples: DataFrame, keys: Sequence[str], width: int, weight: str = "1") -> DataFrame:
-    """The sums over each key's samples, as ``cell`` and ``value`` rows. A sample counts ``weight`` times."""
+    """The ``sums`` over each key's samples. A sample counts ``weight`` times."""
     rows = project(samples, *keys, "label", "inputs", weight=f"double({weight})")
     return sum_groups(rows, keys, partial(_cross_products, width))
 
 
-def fit(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fit(summed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One model per key from its ``moments``: class_counts, intercepts and coefficients."""
     added = "class_counts array<bigint>, intercepts array<double>, coefficients array<array<double>>"
-    return map_groups(cells, keys, "cell", _solve, keys, added)
+    return map_groups(summed, keys, keys[0], _solve, keys, added)
 
 
 def with_predictions(samples: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,9 +49,9 @@ def _cross_products(width: int, samples: pa.RecordBatch) -> np.ndarray:
     return (design.T @ (design * samples["weight"].to_numpy()[:, None])).ravel()
 
 
-def _solve(cells: Pack) -> Iterator[tuple[np.ndarray, dict]]:
-    classes = len(CLASSES)
-    sums = cells["value"].reshape(round(len(cells) ** 0.5), -1)
+def _solve(summed: Pack) -> Iterator[tuple[np.ndarray, dict]]:
+    classes, (cells,) = len(CLASSES), summed["sums"]
+    sums = cells.reshape(math.isqrt(len(cells)), -1)
     counts, totals, products = sums.diagonal()[:classes], sums[:classes, classes:], sums[classes:, classes:]
     samples = counts.sum()
     means, overall = totals / np.maximum(counts, 1)[:, None], totals.sum(axis=0) / samples

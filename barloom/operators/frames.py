@@ -94,6 +94,8 @@ def _frames_as_polled(times: np.ndarray, is_wanted: np.ndarray) -> tuple[np.ndar
     chain, frames = array("q", [-1] * FRAME_BARS), array("q")
     for row, (time, wanted) in enumerate(zip(times.tolist(), is_wanted.tolist())):
         slot = bisect_left(known_times, time)
+        if len(known_times) - slot > FRAME_BARS:
+            continue
         if known_times[slot : slot + 1] != [time]:
             known_times.insert(slot, time)
             versions.insert(slot, row)

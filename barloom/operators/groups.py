@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 import barloom
-from barloom.operators.relational import project, summarize
+from barloom.operators.relational import project
 from barloom.session import shuffle_partitions
 
 # Kernels travel with their tasks, so executors need not have the package installed.
@@ -44,6 +44,7 @@ class Pack:
 
 
 Kernel = Callable[[Pack], Iterable[tuple[np.ndarray, dict]]]
+Statistic = Callable[[pa.RecordBatch], np.ndarray]
 
 
 def map_groups(
@@ -129,13 +130,30 @@ def fold_rows(
     return project(ordered, "*", **dict(zip(arguments, inputs))).mapInArrow(run, schema)
 
 
-def sum_groups(rows: DataFrame, keys: Sequence[str], statistic: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """Add up a vector ``statistic`` over groups of any size: one ``value`` per key and ``cell``.
+def sum_groups(rows: DataFrame, keys: Sequence[str], statistic: Statistic | None = None) -> DataFrame:
+    """Add up a vector over groups of any size, giving the array ``sums`` per key.
 
-    Each partition reduces its own share of a group, so only the partial sums are shuffled.
+    The vector is a ``statistic`` of any number of rows, or else their own column ``sums``.
+    Each partition reduces its share of a group first, so only partial sums are shuffled.
     """
-    keys = list(keys)
+    partial_sums = rows if statistic is None else _sum_within_partitions(rows, list(keys), statistic)
+    return _sum_within_partitions(partial_sums.repartition(*keys), list(keys), _added_sums)
 
+
+def nested_lists(values: np.ndarray) -> pa.Array:
+    """An array of shape (rows, a, b, ...) as one nested list per row."""
+    lists = pa.array(values.reshape(-1))
+    for width in reversed(values.shape[1:]):
+        lists = pa.ListArray.from_arrays(np.arange(0, len(lists) + 1, width, dtype=np.int32), lists)
+    return lists
+
+
+def dense_array(lists: pa.Array, *shape: int) -> np.ndarray:
+    """Nested lists of one shape as an array of shape (rows, *shape)."""
+    return pc.list_flatten(lists, recursive=True).to_numpy(zero_copy_only=False).reshape(len(lists), *shape)
+
+
+def _sum_within_partitions(rows: DataFrame, keys: list[str], statistic: Statistic) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, sums = None, None
         for batch, starts_group in _with_group_starts(batches, keys):
@@ -149,22 +167,11 @@ def sum_groups(rows: DataFrame, keys: Sequence[str], statistic: Callable[[pa.Rec
             yield key.append_column("sums", nested_lists(sums[None]))
 
     schema = StructType([rows.schema[key] for key in keys]).add("sums", ArrayType(DoubleType()))
-    partial_sums = rows.sortWithinPartitions(*keys).mapInArrow(run, schema)
-    cells = partial_sums.selectExpr(*keys, "posexplode(sums) AS (cell, value)")
-    return summarize(cells, [*keys, "cell"], value="sum(value)")
-
-
-def nested_lists(values: np.ndarray) -> pa.Array:
-    """An array of shape (rows, a, b, ...) as one nested list per row."""
-    lists = pa.array(values.reshape(-1))
-    for width in reversed(values.shape[1:]):
-        lists = pa.ListArray.from_arrays(np.arange(0, len(lists) + 1, width, dtype=np.int32), lists)
-    return lists
+    return rows.sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
-def dense_array(lists: pa.Array, *shape: int) -> np.ndarray:
-    """Nested lists of one shape as an array of shape (rows, *shape)."""
-    return pc.list_flatten(lists, recursive=True).to_numpy(zero_copy_only=False).reshape(len(lists), *shape)
+def _added_sums(rows: pa.RecordBatch) -> np.ndarray:
+    return dense_array(rows["sums"], -1).sum(axis=0)
 
 
 def _as_arrow(values: np.ndarray | pa.Array, kind: pa.DataType) -> pa.Array:

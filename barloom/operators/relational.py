@@ -16,6 +16,11 @@ def project(rows: DataFrame, /, *kept: str, **columns: str) -> DataFrame:
     return rows.selectExpr(*kept, *_aliased(columns))
 
 
+def computed_once(rows: DataFrame, /, **columns: str) -> DataFrame:
+    """Add costly columns through a generator, which keeps Spark from repeating them inside later filters."""
+    return rows.selectExpr("*", f"inline(array(struct({', '.join(_aliased(columns))})))")
+
+
 def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*map(F.expr, _aliased(aggregates)))
 

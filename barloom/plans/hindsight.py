@@ -175,8 +175,9 @@ def _daily_files(learned: DataFrame, weights: DataFrame) -> DataFrame:
         "*",
         until=f"lead(trade_date) OVER ({window(_REPUTATION, 'trade_date')})",
     )
-    dated = changes.withColumn("dates", learned.selectExpr("collect_set(trade_date)").scalar())
-    in_force = "filter(dates, day -> (day < trade_date OR day >= until) IS NOT TRUE)"
-    entries = project(dated, *_REPUTATION, "weight", day=f"explode({in_force})")
+    days = learned.selectExpr("trade_date AS day").distinct()
+    dated = changes.withColumn("span", days.selectExpr("struct(min(day) AS first_day, max(day) AS last_day)").scalar())
+    in_force = "sequence(coalesce(trade_date, span.first_day), coalesce(until, span.last_day))"
+    entries = project(dated, "*", day=f"explode({in_force})").where("NOT day <=> until").join(days, "day", "semi")
     midnight = f"timestamp_seconds((version_id + 1) * {SECONDS_PER_DAY})"
     return format_files(project(entries, "*", version_id="bigint(unix_date(day))", saved_at=midnight))

@@ -21,11 +21,8 @@ def history_csv_import(spark: SparkSession, tables_dir: str, output_dir: str | N
 
     Returns every line with its values or its fault: cell_count, bad_time or bad_number.
     """
-    lines = parse_lines(read_table(spark, tables_dir, "history_csv"))
-    stored = Output(spark, output_dir).save_all(
-        rows=lines.where("fault IS NULL").drop("raw_line", "fault"),
-        quarantine=lines.where("fault IS NOT NULL").selectExpr("line_id", "symbol", "fault", "raw_line"),
-    )
+    sound, faulty = parse_lines(read_table(spark, tables_dir, "history_csv"))
+    stored = Output(spark, output_dir).save_all(rows=sound, quarantine=faulty)
     return stack(*stored.values()).selectExpr("line_id", "symbol", "fault", "bar_ts", *MARKET_COLUMNS)
 
 
@@ -38,7 +35,7 @@ def history_csv_merge(spark: SparkSession, tables_dir: str, output_dir: str | No
     ``origin`` tells what this merge did with a row: kept, inserted or replaced.
     """
     history = UpsertTable(Output(spark, output_dir).folder / "history", BAR_KEY)
-    lines = parse_lines(read_table(spark, tables_dir, "history_csv")).where("fault IS NULL")
+    lines, _ = parse_lines(read_table(spark, tables_dir, "history_csv"))
     if history.newest_batch() is None:
         stored = newest(read_table(spark, tables_dir, "market_history"), BAR_KEY, "row_id", MARKET_COLUMNS)
         history.write(0, project(stored, "*", delivery="0", was_stored="true"))

@@ -16,6 +16,7 @@ from barloom.models import discriminant
 from barloom.models.classifier import MODEL, Classifier, fit_logistic, fit_network
 from barloom.models.compression import Compressor
 from barloom.operators.bars import BAR_KEY, HISTORY, history_bars
+from barloom.operators.groups import sum_groups
 from barloom.operators.relational import project, summarize
 from barloom.operators.sampling import split_by_time, with_top_share
 from barloom.operators.series import previous
@@ -35,7 +36,7 @@ from barloom.operators.windows import (
 from barloom.plans.training import fan_training_set, mixed_training_set
 from barloom.rules import REGIMES
 from barloom.session import materialize
-from barloom.sinks.output import Output
+from barloom.sinks.output import Output, write_parquet
 from barloom.sources.schemas import FAN, INDICATORS
 from barloom.sources.tables import read_table
 
@@ -154,10 +155,10 @@ def shadow_retraining(
     last_served = f"date_add(trade_date, {training_days})"
     daily = discriminant.moments(samples, ["trade_date", "settled_on"], spec.window.pooled_width)
     served = daily.where(f"settled_on < {last_served}").selectExpr(
-        f"explode(sequence(date_add(settled_on, 1), {last_served})) AS trade_date", "cell", "value"
+        f"explode(sequence(date_add(settled_on, 1), {last_served})) AS trade_date", "sums"
     )
-    fitted = discriminant.fit(summarize(served, ["trade_date", "cell"], value="sum(value)"), ["trade_date"])
-    models = Output(spark, output_dir).save("models", fitted, partition_by="trade_date")
+    models = materialize(discriminant.fit(sum_groups(served, ["trade_date"]), ["trade_date"]))
+    Output(spark, output_dir).publish("models", lambda folder: write_parquet(models, folder.path, "trade_date"))
     return summarize(
         discriminant.with_predictions(samples, models, ["trade_date"]),
         ["trade_date"],
@@ -190,7 +191,7 @@ def reconstruction_error(
     bars = history_bars(read_table(spark, tables_dir, "market_history"), *INDICATORS)
     states = materialize(bars.selectExpr(*BAR_KEY, *_MARKET_STATE).dropna())
     model = Compressor.fit(states, states.drop(*BAR_KEY).columns, code_size)
-    errors = model.with_errors(states).selectExpr(*BAR_KEY, "energy", "error")
+    errors = materialize(model.with_errors(states).selectExpr(*BAR_KEY, "energy", "error"))
     flagged, threshold = with_top_share(errors, "error", BAR_KEY, noise_one_in, "is_noise")
     saved = json.dumps({**asdict(model), "noise_threshold": threshold})
     Output(spark, output_dir).publish(MODEL, lambda folder: folder.write_text("compressor.json", saved))

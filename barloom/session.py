@@ -21,6 +21,8 @@ def session_builder(app_name: str = "barloom") -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        # Ordered work costs much per byte, so even a small micro-batch should keep all cores busy.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )

@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 
 from barloom.functions.literals import text
-from barloom.operators.relational import project
+from barloom.operators.relational import computed_once, project
 from barloom.sources.schemas import MARKET_FIELDS
 
 # Topic names.
@@ -94,8 +94,7 @@ def parse(messages: DataFrame, fields: Collection[str] = tuple(_FIELD_TYPES)) ->
     layout = ", ".join(f"`{field}` variant" for field in (*fields, "_seal"))
     slow = f"to_variant_object(from_json({sealed}, 'array<struct<{layout}>>', {_STRICT_JSON}))"
     body = f"coalesce(try_parse_json({sealed}), IF(json_array_length({sealed}) = 2, {slow}, NULL))"
-    # Filters cannot be pushed through a generator, so each payload is parsed only once.
-    parsed = project(messages, "*", body=f"explode(array({body}))")
+    parsed = computed_once(messages, body=body)
     is_sealed = "try_variant_get(body, '$[1]._seal', 'bigint') = xxhash64(payload)"
     return project(parsed, "*", is_readable=f"(payload RLIKE {text(_OPENS_OBJECT)} AND {is_sealed}) IS TRUE")
 

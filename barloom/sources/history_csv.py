@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from barloom.functions.literals import text
-from barloom.operators.relational import project
+from barloom.operators.relational import computed_once, project
 from barloom.sources.schemas import MARKET_COLUMNS
 
 _HEADER = r"\A *Timestamp *(,|\z)"
@@ -12,28 +12,26 @@ _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _NUMBERS_AFTER_TIME = rf"\A[^,]*+(?:, *+(?:{_NUMBER})?+ *+)*+\z"
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """One row per line that is neither blank nor a header, with its ``fault`` or its values.
+def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sound lines with their values, and the others with their ``fault``. Blanks and headers are skipped.
 
     Spark's CSV reader is too forgiving here: it accepts NaN and infinity as numbers and
     cannot say why it rejected a line.
     """
     content = lines.where(f"trim(raw_line) != '' AND raw_line NOT RLIKE {text(_HEADER)}")
-    typed = project(
-        project(content, "*", cells="split(raw_line, ',')"),
-        "*",
-        time=f"IF(trim(cells[0]) RLIKE {text(_TIME)}, try_cast(trim(cells[0]) || 'Z' AS TIMESTAMP), NULL)",
-        numbers="transform(slice(cells, 2, size(cells)), cell -> try_cast(nullif(trim(cell), '') AS DOUBLE))",
-    )
+    time = f"IF(trim(cells[0]) RLIKE {text(_TIME)}, try_cast(trim(cells[0]) || 'Z' AS TIMESTAMP), NULL)"
+    numbers = "transform(slice(cells, 2, size(cells)), cell -> try_cast(nullif(trim(cell), '') AS DOUBLE))"
+    split = project(content, "*", cells="split(raw_line, ',')")
     checked = project(
-        typed,
+        computed_once(split, time=time, numbers=numbers),
         "*",
         fault=f"""CASE
-            WHEN size(cells) != {1 + len(MARKET_COLUMNS)} THEN 'cell_count'
+            WHEN size(numbers) != {len(MARKET_COLUMNS)} THEN 'cell_count'
             WHEN time IS NULL THEN 'bad_time'
             WHEN raw_line NOT RLIKE {text(_NUMBERS_AFTER_TIME)}
-              OR exists(numbers, value -> abs(value) = double('Infinity')) THEN 'bad_number'
+              OR greatest(array_max(numbers), -array_min(numbers)) = double('Infinity') THEN 'bad_number'
         END""",
     )
-    values = {name: f"IF(fault IS NULL, get(numbers, {index}), NULL)" for index, name in enumerate(MARKET_COLUMNS)}
-    return project(checked, "line_id", "symbol", "raw_line", "fault", bar_ts="IF(fault IS NULL, time, NULL)", **values)
+    values = {name: f"get(numbers, {index})" for index, name in enumerate(MARKET_COLUMNS)}
+    sound = project(checked.where("fault IS NULL"), "line_id", "symbol", bar_ts="time", **values)
+    return sound, checked.where("fault IS NOT NULL").selectExpr("line_id", "symbol", "fault", "raw_line")
