@@ -138,6 +138,7 @@ class _Lockstep:
         self.settings[:, self.is_used] = [trials.field(name).to_numpy() for name in SETTINGS]
 
     def __iter__(self) -> Iterator[_Closes]:
+        """Step through the bars. A lane's open orders are their side, their number and their summed prices."""
         prices, votes, day_ends = self.pack["close_price"], self.pack["vote_sum"], self.pack["ends_day"]
         state = np.zeros((5, *self.is_used.shape))
         for step, running in enumerate(np.searchsorted(-self.lengths, -np.arange(self.lengths.max(initial=0)))):
@@ -153,7 +154,8 @@ class _Lockstep:
             lanes = np.flatnonzero((orders > 0) & (day_end | doubted | on_target | trailed))
             if len(lanes):
                 days = lanes // self.width
-                reasons = np.where(day_end.take(days), 0, np.where(doubted.take(lanes), 1, 3 - on_target.take(lanes)))
+                applies = [day_end.take(days), doubted.take(lanes), on_target.take(lanes), trailed.take(lanes)]
+                reasons = np.argmax(applies, axis=0)
                 units = side.take(lanes) * orders.take(lanes)
                 yield _Closes(lanes, rows.take(days), opened_row.take(lanes), units, reasons, pnl.take(lanes) + 0.0)
                 state.reshape(len(state), -1)[:, lanes] = 0

@@ -41,9 +41,7 @@ _CONSENSUS_COLUMNS = (*BAR_KEY, "close_price", "regime_id", "int(plugins) AS plu
 
 def history_consensus(spark: SparkSession, tables_dir: str, rules: TradingRules, *columns: str) -> DataFrame:
     """The consensus on every bar of the history, with any further history ``columns``."""
-    history, votes, weights = (
-        read_table(spark, tables_dir, name) for name in ("market_history", "expert_votes", "expert_weights")
-    )
+    history, votes, weights = _inputs(spark, tables_dir)
     bars = history_bars(history, *CONSENSUS_INPUTS, *columns)
     return with_consensus(bars, vote_shifts(votes, weights), weights, rules)
 
@@ -63,29 +61,26 @@ def history_replay(
     ``journal`` as CSV and a ``report`` on the input rows that were dropped. Returns the journal.
     """
     output = Output(spark, output_dir)
-    history, votes = (read_table(spark, tables_dir, name) for name in ("market_history", "expert_votes"))
-    consensus = materialize(history_consensus(spark, tables_dir, rules))
-    ledger = with_totals(HISTORY, materialize(trade_bars(trading_days(consensus, "regime_in_force"), rules)))
-    events = materialize(_journal(ledger, rules))
-    counted_votes = final_votes(votes, "confianza", "meta")
+    history, votes, weights = _inputs(spark, tables_dir)
+    plug_in_votes = final_votes(votes, "confianza")
+    bars = history_bars(history, *CONSENSUS_INPUTS)
+    consensus = materialize(with_consensus(bars, vote_shifts(votes, weights), weights, rules))
+    ledger = materialize(trade_bars(trading_days(consensus, "regime_in_force"), rules))
+    totals = materialize(_with_status_before(with_totals(HISTORY, ledger)))
+    events = _journal(totals, rules)
 
     save_tables = partial(
         output.save_all,
-        votes=stack(cast_votes(consensus, (MOMENTUM, GUARDIAN)), counted_votes),
+        votes=stack(cast_votes(consensus, (MOMENTUM, GUARDIAN)).drop("meta"), plug_in_votes),
         consensus=consensus.selectExpr(*_CONSENSUS_COLUMNS),
         decisions=decisions(consensus, rules),
         closes=bar_closes(ledger),
-        status=bar_status(ledger),
+        status=bar_status(totals),
     )
     lines = project(events, "*", market_time=utc_text("bar_ts")).selectExpr("symbol AS Symbol", *journal.CSV_COLUMNS)
-    counts = (history, history.select(*BAR_KEY).distinct(), consensus, votes, votes.where(IS_USABLE), counted_votes)
-    *_, rows, distinct_bars, bars, vote_rows, usable, counted = side_by_side(
-        spark, [save_tables, partial(output.save_csv, "journal", lines), *(frame.count for frame in counts)]
-    )
-    output.report(
-        bars={"rows": rows, "superseded": rows - distinct_bars, "without_price": distinct_bars - bars, "used": bars},
-        votes={"rows": vote_rows, "unusable": vote_rows - usable, "superseded": usable - counted, "used": counted},
-    )
+    count_rows = partial(_input_counts, history, consensus, votes, plug_in_votes)
+    *_, counts = side_by_side(spark, [save_tables, partial(output.save_csv, "journal", lines), count_rows])
+    output.report(**counts)
     return events
 
 
@@ -236,14 +231,33 @@ def emergency_exits(
     return bar_closes(ledger)
 
 
-def _journal(ledger: DataFrame, rules: TradingRules) -> DataFrame:
+def _inputs(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    names = ("market_history", "expert_votes", "expert_weights")
+    return side_by_side(spark, (partial(read_table, spark, tables_dir, name) for name in names))
+
+
+def _input_counts(history: DataFrame, used_bars: DataFrame, votes: DataFrame, used_votes: DataFrame) -> dict:
+    """How many input rows were used, and why the others were dropped."""
+    frames = (history, history.select(*BAR_KEY).distinct(), used_bars, votes, votes.where(IS_USABLE), used_votes)
+    rows, keys, bars, cast, usable, final = side_by_side(history.sparkSession, (frame.count for frame in frames))
+    return {
+        "bars": {"rows": rows, "superseded": rows - keys, "without_price": keys - bars, "used": bars},
+        "votes": {"rows": cast, "unusable": cast - usable, "superseded": usable - final, "used": final},
+    }
+
+
+def _with_status_before(totals: DataFrame) -> DataFrame:
+    """A price close never falls on the first row of a trading day, so a look back within the day is enough."""
+    in_day = f"OVER ({window(HISTORY.slice_keys, 'bar_ts')})"
+    return project(totals, "*", floating_before=f"lag(floating_pnl) {in_day}", total_before=f"lag(total_pnl) {in_day}")
+
+
+def _journal(totals: DataFrame, rules: TradingRules) -> DataFrame:
     """A bar's events in the order they happen: price close, status, conviction close, decision.
 
     Each line shows the regime and the status last announced, which in the first two steps
     are partly the previous bar's.
     """
-    in_day = f"OVER ({window(HISTORY.slice_keys, 'bar_ts')})"
-    rows = project(ledger, "*", floating_before=f"lag(floating_pnl) {in_day}", total_before=f"lag(total_pnl) {in_day}")
 
     def event(step: int, happens: str, name: str, detail: str) -> str:
         regime = "regime_in_force" if step <= 2 else "regime_id"
@@ -260,5 +274,5 @@ def _journal(ledger: DataFrame, rules: TradingRules) -> DataFrame:
         event(3, f"razon = {text(LOST_CONVICTION)}", journal.CLOSE_EVENT, close),
         event(4, f"NOT ends_day AND {fired_direction(rules)} != 0", journal.DECISION_EVENT, decision),
     )
-    happened = project(rows, *BAR_KEY, event=f"explode(array({', '.join(events)}))").where("event IS NOT NULL")
+    happened = project(totals, *BAR_KEY, event=f"explode(array({', '.join(events)}))").where("event IS NOT NULL")
     return happened.selectExpr(*BAR_KEY, "event.*")

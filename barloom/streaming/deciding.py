@@ -143,16 +143,22 @@ def _recaps(rows: DataFrame) -> DataFrame:
     """
     message = "struct(msg_id, received_at, voto)"
     ends = summarize(rows, (*_SLOT, "slice"), head=f"min_by({message}, msg_id)", tail=f"max_by({message}, msg_id)")
-    ends = materialize(project(ends, "*", turn=f"dense_rank() OVER ({window(SESSIONS.keys, 'slice')})"))
+    ends = materialize(ends)
+    turns = project(
+        ends.select(*SESSIONS.slice_keys).distinct(),
+        "*",
+        turn=f"row_number() OVER ({window(SESSIONS.keys, 'slice')})",
+        last_turn="count(*) OVER (PARTITION BY session_id)",
+    )
     in_slot = f"OVER ({window(_SLOT, 'turn')})"
     spans = project(
-        ends,
+        ends.join(turns, SESSIONS.slice_keys),
         *_SLOT,
         "tail",
         head=f"first(head) {in_slot}",
         sent_in="turn",
-        holds_until=f"coalesce(lead(turn) {in_slot}, max(turn) OVER (PARTITION BY session_id))",
+        holds_until=f"coalesce(lead(turn) {in_slot}, last_turn)",
     )
     copies = project(spans.where("sent_in < holds_until"), "*", turn="explode(sequence(sent_in + 1, holds_until))")
-    placed = copies.join(ends.select("session_id", "turn", "slice").distinct(), ["session_id", "turn"])
+    placed = copies.join(turns, ["session_id", "turn"])
     return placed.selectExpr(*_SLOT, "slice", "false AS is_new", "inline(array_distinct(array(head, tail)))")
