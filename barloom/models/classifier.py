@@ -22,7 +22,7 @@ MODEL = "model"
 _PIPELINE = "pipeline"
 _CARD = "inputs.json"
 _RIDGE = 1e-2
-_LOGISTIC_ITERATIONS = 20
+_LOGISTIC_ITERATIONS = 12
 _LOGISTIC_TOLERANCE = 1e-3
 _HIDDEN_UNITS = 8
 _ITERATIONS_PER_EPOCH = 4

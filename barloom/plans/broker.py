@@ -48,7 +48,10 @@ def execution_reports(
 def liquidation_reports(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, magic: int = OWN_MAGIC
 ) -> DataFrame:
-    """Write ``reports``: one result message per close-all request, summed over its positions and retries."""
+    """Write ``reports``: one result message per close-all request, summed over its positions and retries.
+
+    A position counts once, with the profit of the first reply that closed it.
+    """
     closings = read_table(spark, tables_dir, "broker_replies").where(f"magic = {magic} AND {IS_CLOSING}")
     tickets = summarize(
         closings,
@@ -84,7 +87,10 @@ def liquidation_reports(
 
 @job
 def order_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Price each recorded buy at the ask, and each sell at the bid, of the newest quote received by then."""
+    """Price each recorded buy at the ask, and each sell at the bid, of the newest quote received by then.
+
+    Newest means by quote time, so a tick that arrives late never displaces a fresher one.
+    """
     messages = read_table(spark, tables_dir, "bus_messages").where(bus.on_topics([bus.DECISION]))
     orders = bus.decode(messages, {bus.DECISION: ["action"]}).where("action IN ('BUY', 'SELL')")
     orders = materialize(orders.selectExpr("msg_id", "symbol", "received_at", "action AS side").distinct())

@@ -17,11 +17,19 @@ from barloom.sources.tables import read_table
 
 @job
 def chart_pattern_scan(spark: SparkSession, tables_dir: str, rules: PatternRules = DEFAULT_PATTERN_RULES) -> DataFrame:
-    """Supports, resistances, double tops, heads and shoulders and flags within each bar's last 100 bars."""
+    """Supports, resistances, double tops, heads and shoulders and flags within each bar's last 100 bars.
+
+    One row per bar and shape that it completes, mirror images included, with the direction that
+    the shape suggests and its key price.
+    """
     return chart_patterns(polled_bars(read_table(spark, tables_dir, "bars"), *RANGE_COLUMNS), rules)
 
 
 @job
 def liquidity_zones(spark: SparkSession, tables_dir: str, rules: ZoneRules = DEFAULT_ZONE_RULES) -> DataFrame:
-    """The price zones from which sharp moves set out, each with an alert when the price first returns."""
+    """The price zones from which sharp moves set out, each with an alert when the price first returns.
+
+    Orders tend to wait where a large move began, so a return there is worth watching. A zone is
+    remembered for 1,440 bars.
+    """
     return zones_with_returns(polled_bars(read_table(spark, tables_dir, "bars"), *RANGE_COLUMNS), rules)

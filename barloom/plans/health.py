@@ -18,7 +18,10 @@ WATCHED_TOPICS = (bus.MARKET, bus.PULSE, bus.NOISE, bus.CONSENSUS, bus.STATUS)
 
 @job
 def silent_sources(spark: SparkSession, tables_dir: str, tolerated_seconds: int = 150) -> DataFrame:
-    """The periods in which a watched topic was silent for too long, up to its next message or the session's end."""
+    """The periods in which a watched topic was silent for too long, up to its next message or the session's end.
+
+    While a process is silent the system is partly blind, and trading should pause.
+    """
     source = ("session_id", "topic")
     messages = project(
         read_table(spark, tables_dir, "bus_messages"),
@@ -45,7 +48,10 @@ def silent_sources(spark: SparkSession, tables_dir: str, tolerated_seconds: int
 
 @job
 def spread_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Median and 99th percentile of the spread, and of the feed's delay in milliseconds, per symbol and hour."""
+    """Median and 99th percentile of the spread, and of the feed's delay in milliseconds, per symbol and hour.
+
+    They show when trading is unusually costly or the quotes are unusually old.
+    """
     quotes = project(
         read_table(spark, tables_dir, "ticks").where(IS_SOUND_TICK),
         "tick_id",

@@ -33,7 +33,10 @@ _REPUTATION = ("regime", "experto_id")
 
 @job
 def expert_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per expert and regime, how often a buy or sell vote matched the move of the next three bars."""
+    """Per expert and regime, how often a buy or sell vote matched the move of the next three bars.
+
+    ``mean_reward`` is the mean return of following those votes.
+    """
     bars = _bars_with_outcome(spark, tables_dir, FAST_LABEL, "regime_id")
     calls = final_votes(read_table(spark, tables_dir, "expert_votes")).where("voto != 0").join(bars, list(BAR_KEY))
     return summarize(
@@ -50,7 +53,10 @@ def expert_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def champion_challenger(
     spark: SparkSession, tables_dir: str, champion: str = CHAMPION_MODEL, challenger: str = CHALLENGER_MODEL
 ) -> DataFrame:
-    """Per symbol and week, two models' accuracy on the bars that both voted on, and whether to swap them."""
+    """Per symbol and week, two models' accuracy on the bars that both voted on, and whether to swap them.
+
+    A vote is right if it names the bar's volatility-scaled label. A tie keeps the champion.
+    """
     votes = read_table(spark, tables_dir, "expert_votes")
     duels = summarize(
         votes.where(f"{IS_USABLE} AND experto_id IN ({text(champion)}, {text(challenger)})"),
@@ -78,7 +84,10 @@ def champion_challenger(
 def decision_memory(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, rules: TradingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Write ``memory``: each decision with what was perceived on its bar and how its cluster ended."""
+    """Write ``memory``: each decision with what was perceived on its bar and how its cluster ended.
+
+    It is the record from which to learn which conditions led to good trades.
+    """
     perceived = ("adx_val", "rsi_val", "atr_rel", "is_stable", "momentum_vote")
     consensus = history_consensus(spark, tables_dir, rules, *PROBABILITIES)
     ledger = trade_bars(trading_days(consensus, *PROBABILITIES, *perceived), rules)

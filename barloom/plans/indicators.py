@@ -22,7 +22,10 @@ from barloom.sources.tables import read_table
 
 @job
 def latest_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest 400 bars of every series; ``bars_back`` is 0 on the newest."""
+    """The newest 400 bars of every series; ``bars_back`` is 0 on the newest.
+
+    This is the frame that the live feed computes its indicators from. Arriving late makes no bar newer.
+    """
     columns = ("open_price", *RANGE_COLUMNS, "tick_volume", "spread")
     frame = newest_frame(polled_bars(read_table(spark, tables_dir, "bars"), *columns))
     return frame.selectExpr(*POLLED_BAR_KEY, "place - 1 AS bars_back", *columns)
@@ -30,31 +33,47 @@ def latest_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def ema_fan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Six exponential averages of the close, the main one (span 20) and its slope."""
+    """Six exponential averages of the close, the main one (span 20) and its slope.
+
+    The spans double from 10 to 320 bars, so the averages' order shows the trend on all those scales.
+    """
     return _indicator_columns(spark, tables_dir, *FAN, "ema_princ", "ema_princ_slope")
 
 
 @job
 def rsi_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The relative strength index and its change from the bar before."""
+    """The relative strength index and its change from the bar before.
+
+    RSI weighs the average rise of the close against its average fall (span 14), from 0 to 100.
+    """
     return _indicator_columns(spark, tables_dir, "rsi_val", "rsi_velocidad")
 
 
 @job
 def macd_line(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 12-bar exponential average of the close minus the 26-bar one."""
+    """The 12-bar exponential average of the close minus the 26-bar one.
+
+    Its sign tells which way the price has lately been pulling away from its trend.
+    """
     return _indicator_columns(spark, tables_dir, "macd_val")
 
 
 @job
 def true_range_atr(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each bar's true range and its average, in price units and relative to the close."""
+    """Each bar's true range and its average, in price units and relative to the close.
+
+    The true range includes any gap from the previous close. Its average is the unit of
+    volatility for noise limits, labels and stops.
+    """
     return _indicator_columns(spark, tables_dir, "true_range", "atr_act", "atr_rel")
 
 
 @job
 def adx_dmi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upward and downward directional movement, the trend strength ADX and its change."""
+    """Upward and downward directional movement, the trend strength ADX and its change.
+
+    ADX measures how one-sided the recent moves were, whichever way they went.
+    """
     return _indicator_columns(spark, tables_dir, "di_plus", "di_minus", "adx_val", "adx_diff")
 
 
@@ -76,14 +95,20 @@ def indicator_table(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 @job
 def trailing_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 18 indicators as the live feed would have computed them: from each bar's last 400 bars."""
+    """The 18 indicators as the live feed would have computed them: from each bar's last 400 bars.
+
+    Long averages differ noticeably from the whole-series ones, so use these to test what will run live.
+    """
     frames = trailing_frames(_bars(spark, tables_dir))
     return frames.selectExpr(*POLLED_BAR_KEY, "frame_bars", "close_price", *INDICATORS)
 
 
 @job
 def htf_context_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each minute bar with the newest 15-minute bar that had ended by its own end."""
+    """Each minute bar with the newest 15-minute bar that had ended by its own end.
+
+    That gives a minute bar the higher timeframe's trend without any look ahead.
+    """
     polls = read_table(spark, tables_dir, "bars")
 
     def finished(timeframe: str, *columns: str) -> DataFrame:

@@ -50,7 +50,11 @@ def history_csv_merge(spark: SparkSession, tables_dir: str, output_dir: str | No
 
 @job
 def vote_validation(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sort plug-in votes into ``clean`` and ``quarantine``, and count the verdicts per expert."""
+    """Sort plug-in votes into ``clean`` and ``quarantine``, and count the verdicts per expert.
+
+    A vote is faulty without an expert, a time, a vote of -1, 0 or 1, or a confidence from 0 to
+    1. A sound one is superseded by the expert's next sound vote on that bar.
+    """
     votes = materialize(vote_verdicts(read_table(spark, tables_dir, "expert_votes")))
     Output(spark, output_dir).save_all(
         clean=votes.where("verdict = 'ok'").drop("copies", "verdict"),

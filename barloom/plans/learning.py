@@ -129,7 +129,10 @@ def direction_model_fit(spark: SparkSession, tables_dir: str, output_dir: str |
 def model_votes(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Write ``votes``: the production model's vote on every window of the history, and on the one before."""
+    """Write ``votes``: the production model's vote on every window of the history, and on the one before.
+
+    The model is the one saved in ``model_dir``; without that, one is fitted first.
+    """
     output = Output(spark, output_dir)
     model = direction_model(spark, tables_dir, output, model_dir)
     votes = materialize(history_model_votes(read_table(spark, tables_dir, "market_history"), model))
@@ -187,7 +190,11 @@ def regime_classifier(spark: SparkSession, tables_dir: str, output_dir: str | No
 def reconstruction_error(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, code_size: int = 3, noise_one_in: int = 100
 ) -> DataFrame:
-    """Compress each bar's ten-number market state to three numbers; the worst-rebuilt 1 % are noise."""
+    """Compress each bar's ten-number market state to three numbers; the worst-rebuilt 1 % are noise.
+
+    A state that the usual relations between the indicators cannot explain is not one to trade
+    on. The model is saved with its scaling and its noise threshold.
+    """
     bars = history_bars(read_table(spark, tables_dir, "market_history"), *INDICATORS)
     states = materialize(bars.selectExpr(*BAR_KEY, *_MARKET_STATE).dropna())
     model = Compressor.fit(states, states.drop(*BAR_KEY).columns, code_size)

@@ -26,20 +26,29 @@ WEAK_BELOW = 0.50
 
 @job
 def regime_pulses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The most probable regime of every bar, the lowest on ties, and its probability."""
+    """The most probable regime of every bar, the lowest on ties, and its probability.
+
+    Regime 0 is a range, 5 a trend and 6 an explosive trend. Missing probabilities count as 0.
+    """
     return history_bars(read_table(spark, tables_dir, "market_history"), "regime_id", "confidence").drop("day")
 
 
 @job
 def noise_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mark each bar as stable or noisy, by the tolerance of the previous bar's regime."""
+    """Mark each bar as stable or noisy, by the tolerance of the previous bar's regime.
+
+    A bar is noisy when its relative ATR reaches that tolerance. The guardian expert votes on this.
+    """
     bars = bars_in_context(read_table(spark, tables_dir, "market_history"), "atr_rel")
     return project(bars, *BAR_KEY, "regime_in_force", **noise_verdict("regime_in_force"))
 
 
 @job
 def momentum_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The momentum expert's vote on every bar, neutral ones included."""
+    """The momentum expert's vote on every bar, neutral ones included.
+
+    It follows the last price move when ADX is above 25 and RSI is on that move's side of 50.
+    """
     bars = bars_in_context(read_table(spark, tables_dir, "market_history"), "adx_val", "rsi_val")
     return project(bars, *BAR_KEY, **momentum_vote("close_price", "previous_close"))
 
@@ -57,7 +66,10 @@ def expert_panel_signals(
 
 @job
 def regime_consistency(spark: SparkSession, tables_dir: str, window_bars: int = 10) -> DataFrame:
-    """How settled each bar's regime is within the last ten bars, and how long its run has lasted."""
+    """How settled each bar's regime is within the last ten bars, and how long its run has lasted.
+
+    A regime that changes from bar to bar is a poor basis for weighting the experts.
+    """
     bars = history_bars(read_table(spark, tables_dir, "market_history"), "regime_id")
     before, two_before = (f"lag(regime_id, {back}) {HISTORY.over()}" for back in (1, 2))
     blocks = project(

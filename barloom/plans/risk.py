@@ -28,7 +28,10 @@ from barloom.sources.tables import read_table
 
 @job
 def kelly_by_regime(spark: SparkSession, tables_dir: str, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
-    """The Kelly fraction per regime, from the hit rate and payoff of the clusters opened in it."""
+    """The Kelly fraction per regime, from the hit rate and payoff of the clusters opened in it.
+
+    It is the share of capital worth staking in that regime, 0 where the record shows no edge.
+    """
     closes = bar_closes(history_ledger(spark, tables_dir, rules))
     bars = history_bars(read_table(spark, tables_dir, "market_history"), "regime_id")
     regimes = summarize(
@@ -46,7 +49,10 @@ def kelly_by_regime(spark: SparkSession, tables_dir: str, rules: TradingRules =
 
 @job
 def atr_stops(spark: SparkSession, tables_dir: str, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
-    """A volatility-based stop for every decision, and the first close of that day to reach it."""
+    """A volatility-based stop for every decision, and the first close of that day to reach it.
+
+    The stop lies ``sl_factor_atr`` ATRs behind the entry. Each decision is followed on its own.
+    """
     bars = project(
         history_consensus(spark, tables_dir, rules, "atr_act", "sl_factor_atr"),
         *BAR_KEY,
@@ -131,7 +137,10 @@ def survival_filter(
 
 @job
 def symbol_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily correlation of minute returns for each two symbols that share at least 30 of them."""
+    """The daily correlation of minute returns for each two symbols that share at least 30 of them.
+
+    A return needs a bar exactly one minute earlier. The correlation is null if either side is constant.
+    """
     return correlations(daily_returns(history_bars(read_table(spark, tables_dir, "market_history"))))
 
 
@@ -143,7 +152,10 @@ def correlated_exposure(
     base_lots: float = 0.01,
     rules: TradingRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Size each decision: it shares the base size with the symbols that hold orders and moved with it yesterday."""
+    """Size each decision: it shares the base size with the symbols that hold orders and moved with it yesterday.
+
+    ``peers`` counts those symbols. Sharing the size keeps one market move from being bet on many times.
+    """
     ledger = materialize(history_ledger(spark, tables_dir, rules).where("NOT ends_day"))
     activity = summarize(
         ledger,

@@ -32,20 +32,29 @@ _FIRST_REACH = 0.3
 
 @job
 def trial_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The signal that all trials share: the chart model's vote from before the bar plus the momentum vote."""
+    """The signal that all trials share: the chart model's vote from before the bar plus the momentum vote.
+
+    It starts after each symbol's first 46 bars and has no weights and no veto.
+    """
     signals = _recorded_signals(spark, tables_dir)
     return signals.selectExpr(*BAR_KEY, "close_price", "model_vote", "momentum_vote", "vote_sum")
 
 
 @job
 def trial_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every cluster that each candidate setting would have closed."""
+    """Every cluster that each candidate setting would have closed.
+
+    These are the trades behind the scores of ``threshold_search``.
+    """
     return _listed_trials(spark, tables_dir, _recorded_signals(spark, tables_dir)).closes()
 
 
 @job
 def threshold_search(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score every candidate setting on each symbol by PnL over drawdown; write ``scores`` and ``best``."""
+    """Score every candidate setting on each symbol by PnL over drawdown; write ``scores`` and ``best``.
+
+    Dividing by the deepest drawdown favours settings that earn steadily. Orders left open do not count.
+    """
     run = _listed_trials(spark, tables_dir, _recorded_signals(spark, tables_dir))
     return _save_scores(Output(spark, output_dir), mark_best(run.scores(), "trial_id"), run.trials)
 

@@ -54,7 +54,10 @@ def fan_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def structure_breaks(spark: SparkSession, tables_dir: str, half_bars: int = 15) -> DataFrame:
-    """Where the last 15 closes begin to show a higher high and low than the 15 before, or the reverse."""
+    """Where the last 15 closes begin to show a higher high and low than the 15 before, or the reverse.
+
+    Only the first bar of each such stretch is listed, as a possible start of a trend.
+    """
     blocks = HISTORY.blocks(_bars(spark, tables_dir), before=2 * half_bars)
     newer, along = HISTORY.over(1 - half_bars, 0), HISTORY.over()
     halves = project(blocks, "*", new_high=f"max(close_price) {newer}", new_low=f"min(close_price) {newer}")
@@ -90,7 +93,10 @@ def trend_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def momentum_divergence(spark: SparkSession, tables_dir: str, lookback_bars: int = 30) -> DataFrame:
-    """New 30-bar price extremes at which RSI or MACD falls short of its value at the old extreme."""
+    """New 30-bar price extremes at which RSI or MACD falls short of its value at the old extreme.
+
+    Such a high is bearish and such a low bullish: the move may be running out of force.
+    """
     blocks = HISTORY.blocks(_bars(spark, tables_dir, "rsi_val", "macd_val"), before=lookback_bars)
     earlier = HISTORY.over(-lookback_bars, -1)
     # Mirroring the prices makes the lowest bar the greatest too; bar_ts breaks ties towards the latest.
@@ -116,7 +122,10 @@ def momentum_divergence(spark: SparkSession, tables_dir: str, lookback_bars: int
 
 @job
 def effort_turbulence(spark: SparkSession, tables_dir: str, window_bars: int = 45) -> DataFrame:
-    """Flag moves of over one ATR on thin volume, and ranges of over twice their recent mean."""
+    """Flag moves of over one ATR on thin volume, and ranges of over twice their recent mean.
+
+    Both are signs that a move should not be trusted.
+    """
     blocks = HISTORY.blocks(_bars(spark, tables_dir, "atr_act", "atr_rel", "volumen_relativo"), before=window_bars)
     context = project(
         blocks,

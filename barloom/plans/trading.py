@@ -86,7 +86,10 @@ def history_replay(
 
 @job
 def weighted_consensus(spark: SparkSession, tables_dir: str, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
-    """The experts' standing votes on every bar, weighted by their reputation in the bar's regime."""
+    """The experts' standing votes on every bar, weighted by their reputation in the bar's regime.
+
+    A plug-in's vote stands until it votes again; ``plugins`` counts those that have voted so far.
+    """
     return history_consensus(spark, tables_dir, rules).selectExpr(*_CONSENSUS_COLUMNS)
 
 
@@ -94,7 +97,10 @@ def weighted_consensus(spark: SparkSession, tables_dir: str, rules: TradingRules
 def trade_decisions(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, rules: TradingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Write ``decisions``: a buy or sell on every bar whose vote sum reaches the threshold."""
+    """Write ``decisions``: a buy or sell on every bar whose vote sum reaches the threshold.
+
+    Decisions repeat for as long as that holds. Whether one opens an order is up to the risk rules.
+    """
     return Output(spark, output_dir).save("decisions", decisions(history_consensus(spark, tables_dir, rules), rules))
 
 
@@ -160,7 +166,11 @@ def entry_triggers(spark: SparkSession, tables_dir: str, rules: TradingRules = D
 def cluster_closes(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, rules: TradingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Write ``closes``: each cluster of orders, closed on target, trailing stop, lost conviction or day end."""
+    """Write ``closes``: each cluster of orders, closed on target, trailing stop, lost conviction or day end.
+
+    Each decision adds an order of one unit to the symbol's cluster, within the order and loss
+    limits. A close ends all of them at the bar's price.
+    """
     return Output(spark, output_dir).save("closes", bar_closes(history_ledger(spark, tables_dir, rules)))
 
 
@@ -210,7 +220,10 @@ def equity_drawdown(spark: SparkSession, tables_dir: str, rules: TradingRules =
 def cooldown_closes(
     spark: SparkSession, tables_dir: str, pauses: tuple[int, ...] = (10, 600), rules: TradingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The closes when each one blocks new orders for ``block_s`` seconds of market time."""
+    """The closes when each one blocks new orders for ``block_s`` seconds of market time.
+
+    Each pause is an independent run, which shows what it would do to wait before trading again.
+    """
     return closes_with_cooldown(history_consensus(spark, tables_dir, rules), pauses, rules)
 
 
@@ -218,7 +231,10 @@ def cooldown_closes(
 def emergency_exits(
     spark: SparkSession, tables_dir: str, flash_atr_rel: float = 0.003, rules: TradingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The closes with two kill switches: flash volatility, and a trend that runs against the cluster."""
+    """The closes with two kill switches: flash volatility, and a trend that runs against the cluster.
+
+    Both are tested before the profit target, and no order opens on a flash bar.
+    """
     days = trading_days(history_consensus(spark, tables_dir, rules, "ema_princ_slope"), "atr_rel", "ema_princ_slope")
     flash = f"(atr_rel > {number(flash_atr_rel)}) IS TRUE"
     ledger = trade_bars(

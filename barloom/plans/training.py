@@ -30,7 +30,10 @@ from barloom.sources.tables import read_table
 
 @job
 def forward_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Returns 3 and 15 bars ahead, with the fixed, the volatility-scaled and the fast label."""
+    """Returns 3 and 15 bars ahead, with the fixed, the volatility-scaled and the fast label.
+
+    These are the targets of the fan, the mixed and the z-score training set, in that order.
+    """
     bars = history_bars(read_table(spark, tables_dir, "market_history"), "atr_rel")
     blocks = HISTORY.blocks(bars, after=ATR_LABEL.horizon)
     returns = project(blocks, "*", return_3=FAST_LABEL.forward_return, return_15=ATR_LABEL.forward_return)
@@ -71,7 +74,10 @@ def zscore_training_set(spark: SparkSession, tables_dir: str, output_dir: str |
 
 @job
 def window_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Draw exactly 150,000 samples of the z-score training set, uniformly and with replacement."""
+    """Draw exactly 150,000 samples of the z-score training set, uniformly and with replacement.
+
+    The last tenth of the draws validates. A seed gives the same draws however the input is arranged.
+    """
     blocks = labelled_blocks(read_table(spark, tables_dir, "market_history"), [ZSCORE_SAMPLES])
     samples = project(blocks, *BAR_KEY, "block", "position", label="labels[0]").where("label IS NOT NULL")
     samples = materialize(project(samples, *BAR_KEY, "block", "label", rank=f"row_number() {HISTORY.over()} - 1"))

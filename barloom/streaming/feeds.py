@@ -51,7 +51,10 @@ def publish_bars(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
 def history_feed_stream(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Publish every history row as a market message, numbered per symbol, to ``messages``."""
+    """Publish every history row as a market message, numbered per symbol, to ``messages``.
+
+    Late, repeated and incomplete rows are passed on as they are, for the other processes to deal with.
+    """
     stream = Stream(spark, tables_dir, "market_history", output_dir, pace)
     messages = stream.appended("messages")
     values = {field: bus.column_name(field) for field in MARKET_FIELDS}

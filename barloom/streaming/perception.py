@@ -91,7 +91,10 @@ def model_vote_stream(
     pace: Pace = CATCH_UP,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Vote with the saved production model on each session's last 45 market messages."""
+    """Vote with the saved production model on each session's last 45 market messages.
+
+    The model is the one saved in ``model_dir``; without that, one is fitted on the first start.
+    """
     stream = Stream(spark, tables_dir, "bus_messages", output_dir, pace)
     model, window = direction_model(spark, tables_dir, stream.output, model_dir), ZSCORE_SAMPLES.window
     messages = stream.appended("messages")
