@@ -45,7 +45,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--show", type=int, default=0, metavar="N", help="print N rows of the result")
     parameters = inspect.signature(job).parameters
     if "model_dir" in parameters:
-        command.add_argument("--model", dest="model_dir", help="the output folder of direction_model_fit")
+        command.add_argument("--model", dest="model_dir", help="the output folder of the job that fitted the model")
+    if "training_set_dir" in parameters:
+        command.add_argument("--training-set", dest="training_set_dir", help="the output folder that holds it")
     if "pace" in parameters:
         command.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
         command.add_argument("--poll-seconds", type=int, help="keep running; default: stop when caught up")

@@ -1,13 +1,18 @@
 """Compress standardized features to a few numbers and rebuild them: principal components."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from barloom.functions.literals import number
+from barloom.models.classifier import MODEL
 from barloom.operators.relational import project
+from barloom.sinks.output import Output
+
+_FILE = "compressor.json"
 
 
 @dataclass(frozen=True)
@@ -19,6 +24,15 @@ class Compressor:
     deviations: list[float]
     components: list[list[float]]
     """Orthonormal directions in the space of the standardized features."""
+    noise_threshold: float | None = None
+    """The error from which a row counts as noise."""
+
+    def save(self, output: Output) -> None:
+        output.publish(MODEL, lambda folder: folder.write_text(_FILE, json.dumps(asdict(self))))
+
+    @classmethod
+    def load(cls, output: Output) -> "Compressor":
+        return cls(**json.loads(output.current(MODEL).read_text(_FILE)))
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], size: int) -> "Compressor":

@@ -43,11 +43,13 @@ def with_consensus(bars: DataFrame, shifts: DataFrame | None, weights: DataFrame
 
     Momentum votes first and the guardian second, so a noisy bar damps only the momentum
     vote; the plug-ins in ``shifts``, if any, come after. The steps on the way stay in the
-    result: previous_ts, previous_close, regime_in_force, momentum_vote, is_stable and the
-    ``STANDING_SUMS``.
+    result: previous_ts, previous_close, regime_in_force, momentum_vote, is_stable and, with
+    plug-ins, the ``STANDING_SUMS``.
     """
+    sums = {name: total(shift) for name, shift in STANDING_SUMS.items()}
+    standing = f"CASE regime_id {' '.join(f'WHEN {regime} THEN standing_{regime}' for regime in REGIMES)} END"
     if shifts is None:
-        shifts = project(bars.limit(0), *BAR_KEY, **dict.fromkeys(STANDING_SUMS.values(), "0"))
+        shifts, sums, standing = bars.select(*BAR_KEY).limit(0), {}, "0D"
     seen = as_of(
         bars,
         shifts,
@@ -56,7 +58,7 @@ def with_consensus(bars: DataFrame, shifts: DataFrame | None, weights: DataFrame
         previous_ts=latest("IF(is_probe, bar_ts, NULL)", before=True),
         previous_close=latest("close_price", before=True),
         previous_regime=latest("regime_id", before=True),
-        **{name: total(shift) for name, shift in STANDING_SUMS.items()},
+        **sums,
     )
     seen = project(
         seen,
@@ -67,7 +69,6 @@ def with_consensus(bars: DataFrame, shifts: DataFrame | None, weights: DataFrame
     )
     momentum = "momentum_vote * coalesce(momentum_weight, 1D)"
     guarded = f"IF(is_stable, {momentum} + coalesce(guardian_weight, 1D), {momentum} * {number(rules.veto_damping)})"
-    standing = f"CASE regime_id {' '.join(f'WHEN {regime} THEN standing_{regime}' for regime in REGIMES)} END"
     weighted = seen.join(_built_in_weights(weights).hint("broadcast"), "regime_id", "left")
     return project(weighted, *seen.columns, **consensus_values(f"{guarded} + {standing}"))
 

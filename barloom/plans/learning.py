@@ -4,8 +4,8 @@ A fitted model is saved as ``model`` in the job's output folder, and results are
 scored with the saved copy.
 """
 
-import json
-from dataclasses import asdict
+from collections.abc import Callable
+from dataclasses import asdict, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,8 @@ from barloom.functions.clock import utc_day
 from barloom.models import discriminant
 from barloom.models.classifier import MODEL, Classifier, fit_logistic, fit_network
 from barloom.models.compression import Compressor
-from barloom.operators.bars import BAR_KEY, HISTORY, history_bars
+from barloom.operators.bars import BAR_KEY, HISTORY, INDICATOR_INPUTS, history_bars, polled_bars
+from barloom.operators.frames import trailing_frames
 from barloom.operators.groups import sum_groups
 from barloom.operators.relational import project, summarize
 from barloom.operators.sampling import split_by_time, with_top_share
@@ -28,19 +29,21 @@ from barloom.operators.windows import (
     NEUTRAL,
     SELL,
     ZSCORE_SAMPLES,
+    WindowSpec,
     class_vote,
     live_windows,
     training_samples,
     with_pooled_inputs,
 )
-from barloom.plans.training import fan_training_set, mixed_training_set
+from barloom.plans.training import TRAINING_SET, fan_training_set, mixed_training_set
 from barloom.rules import REGIMES
 from barloom.session import materialize
 from barloom.sinks.output import Output, write_parquet
 from barloom.sources.schemas import FAN, INDICATORS
 from barloom.sources.tables import read_table
 
-MODEL_VOTE = {"voto": class_vote("predicted"), "confianza": "round(array_max(probabilities), 2)"}
+_TOP_PROBABILITY = "array_max(probabilities)"
+MODEL_VOTE = {"voto": class_vote("predicted"), "confianza": f"round({_TOP_PROBABILITY}, 2)"}
 
 _CLASS_PROBABILITIES = {
     "p_neutral": f"probabilities[{NEUTRAL}]",
@@ -95,23 +98,34 @@ def history_model_votes(history: DataFrame, model: Classifier) -> DataFrame:
 
 
 @job
-def fan_model_fit(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the neutral, buy or sell model on the stored fan windows; score each symbol's latest fifth."""
+def fan_model_fit(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, training_set_dir: str | None = None
+) -> DataFrame:
+    """Fit the neutral, buy or sell model on the stored fan windows; score each symbol's latest fifth.
+
+    The windows are those stored in ``training_set_dir``; without that, they are built and stored first.
+    """
     output, window = Output(spark, output_dir), FAN_SAMPLES.window
-    stored = fan_training_set(spark, tables_dir, output.folder.path)
-    samples = materialize(split_by_time(with_pooled_inputs(stored, window), 0.8))
+    samples = _stored_samples(fan_training_set, window, tables_dir, output, training_set_dir)
     pipeline = fit_logistic(samples.where("is_training"), window.pooled_width, len(CLASSES))
     return _class_columns(_validate(output, _publish(output, pipeline, asdict(window)), samples))
 
 
 @job
 def mixed_model_fit(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, max_epochs: int = 15, patience: int = 3
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    training_set_dir: str | None = None,
+    max_epochs: int = 15,
+    patience: int = 3,
 ) -> DataFrame:
-    """Fit a small network on the stored mixed windows until the loss on each symbol's latest fifth stalls."""
+    """Fit a small network on the stored mixed windows until the loss on each symbol's latest fifth stalls.
+
+    The windows are those stored in ``training_set_dir``; without that, they are built and stored first.
+    """
     output, window = Output(spark, output_dir), MIXED_SAMPLES.window
-    stored = mixed_training_set(spark, tables_dir, output.folder.path)
-    samples = materialize(split_by_time(with_pooled_inputs(stored, window), 0.8))
+    samples = _stored_samples(mixed_training_set, window, tables_dir, output, training_set_dir)
     training, held_out = samples.where("is_training"), samples.where("NOT is_training")
     pipeline, losses = fit_network(training, held_out, window.pooled_width, len(CLASSES), max_epochs, patience)
     model = _publish(output, pipeline, asdict(window))
@@ -176,14 +190,26 @@ def shadow_retraining(
 def regime_classifier(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the regime from price and indicators alone, for live bars; score each symbol's latest fifth."""
     output = Output(spark, output_dir)
-    bars = history_bars(read_table(spark, tables_dir, "market_history"), "regime_id", "confidence", *INDICATORS)
-    usable = bars.where("confidence > 0").dropna(subset=INDICATORS)
-    inputs = f"CAST(array({', '.join(_REGIME_INPUTS)}) AS ARRAY<FLOAT>)"
-    samples = materialize(split_by_time(project(usable, *BAR_KEY, label="regime_id", inputs=inputs), 0.8))
-    pipeline = fit_logistic(samples.where("is_training"), len(_REGIME_INPUTS), len(REGIMES))
-    held_out = _validate(output, _publish(output, pipeline, {"expressions": _REGIME_INPUTS}), samples)
-    clarity = "array_max(probabilities)"
-    return project(held_out, *BAR_KEY, regime_id="label", predicted="int(predicted)", clarity=clarity)
+    held_out = _validate(output, *_fit_regimes(spark, tables_dir, output))
+    return project(held_out, *BAR_KEY, regime_id="label", predicted="int(predicted)", clarity=_TOP_PROBABILITY)
+
+
+@job
+def live_regimes(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Write ``regimes``: the learned regime of each polled minute bar that has all its indicators.
+
+    The classifier is the one saved in ``model_dir``; without that, one is fitted on the history first.
+    """
+    output = Output(spark, output_dir)
+    if model_dir:
+        model = Classifier.load(Output(spark, model_dir), {"expressions": _REGIME_INPUTS})
+    else:
+        model, _ = _fit_regimes(spark, tables_dir, output)
+    polls = read_table(spark, tables_dir, "bars").where("timeframe = 'M1'")
+    scored = model.score(_with_regime_inputs(trailing_frames(polled_bars(polls, *INDICATOR_INPUTS)), *BAR_KEY))
+    return output.save("regimes", project(scored, *BAR_KEY, regime_id="int(predicted)", clarity=_TOP_PROBABILITY))
 
 
 @job
@@ -200,11 +226,33 @@ def reconstruction_error(
     model = Compressor.fit(states, states.drop(*BAR_KEY).columns, code_size)
     errors = materialize(model.with_errors(states).selectExpr(*BAR_KEY, "energy", "error"))
     flagged, threshold = with_top_share(errors, "error", BAR_KEY, noise_one_in, "is_noise")
-    saved = json.dumps({**asdict(model), "noise_threshold": threshold})
-    Output(spark, output_dir).publish(MODEL, lambda folder: folder.write_text("compressor.json", saved))
+    replace(model, noise_threshold=threshold).save(Output(spark, output_dir))
     return flagged
 
 
+def _stored_samples(
+    build: Callable, window: WindowSpec, tables_dir: str, output: Output, training_set_dir: str | None
+) -> DataFrame:
+    if training_set_dir:
+        stored = Output(output.spark, training_set_dir).load(TRAINING_SET)
+    else:
+        stored = build(output.spark, tables_dir, output.folder.path)
+    return materialize(split_by_time(with_pooled_inputs(stored, window), 0.8))
+
+
+def _fit_regimes(spark: SparkSession, tables_dir: str, output: Output) -> tuple[Classifier, DataFrame]:
+    bars = history_bars(read_table(spark, tables_dir, "market_history"), "regime_id", "confidence", *INDICATORS)
+    samples = _with_regime_inputs(bars.where("confidence > 0"), *BAR_KEY, "regime_id AS label")
+    samples = materialize(split_by_time(samples, 0.8))
+    pipeline = fit_logistic(samples.where("is_training"), len(_REGIME_INPUTS), len(REGIMES))
+    return _publish(output, pipeline, {"expressions": _REGIME_INPUTS}), samples
+
+
+def _with_regime_inputs(bars: DataFrame, *kept: str) -> DataFrame:
+    inputs = f"CAST(array({', '.join(_REGIME_INPUTS)}) AS ARRAY<FLOAT>)"
+    return project(bars.dropna(subset=INDICATORS), *kept, inputs=inputs)
+
+
 def _fit_direction(spark: SparkSession, tables_dir: str, output: Output) -> tuple[Classifier, DataFrame]:
     history, window = read_table(spark, tables_dir, "market_history"), ZSCORE_SAMPLES.window
     samples = materialize(training_samples(history, ZSCORE_SAMPLES, pooled=True))

@@ -27,6 +27,8 @@ from barloom.session import materialize
 from barloom.sinks.output import Output
 from barloom.sources.tables import read_table
 
+TRAINING_SET = "training_set"
+
 
 @job
 def forward_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,4 +92,4 @@ def window_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataF
 
 def _save_training_set(spark: SparkSession, tables_dir: str, output_dir: str | None, spec: SampleSpec) -> DataFrame:
     samples = training_samples(read_table(spark, tables_dir, "market_history"), spec).selectExpr(*BAR_KEY, "x", "label")
-    return Output(spark, output_dir).save("training_set", samples, compression="zstd")
+    return Output(spark, output_dir).save(TRAINING_SET, samples, compression="zstd")

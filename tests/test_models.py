@@ -1,24 +1,26 @@
 import json
 from collections import Counter
 from datetime import timedelta
-from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
 from barloom.models import discriminant
-from barloom.models.classifier import ModelError
+from barloom.models.classifier import Classifier, ModelError, fit_logistic
+from barloom.models.compression import Compressor
 from barloom.operators.windows import ZSCORE_SAMPLES
 from barloom.plans import learning, search
 from barloom.plans.perception_sql import HISTORY_BARS
 from barloom.plans.search_sql import TRIAL_SIGNALS
+from barloom.plans.training import fan_training_set
 from barloom.sinks.output import Output
 from barloom.sources import bus
 from barloom.sources.schemas import FAN, INDICATORS
 from barloom.streaming.perception import model_vote_stream
 from tests.plain import bus as plain_bus
 from tests.plain import trading, windows
+from tests.plain.indicators import final_series, last_bar
 from tests.support import appended, assert_same, grouped, pick, records, run_in_installments, saved
 
 KEY = ("symbol", "bar_ts")
@@ -101,6 +103,33 @@ def test_regime_classifier_beats_the_commonest_regime(spark, long_history, tmp_p
         learning.model_votes(spark, long_history.path, model_dir=str(tmp_path))
 
 
+def test_live_bars_get_the_regime_that_their_indicators_stood_for_in_the_history(spark, tables, tmp_path):
+    series = final_series([poll for poll in tables.in_arrival_order("bars") if poll["timeframe"] == "M1"]).values()
+    bars = [last_bar(polls[max(end - 400, 0) : end]) for polls in series for end in range(1, len(polls) + 1)]
+    bars = [bar | {"regime_id": 5 if bar["adx_val"] > 35 else 0} for bar in bars if None not in bar.values()]
+    history = [bar | {"row_id": row_id, f"prob_regimen_{bar['regime_id']}": 1.0} for row_id, bar in enumerate(bars)]
+    taught = tables.replacing("market_history", history, tmp_path / "input")
+    found = {(row["symbol"], row["bar_ts"]): row for row in records(learning.live_regimes(spark, taught.path))}
+    assert len(found) == len(bars)
+    _, held_out = windows.split(bars, 0.8)
+    assert np.mean([found[bar["symbol"], bar["bar_ts"]]["regime_id"] == bar["regime_id"] for bar in held_out]) > 0.9
+
+
+def test_a_reloaded_model_gives_the_same_probabilities_even_for_a_class_it_never_saw(spark, tmp_path):
+    samples = spark.range(200).selectExpr("id", "id % 2 AS label", "array(float(id % 2 + sin(id)), 1F) AS inputs")
+    fitted, output = Classifier(fit_logistic(samples, 2, 3), {"width": 2}), Output(spark, str(tmp_path))
+    fitted.save(output)
+    scores = records(fitted.score(samples))
+    assert all(0 < row["probabilities"][2] < 0.1 for row in scores)
+    assert_same(Classifier.load(output, {"width": 2}).score(samples), scores, ["id"])
+
+
+def test_a_model_can_be_fitted_from_a_stored_training_set_alone(spark, tables, tmp_path):
+    _, held_out = windows.split(records(fan_training_set(spark, tables.path, str(tmp_path)).drop("x")), 0.8)
+    scored = learning.fan_model_fit(spark, str(tmp_path / "no tables"), training_set_dir=str(tmp_path))
+    assert_same(scored.select(*KEY, "label"), held_out, KEY)
+
+
 def test_model_votes_come_from_the_saved_model(spark, tables, model_dir, vote_on):
     expected = []
     for bars in windows.history_series(tables):
@@ -199,6 +228,13 @@ def test_reconstruction_error_is_that_of_the_best_linear_compression(spark, tabl
     assert_same([pick(row, *expected[0]) for row in rows], expected, KEY, tolerance=1e-7)
     noise, rest = ([row["error"] for row in rows if row["is_noise"] == flag] for flag in (True, False))
     assert len(noise) == len(rows) // 100 and min(noise) >= max(rest)
-    model = json.loads((Path(Output(spark, str(tmp_path)).current("model").path) / "compressor.json").read_text())
-    assert model["noise_threshold"] == min(noise)
-    assert model["means"] == pytest.approx(features.mean(axis=0))
+    model = Compressor.load(Output(spark, str(tmp_path)))
+    assert model.noise_threshold == min(noise)
+    assert model.means == pytest.approx(features.mean(axis=0))
+    assert model.deviations == pytest.approx(features.std(axis=0))
+
+
+def test_a_constant_feature_adds_no_energy_and_no_error(spark):
+    rows = spark.range(500).selectExpr("0.1D AS still", "sin(id) AS a", "3 * sin(id) + 1e6 AS b")
+    rebuilt = Compressor.fit(rows, rows.columns, 1).with_errors(rows).selectExpr("avg(energy)", "max(error)").first()
+    assert tuple(rebuilt) == pytest.approx((2 / 3, 0), abs=1e-9)
