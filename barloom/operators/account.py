@@ -52,11 +52,15 @@ class Cluster:
         self.first_price = self.net_cost = 0.0
 
     def add(self, direction: int, price: float) -> None:
+        self.add_several(1, direction, price, direction, direction * price)
+
+    def add_several(self, orders: int, first_direction: int, first_price: float, net_units: int, outlay: float) -> None:
+        """Add orders by their sums; sales count negatively in ``net_units`` and ``outlay``."""
         if not self.orders:
-            self.first_direction, self.first_price, self.net_units, self.net_cost = direction, price, 0, 0.0
-        self.orders += 1
-        self.net_units += direction
-        self.net_cost += direction * (price - self.first_price)
+            self.first_direction, self.first_price, self.net_units, self.net_cost = first_direction, first_price, 0, 0.0
+        self.orders += orders
+        self.net_units += net_units
+        self.net_cost += outlay - net_units * self.first_price
 
     def pnl(self, price: float) -> float:
         return round(self.net_units * (price - self.first_price) - self.net_cost, PNL_DECIMALS) + 0.0

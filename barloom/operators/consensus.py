@@ -49,7 +49,7 @@ def with_consensus(bars: DataFrame, shifts: DataFrame | None, weights: DataFrame
     sums = {name: total(shift) for name, shift in STANDING_SUMS.items()}
     standing = f"CASE regime_id {' '.join(f'WHEN {regime} THEN standing_{regime}' for regime in REGIMES)} END"
     if shifts is None:
-        shifts, sums, standing = bars.select(*BAR_KEY).limit(0), {}, "0D"
+        shifts, sums, standing = bars.select(*BAR_KEY).where("false"), {}, "0D"
     seen = as_of(
         bars,
         shifts,

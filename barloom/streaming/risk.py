@@ -26,7 +26,7 @@ from barloom.operators.account import (
     with_totals,
 )
 from barloom.operators.groups import FOLD_STATE, fold_rows
-from barloom.operators.relational import derive, project
+from barloom.operators.relational import derive, project, summarize
 from barloom.operators.series import Running, Series, greatest, latest, least, total
 from barloom.rules import CHAMPION_MODEL, DEFAULT_RULES, TradingRules
 from barloom.session import materialize
@@ -44,17 +44,27 @@ CHANGED_SIDES = "REVERSION"
 PROTECTED_PROFIT = "PROTECCION"
 
 _PRICE = "coalesce(close_price, price_at_entry, 0D)"
+# Several decisions, as the arguments of Cluster.add_several.
+_NEW_ORDERS = {
+    "new_orders": "count_if(direction != 0)",
+    "first_direction": "coalesce(min_by(direction, msg_id) FILTER (WHERE direction != 0), 0)",
+    "first_price": "coalesce(min_by(price, msg_id) FILTER (WHERE direction != 0), 0D)",
+    "net_units": "sum(direction)",
+    "outlay": "sum(direction * price)",
+}
 
 
 class ConfidenceExit(Cluster):
     """Open orders that stay open only while the model stands behind them."""
 
-    def step(self, price: float, direction: int, is_quote: bool, vote: int, confidence: float) -> tuple:
-        """For a quote with orders open: their PnL, the reason to close them, if any, and the orders left."""
-        if direction:
-            self.add(direction, price)
-        if not (is_quote and self.orders):
-            return None, None, None
+    def step(self, is_quote: bool, price: float, vote: int, confidence: float, *new_orders) -> tuple:
+        """Answer a quote, if there is one, then add the orders that came after it."""
+        answer = self._review(price, vote, confidence) if is_quote and self.orders else (None, None, None)
+        self.add_several(*new_orders)
+        return answer
+
+    def _review(self, price: float, vote: int, confidence: float) -> tuple:
+        """The orders' PnL, the reason to close them, if any, and the number left."""
         pnl, reason = self.pnl(price), None
         if pnl <= 0:
             reason = GAVE_UP if confidence < GIVE_UP_BELOW else None
@@ -125,22 +135,19 @@ def confidence_exit_stream(
     closed_pnl = f"IF({IS_CLOSE}, floating_pnl, NULL)"
 
     def step(rows: DataFrame, _: int) -> tuple[Writes, DataFrame]:
-        advised = SESSIONS.scan(rows, last_vote=latest("voto"), last_confidence=latest("confianza"))
-        advised = project(advised, "*", vote="coalesce(last_vote, 0)", confidence="coalesce(last_confidence, 0D)")
-        clears = f"{on(bus.MARKET)} AND confidence < {number(GIVE_UP_BELOW)}"
         ledger = fold_rows(
-            SESSIONS.scan(advised, stretch=_stretch(clears)).fillna(-1, "stretch"),
+            _quotes_with_orders(rows),
             ("session_id", "stretch"),
             "msg_id",
             ConfidenceExit,
-            (_PRICE, side_direction("action"), on(bus.MARKET), "vote", "confidence"),
+            (on(bus.MARKET), "price", "vote", "confidence", *_NEW_ORDERS),
             "floating_pnl double, razon string, open_orders int",
         )
         ledger = materialize(ledger)
         totals = SESSIONS.scan(ledger, realized=total(exact(f"coalesce(realized_earlier, {closed_pnl})")))
         reports = project(totals.where("floating_pnl IS NOT NULL"), "*", realized_pnl="double(realized)")
         shown = {"floating_pnl": in_cents("floating_pnl"), "daily_pnl": in_cents("realized")}
-        opinion = {"msg_id": "msg_id", "voto": "vote", "confianza": "confidence"}
+        opinion = {"msg_id": "tail.msg_id", "voto": "tail.vote", "confianza": "tail.confidence"}
         writes = {status: bus.replies(reports, bus.STATUS, ("market_time", *columns), **shown)}
         return writes, saved_state(ledger, SESSIONS.keys, "msg_id", closed_pnl, **opinion)
 
@@ -164,14 +171,51 @@ def _stretch(clears: str) -> Running:
     return greatest(f"IF({clears}, slice, NULL)", before=True)
 
 
+def _quotes_with_orders(rows: DataFrame) -> DataFrame:
+    """Each quote with the model's opinion, and summed into it the decisions that follow it in its slice.
+
+    Votes and decisions thus never reach the state machine one by one. Where no quote heads
+    them, their own first message does; ``tail`` is the state of opinion at their last.
+    """
+    advised = project(
+        SESSIONS.scan(
+            rows,
+            last_vote=latest("voto"),
+            last_confidence=latest("confianza"),
+            last_quote=greatest(only_on(bus.MARKET, "msg_id")),
+        ),
+        "*",
+        vote="coalesce(last_vote, 0)",
+        confidence="coalesce(last_confidence, 0D)",
+        price=_PRICE,
+        direction=side_direction("action"),
+    )
+    clears = f"{on(bus.MARKET)} AND confidence < {number(GIVE_UP_BELOW)}"
+    head = [name for name in bus.ENVELOPE if name not in SESSIONS.keys]
+    head += ["market_time", "price", "vote", "confidence", *NO_SAVED_STATE]
+    return summarize(
+        SESSIONS.scan(advised, stretch=_stretch(clears)).fillna(-1, "stretch"),
+        [*SESSIONS.slice_keys, "stretch", "is_new", "last_quote"],
+        head=f"min_by(struct({', '.join(head)}), msg_id)",
+        tail="max(struct(msg_id, vote, confidence))",
+        **_NEW_ORDERS,
+    ).selectExpr(*SESSIONS.slice_keys, "stretch", "head.*", "tail", *_NEW_ORDERS)
+
+
 def _unlimited_ledger(rows: DataFrame, rules: TradingRules) -> DataFrame:
     """The ledger without the daily loss limit, the only rule that would tie one stretch to the next."""
     consensus = only_on(bus.CONSENSUS, "coalesce(consenso_actual, 0D)")
-    clears = f"abs({consensus}) < {number(rules.conviction_floor)}"
-    dated = SESSIONS.scan(rows, date_before=latest("market_date", before=True), stretch=_stretch(clears))
-    dated = project(dated.fillna(-1, "stretch"), "*", starts_day="int((market_date > date_before) IS TRUE)")
+    dated = SESSIONS.scan(
+        rows,
+        date_before=latest("market_date", before=True),
+        doubted_at=greatest(f"IF(abs({consensus}) < {number(rules.conviction_floor)}, msg_id, NULL)"),
+        ordered_at=greatest(f"IF({on(bus.DECISION)} OR NOT is_new, msg_id, NULL)"),
+    )
+    dated = project(dated, "*", starts_day="int((market_date > date_before) IS TRUE)")
+    is_empty = "ordered_at IS NULL OR ordered_at < doubted_at"
+    days = SESSIONS.scan(dated, day=total("starts_day"), stretch=_stretch(is_empty)).fillna(-1, "stretch")
     return run_account(
-        with_day_ends(SESSIONS.scan(dated, day=total("starts_day")), "day", "day - starts_day"),
+        with_day_ends(days.drop("doubted_at", "ordered_at"), "day", "day - starts_day"),
         ("session_id", "day", "stretch"),
         replace(rules, daily_loss_limit=-math.inf),
         at="msg_id",

@@ -98,6 +98,23 @@ def test_confidence_exit(spark, tables, run, tmp_path):
     assert reported == {row["msg_id"]: row["open_orders"] for row in expected}
 
 
+@pytest.mark.parametrize(
+    ("job", "process", "late_topic"),
+    [
+        (risk.confidence_exit_stream, plain.confidence_exits, bus.MARKET),
+        (risk.risk_manager_stream, plain.risk_reports, bus.DECISION),
+    ],
+    ids=["orders pile up unquoted", "quotes without orders"],
+)
+def test_risk_processes_when_a_topic_starts_late(spark, tables, tmp_path, job, process, late_topic):
+    recorded = tables.in_arrival_order("bus_messages")
+    halfway = recorded[len(recorded) // 2]["msg_id"]
+    messages = [message for message in recorded if message["topic"] != late_topic or message["msg_id"] > halfway]
+    tapped = tables.replacing("bus_messages", messages, tmp_path / "tapped")
+    expected = [row for row in plain.run(process, tapped) if "razon" in row]
+    assert_same(job(spark, tapped.path), expected, KEY)
+
+
 def test_journal(tables, run, tmp_path):
     expected = plain.run(plain.journal_events, tables)
     assert_same(run(records.event_journal_stream), expected, KEY)
