@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.operators.relational import project, stack, summarize
 from barloom.operators.series import Series
 from barloom.session import materialize, side_by_side
+from barloom.sinks.folders import Folder
 from barloom.sinks.increments import AppendTable, UpsertTable
 from barloom.sinks.output import Output
 from barloom.sources.tables import stream_table
@@ -53,13 +54,21 @@ class Stream:
     def __init__(self, spark: SparkSession, tables_dir: str, table: str, output_dir: str | None, pace: Pace):
         self.rows = stream_table(spark, tables_dir, table, pace.files_per_batch)
         self.output = Output(spark, output_dir)
+        self.progress = self.output.folder / "progress"
         self.pace = pace
 
+    def table_folder(self, name: str) -> Folder:
+        """Without its progress a stream numbers its batches from 0 again, and would take old ones for its own."""
+        folder = self.output.folder / name
+        if not self.progress.exists() and folder.exists():
+            raise FileExistsError(f"{folder.path} exists but {self.progress.path} does not; use a new output folder")
+        return folder
+
     def appended(self, name: str) -> AppendTable:
-        return AppendTable(self.output.folder / name)
+        return AppendTable(self.table_folder(name))
 
     def upserted(self, name: str, keys: Sequence[str]) -> UpsertTable:
-        return UpsertTable(self.output.folder / name, keys)
+        return UpsertTable(self.table_folder(name), keys)
 
     def run(self, rows: DataFrame, step: Callable[[DataFrame, int], Writes]) -> None:
         """Start or resume: give ``step`` each micro-batch of ``rows`` and store what it returns."""
@@ -69,7 +78,7 @@ class Stream:
             side_by_side(batch.sparkSession, (partial(table.write, batch_id, new) for table, new in writes.items()))
 
         writer = rows.writeStream.foreachBatch(commit).trigger(**self.pace.trigger)
-        writer.option("checkpointLocation", (self.output.folder / "progress").path).start().awaitTermination()
+        writer.option("checkpointLocation", self.progress.path).start().awaitTermination()
 
     def run_in_order(
         self,

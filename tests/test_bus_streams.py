@@ -5,6 +5,8 @@ import json
 
 import pytest
 
+from barloom.sinks.folders import Folder
+from barloom.sinks.increments import CsvAppendTable
 from barloom.sources import bus
 from barloom.streaming import deciding, perception, records, records_sql, risk
 from tests.made_up import START
@@ -115,7 +117,7 @@ def test_risk_processes_when_a_topic_starts_late(spark, tables, tmp_path, job, p
     assert_same(job(spark, tapped.path), expected, KEY)
 
 
-def test_journal(tables, run, tmp_path):
+def test_journal(spark, tables, run, tmp_path):
     expected = plain.run(plain.journal_events, tables)
     assert_same(run(records.event_journal_stream), expected, KEY)
     for session, events in grouped(expected, "session_id").items():
@@ -125,6 +127,8 @@ def test_journal(tables, run, tmp_path):
             assert ",".join(header) == "Timestamp_Mercado,Regimen,Evento,Detalle,PnL_Flotante,PnL_Total_Historico"
             lines += content
         assert [line[3] for line in lines] == [event["detalle"] for event in events]
+    stored = CsvAppendTable(Folder(spark, str(tmp_path / "output" / "journal")), "session_id").read()
+    assert sorted(line.Detalle for line in stored.collect()) == sorted(event["detalle"] for event in expected)
 
 
 def test_monitor_does_not_depend_on_the_order_of_delivery(tables, run):

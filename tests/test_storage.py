@@ -74,3 +74,9 @@ def test_a_batch_that_stops_between_its_tables_is_completed_once(spark, tables,
     sent_twice = {message["msg_id"] for message in messages[middle - 100 : middle]}
     passed = {message["msg_id"] for message in appended(spark, tmp_path, "passed")}
     assert passed == sent_twice & {vote["msg_id"] for vote in expected}
+
+
+def test_a_stream_refuses_tables_whose_progress_is_gone(spark, tables, tmp_path):
+    AppendTable(Folder(spark, str(tmp_path / "messages"))).write(0, spark.range(1))
+    with pytest.raises(FileExistsError, match="use a new output folder"):
+        momentum_vote_stream(spark, tables.path, str(tmp_path))
