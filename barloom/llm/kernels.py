@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,6 +45,16 @@ def map_slices(
     return map_batches(rows, lambda batches: map(kernel, slices(batches, column, size)), schema)
 
 
+def text_function(kernel: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+    """A column function from a kernel of texts and any further columns, which it gets in bounded slices."""
+
+    def run(*columns: pa.Array) -> pa.Array:
+        batch = pa.record_batch(list(columns), names=[str(index) for index in range(len(columns))])
+        return pa.concat_arrays([kernel(*rows.columns) for rows in slices([batch], "0")])
+
+    return F.arrow_udf(run, returns)
+
+
 def slices(batches: Batches, column: str, size: int = 1 << 20) -> Batches:
     """Cut batches between rows, so that no slice exceeds ``size`` bytes of ``column`` by more than one row."""
     for batch in batches:

@@ -2,16 +2,30 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.llm import bpe, mixing, neighbours, warc
+from barloom.llm import (
+    bpe,
+    language,
+    main_text,
+    minhash,
+    mixing,
+    neighbours,
+    spherical_caps,
+    substrings,
+    toxicity,
+    warc,
+)
 from barloom.llm.staging import settle
 from barloom.llm.words import word_count
 from barloom.sinks.output import Output
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "byte_bpe_50k.json"
+TOXIC_SCORE = 0.5
+# A fifth of the documents teach no model, so that its quality can be measured on them.
+HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 = 0"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,6 +43,19 @@ def plan_word_mix(documents: DataFrame) -> DataFrame:
     return mixing.plan_mix(sized, mixing.rotating_weights(*SOURCE_WEIGHTS))
 
 
+def learned_toxicity(spark: SparkSession, documents: DataFrame, tables_dir: str) -> Column:
+    """The toxicity score under a model of the labelled documents that are not held out."""
+    labels = read(spark, tables_dir, "labels").where(f"NOT {HELD_OUT}")
+    return toxicity.toxicity_score(spark, toxicity.fit_toxicity(documents, labels))
+
+
+def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the passages that an earlier document has, and what was cut."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    cleaned = substrings.remove_passages(documents, substrings.repeated_passages(documents))
+    return cleaned.select("doc_id", "removed_words", "passages", "text")
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many of each document's words the mix takes, beside its source's size and target."""
     plan = plan_word_mix(read(spark, tables_dir, "documents"))
@@ -47,6 +74,17 @@ def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     )
 
 
+def embedding_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's links and group at a cosine of 0.9 or more."""
+    return spherical_caps.near_duplicate_vectors(read(spark, tables_dir, "embeddings"), threshold=0.9)
+
+
+def document_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group at a Jaccard similarity of 0.8 or more between sets of word pairs."""
+    similarity = minhash.Similarity(shingle_words=2, threshold=0.8)
+    return minhash.near_duplicates(read(spark, tables_dir, "documents"), similarity).drop("n_rows")
+
+
 def archive_round_trip(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive every page, read the archives back and describe each page's record.
 
@@ -61,6 +99,28 @@ def archive_round_trip(spark: SparkSession, tables_dir: str, output_dir: str | N
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score and verdict, and whether it was held out."""
+    documents = read(spark, tables_dir, "documents")
+    scored = documents.select("doc_id", learned_toxicity(spark, documents, tables_dir).alias("score"))
+    predicted = f"CAST(score >= {TOXIC_SCORE} AS int) AS predicted"
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", predicted)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's main text, under weights learned from the pages that declare their article."""
+    pages = read(spark, tables_dir, "pages")
+    texts = main_text.extract_main_text(pages, main_text.fit_token_weights(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's predicted language, under a model of the documents that are not held out."""
+    documents = read(spark, tables_dir, "documents")
+    predicted = language.identify_languages(documents, language.fit_languages(documents.where(f"NOT {HELD_OUT}")))
+    return predicted.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score", "ambiguous")
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
     vectors = read(spark, tables_dir, "embeddings")

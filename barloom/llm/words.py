@@ -15,15 +15,14 @@ _SPACE = ord(" ")
 _LIMB = 8
 
 
-def _folding(separators: str, lower: bool) -> bytes:
-    table = bytes(_SPACE if chr(byte) in separators else byte for byte in range(256))
-    return table.lower() if lower else table
+def _folding(separators: str) -> bytes:
+    return bytes(_SPACE if chr(byte) in separators else byte for byte in range(256)).lower()
 
 
-# Byte translations that turn whatever separates words into a space.
-AS_WRITTEN = _folding(string.whitespace, lower=False)
-ASCII_LOWER = _folding(string.whitespace, lower=True)
-NO_PUNCTUATION = _folding(string.whitespace + string.punctuation, lower=True)
+# Byte translations that lower-case A to Z and turn whatever separates words into a space.
+BY_WHITE_SPACE = _folding(string.whitespace)
+BY_PUNCTUATION = _folding(string.whitespace + string.punctuation)
+BY_NON_LETTERS = _folding(string.whitespace + string.punctuation + string.digits)
 
 
 def word_count(text: str) -> Column:
@@ -51,7 +50,7 @@ class Words:
     """The index of each text's first word, followed by the number of words."""
 
     @classmethod
-    def of(cls, texts: pa.Array, folding: bytes = AS_WRITTEN) -> "Words":
+    def of(cls, texts: pa.Array, folding: bytes = BY_WHITE_SPACE) -> "Words":
         data, text_offsets = folded_bytes(texts, folding)
         in_word = data != _SPACE
         starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T.copy()
