@@ -51,13 +51,16 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     if "pace" in parameters:
         command.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
         command.add_argument("--poll-seconds", type=int, help="keep running; default: stop when caught up")
+        command.add_argument("--set-aside-late", action="store_true", help="go on without rows that come too late")
 
     defaults = {name: parameter.default for name, parameter in parameters.items()}
     if "rules" in parameters and isinstance(defaults["rules"], TradingRules):
         defaults |= vars(defaults["rules"])
     for name, default in defaults.items():
         flag, note = f"--{name.replace('_', '-')}", "default: %(default)s"
-        if isinstance(default, (int, float, str)):
+        if isinstance(default, bool):
+            command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=note)
+        elif isinstance(default, (int, float, str)):
             command.add_argument(flag, type=type(default), default=default, help=note)
         elif isinstance(default, tuple) and isinstance(default[0], int):
             command.add_argument(flag, type=int, nargs="+", default=default, help=note)
@@ -68,7 +71,7 @@ def _settings(options: argparse.Namespace) -> dict:
     given, parameters = vars(options), inspect.signature(options.job).parameters
     settings = {name: given[name] for name in parameters if name in given and name != "tables_dir"}
     if "pace" in parameters:
-        settings["pace"] = Pace(options.files_per_batch, options.poll_seconds)
+        settings["pace"] = Pace(options.files_per_batch, options.poll_seconds, options.set_aside_late)
     rules = {rule.name: given[rule.name] for rule in fields(TradingRules) if rule.name in given}
     if rules:
         settings["rules"] = replace(DEFAULT_RULES, **rules)

@@ -56,6 +56,11 @@ def fired_direction(rules: TradingRules) -> str:
     return f"IF(abs(vote_sum) >= {number(rules.fire_threshold)}, IF(vote_sum > 0, 1, -1), 0)"
 
 
+def signal_quality(strength: str, rules: TradingRules) -> str:
+    """One half for a signal at the firing threshold, rising towards 1."""
+    return f"1 - {number(rules.fire_threshold)} / (abs({strength}) + {number(rules.fire_threshold)})"
+
+
 def side_name(direction: str) -> str:
     return f"CASE WHEN {direction} > 0 THEN 'BUY' WHEN {direction} < 0 THEN 'SELL' END"
 

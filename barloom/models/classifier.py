@@ -22,10 +22,9 @@ MODEL = "model"
 _PIPELINE = "pipeline"
 _CARD = "inputs.json"
 _RIDGE = 1e-2
-_LOGISTIC_ITERATIONS = 12
+_UNLIMITED = 2**31 - 1
 _LOGISTIC_TOLERANCE = 1e-3
 _HIDDEN_UNITS = 8
-_ITERATIONS_PER_EPOCH = 4
 _SEED = 7
 
 
@@ -68,31 +67,33 @@ class Classifier:
         return cls(pipeline, inputs)
 
 
-def fit_logistic(training: DataFrame, width: int, classes: int) -> PipelineModel:
-    """Multinomial logistic regression with a light ridge penalty."""
+def fit_logistic(training: DataFrame, width: int, classes: int) -> tuple[PipelineModel, int]:
+    """Multinomial logistic regression with a light ridge penalty, and the iterations that it took to converge."""
     estimator = LogisticRegression(
         featuresCol="vector",
         family="multinomial",
         regParam=_RIDGE,
-        maxIter=_LOGISTIC_ITERATIONS,
+        maxIter=_UNLIMITED,
         tol=_LOGISTIC_TOLERANCE,
     )
-    return PipelineModel([estimator.fit(_vectors(_with_every_class(training, width, classes)))])
+    model = estimator.fit(_vectors(_with_every_class(training, width, classes)))
+    return PipelineModel([model]), model.summary.totalIterations
 
 
 def fit_network(
-    training: DataFrame, held_out: DataFrame, width: int, classes: int, max_epochs: int, patience: int
+    training: DataFrame, held_out: DataFrame, width: int, classes: int, max_epochs: int, patience: int, steps: int
 ) -> tuple[PipelineModel, list[float]]:
     """A small neural network, and its held-out log loss after each epoch.
 
-    Training stops once ``patience`` epochs in a row have not lowered that loss.
+    An epoch is so many ``steps`` of L-BFGS, each over all training samples. Training stops once
+    ``patience`` epochs in a row have not lowered that loss.
     """
     training = _vectors(_with_every_class(training, width, classes))
     scaler = StandardScaler(inputCol="vector", outputCol="scaled", withMean=True).fit(training)
     training = materialize(scaler.transform(training).select("scaled", "label"))
     held_out = materialize(scaler.transform(_vectors(held_out)).select("scaled", "label"))
     estimator = MultilayerPerceptronClassifier(
-        featuresCol="scaled", layers=[width, _HIDDEN_UNITS, classes], maxIter=_ITERATIONS_PER_EPOCH, seed=_SEED
+        featuresCol="scaled", layers=[width, _HIDDEN_UNITS, classes], maxIter=steps, seed=_SEED
     )
     losses = []
     while True:

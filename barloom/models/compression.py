@@ -54,7 +54,7 @@ class Compressor:
         return cls(features, (origin + offsets).tolist(), deviations.tolist(), directions.T[::-1][:size].tolist())
 
     def with_errors(self, rows: DataFrame) -> DataFrame:
-        """Add the standardized features' mean square, ``energy``, and the part of it that is lost, ``error``."""
+        """Add the standardized features' mean square, ``energy``, and its lost part, ``error``; null if any is."""
         standardized = {
             f"_z_{name}": f"({name} - {number(mean)}) * {number(1 / deviation)}" if deviation else "0D"
             for name, mean, deviation in zip(self.features, self.means, self.deviations)
@@ -64,9 +64,10 @@ class Compressor:
             for index, component in enumerate(self.components)
         }
         energy, kept = (" + ".join(f"{name} * {name}" for name in names) for names in (standardized, code))
+        lost = f"({energy} - ({kept}))"
         return project(
             project(project(rows, "*", **standardized), "*", **code),
             *rows.columns,
             energy=f"({energy}) / {len(self.features)}",
-            error=f"greatest({energy} - ({kept}), 0D) / {len(self.features)}",
+            error=f"IF({lost} < 0, 0D, {lost}) / {len(self.features)}",
         )

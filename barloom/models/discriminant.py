@@ -21,6 +21,7 @@ from barloom.operators.windows import CLASSES
 # Each input's own variance is raised by this share, and more with few samples, to steady the fit.
 _SHRINKAGE = 0.1
 _MIN_VARIANCE = 1e-9
+_MODEL_COPIES = 64
 
 
 def moments(samples: DataFrame, keys: Sequence[str], width: int, weight: str = "1") -> DataFrame:
@@ -35,11 +36,22 @@ def fit(summed: DataFrame, keys: Sequence[str]) -> DataFrame:
     return map_groups(summed, keys, keys[0], _solve, keys, added)
 
 
-def with_predictions(samples: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join samples to their key's model; add the ``predicted`` and the ``majority`` class, the lowest on ties."""
+def with_predictions(
+    samples: DataFrame, models: DataFrame, keys: Sequence[str], broadcast_models: int = 20_000
+) -> DataFrame:
+    """Join samples to their key's model; add the ``predicted`` and the ``majority`` class, the lowest on ties.
+
+    One key may have most of the samples. So the models are broadcast if they are few, and otherwise
+    each key's samples are dealt over copies of its model. ``models`` is read twice.
+    """
+    if models.count() <= broadcast_models:
+        joined = samples.join(models.hint("broadcast"), list(keys))
+    else:
+        dealt = project(samples, "*", copy=f"pmod(hash({', '.join(samples.columns)}), {_MODEL_COPIES})")
+        joined = dealt.join(project(models, "*", copy=f"explode(sequence(0, {_MODEL_COPIES - 1}))"), [*keys, "copy"])
     scores = """zip_with(intercepts, coefficients, (intercept, weights) -> aggregate(
         zip_with(inputs, weights, (input, weight) -> input * weight), intercept, (sum, term) -> sum + term))"""
-    scored = project(samples.join(models, list(keys)), *samples.columns, "class_counts", scores=scores)
+    scored = project(joined, *samples.columns, "class_counts", scores=scores)
     return project(scored, "*", predicted=argmax("scores"), majority=argmax("class_counts"))
 
 

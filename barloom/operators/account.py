@@ -107,6 +107,26 @@ class Account(Cluster):
                 self.add(direction, price)
         return status + close
 
+    def glides(self, rules: TradingRules, ends_day: bool, orders: int, *extremes: float) -> bool:
+        """Pass over rows that surely neither close nor add an order, given the extremes of price and consensus."""
+        if ends_day or (orders and self.orders < rules.max_orders):
+            return False
+        if not self.orders:
+            return True
+        pnls = [self.pnl(price) for price in extremes[:2] if not math.isnan(price)]
+        peak = max([self.peak, *pnls])
+        if peak > rules.trailing_from and any(pnl < rules.trailing_share * peak for pnl in pnls):
+            return False
+        doubts = any(self.first_direction * consensus < rules.conviction_floor for consensus in extremes[2:])
+        if doubts or any(pnl >= rules.profit_target for pnl in pnls):
+            return False
+        self.peak = peak
+        return True
+
+    def identity(self) -> int | None:
+        """Without a loss limit or a cooldown, all that matters of the past follows from when the cluster opened."""
+        return self.opened_at if self.orders else None
+
     def _price_exit(self, rules: TradingRules, pnl: float, trend: float) -> str | None:
         if self.first_direction * trend < 0:
             return TREND_INVERSION

@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.clock import utc_day
 from barloom.functions.signals import REGIME
-from barloom.operators.relational import newest, project
-from barloom.operators.series import Series
+from barloom.operators.relational import newest, project, summarize
+from barloom.operators.series import Series, arrivals
 
 # A day holds at most 1,440 bars of a series, which bounds every slice.
 HISTORY = Series(("symbol",), "bar_ts", "day")
 POLLED = Series(("symbol", "timeframe"), "bar_ts", "day")
+MINUTE_POLLS = arrivals("symbol", "poll_id")
+
+HAS_PRICE = "close_price > 0"
 
 BAR_KEY = ("symbol", "bar_ts")
 POLLED_BAR_KEY = ("symbol", "timeframe", "bar_ts")
 RANGE_COLUMNS = ("high_price", "low_price", "close_price")
 INDICATOR_INPUTS = (*RANGE_COLUMNS, "tick_volume")
+POLL_COLUMNS = ("poll_id", *INDICATOR_INPUTS)
 
 
 def history_bars(history: DataFrame, *columns: str) -> DataFrame:
@@ -23,10 +27,15 @@ def history_bars(history: DataFrame, *columns: str) -> DataFrame:
     Gives symbol, bar_ts, close_price, day and ``columns``, which may also name the bar's
     ``regime_id`` and that regime's ``confidence``.
     """
-    columns = list(dict.fromkeys(["close_price", *columns]))
-    regime = {name: sql for name, sql in REGIME.items() if name in columns}
-    current = newest(project(history, "*", **regime), ("bar_ts", "symbol"), "row_id", columns)
-    return project(current.where("close_price > 0"), *BAR_KEY, *columns, day=utc_day("bar_ts"))
+    return last_versions(history, *columns).where(HAS_PRICE).drop("versions")
+
+
+def last_versions(history: DataFrame, *columns: str) -> DataFrame:
+    """Like ``history_bars``, but with the bars that have no price too, and with each bar's number of ``versions``."""
+    last = {name: f"max_by({name}, row_id)" for name in ("close_price", *columns)}
+    regime = {name: sql for name, sql in REGIME.items() if name in last}
+    current = summarize(project(history, "*", **regime), ("bar_ts", "symbol"), **last, versions="count(*)")
+    return project(current, *BAR_KEY, *last, "versions", day=utc_day("bar_ts"))
 
 
 def polled_bars(polls: DataFrame, *columns: str) -> DataFrame:
@@ -34,3 +43,8 @@ def polled_bars(polls: DataFrame, *columns: str) -> DataFrame:
     current = newest(polls, ("epoch_s", "symbol", "timeframe"), "poll_id", columns)
     start = "timestamp_seconds(epoch_s)"
     return project(current, "symbol", "timeframe", f"{start} AS bar_ts", *columns, day=utc_day(start))
+
+
+def minute_polls(polls: DataFrame) -> DataFrame:
+    """Every poll of a minute bar, as the live feed needs it."""
+    return project(polls.where("timeframe = 'M1'"), "symbol", *POLL_COLUMNS, bar_ts="timestamp_seconds(epoch_s)")

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from barloom.functions.clock import utc_day
 from barloom.functions.literals import number, text
 from barloom.functions.signals import consensus_values, fired_direction, momentum_vote, noise_verdict, side_name
-from barloom.operators.bars import BAR_KEY
+from barloom.operators.bars import BAR_KEY, HISTORY
 from barloom.operators.relational import project, summarize
 from barloom.operators.series import Series, as_of, latest, previous, total
-from barloom.operators.votes import final_votes
 from barloom.rules import GUARDIAN_EXPERT, MOMENTUM_EXPERT, REGIMES, TradingRules
+from barloom.session import materialize
 
 CONSENSUS_INPUTS = ("regime_id", "adx_val", "rsi_val", "atr_rel")
 
@@ -28,8 +28,8 @@ _EXPERT_VOTES = Series(("symbol", "experto_id"), "bar_ts", "day")
 
 
 def vote_shifts(votes: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per symbol and bar_ts: how many plug-ins voted for the first time, and the shift per regime."""
-    cast = _EXPERT_VOTES.scan(project(final_votes(votes), "*", day=utc_day("bar_ts")), replaced=previous("voto"))
+    """From ``final_votes``, per symbol and bar_ts: how many plug-ins first voted, and the shift per regime."""
+    cast = _EXPERT_VOTES.scan(project(votes, "*", day=utc_day("bar_ts")), replaced=previous("voto"))
     changes = project(cast.where("NOT voto <=> replaced"), "*", change="voto - coalesce(replaced, 0)")
     on_grid = f"rint(weight * {_WEIGHT_GRID}) / {_WEIGHT_GRID}"
     by_regime = {f"weight_{regime}": f"max(IF(regime = '{regime}', {on_grid}, NULL))" for regime in REGIMES}
@@ -39,17 +39,21 @@ def vote_shifts(votes: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def with_consensus(bars: DataFrame, shifts: DataFrame | None, weights: DataFrame, rules: TradingRules) -> DataFrame:
-    """Add ``vote_sum`` and ``consenso`` to bars that have the ``CONSENSUS_INPUTS``.
+    """Add ``vote_sum`` and ``consenso`` to bars that have the ``CONSENSUS_INPUTS``, and what ``with_ballots`` adds."""
+    ballots = with_ballots(bars, shifts, weights, lagged=rules.vote_lag > 0)
+    return project(ballots, "*", **consensus_values(weighted_sum(rules)))
 
-    Momentum votes first and the guardian second, so a noisy bar damps only the momentum
-    vote; the plug-ins in ``shifts``, if any, come after. The steps on the way stay in the
-    result: previous_ts, previous_close, regime_in_force, momentum_vote, is_stable and, with
-    plug-ins, the ``STANDING_SUMS``.
+
+def with_ballots(bars: DataFrame, shifts: DataFrame | None, weights: DataFrame, lagged: bool = False) -> DataFrame:
+    """Add the ``ballot`` that ``weighted_sum`` counts and, if ``lagged``, that of the bar before.
+
+    Only the plug-ins in ``shifts``, if any, vote beside momentum and the guardian. The steps on the
+    way stay in the result: previous_ts, previous_close, regime_in_force and the ``STANDING_SUMS``.
     """
     sums = {name: total(shift) for name, shift in STANDING_SUMS.items()}
-    standing = f"CASE regime_id {' '.join(f'WHEN {regime} THEN standing_{regime}' for regime in REGIMES)} END"
+    standing = ", ".join(f"standing_{regime}" for regime in REGIMES)
     if shifts is None:
-        shifts, sums, standing = bars.select(*BAR_KEY).where("false"), {}, "0D"
+        shifts, sums, standing = bars.select(*BAR_KEY).where("false"), {}, ", ".join("0D" for _ in REGIMES)
     seen = as_of(
         bars,
         shifts,
@@ -60,17 +64,31 @@ def with_consensus(bars: DataFrame, shifts: DataFrame | None, weights: DataFrame
         previous_regime=latest("regime_id", before=True),
         **sums,
     )
-    seen = project(
-        seen,
-        "*",
-        regime_in_force="coalesce(previous_regime, 0)",
-        momentum_vote=momentum_vote("close_price", "previous_close")["voto"],
-        is_stable=noise_verdict("previous_regime")["is_stable"],
-    )
-    momentum = "momentum_vote * coalesce(momentum_weight, 1D)"
-    guarded = f"IF(is_stable, {momentum} + coalesce(guardian_weight, 1D), {momentum} * {number(rules.veto_damping)})"
-    weighted = seen.join(_built_in_weights(weights).hint("broadcast"), "regime_id", "left")
-    return project(weighted, *seen.columns, **consensus_values(f"{guarded} + {standing}"))
+    momentum = momentum_vote("close_price", "previous_close")["voto"]
+    is_stable = noise_verdict("previous_regime")["is_stable"]
+    ballot = f"struct({momentum} AS momentum, {is_stable} AS is_stable, array({standing}) AS standing)"
+    seen = project(seen, "*", regime_in_force="coalesce(previous_regime, 0)", ballot=ballot)
+    if lagged:
+        seen = HISTORY.scan(materialize(seen), ballot_before=previous("ballot"))
+    return with_weights(seen, weights, momentum_weight=MOMENTUM_EXPERT, guardian_weight=GUARDIAN_EXPERT)
+
+
+def weighted_sum(rules: TradingRules) -> str:
+    """SQL over ``with_ballots``. In a stable market the guardian votes; in a noisy one it damps those before it."""
+    ballot = "ballot_before" if rules.vote_lag else "ballot"
+    momentum, standing = f"{ballot}.momentum * momentum_weight", f"{ballot}.standing[regime_id]"
+    before, after = (f"({momentum} + {standing})", "0D") if rules.guardian_last else (momentum, standing)
+    joined = f"{before} + {rules.guardian_stable_vote} * guardian_weight"
+    return f"coalesce(IF({ballot}.is_stable, {joined}, {before} * {number(rules.veto_damping)}) + {after}, 0D)"
+
+
+def with_weights(bars: DataFrame, weights: DataFrame, /, **experts: str) -> DataFrame:
+    """Add a column per named expert: its weight in the bar's regime, 1 if missing. At most seven rows are broadcast."""
+    known = weights.where(f"regime IN ({', '.join(text(str(regime)) for regime in REGIMES)})")
+    own = {name: f"max(IF(experto_id = {text(expert)}, weight, NULL))" for name, expert in experts.items()}
+    by_regime = summarize(project(known, "*", regime_id="try_cast(regime AS INT)"), ["regime_id"], **own)
+    weighted = bars.join(by_regime.hint("broadcast"), "regime_id", "left")
+    return project(weighted, *bars.columns, **{name: f"coalesce({name}, 1D)" for name in experts})
 
 
 def decisions(consensus: DataFrame, rules: TradingRules, *columns: str) -> DataFrame:
@@ -78,14 +96,3 @@ def decisions(consensus: DataFrame, rules: TradingRules, *columns: str) -> DataF
     return consensus.where(f"{fired_direction(rules)} != 0").selectExpr(
         *BAR_KEY, f"{side_name('vote_sum')} AS side", "close_price AS price_at_entry", "regime_id", "consenso", *columns
     )
-
-
-def _built_in_weights(weights: DataFrame) -> DataFrame:
-    """At most one row per regime, so at most seven."""
-    known = weights.where(f"regime IN ({', '.join(text(str(regime)) for regime in REGIMES)})")
-    return summarize(
-        project(known, "*", regime_id="try_cast(regime AS INT)"),
-        ["regime_id"],
-        momentum_weight=f"max(IF(experto_id = {text(MOMENTUM_EXPERT)}, weight, NULL))",
-        guardian_weight=f"max(IF(experto_id = {text(GUARDIAN_EXPERT)}, weight, NULL))",
-    )

@@ -7,7 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barloom.operators.groups import Pack, map_groups
-from barloom.operators.relational import project
+from barloom.operators.relational import derive, project, stack, summarize
+from barloom.operators.series import Series
+from barloom.session import materialize
 
 
 def first_touches(
@@ -20,18 +22,46 @@ def first_touches(
     from_above: str,
     low: str,
     high: str,
+    number: str = "0L",
 ) -> DataFrame:
     """For each ``wanted`` row, the first later bar of its bounded group that reaches its ``level``.
 
     The keyword arguments are SQL. A level is reached ``from_above`` by a ``low`` at or below
     it, otherwise by a ``high`` at or above it. Adds that bar's ``hit_ts``, the ``hit_price``
-    and ``hit_after``, its distance in bars; all are null without such a bar.
+    and its ``number`` as ``hit_number``; all are null without such a bar.
     """
     columns = dict.fromkeys([*group, "bar_ts", *keep])
-    inputs = project(
-        rows, *columns, _wanted=wanted, _level=level, _from_above=f"({from_above}) IS TRUE", _low=low, _high=high
-    )
-    return map_groups(inputs, group, "bar_ts", _touch_kernel, keep, "hit_ts timestamp, hit_price double, hit_after int")
+    probe = {"_wanted": wanted, "_level": level, "_from_above": f"({from_above}) IS TRUE"}
+    inputs = project(rows, *columns, **probe, _low=low, _high=high, _number=number)
+    added = "hit_ts timestamp, hit_price double, hit_number bigint"
+    return map_groups(inputs, group, "bar_ts", _touch_kernel, keep, added)
+
+
+def first_returns(series: Series, bars: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """For each bar with a ``level``, the first later bar of its whole series that reaches it, however late.
+
+    ``bars`` has position, block, low_price, high_price, ``level`` and ``from_above``, and is read
+    several times. A level is sought in its own block, then among the later blocks' extremes, and
+    then inside the one block that these point to. Adds ``return_ts`` and ``bars_to_return``.
+    """
+    probe = list(dict.fromkeys([*series.keys, "bar_ts", "position", "level", "from_above", *keep]))
+
+    def search(rows: DataFrame, group: Sequence[str], number: str) -> DataFrame:
+        low, high = "coalesce(low_price, double('Infinity'))", "coalesce(high_price, double('-Infinity'))"
+        sought = {"wanted": "level IS NOT NULL", "level": "level", "from_above": "from_above"}
+        return first_touches(rows, group, probe, **sought, low=low, high=high, number=f"coalesce({number}, 0)")
+
+    nearby = materialize(search(bars, series.block_keys, "position"))
+    extremes = {"bar_ts": "min(bar_ts)", "low_price": "min(low_price)", "high_price": "max(high_price)"}
+    waiting = derive(nearby.where("hit_ts IS NULL"), bar_ts=_shifted("bar_ts", 1)).select(*probe)
+    pointed = search(stack(waiting, summarize(bars, series.block_keys, **extremes)), series.keys, "block")
+    pointed = materialize(derive(pointed, block="hit_number", bar_ts=_shifted("hit_ts", -1)))
+
+    sent = pointed.where("block IS NOT NULL").select(*probe, "block")
+    searched = bars.select(*series.block_keys, "bar_ts", "position", "low_price", "high_price")
+    distant = search(stack(sent, searched.join(sent, series.block_keys, "semi")), series.block_keys, "position")
+    found = stack(nearby.where("hit_ts IS NOT NULL"), distant, pointed.where("block IS NULL"))
+    return project(found, *keep, return_ts="hit_ts", bars_to_return="hit_number - position")
 
 
 def first_at_or_below(values: np.ndarray, starts: np.ndarray, levels: np.ndarray) -> np.ndarray:
@@ -49,6 +79,10 @@ def first_at_or_below(values: np.ndarray, starts: np.ndarray, levels: np.ndarray
     return found
 
 
+def _shifted(time: str, micros: int) -> str:
+    return f"timestamp_micros(unix_micros({time}) + {micros})"
+
+
 def _touch_kernel(pack: Pack) -> Iterator[tuple[np.ndarray, dict]]:
     rows = np.flatnonzero(pack["_wanted"])
     level, from_above, low, high = pack["_level"][rows], pack["_from_above"][rows], pack["_low"], pack["_high"]
@@ -60,6 +94,6 @@ def _touch_kernel(pack: Pack) -> Iterator[tuple[np.ndarray, dict]]:
         {
             "hit_ts": pa.array(pack["bar_ts"][hit], mask=missed),
             "hit_price": pa.array(np.where(from_above, low[hit], high[hit]), mask=missed),
-            "hit_after": pa.array(hit - rows, mask=missed),
+            "hit_number": pa.array(pack["_number"][hit], mask=missed),
         },
     )

@@ -13,6 +13,8 @@ from barloom.functions.amounts import exact
 from barloom.operators.relational import project, summarize
 from barloom.operators.series import window
 
+_DAY_SHAPE = {"net": "max_by(gain, bar_ts)", "high": "max(point)", "low": "min(point)", "fall": "max(fall)"}
+
 
 def chain_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add each day's ``opening`` equity, the ``opening_peak`` and the day's ``deepest`` drawdown."""
@@ -21,19 +23,19 @@ def chain_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     return project(peaked, "*", deepest="greatest(fall, opening_peak - opening - low, 0)")
 
 
+def daily_shapes(ledger: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """The four numbers of each day of a ledger, and any further ``aggregates``."""
+    return summarize(_points(ledger, keys), [*keys, "day"], **_DAY_SHAPE, **aggregates)
+
+
 def equity_curve(closes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Equity, peak, drawdown and max_drawdown at every close that does not have ``ends_day`` set."""
-    day = [*keys, "day"]
-    so_far = f"OVER ({window(day, 'bar_ts')} ROWS UNBOUNDED PRECEDING)"
-    points = project(closes, *day, "bar_ts", "ends_day", gain=f"sum({exact('final_pnl')}) {so_far}")
-    points = project(points, "*", point="IF(ends_day, NULL, gain)", best=f"max(IF(ends_day, NULL, gain)) {so_far}")
-    points = project(points, "*", fall=f"max(best - point) {so_far}")
-
-    days = summarize(points, day, net="max_by(gain, bar_ts)", high="max(point)", low="min(point)", fall="max(fall)")
+    day, points = [*keys, "day"], _points(closes, keys)
+    days = summarize(points, day, **_DAY_SHAPE)
     openings = project(
         chain_days(days, keys), *day, "opening", "opening_peak", deepest_before=f"max(deepest) {_earlier_days(keys)}"
     )
-    points = project(points, "*", worst=f"min(point) {so_far}").where("NOT ends_day")
+    points = project(points, "*", worst=f"min(point) {_day_so_far(keys)}").where("NOT ends_day")
     peak = "greatest(opening_peak, opening + best)"
     return project(
         points.join(openings.hint("shuffle_hash"), day),
@@ -46,5 +48,17 @@ def equity_curve(closes: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _points(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
+    so_far = _day_so_far(keys)
+    points = project(ledger, "*", gain=f"coalesce(sum({exact('final_pnl')}) {so_far}, 0)")
+    points = project(points, "*", point="IF(ends_day OR final_pnl IS NULL, NULL, gain)")
+    points = project(points, "*", best=f"max(point) {so_far}")
+    return project(points, "*", fall=f"max(best - point) {so_far}")
+
+
+def _day_so_far(keys: Sequence[str]) -> str:
+    return f"OVER ({window([*keys, 'day'], 'bar_ts')} ROWS UNBOUNDED PRECEDING)"
+
+
 def _earlier_days(keys: Sequence[str]) -> str:
     return f"OVER ({window(list(keys), 'day')} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

@@ -1,7 +1,7 @@
 """The expert panel: anything that turns a bar into a vote can sit on it."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barloom.functions.signals import guardian_vote, momentum_vote, noise_verdict
 from barloom.operators.bars import BAR_KEY, HISTORY, history_bars
 from barloom.operators.series import previous
-from barloom.rules import GUARDIAN_EXPERT, MOMENTUM_EXPERT, RSI_EXPERT
+from barloom.rules import GUARDIAN_EXPERT, MOMENTUM_EXPERT, RSI_EXPERT, TradingRules
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,11 @@ RSI_REVERSAL = Expert(
 DEFAULT_PANEL = (MOMENTUM, GUARDIAN, RSI_REVERSAL)
 
 
+def guardian(rules: TradingRules) -> Expert:
+    """The guardian, with the vote that the rules give it in a stable market."""
+    return replace(GUARDIAN, voto=f"{rules.guardian_stable_vote} * {GUARDIAN.voto}")
+
+
 def bars_in_context(history: DataFrame, *columns: str) -> DataFrame:
     """History bars with ``columns`` and with what experts may know about the bar before."""
     bars = history_bars(history, "regime_id", *columns)

@@ -26,6 +26,7 @@ from barloom.session import shuffle_partitions
 cloudpickle.register_pickle_by_value(barloom)
 
 FOLD_STATE = "fold_state"
+FOLD_ENTRY = "fold_entry"
 
 
 @dataclass(frozen=True)
@@ -95,11 +96,12 @@ def fold_rows(
 
     Rows that have a ``fold_state`` column make the walk resumable: a group's first row may
     hold a saved state instead of inputs, and its last row gets the state's attributes as JSON.
+    A first row that has inputs of its own may bring the state before it in ``fold_entry``.
     """
     added = StructType.fromDDL(adds)
     types = [to_arrow_type(field.dataType) for field in added]
-    resumable = FOLD_STATE in rows.columns
-    kept = [name for name in rows.columns if name != FOLD_STATE]
+    resumable, entered = FOLD_STATE in rows.columns, FOLD_ENTRY in rows.columns
+    kept = [name for name in rows.columns if name not in (FOLD_STATE, FOLD_ENTRY)]
     arguments = [f"_input_{index}" for index in range(len(inputs))]
     schema = StructType([rows.schema[name] for name in kept] + added.fields)
     if resumable:
@@ -114,6 +116,8 @@ def fold_rows(
             for start, end in _runs(starts_group):
                 if starts_group[start]:
                     state = new_state()
+                if entered and batch[FOLD_ENTRY][start].is_valid:
+                    vars(state).update(json.loads(batch[FOLD_ENTRY][start].as_py()))
                 if resumable and batch[FOLD_STATE][start].is_valid:
                     vars(state).update(json.loads(batch[FOLD_STATE][start].as_py()))
                     results.append((None,) * len(types))

@@ -1,6 +1,7 @@
 """The technical indicators over whole series, in built-in expressions only."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -33,12 +34,13 @@ _MOVES = {
 _PRICE_AVERAGES = {f"ema_{span}": Average("close_price", span) for span in PRICE_SPANS}
 _PRICE_LINES = {"ema_princ": f"ema_{MAIN_SPAN}", "macd_val": f"ema_{MACD_FAST_SPAN} - ema_{MACD_SLOW_SPAN}"}
 
+_oscillating = partial(Average, span=OSCILLATOR_SPAN, is_carried=False)
 _MOVE_AVERAGES = {
-    "mean_gain": Average("greatest(close_step, 0D)", OSCILLATOR_SPAN),
-    "mean_loss": Average("greatest(-close_step, 0D)", OSCILLATOR_SPAN),
-    "atr_act": Average("true_range", OSCILLATOR_SPAN),
-    "mean_advance": Average("IF(high_rise > greatest(low_fall, 0D), high_rise, 0D)", OSCILLATOR_SPAN),
-    "mean_decline": Average("IF(low_fall > greatest(high_rise, 0D), low_fall, 0D)", OSCILLATOR_SPAN),
+    "mean_gain": _oscillating("greatest(close_step, 0D)"),
+    "mean_loss": _oscillating("greatest(-close_step, 0D)"),
+    "atr_act": _oscillating("true_range"),
+    "mean_advance": _oscillating("IF(high_rise > greatest(low_fall, 0D), high_rise, 0D)"),
+    "mean_decline": _oscillating("IF(low_fall > greatest(high_rise, 0D), low_fall, 0D)"),
 }
 _OSCILLATORS = {
     "rsi_val": f"100 - 100 / (1 + mean_gain / (mean_loss + {number(EPSILON)}))",
@@ -47,9 +49,7 @@ _OSCILLATORS = {
     "di_minus": f"100 * mean_decline / (atr_act + {number(EPSILON)})",
 }
 
-_TREND_AVERAGES = {
-    "adx_val": Average(f"100 * abs(di_plus - di_minus) / (di_plus + di_minus + {number(EPSILON)})", OSCILLATOR_SPAN)
-}
+_TREND_AVERAGES = {"adx_val": _oscillating(f"100 * abs(di_plus - di_minus) / (di_plus + di_minus + {number(EPSILON)})")}
 
 # Indicators that are the change of another one from the bar before.
 _CHANGES = {"ema_princ_slope": "ema_princ", "rsi_velocidad": "rsi_val", "adx_diff": "adx_val"}
@@ -67,7 +67,8 @@ def with_indicators(bars: DataFrame, wanted: Collection[str] = INDICATORS) -> Da
     if levels & {*_MOVE_AVERAGES, *_OSCILLATORS, *_TREND_AVERAGES}:
         averages, formulas = averages | _MOVE_AVERAGES, formulas | _OSCILLATORS
 
-    rows = project(POLLED.blocks(bars, before=WARM_UP_ROWS if averages else VOLUME_BARS - 1), "*", **_MOVES)
+    warms_up = not all(average.is_carried for average in averages.values())
+    rows = project(POLLED.blocks(bars, before=WARM_UP_ROWS if warms_up else VOLUME_BARS - 1), "*", **_MOVES)
     if averages:
         rows = project(smooth(POLLED, rows, **averages), "*", **formulas)
     if levels & {*_TREND_AVERAGES}:

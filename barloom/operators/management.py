@@ -14,7 +14,9 @@ from barloom.functions.signals import side_name
 from barloom.operators.bars import HISTORY
 from barloom.operators.groups import fold_rows
 from barloom.operators.relational import project
-from barloom.operators.structure import ZoneRules, confirmed_peak, sharp_move
+from barloom.operators.series import latest
+from barloom.operators.structure import DEFAULT_ZONE_RULES, ZoneRules, confirmed_peak, sharp_move
+from barloom.session import materialize
 
 ATR_STOP_DISTANCE = "IF(atr_act > 0 AND sl_factor_atr > 0, atr_act * sl_factor_atr, NULL)"
 
@@ -32,8 +34,7 @@ class Management:
     swing_bars: int = 3
     break_even_after: int = 15
     partial_share: float = 0.5
-    zones: ZoneRules = ZoneRules(memory_bars=240)
-    """Their memory is also how long a swing can serve as the first stop."""
+    zones: ZoneRules = DEFAULT_ZONE_RULES
 
 
 DEFAULT_MANAGEMENT = Management()
@@ -106,10 +107,10 @@ def with_trade_levels(bars: DataFrame, rules: Management) -> DataFrame:
 
     ``first_stop`` lies at the latest swing behind the price or, failing that, at the ATR
     distance. ``target`` is the latest opposing zone if that lies ahead. ``new_low`` and
-    ``new_high`` are the swings that this bar confirms.
+    ``new_high`` are the swings that this bar confirms. Swings and zones count however old they are.
     """
-    memory, along = rules.zones.memory_bars, HISTORY.over()
-    blocks = HISTORY.blocks(bars, before=memory + max(2 * rules.swing_bars, rules.zones.move_bars + 1), after=1)
+    along = HISTORY.over()
+    blocks = HISTORY.blocks(bars, before=max(2 * rules.swing_bars, rules.zones.move_bars + 1), after=1)
     marked = project(
         blocks,
         "*",
@@ -120,21 +121,16 @@ def with_trade_levels(bars: DataFrame, rules: Management) -> DataFrame:
     )
     origin = f"IF(move != lag(move, 1, 0) {along}, lag(close_price, {rules.zones.move_bars}) {along}, NULL)"
     zones = {"new_supply": f"IF(move < 0, {origin}, NULL)", "new_demand": f"IF(move > 0, {origin}, NULL)"}
-    marked = project(marked, "*", **zones)
-
-    def remembered(level: str) -> str:
-        so_far = HISTORY.over(last=0)
-        age = f"position - max(IF({level} IS NULL, NULL, position)) {so_far}"
-        return f"IF({age} <= {memory}, last({level}, true) {so_far}, NULL)"
-
+    own = materialize(project(marked, "*", **zones).where("is_own"))
+    last = {f"last_{level}": latest(f"new_{level}") for level in ("low", "high", "supply", "demand")}
     placed = project(
-        marked,
+        HISTORY.scan(own, **last),
         "*",
-        swing=f"IF(direction > 0, {remembered('new_low')}, {remembered('new_high')})",
-        zone=f"IF(direction > 0, {remembered('new_supply')}, {remembered('new_demand')})",
+        swing="IF(direction > 0, last_low, last_high)",
+        zone="IF(direction > 0, last_supply, last_demand)",
     )
     return project(
-        placed.where("is_own"),
+        placed,
         *bars.columns,
         "is_last",
         "new_low",

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from barloom.functions.clock import utc_day
 from barloom.functions.literals import number
 from barloom.functions.statistics import QUANTILE_ACCURACY, quantiles
-from barloom.operators.bars import HISTORY
-from barloom.operators.relational import derive, project, summarize
+from barloom.operators.bars import BAR_KEY, HISTORY
+from barloom.operators.relational import project, summarize
 from barloom.operators.series import LENGTH, POSITION, Series, total
 from barloom.session import materialize, shuffle_partitions
 
@@ -49,10 +49,22 @@ def draw_with_replacement(cells: DataFrame, group: str, cell_keys: Sequence[str]
     return found.selectExpr(group, "draw_no", "cell.*", "int(index - start) AS rank")
 
 
-def split_by_time(samples: DataFrame, training_share: float) -> DataFrame:
-    """Add ``is_training``, true on the oldest share of each symbol's samples."""
-    numbered = HISTORY.scan(derive(samples, day=utc_day("bar_ts")), place=POSITION, length=LENGTH)
-    return project(numbered, *samples.columns, is_training=f"place < floor({number(training_share)} * length)")
+def split_by_time(samples: DataFrame, training_share: float, broadcast_symbols: int = 100_000) -> DataFrame:
+    """Store the samples and add ``is_training``, true on the oldest share of each symbol's.
+
+    Only their keys are ranked, which gives one cut-off time per symbol. Up to ``broadcast_symbols``
+    of those are broadcast; more are joined through a shuffle, whose result is stored in its turn.
+    """
+    samples = materialize(samples)
+    numbered = HISTORY.scan(project(samples, *BAR_KEY, day=utc_day("bar_ts")), place=POSITION, length=LENGTH)
+    first_held_out = numbered.where(f"place = floor({number(training_share)} * length)")
+    cuts = materialize(project(first_held_out, "symbol", cut_ts="bar_ts"))
+
+    def flagged(cuts: DataFrame) -> DataFrame:
+        dated = samples.join(cuts, "symbol", "left")
+        return project(dated, *samples.columns, is_training="(bar_ts < cut_ts) IS NOT FALSE")
+
+    return flagged(cuts.hint("broadcast")) if cuts.count() <= broadcast_symbols else materialize(flagged(cuts))
 
 
 def with_top_share(

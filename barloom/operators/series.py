@@ -160,6 +160,11 @@ class Series:
         return materialize(derive(ordered, **{self.slice: number}))
 
 
+def arrivals(key: str, arrival_id: str) -> Series:
+    """Each key's rows in order of arrival, once ``sliced_evenly`` has given them their slice."""
+    return Series((key,), arrival_id, "slice")
+
+
 def as_of(
     probes: DataFrame,
     facts: DataFrame,

@@ -5,9 +5,9 @@ and divides by the sum of the weights. Scaling each value by q^(block's middle -
 turns the weighted sum into a plain running sum within the block. What came before enters
 in one of two ways:
 
-* A long average receives the sums of all earlier blocks, one number per block.
-* A short one forgets so fast that the rows copied in front of the block hold everything
-  that a double can still register. This also lets averages of averages share one pass.
+* An average receives the sums of all earlier blocks, one number per block.
+* An oscillator's average forgets so fast that the rows copied in front of the block hold
+  everything that a double can still register. This lets averages of averages share one pass.
 """
 
 import math
@@ -20,9 +20,8 @@ from barloom.operators.relational import project, summarize
 from barloom.operators.series import Series, window
 from barloom.session import block_rows
 
+# At a span of 14, the rows before the warm-up weigh less than 1e-47 together.
 WARM_UP_ROWS = 768
-# With spans up to this one, the rows before the warm-up weigh less than 1e-47 together.
-SHORT_SPAN = 14
 
 # e^-746 is exactly 0 as a double, so blocks that have decayed this far add nothing at all.
 _UNDERFLOW_EXPONENT = 746
@@ -32,6 +31,8 @@ _UNDERFLOW_EXPONENT = 746
 class Average:
     value: str
     span: int
+    is_carried: bool = True
+    """Whether it receives the earlier blocks' sums instead of warming up."""
 
 
 def decay(span: int) -> float:
@@ -64,7 +65,7 @@ def smooth(series: Series, blocks: DataFrame, /, **averages: Average) -> DataFra
         if seed_column(name) in blocks.columns:
             value = f"coalesce({seed_column(name)} * _weights_{span}, {value})"
         term, weighted_sum = f"({value}) * _scale_{span}", f"_sum_{name}"
-        if span > SHORT_SPAN:
+        if average.is_carried:
             term, weighted_sum = f"IF(is_own, {term}, 0D)", f"(_carry_{name} + _sum_{name})"
             block_sums[name] = f"sum({term})"
             carries[f"_carry_{name}"] = _carry(series, name, span, size)

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.literals import number, text
 from barloom.operators.bars import POLLED, POLLED_BAR_KEY
-from barloom.operators.crossings import first_touches
+from barloom.operators.crossings import first_returns
 from barloom.operators.relational import project
 from barloom.operators.series import Series, window
+from barloom.session import materialize
 
 # The unit for "near" and "large" is the mean high-to-low range of this many bars.
 UNIT_BARS = 14
+HALF_BARS = 15
 
 _VIEWS = Series((*POLLED.keys, "view"), POLLED.order, POLLED.slice)
 
@@ -48,8 +50,6 @@ class ZoneRules:
 
     move_bars: int = 5
     min_move: float = 3.0
-    memory_bars: int = 1440
-    """How long a zone is remembered."""
 
 
 DEFAULT_PATTERN_RULES = PatternRules()
@@ -74,6 +74,17 @@ def sharp_move(series: Series, unit: str, rules: ZoneRules) -> str:
     return f"IF({is_far}, int(sign(close_price - {start})), 0)"
 
 
+def with_structure(series: Series, blocks: DataFrame, half_bars: int) -> DataFrame:
+    """Add the highs and lows of the last two halves' closes, and ``structure``: up if both rose, down if both fell."""
+    newer = series.over(1 - half_bars, 0)
+    halves = project(blocks, "*", new_high=f"max(close_price) {newer}", new_low=f"min(close_price) {newer}")
+    older = {f"old_{edge}": f"lag(new_{edge}, {half_bars}) {series.over()}" for edge in ("high", "low")}
+    structure = f"""CASE WHEN position < {2 * half_bars - 1} THEN NULL
+                         WHEN new_high > old_high AND new_low > old_low THEN 'up'
+                         WHEN new_high < old_high AND new_low < old_low THEN 'down' END"""
+    return project(project(halves, "*", **older), "*", structure=structure)
+
+
 def chart_patterns(bars: DataFrame, rules: PatternRules) -> DataFrame:
     """One row per bar and ``pattern`` completed on it.
 
@@ -130,7 +141,7 @@ def zones_with_returns(bars: DataFrame, rules: ZoneRules) -> DataFrame:
     A rise leaves a ``demand`` zone below the price and a fall a ``supply`` zone above it.
     ``strength`` is the size of the move in units.
     """
-    blocks = POLLED.blocks(bars, before=UNIT_BARS + rules.move_bars, after=rules.memory_bars)
+    blocks = POLLED.blocks(bars, before=UNIT_BARS + rules.move_bars)
     mean_range = f"avg(high_price - low_price) {POLLED.over(1 - UNIT_BARS, 0)}"
     measured = project(blocks, "*", unit=f"IF(position >= {UNIT_BARS - 1}, {mean_range}, NULL)")
 
@@ -138,6 +149,7 @@ def zones_with_returns(bars: DataFrame, rules: ZoneRules) -> DataFrame:
         return f"lag({column}, {rules.move_bars}) {POLLED.over()}"
 
     zone = {
+        "formed_ts": "bar_ts",
         "kind": "IF(move > 0, 'demand', 'supply')",
         "origin_ts": at_origin("bar_ts"),
         "zone_low": at_origin("low_price"),
@@ -145,24 +157,17 @@ def zones_with_returns(bars: DataFrame, rules: ZoneRules) -> DataFrame:
         "strength": f"try_divide(abs(close_price - {at_origin('close_price')}), {at_origin('unit')})",
     }
     moves = project(measured, "*", move=sharp_move(POLLED, "unit", rules))
-    touched = first_touches(
-        project(moves, "*", move_before=f"lag(move, 1, 0) {POLLED.over()}", **zone),
-        POLLED.block_keys,
-        (*POLLED_BAR_KEY, *zone),
-        wanted="is_own AND move NOT IN (0, move_before)",
-        level="IF(move > 0, zone_high, zone_low)",
+    marked = project(moves, "*", move_before=f"lag(move, 1, 0) {POLLED.over()}", **zone).where("is_own")
+    starts_zone = "move NOT IN (0, move_before)"
+    marked = project(
+        marked,
+        *POLLED.block_keys,
+        *("bar_ts", "position", "low_price", "high_price"),
+        **{name: f"IF({starts_zone}, {name}, NULL)" for name in zone},
+        level=f"IF({starts_zone}, IF(move > 0, zone_high, zone_low), NULL)",
         from_above="move > 0",
-        low="low_price",
-        high="high_price",
-    )
-    return project(
-        touched,
-        *POLLED.keys,
-        "bar_ts AS formed_ts",
-        *zone,
-        alert_ts=f"IF(hit_after <= {rules.memory_bars}, hit_ts, NULL)",
-        bars_to_alert=f"IF(hit_after <= {rules.memory_bars}, hit_after, NULL)",
     )
+    return first_returns(POLLED, materialize(marked), (*POLLED.keys, *zone))
 
 
 def _both_views(bars: DataFrame, rules: PatternRules) -> DataFrame:

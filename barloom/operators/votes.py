@@ -22,6 +22,12 @@ def final_votes(votes: DataFrame, *columns: str) -> DataFrame:
     return newest(votes.where(IS_USABLE), VOTE_KEY, "vote_id", ("voto", *columns))
 
 
+def tallied_votes(votes: DataFrame) -> DataFrame:
+    """Per expert and bar, the number of ``votes``, how many are ``usable``, and the last such vote."""
+    last = {name: f"max_by({name}, vote_id) FILTER (WHERE {IS_USABLE})" for name in ("voto", "confianza")}
+    return summarize(votes, VOTE_KEY, votes="count(*)", usable=f"count_if({IS_USABLE})", **last)
+
+
 def vote_verdicts(votes: DataFrame) -> DataFrame:
     """Each distinct vote with its number of ``copies`` and its ``verdict``: a fault, superseded or ok."""
     distinct = project(summarize(votes, votes.columns, copies="count(*)"), "*", fault=_FAULT)

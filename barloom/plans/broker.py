@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.catalog import job
+from barloom.functions.clock import MICROS_PER_SECOND, utc_day
 from barloom.functions.literals import text
+from barloom.operators.positions import WORTH, merge_positions, position_parts, worth_changes
 from barloom.operators.relational import project, summarize
-from barloom.operators.series import as_of, greatest
+from barloom.operators.series import as_of, greatest, total
 from barloom.session import materialize
 from barloom.sinks.output import Output
 from barloom.sources import bus
@@ -17,7 +19,9 @@ NO_POSITIONS = "SIN_POSICIONES"
 CLOSING_FAILED = "FALLO_MT5"
 DEFAULT_REASON = "Brain Trigger"
 
+_QUOTE = "struct(tick_ts, tick_id, bid, ask)"
 _QUOTE_SLICE_SECONDS = 300
+_MINUTE_MICROS = 60 * MICROS_PER_SECOND
 
 
 @job
@@ -103,7 +107,7 @@ def order_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
         ticks.join(busy_seconds, ["symbol", "second"], "left"),
         "symbol",
         received_at="IF(is_busy, received_at, second)",
-        offered="struct(tick_ts, tick_id, bid, ask)",
+        offered=_QUOTE,
     )
     in_force = as_of(
         orders.select(*instant).distinct(),
@@ -122,3 +126,40 @@ def order_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "quote.tick_ts",
         order_price="IF(side = 'BUY', quote.ask, quote.bid)",
     )
+
+
+@job
+def currency_exposure(spark: SparkSession, tables_dir: str, magic: int = OWN_MAGIC) -> DataFrame:
+    """The robot's open positions at the end of every minute with ticks, valued and netted per currency.
+
+    A buy is worth the bid and a sale the ask of the newest quote received by then, and its entry
+    price if there is none. The currency is the symbol's last three characters. Only changes are
+    summed, so the work does not grow with how long positions stay open.
+    """
+    ledger = merge_positions(position_parts(read_table(spark, tables_dir, "broker_replies"), magic))
+    ends = {f"{end}_ts": _full_minute_from(f"unix_micros({end}_at)") for end in ("opened", "closed")}
+    positions = project(ledger.dropna(subset=["lots", "entry_price"]), "*", **ends)
+    ticks = project(
+        read_table(spark, tables_dir, "ticks"),
+        "*",
+        mark_ts=_full_minute_from("unix_micros(received_at)"),
+        minute_end=_full_minute_from("unix_micros(received_at) + 1"),
+    )
+    newest_sound = f"max({_QUOTE}) FILTER (WHERE {IS_SOUND_TICK})"
+    quotes = materialize(summarize(ticks, ["symbol", "mark_ts", "minute_end"], offered=newest_sound))
+
+    changes = worth_changes(positions.where("(closed_ts > opened_ts) IS NOT FALSE"), quotes.drop("minute_end"))
+    sums = {f"{name}_change": f"sum({name}_change)" for name in WORTH}
+    changes = project(changes, "*", currency="right(symbol, 3)")
+    changes = materialize(summarize(changes, ["currency", "mark_ts"], **sums))
+    marks = project(quotes, mark_ts="minute_end", day=utc_day("minute_end")).distinct()
+    traded = summarize(changes.where("positions_change > 0"), ["currency"], first_day=f"min({utc_day('mark_ts')})")
+    traded = traded.withColumn("last_day", marks.selectExpr("max(day)").scalar()).where("first_day <= last_day")
+    due = project(traded, "currency", day="explode(sequence(first_day, last_day))").join(marks, "day").drop("day")
+    exposure = as_of(due, changes, ("currency",), "mark_ts", **{name: total(f"{name}_change") for name in WORTH})
+    amounts = {name: f"double({name})" for name in ("net_lots", "net_value", "floating_pnl")}
+    return project(exposure.where("positions > 0"), "mark_ts", "currency", "positions", "unquoted", **amounts)
+
+
+def _full_minute_from(micros: str) -> str:
+    return f"timestamp_micros({micros} + pmod(-({micros}), {_MINUTE_MICROS}))"

@@ -1,5 +1,7 @@
 """The gateway reports stated in plain DuckDB SQL, which the tests compare them with."""
 
+from barloom.streaming.records_sql import POSITION_LEDGER_MERGE
+
 from barloom.plans.perception_sql import half_even
 
 EXECUTION_REPORTS = """
@@ -31,3 +33,23 @@ LIQUIDATION_REPORTS = f"""
              ELSE coalesce(reason, 'Brain Trigger') END AS razon
     FROM requests LEFT JOIN closed USING (request_id)
 """
+
+CURRENCY_EXPOSURE = f"""
+    WITH marks AS (
+        SELECT DISTINCT date_trunc('minute', received_at) + INTERVAL 1 MINUTE AS mark_ts FROM ticks
+    ), valued AS (
+        SELECT mark_ts, right(symbol, 3) AS currency, entry_price, if(side = 'BUY', lots, -lots) AS held, (
+            SELECT if(side = 'BUY', bid, ask) FROM ticks
+            WHERE ticks.symbol = ledger.symbol AND bid > 0 AND ask >= bid AND received_at <= mark_ts
+            ORDER BY tick_ts DESC, tick_id DESC LIMIT 1
+        ) AS quote
+        FROM ({POSITION_LEDGER_MERGE}) ledger
+        JOIN marks ON opened_at <= mark_ts AND mark_ts < coalesce(closed_at, 'infinity')
+        WHERE lots IS NOT NULL AND entry_price IS NOT NULL
+    )
+    SELECT mark_ts, currency, count(*) AS positions, count(*) - count(quote) AS unquoted, sum(held) AS net_lots,
+        sum(held * coalesce(quote, entry_price)) AS net_value,
+        sum(held * (coalesce(quote, entry_price) - entry_price)) AS floating_pnl
+    FROM valued
+    GROUP BY mark_ts, currency
+"""

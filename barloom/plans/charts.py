@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.catalog import job
-from barloom.operators.bars import RANGE_COLUMNS, polled_bars
+from barloom.functions.literals import number
+from barloom.operators.bars import POLLED, RANGE_COLUMNS, polled_bars
+from barloom.operators.relational import project, summarize
+from barloom.operators.series import POSITION
 from barloom.operators.structure import (
     DEFAULT_PATTERN_RULES,
     DEFAULT_ZONE_RULES,
+    HALF_BARS,
     PatternRules,
     ZoneRules,
     chart_patterns,
+    with_structure,
     zones_with_returns,
 )
+from barloom.rules import DEFAULT_RULES
+from barloom.session import materialize
 from barloom.sources.tables import read_table
 
 
@@ -30,6 +37,40 @@ def liquidity_zones(spark: SparkSession, tables_dir: str, rules: ZoneRules = DEF
     """The price zones from which sharp moves set out, each with an alert when the price first returns.
 
     Orders tend to wait where a large move began, so a return there is worth watching. A zone is
-    remembered for 1,440 bars.
+    never forgotten: ``return_ts`` is null only while the price has not come back.
     """
     return zones_with_returns(polled_bars(read_table(spark, tables_dir, "bars"), *RANGE_COLUMNS), rules)
+
+
+@job
+def zone_pattern_confluence(
+    spark: SparkSession,
+    tables_dir: str,
+    fire_threshold: float = DEFAULT_RULES.fire_threshold,
+    resonant_threshold: float = 0.6,
+    zones: ZoneRules = DEFAULT_ZONE_RULES,
+    patterns: PatternRules = DEFAULT_PATTERN_RULES,
+) -> DataFrame:
+    """Each return to a liquidity zone, with a lower firing threshold if the chart points the zone's way.
+
+    A demand zone points up and a supply zone down. The chart agrees if the last 30 closes show
+    that structure or if the return bar completes such a shape, the longest if there are several.
+    """
+    bars = polled_bars(read_table(spark, tables_dir, "bars"), *RANGE_COLUMNS)
+    bars = materialize(POLLED.scan(bars, position=POSITION))
+    returns = zones_with_returns(bars, zones).where("return_ts IS NOT NULL")
+    shaped = with_structure(POLLED, POLLED.blocks(bars, before=2 * HALF_BARS), HALF_BARS).where("is_own")
+    structures = project(shaped.where("structure IS NOT NULL"), *POLLED.keys, "structure", return_ts="bar_ts")
+    at_return = [*POLLED.keys, "return_ts"]
+    shapes = project(chart_patterns(bars, patterns), "*", return_ts="bar_ts")
+    shapes = summarize(shapes, [*at_return, "bias"], pattern="max(struct(span_bars, pattern)).pattern")
+    met = project(returns, "*", bias="IF(kind = 'demand', 1, -1)").join(structures, at_return, "left")
+    return project(
+        met.join(shapes, [*at_return, "bias"], "left").fillna("none", "structure"),
+        *POLLED.keys,
+        *("origin_ts", "return_ts", "kind", "structure"),
+        structure_agrees="structure = IF(bias > 0, 'up', 'down')",
+        pattern="pattern",
+        resonance="structure_agrees OR pattern IS NOT NULL",
+        fire_threshold=f"IF(resonance, {number(resonant_threshold)}, {number(fire_threshold)})",
+    )

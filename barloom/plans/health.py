@@ -12,9 +12,6 @@ from barloom.sources import bus
 from barloom.sources.gateway import IS_SOUND_TICK
 from barloom.sources.tables import read_table
 
-# The topics on which a message is due with every bar.
-WATCHED_TOPICS = (bus.MARKET, bus.PULSE, bus.NOISE, bus.CONSENSUS, bus.STATUS)
-
 
 @job
 def silent_sources(spark: SparkSession, tables_dir: str, tolerated_seconds: int = 150) -> DataFrame:
@@ -27,7 +24,7 @@ def silent_sources(spark: SparkSession, tables_dir: str, tolerated_seconds: int
         read_table(spark, tables_dir, "bus_messages"),
         "session_id",
         "received_at",
-        topic=f"IF({bus.on_topics(WATCHED_TOPICS)}, topic, NULL)",
+        topic=f"IF({bus.on_topics(bus.WATCHED_TOPICS)}, topic, NULL)",
         period=period_number("received_at", tolerated_seconds),
     )
     # No silence fits inside one period, so each period's first and last message tell all.

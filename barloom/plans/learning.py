@@ -6,6 +6,7 @@ scored with the saved copy.
 
 from collections.abc import Callable
 from dataclasses import asdict, replace
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +71,7 @@ _REGIME_INPUTS = (
 )
 
 # The market state that is compressed and rebuilt.
-_MARKET_STATE = (
+MARKET_STATE = (
     "ema_princ_slope / close_price AS relative_slope",
     "macd_val / close_price AS relative_macd",
     "rsi_val",
@@ -84,10 +85,16 @@ _MARKET_STATE = (
 )
 
 
+class _Fit(NamedTuple):
+    model: Classifier
+    samples: DataFrame
+    figures: dict
+
+
 def direction_model(spark: SparkSession, tables_dir: str, output: Output, model_dir: str | None) -> Classifier:
     """The model saved in ``model_dir``. Without one, the model in ``output``, which is fitted first if need be."""
     if model_dir is None and not output.has(MODEL):
-        return _fit_direction(spark, tables_dir, output)[0]
+        return _fit_direction(spark, tables_dir, output).model
     return Classifier.load(Output(spark, model_dir) if model_dir else output, asdict(ZSCORE_SAMPLES.window))
 
 
@@ -107,8 +114,8 @@ def fan_model_fit(
     """
     output, window = Output(spark, output_dir), FAN_SAMPLES.window
     samples = _stored_samples(fan_training_set, window, tables_dir, output, training_set_dir)
-    pipeline = fit_logistic(samples.where("is_training"), window.pooled_width, len(CLASSES))
-    return _class_columns(_validate(output, _publish(output, pipeline, asdict(window)), samples))
+    fit = _fit_logistic(output, samples, window.pooled_width, len(CLASSES), asdict(window))
+    return _class_columns(_validate(output, *fit))
 
 
 @job
@@ -119,17 +126,20 @@ def mixed_model_fit(
     training_set_dir: str | None = None,
     max_epochs: int = 15,
     patience: int = 3,
+    steps_per_epoch: int = 4,
 ) -> DataFrame:
     """Fit a small network on the stored mixed windows until the loss on each symbol's latest fifth stalls.
 
     The windows are those stored in ``training_set_dir``; without that, they are built and stored first.
+    That loss is measured after every ``steps_per_epoch`` steps of the optimizer.
     """
     output, window = Output(spark, output_dir), MIXED_SAMPLES.window
     samples = _stored_samples(mixed_training_set, window, tables_dir, output, training_set_dir)
     training, held_out = samples.where("is_training"), samples.where("NOT is_training")
-    pipeline, losses = fit_network(training, held_out, window.pooled_width, len(CLASSES), max_epochs, patience)
+    schedule = (max_epochs, patience, steps_per_epoch)
+    pipeline, losses = fit_network(training, held_out, window.pooled_width, len(CLASSES), *schedule)
     model = _publish(output, pipeline, asdict(window))
-    return _class_columns(_validate(output, model, samples, held_out_loss_per_epoch=losses))
+    return _class_columns(_validate(output, model, samples, {"held_out_loss_per_epoch": losses}))
 
 
 @job
@@ -206,7 +216,7 @@ def live_regimes(
     if model_dir:
         model = Classifier.load(Output(spark, model_dir), {"expressions": _REGIME_INPUTS})
     else:
-        model, _ = _fit_regimes(spark, tables_dir, output)
+        model = _fit_regimes(spark, tables_dir, output).model
     polls = read_table(spark, tables_dir, "bars").where("timeframe = 'M1'")
     scored = model.score(_with_regime_inputs(trailing_frames(polled_bars(polls, *INDICATOR_INPUTS)), *BAR_KEY))
     return output.save("regimes", project(scored, *BAR_KEY, regime_id="int(predicted)", clarity=_TOP_PROBABILITY))
@@ -222,7 +232,7 @@ def reconstruction_error(
     on. The model is saved with its scaling and its noise threshold.
     """
     bars = history_bars(read_table(spark, tables_dir, "market_history"), *INDICATORS)
-    states = materialize(bars.selectExpr(*BAR_KEY, *_MARKET_STATE).dropna())
+    states = materialize(bars.selectExpr(*BAR_KEY, *MARKET_STATE).dropna())
     model = Compressor.fit(states, states.drop(*BAR_KEY).columns, code_size)
     errors = materialize(model.with_errors(states).selectExpr(*BAR_KEY, "energy", "error"))
     flagged, threshold = with_top_share(errors, "error", BAR_KEY, noise_one_in, "is_noise")
@@ -237,15 +247,14 @@ def _stored_samples(
         stored = Output(output.spark, training_set_dir).load(TRAINING_SET)
     else:
         stored = build(output.spark, tables_dir, output.folder.path)
-    return materialize(split_by_time(with_pooled_inputs(stored, window), 0.8))
+    return split_by_time(with_pooled_inputs(stored, window), 0.8)
 
 
-def _fit_regimes(spark: SparkSession, tables_dir: str, output: Output) -> tuple[Classifier, DataFrame]:
+def _fit_regimes(spark: SparkSession, tables_dir: str, output: Output) -> _Fit:
     bars = history_bars(read_table(spark, tables_dir, "market_history"), "regime_id", "confidence", *INDICATORS)
     samples = _with_regime_inputs(bars.where("confidence > 0"), *BAR_KEY, "regime_id AS label")
-    samples = materialize(split_by_time(samples, 0.8))
-    pipeline = fit_logistic(samples.where("is_training"), len(_REGIME_INPUTS), len(REGIMES))
-    return _publish(output, pipeline, {"expressions": _REGIME_INPUTS}), samples
+    inputs = {"expressions": _REGIME_INPUTS}
+    return _fit_logistic(output, split_by_time(samples, 0.8), len(_REGIME_INPUTS), len(REGIMES), inputs)
 
 
 def _with_regime_inputs(bars: DataFrame, *kept: str) -> DataFrame:
@@ -253,12 +262,15 @@ def _with_regime_inputs(bars: DataFrame, *kept: str) -> DataFrame:
     return project(bars.dropna(subset=INDICATORS), *kept, inputs=inputs)
 
 
-def _fit_direction(spark: SparkSession, tables_dir: str, output: Output) -> tuple[Classifier, DataFrame]:
+def _fit_direction(spark: SparkSession, tables_dir: str, output: Output) -> _Fit:
     history, window = read_table(spark, tables_dir, "market_history"), ZSCORE_SAMPLES.window
-    samples = materialize(training_samples(history, ZSCORE_SAMPLES, pooled=True))
-    samples = materialize(split_by_time(samples, 0.9))
-    pipeline = fit_logistic(samples.where("is_training"), window.pooled_width, len(CLASSES))
-    return _publish(output, pipeline, asdict(window)), samples
+    samples = split_by_time(training_samples(history, ZSCORE_SAMPLES, pooled=True), 0.9)
+    return _fit_logistic(output, samples, window.pooled_width, len(CLASSES), asdict(window))
+
+
+def _fit_logistic(output: Output, samples: DataFrame, width: int, classes: int, inputs: dict) -> _Fit:
+    pipeline, iterations = fit_logistic(samples.where("is_training"), width, classes)
+    return _Fit(_publish(output, pipeline, inputs), samples, {"iterations": iterations})
 
 
 def _publish(output: Output, pipeline: PipelineModel, inputs: dict) -> Classifier:
@@ -266,7 +278,7 @@ def _publish(output: Output, pipeline: PipelineModel, inputs: dict) -> Classifie
     return Classifier.load(output, inputs)
 
 
-def _validate(output: Output, model: Classifier, samples: DataFrame, **figures) -> DataFrame:
+def _validate(output: Output, model: Classifier, samples: DataFrame, figures: dict) -> DataFrame:
     """Report the accuracy on both parts of the samples and return the held-out part, scored."""
     scored = model.score(samples)
     accuracy = project(

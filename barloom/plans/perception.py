@@ -9,20 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.catalog import job
-from barloom.functions.literals import number
 from barloom.functions.signals import REGIME_PROBABILITIES, momentum_vote, noise_verdict, side_name
 from barloom.functions.statistics import quantiles
 from barloom.operators.bars import BAR_KEY, HISTORY, history_bars
 from barloom.operators.experts import DEFAULT_PANEL, Expert, bars_in_context, cast_votes
 from barloom.operators.relational import project, summarize
+from barloom.operators.senses import IS_CLEAR, IS_WEAK, STABILITY_BARS, with_stability
 from barloom.operators.series import Series, greatest
 from barloom.sinks.output import Output
 from barloom.sources.schemas import PROBABILITIES
 from barloom.sources.tables import read_table
 
-CLEAR_ABOVE = 0.65
-WEAK_BELOW = 0.50
-
 
 @job
 def regime_pulses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +62,7 @@ def expert_panel_signals(
 
 
 @job
-def regime_consistency(spark: SparkSession, tables_dir: str, window_bars: int = 10) -> DataFrame:
+def regime_consistency(spark: SparkSession, tables_dir: str, window_bars: int = STABILITY_BARS) -> DataFrame:
     """How settled each bar's regime is within the last ten bars, and how long its run has lasted.
 
     A regime that changes from bar to bar is a poor basis for weighting the experts.
@@ -77,14 +74,9 @@ def regime_consistency(spark: SparkSession, tables_dir: str, window_bars: int =
         "*",
         changed=f"(regime_id != {before}) IS TRUE",
         is_erratic=f"(regime_id != {before} AND regime_id != {two_before} AND {before} != {two_before}) IS TRUE",
-        recent=f"collect_list(regime_id) {HISTORY.over(1 - window_bars, 0)}",
     )
-    checked = project(
-        blocks,
-        "*",
-        regime_changes=f"int(count_if(changed) {HISTORY.over(2 - window_bars, 0)})",
-        stability_index="(size(recent) - size(array_remove(recent, regime_id))) / size(recent)",
-    ).where("is_own")
+    changes = f"int(count_if(changed) {HISTORY.over(2 - window_bars, 0)})"
+    checked = project(with_stability(blocks, window_bars), "*", regime_changes=changes).where("is_own")
     # Runs have no limit, so their starts are carried from block to block.
     runs = Series(HISTORY.keys, "position", "block").scan(checked, run_start=greatest("IF(changed, position, 0)"))
     return runs.selectExpr(
@@ -103,8 +95,8 @@ def regime_clarity(spark: SparkSession, tables_dir: str) -> DataFrame:
         *BAR_KEY,
         "confidence",
         entropy="IF(mass > 0, aggregate(positive, 0D, (entropy, p) -> entropy - p / mass * ln(p / mass)), NULL)",
-        is_clear=f"confidence > {number(CLEAR_ABOVE)}",
-        is_weak=f"confidence < {number(WEAK_BELOW)}",
+        is_clear=IS_CLEAR,
+        is_weak=IS_WEAK,
     )
 
 

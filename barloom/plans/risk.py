@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.catalog import job
 from barloom.functions.amounts import exact
-from barloom.functions.literals import number
-from barloom.functions.signals import fired_direction, side_name
+from barloom.functions.literals import number, text
+from barloom.functions.signals import fired_direction, side_name, signal_quality
 from barloom.operators.account import bar_closes, trade_bars, trading_days
 from barloom.operators.bars import BAR_KEY, HISTORY, history_bars
 from barloom.operators.consensus import decisions
@@ -19,12 +19,28 @@ from barloom.operators.management import (
     with_trade_levels,
 )
 from barloom.operators.relational import project, summarize
-from barloom.operators.series import window
+from barloom.operators.series import as_of, total, window
 from barloom.plans.trading import history_consensus, history_ledger
-from barloom.rules import DEFAULT_RULES, TradingRules
+from barloom.rules import DEFAULT_RULES, LOST_CONVICTION, TradingRules
 from barloom.session import materialize
+from barloom.sinks.output import Output
 from barloom.sources.tables import read_table
 
+# What one close adds to a trading record, and what follows from a record's sums.
+_RECORD = {
+    "closes": "1",
+    "wins": "int(final_pnl > 0)",
+    "losses": "int(final_pnl < 0)",
+    "won": exact("greatest(final_pnl, 0D)"),
+    "lost": exact("greatest(-final_pnl, 0D)"),
+}
+_EDGE = "hit_rate - (1 - hit_rate) / payoff"
+_KELLY = {
+    "hit_rate": "try_divide(wins, closes)",
+    "payoff": "try_divide(double(won), wins) / try_divide(double(lost), losses)",
+    "kelly_fraction": f"IF({_EDGE} < 0, 0D, {_EDGE})",
+}
+
 
 @job
 def kelly_by_regime(spark: SparkSession, tables_dir: str, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
@@ -32,19 +48,42 @@ def kelly_by_regime(spark: SparkSession, tables_dir: str, rules: TradingRules =
 
     It is the share of capital worth staking in that regime, 0 where the record shows no edge.
     """
-    closes = bar_closes(history_ledger(spark, tables_dir, rules))
-    bars = history_bars(read_table(spark, tables_dir, "market_history"), "regime_id")
-    regimes = summarize(
-        closes.selectExpr("symbol", "opened_ts AS bar_ts", "final_pnl").join(bars, list(BAR_KEY)),
-        ["regime_id"],
-        closes="count(*)",
-        wins="count_if(final_pnl > 0)",
-        losses="count_if(final_pnl < 0)",
-        hit_rate="count_if(final_pnl > 0) / count(*)",
-        payoff="avg(final_pnl) FILTER (WHERE final_pnl > 0) / -avg(final_pnl) FILTER (WHERE final_pnl < 0)",
+    closes = _by_opening_regime(materialize(history_ledger(spark, tables_dir, rules)))
+    record = summarize(closes, ["regime_id"], **{name: f"sum({value})" for name, value in _RECORD.items()})
+    return project(record, "regime_id", "closes", "wins", "losses", **_KELLY)
+
+
+@job
+def kelly_order_sizes(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    base_lots: float = 0.01,
+    full_lots: float = 0.1,
+    rules: TradingRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Write ``orders``: each decision, sized by its quality and by the Kelly fraction its regime had until then.
+
+    The record is every earlier close, of any symbol, that was opened in that regime. ``quality``
+    grows with the consensus from one half at the threshold towards 1. The size is ``full_lots``
+    times fraction and quality, or ``base_lots`` while the record lacks a win or a loss.
+    """
+    ledger, moment = materialize(history_ledger(spark, tables_dir, rules)), ["regime_id", "bar_ts"]
+    decided = decisions(ledger.where("NOT ends_day"), rules)
+    # Symbols are summed per minute first, so a regime's running record has one row a minute.
+    added = {f"new_{name}": f"sum({value})" for name, value in _RECORD.items()}
+    closed = summarize(_by_opening_regime(ledger), moment, **added)
+    so_far = {name: total(f"new_{name}") for name in _RECORD}
+    records = as_of(decided.select(*moment).distinct(), closed, ("regime_id",), "bar_ts", strict=True, **so_far)
+    sized = project(
+        decided.join(records, moment),
+        *BAR_KEY,
+        *("side", "regime_id", "consenso", "closes"),
+        **_KELLY,
+        quality=signal_quality("consenso", rules),
+        lots=f"coalesce(kelly_fraction * quality * {number(full_lots)}, {number(base_lots)})",
     )
-    edge = "hit_rate - (1 - hit_rate) / payoff"
-    return project(regimes, "*", kelly_fraction=f"IF({edge} < 0, 0D, {edge})")
+    return Output(spark, output_dir).save("orders", sized)
 
 
 @job
@@ -72,7 +111,7 @@ def atr_stops(spark: SparkSession, tables_dir: str, rules: TradingRules = DEFAUL
         from_above="direction > 0",
         low="price_at_entry",
         high="price_at_entry",
-    ).drop("hit_after")
+    ).drop("hit_number")
 
 
 @job
@@ -105,6 +144,7 @@ def survival_filter(
 
     The stop lies behind the last swing and the target at the last opposing zone. ``verdict``
     is approved or the first objection: no_room, daily_drawdown, no_stop, no_target or poor_ratio.
+    Orders that the same bar closes, as when the consensus flips, take no room.
     """
     atr_columns = ("atr_act", "sl_factor_atr")
     days = trading_days(history_consensus(spark, tables_dir, rules, *atr_columns), *atr_columns)
@@ -114,7 +154,7 @@ def survival_filter(
         *atr_columns,
         "day",
         "close_price",
-        "open_orders",
+        orders_left=f"IF(razon <=> {text(LOST_CONVICTION)}, 0, open_orders)",
         day_pnl="round(daily_pnl + floating_pnl, 6)",
         direction=fired_direction(rules),
     )
@@ -126,7 +166,7 @@ def survival_filter(
         stop_price="first_stop",
         target_price="target",
         reward_risk="try_divide(target - close_price, close_price - first_stop)",
-        verdict=f"""CASE WHEN open_orders >= {rules.max_orders} THEN 'no_room'
+        verdict=f"""CASE WHEN orders_left >= {rules.max_orders} THEN 'no_room'
                          WHEN day_pnl <= {number(rules.daily_loss_limit)} THEN 'daily_drawdown'
                          WHEN first_stop IS NULL THEN 'no_stop'
                          WHEN target IS NULL THEN 'no_target'
@@ -197,3 +237,9 @@ def basket_target(
         peak_pnl="max(basket)",
         last_pnl="max_by(basket, bar_ts)",
     )
+
+
+def _by_opening_regime(ledger: DataFrame) -> DataFrame:
+    """The closes, each with the regime_id of the bar on which its cluster opened."""
+    openings = ledger.where("NOT ends_day").selectExpr("symbol", "bar_ts AS opened_ts", "regime_id")
+    return bar_closes(ledger).join(openings, ["symbol", "opened_ts"])

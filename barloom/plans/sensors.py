@@ -4,17 +4,16 @@ A bar counts in its last version and only if that has a positive close. Frames c
 not time.
 """
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.catalog import job
-from barloom.functions.signals import FAN_IS_INCOMPLETE, FAN_WIDTH
+from barloom.operators import senses
 from barloom.operators.bars import BAR_KEY, HISTORY, history_bars
-from barloom.operators.relational import project
+from barloom.operators.relational import newest, project
 from barloom.operators.series import previous
+from barloom.operators.structure import HALF_BARS
 from barloom.operators.windows import rolling_z_scores
-from barloom.sources.schemas import FAN
+from barloom.sinks.output import Output
 from barloom.sources.tables import read_table
 
 _STANDARDIZED = {
@@ -23,6 +22,12 @@ _STANDARDIZED = {
     "z_rsi_velocity": "rsi_velocidad",
     "z_volume": "volumen_relativo",
 }
+_MAP_PARTS = {
+    "regime": ("regime_id", "confidence", "stability_index", "is_conscious"),
+    "structure": ("fan_status", "expansion_ratio", "slope_angle", "confluence", "structure_break"),
+    "momentum": ("ignition", "di_gap", "resonance", "divergence"),
+    "volatility": ("turbulence", "is_turbulent", "hollow_move"),
+}
 
 
 @job
@@ -36,111 +41,73 @@ def normalized_sensors(spark: SparkSession, tables_dir: str, window_bars: int =
 @job
 def fan_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order and width of the moving-average fan, its slope as an angle, and its agreement with the long trend."""
-    bars = _bars(spark, tables_dir, *FAN, "ema_princ_slope")
-    rising, falling = (" AND ".join(f"{fast} {order} {slow}" for fast, slow in pairwise(FAN)) for order in "><")
-    return project(
-        bars,
-        *BAR_KEY,
-        fan_status=f"""CASE WHEN {FAN_IS_INCOMPLETE} THEN NULL
-                            WHEN {rising} THEN 'expanded_bullish'
-                            WHEN {falling} THEN 'expanded_bearish'
-                            ELSE 'tangled' END""",
-        expansion_ratio=f"{FAN_WIDTH} / close_price",
-        slope_angle="degrees(atan(ema_princ_slope))",
-        confluence="""CASE int(sign(close_price - ema_320) * sign(ema_princ_slope))
-                          WHEN 0 THEN 'flat' WHEN 1 THEN 'aligned' WHEN -1 THEN 'pullback' END""",
-    )
+    return project(_bars(spark, tables_dir, *senses.FAN_INPUTS), *BAR_KEY, **senses.FAN_READINGS)
 
 
 @job
-def structure_breaks(spark: SparkSession, tables_dir: str, half_bars: int = 15) -> DataFrame:
+def structure_breaks(spark: SparkSession, tables_dir: str, half_bars: int = HALF_BARS) -> DataFrame:
     """Where the last 15 closes begin to show a higher high and low than the 15 before, or the reverse.
 
     Only the first bar of each such stretch is listed, as a possible start of a trend.
     """
     blocks = HISTORY.blocks(_bars(spark, tables_dir), before=2 * half_bars)
-    newer, along = HISTORY.over(1 - half_bars, 0), HISTORY.over()
-    halves = project(blocks, "*", new_high=f"max(close_price) {newer}", new_low=f"min(close_price) {newer}")
-    older = {f"old_{edge}": f"lag(new_{edge}, {half_bars}) {along}" for edge in ("high", "low")}
-    halves = project(halves, "*", **older)
-    structure = f"""CASE WHEN position < {2 * half_bars - 1} THEN NULL
-                         WHEN new_high > old_high AND new_low > old_low THEN 'up'
-                         WHEN new_high < old_high AND new_low < old_low THEN 'down' END"""
-    shaped = project(halves, "*", structure=structure, structure_before=f"lag({structure}) {along}")
-    breaks = shaped.where("is_own AND structure IS NOT NULL AND NOT structure <=> structure_before")
+    breaks = senses.with_structure_breaks(blocks, half_bars).where("is_own AND structure_break IS NOT NULL")
     return breaks.selectExpr(*BAR_KEY, "structure", "old_high", "old_low", "new_high", "new_low")
 
 
 @job
 def trend_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag accelerating ADX, a widening directional gap, and MACD zero crossings that the fast average backs."""
-    bars = _bars(spark, tables_dir, "adx_diff", "di_plus", "di_minus", "macd_val", "ema_10")
-    bars = project(bars, "*", di_gap="round(di_plus - di_minus, 6)")
-    compared = ("adx_diff", "di_gap", "macd_val", "ema_10")
-    bars = HISTORY.scan(bars, **{f"{name}_before": previous(name) for name in compared})
-    cross = """CASE WHEN macd_val > 0 AND macd_val_before <= 0 THEN 1
-                    WHEN macd_val < 0 AND macd_val_before >= 0 THEN -1 ELSE 0 END"""
-    return project(
-        bars,
-        *BAR_KEY,
-        ignition="(adx_diff > 0 AND adx_diff > adx_diff_before) IS TRUE",
-        di_gap="di_gap",
-        gap_widening="(abs(di_gap) > abs(di_gap_before)) IS TRUE",
-        macd_cross=cross,
-        resonance=f"({cross} * (ema_10 - ema_10_before) > 0) IS TRUE",
-    )
+    bars = _bars(spark, tables_dir, *senses.ENERGY_INPUTS)
+    bars = HISTORY.scan(bars, **{name: previous(value) for name, value in senses.ENERGY_BEFORE.items()})
+    return project(bars, *BAR_KEY, **senses.ENERGY_READINGS)
 
 
 @job
-def momentum_divergence(spark: SparkSession, tables_dir: str, lookback_bars: int = 30) -> DataFrame:
+def momentum_divergence(spark: SparkSession, tables_dir: str, lookback_bars: int = senses.DIVERGENCE_BARS) -> DataFrame:
     """New 30-bar price extremes at which RSI or MACD falls short of its value at the old extreme.
 
     Such a high is bearish and such a low bullish: the move may be running out of force.
     """
-    blocks = HISTORY.blocks(_bars(spark, tables_dir, "rsi_val", "macd_val"), before=lookback_bars)
-    earlier = HISTORY.over(-lookback_bars, -1)
-    # Mirroring the prices makes the lowest bar the greatest too; bar_ts breaks ties towards the latest.
-    highest, lowest = (
-        f"max(struct({sign} * close_price AS height, bar_ts, rsi_val, macd_val)) {earlier}" for sign in (1, -1)
-    )
-    extremes = project(blocks, "*", highest=highest, lowest=lowest).where(f"is_own AND position >= {lookback_bars}")
-    extremes = project(
-        extremes.where("close_price > highest.height OR -close_price > lowest.height"),
-        "*",
-        direction="IF(close_price > highest.height, 1, -1)",
-        old="IF(close_price > highest.height, highest, lowest)",
-    )
-    return project(
-        extremes,
-        *BAR_KEY,
-        kind="IF(direction > 0, 'bearish', 'bullish')",
-        pivot_ts="old.bar_ts",
-        rsi_diverges="(direction * rsi_val < direction * old.rsi_val) IS TRUE",
-        macd_diverges="(direction * macd_val < direction * old.macd_val) IS TRUE",
-    ).where("rsi_diverges OR macd_diverges")
+    blocks = HISTORY.blocks(_bars(spark, tables_dir, *senses.DIVERGENCE_INPUTS), before=lookback_bars)
+    found = senses.with_divergence(blocks, lookback_bars).where("is_own AND divergence IS NOT NULL")
+    return found.selectExpr(*BAR_KEY, "divergence AS kind", "pivot_ts", "rsi_diverges", "macd_diverges")
 
 
 @job
-def effort_turbulence(spark: SparkSession, tables_dir: str, window_bars: int = 45) -> DataFrame:
+def effort_turbulence(spark: SparkSession, tables_dir: str, window_bars: int = senses.EFFORT_BARS) -> DataFrame:
     """Flag moves of over one ATR on thin volume, and ranges of over twice their recent mean.
 
     Both are signs that a move should not be trusted.
     """
-    blocks = HISTORY.blocks(_bars(spark, tables_dir, "atr_act", "atr_rel", "volumen_relativo"), before=window_bars)
-    context = project(
-        blocks,
-        "*",
-        step=f"close_price - lag(close_price) {HISTORY.over()}",
-        usual=f"avg(atr_rel) {HISTORY.over(-window_bars, -1)}",
-    )
-    return project(
-        context.where("is_own"),
-        *BAR_KEY,
-        move_atr="IF(atr_act > 0, abs(step) / atr_act, NULL)",
-        turbulence="IF(usual > 0, atr_rel / usual, NULL)",
-        hollow_move="(round(move_atr, 9) > 1 AND volumen_relativo < 1) IS TRUE",
-        is_turbulent="(round(turbulence, 9) > 2) IS TRUE",
-    )
+    blocks = HISTORY.blocks(_bars(spark, tables_dir, *senses.EFFORT_INPUTS), before=window_bars)
+    judged = senses.with_effort(blocks, window_bars).where("is_own")
+    return judged.selectExpr(*BAR_KEY, "move_atr", "turbulence", "hollow_move", "is_turbulent")
+
+
+@job
+def perception_map(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write ``map``: every bar's regime, structure, momentum and volatility, all from one pass over its blocks.
+
+    While the regime is unclear the senses are muted to null, but such bars still count in later
+    bars' frames. Each symbol's newest map also goes to ``newest``, as JSON in those four parts.
+    """
+    inputs = (*senses.FAN_INPUTS, *senses.ENERGY_INPUTS, *senses.DIVERGENCE_INPUTS, *senses.EFFORT_INPUTS)
+    reach = max(2 * HALF_BARS, senses.DIVERGENCE_BARS, senses.EFFORT_BARS, senses.STABILITY_BARS)
+    blocks = HISTORY.blocks(_bars(spark, tables_dir, "regime_id", "confidence", *inputs), before=reach)
+    before = {name: f"lag({value}) {HISTORY.over()}" for name, value in senses.ENERGY_BEFORE.items()}
+    sensed = senses.with_stability(project(blocks, "*", **before))
+    sensed = senses.with_effort(senses.with_divergence(senses.with_structure_breaks(sensed))).where("is_own")
+    sensed = project(sensed, "*", **senses.FAN_READINGS, **senses.ENERGY_READINGS, is_conscious=senses.IS_CLEAR)
+
+    regime, *others = _MAP_PARTS.values()
+    muted = {name: f"IF(is_conscious, {name}, NULL)" for part in others for name in part}
+    output = Output(spark, output_dir)
+    bars = project(sensed.fillna("none", ["structure_break", "divergence"]), *BAR_KEY, *regime, **muted)
+    bars = output.save("map", bars)
+    parts = {part: f"struct({', '.join(names)})" for part, names in _MAP_PARTS.items()}
+    output.save_json("newest", project(newest(bars, HISTORY.keys, "bar_ts"), *BAR_KEY, **parts))
+    return bars
 
 
 def _bars(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:

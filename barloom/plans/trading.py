@@ -3,16 +3,19 @@
 Symbols never affect each other, and every job here trades all of them at once.
 """
 
+from dataclasses import replace
 from functools import partial
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from barloom.catalog import job
 from barloom.functions import journal
 from barloom.functions.amounts import exact
 from barloom.functions.clock import utc_text
 from barloom.functions.literals import number, text
-from barloom.functions.signals import FAN_WIDTH, fired_direction, side_name
+from barloom.functions.signals import FAN_WIDTH, consensus_values, fired_direction, side_name, signal_quality
 from barloom.operators.account import (
     IS_CLOSE,
     PNL_AFTER_STATUS,
@@ -22,14 +25,21 @@ from barloom.operators.account import (
     trading_days,
     with_totals,
 )
-from barloom.operators.bars import BAR_KEY, HISTORY, history_bars
-from barloom.operators.consensus import CONSENSUS_INPUTS, decisions, vote_shifts, with_consensus
+from barloom.operators.bars import BAR_KEY, HAS_PRICE, HISTORY, history_bars, last_versions
+from barloom.operators.consensus import (
+    CONSENSUS_INPUTS,
+    decisions,
+    vote_shifts,
+    weighted_sum,
+    with_ballots,
+    with_consensus,
+)
 from barloom.operators.cooldown import closes_with_cooldown
-from barloom.operators.drawdown import equity_curve
-from barloom.operators.experts import GUARDIAN, MOMENTUM, cast_votes
+from barloom.operators.drawdown import chain_days, daily_shapes, equity_curve
+from barloom.operators.experts import MOMENTUM, cast_votes, guardian
 from barloom.operators.relational import project, stack, summarize
 from barloom.operators.series import window
-from barloom.operators.votes import HAS_CONFIDENCE, IS_USABLE, final_votes
+from barloom.operators.votes import HAS_CONFIDENCE, final_votes, tallied_votes
 from barloom.rules import DEFAULT_RULES, FLASH_CRASH, LOST_CONVICTION, TREND_REGIMES, TradingRules
 from barloom.session import materialize, side_by_side
 from barloom.sinks.output import Output
@@ -37,13 +47,14 @@ from barloom.sources.schemas import FAN
 from barloom.sources.tables import read_table
 
 _CONSENSUS_COLUMNS = (*BAR_KEY, "close_price", "regime_id", "int(plugins) AS plugins", "vote_sum", "consenso")
+_VARIANTS = {"guardian_stable_vote": (1, 0), "guardian_last": (False, True), "vote_lag": (0, 1)}
 
 
 def history_consensus(spark: SparkSession, tables_dir: str, rules: TradingRules, *columns: str) -> DataFrame:
     """The consensus on every bar of the history, with any further history ``columns``."""
     history, votes, weights = _inputs(spark, tables_dir)
     bars = history_bars(history, *CONSENSUS_INPUTS, *columns)
-    return with_consensus(bars, vote_shifts(votes, weights), weights, rules)
+    return with_consensus(bars, vote_shifts(final_votes(votes), weights), weights, rules)
 
 
 def history_ledger(spark: SparkSession, tables_dir: str, rules: TradingRules) -> DataFrame:
@@ -51,6 +62,56 @@ def history_ledger(spark: SparkSession, tables_dir: str, rules: TradingRules) ->
     return trade_bars(trading_days(history_consensus(spark, tables_dir, rules)), rules)
 
 
+def counted_consensus(spark: SparkSession, tables_dir: str, rules: TradingRules) -> tuple:
+    """The consensus, the plug-in votes and the weights behind it, and how many input rows were used or dropped."""
+    history, votes, weights = _inputs(spark, tables_dir)
+    count_bars = partial(
+        _counted,
+        last_versions(history, *CONSENSUS_INPUTS),
+        rows="sum(versions)",
+        superseded="sum(versions - 1)",
+        without_price=f"count_if(({HAS_PRICE}) IS NOT TRUE)",
+        used=f"count_if({HAS_PRICE})",
+    )
+    count_votes = partial(
+        _counted,
+        tallied_votes(votes),
+        rows="sum(votes)",
+        unusable="sum(votes - usable)",
+        superseded="sum(greatest(usable - 1, 0))",
+        used="count_if(usable > 0)",
+    )
+    (bars, bar_counts), (votes, vote_counts) = side_by_side(spark, [count_bars, count_votes])
+    final = votes.where("usable > 0").drop("votes", "usable")
+    consensus = with_consensus(bars.where(HAS_PRICE), vote_shifts(final, weights), weights, rules)
+    return consensus, final, weights, {"bars": bar_counts, "votes": vote_counts}
+
+
+def publish_run(
+    output: Output, consensus: DataFrame, votes: DataFrame, rules: TradingRules, *columns: str
+) -> DataFrame:
+    """Trade a consensus and write the run's tables and journal, all from the one stored ledger that is returned.
+
+    The ledger keeps any further ``columns``. It is stored in order, so the journal's files are too.
+    """
+    shown = ("plugins", "previous_close", "regime_in_force", *CONSENSUS_INPUTS, *columns)
+    ledger = materialize(trade_bars(trading_days(consensus, *shown), rules))
+    totals = _with_status_before(with_totals(HISTORY, ledger))
+    totals = materialize(totals.repartitionByRange(*BAR_KEY).sortWithinPartitions(*BAR_KEY, "day"))
+    bars, events = totals.where("NOT ends_day"), project(_journal(totals, rules), "*", market_time=utc_text("bar_ts"))
+    save_tables = partial(
+        output.save_all,
+        votes=stack(cast_votes(bars, (MOMENTUM, guardian(rules))).drop("meta"), votes),
+        consensus=bars.selectExpr(*_CONSENSUS_COLUMNS),
+        decisions=decisions(bars, rules),
+        closes=bar_closes(totals),
+        status=bar_status(totals),
+    )
+    lines = events.selectExpr("symbol AS Symbol", *journal.CSV_COLUMNS, "step AS Step")
+    side_by_side(output.spark, [save_tables, partial(output.save_csv, "journal", lines)])
+    return totals
+
+
 @job
 def history_replay(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, rules: TradingRules = DEFAULT_RULES
@@ -58,30 +119,14 @@ def history_replay(
     """Run the history through regimes, experts, consensus and risk rules into the trading journal.
 
     Writes the tables ``votes``, ``consensus``, ``decisions``, ``closes`` and ``status``, the
-    ``journal`` as CSV and a ``report`` on the input rows that were dropped. Returns the journal.
+    ``journal`` as CSV in order of symbol, bar and step, and a ``report`` on the input rows that
+    were dropped. Returns the journal.
     """
     output = Output(spark, output_dir)
-    history, votes, weights = _inputs(spark, tables_dir)
-    plug_in_votes = final_votes(votes, "confianza")
-    bars = history_bars(history, *CONSENSUS_INPUTS)
-    consensus = materialize(with_consensus(bars, vote_shifts(votes, weights), weights, rules))
-    ledger = materialize(trade_bars(trading_days(consensus, "regime_in_force"), rules))
-    totals = materialize(_with_status_before(with_totals(HISTORY, ledger)))
-    events = _journal(totals, rules)
-
-    save_tables = partial(
-        output.save_all,
-        votes=stack(cast_votes(consensus, (MOMENTUM, GUARDIAN)).drop("meta"), plug_in_votes),
-        consensus=consensus.selectExpr(*_CONSENSUS_COLUMNS),
-        decisions=decisions(consensus, rules),
-        closes=bar_closes(ledger),
-        status=bar_status(totals),
-    )
-    lines = project(events, "*", market_time=utc_text("bar_ts")).selectExpr("symbol AS Symbol", *journal.CSV_COLUMNS)
-    count_rows = partial(_input_counts, history, consensus, votes, plug_in_votes)
-    *_, counts = side_by_side(spark, [save_tables, partial(output.save_csv, "journal", lines), count_rows])
+    consensus, plug_in_votes, _, counts = counted_consensus(spark, tables_dir, rules)
+    totals = publish_run(output, consensus, plug_in_votes, rules)
     output.report(**counts)
-    return events
+    return _journal(totals, rules)
 
 
 @job
@@ -122,15 +167,14 @@ def order_intents(spark: SparkSession, tables_dir: str, rules: TradingRules = DE
         buyers="collect_list(IF(pull > 0, experto_id, NULL))",
         sellers="collect_list(IF(pull < 0, experto_id, NULL))",
     )
-    threshold = number(rules.fire_threshold)
     return project(
-        pulls.where(f"abs(excitation) > {threshold}"),
+        pulls.where(f"abs(excitation) > {number(rules.fire_threshold)}"),
         *BAR_KEY,
         "regime_id",
         side=side_name("excitation"),
         excitation="excitation",
         experts="sort_array(IF(excitation > 0, buyers, sellers))",
-        quality=f"1 - {threshold} / (abs(excitation) + {threshold})",
+        quality=signal_quality("excitation", rules),
     )
 
 
@@ -247,19 +291,49 @@ def emergency_exits(
     return bar_closes(ledger)
 
 
+@job
+def consensus_rule_comparison(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, rules: TradingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Write ``comparison``: each symbol's trades, PnL and drawdown under eight ways of forming the consensus.
+
+    They differ in whether a quiet market casts a buy vote, whether noise damps every expert or
+    only momentum, and whether votes count one bar late. The votes are gathered once for all eight.
+    """
+    history, votes, weights = _inputs(spark, tables_dir)
+    shifts = vote_shifts(final_votes(votes), weights)
+    ballots = with_ballots(history_bars(history, *CONSENSUS_INPUTS), shifts, weights, lagged=True)
+    runs = []
+    for values in product(*_VARIANTS.values()):
+        setting = dict(zip(_VARIANTS, values))
+        columns = setting | consensus_values(weighted_sum(replace(rules, **setting)))
+        runs.append(f"struct({', '.join(f'{sql} AS {name}' for name, sql in columns.items())})")
+    keys = (*HISTORY.keys, *_VARIANTS)
+    consensus = ballots.selectExpr("*", f"inline(array({', '.join(runs)}))")
+    counts = {
+        "buys": f"count_if(NOT ends_day AND {fired_direction(rules)} > 0)",
+        "sells": f"count_if(NOT ends_day AND {fired_direction(rules)} < 0)",
+        "closes": "count(razon)",
+        "wins": "count_if(final_pnl > 0)",
+    }
+    days = daily_shapes(trade_bars(trading_days(consensus, *_VARIANTS), rules, keys=keys), keys, **counts)
+    sums = {name: f"sum({name})" for name in counts}
+    compared = summarize(
+        chain_days(days, keys), keys, **sums, total_pnl="double(sum(net))", max_drawdown="double(max(deepest))"
+    )
+    return Output(spark, output_dir).save("comparison", compared)
+
+
 def _inputs(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
     names = ("market_history", "expert_votes", "expert_weights")
     return side_by_side(spark, (partial(read_table, spark, tables_dir, name) for name in names))
 
 
-def _input_counts(history: DataFrame, used_bars: DataFrame, votes: DataFrame, used_votes: DataFrame) -> dict:
-    """How many input rows were used, and why the others were dropped."""
-    frames = (history, history.select(*BAR_KEY).distinct(), used_bars, votes, votes.where(IS_USABLE), used_votes)
-    rows, keys, bars, cast, usable, final = side_by_side(history.sparkSession, (frame.count for frame in frames))
-    return {
-        "bars": {"rows": rows, "superseded": rows - keys, "without_price": keys - bars, "used": bars},
-        "votes": {"rows": cast, "unusable": cast - usable, "superseded": usable - final, "used": final},
-    }
+def _counted(versions: DataFrame, **counts: str) -> tuple[DataFrame, dict]:
+    """Store rows and take aggregates of them on the way, without a pass of their own."""
+    observation = Observation()
+    stored = materialize(versions.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in counts.items())))
+    return stored, {name: observation.get.get(name) or 0 for name in counts}
 
 
 def _with_status_before(totals: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ GUARDIAN_EXPERT = "guardian_vestibular_v1"
 RSI_EXPERT = "rsi_v1"
 CHAMPION_MODEL = "pattern_v1"
 CHALLENGER_MODEL = "pattern_v2"
+OWN_MODEL = "ia_visual_alpha_v1"
 
 # Reasons for closing a cluster of orders.
 DAY_END = "FIN_DIA_EOD"
@@ -29,6 +30,12 @@ class TradingRules:
     """The absolute vote sum from which a decision fires."""
     veto_damping: float = 0.1
     """What a noisy market leaves of the votes cast before the guardian's."""
+    guardian_stable_vote: int = 1
+    """The guardian's vote in a stable market. At 1, a quiet market alone is a reason to buy."""
+    guardian_last: bool = False
+    """Whether the guardian votes after all other experts, and so damps them all, or right after momentum."""
+    vote_lag: int = 0
+    """At 1, a bar acts on the votes and the stability of the bar before."""
     conviction_floor: float = 0.2837
     """A cluster closes when the consensus in its direction falls below this."""
     profit_target: float = 236.11
@@ -40,5 +47,9 @@ class TradingRules:
     daily_loss_limit: float = -10000.0
     """No order opens while the day's closed PnL is at or below this."""
 
+    def __post_init__(self):
+        if self.vote_lag not in (0, 1):
+            raise ValueError(f"vote_lag must be 0 or 1, not {self.vote_lag}")
+
 
 DEFAULT_RULES = TradingRules()

@@ -17,10 +17,14 @@ _MERGE_EVERY = 16
 
 
 class AppendTable:
-    """Rows that are only ever added. The folder is an ordinary partitioned Parquet table."""
+    """Rows that are only ever added. The folder is an ordinary partitioned Parquet table.
 
-    def __init__(self, folder: Folder):
+    Files that are ``sorted_by`` the columns of later lookups let Parquet skip all other pages.
+    """
+
+    def __init__(self, folder: Folder, sorted_by: Sequence[str] = ()):
         self.folder = folder
+        self.sorted_by = sorted_by
         self._schema = None
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
@@ -44,7 +48,7 @@ class AppendTable:
         return self._load(self.folder.path).where(f"batch <= {batch_id}").drop("batch")
 
     def _store(self, batch_id: int, rows: DataFrame, path: str) -> None:
-        write_parquet(rows, path)
+        write_parquet(rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows, path)
 
     def _load(self, *paths: str) -> DataFrame:
         reader = self.folder.spark.read.option("basePath", self.folder.path)
@@ -73,8 +77,8 @@ class UpsertTable(AppendTable):
     logarithmic. Batch 0, usually the large backfill, is never rewritten.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str]):
-        super().__init__(folder)
+    def __init__(self, folder: Folder, keys: Sequence[str], sorted_by: Sequence[str] = ()):
+        super().__init__(folder, sorted_by)
         self.keys = list(keys)
 
     def as_of(self, batch_id: int, matching: DataFrame | None = None) -> DataFrame:
@@ -85,7 +89,7 @@ class UpsertTable(AppendTable):
         absorbed = sorted(set(live_batches(batch_id - 1)) - set(live_batches(batch_id)))
         if absorbed:
             rows = rows.unionByName(self._resolve(absorbed).join(rows, self.keys, "anti"))
-        write_parquet(rows, path)
+        super()._store(batch_id, rows, path)
 
     def _resolve(self, batches: Sequence[int], matching: DataFrame | None = None) -> DataFrame:
         def load(numbers: Sequence[int]) -> DataFrame:

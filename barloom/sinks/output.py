@@ -76,6 +76,10 @@ class Output:
     def save_csv(self, name: str, rows: DataFrame) -> None:
         self.publish(name, lambda folder: rows.write.options(**CSV_OPTIONS).csv(folder.path))
 
+    def save_json(self, name: str, rows: DataFrame) -> None:
+        options = {"timeZone": "UTC", "timestampFormat": CSV_OPTIONS["timestampFormat"], "ignoreNullFields": False}
+        self.publish(name, lambda folder: rows.write.options(**options).json(folder.path))
+
     def load(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current(name).path)
 

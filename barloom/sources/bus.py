@@ -18,6 +18,9 @@ DECISION = "brain_decision"
 STATUS = "homeostasis_status"
 RESULT = "reporte_operativa"
 
+# The topics on which a message is due with every bar.
+WATCHED_TOPICS = (MARKET, PULSE, NOISE, CONSENSUS, STATUS)
+
 # The payload fields of each topic, with their types.
 TOPIC_FIELDS = {
     MARKET: {"Timestamp": "string", **dict.fromkeys(MARKET_FIELDS, "double")},
@@ -89,12 +92,15 @@ def parse(messages: DataFrame, fields: Collection[str] = tuple(_FIELD_TYPES)) ->
     Spark's parsers stop after the first JSON value, so the payload is followed by a seal:
     finding that in second place shows that nothing else came between. The fast parser refuses
     an object that repeats a field; those few go through the slow one, which keeps the last value.
+    It reads each field on its own, so that a repeat deep inside one field costs no other.
     """
     sealed = """concat('[', payload, ',{"_seal":', string(xxhash64(payload)), '}]')"""
-    layout = ", ".join(f"`{field}` variant" for field in (*fields, "_seal"))
-    slow = f"to_variant_object(from_json({sealed}, 'array<struct<{layout}>>', {_STRICT_JSON}))"
-    body = f"coalesce(try_parse_json({sealed}), IF(json_array_length({sealed}) = 2, {slow}, NULL))"
-    parsed = computed_once(messages, body=body)
+    names = [f"`{field}`" for field in (*fields, "_seal")]
+    alone = (f"from_json(sealed, 'array<struct<{name} variant>>', {_STRICT_JSON}).{name}" for name in names)
+    zipped = f"arrays_zip({', '.join(f'coalesce({values}, array())' for values in alone)})"
+    slow = f"to_variant_object(CAST({zipped} AS array<struct<{', '.join(f'{name} variant' for name in names)}>>))"
+    body = f"coalesce(try_parse_json(sealed), IF(json_array_length(sealed) = 2, {slow}, NULL))"
+    parsed = computed_once(project(messages, "*", sealed=sealed), body=body).drop("sealed")
     is_sealed = "try_variant_get(body, '$[1]._seal', 'bigint') = xxhash64(payload)"
     return project(parsed, "*", is_readable=f"(payload RLIKE {text(_OPENS_OBJECT)} AND {is_sealed}) IS TRUE")
 
@@ -103,15 +109,18 @@ def with_fields(parsed: DataFrame, wanted: Mapping[str, Collection[str]]) -> Dat
     """Parsed messages with typed columns in place of payload and body.
 
     A column is null on topics where its field is not ``wanted``, and where the field is
-    missing, null or of another type; nothing is converted.
+    missing, null, of another type or too large for its own; nothing is converted.
     """
-    columns = {}
+    columns, finite = {}, {}
     for field in dict.fromkeys(field for fields in wanted.values() for field in fields):
         value, kind = f"variant_get(body, '$[0].{field}')", _FIELD_TYPES[field]
         is_due = f"{on_topics([topic for topic in wanted if field in wanted[topic]])} AND is_readable"
         well_typed = f"substring(schema_of_variant({value}), 1, 7) IN ({_VARIANT_TYPES[kind]})"
-        columns[column_name(field)] = f"IF({is_due} AND {well_typed}, try_cast({value} AS {kind}), NULL)"
-    return project(parsed, *(name for name in parsed.columns if name not in ("payload", "body")), **columns)
+        name = column_name(field)
+        columns[name] = f"IF({is_due} AND {well_typed}, try_cast({value} AS {kind}), NULL)"
+        finite[name] = f"IF(abs({name}) < double('Infinity'), {name}, NULL)" if kind == "double" else name
+    kept = parsed.drop("payload", "body").columns
+    return project(project(parsed, *kept, **columns), *kept, **finite)
 
 
 def payload(**fields: str) -> str:

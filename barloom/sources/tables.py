@@ -1,5 +1,6 @@
 """Read the input tables: ``<tables_dir>/<name>.parquet``, a file or a folder of files."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,13 +26,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of its files, oldest first, under its declared schema."""
+    """A table as a stream of its files, oldest first, under its declared schema, which is checked first."""
     reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     source = Folder(spark, tables_dir) / f"{name}.parquet"
     if not source.exists():
         raise FileNotFoundError(f"There is no table at {source.path}")
+    try:
+        read_table(spark, tables_dir, name)
+    except AnalysisException as error:
+        # A folder may still be waiting for its first file.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     # A stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
     return reader.parquet(source.path if source.is_directory() else f"{tables_dir}/{{{name}.parquet}}")
 

@@ -17,7 +17,8 @@ from barloom.session import materialize
 from barloom.sources import bus
 from barloom.sources.reputation import parse_files
 from barloom.sources.tables import collect_settings, read_table
-from barloom.streaming.runner import CATCH_UP, Pace, Stream, Writes
+from barloom.streaming.ordered import OrderedStream
+from barloom.streaming.runner import CATCH_UP, Pace, Writes
 from barloom.streaming.sessions import MESSAGE_KEY, SESSIONS, on
 
 MAX_SAVED_WEIGHTS = 1_000_000
@@ -101,7 +102,7 @@ def executor_stream(
     A session loads the newest reputation file with its first message and after each result;
     missing or unreadable weights are 1. Nothing fires for ten seconds after a close.
     """
-    stream = Stream(spark, tables_dir, "bus_messages", output_dir, pace)
+    stream = OrderedStream(spark, tables_dir, "bus_messages", output_dir, pace)
     states, decisions = stream.appended("states"), stream.appended("decisions")
     columns = ("market_time", "regime_id", "close_price", "vote_sum", "consenso", "blocked", "side")
 

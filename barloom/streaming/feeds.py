@@ -7,22 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.catalog import job
 from barloom.functions.clock import SECONDS_PER_DAY, TIMEFRAME_SECONDS, period_start, utc_text
 from barloom.functions.literals import text
-from barloom.operators.bars import BAR_KEY, INDICATOR_INPUTS, POLLED, POLLED_BAR_KEY, RANGE_COLUMNS, polled_bars
+from barloom.operators.bars import (
+    BAR_KEY,
+    MINUTE_POLLS,
+    POLL_COLUMNS,
+    POLLED,
+    POLLED_BAR_KEY,
+    RANGE_COLUMNS,
+    minute_polls,
+    polled_bars,
+)
 from barloom.operators.frames import FRAME_BARS, last_frames, newest_frame, published_frames
 from barloom.operators.indicators import AVERAGES, VOLUME_BARS, with_indicators
 from barloom.operators.relational import derive, newest, project, stack, summarize, top
-from barloom.operators.series import POSITION, total, window
+from barloom.operators.series import POSITION, arrivals, total, window
 from barloom.operators.smoothing import seed_column
 from barloom.session import materialize
 from barloom.sources import bus
 from barloom.sources.gateway import IS_SOUND_TICK
 from barloom.sources.schemas import INDICATORS, MARKET_FIELDS
-from barloom.streaming.runner import CATCH_UP, Pace, Stream, Writes, arrivals, unseen, with_stored
+from barloom.streaming.ordered import OrderedStream
+from barloom.streaming.runner import CATCH_UP, Pace, Stream, Writes, unseen, with_stored
 
 HISTORY_ROWS = arrivals("symbol", "row_id")
-MINUTE_POLLS = arrivals("symbol", "poll_id")
 
-_POLL_COLUMNS = ("poll_id", *INDICATOR_INPUTS)
 _MARKET_TABLE_COLUMNS = tuple(dict.fromkeys([*INDICATORS, *AVERAGES]))
 # A bar made of ticks keeps its first and last tick, so that any two parts of it can be merged.
 _TICK_BAR = {
@@ -35,15 +43,11 @@ _TICK_BAR = {
 }
 
 
-def minute_polls(polls: DataFrame) -> DataFrame:
-    return project(polls.where("timeframe = 'M1'"), "symbol", *_POLL_COLUMNS, bar_ts="timestamp_seconds(epoch_s)")
-
-
 def publish_bars(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The live feed's rows for the new ones among ``MINUTE_POLLS``, and the polls to remember."""
-    versions = newest(polls, BAR_KEY, "poll_id", _POLL_COLUMNS)
+    versions = newest(polls, BAR_KEY, "poll_id", POLL_COLUMNS)
     frame = top(versions, ["symbol"], "bar_ts DESC", FRAME_BARS).drop("place")
-    last_poll = newest(polls, ["symbol"], "poll_id", ("bar_ts", *_POLL_COLUMNS))
+    last_poll = newest(polls, ["symbol"], "poll_id", ("bar_ts", *POLL_COLUMNS))
     return published_frames(MINUTE_POLLS, polls, wanted="is_new"), stack(frame, last_poll).distinct()
 
 
@@ -55,7 +59,7 @@ def history_feed_stream(
 
     Late, repeated and incomplete rows are passed on as they are, for the other processes to deal with.
     """
-    stream = Stream(spark, tables_dir, "market_history", output_dir, pace)
+    stream = OrderedStream(spark, tables_dir, "market_history", output_dir, pace)
     messages = stream.appended("messages")
     values = {field: bus.column_name(field) for field in MARKET_FIELDS}
 
@@ -76,7 +80,7 @@ def live_feed_stream(
 
     Late and revised bars shape later rows but are never published themselves.
     """
-    stream = Stream(spark, tables_dir, "bars", output_dir, pace)
+    stream = OrderedStream(spark, tables_dir, "bars", output_dir, pace)
     messages = stream.appended("messages")
 
     def step(polls: DataFrame, _: int) -> tuple[Writes, DataFrame]:
@@ -102,7 +106,7 @@ def htf_context_upsert(
         return {frames: frame, context: current}
 
     polls = stream.rows.where("timeframe = 'M15'")
-    stream.run(project(polls, *POLLED.keys, *_POLL_COLUMNS, bar_ts="timestamp_seconds(epoch_s)"), step)
+    stream.run(project(polls, *POLLED.keys, *POLL_COLUMNS, bar_ts="timestamp_seconds(epoch_s)"), step)
     return context.read()
 
 
@@ -116,16 +120,17 @@ def indicator_upsert_stream(
     an earlier bar stand in for all the history before that.
     """
     stream = Stream(spark, tables_dir, "bars", output_dir, pace)
-    market, calendar = stream.upserted("market", POLLED_BAR_KEY), stream.upserted("calendar", POLLED.slice_keys)
+    market = stream.upserted("market", POLLED_BAR_KEY, sorted_by=POLLED_BAR_KEY)
+    calendar = stream.upserted("calendar", POLLED.slice_keys)
 
     def step(polls: DataFrame, batch_id: int) -> Writes:
-        bars = materialize(project(polled_bars(polls, *_POLL_COLUMNS), "*", is_affected="true"))
+        bars = materialize(project(polled_bars(polls, *POLL_COLUMNS), "*", is_affected="true"))
         if batch_id:
             stored, days = (table.as_of(batch_id - 1, bars.select(*POLLED.keys)) for table in (market, calendar))
             bars = materialize(_from_first_change(bars, stored, days))
         repaired = with_indicators(bars, _MARKET_TABLE_COLUMNS).where("is_affected")
         return {
-            market: repaired.selectExpr(*POLLED_BAR_KEY, "day", *_POLL_COLUMNS, *_MARKET_TABLE_COLUMNS),
+            market: repaired.selectExpr(*POLLED_BAR_KEY, "day", *POLL_COLUMNS, *_MARKET_TABLE_COLUMNS),
             calendar: summarize(bars, POLLED.slice_keys, bars="count(*)"),
         }
 
@@ -142,8 +147,8 @@ def tick_bars_stream(
     Ticks with a missing, zero or crossed price go to ``quarantine``.
     """
     stream = Stream(spark, tables_dir, "ticks", output_dir, pace)
-    bars = stream.upserted("bars", POLLED_BAR_KEY)
-    counted, quarantine = stream.appended("counted"), stream.appended("quarantine")
+    bars = stream.upserted("bars", POLLED_BAR_KEY, sorted_by=["bar_ts"])
+    counted, quarantine = stream.appended("counted", sorted_by=["tick_id"]), stream.appended("quarantine")
     timeframes = f"map({', '.join(f'{text(name)}, {seconds}' for name, seconds in TIMEFRAME_SECONDS.items())})"
 
     def step(batch: DataFrame, batch_id: int) -> Writes:
@@ -201,17 +206,28 @@ def _from_first_change(arrived: DataFrame, stored: DataFrame, calendar: DataFram
         restart=f"bigint(unix_date(coalesce(first_day, changed_day))) * {SECONDS_PER_DAY}",
     )
     restarts = materialize(restarts)
-    earliest = restarts.selectExpr("coalesce(min(restart), 0)").first()[0]
 
-    recent = stored.where(f"bar_ts >= timestamp_seconds({earliest})")
+    recent = stored.where(_from_restarts(restarts))
     versions = stack(recent, arrived).join(restarts, keys).where("unix_seconds(bar_ts) >= restart")
-    columns = ("day", *_POLL_COLUMNS, *AVERAGES, "changed_ts", "skipped")
+    columns = ("day", *POLL_COLUMNS, *AVERAGES, "changed_ts", "skipped")
     return project(
         POLLED.scan(materialize(newest(versions, POLLED_BAR_KEY, "poll_id", columns)), place=POSITION),
         *POLLED_BAR_KEY,
         "day",
-        *_POLL_COLUMNS,
+        *POLL_COLUMNS,
         is_affected="bar_ts >= changed_ts",
         position="skipped + place",
         **{seed_column(name): f"IF(place = 0 AND skipped > 0, {name}, NULL)" for name in AVERAGES},
     )
+
+
+def _from_restarts(restarts: DataFrame) -> str:
+    """At most 65 constant bounds for Parquet to skip by, so that one late series does not make all read far back."""
+    restarts = restarts.withColumn("newest", restarts.selectExpr("max(restart)").scalar())
+    aged = project(restarts, "*", age="floor(log2(newest - restart + 1))")
+    groups = summarize(aged, ["age"], since="min(restart)", low="min(symbol)", high="max(symbol)").collect()
+    bounds = (
+        f"bar_ts >= timestamp_seconds({group.since}) AND symbol BETWEEN {text(group.low)} AND {text(group.high)}"
+        for group in groups
+    )
+    return " OR ".join(["false", *bounds])

@@ -12,6 +12,7 @@ from barloom.plans.learning import MODEL_VOTE, direction_model
 from barloom.rules import CHAMPION_MODEL, GUARDIAN_EXPERT, MOMENTUM_EXPERT
 from barloom.sources import bus
 from barloom.sources.schemas import MARKET_FIELDS, PROBABILITIES
+from barloom.streaming.ordered import OrderedStream
 from barloom.streaming.runner import CATCH_UP, Pace, Stream, Writes, unseen
 from barloom.streaming.sessions import MESSAGE_KEY, SESSIONS, last_per_topic, on, only_on, subscribe
 
@@ -45,7 +46,7 @@ def noise_gate_stream(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Test each market message against the noise tolerance of the regime last announced in its session."""
-    stream = Stream(spark, tables_dir, "bus_messages", output_dir, pace)
+    stream = OrderedStream(spark, tables_dir, "bus_messages", output_dir, pace)
     messages = stream.appended("messages")
     columns = ("market_time", "regime_id", "noise_level", "is_stable", "action_potential")
 
@@ -69,7 +70,7 @@ def momentum_vote_stream(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Vote on each market message from trend strength, RSI and the move since the session's previous one."""
-    stream = Stream(spark, tables_dir, "bus_messages", output_dir, pace)
+    stream = OrderedStream(spark, tables_dir, "bus_messages", output_dir, pace)
     messages = stream.appended("messages")
     price = "coalesce(close_price, 0D)"
 
@@ -95,7 +96,7 @@ def model_vote_stream(
 
     The model is the one saved in ``model_dir``; without that, one is fitted on the first start.
     """
-    stream = Stream(spark, tables_dir, "bus_messages", output_dir, pace)
+    stream = OrderedStream(spark, tables_dir, "bus_messages", output_dir, pace)
     model, window = direction_model(spark, tables_dir, stream.output, model_dir), ZSCORE_SAMPLES.window
     messages = stream.appended("messages")
 
@@ -115,7 +116,7 @@ def model_vote_stream(
 
 def _answer_each(stream: Stream, answers: DataFrame, topic: str, columns: tuple[str, ...]) -> DataFrame:
     """Publish answers that depend on nothing but their own message, each once."""
-    messages = stream.appended("messages")
+    messages = stream.appended("messages", sorted_by=["msg_id"])
 
     def step(batch: DataFrame, batch_id: int) -> Writes:
         return {messages: bus.replies(unseen(batch, batch_id, "msg_id", messages), topic, columns)}

@@ -2,11 +2,14 @@
 
 Both are state machines, and nothing bounds the messages of a session or of its days. But
 some messages leave no order open, whatever came before. The first such message in each
-slice starts a *stretch* that can be folded without knowing the past.
+slice starts a *stretch* that can be folded without knowing the past. A session may have no such
+messages at all, so a long stretch is folded in pieces.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +22,7 @@ from barloom.operators.account import (
     IS_CLOSE,
     NO_SAVED_STATE,
     PNL_AFTER_STATUS,
+    Account,
     Cluster,
     run_account,
     saved_state,
@@ -26,12 +30,14 @@ from barloom.operators.account import (
     with_totals,
 )
 from barloom.operators.groups import FOLD_STATE, fold_rows
+from barloom.operators.pieces import PIECE, fold_in_pieces
 from barloom.operators.relational import derive, project, summarize
-from barloom.operators.series import Running, Series, greatest, latest, least, total
+from barloom.operators.series import Running, Series, greatest, latest, least, total, window
 from barloom.rules import CHAMPION_MODEL, DEFAULT_RULES, TradingRules
 from barloom.session import materialize
 from barloom.sources import bus
-from barloom.streaming.runner import CATCH_UP, Pace, Stream, Writes
+from barloom.streaming.ordered import OrderedStream
+from barloom.streaming.runner import CATCH_UP, Pace, Writes
 from barloom.streaming.sessions import MESSAGE_KEY, SESSIONS, on, only_on, subscribe
 
 # The model's confidence below which a winning cluster is closed, and below which any cluster is.
@@ -43,6 +49,8 @@ GAVE_UP = "EUTANASIA"
 CHANGED_SIDES = "REVERSION"
 PROTECTED_PROFIT = "PROTECCION"
 
+# A PnL bound from sums must lie this far below 0 to be trusted.
+_ROUNDING_MARGIN = 1e-3
 _PRICE = "coalesce(close_price, price_at_entry, 0D)"
 # Several decisions, as the arguments of Cluster.add_several.
 _NEW_ORDERS = {
@@ -63,6 +71,22 @@ class ConfidenceExit(Cluster):
         self.add_several(*new_orders)
         return answer
 
+    def glides(self, gives_up: bool, low: float, high: float, best_long: float, best_short: float, *new_orders) -> bool:
+        """Pass over quotes that surely close nothing, and add their orders.
+
+        The ``best`` are the highest PnL of those orders alone at any quote that would close a winning cluster.
+        """
+        held = max(self.pnl(low), self.pnl(high)) if self.orders else 0.0
+        best = best_long if (self.first_direction if self.orders else new_orders[1]) > 0 else best_short
+        if gives_up or held + best > -_ROUNDING_MARGIN * bool(held or best):
+            return False
+        self.add_several(*new_orders)
+        return True
+
+    def identity(self) -> int:
+        """Every decision adds an order, so their number tells where the cluster began."""
+        return self.orders
+
     def _review(self, price: float, vote: int, confidence: float) -> tuple:
         """The orders' PnL, the reason to close them, if any, and the number left."""
         pnl, reason = self.pnl(price), None
@@ -89,7 +113,7 @@ def risk_manager_stream(
 
     A day begins when a market message's date sorts after the previous one's.
     """
-    stream = Stream(spark, tables_dir, "bus_messages", output_dir, pace)
+    stream = OrderedStream(spark, tables_dir, "bus_messages", output_dir, pace)
     results, status = stream.appended("results"), stream.appended("status")
     close_columns = ("market_time", "opened_msg_id", *CLOSE_COLUMNS)
     status_columns = ("market_time", "open_orders", "floating_pnl", "daily_pnl", "total_pnl")
@@ -129,21 +153,13 @@ def confidence_exit_stream(
 
     Gives one row per quote that finds orders open. There is no order limit and no day end.
     """
-    stream = Stream(spark, tables_dir, "bus_messages", output_dir, pace)
+    stream = OrderedStream(spark, tables_dir, "bus_messages", output_dir, pace)
     status = stream.appended("status")
     columns = ("floating_pnl", "razon", "open_orders", "realized_pnl")
     closed_pnl = f"IF({IS_CLOSE}, floating_pnl, NULL)"
 
     def step(rows: DataFrame, _: int) -> tuple[Writes, DataFrame]:
-        ledger = fold_rows(
-            _quotes_with_orders(rows),
-            ("session_id", "stretch"),
-            "msg_id",
-            ConfidenceExit,
-            (on(bus.MARKET), "price", "vote", "confidence", *_NEW_ORDERS),
-            "floating_pnl double, razon string, open_orders int",
-        )
-        ledger = materialize(ledger)
+        ledger = materialize(_confidence_ledger(_quotes_with_orders(rows)))
         totals = SESSIONS.scan(ledger, realized=total(exact(f"coalesce(realized_earlier, {closed_pnl})")))
         reports = project(totals.where("floating_pnl IS NOT NULL"), "*", realized_pnl="double(realized)")
         shown = {"floating_pnl": in_cents("floating_pnl"), "daily_pnl": in_cents("realized")}
@@ -202,6 +218,39 @@ def _quotes_with_orders(rows: DataFrame) -> DataFrame:
     ).selectExpr(*SESSIONS.slice_keys, "stretch", "head.*", "tail", *_NEW_ORDERS)
 
 
+def _confidence_ledger(quotes: DataFrame) -> DataFrame:
+    keys, is_quote = ("session_id", "stretch"), on(bus.MARKET)
+    before = f"OVER ({window([*keys, 'piece'], 'msg_id')} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    own_pnl = f"coalesce(price * sum(net_units) {before} - sum(outlay) {before}, 0D)"
+    quotes = materialize(project(project(quotes, "*", piece=PIECE), "*", own_pnl=own_pnl))
+
+    def best(direction: int) -> str:
+        would_close = f"sign(vote) != {direction} OR confidence < {number(PROTECT_BELOW)}"
+        return f"max(own_pnl) FILTER (WHERE {is_quote} AND ({would_close}))"
+
+    def fold(rows: DataFrame, piece_keys: Sequence[str]) -> DataFrame:
+        inputs = (is_quote, "price", "vote", "confidence", *_NEW_ORDERS)
+        answer = "floating_pnl double, razon string, open_orders int"
+        return fold_rows(rows, piece_keys, "msg_id", ConfidenceExit, inputs, answer)
+
+    summary = {
+        "gives_up": f"any({is_quote} AND confidence < {number(GIVE_UP_BELOW)})",
+        **_extremes(price=only_on(bus.MARKET, "price")),
+        "best_long": best(1),
+        "best_short": best(-1),
+        "new_orders": "sum(new_orders)",
+        "first_direction": "coalesce(min_by(first_direction, msg_id) FILTER (WHERE new_orders > 0), 0)",
+        "first_price": "coalesce(min_by(first_price, msg_id) FILTER (WHERE new_orders > 0), 0D)",
+        "net_units": "sum(net_units)",
+        "outlay": "sum(outlay)",
+    }
+    return fold_in_pieces(quotes, keys, "msg_id", fold, ConfidenceExit, summary)
+
+
+def _extremes(**values: str) -> dict[str, str]:
+    return {f"{extreme}_{name}": f"{extreme}({value})" for name, value in values.items() for extreme in ("min", "max")}
+
+
 def _unlimited_ledger(rows: DataFrame, rules: TradingRules) -> DataFrame:
     """The ledger without the daily loss limit, the only rule that would tie one stretch to the next."""
     consensus = only_on(bus.CONSENSUS, "coalesce(consenso_actual, 0D)")
@@ -214,16 +263,17 @@ def _unlimited_ledger(rows: DataFrame, rules: TradingRules) -> DataFrame:
     dated = project(dated, "*", starts_day="int((market_date > date_before) IS TRUE)")
     is_empty = "ordered_at IS NULL OR ordered_at < doubted_at"
     days = SESSIONS.scan(dated, day=total("starts_day"), stretch=_stretch(is_empty)).fillna(-1, "stretch")
-    return run_account(
-        with_day_ends(days.drop("doubted_at", "ordered_at"), "day", "day - starts_day"),
-        ("session_id", "day", "stretch"),
-        replace(rules, daily_loss_limit=-math.inf),
-        at="msg_id",
-        price=_PRICE,
-        is_quote=on(bus.MARKET),
-        consensus=consensus,
-        direction=f"IF(price_at_entry IS NULL, 0, {side_direction('action')})",
-    )
+    days = with_day_ends(project(days.drop("doubted_at", "ordered_at"), "*", piece=PIECE), "day", "day - starts_day")
+    rules = replace(rules, daily_loss_limit=-math.inf)
+    direction = f"IF(price_at_entry IS NULL, 0, {side_direction('action')})"
+    inputs = {"price": _PRICE, "is_quote": on(bus.MARKET), "consensus": consensus, "direction": direction}
+    summary = {
+        "ends_day": "any(ends_day)",
+        "orders": f"count_if({direction} != 0)",
+        **_extremes(price=only_on(bus.MARKET, _PRICE), consensus=consensus),
+    }
+    fold, keys = partial(run_account, rules=rules, at="msg_id", **inputs), ("session_id", "day", "stretch")
+    return fold_in_pieces(materialize(days), keys, "msg_id", fold, Account, summary, settings=(rules,))
 
 
 def _within_loss_limit(ledger: DataFrame, rules: TradingRules) -> DataFrame:

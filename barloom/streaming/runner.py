@@ -16,7 +16,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.relational import project, stack, summarize
-from barloom.operators.series import Series
 from barloom.session import materialize, side_by_side
 from barloom.sinks.folders import Folder
 from barloom.sinks.increments import AppendTable, UpsertTable
@@ -31,9 +30,11 @@ class Pace:
     """How a stream takes its input."""
 
     files_per_batch: int | None = None
-    """At most this many files per micro-batch; by default all that are waiting."""
+    """At most this many files, or as many rows as they hold, per micro-batch; by default all that are waiting."""
     poll_seconds: int | None = None
     """Keep running and look for new files this often; by default stop when none is left."""
+    set_aside_late: bool = False
+    """Let an ordered stream go on without rows that come after their successors were answered."""
 
     @property
     def trigger(self) -> dict:
@@ -43,11 +44,6 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def arrivals(key: str, arrival_id: str) -> Series:
-    """The series in which ``Stream.run_in_order`` hands over its rows."""
-    return Series((key,), arrival_id, "slice")
-
-
 class Stream:
     """An input table, read as a stream into the tables of an output folder."""
 
@@ -64,86 +60,61 @@ class Stream:
             raise FileExistsError(f"{folder.path} exists but {self.progress.path} does not; use a new output folder")
         return folder
 
-    def appended(self, name: str) -> AppendTable:
-        return AppendTable(self.table_folder(name))
+    def appended(self, name: str, sorted_by: Sequence[str] = ()) -> AppendTable:
+        return AppendTable(self.table_folder(name), sorted_by)
 
-    def upserted(self, name: str, keys: Sequence[str]) -> UpsertTable:
-        return UpsertTable(self.table_folder(name), keys)
+    def upserted(self, name: str, keys: Sequence[str], sorted_by: Sequence[str] = ()) -> UpsertTable:
+        return UpsertTable(self.table_folder(name), keys, sorted_by)
 
     def run(self, rows: DataFrame, step: Callable[[DataFrame, int], Writes]) -> None:
         """Start or resume: give ``step`` each micro-batch of ``rows`` and store what it returns."""
+        self._listen(rows, lambda batch, batch_id: self._store(batch_id, step(batch, batch_id)))
 
-        def commit(batch: DataFrame, batch_id: int) -> None:
-            writes = step(batch, batch_id)
-            side_by_side(batch.sparkSession, (partial(table.write, batch_id, new) for table, new in writes.items()))
-
-        writer = rows.writeStream.foreachBatch(commit).trigger(**self.pace.trigger)
+    def _listen(self, rows: DataFrame, take: Callable[[DataFrame, int], None]) -> None:
+        writer = rows.writeStream.foreachBatch(take).trigger(**self.pace.trigger)
         writer.option("checkpointLocation", self.progress.path).start().awaitTermination()
 
-    def run_in_order(
-        self,
-        rows: DataFrame,
-        series: Series,
-        step: Callable[[DataFrame, int], tuple[Writes, DataFrame]],
-        unique_ids: bool = False,
-    ) -> None:
-        """Like ``run``, for logic that depends on the order of arrival within each key.
-
-        ``step`` also returns the rows to remember, among them one with each key's highest id.
-        It gets them back with that key's next rows, which are distinct and have ``is_new`` set.
-        Within a batch rows may come in any order. A row whose key has already passed its id
-        is a repeat or has been overtaken; it is set aside in the table ``passed``. A source
-        with ``unique_ids`` is spared the search for repeats.
-        """
-        memory, passed = self.upserted("memory", series.keys), self.appended("passed")
-        keys = list(series.keys)
-
-        def resume(batch: DataFrame, batch_id: int) -> Writes:
-            set_aside, remembered = {}, []
-            if batch_id:
-                batch = materialize(batch)
-                earlier = materialize(memory.as_of(batch_id - 1, batch.select(*keys)))
-                marked = batch.join(summarize(earlier, keys, reached=f"max({series.order})"), keys, "left")
-                set_aside[passed] = marked.where(f"{series.order} <= reached")
-                batch = marked.where(f"reached IS NULL OR {series.order} > reached").drop("reached")
-                remembered.append(project(earlier, "*", is_new="false"))
-            fresh = project(batch if unique_ids else batch.distinct(), "*", is_new="true")
-            writes, to_remember = step(series.sliced_evenly(stack(fresh, *remembered)), batch_id)
-            return writes | set_aside | {memory: to_remember.drop("is_new", series.slice)}
-
-        self.run(rows, resume)
+    def _store(self, batch_id: int, writes: Writes) -> None:
+        side_by_side(self.output.spark, (partial(table.write, batch_id, new) for table, new in writes.items()))
 
 
 def unseen(batch: DataFrame, batch_id: int, arrival_id: str, *stored: AppendTable) -> DataFrame:
     """The distinct rows of a batch whose id no earlier batch has put into one of the ``stored`` tables.
 
-    Ids grow with arrival, so looking only within the batch's range skips nearly all stored data.
+    Ids grow with arrival, so looking only near those of the batch skips nearly all stored data.
     """
     rows = batch.distinct()
     if batch_id == 0:
         return rows
     rows = materialize(rows)
     seen = stack(*(table.as_of(batch_id - 1).select(arrival_id) for table in stored))
-    return rows.join(seen.where(_within_range_of(rows, arrival_id)), arrival_id, "anti")
+    return rows.join(seen.where(near_values_of(rows, arrival_id)), arrival_id, "anti")
 
 
 def with_stored(changes: DataFrame, batch_id: int, table: UpsertTable, ordered_key: str | None = None) -> DataFrame:
     """The changes together with the table's present rows for the same keys, ready to be merged.
 
-    Naming a key that grows over time as ``ordered_key`` lets the lookup skip old data.
+    Naming the key by which the table is sorted as ``ordered_key`` lets the lookup skip the rest.
     """
     if batch_id == 0:
         return changes
     changes = materialize(changes)
     stored = table.as_of(batch_id - 1, changes.select(*table.keys))
     if ordered_key:
-        stored = stored.where(_within_range_of(changes, ordered_key))
+        stored = stored.where(near_values_of(changes, ordered_key))
     return changes.unionByName(stored.select(*changes.columns))
 
 
-def _within_range_of(rows: DataFrame, column: str) -> str:
-    """A predicate with constant bounds, which Parquet can test against its statistics."""
+def near_values_of(rows: DataFrame, column: str) -> str:
+    """A predicate of at most 65 constant ranges that hold the column's values, for Parquet to test on its statistics.
+
+    Values share a range if their distance from the newest has the same power of two, so one late
+    row adds a narrow range of its own instead of widening that of the others.
+    """
     kind = rows.schema[column].dataType.simpleString()
     as_number, as_value = ("unix_micros", "timestamp_micros") if kind == "timestamp" else ("bigint", "bigint")
-    low, high = rows.selectExpr(f"{as_number}(min({column}))", f"{as_number}(max({column}))").first()
-    return "false" if low is None else f"{column} BETWEEN {as_value}({low}) AND {as_value}({high})"
+    values = project(rows, value=f"{as_number}({column})")
+    values = values.withColumn("newest", values.selectExpr("max(value)").scalar())
+    aged = project(values, "value", age="floor(log2(double(newest) - value + 1))")
+    ranges = summarize(aged, ["age"], low="min(value)", high="max(value)").collect()
+    return " OR ".join(["false", *(f"{column} BETWEEN {as_value}({r.low}) AND {as_value}({r.high})" for r in ranges)])

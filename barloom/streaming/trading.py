@@ -14,16 +14,18 @@ from barloom.operators.account import (
     trading_days,
     with_totals,
 )
-from barloom.operators.bars import BAR_KEY, HISTORY
+from barloom.operators.bars import BAR_KEY, HISTORY, MINUTE_POLLS, minute_polls
 from barloom.operators.consensus import CONSENSUS_INPUTS, STANDING_SUMS, decisions, vote_shifts, with_consensus
 from barloom.operators.groups import FOLD_STATE
 from barloom.operators.relational import derive, project, stack, summarize
 from barloom.operators.series import greatest
+from barloom.operators.votes import final_votes
 from barloom.rules import DEFAULT_RULES, TradingRules
 from barloom.session import materialize
 from barloom.sinks.output import Output
 from barloom.sources.tables import read_table
-from barloom.streaming.feeds import HISTORY_ROWS, MINUTE_POLLS, minute_polls, publish_bars
+from barloom.streaming.feeds import HISTORY_ROWS, publish_bars
+from barloom.streaming.ordered import OrderedStream
 from barloom.streaming.runner import CATCH_UP, Pace, Stream, Writes
 
 
@@ -35,6 +37,8 @@ class Desk:
     """
 
     def __init__(self, stream: Stream, weights: DataFrame, shifts: DataFrame | None, rules: TradingRules):
+        if rules.vote_lag:
+            raise ValueError("A stream acts on each bar's own votes; vote_lag is for the batch jobs")
         self.weights, self.shifts, self.rules = weights, shifts, rules
         self.decisions, self.closes, self.status = map(stream.appended, ("decisions", "closes", "status"))
         self.accounts, self.standing = (stream.upserted(name, HISTORY.keys) for name in ("accounts", "standing"))
@@ -91,8 +95,8 @@ def history_replay_stream(
     close is ever taken back. The other rows are counted per symbol and batch in ``ignored``.
     """
     votes, weights = (read_table(spark, tables_dir, name) for name in ("expert_votes", "expert_weights"))
-    stream = Stream(spark, tables_dir, "market_history", output_dir, pace)
-    shifts = Output(spark).save("shifts", vote_shifts(votes, weights).sortWithinPartitions("bar_ts"))
+    stream = OrderedStream(spark, tables_dir, "market_history", output_dir, pace)
+    shifts = Output(spark).save("shifts", vote_shifts(final_votes(votes), weights).sortWithinPartitions("bar_ts"))
     desk, ignored = Desk(stream, weights, shifts, rules), stream.appended("ignored")
 
     def step(rows: DataFrame, batch_id: int) -> tuple[Writes, DataFrame]:
@@ -127,7 +131,7 @@ def live_trading_run(
     Live bars carry no regime probabilities, so the regime is always 0, and only the momentum
     expert and the guardian vote.
     """
-    stream = Stream(spark, tables_dir, "bars", output_dir, pace)
+    stream = OrderedStream(spark, tables_dir, "bars", output_dir, pace)
     desk = Desk(stream, read_table(spark, tables_dir, "expert_weights"), None, rules)
 
     def step(polls: DataFrame, batch_id: int) -> tuple[Writes, DataFrame]:

@@ -65,6 +65,8 @@ def default_sizes(spark):
 @pytest.fixture(scope="session")
 def sample_tables():
     """Opens a folder of sample tables by name."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return lambda name: Tables(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -74,6 +76,6 @@ def made_up_tables(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tables(request, sample_tables):
+def tables(request):
     name = request.config.getoption("--tables")
-    return sample_tables(name) if name else request.getfixturevalue("made_up_tables")
+    return request.getfixturevalue("sample_tables")(name) if name else request.getfixturevalue("made_up_tables")

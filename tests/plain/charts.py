@@ -63,10 +63,10 @@ def sharp_moves(bars: list[dict], units: list[float | None]) -> dict[int, int]:
     return {end: direction for end, direction in moves.items() if moves.get(end - 1) != direction}
 
 
-def zones(bars: list[dict], memory: int) -> Iterator[dict]:
+def zones(bars: list[dict]) -> Iterator[dict]:
     units = [unit(bars, index) if index >= 13 else None for index in range(len(bars))]
     for end, direction in sharp_moves(bars, units).items():
-        origin, later = bars[end - 5], bars[end + 1 : end + 1 + memory]
+        origin, later = bars[end - 5], bars[end + 1 :]
         returns = (
             wait
             for wait, bar in enumerate(later, start=1)
@@ -80,8 +80,8 @@ def zones(bars: list[dict], memory: int) -> Iterator[dict]:
             "zone_low": origin["low_price"],
             "zone_high": origin["high_price"],
             "strength": abs(bars[end]["close_price"] - origin["close_price"]) / units[end - 5],
-            "alert_ts": wait and bars[end + wait]["bar_ts"],
-            "bars_to_alert": wait,
+            "return_ts": wait and bars[end + wait]["bar_ts"],
+            "bars_to_return": wait,
         }
 
 
@@ -97,7 +97,7 @@ def trade_plans(bars: list[dict]) -> Iterator[tuple[int, int, float | None, floa
     obstacles = {side: {end: bars[end - 5]["close_price"] for end in moves if moves[end] == -side} for side in (1, -1)}
 
     def latest(levels: dict[int, float], now: int) -> float | None:
-        return next((levels[index] for index in range(now, now - 241, -1) if index in levels), None)
+        return next((levels[index] for index in range(now, -1, -1) if index in levels), None)
 
     for now, bar in enumerate(bars):
         if abs(bar["vote_sum"]) >= 0.75:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.sinks.output import Output
 from barloom.sources.schemas import TABLES
+from barloom.streaming.runner import Pace
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -98,6 +99,19 @@ def run_in_installments(
     return result
 
 
+def run_on_shuffled_files(
+    spark: SparkSession, job: Callable, tables: Tables, streamed: str, folder: Path, **settings
+) -> DataFrame:
+    """Deal a table's rows at random over three files, and run the streaming job on a file's worth at a time."""
+    rows = tables.rows(streamed)
+    np.random.default_rng(6).shuffle(rows)
+    source = tables.without(streamed, folder / "input").folder / f"{streamed}.parquet"
+    source.mkdir()
+    for part in range(3):
+        write_rows(source / f"part-{part}.parquet", streamed, rows[part::3])
+    return job(spark, str(source.parent), str(folder / "output"), Pace(files_per_batch=1), **settings)
+
+
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 

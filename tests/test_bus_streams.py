@@ -2,16 +2,17 @@
 
 import csv
 import json
+from datetime import timedelta
 
 import pytest
 
 from barloom.sinks.folders import Folder
 from barloom.sinks.increments import CsvAppendTable
 from barloom.sources import bus
-from barloom.streaming import deciding, perception, records, records_sql, risk
+from barloom.streaming import deciding, perception, records, records_sql, risk, safety
 from tests.made_up import START
 from tests.plain import bus as plain
-from tests.support import appended, assert_same, grouped, pick, run_in_installments
+from tests.support import Tables, appended, assert_same, grouped, pick, run_in_installments
 
 KEY = ["msg_id"]
 
@@ -161,3 +162,54 @@ def test_stale_messages_are_counted_and_set_aside(spark, tables, run, tmp_path):
     clean, stale = (appended(spark, tmp_path, name) for name in ("clean", "stale"))
     assert len(stale) == sum(row["stale"] for row in expected)
     assert_same(clean + [pick(row, *clean[0]) for row in stale], tables.in_arrival_order("bus_messages"), KEY)
+
+
+def test_decisions_pause_while_a_watched_topic_is_silent(spark, tables, run, tmp_path):
+    expected, payloads = [], {}
+    for messages in grouped(tables.in_arrival_order("bus_messages"), "session_id").values():
+        heard = {}
+        for message in messages:
+            now, side = message["received_at"], (plain.fields_of(message) or {}).get("action")
+            if message["topic"] in bus.WATCHED_TOPICS:
+                heard[message["topic"]] = max(heard.get(message["topic"], now), now)
+            elif message["topic"] == bus.DECISION and side in ("BUY", "SELL"):
+                ages = {topic: (now - then).total_seconds() for topic, then in heard.items()}
+                silent = sorted(topic for topic, age in ages.items() if age > 150)
+                verdict = {"side": side, "silent_topics": silent, "max_age_s": max(ages.values(), default=None)}
+                expected.append(pick(message, "msg_id", "session_id") | verdict | {"paused": bool(silent)})
+                payloads[message["msg_id"]] = message["payload"]
+    assert_same(run(safety.silence_veto_stream), expected, KEY)
+    for table, is_paused in (("decisions", False), ("paused", True)):
+        sent = {row["msg_id"]: payloads[row["msg_id"]] for row in expected if row["paused"] == is_paused}
+        assert sent and sent == {row["msg_id"]: row["payload"] for row in appended(spark, tmp_path, table)}
+
+
+def test_silence_worked_by_hand(spark, tmp_path):
+    script = [(0, bus.DECISION), (0, bus.PULSE), (150, bus.DECISION), (150.5, bus.DECISION), (160, bus.PULSE)]
+    script += [(20, bus.PULSE), (159, bus.DECISION)]
+    messages = [
+        {"msg_id": msg_id, "session_id": 1, "symbol": "A", "received_at": START + timedelta(seconds=seconds)}
+        | {"topic": topic, "payload": '{"action": "BUY"}' if topic == bus.DECISION else None}
+        for msg_id, (seconds, topic) in enumerate(script)
+    ]
+    verdicts = safety.silence_veto_stream(spark, Tables.create(tmp_path, bus_messages=messages).path)
+    assert verdicts.orderBy("msg_id").select("silent_topics", "max_age_s").collect() == [
+        ([], None),
+        ([], 150),
+        ([bus.PULSE], 150.5),
+        ([], -1),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("payload", "expected"),
+    [
+        ('{"voto":1,"experto_id":"a","meta":{"x":{"k":1,"k":2}}}', (True, "a", 1, None, None)),
+        ('{"meta":[{"k":1,"k":2}],"voto":0,"voto":-1}', (True, None, -1, None, None)),
+        ('{"voto":1,"confianza":1e400}', (True, None, 1, None, None)),
+        ('{"voto":1,"voto":1}, {}', (False, None, None, None, None)),
+    ],
+)
+def test_an_unusable_field_costs_no_other(spark, payload, expected):
+    message = spark.createDataFrame([(bus.VOTE, payload)], "topic string, payload string")
+    assert tuple(bus.decode(message, {bus.VOTE: ("experto_id", "voto", "confianza", "meta")}).first())[1:] == expected

@@ -86,6 +86,8 @@ def test_model_beats_the_class_shares_on_the_latest_samples(spark, long_history,
         stalled = [epoch - np.argmin(losses[: epoch + 1]) >= 3 for epoch in range(len(losses))]
         assert not any(stalled[:-1]) and (stalled[-1] or len(losses) == 15)
         assert losses[-1] == pytest.approx(loss)
+    else:
+        assert report["iterations"] > 0
 
 
 def test_regime_classifier_beats_the_commonest_regime(spark, long_history, tmp_path):
@@ -117,7 +119,7 @@ def test_live_bars_get_the_regime_that_their_indicators_stood_for_in_the_history
 
 def test_a_reloaded_model_gives_the_same_probabilities_even_for_a_class_it_never_saw(spark, tmp_path):
     samples = spark.range(200).selectExpr("id", "id % 2 AS label", "array(float(id % 2 + sin(id)), 1F) AS inputs")
-    fitted, output = Classifier(fit_logistic(samples, 2, 3), {"width": 2}), Output(spark, str(tmp_path))
+    fitted, output = Classifier(fit_logistic(samples, 2, 3)[0], {"width": 2}), Output(spark, str(tmp_path))
     fitted.save(output)
     scores = records(fitted.score(samples))
     assert all(0 < row["probabilities"][2] < 0.1 for row in scores)
@@ -193,13 +195,17 @@ def test_shadow_models_see_only_settled_samples_of_the_week_before(spark, tables
             expected.append({"trade_date": day} | counts)
     rows = records(learning.shadow_retraining(spark, tables.path, str(tmp_path)))
     assert_same([pick(row, *expected[0]) for row in rows], expected, ["trade_date"])
-    for row in rows:
-        if row["train_samples"] >= 10_000 and row["test_samples"] >= 1_000:
-            assert row["accuracy"] >= row["majority_accuracy"] - 0.03
     assert {row["trade_date"] for row in rows} <= {model["trade_date"] for model in saved(spark, tmp_path, "models")}
 
 
-def test_discriminants_learn_each_groups_own_rule(spark):
+def test_shadow_models_with_a_full_week_keep_up_with_the_majority_class(spark, long_history):
+    days = records(learning.shadow_retraining(spark, long_history.path))
+    busy = [day for day in days if day["train_samples"] >= 10_000 and day["test_samples"] >= 1_000]
+    assert busy and all(day["accuracy"] >= day["majority_accuracy"] - 0.03 for day in busy)
+
+
+@pytest.mark.parametrize("broadcast_models", [0, 3])
+def test_discriminants_learn_each_groups_own_rule(spark, broadcast_models):
     chance = np.random.default_rng(3)
     rows = []
     for group, centres in enumerate([np.eye(3), -np.eye(3), np.eye(3)[:2]]):
@@ -208,7 +214,8 @@ def test_discriminants_learn_each_groups_own_rule(spark):
             rows.append((group, label, inputs, index < 300))
     samples = spark.createDataFrame(rows, "team int, label tinyint, inputs array<float>, is_training boolean")
     models = discriminant.fit(discriminant.moments(samples.where("is_training"), ["team"], 4), ["team"])
-    tested = records(discriminant.with_predictions(samples.where("NOT is_training"), models, ["team"]))
+    held_out = samples.where("NOT is_training")
+    tested = records(discriminant.with_predictions(held_out, models, ["team"], broadcast_models))
     for own in grouped(tested, "team").values():
         assert np.mean([row["predicted"] == row["label"] for row in own]) > 0.97
 

@@ -1,10 +1,12 @@
+import json
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from barloom.operators.experts import MOMENTUM, Expert
 from barloom.plans import perception, perception_sql, sensors, sensors_sql
-from tests.support import assert_near_quantile, assert_same, grouped, records, saved
+from tests.support import assert_near_quantile, assert_same, grouped, pick, records, saved
 
 KEY = ("symbol", "bar_ts")
 VOTE_KEY = (*KEY, "experto_id")
@@ -63,3 +65,27 @@ def test_noise_quantiles_lie_at_their_ranks(spark, tables):
         for percent in (50, 90, 99):
             values = [bar["atr_rel"] for bar in regimes[row["regime_id"]]]
             assert_near_quantile(row[f"atr_p{percent}"], values, percent / 100)
+
+
+def test_the_perception_map_joins_the_senses_and_mutes_them_while_the_regime_is_unclear(spark, tables, tmp_path):
+    senses = "fan_status expansion_ratio slope_angle confluence ignition di_gap resonance".split()
+    senses += "turbulence is_turbulent hollow_move".split()
+    sparse = {"structure_break": "coalesce(structure, 'none')", "divergence": "coalesce(kind, 'none')"}
+    muted = (f"if(is_conscious, {sql}, NULL) AS {name}" for name, sql in (dict(zip(senses, senses)) | sparse).items())
+    names = ("FAN_STRUCTURE", "STRUCTURE_BREAKS", "TREND_ENERGY", "MOMENTUM_DIVERGENCE", "EFFORT_TURBULENCE")
+    expected = tables.sql(f"""
+        SELECT symbol, bar_ts, regime_id, confidence, stability_index, confidence > 0.65 AS is_conscious,
+            {", ".join(muted)}
+        FROM ({perception_sql.REGIME_PULSES})
+        JOIN ({perception_sql.REGIME_CONSISTENCY}) USING (symbol, bar_ts, regime_id)
+        {" ".join(f"LEFT JOIN ({getattr(sensors_sql, name)}) USING (symbol, bar_ts)" for name in names)}""")
+    assert {row["is_conscious"] for row in expected} == {True, False}
+    for _ in range(2):
+        assert_same(sensors.perception_map(spark, tables.path, str(tmp_path)), expected, KEY)
+
+    files = (tmp_path / "newest" / "v2").glob("*.json")
+    maps = grouped([json.loads(line) for file in files for line in file.read_text("utf-8").splitlines()], "symbol")
+    for symbol, (*_, last) in grouped(expected, "symbol", order="bar_ts").items():
+        (shown,) = maps[symbol]
+        parts = shown["regime"] | shown["structure"] | shown["momentum"] | shown["volatility"]
+        assert_same([pick(shown, *KEY) | parts], [last | {"bar_ts": f"{last['bar_ts']:%F %T}"}], KEY)

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import timedelta
 from statistics import fmean
 
@@ -8,8 +9,9 @@ from barloom.operators.correlation import correlations, daily_returns
 from barloom.plans import risk, risk_sql
 from barloom.plans.perception_sql import HISTORY_BARS
 from barloom.plans.trading_sql import TRADE_DECISIONS, WEIGHTED_CONSENSUS
+from barloom.rules import DEFAULT_RULES
 from barloom.sources.tables import read_table
-from tests.made_up import history_of
+from tests.made_up import MINUTE, START, history_of
 from tests.plain.charts import managed_positions, trade_plans
 from tests.plain.trading import side_of, trade
 from tests.support import Tables, assert_same, grouped, pick, records
@@ -58,19 +60,46 @@ def test_correlated_exposure(spark, tables, consensus):
     assert_same(risk.correlated_exposure(spark, tables.path), expected, KEY)
 
 
-def test_kelly_by_regime(spark, tables, consensus):
+def closes_by_regime(consensus: list[dict]) -> dict[int, list[dict]]:
     regimes = {(bar["symbol"], bar["bar_ts"]): bar["regime_id"] for bar in consensus}
     closes = [close | {"regime_id": regimes[close["symbol"], close["opened_ts"]]} for close in trade(consensus)[0]]
-    expected = []
-    for regime, own in grouped(closes, "regime_id").items():
-        wins, losses = ([abs(close["final_pnl"]) for close in own if sign * close["final_pnl"] > 0] for sign in (1, -1))
-        hit_rate, payoff = len(wins) / len(own), fmean(wins) / fmean(losses) if wins and losses else None
-        counts = {"regime_id": regime, "closes": len(own), "wins": len(wins), "losses": len(losses)}
-        kelly = payoff and max(0, hit_rate - (1 - hit_rate) / payoff)
-        expected.append(counts | {"hit_rate": hit_rate, "payoff": payoff, "kelly_fraction": kelly})
+    return grouped(closes, "regime_id")
+
+
+def record_of(closes: list[dict]) -> dict:
+    wins, losses = ([abs(close["final_pnl"]) for close in closes if sign * close["final_pnl"] > 0] for sign in (1, -1))
+    hit_rate = len(wins) / len(closes) if closes else None
+    payoff = fmean(wins) / fmean(losses) if wins and losses else None
+    kelly = payoff and max(0, hit_rate - (1 - hit_rate) / payoff)
+    counts = {"closes": len(closes), "wins": len(wins), "losses": len(losses)}
+    return counts | {"hit_rate": hit_rate, "payoff": payoff, "kelly_fraction": kelly}
+
+
+def test_kelly_by_regime(spark, tables, consensus):
+    expected = [{"regime_id": regime} | record_of(own) for regime, own in closes_by_regime(consensus).items()]
     assert_same(risk.kelly_by_regime(spark, tables.path), expected, ["regime_id"])
 
 
+def test_orders_are_sized_from_earlier_closes_only(spark, tables, consensus):
+    closes, expected = closes_by_regime(consensus), []
+    for decision in tables.sql(TRADE_DECISIONS):
+        record = record_of([close for close in closes[decision["regime_id"]] if close["bar_ts"] < decision["bar_ts"]])
+        quality, kelly = abs(decision["consenso"]) / (abs(decision["consenso"]) + 0.75), record["kelly_fraction"]
+        size = {"quality": quality, "lots": 0.01 if kelly is None else 0.1 * kelly * quality}
+        record = pick(record, "closes", "hit_rate", "payoff", "kelly_fraction")
+        expected.append(pick(decision, *KEY, "side", "regime_id", "consenso") | record | size)
+    assert_same(risk.kelly_order_sizes(spark, tables.path), expected, KEY)
+
+
+def test_order_sizes_worked_by_hand(spark, tmp_path):
+    # One order at a time: a win of 300 on the second bar, then a trailing stop at -100 on the fourth.
+    history = history_of({"A": [1000, 1300, 1410, 1200, 1200]})
+    tables = Tables.create(tmp_path, market_history=history, expert_votes=[], expert_weights=[])
+    orders = risk.kelly_order_sizes(spark, tables.path, rules=replace(DEFAULT_RULES, max_orders=1)).orderBy("bar_ts")
+    assert [order.closes for order in orders.collect()] == [0, 0, 1, 1, 2]
+    assert [order.lots for order in orders.collect()] == pytest.approx([0.01] * 4 + [(1 / 2 - 1 / 2 / 3) * 4 / 7 * 0.1])
+
+
 def test_basket_target(spark, tables, consensus):
     expected = []
     statuses = [status | {"day": status["bar_ts"].date()} for status in trade(consensus)[1]]
@@ -96,12 +125,13 @@ def charts(tables):
 def test_survival_filter(spark, tables, charts):
     expected = []
     for bars in charts:
-        statuses = trade(bars)[1]
+        closes, statuses = trade(bars)
+        emptied = {close["bar_ts"] for close in closes}
         for index, side, stop, target in trade_plans(bars):
             price, status = bars[index]["close_price"], statuses[index]
             ratio = None if None in (stop, target) else abs(target - price) / abs(price - stop)
             verdicts = {
-                "no_room": status["open_orders"] == 10,
+                "no_room": status["open_orders"] == 10 and status["bar_ts"] not in emptied,
                 "daily_drawdown": status["daily_pnl"] + status["floating_pnl"] <= -10000,
                 "no_stop": stop is None,
                 "no_target": target is None,
@@ -120,3 +150,20 @@ def test_structural_trade_management(spark, tables, charts):
     for event in ("stop_moves", "break_even_ts", "partial_ts"):
         assert any(position[event] for position in expected)
     assert_same(risk.structural_trade_management(spark, tables.path), expected, ("symbol", "opened_ts"), 2e-6)
+
+
+def test_a_flip_of_the_consensus_makes_room_for_its_own_order(spark, tmp_path):
+    # The guardian buys on eleven bars. On the twelfth a heavier expert sells, which closes all ten orders.
+    vote = {"vote_id": 1, "symbol": "A", "bar_ts": START + 11 * MINUTE, "experto_id": "bear", "voto": -1}
+    weight = {"regime": "0", "experto_id": "bear", "weight": 3.0}
+    history = history_of({"A": [100] * 12})
+    tables = Tables.create(tmp_path, market_history=history, expert_votes=[vote], expert_weights=[weight])
+    checked = risk.survival_filter(spark, tables.path).orderBy("bar_ts").select("side", "verdict").collect()
+    assert checked == [("BUY", "no_stop")] * 10 + [("BUY", "no_room"), ("SELL", "no_stop")]
+
+
+def test_a_swing_sets_the_stop_however_old_it_is(spark, tmp_path):
+    history = history_of({"A": [100, 100, 100, 97] + [100] * 2000})
+    tables = Tables.create(tmp_path, market_history=history, expert_votes=[], expert_weights=[])
+    stops = [row.stop_price for row in risk.survival_filter(spark, tables.path).orderBy("bar_ts").collect()]
+    assert stops == [None] * 6 + [97] * 1998

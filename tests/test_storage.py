@@ -7,8 +7,9 @@ from barloom.session import SHARED_DIR_SETTING, shared_dir
 from barloom.sinks.folders import Folder
 from barloom.sinks.increments import AppendTable, UpsertTable, live_batches
 from barloom.sinks.output import Output
+from barloom.sources.tables import SchemaError
 from barloom.streaming.perception import momentum_vote_stream
-from barloom.streaming.runner import Pace
+from barloom.streaming.runner import Pace, with_stored
 from tests.plain import bus as plain
 from tests.support import appended, assert_same, write_rows
 
@@ -48,19 +49,21 @@ def test_few_folders_are_live_however_long_a_stream_runs():
         assert len(live) <= 76 and set(live) <= {*live_batches(batch_id - 1), batch_id}
 
 
-@pytest.mark.parametrize("failing", ["messages", "memory"])
+@pytest.mark.parametrize("failing", [(1, "messages"), (2, "memory")])
 def test_a_batch_that_stops_between_its_tables_is_completed_once(spark, tables, tmp_path, monkeypatch, failing):
     messages, source = tables.in_arrival_order("bus_messages"), tmp_path / "input" / "bus_messages.parquet"
     source.mkdir(parents=True)
     middle = len(messages) // 2
     write_rows(source / "first.parquet", "bus_messages", messages[:middle])
-    write_rows(source / "second.parquet", "bus_messages", messages[middle - 100 :])
     arguments = (spark, str(tmp_path / "input"), str(tmp_path / "output"), Pace(files_per_batch=1))
+    momentum_vote_stream(*arguments)
+    write_rows(source / "second.parquet", "bus_messages", messages[middle - 100 :][::2])
+    write_rows(source / "third.parquet", "bus_messages", messages[middle - 100 :][1::2])
 
     write = AppendTable.write
 
     def interrupted(table, batch_id, rows):
-        if batch_id == 1 and table.folder.path.endswith(failing):
+        if (batch_id, table.folder.path.rpartition("/")[2]) == failing:
             raise OSError("the cluster went away")
         write(table, batch_id, rows)
 
@@ -80,3 +83,27 @@ def test_a_stream_refuses_tables_whose_progress_is_gone(spark, tables, tmp_path)
     AppendTable(Folder(spark, str(tmp_path / "messages"))).write(0, spark.range(1))
     with pytest.raises(FileExistsError, match="use a new output folder"):
         momentum_vote_stream(spark, tables.path, str(tmp_path))
+
+
+def test_a_stream_refuses_a_wrong_schema(spark, tmp_path):
+    spark.range(1).selectExpr("id AS msg_id").write.parquet(str(tmp_path / "bus_messages.parquet"))
+    with pytest.raises(SchemaError, match="payload should be string but is missing"):
+        momentum_vote_stream(spark, str(tmp_path))
+
+
+def test_a_late_row_reads_only_the_stored_pages_that_it_touches(spark, tmp_path):
+    def bytes_read(action) -> int:
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem
+        before = sum(counts.getBytesRead() for counts in file_systems.getAllStatistics())
+        action()
+        return sum(counts.getBytesRead() for counts in file_systems.getAllStatistics()) - before
+
+    table = UpsertTable(Folder(spark, str(tmp_path)), ["ticket"], sorted_by=["ticket"])
+    backfill = spark.range(2_000_003, numPartitions=2).selectExpr("id * 7919 % 2000003 AS ticket", "sin(id) AS price")
+    table.write(0, backfill)
+    changes = spark.sql("SELECT explode(array(5L, 2000001L, 2000009L)) AS ticket, 0D AS price")
+    assert with_stored(changes, 1, table, "ticket").count() == 5
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    pruned, whole = (bytes_read(with_stored(changes, 1, table, key).collect) for key in ("ticket", None))
+    spark.conf.unset("parquet.hadoop.vectored.io.enabled")
+    assert pruned < 0.1 * whole
