@@ -15,15 +15,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
 from barloom.llm.kernels import as_lists, flat_bytes, map_batches, map_slices, offsets_of, share
 
 # The pieces that byte-level tokenizers encode separately: contractions, words, numbers, signs and white space.
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_MEMO_ENTRIES = 340_000
-_MEMO_BYTES = 32
+_ENCODED = "doc_id long, token_ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
+_MEMO_SCHEMA = pa.schema({"word": pa.large_binary(), "ids": pa.binary()})
+_MEMO_BYTES = 24 << 20
+_PAIR_TABLE_ENTRIES = 340_000
 _ENCODE_BYTES = 1 << 21
 _DECODE_ROWS = 512
 
@@ -49,7 +53,7 @@ class Tokenizer:
             # A merge never applies if an earlier one always reaches across its seam first.
             if all(part in self.made_at for part in pair) and self.compatible(*pair):
                 self.merges[pair], self.parts[token], self.made_at[token] = rank, pair, rank
-        self._pair_table, self._memo = {}, {}
+        self._pair_table, self._memo = {}, pa.record_batch([[], []], _MEMO_SCHEMA)
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether two tokens can be neighbours: undoing their merges, none across the seam was due first."""
@@ -89,13 +93,20 @@ class Tokenizer:
         return chosen
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The token ids of each text. Every distinct word of the batch is encoded once."""
+        """The token ids of each text. Words are encoded once and remembered, the earliest ones for good."""
         data, offsets = flat_bytes(texts.fill_null(""))
         cuts = _word_cuts(data, offsets)
         words = pc.dictionary_encode(_binary(cuts, data))
-        known = self._memo.get
-        encoded = [known(word) or self._encode_word(word) for word in words.dictionary.to_numpy(False)]
-        ids, id_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        if self._memo.nbytes > _MEMO_BYTES or len(self._pair_table) > _PAIR_TABLE_ENTRIES:
+            self._memo, self._pair_table = self._memo[: len(self._memo) // 2], {}
+        remembered = pc.index_in(self._memo["word"], words.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(words.dictionary), -1)
+        entries[remembered[remembered >= 0]] = np.flatnonzero(remembered >= 0)
+        new = words.dictionary.filter(entries < 0)
+        entries[entries < 0] = len(self._memo) + np.arange(len(new))
+        encoded = list(map(self._encode_word, new.to_numpy(False)))
+        self._memo = pa.concat_batches([self._memo, pa.record_batch([new, encoded], _MEMO_SCHEMA)])
+        ids, id_offsets = flat_bytes(self._memo["ids"].take(entries).take(words.indices))
         return as_lists(id_offsets[np.searchsorted(cuts, offsets)] // 4, ids.view(np.int32))
 
     def decode(self, token_lists: pa.Array) -> list[str]:
@@ -107,24 +118,16 @@ class Tokenizer:
         return [text.decode(errors="replace") for text in texts.to_pylist()]
 
     def _encode_word(self, word: bytes) -> bytes:
-        for table in (self._memo, self._pair_table):
-            if len(table) > _MEMO_ENTRIES:
-                table.clear()
-        split_specials, find_pieces = self._splitters
-        parts = []
+        if word.removeprefix(b" ").isalpha():
+            return array("i", self.encode_piece(word)).tobytes()
+        (split_specials, find_pieces), ids = self._splitters, array("i")
         for stretch in split_specials(word.decode(errors="replace")):
             if stretch in self.special:
-                parts.append(array("i", [self.special[stretch]]))
-                continue
-            for piece in map(str.encode, find_pieces(stretch)):
-                parts.append(self._memo.get(piece) or self._remember(piece, array("i", self.encode_piece(piece))))
-        return self._remember(word, b"".join(parts))
-
-    def _remember(self, text: bytes, ids: array | bytes) -> bytes:
-        ids = bytes(ids)
-        if len(text) <= _MEMO_BYTES:
-            self._memo[text] = ids
-        return ids
+                ids.append(self.special[stretch])
+            else:
+                for piece in find_pieces(stretch):
+                    ids.fromlist(self.encode_piece(piece.encode()))
+        return ids.tobytes()
 
     @cached_property
     def _matcher(self) -> tuple[ahocorasick.Automaton, list[int | None]]:
@@ -148,48 +151,55 @@ class Tokenizer:
         return pa.array([*self.tokens, b""], pa.large_binary())
 
 
-def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
+    """The tokenizer in a local file, sent to each executor once. Its size is that of the vocabulary."""
+    return share(spark, Tokenizer(path))
+
+
+def encode(documents: DataFrame, tokenizer: Broadcast, decoded: bool = False) -> DataFrame:
     """Encode the whole text of every row of ``documents`` (doc_id, text), giving doc_id and ``token_ids``.
 
+    With ``decoded``, the same pass also gives the ``text`` that ``decode`` would make of the tokens.
+
     A special token that is spelled out in a text gets its own id; none is added. Null and empty
     texts give no tokens. Repeated rows and null ids stay, and other columns are ignored. Nothing
     is shuffled.
     """
-    shared = share(documents.sparkSession, tokenizer)
-    return map_slices(
-        documents.select("doc_id", "text"),
-        "text",
-        lambda rows: (rows["doc_id"], shared.value.encode(rows["text"])),
-        "doc_id long, token_ids array<int>",
-        _ENCODE_BYTES,
-    )
+
+    def kernel(rows: pa.RecordBatch):
+        token_ids = tokenizer.value.encode(rows["text"])
+        return [rows["doc_id"], token_ids] + ([tokenizer.value.decode(token_ids)] if decoded else [])
+
+    schema = _DECODED if decoded else _ENCODED
+    return map_slices(documents.select("doc_id", "text"), "text", kernel, schema, _ENCODE_BYTES)
 
 
-def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def decode(encoded: DataFrame, tokenizer: Broadcast) -> DataFrame:
     """Decode every row of ``encoded`` (doc_id, token_ids), giving those two columns and ``text``.
 
     A null list gives the empty text, null and unknown ids are skipped, and bytes that are no
     UTF-8 become U+FFFD. Special tokens are spelled out.
     """
-    shared = share(encoded.sparkSession, tokenizer)
 
     def kernel(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, _DECODE_ROWS):
                 rows = batch[start : start + _DECODE_ROWS]
-                yield rows["doc_id"], rows["token_ids"], shared.value.decode(rows["token_ids"])
+                yield rows["doc_id"], rows["token_ids"], tokenizer.value.decode(rows["token_ids"])
 
-    return map_batches(encoded.select("doc_id", "token_ids"), kernel, "doc_id long, token_ids array<int>, text string")
+    return map_batches(encoded.select("doc_id", "token_ids"), kernel, _DECODED)
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Offsets that no piece crosses: those of the texts, and ASCII white space after anything but white space."""
-    blanks = np.flatnonzero((data == 0x20) | (data == 0x0A))
+    """Offsets that no piece crosses: texts' starts, blanks after other characters, and stops after letters."""
+    blanks = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     one, two, three = (data[np.maximum(blanks - back, 0)] for back in (1, 2, 3))
     # White space beyond ASCII starts with C2 if it has two bytes and with E1 to E3 if it has three.
-    maybe_blank = (one <= 0x20) | (two == 0xC2) | ((three >= 0xE1) & (three <= 0xE3))
+    after_blank = (one <= 0x20) | (two == 0xC2) | ((three >= 0xE1) & (three <= 0xE3))
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    after_letter = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
     is_cut = np.zeros(len(data) + 1, dtype=bool)
-    is_cut[blanks[~maybe_blank]] = is_cut[offsets] = True
+    is_cut[blanks[~after_blank]] = is_cut[stops[after_letter]] = is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
 
@@ -210,6 +220,6 @@ def _check_supported(definition: dict) -> None:
     options = [definition["normalizer"], splitter.get("add_prefix_space")]
     options += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
     for token in definition["added_tokens"]:
-        options += [token["single_word"], token["lstrip"], token["rstrip"], regex.search(r"\s", token["content"])]
+        options += [token["single_word"], token["lstrip"], token["rstrip"], regex.search(r"[\s.,]", token["content"])]
     if not plain or any(options):
         raise ValueError("Only plain byte-level BPE is supported: no normalizer, affixes, dropout or stripping")

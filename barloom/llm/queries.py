@@ -2,6 +2,7 @@
 
 import os
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +33,9 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def load_tokenizer(tokenizer_dir: str | None = None) -> bpe.Tokenizer:
+def load_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> Broadcast:
     """The production vocabulary, from ``tokenizer_dir`` or else the folder that TOKENIZER_DIR names."""
-    return bpe.Tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return bpe.broadcast_tokenizer(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
 def plan_word_mix(documents: DataFrame) -> DataFrame:
@@ -64,8 +65,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, giving its number of tokens and digests of both results."""
-    tokenizer = load_tokenizer(tokenizer_dir)
-    decoded = bpe.decode(bpe.encode(read(spark, tables_dir, "documents"), tokenizer), tokenizer)
+    decoded = bpe.encode(read(spark, tables_dir, "documents"), load_tokenizer(spark, tokenizer_dir), decoded=True)
     return decoded.selectExpr(
         "doc_id",
         "CAST(size(token_ids) AS long) AS n_tokens",

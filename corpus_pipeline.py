@@ -47,8 +47,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its doc_id, token_ids, n_tokens and the ``text`` decoded from the tokens. Null is empty."""
-    tokenizer = load_tokenizer()
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    encoded = bpe.encode(docs, load_tokenizer(spark), decoded=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [

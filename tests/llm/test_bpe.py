@@ -8,17 +8,23 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barloom.llm import bpe
-from barloom.llm.queries import TOKENIZER_FILE, load_tokenizer, token_round_trip
+from barloom.llm.queries import TOKENIZER_FILE, token_round_trip
 from tests.llm.support import TEXTS, table
 from tests.support import assert_same
 
-FRAGMENTS = ["<|endoftext|>", "<|", "'s", "'LL", "the", "ing", "aaa", "===", "12", "٣", "é", "é", "語", "😀", "\0"]
-FRAGMENTS += [" ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", " ", " ", "​", "　"]
+FRAGMENTS = ["<|endoftext|>", "<|", "'s", "'LL", "the", "ing", "aaa", "===", ".", ",", "12", "٣", "é", "語", "😀", "\0"]
+FRAGMENTS += [" ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u0301", "\u2028", "\u200b", "\u3000"]
+ODD_TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(max_codepoint=0x500)).map("".join)
 
 
 @pytest.fixture(scope="module")
 def tokenizer(tokenizer_dir):
-    return load_tokenizer(tokenizer_dir)
+    return bpe.Tokenizer(tokenizer_dir / TOKENIZER_FILE)
+
+
+@pytest.fixture(scope="module")
+def shared(spark, tokenizer_dir):
+    return bpe.broadcast_tokenizer(spark, tokenizer_dir / TOKENIZER_FILE)
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +37,7 @@ def library_ids(library, text):
 
 
 @settings(deadline=None, max_examples=500)
-@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(max_codepoint=0x500)).map("".join), min_size=1))
+@given(texts=st.lists(ODD_TEXTS, min_size=1))
 def test_encoding_equals_the_librarys(tokenizer, library, texts):
     encoded = tokenizer.encode(pa.array(texts))
     assert encoded.to_pylist() == [library_ids(library, text) for text in texts]
@@ -51,18 +57,18 @@ def test_decoding_any_ids_equals_the_librarys(tokenizer, library, ids):
     assert tokenizer.decode(pa.array([ids], pa.list_(pa.int32()))) == [library.decode(ids, skip_special_tokens=False)]
 
 
-def test_odd_and_very_long_rows_make_the_round_trip(spark, tokenizer, library):
+def test_odd_and_very_long_rows_make_the_round_trip(spark, shared, library):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "ab" * 60_000), (5, "a b\n" * 700_000)]
-    result = bpe.decode(bpe.encode(table(spark, rows, TEXTS), tokenizer), tokenizer).toArrow().to_pylist()
+    result = bpe.decode(bpe.encode(table(spark, rows, TEXTS), shared), shared).toArrow().to_pylist()
     assert [tuple(row.values()) for row in result] == [
         (doc_id, library_ids(library, text), text or "") for doc_id, text in rows
     ]
-    assert bpe.decode(bpe.encode(table(spark, [], TEXTS), tokenizer), tokenizer).count() == 0
+    assert bpe.decode(bpe.encode(table(spark, [], TEXTS), shared), shared).count() == 0
 
 
-def test_null_and_unknown_ids_decode_to_nothing(spark, tokenizer):
+def test_null_and_unknown_ids_decode_to_nothing(spark, shared):
     rows = table(spark, [(1, None), (2, [None, -1, 64, 10**6])], "doc_id long, token_ids array<int>")
-    assert [row.text for row in bpe.decode(rows, tokenizer).collect()] == ["", "a"]
+    assert [row.text for row in bpe.decode(rows, shared).collect()] == ["", "a"]
 
 
 def test_other_kinds_of_tokenizer_are_refused(tokenizer_dir):
