@@ -26,6 +26,8 @@ _CLASSES = ("ordinary", "toxic")
 _START, _RARE, _FIRST_WORD = range(3)
 _STEM_BYTES = 5
 _DISCOUNT = 0.75
+# A shorter text is normalised as if it had this many words, so that no single faint hint decides it.
+_LEAST_WORDS = 25
 # An expression is marked if it is e ** _EVIDENCE times likelier to be _MARKED_RATIO times as frequent than equally so.
 _MARKED_RATIO = 50
 _EVIDENCE = 7.0
@@ -74,7 +76,8 @@ class ToxicityModel:
         contexts, tokens, _, offsets = self.vocabulary.bigrams(texts)
         ordinary, toxic = self.probabilities(contexts, tokens)
         lengths = np.diff(offsets)
-        per_word = np.bincount(owners(offsets), np.log(toxic / ordinary), len(texts)) / np.maximum(lengths, 1)
+        log_ratios = np.bincount(owners(offsets), np.log(toxic / ordinary), len(texts))
+        per_word = log_ratios / np.maximum(lengths, _LEAST_WORDS)
         return np.where(lengths > 0, (1 + np.tanh((self.prior_log_odds + standard_words * per_word) / 2)) / 2, 0.0)
 
 

@@ -59,7 +59,8 @@ def test_ordinary_text_and_the_words_of_a_copied_document_are_not(spark, model):
 def test_the_score_follows_the_whole_text_but_not_its_length(spark, model):
     chance = random.Random(4)
     toxic, clean = sentence(chance, "grumpf") + " ", sentence(chance) + " "
-    once, often, late, *empty = scores(spark, model, [toxic, toxic * 9000, clean * 999 + "grumpf " * 5000, None, "", "?"])
+    texts = [toxic, toxic * 9000, clean * 999 + "grumpf " * 5000, None, "", "?"]
+    once, often, late, *empty = scores(spark, model, texts)
     assert often == pytest.approx(once, abs=0.01) and late > 0.5 and empty == [0, 0, 0]
     assert scores(spark, model, []) == []
 
