@@ -120,7 +120,7 @@ def output_code(languages: int) -> np.ndarray:
 
 
 def _bit_classifiers(counts: np.ndarray, code_words: np.ndarray) -> np.ndarray:
-    """Per bit, the blend of the languages' n-gram log-likelihoods under which each language's mean text scores its bit."""
+    """Per bit, the blend of all languages' log-likelihoods under which each one's mean text scores its own bit."""
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     logs = np.log(shares + 0.1 / _BUCKETS)
     basis = np.vstack([logs - logs.mean(axis=0), np.ones(_BUCKETS)])

@@ -7,12 +7,16 @@ from barloom.session import materialize
 
 BROADCAST_ROWS_SETTING = "spark.barloom.broadcastRows"
 
-_DEFAULT_BROADCAST_ROWS = 4_000_000
+_DEFAULT_BROADCAST_ROWS = 2_000_000
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint rows in the shared folder, and let Spark free the shuffles that led to them at once."""
+    """Checkpoint rows in the shared folder, and let Spark free the shuffles that led to them at once.
+
+    An aggregate is also settled before it is joined back on a key that may be hot, because adaptive
+    execution splits a skewed join only if both sides come straight from a shuffle.
+    """
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP_SETTING)
     settings.set(_SHUFFLE_CLEANUP_SETTING, "true")

@@ -14,6 +14,7 @@ from tests.llm.support import PAGES, table
 from tests.support import assert_same
 
 MENU = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "News", "Sport", "About us"))
+SCRAPS = ["<", "</", ">", "p", "li", "article", "nav", "script", "='", '"', " ", "&#", "9", "!--"]
 STORY = "The river rose through the night and by morning the lower town stood in a metre of water."
 
 
@@ -48,7 +49,7 @@ def test_the_best_run_has_the_highest_sum(scores):
             "<ARTICLE><P title='a>b'>  Fish\n &amp;&nbsp;ch<b>ip</b>s &#x20AC;3 &lt;b&gt; 1 < 2<BR>next<ul><li>a<li>b",
             "Fish & chips €3 <b> 1 < 2\nnext\na\nb",
         ),
-        ("<form><p>Log in</p><article><p class=ad>Buy<p>Text<svg/> <span hidden>not</span> on</article></form>", "Text on"),
+        ("<form><p>Log in<article><p class=ad>Buy<p>Text<svg/> <b hidden>not</b> on</article></form>", "Text on"),
         ("just words", "just words"),
         (f"<nav>{STORY}</nav><script>never closed <p>{STORY}", ""),
     ],
@@ -59,7 +60,7 @@ def test_pages_of_many_kinds(defaults, page, expected):
 
 
 @settings(deadline=None, max_examples=300)
-@given(parts=st.lists(st.sampled_from(["<", "</", ">", "p", "li", "article", "nav", "script", "='", '"', " ", "&#", "9", "!--"])))
+@given(parts=st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_blocks(defaults, parts):
     text = page_text("".join(parts), defaults)
     assert all(line == " ".join(line.split()) != "" for line in text.split("\n")) or text == ""

@@ -17,7 +17,8 @@ def plain_groups(texts, width):
         words = (text or "").encode().lower().split()
         sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1))} - {()}
     pairs = combinations([doc_id for doc_id in sets if sets[doc_id]], 2)
-    groups = smallest_reachable(sets, ((a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])))
+    links = ((a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]))
+    groups = smallest_reachable(sets, links)
     return sorted((doc_id, len(sets[doc_id]), group, doc_id == group) for doc_id, group in groups.items())
 
 
@@ -43,7 +44,8 @@ def test_groups_equal_brute_force(spark, width):
     borderline = [prose(chance, 99 + width) for _ in range(30)]
     texts = [edited(chance, base, chance.randrange(6)) for _ in range(150)] + drifting + [long, long[9_000:]]
     texts += borderline + [words[: -20 - index % 2] for index, words in enumerate(borderline)]
-    texts = [" ".join(words) for words in texts] + [None, None, "", " \t", "One", "one\n", "Ä b", "ä b", "a a a a a a a"]
+    texts = [" ".join(words) for words in texts]
+    texts += [None, None, "", " \t", "One", "one\n", "Ä b", "ä b", "a a a a a a a"]
     texts = dict(zip(chance.sample(range(-1000, 1000), len(texts)), texts))
     rows = [*texts.items(), *list(texts.items())[:3], (None, "one")]
     found = near_duplicates(table(spark, rows, TEXTS), Similarity(width, block_rows=16)).collect()

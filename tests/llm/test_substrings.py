@@ -54,7 +54,8 @@ def test_the_best_chain_is_that_of_the_quadratic_recurrence(matches):
     for match in sorted(matches):
         best[match] = match.length + max([0, *(score - gap(before, match) for before, score in best.items())])
     found = list(chains(matches))
-    assert sum(match.length for match in found[0]) - sum(gap(*pair) for pair in pairwise(found[0])) == max(best.values())
+    score = sum(match.length for match in found[0]) - sum(gap(*pair) for pair in pairwise(found[0]))
+    assert score == max(best.values())
     assert sorted(match for chain in found for match in chain) == sorted(matches)
 
 
