@@ -2,13 +2,13 @@
 
 Whether a cluster closes depends on when it opened, so the rules are a state machine and
 not a window expression. But each new day closes everything and resets the loss limit, so
-days fold independently. A day only needs one row of the next one, the first, for the price
-at which it ends; that row is copied into it with ``ends_day`` set.
+days fold independently, hundreds at a time. A day only needs one row of the next one, the
+first, for the price at which it ends; that row is copied into it with ``ends_day`` set.
 """
 
-import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from barloom.functions.amounts import PNL_DECIMALS, exact, in_cents
@@ -16,10 +16,10 @@ from barloom.functions.clock import utc_day
 from barloom.functions.literals import text
 from barloom.functions.signals import fired_direction, side_name
 from barloom.operators.bars import BAR_KEY, HISTORY
-from barloom.operators.groups import FOLD_STATE, fold_rows
+from barloom.operators.groups import FOLD_STATE, fold_lanes
 from barloom.operators.relational import derive, project, summarize
 from barloom.operators.series import Series, total
-from barloom.rules import DAY_END, LOST_CONVICTION, TARGET, TRAILING, TREND_INVERSION, TradingRules
+from barloom.rules import DAY_END, FLASH_CRASH, LOST_CONVICTION, TARGET, TRAILING, TREND_INVERSION, TradingRules
 
 # What a close says about its cluster, from the columns of a ledger row.
 CLOSE_COLUMNS = {
@@ -37,145 +37,68 @@ PNL_AFTER_STATUS = f"IF(razon = {text(LOST_CONVICTION)}, final_pnl, 0D)"
 # The columns in which a stream's first row of a key brings in the state that earlier batches left.
 NO_SAVED_STATE = {"realized_earlier": "double(NULL)", FOLD_STATE: "string(NULL)"}
 
-_LEDGER = (
-    "open_orders int, floating_pnl double, daily_pnl double, "
-    "razon string, opened_at bigint, first_direction int, orders int, final_pnl double"
-)
-_NO_CLOSE = (None,) * 5
+# Why a cluster closes. Kernels use the place in this list, from 1, and 0 for no close.
+EXITS = (DAY_END, FLASH_CRASH, TREND_INVERSION, TARGET, TRAILING, LOST_CONVICTION)
+_DAY_END, _, _TREND_INVERSION, _TARGET, _TRAILING, _LOST_CONVICTION = range(1, len(EXITS) + 1)
 
+_CLOSE = {"opened_at": "bigint", "first_direction": "int", "orders": "int", "final_pnl": "double"}
+CLOSE_FIELDS = ", ".join(f"{name} {kind}" for name, kind in _CLOSE.items())
 
-class Cluster:
-    """Open orders of one unit each, as sums. Prices count from the first entry to keep the sums small."""
 
-    def __init__(self):
-        self.orders = self.net_units = self.first_direction = 0
-        self.first_price = self.net_cost = 0.0
+class Accounts:
+    """Many trading days side by side. Open orders are sums, with prices counted from the first entry."""
 
-    def add(self, direction: int, price: float) -> None:
-        self.add_several(1, direction, price, direction, direction * price)
-
-    def add_several(self, orders: int, first_direction: int, first_price: float, net_units: int, outlay: float) -> None:
-        """Add orders by their sums; sales count negatively in ``net_units`` and ``outlay``."""
-        if not self.orders:
-            self.first_direction, self.first_price, self.net_units, self.net_cost = first_direction, first_price, 0, 0.0
-        self.orders += orders
-        self.net_units += net_units
-        self.net_cost += outlay - net_units * self.first_price
-
-    def pnl(self, price: float) -> float:
-        return round(self.net_units * (price - self.first_price) - self.net_cost, PNL_DECIMALS) + 0.0
-
-
-class Account(Cluster):
-    """One day of one symbol under the trading rules."""
-
-    def __init__(self):
-        super().__init__()
-        self.opened_at = None
-        self.peak = self.daily_pnl = 0.0
-        self.blocked_until = -math.inf
+    def __init__(self, days: int):
+        self.orders, self.net_units, self.first_direction, self.opened_at = np.zeros((4, days), np.int64)
+        self.first_price, self.net_cost, self.peak, self.daily_pnl = np.zeros((4, days))
+        self.blocked_until = np.full(days, -np.inf)
 
     def step(
         self,
         rules: TradingRules,
-        at: int,
-        price: float,
-        forced_exit: str | None,
-        trend: float,
-        is_quote: bool,
-        consensus: float,
-        direction: int,
-        cooldown: int,
+        at: np.ndarray,
+        price: np.ndarray,
+        forced_exit: np.ndarray,
+        trend: np.ndarray,
+        consensus: np.ndarray,
+        direction: np.ndarray,
+        cooldown: np.ndarray,
     ) -> tuple:
-        """Apply the price rules, take the status, apply the conviction rule, then place the order.
-
-        Inputs that a row does not have switch their rule off: NaN trend or consensus, direction 0.
-        """
-        close, pnl = _NO_CLOSE, 0.0
-        if self.orders:
-            pnl = self.pnl(price)
-            reason = forced_exit or (is_quote and self._price_exit(rules, pnl, trend))
-            if reason:
-                close, pnl = self._close(reason, pnl, at + cooldown), 0.0
-        status = (self.orders, pnl, self.daily_pnl)
-        if self.orders and self.first_direction * consensus < rules.conviction_floor:
-            close = self._close(LOST_CONVICTION, pnl, at + cooldown)
-        if direction and at >= self.blocked_until:
-            if self.orders < rules.max_orders and self.daily_pnl > rules.daily_loss_limit:
-                if not self.orders:
-                    self.opened_at = at
-                self.add(direction, price)
-        return status + close
-
-    def glides(self, rules: TradingRules, ends_day: bool, orders: int, *extremes: float) -> bool:
-        """Pass over rows that surely neither close nor add an order, given the extremes of price and consensus."""
-        if ends_day or (orders and self.orders < rules.max_orders):
-            return False
-        if not self.orders:
-            return True
-        pnls = [self.pnl(price) for price in extremes[:2] if not math.isnan(price)]
-        peak = max([self.peak, *pnls])
-        if peak > rules.trailing_from and any(pnl < rules.trailing_share * peak for pnl in pnls):
-            return False
-        doubts = any(self.first_direction * consensus < rules.conviction_floor for consensus in extremes[2:])
-        if doubts or any(pnl >= rules.profit_target for pnl in pnls):
-            return False
-        self.peak = peak
-        return True
-
-    def identity(self) -> int | None:
-        """Without a loss limit or a cooldown, all that matters of the past follows from when the cluster opened."""
-        return self.opened_at if self.orders else None
-
-    def _price_exit(self, rules: TradingRules, pnl: float, trend: float) -> str | None:
-        if self.first_direction * trend < 0:
-            return TREND_INVERSION
-        if pnl > self.peak:
-            self.peak = pnl
-        if pnl >= rules.profit_target:
-            return TARGET
-        if self.peak > rules.trailing_from and pnl < rules.trailing_share * self.peak:
-            return TRAILING
-        return None
-
-    def _close(self, reason: str, pnl: float, blocked_until: int) -> tuple:
-        close = (reason, self.opened_at, self.first_direction, self.orders, pnl)
-        self.orders, self.peak, self.blocked_until = 0, 0.0, blocked_until
-        if reason != DAY_END:
-            self.daily_pnl = round(self.daily_pnl + pnl, PNL_DECIMALS)
-        return close
-
-
-def run_account(
-    rows: DataFrame,
-    day_keys: Sequence[str],
-    rules: TradingRules,
-    *,
-    at: str,
-    price: str,
-    consensus: str,
-    direction: str,
-    is_quote: str = "true",
-    forced_exit: str = "NULL",
-    trend: str = "0D",
-    cooldown: str = "0",
-) -> DataFrame:
-    """The ledger: each row with the account's status and the close it caused, if any.
-
-    The keyword arguments are SQL for the inputs of ``Account.step``; ``at`` also orders the
-    rows, and ``cooldown`` is in its unit.
-    """
-    inputs = (
-        at,
-        price,
-        f"IF(ends_day, {text(DAY_END)}, {forced_exit})",
-        trend,
-        is_quote,
-        consensus,
-        f"IF(ends_day, 0, {direction})",
-        cooldown,
-    )
-    return fold_rows(rows, day_keys, at, Account, inputs, _LEDGER, settings=(rules,))
+        """One bar of every day: apply the price rules, take the status, apply the conviction rule, place the order."""
+        is_open = self.orders > 0
+        pnl = (self.net_units * (price - self.first_price) - self.net_cost).round(PNL_DECIMALS) * is_open + 0.0
+        peak = np.maximum(self.peak, pnl)
+        # Each rule overrides those above it.
+        reason = (self.first_direction * consensus < rules.conviction_floor) * _LOST_CONVICTION
+        reason[(peak > rules.trailing_from) & (pnl < rules.trailing_share * peak)] = _TRAILING
+        reason[pnl >= rules.profit_target] = _TARGET
+        reason[self.first_direction * trend < 0] = _TREND_INVERSION
+        reason = np.where(forced_exit, forced_exit, reason) * is_open
+
+        stays = reason == 0
+        shown = stays | (reason == _LOST_CONVICTION)
+        daily_pnl = (self.daily_pnl + pnl * (reason > _DAY_END)).round(PNL_DECIMALS)
+        status = self.orders * shown, pnl * shown + 0.0, np.where(shown, self.daily_pnl, daily_pnl)
+        close = reason, self.opened_at, self.first_direction, self.orders, pnl
+        self.orders, self.peak, self.daily_pnl = self.orders * stays, peak * stays, daily_pnl
+        self.blocked_until = np.where(stays, self.blocked_until, at + cooldown)
+
+        has_room = (self.orders < rules.max_orders) & (daily_pnl > rules.daily_loss_limit)
+        self._place(at, price, direction * (has_room & (at >= self.blocked_until)))
+        return *status, *close
+
+    def _place(self, at: np.ndarray, price: np.ndarray, direction: np.ndarray) -> None:
+        is_open = self.orders > 0
+        self.opened_at = np.where(is_open, self.opened_at, at)
+        self.first_direction = np.where(is_open, self.first_direction, direction)
+        self.first_price = np.where(is_open, self.first_price, price)
+        self.net_units = self.net_units * is_open + direction
+        self.net_cost = self.net_cost * is_open + direction * (price - self.first_price)
+        self.orders = self.orders + (direction != 0)
+
+
+def exit_code(reason: str) -> int:
+    return EXITS.index(reason) + 1
 
 
 def with_day_ends(rows: DataFrame, day: str, previous_day: str) -> DataFrame:
@@ -197,23 +120,28 @@ def trade_bars(
     *,
     keys: Sequence[str] = HISTORY.keys,
     may_open: str = "true",
-    forced_exit: str = "NULL",
+    forced_exit: str = "0",
     trend: str = "0D",
     cooldown_micros: str = "0",
 ) -> DataFrame:
-    """The ledger of ``trading_days``, with one account per ``keys``."""
-    return run_account(
-        days,
-        (*keys, "day"),
-        rules,
-        at="unix_micros(bar_ts)",
-        price="close_price",
-        consensus="consenso",
-        direction=f"IF({may_open}, {fired_direction(rules)}, 0)",
-        forced_exit=forced_exit,
-        trend=trend,
-        cooldown=cooldown_micros,
+    """The ledger of ``trading_days``: each row with its account's status and the close it caused, if any.
+
+    There is one account per ``keys``. The other keyword arguments are SQL; ``forced_exit`` is an
+    ``exit_code`` or 0, and a null ``trend`` switches its rule off.
+    """
+    inputs = (
+        "unix_micros(bar_ts)",
+        "close_price",
+        f"IF(ends_day, {_DAY_END}, {forced_exit})",
+        trend,
+        "consenso",
+        f"IF({may_open} AND NOT ends_day, {fired_direction(rules)}, 0)",
+        cooldown_micros,
     )
+    adds = f"open_orders int, floating_pnl double, daily_pnl double, razon int, {CLOSE_FIELDS}"
+    ledger = fold_lanes(days, (*keys, "day"), "bar_ts", Accounts, inputs, adds, settings=(rules,))
+    close = {name: f"IF(razon > 0, {name}, NULL)" for name in _CLOSE}
+    return derive(ledger, **close, razon=f"get(array({', '.join(map(text, EXITS))}), razon - 1)")
 
 
 def bar_closes(ledger: DataFrame, *keys: str) -> DataFrame:

@@ -13,7 +13,8 @@ from barloom.functions.literals import number, text
 from barloom.functions.signals import consensus_values, fired_direction, momentum_vote, noise_verdict, side_name
 from barloom.operators.bars import BAR_KEY, HISTORY
 from barloom.operators.relational import project, summarize
-from barloom.operators.series import Series, as_of, latest, previous, total
+from barloom.operators.series import as_of, latest, previous, total
+from barloom.operators.votes import EXPERT_VOTES
 from barloom.rules import GUARDIAN_EXPERT, MOMENTUM_EXPERT, REGIMES, TradingRules
 from barloom.session import materialize
 
@@ -24,12 +25,11 @@ STANDING_SUMS = {"plugins": "joined", **{f"standing_{regime}": f"shift_{regime}"
 
 # Weights are rounded to multiples of 1 / this. Doubles add those exactly, so the running sums never drift.
 _WEIGHT_GRID = number(2**40)
-_EXPERT_VOTES = Series(("symbol", "experto_id"), "bar_ts", "day")
 
 
 def vote_shifts(votes: DataFrame, weights: DataFrame) -> DataFrame:
     """From ``final_votes``, per symbol and bar_ts: how many plug-ins first voted, and the shift per regime."""
-    cast = _EXPERT_VOTES.scan(project(votes, "*", day=utc_day("bar_ts")), replaced=previous("voto"))
+    cast = EXPERT_VOTES.scan(project(votes, "*", day=utc_day("bar_ts")), replaced=previous("voto"))
     changes = project(cast.where("NOT voto <=> replaced"), "*", change="voto - coalesce(replaced, 0)")
     on_grid = f"rint(weight * {_WEIGHT_GRID}) / {_WEIGHT_GRID}"
     by_regime = {f"weight_{regime}": f"max(IF(regime = '{regime}', {on_grid}, NULL))" for regime in REGIMES}
@@ -73,9 +73,13 @@ def with_ballots(bars: DataFrame, shifts: DataFrame | None, weights: DataFrame,
     return with_weights(seen, weights, momentum_weight=MOMENTUM_EXPERT, guardian_weight=GUARDIAN_EXPERT)
 
 
+def ballot_in_force(rules: TradingRules) -> str:
+    return "ballot_before" if rules.vote_lag else "ballot"
+
+
 def weighted_sum(rules: TradingRules) -> str:
     """SQL over ``with_ballots``. In a stable market the guardian votes; in a noisy one it damps those before it."""
-    ballot = "ballot_before" if rules.vote_lag else "ballot"
+    ballot = ballot_in_force(rules)
     momentum, standing = f"{ballot}.momentum * momentum_weight", f"{ballot}.standing[regime_id]"
     before, after = (f"({momentum} + {standing})", "0D") if rules.guardian_last else (momentum, standing)
     joined = f"{before} + {rules.guardian_stable_vote} * guardian_weight"

@@ -51,7 +51,8 @@ def exposed_peers(
 
     ``activity`` has, per symbol and day, the lists of times ``deciding`` and ``holding``.
     """
-    days = derive(returns, day="date_add(day, 1)").join(activity, HISTORY.slice_keys)
+    active = activity.where("size(deciding) + size(holding) > 0")
+    days = derive(returns, day="date_add(day, 1)").join(active, HISTORY.slice_keys)
     tiles, kernel = _tile_pairs(days, tile_symbols), partial(_peer_kernel, threshold)
     counts = map_groups(tiles, _TILE_PAIR, "symbol", kernel, ["symbol"], "bar_ts timestamp, peers int")
     return summarize(counts, BAR_KEY, peers="int(sum(peers))")

@@ -8,6 +8,7 @@ evaluates a block's frames side by side.
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -85,31 +86,40 @@ def _frame_kernel(pack: Pack) -> Iterator[tuple[np.ndarray, dict]]:
 
 
 def _frames_as_polled(times: np.ndarray, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Replay the rows in order and take down the frame at each wanted one.
+    """The frame at each wanted row, which must bring a newer bar. Only revised and late bars are taken one by one.
 
     A *link* is a row and the row of the bar before it, or -1 for none. Returns all links,
     and per frame the indices of its links, oldest first and padded in front with -1.
     """
-    known_times, versions, links = [], [], []
-    chain, frames = array("q", [-1] * FRAME_BARS), array("q")
-    for row, (time, wanted) in enumerate(zip(times.tolist(), is_wanted.tolist())):
-        slot = bisect_left(known_times, time)
-        if len(known_times) - slot > FRAME_BARS:
-            continue
-        if known_times[slot : slot + 1] != [time]:
-            known_times.insert(slot, time)
-            versions.insert(slot, row)
-            chain.insert(FRAME_BARS + slot, -1)
-        versions[slot] = row
-        for relinked in range(slot, min(slot + 2, len(versions))):
-            chain[FRAME_BARS + relinked] = len(links)
-            links.append((versions[relinked], versions[relinked - 1] if relinked else -1))
-        if wanted:
-            frames.extend(chain[-FRAME_BARS:])
-            if len(versions) > FRAME_BARS:
-                frames[-FRAME_BARS] = len(links)
-                links.append((versions[-FRAME_BARS], -1))
-    return np.array(links), np.frombuffer(frames, dtype=np.int64).reshape(-1, FRAME_BARS)
+    rows = len(times)
+    # Link r joins row r to the bar before it, link rows + r leaves it alone, and repairs follow those.
+    before, repairs = np.arange(-1, rows - 1), []
+    known_times, versions, chain, frames = [], [], array("i", [-1] * FRAME_BARS), []
+    is_newest = np.append(True, times[1:] > np.maximum.accumulate(times)[:-1])
+    for start, end in pairwise([-1, *np.flatnonzero(~is_newest).tolist(), rows]):
+        if start >= 0:
+            slot = bisect_left(known_times, times[start])
+            if known_times[slot] != times[start]:
+                known_times.insert(slot, times[start])
+                versions.insert(slot, start)
+                chain.insert(FRAME_BARS + slot, -1)
+            versions[slot] = start
+            for relinked in range(slot, min(slot + 2, len(versions))):
+                chain[FRAME_BARS + relinked] = 2 * rows + len(repairs)
+                repairs.append((versions[relinked], versions[relinked - 1] if relinked else -1))
+        if start + 1 < end:
+            before[start + 1] = versions[-1] if versions else -1
+            known_times.extend(times[start + 1 : end].tolist())
+            versions.extend(range(start + 1, end))
+            chain.extend(range(start + 1, end))
+            recent = chain[-(end - start + FRAME_BARS - 2) :]
+            windows = np.ndarray((end - start - 1, FRAME_BARS), np.int32, recent, strides=(recent.itemsize,) * 2)
+            frames.append(windows[is_wanted[start + 1 : end]])
+
+    links = np.column_stack([np.tile(np.arange(rows), 2), np.append(before, np.full(rows, -1))])
+    links, frames = np.vstack([links, np.array(repairs, np.int64).reshape(-1, 2)]), np.concatenate(frames)
+    frames[:, 0] = np.where(frames[:, 0] < 0, -1, rows + links[frames[:, 0], 0])
+    return links, frames
 
 
 def _moves(pack: Pack, now: np.ndarray, before: np.ndarray) -> dict[str, np.ndarray]:

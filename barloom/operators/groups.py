@@ -28,6 +28,8 @@ cloudpickle.register_pickle_by_value(barloom)
 FOLD_STATE = "fold_state"
 FOLD_ENTRY = "fold_entry"
 
+_LANES = 256
+
 
 @dataclass(frozen=True)
 class Pack:
@@ -130,6 +132,54 @@ def fold_rows(
                 new.append(pa.array(saved, pa.string()))
             yield pa.record_batch([batch[name] for name in kept] + new, names=names)
 
+    # Spark drops a repartitioning by the very keys of a join before it, and may yet broadcast that join.
+    ordered = rows.repartition(F.hash(*keys)).sortWithinPartitions(*keys, F.expr(order))
+    return project(ordered, "*", **dict(zip(arguments, inputs))).mapInArrow(run, schema)
+
+
+def fold_lanes(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    new_state: Callable,
+    inputs: Sequence[str],
+    adds: str,
+    settings: tuple = (),
+) -> DataFrame:
+    """Like ``fold_rows``, for many short groups: each is a *lane*, and one NumPy step advances all lanes.
+
+    ``new_state(lanes)`` has an array per attribute. Its ``step`` takes and returns an array per
+    column, and replaces its attributes instead of writing into them. Only doubles may be null.
+    """
+    added = StructType.fromDDL(adds)
+    resumable = FOLD_STATE in rows.columns
+    kept = [name for name in rows.columns if name != FOLD_STATE]
+    arguments = [f"_input_{index}" for index in range(len(inputs))]
+    schema = StructType([rows.schema[name] for name in kept] + added.fields)
+    if resumable:
+        schema.add(FOLD_STATE, "string")
+    names, types = schema.names, [to_arrow_type(field.dataType) for field in added]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pack in _packs(batches, keys, _LANES):
+            state, starts, ends = new_state(len(pack.starts)), pack.starts.copy(), np.append(pack.starts[1:], len(pack))
+            for lane, saved in enumerate(pack.rows[FOLD_STATE].take(starts).to_pylist() if resumable else ()):
+                for name, value in json.loads(saved or "{}").items():
+                    getattr(state, name)[lane] = value or 0
+                starts[lane] += saved is not None
+            walked, results = _advance(state, settings, [pack[name] for name in arguments], starts, ends - starts)
+            sources = np.full(len(pack), -1)
+            sources[walked] = np.arange(len(walked))
+            sources = pa.array(sources, mask=sources < 0)
+            results = results or [np.zeros(0)] * len(types)
+            new = [_as_arrow(column, kind).take(sources) for column, kind in zip(results, types)]
+            if resumable:
+                saved = np.full(len(pack), None)
+                lanes = zip(*(values.tolist() for values in vars(state).values()))
+                saved[ends - 1] = [json.dumps(dict(zip(vars(state), lane))) for lane in lanes]
+                new.append(pa.array(saved, pa.string()))
+            yield pa.record_batch([pack.rows[name] for name in kept] + new, names=names)
+
     ordered = rows.repartition(*keys).sortWithinPartitions(*keys, F.expr(order))
     return project(ordered, "*", **dict(zip(arguments, inputs))).mapInArrow(run, schema)
 
@@ -157,6 +207,22 @@ def dense_array(lists: pa.Array, *shape: int) -> np.ndarray:
     return pc.list_flatten(lists, recursive=True).to_numpy(zero_copy_only=False).reshape(len(lists), *shape)
 
 
+def _advance(state, settings: tuple, inputs: list, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list]:
+    """Step every lane to its end. Returns the rows in the order walked, and the result columns in that order."""
+    final, lanes, walked, results = dict(vars(state)), np.arange(len(starts)), [starts[:0]], []
+    for since, until in pairwise(np.union1d(lengths, [0])):
+        going = lengths[lanes] > since
+        lanes = lanes[going]
+        vars(state).update({name: values[going] for name, values in vars(state).items()})
+        rows = np.add.outer(np.arange(since, until), starts[lanes])
+        results.extend(map(partial(state.step, *settings), *(column[rows] for column in inputs)))
+        walked.append(rows.ravel())
+        for name, values in vars(state).items():
+            final[name][lanes] = values
+    vars(state).update(final)
+    return np.concatenate(walked), [np.concatenate(column) for column in zip(*results)]
+
+
 def _sum_within_partitions(rows: DataFrame, keys: list[str], statistic: Statistic) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, sums = None, None

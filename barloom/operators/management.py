@@ -4,15 +4,15 @@ Swings and zones are window expressions over the closes. Only the position itsel
 state machine, and as it ends with the day's last bar, days fold independently.
 """
 
-import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from barloom.functions.amounts import PNL_DECIMALS
 from barloom.functions.signals import side_name
 from barloom.operators.bars import HISTORY
-from barloom.operators.groups import fold_rows
+from barloom.operators.groups import fold_lanes
 from barloom.operators.relational import project
 from barloom.operators.series import latest
 from barloom.operators.structure import DEFAULT_ZONE_RULES, ZoneRules, confirmed_peak, sharp_move
@@ -21,10 +21,10 @@ from barloom.session import materialize
 ATR_STOP_DISTANCE = "IF(atr_act > 0 AND sl_factor_atr > 0, atr_act * sl_factor_atr, NULL)"
 
 _OUTCOME = (
-    "exit_reason string, opened_at bigint, held_direction int, entry_price double, initial_stop double, "
-    "final_stop double, stop_moves int, break_even_at bigint, partial_at bigint, partial_price double, pnl double"
+    "closes boolean, is_stopped boolean, opened_at bigint, held_direction int, entry_price double, "
+    "initial_stop double, final_stop double, partial_price double, stop_moves int, break_even_at bigint, "
+    "partial_at bigint, pnl double"
 )
-_NO_OUTCOME = (None,) * 11
 
 
 @dataclass(frozen=True)
@@ -40,66 +40,59 @@ class Management:
 DEFAULT_MANAGEMENT = Management()
 
 
-class Position:
-    """One unit, long or short. Prices are multiplied by the direction, so a gain is always up."""
+class Positions:
+    """One unit, long or short, on each of many days. Prices are multiplied by the direction, so a gain is always up."""
 
-    def __init__(self):
-        self.direction = 0
+    def __init__(self, days: int):
+        self.direction, self.opened_at, self.age, self.stop_moves = np.zeros((4, days), np.int64)
+        self.entry, self.target, self.stop, self.initial_stop = np.zeros((4, days))
+        self.break_even_at, self.partial_at, self.partial_level = np.full((3, days), np.nan)
 
     def step(
         self,
         rules: Management,
-        at: int,
-        price: float,
-        is_last: bool,
-        signal: int,
-        first_stop: float,
-        target: float,
-        new_low: float,
-        new_high: float,
+        at: np.ndarray,
+        price: np.ndarray,
+        is_last: np.ndarray,
+        signal: np.ndarray,
+        first_stop: np.ndarray,
+        target: np.ndarray,
+        new_low: np.ndarray,
+        new_high: np.ndarray,
     ) -> tuple:
-        if not self.direction:
-            if signal and not is_last and not math.isnan(first_stop):
-                self._open(at, signal, signal * price, signal * first_stop, signal * target)
-            return _NO_OUTCOME
-        level = self.direction * price
-        if level <= self.stop or is_last:
-            return self._close(rules, level)
-
-        self.age += 1
-        if self.partial_at is None and level >= self.target:
-            self.partial_at, self.partial_level = at, level
-        swing = new_low if self.direction > 0 else -new_high
-        if self.age > rules.swing_bars and self.stop < swing < level:
-            self.stop, self.stop_moves = swing, self.stop_moves + 1
-        is_due = self.age >= rules.break_even_after or self.partial_at is not None
-        if is_due and self.stop < self.entry < level:
-            self.stop, self.break_even_at = self.entry, at
-        return _NO_OUTCOME
-
-    def _open(self, at: int, direction: int, entry: float, stop: float, target: float) -> None:
-        self.opened_at, self.direction, self.entry, self.target = at, direction, entry, target
-        self.stop = self.initial_stop = stop
-        self.age = self.stop_moves = 0
-        self.break_even_at = self.partial_at = None
-        self.partial_level = math.nan
-
-    def _close(self, rules: Management, level: float) -> tuple:
-        side, self.direction = self.direction, 0
-        mean_exit = level if self.partial_at is None else level + rules.partial_share * (self.partial_level - level)
-        return (
-            "stop" if level <= self.stop else "day_end",
-            self.opened_at,
-            side,
-            side * self.entry,
-            side * self.initial_stop,
-            side * self.stop,
-            self.stop_moves,
-            self.break_even_at,
-            self.partial_at,
-            side * self.partial_level,
-            round(mean_exit - self.entry, PNL_DECIMALS),
-        )
+        """One bar of every day: close the position, or manage it, or else open one."""
+        is_held, level = self.direction != 0, self.direction * price
+        closes = is_held & ((level <= self.stop) | is_last)
+        outcome = closes, *self._outcome(rules, level)
+        self._manage(rules, at, level, np.where(self.direction > 0, new_low, -new_high))
+
+        side = signal * ~(is_last | np.isnan(first_stop))
+        opened = {"direction": side, "opened_at": at, "age": 0, "stop_moves": 0}
+        opened |= {"entry": side * price, "target": side * target}
+        opened |= dict.fromkeys(("stop", "initial_stop"), side * first_stop)
+        opened |= dict.fromkeys(("break_even_at", "partial_at", "partial_level"), np.nan)
+        vars(self).update({name: np.where(is_held, getattr(self, name), value) for name, value in opened.items()})
+        self.direction = self.direction * ~closes
+        return outcome
+
+    def _manage(self, rules: Management, at: np.ndarray, level: np.ndarray, swing: np.ndarray) -> None:
+        self.age = self.age + 1
+        takes_part = np.isnan(self.partial_at) & (level >= self.target)
+        self.partial_at = np.where(takes_part, at, self.partial_at)
+        self.partial_level = np.where(takes_part, level, self.partial_level)
+        trails = (self.age > rules.swing_bars) & (self.stop < swing) & (swing < level)
+        self.stop, self.stop_moves = np.where(trails, swing, self.stop), self.stop_moves + trails
+        is_due = (self.age >= rules.break_even_after) | ~np.isnan(self.partial_at)
+        breaks_even = is_due & (self.stop < self.entry) & (self.entry < level)
+        self.stop = np.where(breaks_even, self.entry, self.stop)
+        self.break_even_at = np.where(breaks_even, at, self.break_even_at)
+
+    def _outcome(self, rules: Management, level: np.ndarray) -> tuple:
+        mean_exit = level + rules.partial_share * np.where(np.isnan(self.partial_at), 0, self.partial_level - level)
+        prices = (self.direction * held for held in (self.entry, self.initial_stop, self.stop, self.partial_level))
+        events = self.stop_moves, self.break_even_at, self.partial_at
+        pnl = (mean_exit - self.entry).round(PNL_DECIMALS)
+        return level <= self.stop, self.opened_at, self.direction, *prices, *events, pnl
 
 
 def with_trade_levels(bars: DataFrame, rules: Management) -> DataFrame:
@@ -145,8 +138,8 @@ def manage_positions(bars: DataFrame, rules: Management) -> DataFrame:
     levels = ("first_stop", "target", "new_low", "new_high")
     inputs = ("unix_micros(bar_ts)", "close_price", "is_last", "direction", *levels)
     placed = with_trade_levels(bars, rules)
-    outcomes = fold_rows(placed, HISTORY.slice_keys, HISTORY.order, Position, inputs, _OUTCOME, settings=(rules,))
-    return outcomes.where("exit_reason IS NOT NULL").selectExpr(
+    outcomes = fold_lanes(placed, HISTORY.slice_keys, HISTORY.order, Positions, inputs, _OUTCOME, settings=(rules,))
+    return outcomes.where("closes").selectExpr(
         "symbol",
         "timestamp_micros(opened_at) AS opened_ts",
         f"{side_name('held_direction')} AS side",
@@ -159,6 +152,6 @@ def manage_positions(bars: DataFrame, rules: Management) -> DataFrame:
         "partial_price",
         "bar_ts AS closed_ts",
         "close_price AS exit_price",
-        "exit_reason",
+        "IF(is_stopped, 'stop', 'day_end') AS exit_reason",
         "pnl",
     )

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from barloom.operators.relational import newest, project, summarize
+from barloom.functions.clock import utc_day
+from barloom.operators.relational import newest, project, stack, summarize
+from barloom.operators.series import Series, previous
 
+EXPERT_VOTES = Series(("symbol", "experto_id"), "bar_ts", "day")
 VOTE_KEY = ("symbol", "experto_id", "bar_ts")
 IS_CAST = "experto_id IS NOT NULL AND voto IN (-1, 0, 1)"
 IS_USABLE = f"{IS_CAST} AND bar_ts IS NOT NULL"
@@ -22,6 +25,14 @@ def final_votes(votes: DataFrame, *columns: str) -> DataFrame:
     return newest(votes.where(IS_USABLE), VOTE_KEY, "vote_id", ("voto", *columns))
 
 
+def vote_spans(votes: DataFrame) -> DataFrame:
+    """Each of the ``final_votes`` with the time for which it stands: from_ts to until_ts, null for the last."""
+    scanned = EXPERT_VOTES.scan(project(votes, "*", day=utc_day("bar_ts")), before=previous("struct(bar_ts, voto)"))
+    replaced = project(scanned, *EXPERT_VOTES.keys, "before.voto", from_ts="before.bar_ts", until_ts="bar_ts")
+    standing = summarize(votes, EXPERT_VOTES.keys, voto="max_by(voto, bar_ts)", from_ts="max(bar_ts)")
+    return stack(replaced.where("from_ts IS NOT NULL"), standing)
+
+
 def tallied_votes(votes: DataFrame) -> DataFrame:
     """Per expert and bar, the number of ``votes``, how many are ``usable``, and the last such vote."""
     last = {name: f"max_by({name}, vote_id) FILTER (WHERE {IS_USABLE})" for name in ("voto", "confianza")}

@@ -8,10 +8,10 @@ from barloom.functions.literals import number, text
 from barloom.functions.signals import REGIME_PROBABILITIES
 from barloom.operators.account import IS_CLOSE, trade_bars, trading_days
 from barloom.operators.bars import BAR_KEY, HISTORY, history_bars
-from barloom.operators.consensus import decisions
+from barloom.operators.consensus import ballot_in_force, decisions
 from barloom.operators.relational import project, stack, summarize
-from barloom.operators.series import as_of, latest, window
-from barloom.operators.votes import IS_USABLE, final_votes
+from barloom.operators.series import window
+from barloom.operators.votes import IS_USABLE, final_votes, vote_spans
 from barloom.operators.windows import ATR_LABEL, FAST_LABEL, LabelSpec, class_vote
 from barloom.plans.trading import history_consensus
 from barloom.rules import (
@@ -155,7 +155,7 @@ def _bars_with_outcome(spark: SparkSession, tables_dir: str, label: LabelSpec, *
 
 def _backed_clusters(spark: SparkSession, tables_dir: str, rules: TradingRules) -> DataFrame:
     """One row per closed cluster and expert that backed it."""
-    days = trading_days(history_consensus(spark, tables_dir, rules), "momentum_vote", "is_stable")
+    days = trading_days(history_consensus(spark, tables_dir, rules), ballot_in_force(rules), "previous_ts")
     ledger = materialize(trade_bars(days, rules))
     closes = project(
         ledger.where(IS_CLOSE),
@@ -165,16 +165,22 @@ def _backed_clusters(spark: SparkSession, tables_dir: str, rules: TradingRules)
         trade_date=utc_day("bar_ts"),
         bar_ts="timestamp_micros(opened_at)",
     )
-    bars = project(ledger.where("NOT ends_day"), *BAR_KEY, "momentum_vote", "is_stable", regime="string(regime_id)")
-    clusters = materialize(closes.join(bars, list(BAR_KEY)))
+    context = {"regime": "string(regime_id)", "heard_ts": "previous_ts" if rules.vote_lag else "bar_ts"}
+    bars = project(ledger.where("NOT ends_day"), *BAR_KEY, f"{ballot_in_force(rules)}.*", **context)
+    clusters = materialize(closes.join(bars.drop("standing"), list(BAR_KEY)))
 
-    ballots = f"map({text(MOMENTUM_EXPERT)}, momentum_vote, {text(GUARDIAN_EXPERT)}, int(is_stable))"
+    guardian = f"int(is_stable) * {rules.guardian_stable_vote}"
+    ballots = f"map({text(MOMENTUM_EXPERT)}, momentum, {text(GUARDIAN_EXPERT)}, {guardian})"
     built_in = clusters.selectExpr("*", f"explode({ballots}) AS (experto_id, standing_vote)")
-    votes = final_votes(read_table(spark, tables_dir, "expert_votes"))
-    panels = summarize(votes, ["symbol"], panel="collect_set(experto_id)")
-    asked = project(clusters.join(panels, "symbol"), *clusters.columns, experto_id="explode(panel)")
-    plug_ins = as_of(asked, votes, ("symbol", "experto_id"), "bar_ts", standing_vote=latest("voto"))
-    return stack(built_in, plug_ins).where("standing_vote = first_direction")
+    # A vote meets a day's clusters in one row, so only those that it backs are ever listed.
+    dated = project(clusters, "*", day=utc_day("heard_ts"))
+    days = summarize(dated, HISTORY.slice_keys, opened="collect_list(struct(*))")
+    spans = vote_spans(final_votes(read_table(spark, tables_dir, "expert_votes"))).where("voto != 0")
+    spans = spans.join(summarize(clusters, HISTORY.keys, last_ts="max(bar_ts)"), "symbol").where("from_ts <= last_ts")
+    spans = project(spans, "*", day=f"explode(sequence({utc_day('from_ts')}, {utc_day('least(until_ts, last_ts)')}))")
+    backs = "one.first_direction = voto AND one.heard_ts >= from_ts AND (one.heard_ts < until_ts) IS NOT FALSE"
+    plug_ins = spans.join(days, HISTORY.slice_keys).selectExpr("experto_id", f"inline(filter(opened, one -> {backs}))")
+    return stack(built_in.where("standing_vote = first_direction"), plug_ins)
 
 
 def _daily_files(learned: DataFrame, weights: DataFrame) -> DataFrame:

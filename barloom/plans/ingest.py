@@ -21,7 +21,7 @@ def history_csv_import(spark: SparkSession, tables_dir: str, output_dir: str | N
 
     Returns every line with its values or its fault: cell_count, bad_time or bad_number.
     """
-    sound, faulty = parse_lines(read_table(spark, tables_dir, "history_csv"))
+    sound, faulty = parse_lines(read_table(spark, tables_dir, "history_csv"), store=True)
     stored = Output(spark, output_dir).save_all(rows=sound, quarantine=faulty)
     return stack(*stored.values()).selectExpr("line_id", "symbol", "fault", "bar_ts", *MARKET_COLUMNS)
 

@@ -21,6 +21,7 @@ from barloom.operators.account import (
     PNL_AFTER_STATUS,
     bar_closes,
     bar_status,
+    exit_code,
     trade_bars,
     trading_days,
     with_totals,
@@ -285,7 +286,7 @@ def emergency_exits(
         days,
         rules,
         may_open=f"NOT {flash}",
-        forced_exit=f"IF({flash}, {text(FLASH_CRASH)}, NULL)",
+        forced_exit=f"IF({flash}, {exit_code(FLASH_CRASH)}, 0)",
         trend=f"IF(regime_id IN {TREND_REGIMES}, ema_princ_slope, NULL)",
     )
     return bar_closes(ledger)

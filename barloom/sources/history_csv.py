@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from barloom.functions.literals import text
-from barloom.operators.relational import computed_once, project
+from barloom.operators.relational import computed_once, derive, project
+from barloom.session import materialize
 from barloom.sources.schemas import MARKET_COLUMNS
 
 _HEADER = r"\A *Timestamp *(,|\z)"
@@ -12,11 +13,11 @@ _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _NUMBERS_AFTER_TIME = rf"\A[^,]*+(?:, *+(?:{_NUMBER})?+ *+)*+\z"
 
 
-def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_lines(lines: DataFrame, store: bool = False) -> tuple[DataFrame, DataFrame]:
     """The sound lines with their values, and the others with their ``fault``. Blanks and headers are skipped.
 
     Spark's CSV reader is too forgiving here: it accepts NaN and infinity as numbers and
-    cannot say why it rejected a line.
+    cannot say why it rejected a line. With ``store``, both results share one pass over the lines.
     """
     content = lines.where(f"trim(raw_line) != '' AND raw_line NOT RLIKE {text(_HEADER)}")
     time = f"IF(trim(cells[0]) RLIKE {text(_TIME)}, try_cast(trim(cells[0]) || 'Z' AS TIMESTAMP), NULL)"
@@ -32,6 +33,8 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
               OR greatest(array_max(numbers), -array_min(numbers)) = double('Infinity') THEN 'bad_number'
         END""",
     )
+    if store:
+        checked = materialize(derive(checked.drop("cells"), raw_line="IF(fault IS NULL, NULL, raw_line)"))
     values = {name: f"get(numbers, {index})" for index, name in enumerate(MARKET_COLUMNS)}
     sound = project(checked.where("fault IS NULL"), "line_id", "symbol", bar_ts="time", **values)
     return sound, checked.where("fault IS NOT NULL").selectExpr("line_id", "symbol", "fault", "raw_line")

@@ -1,15 +1,17 @@
 """The deciding process: weigh the standing votes at each pulse and fire."""
 
-import math
-from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.catalog import job
 from barloom.functions.clock import MICROS_PER_SECOND
 from barloom.functions.signals import consensus_values, fired_direction, side_name
-from barloom.operators.groups import fold_rows
+from barloom.operators.groups import Pack, map_groups
 from barloom.operators.relational import derive, first_and_last, project, stack, summarize
 from barloom.operators.series import window
 from barloom.rules import DEFAULT_RULES, GUARDIAN_EXPERT, TradingRules
@@ -39,53 +41,48 @@ _SLOT = ("session_id", "role", "experto_id")
 
 @dataclass(frozen=True)
 class Reputations:
-    """All saved weight files, oldest first."""
+    """All saved weight files: their times, oldest first, and each expert's weights by file number and regime."""
 
     saved_at: list[int]
-    weights: list[dict[str, dict[str, float]]]
+    weights: dict[str, dict[tuple[int, str], float]]
 
     @classmethod
     def read(cls, files: DataFrame) -> "Reputations":
         rows = parse_files(files).selectExpr("unix_micros(saved_at)", "version_id", "regime", "experto_id", "weight")
-        versions = {}
-        for saved_at, version_id, regime, expert, weight in collect_settings(rows, MAX_SAVED_WEIGHTS, "saved weights"):
-            versions.setdefault((saved_at, version_id), {}).setdefault(regime, {})[expert] = weight
-        order = sorted(versions)
-        return cls([saved_at for saved_at, _ in order], [versions[version] for version in order])
-
-    def in_force(self, at: int) -> dict[str, dict[str, float]]:
-        saved = bisect_right(self.saved_at, at)
-        return self.weights[saved - 1] if saved else {}
+        rows, weights = collect_settings(rows, MAX_SAVED_WEIGHTS, "saved weights"), {}
+        numbers = {version: number for number, version in enumerate(sorted({row[:2] for row in rows}), start=1)}
+        for saved_at, version_id, regime, expert, weight in rows:
+            weights.setdefault(expert, {})[numbers[saved_at, version_id], regime] = weight
+        return cls([saved_at for saved_at, _ in numbers], weights)
 
 
 class Panel:
-    """A session's standing votes, split by whether the expert first voted before the guardian did."""
-
-    def __init__(self):
-        self.before_guardian, self.from_guardian = {}, {}
-        self.weights = None
-        self.closed_at = -math.inf
-
-    def step(
-        self, reputations: Reputations, rules: TradingRules, role: str, at: int, expert: str, vote: int, regime: str
-    ) -> tuple:
-        """Take in one message. A pulse gives the weighted sum and the microseconds since the last close."""
-        if self.weights is None or role in ("close", "result"):
-            self.weights = reputations.in_force(at)
-        if role == "close":
-            self.closed_at = at
-        elif role == "vote":
-            is_early = expert in self.before_guardian or not (self.from_guardian or expert == GUARDIAN_EXPERT)
-            (self.before_guardian if is_early else self.from_guardian)[expert] = vote
-        elif role == "pulse":
-            weights = self.weights.get(regime, {})
-            early, late = (
-                sum(standing * weights.get(voter, 1.0) for voter, standing in votes.items())
-                for votes in (self.before_guardian, self.from_guardian)
-            )
-            damping = rules.veto_damping if self.from_guardian.get(GUARDIAN_EXPERT) == 0 else 1.0
-            return early * damping + late, float(at - self.closed_at)
-        return None, None
+    """The standing votes at each pulse of a slice, as running sums of the votes' changes."""
+
+    def __init__(self, messages: Pack, pulses: np.ndarray):
+        rows = np.flatnonzero(messages["role"] == "vote")
+        self.seats, self.experts = pd.factorize(messages["experto_id"][rows])
+        votes = pd.Series(messages["voto"][rows])
+        self.changes = (votes - votes.groupby(self.seats).shift(fill_value=0)).to_numpy()
+        self.votes_before = np.searchsorted(rows, pulses)
+
+    def weighted_sums(self, weights: dict[str, np.ndarray], veto_damping: float) -> np.ndarray:
+        """Experts without ``weights`` count 1. A guardian at 0 damps those who first voted before it did."""
+        is_guardian = self.experts == GUARDIAN_EXPERT
+        is_early, is_weighted = np.cumsum(is_guardian) == 0, np.isin(self.experts, list(weights))
+        vetoes = (self._so_far(is_guardian[self.seats]) > 0) & (self._standing(is_guardian) == 0)
+        early, late = (
+            self._standing(side & ~is_weighted)
+            + sum(self._standing(self.experts == name) * weights[name] for name in self.experts[side & is_weighted])
+            for side in (is_early, ~is_early)
+        )
+        return early * np.where(vetoes, veto_damping, 1.0) + late
+
+    def _standing(self, chosen: np.ndarray) -> np.ndarray:
+        return self._so_far(self.changes * chosen[self.seats])
+
+    def _so_far(self, per_vote: np.ndarray) -> np.ndarray:
+        return np.append(0, np.cumsum(per_vote))[self.votes_before]
 
 
 @job
@@ -108,17 +105,10 @@ def executor_stream(
 
     def step(rows: DataFrame, _: int) -> tuple[Writes, DataFrame]:
         reputations = Reputations.read(read_table(spark, tables_dir, "reputation_files"))
-        weighed = fold_rows(
-            stack(rows, _recaps(rows)),
-            SESSIONS.slice_keys,
-            "msg_id",
-            Panel,
-            ("role", "unix_micros(received_at)", "experto_id", "coalesce(voto, 0)", "string(regime_id)"),
-            "weighted_sum double, since_close double",
-            settings=(reputations, rules),
-        )
+        kernel, kept = partial(_weigh_pulses, reputations, rules), rows.drop("role", "experto_id", "voto").columns
+        added = "weighted_sum double, since_close double"
         pulses = project(
-            weighed.where("is_new AND role = 'pulse'"),
+            map_groups(stack(rows, _recaps(rows)), SESSIONS.slice_keys, "msg_id", kernel, kept, added),
             "*",
             **consensus_values("weighted_sum"),
             blocked=f"since_close < {block_seconds * MICROS_PER_SECOND}",
@@ -137,6 +127,27 @@ def executor_stream(
     return states.read().selectExpr(*MESSAGE_KEY, *columns)
 
 
+def _weigh_pulses(reputations: Reputations, rules: TradingRules, messages: Pack) -> Iterator[tuple[np.ndarray, dict]]:
+    """For each new pulse of a slice, the weighted sum and the microseconds since the last close."""
+    roles, at = messages["role"], messages["received_at"].astype(np.int64)
+    pulses = np.flatnonzero((roles == "pulse") & messages["is_new"])
+    if not len(pulses):
+        return
+    closed, loaded = (
+        np.maximum.accumulate(np.where(np.isin(roles, kinds), np.arange(len(roles)), -1))[pulses]
+        for kinds in (["close"], ["close", "result"])
+    )
+    files = np.searchsorted(reputations.saved_at, at[np.maximum(loaded, 0)], side="right")
+    cases, case = np.unique([files, messages["regime_id"][pulses].astype(np.int64)], axis=1, return_inverse=True)
+    panel = Panel(messages, pulses)
+    weights = {
+        expert: np.array([reputations.weights[expert].get((file, str(regime)), 1.0) for file, regime in cases.T])[case]
+        for expert in reputations.weights.keys() & panel.experts
+    }
+    since_close = np.where(closed < 0, np.inf, at[pulses] - at[closed])
+    yield pulses, {"weighted_sum": panel.weighted_sums(weights, rules.veto_damping), "since_close": since_close}
+
+
 def _recaps(rows: DataFrame) -> DataFrame:
     """For each slice of a session, copies of the earlier messages that are still in effect.
 

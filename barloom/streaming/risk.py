@@ -6,10 +6,7 @@ slice starts a *stretch* that can be folded without knowing the past. A session
 messages at all, so a long stretch is folded in pieces.
 """
 
-import math
 from collections.abc import Sequence
-from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,12 +16,10 @@ from barloom.functions.literals import number, text
 from barloom.functions.signals import side_direction
 from barloom.operators.account import (
     CLOSE_COLUMNS,
+    CLOSE_FIELDS,
     IS_CLOSE,
     NO_SAVED_STATE,
     PNL_AFTER_STATUS,
-    Account,
-    Cluster,
-    run_account,
     saved_state,
     with_day_ends,
     with_totals,
@@ -36,21 +31,11 @@ from barloom.operators.series import Running, Series, greatest, latest, least, t
 from barloom.rules import CHAMPION_MODEL, DEFAULT_RULES, TradingRules
 from barloom.session import materialize
 from barloom.sources import bus
+from barloom.streaming.clusters import GIVE_UP_BELOW, PROTECT_BELOW, ConfidenceExit, ManagedCluster
 from barloom.streaming.ordered import OrderedStream
 from barloom.streaming.runner import CATCH_UP, Pace, Writes
 from barloom.streaming.sessions import MESSAGE_KEY, SESSIONS, on, only_on, subscribe
 
-# The model's confidence below which a winning cluster is closed, and below which any cluster is.
-PROTECT_BELOW = 0.40
-GIVE_UP_BELOW = 0.30
-
-# Reasons for a confidence exit.
-GAVE_UP = "EUTANASIA"
-CHANGED_SIDES = "REVERSION"
-PROTECTED_PROFIT = "PROTECCION"
-
-# A PnL bound from sums must lie this far below 0 to be trusted.
-_ROUNDING_MARGIN = 1e-3
 _PRICE = "coalesce(close_price, price_at_entry, 0D)"
 # Several decisions, as the arguments of Cluster.add_several.
 _NEW_ORDERS = {
@@ -62,45 +47,6 @@ _NEW_ORDERS = {
 }
 
 
-class ConfidenceExit(Cluster):
-    """Open orders that stay open only while the model stands behind them."""
-
-    def step(self, is_quote: bool, price: float, vote: int, confidence: float, *new_orders) -> tuple:
-        """Answer a quote, if there is one, then add the orders that came after it."""
-        answer = self._review(price, vote, confidence) if is_quote and self.orders else (None, None, None)
-        self.add_several(*new_orders)
-        return answer
-
-    def glides(self, gives_up: bool, low: float, high: float, best_long: float, best_short: float, *new_orders) -> bool:
-        """Pass over quotes that surely close nothing, and add their orders.
-
-        The ``best`` are the highest PnL of those orders alone at any quote that would close a winning cluster.
-        """
-        held = max(self.pnl(low), self.pnl(high)) if self.orders else 0.0
-        best = best_long if (self.first_direction if self.orders else new_orders[1]) > 0 else best_short
-        if gives_up or held + best > -_ROUNDING_MARGIN * bool(held or best):
-            return False
-        self.add_several(*new_orders)
-        return True
-
-    def identity(self) -> int:
-        """Every decision adds an order, so their number tells where the cluster began."""
-        return self.orders
-
-    def _review(self, price: float, vote: int, confidence: float) -> tuple:
-        """The orders' PnL, the reason to close them, if any, and the number left."""
-        pnl, reason = self.pnl(price), None
-        if pnl <= 0:
-            reason = GAVE_UP if confidence < GIVE_UP_BELOW else None
-        elif vote * self.first_direction < 0:
-            reason = CHANGED_SIDES
-        elif vote == 0 or confidence < PROTECT_BELOW:
-            reason = PROTECTED_PROFIT
-        if reason:
-            self.orders = 0
-        return pnl, reason, self.orders
-
-
 @job
 def risk_manager_stream(
     spark: SparkSession,
@@ -264,16 +210,20 @@ def _unlimited_ledger(rows: DataFrame, rules: TradingRules) -> DataFrame:
     is_empty = "ordered_at IS NULL OR ordered_at < doubted_at"
     days = SESSIONS.scan(dated, day=total("starts_day"), stretch=_stretch(is_empty)).fillna(-1, "stretch")
     days = with_day_ends(project(days.drop("doubted_at", "ordered_at"), "*", piece=PIECE), "day", "day - starts_day")
-    rules = replace(rules, daily_loss_limit=-math.inf)
     direction = f"IF(price_at_entry IS NULL, 0, {side_direction('action')})"
-    inputs = {"price": _PRICE, "is_quote": on(bus.MARKET), "consensus": consensus, "direction": direction}
+
+    def fold(messages: DataFrame, piece_keys: Sequence[str]) -> DataFrame:
+        inputs = ("msg_id", _PRICE, "ends_day", on(bus.MARKET), consensus, direction)
+        answer = f"open_orders int, floating_pnl double, razon string, {CLOSE_FIELDS}"
+        return fold_rows(messages, piece_keys, "msg_id", ManagedCluster, inputs, answer, settings=(rules,))
+
     summary = {
         "ends_day": "any(ends_day)",
         "orders": f"count_if({direction} != 0)",
         **_extremes(price=only_on(bus.MARKET, _PRICE), consensus=consensus),
     }
-    fold, keys = partial(run_account, rules=rules, at="msg_id", **inputs), ("session_id", "day", "stretch")
-    return fold_in_pieces(materialize(days), keys, "msg_id", fold, Account, summary, settings=(rules,))
+    keys = ("session_id", "day", "stretch")
+    return fold_in_pieces(materialize(days), keys, "msg_id", fold, ManagedCluster, summary, settings=(rules,))
 
 
 def _within_loss_limit(ledger: DataFrame, rules: TradingRules) -> DataFrame:

@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barloom.catalog import all_jobs
-from barloom.operators import account
 from barloom.operators.groups import fold_rows
 from barloom.operators.pieces import PIECE_SLICES
 from barloom.session import BLOCK_ROWS_SETTING
@@ -99,8 +98,7 @@ def test_a_session_without_natural_cuts_is_folded_in_pieces(spark, default_sizes
         largest.append(rows.groupBy(*keys).count().selectExpr("max(count)").first()[0])
         return fold_rows(rows, keys, *arguments, **settings)
 
-    for module in (risk, account):
-        monkeypatch.setattr(module, "fold_rows", measured)
+    monkeypatch.setattr(risk, "fold_rows", measured)
     expected = [row for row in plain.run(process, tables) if "razon" in row]
     assert sum(row["razon"] is not None for row in expected) > 20
     assert_same(job(spark, tables.path), expected, ["msg_id"])
