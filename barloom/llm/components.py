@@ -16,14 +16,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = settle(links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent"))
     while True:
-        lowest = edges.groupBy("node").agg(F.min("parent").alias("low"), F.max("parent").alias("high"))
-        above = lowest.selectExpr("node AS low", "low AS next")
-        jumped = settle(lowest.join(above, "low", "left"))
+        lowest = settle(edges.groupBy("node").agg(F.min("parent").alias("low"), F.max("parent").alias("high")))
+        jumped = lowest.join(lowest.selectExpr("node AS low", "low AS next"), "low", "left")
         if not jumped.where("next IS NOT NULL OR low < high").count():
-            return jumped.selectExpr("node AS id", "low AS component_id")
+            return lowest.selectExpr("node AS id", "low AS component_id")
         kept = jumped.selectExpr("node", "coalesce(next, low) AS parent")
-        forks = jumped.where("low < high").selectExpr("node", "coalesce(next, low) AS target")
-        hooks = edges.join(forks, "node").where("parent > target").selectExpr("parent AS node", "target AS parent")
+        forks = lowest.where("low < high").select("node", "low")
+        hooks = edges.join(forks, "node").where("parent > low").selectExpr("parent AS node", "low AS parent")
         edges = settle(kept.union(hooks).distinct())
 
 

@@ -142,7 +142,7 @@ def _still_apart(members: DataFrame) -> DataFrame:
     """The members of neighbourhoods that span several components. Those of the largest need not meet each other."""
     parts = members.groupBy("leader", "component_id").count().groupBy("leader")
     split = parts.agg(F.expr("max_by(component_id, (count, component_id)) AS largest"), F.count("*").alias("parts"))
-    apart = members.join(split.where("parts > 1"), "leader")
+    apart = members.join(settle(split.where("parts > 1")), "leader")
     return settle(apart.selectExpr(*members.columns, "component_id = largest AS passive"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.kernels import Batches, map_batches, whole_groups
+from barloom.llm.staging import settle
 from barloom.session import shuffle_partitions
 
 _TILE_KEYS = ("leader", "low_block", "high_block")
@@ -58,7 +59,7 @@ class Tile:
 def neighbourhoods(entries: DataFrame) -> DataFrame:
     """From ``entries`` (id, bucket), the distinct (leader, id) of all buckets with more than one id."""
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    return entries.join(buckets.where("leader < last"), "bucket").select("leader", "id").distinct()
+    return entries.join(settle(buckets.where("leader < last")), "bucket").select("leader", "id").distinct()
 
 
 def map_tiles(
@@ -76,7 +77,7 @@ def map_tiles(
         F.expr(blocks.format("passive")).cast("int").alias("passive_blocks"),
         F.expr("count_if(NOT passive)").alias("active"),
     )
-    placed = members.join(sizes.where("active > 0"), "leader").selectExpr(
+    placed = members.join(settle(sizes.where("active > 0")), "leader").selectExpr(
         "*",
         "IF(passive, active_blocks + pmod(hash(id), passive_blocks), pmod(hash(id), active_blocks)) AS block",
         "explode(sequence(0, active_blocks + IF(passive, 0, passive_blocks) - 1)) AS partner",
