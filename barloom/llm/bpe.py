@@ -3,6 +3,8 @@
 A sequence of tokens is the BPE encoding of its text exactly if every two neighbours, encoded on
 their own, stay as they are. So the encoder never replays merges: it takes the longest token at
 each place, checks it against its predecessor, and backtracks to shorter tokens where that fails.
+
+Which characters are letters follows the Unicode version of the installed ``regex`` package.
 """
 
 import json

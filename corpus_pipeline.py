@@ -2,13 +2,18 @@
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input
 tables. All but the last return the columns of ``docs``.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm import bpe, minhash, mixing, substrings
 from barloom.llm.queries import TOXIC_SCORE, learned_toxicity, load_tokenizer, plan_word_mix, read
+from barloom.session import session_builder
 from barloom.sinks.output import Output
 
 
@@ -68,5 +73,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder that gets each stage's result")
+    options = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), options.tables, options.output)
+
+
 def _like(docs: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
+
+
+if __name__ == "__main__":
+    main()
