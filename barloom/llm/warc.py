@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm.kernels import map_batches, map_slices
-from barloom.llm.staging import lookup_side
+from barloom.llm.staging import lookup_side, settle
 from barloom.llm.warc_format import Gap, Record, gzip_member, record_bytes, salvage, sha1_base32
 
 _BUNDLE_BYTES = 1 << 20
@@ -33,7 +33,7 @@ def write_archives(
     archive_megabytes: int = 32,
     level: int = 4,
 ) -> None:
-    """Write one gzipped record per row of ``pages`` (page_id, url, html) into the new folder ``path``.
+    """Write a record per row of ``pages`` (page_id, url, html) into ``.warc.gz`` files in the new folder ``path``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is
     a ``response`` and the others are ``revisit`` records that name it. An archive takes about
@@ -65,6 +65,7 @@ def write_archives(
     bundles = map_slices(marked, "payload", bundle, "value binary", _BUNDLE_BYTES)
     options = {"lineSep": "\0", "compression": "none", "maxRecordsPerFile": archive_megabytes}
     bundles.selectExpr("CAST(value AS string)").write.options(**options).text(path)
+    _name_as_archives(pages.sparkSession, path)
 
 
 def scan_archives(spark: SparkSession, path: str, max_member_bytes: int = 1 << 28) -> DataFrame:
@@ -103,7 +104,7 @@ def resolve_revisits(scanned: DataFrame, *inherited: str) -> DataFrame:
     originals = responses.groupBy(F.col("record_id").alias("refers_to_id")).agg(
         F.min(F.struct("page_id", *inherited)).alias("original")
     )
-    revisits = scanned.where("record_type = 'revisit'").join(originals, "refers_to_id", "left")
+    revisits = scanned.where("record_type = 'revisit'").join(settle(originals), "refers_to_id", "left")
     taken = {name: F.col("original")[name] for name in inherited} | {"refers_to": F.col("original.page_id")}
     return responses.unionByName(revisits.withColumns(taken).drop("original"), allowMissingColumns=True)
 
@@ -139,6 +140,15 @@ class _Capture:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{self.date}/{page_id}/{digest}').urn}>"
 
 
+def _name_as_archives(spark: SparkSession, path: str) -> None:
+    """Give the files that the text writer has just made the extension by which other tools know them."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    files = location(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    for written in (status.getPath() for status in files.listStatus(location(path))):
+        if written.getName().endswith(".txt"):
+            files.rename(written, location(written.getParent(), written.getName().removesuffix(".txt") + ".warc.gz"))
+
+
 def _scan_row(item: Record | Gap) -> tuple:
     if isinstance(item, Gap):
         return *item, *[None] * 7
