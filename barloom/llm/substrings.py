@@ -122,7 +122,7 @@ def _with_first_holders(seeds: DataFrame) -> DataFrame:
         F.min_by("position", "doc_id").alias("source_position"),
         F.count("*").alias("holders"),
     )
-    shared = seeds.join(holders.where("holders > 1"), "seed")
+    shared = seeds.join(settle(holders.where("holders > 1").drop("holders")), "seed")
     return shared.select("doc_id", "position", "source_id", "source_position")
 
 
@@ -151,9 +151,8 @@ def _exact_passages(long_seeds: DataFrame, repeats: Repeats) -> DataFrame:
     run = "position - dense_rank() OVER (PARTITION BY doc_id, source_id, shift ORDER BY position)"
     runs = matched.withColumn("run", F.expr(run)).groupBy("doc_id", "source_id", "shift", "run")
     runs = runs.agg(F.min("position").alias("start"), (F.max("position") + repeats.min_words).alias("end"))
-    return runs.selectExpr(
-        *("doc_id", "start", "end", "source_id"), "start + shift AS source_start", "end + shift AS source_end", "0 AS edits"
-    )
+    source_range = ("start + shift AS source_start", "end + shift AS source_end")
+    return runs.selectExpr("doc_id", "start", "end", *source_range, "0 AS edits", "source_id")
 
 
 def _seeds(repeats: Repeats, rows: pa.RecordBatch):
