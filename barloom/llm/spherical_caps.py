@@ -3,6 +3,9 @@
 A filter is a direction, and passes the vectors whose cosine with it exceeds a height. Close
 vectors tend to pass the same filters. The directions are the words of a random product code, so
 the few that a vector passes are listed without looking at the others, of which there may be trillions.
+
+Vectors within half the threshold's angle of one centre are all linked to each other. Such a *core*
+is counted instead of compared, so even a huge group of near copies takes linear time.
 """
 
 import math
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from barloom.llm.components import connected_components, local_roots, relabel
 from barloom.llm.kernels import Batches, as_lists, map_batches, offsets_of, ranges, share
 from barloom.llm.staging import settle
-from barloom.llm.tiles import Tile, map_tiles, neighbourhoods
+from barloom.llm.tiles import Tile, against_leaders, map_tiles, neighbourhoods, still_apart
 from barloom.llm.vectors import as_matrix, common_length, usable_vectors
 from barloom.session import shuffle_partitions
 
@@ -27,6 +30,7 @@ _FILTERS_PASSED = 4
 _SPARSITY = 32
 _TRIAL_PAIRS = 4096
 _SCORES_AT_ONCE = 1 << 19
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -88,7 +92,7 @@ class CapFilters:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.9, miss_rate: float = 1e-5, block_rows: int = 512, seed: int = 0
+    vectors: DataFrame, threshold: float = 0.9, miss_rate: float = 1e-5, block_rows: int = 256, seed: int = 0
 ) -> DataFrame:
     """Group ``vectors`` (vec_id, embedding), giving per id: vec_id, n_links, component_id and kept.
 
@@ -108,15 +112,22 @@ def near_duplicate_vectors(
     distinct = settle(distinct.repartition(shuffle_partitions(vectors.sparkSession), "id"))
 
     passed = settle(_filters_passed(distinct, CapFilters.design(length, count, threshold, miss_rate, seed)))
-    members = settle(neighbourhoods(passed.selectExpr("id", "explode(buckets) AS bucket")))
-    items = distinct.join(members.groupBy("id").agg(F.collect_list("leader").alias("leaders")), "id")
-    members = members.selectExpr("*", "false AS passive", f"1 / {block_rows} AS weight")
-    found = map_tiles(members, items, partial(_links, threshold=threshold), "id long, links long, root long")
-    found = settle(found)
-
-    linked = distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-    linked = linked.selectExpr("embedding", "id AS component_id", "copies - 1 + coalesce(links, 0) AS n_links")
-    linked = relabel(linked.where("n_links > 0"), connected_components(found.selectExpr("id AS a", "root AS b")))
+    members = neighbourhoods(passed.selectExpr("id", "explode(buckets) AS bucket"))
+    members = settle(members.withColumn("weight", F.lit(1 / block_rows)))
+    close = map_tiles(against_leaders(members), distinct, partial(_cores, threshold=threshold), "id long, core long")
+    cored = distinct.join(close.groupBy("id").agg(F.min("core").alias("core")), "id", "left")
+    cored = settle(cored.withColumn("core", F.coalesce("core", "id")))
+
+    items = cored.drop("core").join(members.groupBy("id").agg(F.collect_list("leader").alias("leaders")), "id")
+    apart = still_apart(settle(members.join(cored.select("id", "core"), "id")), "core")
+    found = settle(map_tiles(apart, items, partial(_links, threshold=threshold), "id long, links long, a long, b long"))
+
+    core_sizes = settle(cored.groupBy("core").agg(F.sum("copies").alias("core_size")))
+    linked = cored.join(core_sizes, "core").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+    linked = linked.selectExpr("embedding", "core AS component_id", "core_size - 1 + coalesce(links, 0) AS n_links")
+    # A core is named after its centre, which may itself lie in an earlier core.
+    centres = cored.join(core_sizes.selectExpr("core AS id"), "id", "left_semi").selectExpr("id AS a", "core AS b")
+    linked = relabel(linked.where("n_links > 0"), connected_components(found.select("a", "b").union(centres)))
     everyone = vectors.select("vec_id").where("vec_id IS NOT NULL").distinct()
     return everyone.join(usable.join(linked, "embedding"), "vec_id", "left").selectExpr(
         "vec_id",
@@ -140,10 +151,17 @@ def _filters_passed(vectors: DataFrame, filters: CapFilters) -> DataFrame:
     return map_batches(vectors.select("id", "embedding"), kernel, "id long, buckets array<long>")
 
 
-def _links(tile: Tile, threshold: float):
-    """Per linked vector, its links in this tile and the smallest id they reach. A pair counts under one leader."""
+def _cores(tile: Tile, threshold: float):
+    """The members that lie within half the threshold's angle of their leader, the tile's first row."""
     units = _directions(as_matrix(tile.rows["embedding"]))
-    linked = units[tile.left] @ units[tile.right].T >= threshold
+    is_close = units @ units[0] >= math.sqrt((1 + threshold) / 2) + _ROUNDING
+    return (tile["id"][is_close], tile["leader"][is_close]) if is_close[1:].any() else None
+
+
+def _links(tile: Tile, threshold: float):
+    """Per vector, its links to other cores in this tile, and two cores they join. A pair counts under one leader."""
+    units, cores = _directions(as_matrix(tile.rows["embedding"])), tile["core"]
+    linked = (units[tile.left] @ units[tile.right].T >= threshold) & (cores[tile.left, None] != cores[tile.right])
     if not len(tile.pairs(linked)[0]):
         return None
     holders, leaders = tile.rows["leaders"].value_parent_indices().to_numpy(), tile.rows["leaders"].flatten().to_numpy()
@@ -151,7 +169,8 @@ def _links(tile: Tile, threshold: float):
     first, second = tile.pairs(linked & (tile.overlaps(holders[earlier], leaders[earlier]) == 0))
     ids, copies = tile["id"], tile["copies"]
     links = np.bincount(first, copies[second], len(ids)) + np.bincount(second, copies[first], len(ids))
-    return ids[links > 0], links[links > 0].astype(np.int64), ids[local_roots(len(ids), first, second)][links > 0]
+    columns = ids, links.astype(np.int64), cores, cores[local_roots(len(ids), first, second)]
+    return tuple(column[links > 0] for column in columns)
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:

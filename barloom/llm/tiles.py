@@ -20,6 +20,7 @@ from barloom.session import shuffle_partitions
 
 _TILE_KEYS = ("leader", "low_block", "high_block")
 _MATRIX_CELLS = 1 << 22
+_LEADER_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,19 @@ def neighbourhoods(entries: DataFrame) -> DataFrame:
     return entries.join(settle(buckets.where("leader < last")), "bucket").select("leader", "id").distinct()
 
 
+def against_leaders(members: DataFrame) -> DataFrame:
+    """Set up a sweep in which members meet only their leader. Its blocks are small, as each costs just one copy."""
+    return members.withColumns({"passive": F.expr("id != leader"), "weight": F.col("weight") * _LEADER_BLOCKS})
+
+
+def still_apart(members: DataFrame, group: str) -> DataFrame:
+    """Set up a sweep of the neighbourhoods that span several groups. The members of the largest need not meet."""
+    parts = members.groupBy("leader", group).count().groupBy("leader")
+    split = parts.agg(F.expr(f"max_by({group}, (count, {group})) AS largest"), F.count("*").alias("parts"))
+    apart = members.join(settle(split.where("parts > 1")), "leader")
+    return settle(apart.selectExpr(*members.columns, f"{group} = largest AS passive"))
+
+
 def map_tiles(
     members: DataFrame, items: DataFrame, kernel: Callable[[Tile], tuple[np.ndarray, ...] | None], schema: str
 ) -> DataFrame:

@@ -21,10 +21,11 @@ def unusable(length):
 
 
 def clustered(length, seed):
-    """Scattered vectors, a loose cluster, a tight one, exact copies and scaled copies."""
+    """Scattered vectors, a loose cluster, a slow drift, a tight cluster, exact copies and scaled copies."""
     chance = np.random.default_rng(seed)
     loose, tight = chance.normal(size=(2, length))
     parts = [chance.normal(size=(150, length)), loose + 0.33 * chance.normal(size=(120, length))]
+    parts += [chance.normal(size=length) + np.cumsum(0.1 * chance.normal(size=(60, length)), axis=0)]
     parts += [tight + 1e-4 * chance.normal(size=(120, length)), [tight] * 40, [loose * 1e-20, loose * 1e20]]
     return chance.permutation(np.vstack(parts)).astype(np.float32).astype(float)
 
