@@ -48,7 +48,8 @@ def with_ballots(bars: DataFrame, shifts: DataFrame | None, weights: DataFrame,
     """Add the ``ballot`` that ``weighted_sum`` counts and, if ``lagged``, that of the bar before.
 
     Only the plug-ins in ``shifts``, if any, vote beside momentum and the guardian. The steps on the
-    way stay in the result: previous_ts, previous_close, regime_in_force and the ``STANDING_SUMS``.
+    way stay in the result: previous_ts, previous_close, regime_in_force, momentum_vote, is_stable
+    and the ``STANDING_SUMS``.
     """
     sums = {name: total(shift) for name, shift in STANDING_SUMS.items()}
     standing = ", ".join(f"standing_{regime}" for regime in REGIMES)
@@ -64,10 +65,14 @@ def with_ballots(bars: DataFrame, shifts: DataFrame | None, weights: DataFrame,
         previous_regime=latest("regime_id", before=True),
         **sums,
     )
-    momentum = momentum_vote("close_price", "previous_close")["voto"]
-    is_stable = noise_verdict("previous_regime")["is_stable"]
-    ballot = f"struct({momentum} AS momentum, {is_stable} AS is_stable, array({standing}) AS standing)"
-    seen = project(seen, "*", regime_in_force="coalesce(previous_regime, 0)", ballot=ballot)
+    seen = project(
+        seen,
+        "*",
+        regime_in_force="coalesce(previous_regime, 0)",
+        momentum_vote=momentum_vote("close_price", "previous_close")["voto"],
+        is_stable=noise_verdict("previous_regime")["is_stable"],
+        ballot=f"struct(momentum_vote AS momentum, is_stable AS is_stable, array({standing}) AS standing)",
+    )
     if lagged:
         seen = HISTORY.scan(materialize(seen), ballot_before=previous("ballot"))
     return with_weights(seen, weights, momentum_weight=MOMENTUM_EXPERT, guardian_weight=GUARDIAN_EXPERT)

@@ -67,9 +67,10 @@ def test_live_decisions_are_vetoed_on_bars_that_the_noise_model_cannot_rebuild(s
     published = [bar for bar in live_feed(tables.in_arrival_order("bars")) if bar["close_price"] > 0]
     history = [bar | {"row_id": row_id} for row_id, bar in enumerate(published[::2])]
     taught = tables.replacing("market_history", history, tmp_path / "input")
-    rows = records(noise_model_veto(spark, taught.path, str(tmp_path / "veto")))
+    learning.reconstruction_error(spark, taught.path, str(tmp_path / "fit"), noise_one_in=3)
+    rows = records(noise_model_veto(spark, taught.path, str(tmp_path / "veto"), str(tmp_path / "fit")))
 
-    model = Compressor.load(Output(spark, str(tmp_path / "veto")))
+    model = Compressor.load(Output(spark, str(tmp_path / "fit")))
     live_trading_run(spark, taught.path, str(tmp_path / "output"))
     sides = {(row["symbol"], row["bar_ts"]): row["side"] for row in appended(spark, tmp_path, "decisions")}
     expected = []
@@ -92,3 +93,9 @@ def test_live_decisions_are_vetoed_on_bars_that_the_noise_model_cannot_rebuild(s
     passed, vetoed = (saved(spark, tmp_path / "veto", name) for name in ("passed", "vetoed"))
     assert report["scored"] + report["unscored"] == len(published) and report["unscored"] > 0
     assert len(passed) + len(vetoed) == len(sides) and 0 < report["vetoed"] == len(vetoed) < len(passed)
+
+
+def test_a_history_too_short_for_a_threshold_vetoes_nothing(spark, tables, tmp_path):
+    short = tables.replacing("market_history", tables.rows("market_history")[:50], tmp_path / "input")
+    outcomes = noise_model_veto(spark, short.path).select("threshold", "verdict").distinct().collect()
+    assert set(outcomes) == {(None, None), (None, "passed")}
