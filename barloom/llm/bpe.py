@@ -28,7 +28,7 @@ _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _ENCODED = "doc_id long, token_ids array<int>"
 _DECODED = f"{_ENCODED}, text string"
 _MEMO_SCHEMA = pa.schema({"word": pa.large_binary(), "ids": pa.binary()})
-_MEMO_BYTES = 24 << 20
+_MEMO_BYTES = 16 << 20
 _PAIR_TABLE_ENTRIES = 340_000
 _ENCODE_BYTES = 1 << 21
 _DECODE_ROWS = 512

@@ -20,6 +20,9 @@ cloudpickle.register_pickle_by_value(barloom)
 # 2 ** 64 over the golden ratio: an odd multiplier whose multiples spread evenly.
 GOLDEN = 0x9E3779B97F4A7C15
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
@@ -28,12 +31,15 @@ def map_batches(rows: DataFrame, kernel: Callable[[Batches], Iterable[Columns]],
     """Run a kernel over each partition. It yields the columns of ``schema`` as arrays or lists."""
     declared = StructType.fromDDL(schema)
     fields = to_arrow_schema(declared)
+    _limit_batches(rows.sparkSession)
 
     def run(batches: Batches) -> Batches:
         for columns in kernel(batch for batch in batches if batch.num_rows):
             if len(columns) and len(columns[0]):
                 arrays = [_as_type(column, field.type) for column, field in zip(columns, fields, strict=True)]
                 yield pa.record_batch(arrays, schema=fields)
+                pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(run, declared)
 
@@ -50,9 +56,13 @@ def text_function(kernel: Callable[..., pa.Array], returns: str) -> Callable[...
 
     def run(*columns: pa.Array) -> pa.Array:
         batch = pa.record_batch(list(columns), names=[str(index) for index in range(len(columns))])
-        return pa.concat_arrays([kernel(*rows.columns) for rows in slices([batch], "0")])
+        result = pa.concat_arrays([kernel(*rows.columns) for rows in slices([batch], "0")])
+        _release_memory()
+        return result
 
-    return F.arrow_udf(run, returns)
+    _limit_batches(SparkSession.active())
+    # Otherwise Spark would copy the function into later filters, and run a second worker for the copy.
+    return F.arrow_udf(run, returns).asNondeterministic()
 
 
 def slices(batches: Batches, column: str, size: int = 1 << 20) -> Batches:
@@ -134,5 +144,17 @@ class _WithCode:
         return cloudpickle.loads, (cloudpickle.dumps(self.model),)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session sets its own limit, keep Arrow batches small: both JVM and worker hold several copies."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _as_type(column, kind: pa.DataType) -> pa.Array:
     return column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
