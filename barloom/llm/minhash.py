@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from barloom.llm.components import connected_components, local_roots, relabel
 from barloom.llm.kernels import GOLDEN, as_lists, map_slices, mix, offsets_of, owners, ranges
 from barloom.llm.staging import lookup_side, settle
-from barloom.llm.tiles import Tile, map_tiles, neighbourhoods
+from barloom.llm.tiles import Tile, against_leaders, map_tiles, neighbourhoods, still_apart
 from barloom.llm.words import Words, run_hashes
 
 _UNFILLED = np.iinfo(np.uint64).max
@@ -82,9 +82,9 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
         F.min(F.coalesce("id", "doc_id")).alias("component_id"),
         F.count("*").alias("n_rows"),
     )
-    around_leaders = _verified_components(members.withColumn("passive", F.expr("id != leader")), compared, similarity)
+    around_leaders = _verified_components(against_leaders(members), compared, similarity)
     classes = relabel(classes, around_leaders)
-    undecided = _still_apart(settle(relabel(members.where("id != leader"), around_leaders)))
+    undecided = still_apart(settle(relabel(members.where("id != leader"), around_leaders)), "component_id")
     if undecided.count():
         classes = relabel(classes, _verified_components(undecided, compared, similarity))
     return classes.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept", "n_rows")
@@ -138,14 +138,6 @@ def fast_sketches(elements: np.ndarray, offsets: np.ndarray, size: int) -> np.nd
     return sketches
 
 
-def _still_apart(members: DataFrame) -> DataFrame:
-    """The members of neighbourhoods that span several components. Those of the largest need not meet each other."""
-    parts = members.groupBy("leader", "component_id").count().groupBy("leader")
-    split = parts.agg(F.expr("max_by(component_id, (count, component_id)) AS largest"), F.count("*").alias("parts"))
-    apart = members.join(settle(split.where("parts > 1")), "leader")
-    return settle(apart.selectExpr(*members.columns, "component_id = largest AS passive"))
-
-
 def _verified_components(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     threshold = Fraction(similarity.threshold).limit_denominator(1_000_000)
 
