@@ -222,9 +222,13 @@ def _aligned(repeats: Repeats, rows: pa.RecordBatch):
         stretches = [lead["matches"][0] for lead in leads if lead["excerpt"] is None]
         passages.append(found)
         open_starts.append(_open_runs(repeats, len(own), stretches, found))
-    offsets, positions = offsets_of([len(starts) for starts in open_starts]), np.concatenate(open_starts)
-    texts = owners(offsets)
+    texts, positions = owners(offsets_of([len(starts) for starts in open_starts])), np.concatenate(open_starts)
     seeds = run_hashes(hashes, words.offsets[texts] + positions, repeats.min_words)
+    # In periodic text a seed overlaps itself, and its first and last place in each stride cover those between.
+    strides = pd.DataFrame({"text": texts, "stride": positions // repeats.min_words, "seed": seeds})
+    needed = ~(strides.duplicated(keep="first") & strides.duplicated(keep="last")).to_numpy()
+    texts, positions, seeds = texts[needed], positions[needed], seeds[needed]
+    offsets = np.searchsorted(texts, np.arange(rows.num_rows + 1))
     lists = (as_lists(offsets, values) for values in (positions, seeds.view(np.int64), _firsts(texts, seeds)))
     return rows["doc_id"], passages, *lists
 
