@@ -4,11 +4,14 @@ A sequence of tokens is the BPE encoding of its text exactly if every two neighb
 their own, stay as they are. So the encoder never replays merges: it takes the longest token at
 each place, checks it against its predecessor, and backtracks to shorter tokens where that fails.
 
-Which characters are letters follows the Unicode version of the installed ``regex`` package.
+Letters and numbers are those of Arrow's Unicode tables. They are fixed when a tokenizer is loaded,
+so all executors split text alike, whatever versions they have installed.
 """
 
 import json
 import math
+import re
+import sys
 from array import array
 from functools import cached_property
 
@@ -16,14 +19,15 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.llm.kernels import as_lists, flat_bytes, map_batches, map_slices, offsets_of, share
 
 # The pieces that byte-level tokenizers encode separately: contractions, words, numbers, signs and white space.
-_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PIECES = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+# The characters with Unicode's White_Space property.
+_WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 _ENCODED = "doc_id long, token_ids array<int>"
 _DECODED = f"{_ENCODED}, text string"
@@ -55,6 +59,7 @@ class Tokenizer:
             # A merge never applies if an earlier one always reaches across its seam first.
             if all(part in self.made_at for part in pair) and self.compatible(*pair):
                 self.merges[pair], self.parts[token], self.made_at[token] = rank, pair, rank
+        self._pieces = _piece_pattern()
         self._pair_table, self._memo = {}, pa.record_batch([[], []], _MEMO_SCHEMA)
 
     def compatible(self, left: int, right: int) -> bool:
@@ -145,8 +150,8 @@ class Tokenizer:
 
     @cached_property
     def _splitters(self):
-        specials = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or "(?!)"
-        return regex.compile(f"({specials})").split, regex.compile(_PIECES).findall
+        specials = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)"
+        return re.compile(f"({specials})").split, re.compile(self._pieces).findall
 
     @cached_property
     def _offset_table(self) -> pa.Array:
@@ -192,6 +197,20 @@ def decode(encoded: DataFrame, tokenizer: Broadcast) -> DataFrame:
     return map_batches(encoded.select("doc_id", "token_ids"), kernel, _DECODED)
 
 
+def _piece_pattern() -> str:
+    """The pattern of pieces, with letters and numbers spelled out as ranges of code points."""
+    every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", errors="replace")
+    data = np.frombuffer(every.encode(), np.uint8)
+    characters = _binary(np.append(np.flatnonzero(data >> 6 != 0b10), len(data)), data).cast(pa.large_string())
+
+    def spelled_out(is_member: pa.Array) -> str:
+        edges = np.flatnonzero(np.diff(is_member.to_numpy(False), prepend=False, append=False))
+        return "".join(f"{chr(start)}-{chr(end - 1)}" for start, end in edges.reshape(-1, 2))
+
+    letters, numbers = spelled_out(pc.utf8_is_alpha(characters)), spelled_out(pc.utf8_is_numeric(characters))
+    return _PIECES.format(L=letters, N=numbers, S=_WHITE_SPACE)
+
+
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Offsets that no piece crosses: texts' starts, blanks after other characters, and stops after letters."""
     blanks = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
@@ -222,6 +241,6 @@ def _check_supported(definition: dict) -> None:
     options = [definition["normalizer"], splitter.get("add_prefix_space")]
     options += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
     for token in definition["added_tokens"]:
-        options += [token["single_word"], token["lstrip"], token["rstrip"], regex.search(r"[\s.,]", token["content"])]
+        options += [token["single_word"], token["lstrip"], token["rstrip"], re.search(r"[\s.,]", token["content"])]
     if not plain or any(options):
         raise ValueError("Only plain byte-level BPE is supported: no normalizer, affixes, dropout or stripping")

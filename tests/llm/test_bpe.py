@@ -1,4 +1,5 @@
 import random
+import sys
 from hashlib import sha256
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from tests.support import assert_same
 
 FRAGMENTS = ["<|endoftext|>", "<|", "'s", "'LL", "the", "ing", "aaa", "===", ".", ",", "12", "٣", "é", "語", "😀", "\0"]
 FRAGMENTS += [" ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u0301", "\u2028", "\u200b", "\u3000"]
-ODD_TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(max_codepoint=0x500)).map("".join)
+ODD_TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +45,14 @@ def test_encoding_equals_the_librarys(tokenizer, library, texts):
     assert tokenizer.decode(encoded) == texts
 
 
+@pytest.mark.parametrize("neighbour", ["a", "1", "\t"])
+def test_every_character_is_split_as_by_the_library(tokenizer, library, neighbour):
+    _, find_pieces = tokenizer._splitters
+    text = neighbour.join(chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000)
+    expected = [end - start for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(text)]
+    assert list(map(len, find_pieces(text))) == expected
+
+
 def test_tokens_run_together_are_encoded_as_by_merging(tokenizer, library):
     chance = random.Random(1)
     letters = [token.decode() for token in tokenizer.tokens if token.isalpha()]
