@@ -43,6 +43,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORDS = re.compile("[a-z0-9]+")
+_CAMEL_HUMP = re.compile("(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -62,9 +63,29 @@ class _Element(NamedTuple):
     """The name of the innermost furniture element around it, itself included."""
 
 
+class _Headline(NamedTuple):
+    """A top-level heading that lies in furniture, although in an article or a form that may be the whole page."""
+
+    depth: int
+    wrappers: frozenset[int]
+    """Where the elements around it start."""
+
+
 def tokenize(html: str) -> list[Token]:
-    """The page's tokens. Comments, scripts and styles leave none, and a furniture element one for all it holds."""
+    """The page's tokens. Comments, scripts and styles leave none, and a furniture element one for all it holds.
+
+    Names mislead where a wrapper is called "content-sidebar" or an article "comments-open". So if
+    the only article with a headline lies in furniture, the elements around the headline are cleared.
+    """
+    tokens, headline = _scan(html, frozenset())
+    if headline and not any(token.depth >= headline.depth and token.text and token.text.strip() for token in tokens):
+        tokens, _ = _scan(html, headline.wrappers)
+    return tokens
+
+
+def _scan(html: str, wrappers: frozenset[int]) -> tuple[list[Token], _Headline | None]:
     tokens, stack, open_names, reached = [], [_Element("", 0, None)], Counter(), 0
+    starts, headline = [], None
 
     def add_text(text: str) -> None:
         if text and not stack[-1].furniture:
@@ -74,6 +95,7 @@ def tokenize(html: str) -> list[Token]:
     def close(name: str) -> _Element:
         while True:
             element = stack.pop()
+            starts.pop()
             open_names[element.name] -= 1
             if element.name == name:
                 return element
@@ -95,26 +117,30 @@ def tokenize(html: str) -> list[Token]:
             if stack[-1].name in _ENDED_BY.get(name, ()):
                 close(stack[-1].name)
             around = stack[-1]
-            element = _opened(name, markup["attributes"], around)
+            element = _opened(name, markup["attributes"], around, markup.start() in wrappers)
+            if name == "h1" and around.furniture and (open_names["article"] or around.furniture == "form"):
+                depth = 2 if open_names["article"] else 0
+                if not headline or depth > headline.depth:
+                    headline = _Headline(depth, frozenset(starts))
             if name not in _VOID_TAGS and not (kind == OTHER_TAG and markup["attributes"].endswith("/")):
                 stack.append(element)
+                starts.append(markup.start())
                 open_names[name] += 1
         if not element.furniture:
             tokens.append(Token(kind, around.depth, None if is_block else ""))
         elif not around.furniture and not markup["end"]:
             tokens.append(Token(FURNITURE, around.depth, None if is_block else ""))
     add_text(html[reached:])
-    return tokens
+    return tokens, headline
 
 
-def _opened(name: str, attributes: str, around: _Element) -> _Element:
-    values = {key: "".join(forms) for key, *forms in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
+def _opened(name: str, attributes: str, around: _Element, is_wrapper: bool) -> _Element:
+    values = _values(attributes) if attributes else {}
     if name in ("html", "body"):
         return around._replace(name=name)
     if name == "main" or values.get("role") == "main":
         return _Element(name, max(around.depth, 1), None)
-    # An article's own header holds its title, unlike the header of the page.
-    if name in _FURNITURE_TAGS or _marked(values, _FURNITURE_WORDS) or (around.depth < 2 and _is_header(name, values)):
+    if not is_wrapper and _is_furniture(name, values, around):
         return _Element(name, around.depth, name)
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return _Element(name, around.depth, name)
@@ -124,10 +150,23 @@ def _opened(name: str, attributes: str, around: _Element) -> _Element:
     return _Element(name, around.depth, around.furniture)
 
 
+def _values(attributes: str) -> dict[str, str]:
+    """The attributes in lower case, with names such as "adSlot" read as "ad-slot"."""
+    values = ((key.lower(), "".join(forms)) for key, *forms in _ATTRIBUTE.findall(attributes))
+    return {key: (_CAMEL_HUMP.sub("-", value) if key in ("class", "id") else value).lower() for key, value in values}
+
+
+def _is_furniture(name: str, values: dict[str, str], around: _Element) -> bool:
+    # An article's own header holds its title, unlike the header of the page.
+    return name in _FURNITURE_TAGS or _marked(values, _FURNITURE_WORDS) or around.depth < 2 and _is_header(name, values)
+
+
 def _is_header(name: str, values: dict[str, str]) -> bool:
     return name == "header" or _marked(values, {"header"}) and not _marked(values, {"article", "entry", "post"})
 
 
 def _marked(values: dict[str, str], words: frozenset[str] | set[str]) -> bool:
+    if not values:
+        return False
     names = (name for key in ("class", "id", "role") if key in values for name in values[key].split())
     return any(not name.startswith(_MODIFIERS) and not words.isdisjoint(_NAME_WORDS.findall(name)) for name in names)

@@ -59,6 +59,22 @@ def test_pages_of_many_kinds(defaults, page, expected):
     assert page_text(page, defaults) == expected
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="content-sidebar"><article><h1>Flood</h1><p>{STORY}</article><div class=sidebar>{STORY}</div>',
+        f'<article class="post comments-open"><header><h1>Flood</h1></header><p>{STORY}<p class=ad>Buy</article>',
+        f"<form><nav>{MENU}</nav><div><h1>Flood</h1><p>{STORY}</div><footer>{STORY}</footer></form>",
+        f"<aside><article><h1>Teaser</h1><p>{STORY}</article></aside><article><h1>Flood</h1><p>{STORY}</article>",
+        f"<form><h1>Log in</h1><p>{STORY}</form><div><h1>Flood</h1><p>{STORY}</div>",
+        f'<article><h1>Flood</h1><div class="adSlot">Buy</div><p>{STORY}<div id="readerComments">{STORY}</div>',
+    ],
+    ids=["wrapper", "article's own class", "page form", "teaser", "small form", "camel case"],
+)
+def test_misleading_names_neither_hide_the_article_nor_let_furniture_in(defaults, page):
+    assert page_text(page, defaults) == f"Flood\n{STORY}"
+
+
 @settings(deadline=None, max_examples=300)
 @given(parts=st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_blocks(defaults, parts):
@@ -66,7 +82,7 @@ def test_any_markup_gives_trimmed_blocks(defaults, parts):
     assert all(line == " ".join(line.split()) != "" for line in text.split("\n")) or text == ""
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<a b='", "</p>", "<!--", "<", "&#" + "9" * 5000])
+@pytest.mark.parametrize("piece", ["<div>", "<form><h1>", "<a b='", "</p>", "<!--", "<", "&#" + "9" * 5000])
 def test_hostile_pages_take_linear_time(defaults, piece):
     page_text(piece * (500_000 // len(piece)), defaults)
 
