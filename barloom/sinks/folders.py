@@ -37,6 +37,14 @@ class Folder:
         suffixes = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
         return max((int(suffix) for suffix in suffixes if suffix.isdecimal()), default=None)
 
+    def stamps(self) -> frozenset[tuple[str, int, int]]:
+        """The path, size and time of every file here, by which to tell that a small table has changed."""
+        listing, stamps = self._files.listFiles(self._location, True), set()
+        while listing.hasNext():
+            file = listing.next()
+            stamps.add((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return frozenset(stamps)
+
     def publish(self, name: str, write: Callable[["Folder"], None]) -> "Folder":
         """Let ``write`` fill a hidden folder, then give that folder its name in one step."""
         pending, target = self / f"_pending-{uuid.uuid4().hex}", self / name

@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,6 @@ def parse_files(files: DataFrame) -> DataFrame:
     def reject(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
-    @F.udf("array<struct<regime string, experto_id string, weight double>>", useArrow=False)
     def weights_in(matrix_json: str | None) -> list[tuple] | None:
         try:
             matrix = json.loads(matrix_json or "", parse_int=float, parse_constant=reject)
@@ -26,15 +26,21 @@ def parse_files(files: DataFrame) -> DataFrame:
             return None
         if not isinstance(matrix, dict):
             return None
+        # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
         return [
-            (regime, expert, weight)
+            (regime.encode(errors="replace"), expert.encode(errors="replace"), weight)
             for regime, experts in matrix.items()
             if isinstance(experts, dict)
             for expert, weight in experts.items()
             if isinstance(weight, float)
         ]
 
-    parsed = files.withColumn("weights", weights_in("matrix_json"))
+    @F.arrow_udf("array<struct<regime string, experto_id string, weight double>>")
+    def weights_of(matrices: pa.Array) -> pa.Array:
+        entry = pa.struct({"regime": pa.string(), "experto_id": pa.string(), "weight": pa.float64()})
+        return pa.array(list(map(weights_in, matrices.to_pylist())), pa.list_(entry))
+
+    parsed = files.withColumn("weights", weights_of("matrix_json"))
     return parsed.selectExpr("version_id", "saved_at", "weights IS NOT NULL AS readable", "inline_outer(weights)")
 
 

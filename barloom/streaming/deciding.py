@@ -1,8 +1,8 @@
 """The deciding process: weigh the standing votes at each pulse and fire."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,7 @@ from barloom.operators.relational import derive, first_and_last, project, stack,
 from barloom.operators.series import window
 from barloom.rules import DEFAULT_RULES, GUARDIAN_EXPERT, TradingRules
 from barloom.session import materialize
+from barloom.sinks.folders import Folder
 from barloom.sources import bus
 from barloom.sources.reputation import parse_files
 from barloom.sources.tables import collect_settings, read_table
@@ -56,6 +57,13 @@ class Reputations:
         return cls([saved_at for saved_at, _ in numbers], weights)
 
 
+def reputation_reader(spark: SparkSession, tables_dir: str) -> Callable[[], Reputations]:
+    """A function that gives the saved weights as they are now, and parses them again only if their files changed."""
+    table = Folder(spark, tables_dir) / "reputation_files.parquet"
+    read = lru_cache(maxsize=1)(lambda _: Reputations.read(read_table(spark, tables_dir, "reputation_files")))
+    return lambda: read(table.stamps())
+
+
 class Panel:
     """The standing votes at each pulse of a slice, as running sums of the votes' changes."""
 
@@ -102,10 +110,10 @@ def executor_stream(
     stream = OrderedStream(spark, tables_dir, "bus_messages", output_dir, pace)
     states, decisions = stream.appended("states"), stream.appended("decisions")
     columns = ("market_time", "regime_id", "close_price", "vote_sum", "consenso", "blocked", "side")
+    reputations = reputation_reader(spark, tables_dir)
 
     def step(rows: DataFrame, _: int) -> tuple[Writes, DataFrame]:
-        reputations = Reputations.read(read_table(spark, tables_dir, "reputation_files"))
-        kernel, kept = partial(_weigh_pulses, reputations, rules), rows.drop("role", "experto_id", "voto").columns
+        kernel, kept = partial(_weigh_pulses, reputations(), rules), rows.drop("role", "experto_id", "voto").columns
         added = "weighted_sum double, since_close double"
         pulses = project(
             map_groups(stack(rows, _recaps(rows)), SESSIONS.slice_keys, "msg_id", kernel, kept, added),

@@ -9,6 +9,7 @@ import pytest
 from barloom.sinks.folders import Folder
 from barloom.sinks.increments import CsvAppendTable
 from barloom.sources import bus
+from barloom.sources.schemas import TABLES
 from barloom.streaming import deciding, perception, records, records_sql, risk, safety
 from tests.made_up import START
 from tests.plain import bus as plain
@@ -61,6 +62,18 @@ def test_executor(tables, run, assert_published):
     assert_published("decisions", bus.DECISION, fired, action="side", price_at_entry="close_price", regime="regime_id")
 
 
+def test_weights_are_parsed_again_only_when_a_file_arrives(spark, tmp_path):
+    def save(version_id: int, matrix_json: str):
+        file = spark.createDataFrame([(version_id, START, matrix_json)], TABLES["reputation_files"])
+        file.coalesce(1).write.parquet(str(tmp_path / "reputation_files.parquet"), mode="append")
+
+    save(1, '{"5": {"pattern_v1": 2}}')
+    current = deciding.reputation_reader(spark, str(tmp_path))
+    assert current() is current()
+    save(2, r'{"5": {"pattern_v1": 3, "half\ud800": 4}}')
+    assert current().weights == {"pattern_v1": {(1, "5"): 2, (2, "5"): 3}, "half?": {(2, "5"): 4}}
+
+
 def test_risk_manager(tables, run, assert_published):
     reports = plain.run(plain.risk_reports, tables)
     closes = [row for row in reports if "razon" in row]
