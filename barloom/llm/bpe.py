@@ -34,7 +34,7 @@ _DECODED = f"{_ENCODED}, text string"
 _MEMO_SCHEMA = pa.schema({"word": pa.large_binary(), "ids": pa.binary()})
 _MEMO_BYTES = 16 << 20
 _PAIR_TABLE_ENTRIES = 340_000
-_ENCODE_BYTES = 1 << 21
+_ENCODE_BYTES = 1 << 20
 _DECODE_ROWS = 512
 
 

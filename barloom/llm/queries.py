@@ -69,7 +69,8 @@ def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     return decoded.selectExpr(
         "doc_id",
         "CAST(size(token_ids) AS long) AS n_tokens",
-        "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
+        # JSON joins the ids by commas without making a string of each.
+        "sha2(replace(substr(to_json(token_ids), 2), ']'), 256) AS ids_sha256",
         "sha2(text, 256) AS decoded_sha256",
     )
 
