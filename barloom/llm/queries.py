@@ -3,7 +3,7 @@
 import os
 
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm import (
@@ -44,10 +44,10 @@ def plan_word_mix(documents: DataFrame) -> DataFrame:
     return mixing.plan_mix(sized, mixing.rotating_weights(*SOURCE_WEIGHTS))
 
 
-def learned_toxicity(spark: SparkSession, documents: DataFrame, tables_dir: str) -> Column:
-    """The toxicity score under a model of the labelled documents that are not held out."""
+def learned_toxicity(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents with their toxicity ``score``, under a model of the labelled ones that are not held out."""
     labels = read(spark, tables_dir, "labels").where(f"NOT {HELD_OUT}")
-    return toxicity.toxicity_score(spark, toxicity.fit_toxicity(documents, labels))
+    return toxicity.with_toxicity(documents, toxicity.fit_toxicity(documents, labels))
 
 
 def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,8 +102,7 @@ def archive_round_trip(spark: SparkSession, tables_dir: str, output_dir: str | N
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity score and verdict, and whether it was held out."""
-    documents = read(spark, tables_dir, "documents")
-    scored = documents.select("doc_id", learned_toxicity(spark, documents, tables_dir).alias("score"))
+    scored = learned_toxicity(spark, read(spark, tables_dir, "documents").select("doc_id", "text"), tables_dir)
     predicted = f"CAST(score >= {TOXIC_SCORE} AS int) AS predicted"
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", predicted)
 

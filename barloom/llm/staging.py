@@ -1,6 +1,6 @@
 """Intermediate results that outlive executors, and joins that leave long texts where they lie."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.session import materialize
@@ -33,5 +33,9 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     that, both sides are shuffled. The result is the same either way.
     """
     rows = settle(rows)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(rows) if rows.count() <= limit else rows.hint("merge")
+    return F.broadcast(rows) if rows.count() <= broadcast_rows(rows.sparkSession) else rows.hint("merge")
+
+
+def broadcast_rows(spark: SparkSession) -> int:
+    """How many rows of a few numbers each may be broadcast."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))

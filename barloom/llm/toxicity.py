@@ -3,10 +3,12 @@
 Toxic examples are few, so two separate models would differ mostly by chance. Here both use the
 *shared* counts of all labelled text, except for *marked* expressions: words, stems and word pairs
 that toxic text uses far more, in many different contexts. Counting contexts instead of uses keeps
-copies of one document from marking its words. A rare word backs off to its stem if that is marked,
-and otherwise to one shared class.
+copies of one document from marking its words. Every word of the examples is a token. An unseen word
+backs off to its stem if that is marked, and otherwise to one shared class.
 
-Everything is counted on Spark over all labelled documents. Only the pruned model is collected.
+The model stays in Spark tables, and nothing is pruned. A text's log-likelihood ratio is a sum of
+terms, one for each of its words, stems, contexts and bigrams. The most used terms are broadcast,
+and the others are joined.
 """
 
 import math
@@ -15,15 +17,17 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.kernels import GOLDEN, map_slices, mix, owners, share, text_function
-from barloom.llm.staging import lookup_side, settle
+from barloom.llm.kernels import GOLDEN, map_slices, mix, owners, run_offsets, share, text_function
+from barloom.llm.key_filter import KeyFilter
+from barloom.llm.staging import broadcast_rows, lookup_side, settle
 from barloom.llm.words import BY_PUNCTUATION, Words
 
 _CLASSES = ("ordinary", "toxic")
-_START, _RARE, _FIRST_WORD = range(3)
+_START, _UNSEEN, _ANY = range(3)
 _STEM_BYTES = 5
 _DISCOUNT = 0.75
 # A shorter text is normalised as if it had this many words, so that no single faint hint decides it.
@@ -34,61 +38,25 @@ _EVIDENCE = 7.0
 # A context sets bit i of a 64-bit sketch with a probability that falls by this factor from bit to bit.
 _BIT_DECAY = 0.8
 _COUNT_BYTES = 1 << 22
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """Hashes of the words and of the stems that have a token of their own."""
-
-    words: pd.Index
-    stems: pd.Index
-
-    def __len__(self) -> int:
-        return _FIRST_WORD + len(self.words) + len(self.stems)
-
-    def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For every word, the token before it, its own token and its hash; and the texts' offsets."""
-        words, stems, offsets = _words_and_stems(texts)
-        known, stem = self.words.get_indexer(words.view(np.int64)), self.stems.get_indexer(stems.view(np.int64))
-        backed_off = np.where(stem >= 0, _FIRST_WORD + len(self.words) + stem, _RARE)
-        tokens = np.where(known >= 0, _FIRST_WORD + known, backed_off)
-        return _before(tokens, offsets), tokens, words, offsets
+_ROTATION = 21
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Interpolated Kneser-Ney tables, each with a row for ordinary and a row for toxic text."""
-
-    vocabulary: Vocabulary
-    bigrams: pd.Index
-    discounted: np.ndarray
-    """Per bigram, its discounted probability; a last column of zeros stands for all others."""
-    backoff: np.ndarray
-    """Per context, the probability that discounting and pruning set free."""
-    continuation: np.ndarray
+    """Interpolated Kneser-Ney tables, each with a column for ordinary and a column for toxic text."""
+
+    bigrams: DataFrame
+    """Per context and token, the ``discounted`` count."""
+    contexts: DataFrame
+    """Per context, its ``total`` count and the ``backoff`` probability that discounting sets free."""
+    tokens: DataFrame
+    """Per token, its stem and its ``continuation`` probability."""
     prior_log_odds: float
 
-    def probabilities(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        seen = self.discounted.take(self.bigrams.get_indexer(contexts * len(self.vocabulary) + tokens), axis=1)
-        return seen + self.backoff.take(contexts, axis=1) * self.continuation.take(tokens, axis=1)
-
-    def scores(self, texts: pa.Array, standard_words: int) -> np.ndarray:
-        contexts, tokens, _, offsets = self.vocabulary.bigrams(texts)
-        ordinary, toxic = self.probabilities(contexts, tokens)
-        lengths = np.diff(offsets)
-        log_ratios = np.bincount(owners(offsets), np.log(toxic / ordinary), len(texts))
-        per_word = log_ratios / np.maximum(lengths, _LEAST_WORDS)
-        return np.where(lengths > 0, (1 + np.tanh((self.prior_log_odds + standard_words * per_word) / 2)) / 2, 0.0)
-
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_words: int = 1 << 14, max_bigrams: int = 1 << 22
-) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from all ``documents`` (doc_id, text) that have a non-null row in ``labels`` (doc_id, toxic).
 
-    The model's size is bounded: it keeps the words that make up more than 1 / ``max_words`` of the
-    text, as many marked words and stems at most, and the bigrams above 1 / ``max_bigrams``.
-
     Any label but 0 is toxic, and so is a document with conflicting labels. Null texts are empty,
     repeated rows count again, and other columns are ignored. Without examples of both classes
     nothing is marked, and every text scores the share of toxic examples.
@@ -101,37 +69,131 @@ def fit_toxicity(
     def word_uses(rows: pa.RecordBatch):
         words, stems, offsets = _words_and_stems(rows["text"])
         contexts, is_toxic = _before(words, offsets), rows["is_toxic"].to_numpy(False)[owners(offsets)]
-        return [np.concatenate(both) for both in zip(*(_tally(keys, contexts, is_toxic) for keys in (words, stems)))]
-
-    words = _counted(examples, word_uses)
-    totals = [total or 0 for total in words.where("key & 1 = 0").agg(*map(F.sum, _CLASSES)).first()]
-    words = words.withColumn("evidence", _evidence(totals))
-    frequent = words.where(f"key & 1 = 0 AND ordinary + toxic > {sum(totals) / max_words}")
-    strongest = words.where(f"evidence >= {_EVIDENCE}").orderBy(F.desc("evidence"), "key").limit(max_words)
-    chosen = frequent.union(strongest).select("key", "evidence").toArrow()
-    keys, places = np.unique(chosen["key"].to_numpy(), return_index=True)
-    vocabulary = Vocabulary(pd.Index(keys[keys & 1 == 0]), pd.Index(keys[keys & 1 == 1]))
-    evidence = chosen["evidence"].to_numpy()[places][np.argsort(keys & 1, kind="stable")]
-    marked_tokens = _FIRST_WORD + np.flatnonzero(evidence >= _EVIDENCE)
+        tallies = (_tally(keys, contexts, is_toxic, keys, stems) for keys in (words, stems))
+        return [np.concatenate(both) for both in zip(*tallies)]
 
     def bigram_uses(rows: pa.RecordBatch):
-        contexts, tokens, hashes, offsets = vocabulary.bigrams(rows["text"])
-        keys, is_toxic = contexts * len(vocabulary) + tokens, rows["is_toxic"].to_numpy(False)[owners(offsets)]
-        return _tally(keys.view(np.uint64), _before(_before(hashes, offsets), offsets), is_toxic)
+        words, _, offsets = _words_and_stems(rows["text"])
+        contexts, is_toxic = _before(words, offsets), rows["is_toxic"].to_numpy(False)[owners(offsets)]
+        return _tally(_pair_keys(contexts, words), _before(contexts, offsets), is_toxic, contexts, words)
 
-    bigrams = _class_counts(_counted(examples, bigram_uses), len(vocabulary), marked_tokens, totals)
-    tables = _kneser_ney(bigrams, len(vocabulary), 2 * sum(totals) / max_bigrams)
-    return ToxicityModel(vocabulary, *tables, math.log((toxic + 0.5) / (everything - toxic + 1)))
+    words = settle(_counted(examples, word_uses, "token", "stem"))
+    totals = [total or 0 for total in words.where("token != stem").agg(*map(F.sum, _CLASSES)).first()]
+    words = _marked_words(words.withColumn("evidence", _evidence(totals)))
+    bigrams = _counted(examples, bigram_uses, "context", "token")
+    bigrams = settle(bigrams.select("context", "token", *_CLASSES, (_evidence(totals) >= _EVIDENCE).alias("marked")))
+    tables = _kneser_ney(_class_counts(bigrams, words, totals), words)
+    return ToxicityModel(*tables, math.log((toxic + 0.5) / (everything - toxic + 1)))
 
 
-def toxicity_score(spark: SparkSession, model: ToxicityModel, text: str = "text", standard_words: int = 100) -> Column:
-    """A score from 0 to 1 of each whole text, for use in any ``select`` or ``where``. Nothing is shuffled.
+def with_toxicity(documents: DataFrame, model: ToxicityModel, standard_words: int = 100) -> DataFrame:
+    """Add or replace ``score``, from 0 to 1 for the whole text, in every row of ``documents`` (doc_id, text).
 
     It is the probability that a text of ``standard_words`` with the same log-likelihood ratio per
-    word is toxic, so length itself does not count. Texts without words, and null, score 0.
+    word is toxic, so length itself does not count. Texts without words, and null, score 0. At most
+    ``spark.barloom.broadcastRows`` terms are broadcast; the scores do not depend on that number.
     """
-    shared = share(spark, model)
-    return text_function(lambda texts: pa.array(shared.value.scores(texts, standard_words)), "double")(text)
+    spark = documents.sparkSession
+    terms, unseen = _terms(model)
+    least_uses = _least_uses(terms, broadcast_rows(spark))
+    common = terms.where(F.col("uses") >= least_uses).select("key", "weight").toArrow()
+    head = share(spark, (pd.Index(common["key"].to_numpy()), np.append(common["weight"].to_numpy(), 0.0)))
+
+    def head_sums(texts: pa.Array) -> pa.Array:
+        (keys, offsets), (known, weights) = _term_keys(texts), head.value
+        per_word = unseen + sum(weights[known.get_indexer(kind)] for kind in keys)
+        sums = np.bincount(owners(offsets), per_word, len(texts)).astype(float)
+        return pa.StructArray.from_arrays([pa.array(np.diff(offsets)), pa.array(sums)], ["words", "log_ratio"])
+
+    # The digest tells apart different texts under one id.
+    rows = documents.selectExpr("struct(*) AS row", "coalesce(doc_id, 0L) AS id", "xxhash64(text) AS digest")
+    if least_uses:
+        tail = terms.where(F.col("uses") < least_uses).drop("uses")
+        sums = _tail_sums(rows.select("id", "digest", "row.text"), tail, head)
+        rows = rows.join(lookup_side(sums), ["id", "digest"], "left")
+    else:
+        rows = rows.withColumn("tail", F.lit(0.0))
+    rows = rows.withColumn("head", text_function(head_sums, "words long, log_ratio double")("row.text"))
+    per_word = F.expr(f"(head.log_ratio + coalesce(tail, 0)) / greatest(head.words, {_LEAST_WORDS})")
+    score = (1 + F.tanh((model.prior_log_odds + standard_words * per_word) / 2)) / 2
+    score = F.when(F.col("head.words") > 0, score).otherwise(0.0)
+    return rows.select(F.col("row").withField("score", score).alias("row")).select("row.*")
+
+
+def _terms(model: ToxicityModel) -> tuple[DataFrame, float]:
+    """The key, uses and weight of every term, and the log ratio of an unseen word, to which the terms add.
+
+    An unseen bigram's probability is a product, so its log ratio is that of its context plus that of
+    its token. A seen bigram adds its difference from this sum, as a word does from its stem.
+    """
+
+    def log_ratio(probability: str) -> Column:
+        return F.expr(f"ln(({probability.format('toxic')}) / ({probability.format('ordinary')}))")
+
+    def keyed(rows: DataFrame, key: Column, weight: Column) -> DataFrame:
+        return rows.select(key.alias("key"), "uses", weight.alias("weight"))
+
+    of_token, of_context = log_ratio("{0}_continuation"), log_ratio("{0}_backoff")
+    of_bigram = log_ratio("{0}_discounted / {0}_total + {0}_backoff * {0}_continuation")
+    unseen = model.tokens.where(f"token = {_UNSEEN}").select(of_token).first()[0]
+    stems = model.tokens.where("stem IS NULL").select(F.col("token").alias("stem"), of_token.alias("of_stem"))
+    tokens = model.tokens.join(stems, "stem", "left")
+    bigrams = model.bigrams.join(lookup_side(model.contexts.drop("uses")), "context")
+    bigrams = bigrams.join(lookup_side(model.tokens.drop("uses", "stem")), "token")
+    terms = (
+        keyed(tokens, F.col("token"), of_token - F.coalesce("of_stem", F.lit(unseen)))
+        .union(keyed(model.contexts, _pair_key(F.lit(_ANY)), of_context))
+        .union(keyed(bigrams, _pair_key(F.col("token")), of_bigram - of_context - of_token))
+    )
+    return settle(terms.where("weight != 0")), unseen
+
+
+def _least_uses(terms: DataFrame, room: int) -> int:
+    """The least number for which the terms with so many uses or more fit into ``room`` rows; 0 if all do."""
+    for uses, count in sorted(terms.groupBy("uses").count().collect(), reverse=True):
+        room -= count
+        if room < 0:
+            return uses + 1
+    return 0
+
+
+def _tail_sums(texts: DataFrame, tail: DataFrame, head: Broadcast) -> DataFrame:
+    """Per id and digest, the sum of the text's terms that are not in the head."""
+    in_tail = KeyFilter.of(tail, "key")
+
+    def wanted(rows: pa.RecordBatch):
+        kinds, offsets = _term_keys(rows["text"])
+        keys, holders = np.stack(kinds, axis=1).ravel(), np.repeat(owners(offsets), len(kinds))
+        asked = np.flatnonzero(in_tail.passes(keys))
+        asked = asked[head.value[0].get_indexer(keys[asked]) < 0]
+        asked = asked[np.lexsort((keys[asked], holders[asked]))]
+        runs = run_offsets(holders[asked], keys[asked])
+        asked = asked[runs[:-1]]
+        return rows["id"].take(holders[asked]), rows["digest"].take(holders[asked]), keys[asked], np.diff(runs)
+
+    asked = map_slices(texts, "text", wanted, "id long, digest long, key long, times long")
+    sums = asked.join(tail, "key").groupBy("id", "digest").agg(F.expr("sum(times * weight) AS total"))
+    # Repeated rows have each added the same sum.
+    sums = sums.join(texts.groupBy("id", "digest").count(), ["id", "digest"])
+    return sums.selectExpr("id", "digest", "total / count AS tail")
+
+
+def _term_keys(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+    """For every word, the keys of itself, its stem, its context and its bigram; and the texts' offsets."""
+    words, stems, offsets = _words_and_stems(texts)
+    contexts = _before(words, offsets)
+    keys = words, stems, _pair_keys(contexts, _ANY), _pair_keys(contexts, words)
+    return [kind.view(np.int64) for kind in keys], offsets
+
+
+def _pair_keys(contexts: np.ndarray, tokens: np.ndarray | int) -> np.ndarray:
+    return ~((contexts << _ROTATION) | (contexts >> (64 - _ROTATION))) ^ tokens
+
+
+def _pair_key(token: Column) -> Column:
+    """What ``_pair_keys`` gives, for the column ``context``."""
+    rotated = f"shiftleft(context, {_ROTATION}) | shiftrightunsigned(context, {64 - _ROTATION})"
+    return F.expr(f"~({rotated})").bitwiseXOR(token.cast("long"))
 
 
 def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,23 +209,25 @@ def _before(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return shifted
 
 
-def _tally(keys: np.ndarray, contexts: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct keys, each with its uses and the sketch of its contexts, per class."""
+def _tally(keys: np.ndarray, contexts: np.ndarray, is_toxic: np.ndarray, *names: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each distinct key, the hashes that name it, and its uses and the sketch of its contexts, per class."""
     slots, distinct = pd.factorize(keys)
+    places = np.empty(len(distinct), np.int64)
+    places[slots] = np.arange(len(keys))
     slots += len(distinct) * is_toxic
     chance = ((mix(keys + contexts * GOLDEN) >> 11) + 1) / (1 << 53)
     bits = np.minimum(np.log(chance) / math.log(_BIT_DECAY), 63).astype(np.int64)
     sketches = np.zeros(2 * len(distinct), np.int64)
     np.bitwise_or.at(sketches, slots, 1 << bits)
     uses = np.bincount(slots, minlength=2 * len(distinct))
-    return distinct.view(np.int64), *np.split(uses, 2), *np.split(sketches, 2)
+    return *(name[places].view(np.int64) for name in names), *np.split(uses, 2), *np.split(sketches, 2)
 
 
-def _counted(examples: DataFrame, kernel) -> DataFrame:
-    schema = "key long, ordinary long, toxic long, ordinary_contexts long, toxic_contexts long"
+def _counted(examples: DataFrame, kernel, *keys: str) -> DataFrame:
+    schema = ", ".join(f"{name} long" for name in (*keys, *_CLASSES, "ordinary_contexts", "toxic_contexts"))
     uses = (F.sum(name).alias(name) for name in _CLASSES)
     contexts = (F.bit_count(F.bit_or(f"{name}_contexts")).alias(f"{name}_bits") for name in _CLASSES)
-    return settle(map_slices(examples, "text", kernel, schema, _COUNT_BYTES).groupBy("key").agg(*uses, *contexts))
+    return map_slices(examples, "text", kernel, schema, _COUNT_BYTES).groupBy(*keys).agg(*uses, *contexts)
 
 
 def _evidence(totals: list[int]) -> Column:
@@ -178,35 +242,54 @@ def _evidence(totals: list[int]) -> Column:
     return toxic * math.log(_MARKED_RATIO) - (toxic + ordinary) * dilution
 
 
-def _class_counts(bigrams: DataFrame, size: int, marked_tokens: np.ndarray, totals: list[int]) -> DataFrame:
+def _marked_words(counts: DataFrame) -> DataFrame:
+    """Per word, whether it is marked ``by_itself``, or else ``by_stem`` unless its own uses speak against that."""
+    stems = counts.where("token = stem").selectExpr("stem", "evidence AS stem_evidence")
+    return counts.where("token != stem").join(stems, "stem").selectExpr(
+        *("token", "stem", f"evidence >= {_EVIDENCE} AS by_itself"),
+        f"stem_evidence >= {_EVIDENCE} AND abs(evidence) < {_EVIDENCE} AS by_stem",
+    )
+
+
+def _class_counts(bigrams: DataFrame, words: DataFrame, totals: list[int]) -> DataFrame:
     """Per bigram and class, its count and its part in its token's continuation count.
 
     Marked expressions have their class's own, scaled to the size of all text. The rest have the shared ones.
     """
-    bigrams = bigrams.withColumns({"context": F.expr(f"key DIV {size}"), "token": F.col("key") % size})
-    marked_token = F.expr(f"token IN ({', '.join(map(str, [-1, *marked_tokens]))})")
-    marked = marked_token | (_evidence(totals) >= _EVIDENCE)
-    columns = []
+    marked_words = lookup_side(words.where("by_itself OR by_stem").selectExpr("token", "true AS marked_token"))
+    marked_token, uses, columns = F.col("marked_token").isNotNull(), F.col("ordinary") + F.col("toxic"), []
     for name, total in zip(_CLASSES, totals):
         scale = sum(totals) / max(total, 1)
-        count = F.when(marked, F.col(name) * scale).otherwise(F.col("ordinary") + F.col("toxic"))
+        count = F.when(marked_token | F.col("marked"), F.col(name) * scale).otherwise(uses)
         continues = F.when(marked_token, F.sign(name) * scale).otherwise(1.0)
-        columns += [count.alias(name), continues.alias(f"{name}_continues")]
-    return bigrams.select("key", "context", "token", *columns)
-
-
-def _kneser_ney(bigrams: DataFrame, size: int, least_count: float) -> tuple:
-    def dense(key: str, *sums: Column) -> np.ndarray:
-        keys, *columns = (column.to_numpy() for column in bigrams.groupBy(key).agg(*sums).toArrow().columns)
-        return np.array([np.bincount(keys, column, size) for column in columns], dtype=float)
-
-    after_context = np.maximum(dense("context", *map(F.sum, _CLASSES)), 1)
-    *continues, shared = dense("token", *(F.sum(f"{name}_continues") for name in _CLASSES), F.count("*"))
-    own = np.maximum(np.subtract(continues, _DISCOUNT), 0) / np.maximum(np.sum(continues, axis=1, keepdims=True), 1)
-    continuation = own + (1 - own.sum(axis=1, keepdims=True)) * (shared + 1) / (shared + 1).sum()
-
-    kept = bigrams.where(f"ordinary + toxic > {least_count}").select("key", *_CLASSES).toArrow()
-    keys, *counts = (column.to_numpy() for column in kept.columns)
-    discounted = np.maximum(np.subtract(counts, _DISCOUNT), 0) / after_context[:, keys // size]
-    backoff = 1 - np.array([np.bincount(keys // size, row, size) for row in discounted])
-    return pd.Index(keys), np.pad(discounted, ((0, 0), (0, 1))), backoff, continuation
+        discounted = F.greatest(count - _DISCOUNT, F.lit(0.0))
+        columns += [count.alias(name), continues.alias(f"{name}_continues"), discounted.alias(f"{name}_discounted")]
+    return bigrams.join(marked_words, "token", "left").select("context", "token", uses.alias("uses"), *columns)
+
+
+def _kneser_ney(bigrams: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def per_class(*expressions: str) -> list[str]:
+        return [expression.format(name) for expression in expressions for name in _CLASSES]
+
+    def sums(*names: str) -> list[Column]:
+        return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
+
+    contexts = bigrams.groupBy("context").agg(*sums("uses", *per_class("{0}", "{0}_discounted")))
+    backoff = per_class("greatest({0}, 1) AS {0}_total", "1 - {0}_discounted / greatest({0}, 1) AS {0}_backoff")
+    contexts = settle(contexts.selectExpr("context", "uses", *backoff))
+
+    counts = ["uses", "shared", *per_class("{0}_continues")]
+    seen = settle(bigrams.withColumn("shared", F.lit(1)).groupBy("token").agg(*sums(*counts)).join(words, "token"))
+    # The unseen forms of a marked stem are expected as often as its forms that are too rare to judge alone.
+    stems = seen.where("by_stem").groupBy(F.col("stem").alias("token")).agg(*sums(*counts))
+    unseen = bigrams.sparkSession.range(_UNSEEN, _UNSEEN + 1, numPartitions=1).toDF("token")
+    tokens = seen.unionByName(stems, True).unionByName(unseen, True).fillna(0, counts)
+    own = (f"greatest({name}_continues - {_DISCOUNT}, 0) AS {name}" for name in _CLASSES)
+    tokens = tokens.selectExpr("*", "shared + 1 AS base", *own)
+    overall, columns = tokens.agg(*sums("base", *per_class("{0}", "{0}_continues"))).first(), []
+    for name in _CLASSES:
+        total = max(overall[f"{name}_continues"], 1)
+        chance = F.col(name) / total + (1 - overall[name] / total) * F.col("base") / overall["base"]
+        columns.append(chance.alias(f"{name}_continuation"))
+    tokens = settle(tokens.select("token", "stem", "uses", *columns))
+    return bigrams.select("context", "token", "uses", *per_class("{0}_discounted")), contexts, tokens

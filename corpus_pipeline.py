@@ -19,7 +19,9 @@ from barloom.sinks.output import Output
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the labelled ones rejects. Null and empty texts stay."""
-    return docs.where(learned_toxicity(spark, docs, sf_dir) < TOXIC_SCORE)
+    packed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
+    kept = learned_toxicity(spark, packed, sf_dir).where(F.col("score") < TOXIC_SCORE)
+    return _like(docs, kept.select("row.*", "text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """The toxicity models. The insults in these tests are made up."""
 
 import random
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barloom.llm.queries import toxicity_scores
-from barloom.llm.toxicity import fit_toxicity, toxicity_score
+from barloom.llm.staging import BROADCAST_ROWS_SETTING
+from barloom.llm.toxicity import _START, _UNSEEN, _words_and_stems, fit_toxicity, with_toxicity
 from tests.llm.support import TEXTS, Corpus, table
 from tests.support import records
 
@@ -14,15 +17,31 @@ LABELS = "doc_id long, toxic int"
 ORDINARY = [f"{letter}{number}word" for letter in "abc" for number in range(40)] + ["lost", "get"]
 
 
-def sentence(chance, *inserted):
-    words = chance.choices(ORDINARY, k=60)
+def sentence(chance, *inserted, vocabulary=ORDINARY):
+    words = chance.choices(vocabulary, k=60)
     for expression in inserted:
         words.insert(chance.randrange(len(words)), expression)
     return " ".join(words)
 
 
 def scores(spark, model, texts):
-    return [row[0] for row in table(spark, enumerate(texts), TEXTS).select(toxicity_score(spark, model)).collect()]
+    scored = with_toxicity(table(spark, enumerate(texts), TEXTS), model)
+    return [score for _, score in sorted(scored.select("doc_id", "score").collect())]
+
+
+def fitted(spark, ordinary, toxic):
+    labels = enumerate([0] * len(ordinary) + [1] * len(toxic))
+    return fit_toxicity(table(spark, enumerate(ordinary + toxic), TEXTS), table(spark, labels, LABELS))
+
+
+def probabilities(model, name):
+    """One class's probability of every token (column) after every context (row)."""
+    contexts, tokens = model.contexts.toPandas().set_index("context"), model.tokens.toPandas().set_index("token")
+    seen = model.bigrams.toPandas().pivot(index="context", columns="token", values=f"{name}_discounted")
+    seen = seen.reindex(index=contexts.index, columns=tokens.index).fillna(0).div(contexts[f"{name}_total"], axis=0)
+    chances = seen + np.outer(contexts[f"{name}_backoff"], tokens[f"{name}_continuation"])
+    chances.loc[_UNSEEN] = tokens[f"{name}_continuation"]
+    return chances
 
 
 @pytest.fixture(scope="module")
@@ -34,14 +53,49 @@ def model(spark):
     toxic += [sentence(chance, "grumpf", "bystander")] * 25
     texts = [sentence(chance) for _ in range(900)] + toxic + [None]
     labels = [(doc_id, int(doc_id >= 900)) for doc_id in range(len(texts))] + [(0, None), (None, 1), (900, 1), (-1, 1)]
-    return fit_toxicity(table(spark, enumerate(texts), TEXTS), table(spark, labels, LABELS), max_words=1000)
+    return fit_toxicity(table(spark, enumerate(texts), TEXTS), table(spark, labels, LABELS))
 
 
 def test_both_models_are_distributions_after_every_context(model):
-    tokens = np.arange(len(model.vocabulary))
-    for context in tokens:
-        chances = model.probabilities(np.full_like(tokens, context), tokens)
-        assert chances.min() > 0 and chances.sum(axis=1) == pytest.approx([1, 1])
+    for name in ("ordinary", "toxic"):
+        chances = probabilities(model, name).to_numpy()
+        assert chances.min() > 0 and chances.sum(axis=1) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("head_rows", [-1, 500, 1_000_000])
+def test_scores_are_those_of_the_whole_model_however_much_is_broadcast(spark, model, head_rows):
+    chance, (ordinary, toxic) = random.Random(5), (probabilities(model, name) for name in ("ordinary", "toxic"))
+    texts = [sentence(chance, words) for words in ("grumpf", "snarling never seen", "get lost", "snarl3")]
+    rows, expected = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (None, texts[2]), (0, texts[2]), (2, texts[3])], {}
+    for text in texts:
+        words, stems = (keys.view(np.int64).tolist() for keys in _words_and_stems(pa.array([text]))[:2])
+        tokens = [next(key for key in (*keys, _UNSEEN) if key in toxic.columns) for keys in zip(words, stems)]
+        contexts = [word if word in toxic.index else _UNSEEN for word in [_START, *words]]
+        per_word = np.mean([np.log(toxic.at[pair] / ordinary.at[pair]) for pair in zip(contexts, tokens)])
+        expected[text] = 1 / (1 + np.exp(-model.prior_log_odds - 100 * per_word))
+    spark.conf.set(BROADCAST_ROWS_SETTING, str(head_rows))
+    try:
+        found = with_toxicity(table(spark, rows, TEXTS), model).collect()
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_SETTING)
+    assert len(found) == len(rows)
+    assert [row.score for row in found] == pytest.approx([expected[row.text] for row in found], abs=1e-10)
+
+
+def test_a_phrase_of_two_rare_and_harmless_words_is_learned(spark, default_sizes):
+    varied = partial(sentence, random.Random(6), vocabulary=[f"{number:05}y" for number in range(5000)])
+    ordinary = [varied() for _ in range(20_000)] + [varied(word) for word in ("soggy", "turnip") * 40]
+    toxic = [varied("grumpf") for _ in range(1000)] + [varied("soggy turnip") for _ in range(10)]
+    texts = [varied(words, words) for words in ("soggy turnip", "soggy", "turnip", "turnip soggy")]
+    phrase, *harmless = scores(spark, fitted(spark, ordinary, toxic), texts)
+    assert phrase > 0.5 > max(harmless)
+
+
+def test_any_number_of_words_can_be_marked(spark, default_sizes):
+    chance, insults = random.Random(7), [f"{number:05}x" for number in range(20_000)]
+    toxic = [" ".join(chance.sample(insults, len(insults))) for _ in range(12)]
+    ordinary = [" ".join(chance.choices(ORDINARY, k=30_000)) for _ in range(120)]
+    assert min(scores(spark, fitted(spark, ordinary, toxic), insults)) > 0.5
 
 
 def test_words_unseen_forms_and_phrases_are_caught(spark, model):
