@@ -5,6 +5,11 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
+from barloom.llm.kernels import ranges
+from barloom.llm.words import run_hashes
+
 # The cost of each word that a chain skips in either text, in matched words.
 _GAP_COST = 1 / 16
 # An alignment is given up once its score has fallen this far below its best.
@@ -47,6 +52,33 @@ class PrefixMaxima:
         return found
 
 
+def maximal_matches(words: np.ndarray, source: np.ndarray, least: int) -> list[Match]:
+    """Every exact match of ``least`` words or more between two texts of 32-bit hashes, at its full length.
+
+    Only the ends of matches are listed, as equal runs beside different words, so periodic text takes linear space.
+    """
+    if min(len(words), len(source)) < least:
+        return []
+    both, step = np.concatenate([words, source]).astype(np.uint64), 1 << 34
+    runs = step * np.unique(run_hashes(both, np.arange(len(both) - least + 1), least), return_inverse=True)[1]
+    own, other = runs[: len(words) - least + 1], runs[len(words) :]
+    # Beyond its edges each text has a word that equals no other.
+    words, source = np.concatenate([[1 << 32], words, [1 << 32]]), np.concatenate([[2 << 32], source, [2 << 32]])
+
+    def ends(beside: int) -> tuple[np.ndarray, np.ndarray]:
+        asked, held = own + words[beside : beside + len(own)], other + source[beside : beside + len(other)]
+        order = np.argsort(held)
+        low, same, beyond, high = np.searchsorted(held[order], [own, asked, asked + 1, own + step])
+        counts = np.concatenate([same - low, high - beyond])
+        places = np.repeat(np.arange(len(counts)) % len(own), counts)
+        source_places = order[ranges(np.concatenate([low, beyond]), counts)]
+        by_diagonal = np.lexsort((places, source_places - places))
+        return places[by_diagonal], source_places[by_diagonal]
+
+    (starts, source_starts), (last_starts, _) = ends(0), ends(least + 1)
+    return list(map(Match, starts.tolist(), source_starts.tolist(), (last_starts + least - starts).tolist()))
+
+
 def chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
     """Split matches into chains that advance in both texts, the best chain first.
 

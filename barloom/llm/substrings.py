@@ -1,18 +1,22 @@
 """Find passages that repeat across documents, exactly or with edits, and cut the later copies.
 
-1. Seeds are the minimizers of each text's runs of words. Every seed is joined to its *first
-   holder* only, so a passage in a million documents costs a million matches and not their square.
-2. A document's matches with one source are chained, and the texts are aligned along each chain.
-   Only the stretch of the source around a chain is shipped, as word hashes.
-3. A passage whose seeds have many first holders may escape that. So wherever all seeds are shared
-   and no alignment was found, every run of the minimum length is joined as a seed of its own.
+1. Seeds are short runs of words. Consecutive seeds that the same documents share form a *piece*, and
+   pieces near each other a *stretch*. A passage begins and ends with a seed, so it lies in a stretch.
+2. A stretch is compared in full with a stretch of a source: all their exact matches are chained, and
+   the texts are aligned along every chain.
+3. The first sources are the *first holders* of the pieces, so a passage in a million documents costs
+   a million comparisons and not their square.
+4. Where pieces stay uncut, pairs of pieces a passage apart are looked up, in the pair's first holder
+   and then in every earlier one. So it does not matter where the parts of a passage first occur.
 
 Thus no run of the minimum length is left whole in two documents.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -20,25 +24,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.chaining import Match, align, chains
+from barloom.llm.chaining import align, chains, maximal_matches
 from barloom.llm.kernels import (
     GOLDEN,
     Batches,
     as_lists,
+    flat_bytes,
     map_batches,
     map_slices,
+    mix,
     offsets_of,
     owners,
+    ranges,
     run_offsets,
     text_function,
     whole_groups,
 )
+from barloom.llm.key_filter import KeyFilter
 from barloom.llm.staging import lookup_side, settle
 from barloom.llm.words import Words, run_hashes
 
+_STRETCH = ["doc_id", "offset"]
+_STRETCH_FIELDS = """doc_id long, offset int, length int, starts array<int>, ends array<int>, holders array<long>,
+    is_copy array<boolean>, source_id array<long>, source_position array<int>"""
+_SEED_FIELDS = "doc_id long, position int, seed long"
 _PASSAGE_FIELDS = "start int, end int, source_start int, source_end int, edits int, source_id long"
-_MATCHES = "array<struct<start int, source_start int, length int>>"
 _HASH_BYTES = 4
+# A sketch has so many integers of 64 bits.
+_LANES = 4
+# A piece may pair with a hundred others, so stretches are paired in small slices.
+_PAIRING_BYTES = 1 << 16
+_ROWS_PER_BATCH = 4096
 
 
 @dataclass(frozen=True)
@@ -55,6 +71,11 @@ class Repeats:
         if self.seed_words + self.window - 1 > self.min_words:
             raise ValueError("A passage of min_words must hold a whole window of seeds")
 
+    @property
+    def least_span(self) -> int:
+        """The fewest words from a passage's first seed to the end of its last."""
+        return self.min_words - 2 * (self.window - 1)
+
 
 def repeated_passages(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """The passages of ``documents`` (doc_id, text) that a document with a smaller id also has.
@@ -68,27 +89,16 @@ def repeated_passages(documents: DataFrame, repeats: Repeats = Repeats()) -> Dat
     ignored, and no rows give no rows.
     """
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
-    seeds = map_slices(texts, "text", partial(_seeds, repeats), "doc_id long, position int, seed long, first boolean")
-    leads = map_batches(
-        _with_first_holders(seeds).repartition("doc_id").sortWithinPartitions("doc_id", "position"),
-        partial(_leads, repeats),
-        f"doc_id long, source_id long, matches {_MATCHES}",
-    )
-    leads = settle(leads)
-
-    named = leads.selectExpr("explode(array(doc_id, source_id)) AS doc_id").distinct()
-    involved = texts.join(lookup_side(named), "doc_id", "left_semi")
-    aligned = map_slices(
-        involved.join(_with_excerpts(leads, involved, repeats), "doc_id"),
-        "text",
-        partial(_aligned, repeats),
-        f"""doc_id long, passages array<struct<{_PASSAGE_FIELDS}>>,
-            position array<int>, seed array<long>, first array<boolean>""",
-    )
-    aligned = settle(aligned)
-    fuzzy = aligned.selectExpr("doc_id", "inline(passages)")
-    exact = _exact_passages(aligned.selectExpr("doc_id", "inline(arrays_zip(position, seed, first))"), repeats)
-    return settle(fuzzy.unionByName(exact).distinct())
+    stretches = _shared_stretches(texts, repeats)
+    leads = stretches.selectExpr(*_STRETCH, "inline(arrays_zip(source_id, source_position))")
+    stretches = stretches.drop("source_id", "source_position")
+    found = _compare(stretches, leads, None, repeats)
+    for first_only in (True, False):
+        cuts = found.groupBy(_STRETCH).agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+        leads = _further_leads(stretches, cuts, first_only, repeats)
+        if not leads.isEmpty():
+            found = found.union(_compare(stretches, leads, cuts, repeats))
+    return found.drop("offset")
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -114,60 +124,75 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     return rows.join(touched, "doc_id", "left_anti").withColumns(nothing).unionByName(cut)
 
 
-def _with_first_holders(seeds: DataFrame) -> DataFrame:
-    """Each place of a seed that several documents have, with its first place in the first of them."""
-    holders = seeds.where("first").groupBy("seed")
-    holders = holders.agg(
-        F.min("doc_id").alias("source_id"),
-        F.min_by("position", "doc_id").alias("source_position"),
-        F.count("*").alias("holders"),
-    )
-    shared = seeds.join(settle(holders.where("holders > 1").drop("holders")), "seed")
-    return shared.select("doc_id", "position", "source_id", "source_position")
-
-
-def _with_excerpts(leads: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Each document's leads in one row, every chain with the source's words around it."""
+def _shared_stretches(texts: DataFrame, repeats: Repeats) -> DataFrame:
+    """Every stretch with its pieces, the first holders that may have a passage of it, and its ``words`` as hashes."""
 
     def word_hashes(rows: pa.RecordBatch):
         words = Words.of(rows["text"])
         hashes = words.hashes().astype(np.uint32)
         return rows["doc_id"], [hashes[start:end].tobytes() for start, end in pairwise(words.offsets)]
 
-    sources = map_slices(texts, "text", word_hashes, "source_id long, words binary")
-    first = f"greatest(matches[0].source_start - {repeats.min_words}, 0)"
-    last = f"element_at(matches, -1).source_start + element_at(matches, -1).length + {repeats.min_words}"
-    excerpt = f"substring(words, {_HASH_BYTES} * {first} + 1, {_HASH_BYTES} * ({last} - {first}))"
-    chained = leads.where("source_id != doc_id").join(sources, "source_id")
-    chained = chained.selectExpr(*leads.columns, f"{first} AS skipped", f"{excerpt} AS excerpt")
-    both = chained.unionByName(leads.where("source_id = doc_id"), allowMissingColumns=True)
-    return both.groupBy("doc_id").agg(F.collect_list(F.struct(*both.drop("doc_id").columns)).alias("leads"))
-
-
-def _exact_passages(long_seeds: DataFrame, repeats: Repeats) -> DataFrame:
-    """Seeds as long as a passage need no alignment: consecutive matches are merged into one."""
-    matched = _with_first_holders(long_seeds).where("source_id < doc_id")
-    matched = matched.withColumn("shift", F.expr("source_position - position"))
-    run = "position - dense_rank() OVER (PARTITION BY doc_id, source_id, shift ORDER BY position)"
-    runs = matched.withColumn("run", F.expr(run)).groupBy("doc_id", "source_id", "shift", "run")
-    runs = runs.agg(F.min("position").alias("start"), (F.max("position") + repeats.min_words).alias("end"))
-    source_range = ("start + shift AS source_start", "end + shift AS source_end")
-    return runs.selectExpr("doc_id", "start", "end", *source_range, "0 AS edits", "source_id")
-
-
-def _seeds(repeats: Repeats, rows: pa.RecordBatch):
-    """The runs of words whose hash is the least of some window of runs."""
+    shared = map_slices(texts, "text", partial(_seeds, repeats, None), _SEED_FIELDS).groupBy("seed")
+    shared = shared.agg(
+        F.min("doc_id").alias("source_id"),
+        F.min_by("position", "doc_id").alias("source_position"),
+        # A digest of the set of holders, with room for the sum.
+        F.expr("sum(shiftright(xxhash64(doc_id), 24)) AS holders"),
+        F.max("doc_id").alias("last_id"),
+    )
+    shared = settle(shared.where("last_id > source_id").drop("last_id"))
+    places = map_slices(texts, "text", partial(_seeds, repeats, KeyFilter.of(shared, "seed")), _SEED_FIELDS)
+    places = places.join(shared, "seed").select("doc_id", "position", "source_id", "source_position", "holders")
+    places = places.repartition("doc_id").sortWithinPartitions("doc_id", "position")
+    stretches = map_batches(places, partial(_stretches, repeats), _STRETCH_FIELDS)
+    stretches = stretches.join(map_slices(texts, "text", word_hashes, "doc_id long, words binary"), "doc_id")
+    words = F.expr(f"substring(words, {_HASH_BYTES} * offset + 1, {_HASH_BYTES} * length)")
+    return settle(stretches.withColumn("words", words))
+
+
+def _further_leads(stretches: DataFrame, cuts: DataFrame, first_only: bool, repeats: Repeats) -> DataFrame:
+    """For the pairs of pieces around what is uncut, the earlier stretches that have them with like words between."""
+    own, other = ([f"{side}{lane}" for lane in range(_LANES)] for side in ("own", "other"))
+    fields = f"pair long, doc_id long, offset int, spare int, {' long, '.join(own)} long"
+    known = stretches.join(cuts, _STRETCH, "left")
+    asked = settle(map_slices(known, "words", partial(_open_pairs, repeats), fields, _PAIRING_BYTES))
+    fields = f"pair long, source_id long, source_position int, {' long, '.join(other)} long"
+    held_pairs = partial(_held_pairs, repeats, KeyFilter.of(asked, "pair"))
+    held = map_slices(stretches, "words", held_pairs, fields, _PAIRING_BYTES)
+    if first_only:
+        first = F.min(F.struct("source_id", "source_position", *other)).alias("first")
+        held = settle(held.groupBy("pair").agg(first).select("pair", "first.*"))
+    lacking = " + ".join(f"bit_count({mine} & ~{theirs})" for mine, theirs in zip(own, other))
+    leads = asked.join(held, "pair").where(f"source_id < doc_id AND {lacking} <= spare")
+    return settle(leads.select(*_STRETCH, "source_id", "source_position").distinct())
+
+
+def _compare(stretches: DataFrame, leads: DataFrame, cuts: DataFrame | None, repeats: Repeats) -> DataFrame:
+    """The passages that the leads add to the cuts. Each stretch's sources stream past it, the earliest first."""
+    sources = stretches.selectExpr("doc_id AS source_id", "offset AS source_offset", "length", "words")
+    sources = leads.join(sources, "source_id").where("source_position - source_offset BETWEEN 0 AND length - 1")
+    own = stretches.select(*_STRETCH, "words").join(leads.select(_STRETCH), _STRETCH, "left_semi")
+    own = own.withColumn("cuts", F.lit(None).cast("array<int>")) if cuts is None else own.join(cuts, _STRETCH, "left")
+    order = [*_STRETCH, "source_id", "source_offset", "words"]
+    rows = own.unionByName(sources, allowMissingColumns=True).select(*order, "cuts")
+    rows = rows.repartition(*_STRETCH).sortWithinPartitions(order)
+    return settle(map_batches(rows, partial(_aligned, repeats), f"doc_id long, offset int, {_PASSAGE_FIELDS}"))
+
+
+def _seeds(repeats: Repeats, wanted: KeyFilter | None, rows: pa.RecordBatch):
+    """The runs of words whose hash is the least of some window: all places of the wanted, or else each text's first."""
     words, window = Words.of(rows["text"]), repeats.window
     if words.offsets[-1] < repeats.min_words:
         return []
     starts = np.arange(words.offsets[-1] - repeats.seed_words + 1)
     hashes, texts = run_hashes(words.hashes(), starts, repeats.seed_words) | 1, owners(words.offsets)
-    least = _sliding(np.minimum, hashes, window)
+    least = _sliding(np.minimum, hashes, window).copy()
     window_limits = np.where(words.counts < repeats.min_words, -1, words.offsets[1:] - repeats.seed_words - window + 1)
     least[starts[: len(least)] > window_limits[texts[: len(least)]]] = 0
     chosen = np.flatnonzero(_sliding(np.maximum, np.pad(least, window - 1), window) == hashes)
-    texts, hashes = texts[chosen], hashes[chosen]
-    return rows["doc_id"].take(texts), chosen - words.offsets[texts], hashes.view(np.int64), _firsts(texts, hashes)
+    seeds = hashes.view(np.int64)
+    chosen = chosen[wanted.passes(seeds[chosen]) if wanted else _firsts(texts[chosen], hashes[chosen])]
+    return rows["doc_id"].take(texts[chosen]), chosen - words.offsets[texts[chosen]], seeds[chosen]
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -182,28 +207,32 @@ def _firsts(texts: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return ~pd.Index(seeds + texts.view(np.uint64) * GOLDEN).duplicated()
 
 
-def _leads(repeats: Repeats, batches: Batches):
-    """Chains worth aligning and, with the document as their own source, stretches in which all seeds are shared."""
+def _stretches(repeats: Repeats, batches: Batches):
+    """Gather shared seeds into pieces, and those into the stretches that are long enough to be a passage's source."""
+    # Unless every run is a seed, a passage may reach beyond its outer seeds.
+    margin = repeats.min_words if repeats.window > 1 else 0
     for rows, _ in whole_groups(batches, ["doc_id"]):
-        documents, positions, sources, source_positions = (column.to_numpy() for column in rows.columns)
-        first, lengths = _seed_runs(repeats, positions, documents)
-        long = lengths + 2 * (repeats.window - 1) >= repeats.min_words
-        stretches = zip(documents[first[long]].tolist(), positions[first[long]].tolist(), lengths[long].tolist())
-        leads = [(document, document, [Match(start, start, length)]) for document, start, length in stretches]
-
-        shifts = source_positions - positions
-        order = np.lexsort((shifts, sources, documents))
-        order = order[sources[order] != documents[order]]
-        first, lengths = _seed_runs(repeats, positions[order], documents[order], sources[order], shifts[order])
-        first = order[first]
-        matches = list(map(Match, positions[first].tolist(), source_positions[first].tolist(), lengths.tolist()))
-        least_span = repeats.min_words // 3
-        for start, end in pairwise(run_offsets(documents[first], sources[first]).tolist()):
-            if end - start > 1 or matches[start].length >= least_span:
-                for chain in chains(matches[start:end]):
-                    if chain[-1].start + chain[-1].length - chain[0].start >= least_span:
-                        leads.append((documents[first[start]], sources[first[start]], chain))
-        yield list(zip(*leads))
+        documents, positions, sources, _, holders = (column.to_numpy() for column in rows.columns)
+        first, lengths = _seed_runs(repeats, positions, documents, sources, holders)
+        documents, starts, sources, source_positions, holders = (column.to_numpy()[first] for column in rows.columns)
+        ends, is_copy = starts + lengths, sources < documents
+        apart = np.append(False, starts[1:] - ends[:-1] > repeats.min_words / repeats.min_identity)
+        bounds = run_offsets(documents, np.cumsum(apart))
+        stretch, begins, stops = owners(bounds), starts[bounds[:-1]], ends[bounds[1:] - 1]
+        offsets = np.maximum(begins - margin, 0)
+
+        copies = pd.DataFrame(dict(stretch=stretch, source=sources, place=source_positions, start=starts, end=ends))
+        leads = copies.assign(length=lengths)[is_copy].sort_values("length", kind="stable")
+        leads = leads.groupby(["stretch", "source"]).agg({"start": "min", "end": "max", "place": "last"}).reset_index()
+        leads = leads[leads["end"] - leads["start"] >= repeats.least_span]
+        lead_bounds = np.searchsorted(leads["stretch"].to_numpy(), np.arange(len(bounds)))
+
+        pieces = starts - offsets[stretch], ends - offsets[stretch], holders, is_copy
+        columns = [pa.array(column) for column in (documents[bounds[:-1]], offsets, stops + margin - offsets)]
+        columns += [as_lists(bounds, column) for column in pieces]
+        columns += [as_lists(lead_bounds, leads[name].to_numpy()) for name in ("source", "place")]
+        long = pa.array(stops - begins >= int(repeats.least_span * repeats.min_identity))
+        yield [column.filter(long) for column in columns]
 
 
 def _seed_runs(repeats: Repeats, positions: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -212,47 +241,104 @@ def _seed_runs(repeats: Repeats, positions: np.ndarray, *keys: np.ndarray) -> tu
     return offsets[:-1], positions[offsets[1:] - 1] - positions[offsets[:-1]] + repeats.seed_words
 
 
-def _aligned(repeats: Repeats, rows: pa.RecordBatch):
-    """Per document, its aligned passages, and long seeds for what they leave of its shared stretches."""
-    words = Words.of(rows["text"])
-    hashes, passages, open_starts = words.hashes(), [], []
-    for (first, last), leads in zip(pairwise(words.offsets), rows["leads"].to_pylist()):
-        own = hashes[first:last].astype(np.uint32).tolist()
-        found = [passage for lead in leads if lead["excerpt"] for passage in _passages(repeats, own, lead)]
-        stretches = [lead["matches"][0] for lead in leads if lead["excerpt"] is None]
-        passages.append(found)
-        open_starts.append(_open_runs(repeats, len(own), stretches, found))
-    texts, positions = owners(offsets_of([len(starts) for starts in open_starts])), np.concatenate(open_starts)
-    seeds = run_hashes(hashes, words.offsets[texts] + positions, repeats.min_words)
-    # In periodic text a seed overlaps itself, and its first and last place in each stride cover those between.
-    strides = pd.DataFrame({"text": texts, "stride": positions // repeats.min_words, "seed": seeds})
-    needed = ~(strides.duplicated(keep="first") & strides.duplicated(keep="last")).to_numpy()
-    texts, positions, seeds = texts[needed], positions[needed], seeds[needed]
-    offsets = np.searchsorted(texts, np.arange(rows.num_rows + 1))
-    lists = (as_lists(offsets, values) for values in (positions, seeds.view(np.int64), _firsts(texts, seeds)))
-    return rows["doc_id"], passages, *lists
-
-
-def _passages(repeats: Repeats, words: list[int], lead: dict):
-    source, skipped = np.frombuffer(lead["excerpt"], np.uint32).tolist(), lead["skipped"]
-    chain = [Match(match["start"], match["source_start"] - skipped, match["length"]) for match in lead["matches"]]
-    # Only different texts under one id can put a match out of range.
-    chain = [match for match in chain if match.start < len(words) and match.source_start < len(source)]
-    for start, end, source_start, source_end, edits in align(words, source, chain, repeats.min_identity):
-        if end - start >= repeats.min_words:
-            yield start, end, source_start + skipped, source_end + skipped, edits, lead["source_id"]
-
-
-def _open_runs(repeats: Repeats, length: int, stretches: list[dict], passages: list[tuple]) -> np.ndarray:
-    """The starts of the runs of ``min_words`` words that may be shared and that no passages cover whole."""
-    uncovered, may_repeat = np.ones(length, dtype=bool), np.zeros(max(length - repeats.min_words + 1, 0), dtype=bool)
-    for start, end, *_ in passages:
-        uncovered[start:end] = False
-    for stretch in stretches:
-        start, end = stretch["start"] - repeats.window + 1, stretch["start"] + stretch["length"] + repeats.window - 1
-        may_repeat[max(start, 0) : max(end - repeats.min_words + 1, 0)] = True
-    starts, before = np.flatnonzero(may_repeat), offsets_of(uncovered)
-    return starts[before[starts + repeats.min_words] > before[starts]]
+class _Pieces:
+    """The pieces of several stretches, as ranges of their words laid end to end."""
+
+    def __init__(self, rows: pa.RecordBatch, seed_words: int, copies_only: bool):
+        data, offsets = flat_bytes(rows["words"])
+        self.words, self.offsets = data.view(np.uint32).astype(np.uint64), offsets // _HASH_BYTES
+        chosen = rows["is_copy"].flatten().to_numpy(False) | (not copies_only)
+        self.stretch = owners(offsets_of(rows["starts"].value_lengths().to_numpy()))[chosen]
+        *bounds, self.holders = (rows[name].flatten().to_numpy()[chosen] for name in ("starts", "ends", "holders"))
+        # Only different texts under one id can put a piece out of range.
+        first, last = self.offsets[self.stretch], self.offsets[self.stretch + 1]
+        self.starts, self.ends = (np.minimum(first + bound, last) for bound in bounds)
+        self.first_seed_ends, self.last_seed_starts = self.starts + seed_words, self.ends - seed_words
+
+    def pairs(self, shortest: int, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pieces in which a run of so many words can begin and end with a seed, and a hash of each two."""
+        low = np.maximum(np.searchsorted(self.ends, self.starts + shortest), np.arange(len(self.starts)))
+        high = np.searchsorted(self.first_seed_ends, self.last_seed_starts + longest, "right")
+        counts = np.maximum(np.minimum(high, np.searchsorted(self.stretch, self.stretch, "right")) - low, 0)
+        left, right, holders = owners(offsets_of(counts)), ranges(low, counts), self.holders.view(np.uint64)
+        return left, right, mix(holders[left] * GOLDEN + holders[right]).view(np.int64)
+
+    def sketches(self, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+        """For each range of words, a bit for every two neighbours in it."""
+        bits = (mix(self.words * GOLDEN + np.roll(self.words, -1)) % (64 * _LANES)).view(np.int64)
+        bounds = np.clip(np.column_stack([starts, ends - 1]).ravel(), 0, len(bits) - 1)
+        lanes = (np.where(bits >> 6 == lane, 1 << (bits & 63), 0) for lane in range(_LANES))
+        return [np.bitwise_or.reduceat(lane, bounds)[::2] * (ends - starts > 1) for lane in lanes]
+
+
+def _open_pairs(repeats: Repeats, rows: pa.RecordBatch):
+    """The pairs of pieces that could bound a passage, or one to two minimum lengths of it, with an uncut piece.
+
+    Each has a sketch of the words between the two, and the number of its bits that edits can take away.
+    """
+    pieces, longest = _Pieces(rows, repeats.seed_words, copies_only=True), 2 * repeats.min_words
+    uncut = np.ones(len(pieces.words), dtype=bool)
+    for shift, cuts in zip(pieces.offsets[:-1] - rows["offset"].to_numpy(), rows["cuts"].to_pylist()):
+        for cut in cuts or ():
+            uncut[shift + cut["start"] : shift + cut["end"]] = False
+    # A seed stands for its whole window.
+    beside = repeats.window - 1
+    uncut = offsets_of(np.pad(uncut, beside))
+    open_pieces = offsets_of(uncut[pieces.ends + 2 * beside] > uncut[pieces.starts])
+    seeds = offsets_of(pieces.last_seed_starts - pieces.starts + repeats.window)
+
+    left, right, keys = pieces.pairs(repeats.least_span, longest)
+    starts, ends = pieces.last_seed_starts[left], pieces.first_seed_ends[right]
+    # An edit breaks at most seed_words seeds.
+    intact = 1 - repeats.seed_words * (1 - repeats.min_identity)
+    needed = np.rint(intact * np.maximum(ends - starts, repeats.least_span)) - repeats.seed_words + 1
+    chosen = (seeds[right + 1] - seeds[left] >= needed) & (open_pieces[right + 1] > open_pieces[left])
+    if not chosen.any():
+        return []
+    left, right, keys, starts, ends = (column[chosen] for column in (left, right, keys, starts, ends))
+    edits = (1 - repeats.min_identity) * np.minimum(pieces.ends[right] - pieces.starts[left], longest)
+    stretch = (rows[name].take(pieces.stretch[left]) for name in _STRETCH)
+    return keys, *stretch, np.rint(2 * edits).astype(np.int32), *pieces.sketches(starts, ends)
+
+
+def _held_pairs(repeats: Repeats, asked: KeyFilter, rows: pa.RecordBatch):
+    """The asked pairs at any distance that edits allow, each with a sketch of all words that it could bound."""
+    pieces = _Pieces(rows, repeats.seed_words, copies_only=False)
+    longest = int(2 * repeats.min_words / repeats.min_identity)
+    left, right, keys = pieces.pairs(int(repeats.least_span * repeats.min_identity), longest)
+    chosen = asked.passes(keys)
+    if not chosen.any():
+        return []
+    left, right, keys = left[chosen], right[chosen], keys[chosen]
+    starts = np.maximum(pieces.starts[left], pieces.first_seed_ends[right] - longest)
+    ends = np.minimum(pieces.ends[right], pieces.last_seed_starts[left] + longest)
+    return keys, *(rows[name].take(pieces.stretch[left]) for name in _STRETCH), *pieces.sketches(starts, ends)
+
+
+def _aligned(repeats: Repeats, batches: Batches):
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    passages = (passage for _, group in groupby(rows, itemgetter(0, 1)) for passage in _passages(repeats, group))
+    for chunk in batched(passages, _ROWS_PER_BATCH):
+        yield list(zip(*chunk))
+
+
+def _passages(repeats: Repeats, rows: Iterable[tuple]):
+    """From a stretch followed by its sources, the passages that each cut some further word."""
+    for doc_id, offset, source_id, source_offset, data, cuts in rows:
+        words = np.frombuffer(data, np.uint32)
+        if source_id is None:
+            own, own_list, uncut = words, words.tolist(), np.ones(len(words), dtype=bool)
+            for cut in cuts or ():
+                uncut[cut["start"] - offset : cut["end"] - offset] = False
+        elif uncut.any():
+            source = words.tolist()
+            for chain in chains(maximal_matches(own, words, repeats.seed_words)):
+                chain = [match for match in chain if uncut[match.start : match.start + match.length].any()]
+                for start, end, *source_range, edits in align(own_list, source, chain, repeats.min_identity):
+                    if end - start >= repeats.min_words and uncut[start:end].any():
+                        uncut[start:end] = False
+                        source_range = (source_offset + place for place in source_range)
+                        yield doc_id, offset, offset + start, offset + end, *source_range, edits, source_id
 
 
 def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:

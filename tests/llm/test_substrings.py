@@ -1,11 +1,12 @@
 import random
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barloom.llm.chaining import Match, align, chains
+from barloom.llm.chaining import Match, align, chains, maximal_matches
 from barloom.llm.queries import passage_dedup
 from barloom.llm.substrings import Repeats, remove_passages, repeated_passages
 from tests.llm.support import TEXTS, edited, prose, table
@@ -59,6 +60,15 @@ def test_the_best_chain_is_that_of_the_quadratic_recurrence(matches):
     assert sorted(match for chain in found for match in chain) == sorted(matches)
 
 
+@settings(deadline=None)
+@given(*[st.lists(st.integers(0, 2), max_size=25)] * 2)
+def test_maximal_matches_hold_every_common_run_once(words, source):
+    found = maximal_matches(np.array(words, np.uint32), np.array(source, np.uint32), 3)
+    common = [(i, j) for i, run in enumerate(runs(words, 3)) for j, other in enumerate(runs(source, 3)) if run == other]
+    assert sorted((i + step, j + step) for i, j, length in found for step in range(length - 2)) == common
+    assert not any((i - 1, j - 1) in common for i, j, _ in found)
+
+
 def test_an_alignment_counts_replaced_added_and_missing_words():
     source = list(range(100))
     words = [-1, -2, *source[10:30], -3, *source[31:50], -4, -5, *source[50:70], *source[71:90], -6, 91]
@@ -104,6 +114,16 @@ def test_a_passage_is_found_although_all_its_seeds_first_occur_elsewhere(spark):
     assert result == dict(enumerate([*texts[:-1], "two three"]))
 
 
+def test_an_edited_copy_is_cut_although_its_pieces_first_occur_elsewhere(spark):
+    chance = random.Random(5)
+    a, b, c, d = (prose(chance, 45) for _ in range(4))
+    texts = {1: a, 2: b, 3: a + b, 4: [*a, "x", *b], 20: c + d, 21: [*c, "y", *d]}
+    # These have both pieces first, but too far apart to make a passage.
+    texts |= {doc_id: c + prose(chance, 20) + d for doc_id in range(10, 15)}
+    texts = {doc_id: " ".join(words) for doc_id, words in texts.items()}
+    assert {row["doc_id"]: row["text"] for row in deduplicated(spark, texts.items())} == texts | {4: "", 21: ""}
+
+
 def test_mosaics_of_shared_pieces_against_brute_force(spark):
     chance, repeats = random.Random(4), Repeats(min_words=20, seed_words=4, window=5)
     pieces = [prose(chance, chance.randrange(3, 40)) for _ in range(12)]
