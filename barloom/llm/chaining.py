@@ -79,6 +79,23 @@ def maximal_matches(words: np.ndarray, source: np.ndarray, least: int) -> list[M
     return list(map(Match, starts.tolist(), source_starts.tolist(), (last_starts + least - starts).tolist()))
 
 
+def longest_alignments(matches: np.ndarray, sizes: tuple[int, int], least: int, min_identity: float) -> np.ndarray:
+    """For each of all maximal matches of two texts, a bound on the words of an alignment grown from it.
+
+    An edit breaks at most ``least`` runs of so many words, so each run that the other text lacks costs part of one.
+    """
+    edit_cost, lengths, reaches = _edit_cost(min_identity), matches[:, 2], []
+    run_cost = min(edit_cost / least, (edit_cost - 0.5) / max(least - 1, 1)) - 1e-6
+    for starts, size in zip(matches.T, sizes):
+        stops, runs = starts + lengths - least + 1, size - least + 1
+        held = np.cumsum(np.bincount(starts, minlength=runs + 1) - np.bincount(stops, minlength=runs + 1))[:-1]
+        gains = np.append(0, np.cumsum(1 - run_cost * (held == 0)))
+        first = np.searchsorted(-np.minimum.accumulate(gains), -gains[starts])
+        last = runs - np.searchsorted(np.maximum.accumulate(gains[::-1]), gains[stops])
+        reaches.append(np.array([starts - first, last - stops]))
+    return lengths + np.minimum(reaches[0], reaches[1] / min_identity).sum(axis=0)
+
+
 def chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
     """Split matches into chains that advance in both texts, the best chain first.
 
@@ -113,9 +130,9 @@ def chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
 def align(words: Sequence, source: Sequence, chain: Sequence[Match], min_identity: float) -> Iterator[Alignment]:
     """Grow alignments both ways from the chain's matches, skipping those that an earlier alignment took in.
 
-    An edit costs so much that an alignment gains only where at least ``min_identity`` of its words match.
+    An edit costs so much that an alignment loses only where less than ``min_identity`` of its words match.
     """
-    edit_cost, reached = 1 / max(1 - min_identity, 1e-9), 0
+    edit_cost, reached = _edit_cost(min_identity), 0
     for start, source_start, length in chain:
         if start + length > reached:
             behind = min(start, max(start - reached, 0) + _DROP)
@@ -127,6 +144,10 @@ def align(words: Sequence, source: Sequence, chain: Sequence[Match], min_identit
             yield Alignment(start - back[0], reached, *source_range, back[2] + forth[2])
 
 
+def _edit_cost(min_identity: float) -> float:
+    return round(1 / max(1 - min_identity, 1e-9), 9)
+
+
 def _extend(
     words: Sequence, source: Sequence, start: int, source_start: int, step: int, room: tuple[int, int], edit_cost: float
 ) -> tuple[int, int, int]:
@@ -142,7 +163,7 @@ def _extend(
             score = taken + diagonal / 2 - edit_cost * edits
             if taken > limit or score < best_score - _DROP:
                 continue
-            if score > best_score:
+            if score >= best_score:
                 best, best_score = (taken, taken + diagonal, edits), score
             for beside, further in ((diagonal, taken + 1), (diagonal - 1, taken + 1), (diagonal + 1, taken)):
                 if following.get(beside, -1) < further:

@@ -21,7 +21,8 @@ def settle(rows: DataFrame) -> DataFrame:
     before = settings.get(_SHUFFLE_CLEANUP_SETTING)
     settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows)
+        # Spark reads the setting when a DataFrame is made, not when it runs.
+        return materialize(rows.select("*"))
     finally:
         settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.chaining import align, chains, maximal_matches
+from barloom.llm.chaining import Match, align, chains, longest_alignments, maximal_matches
 from barloom.llm.kernels import (
     GOLDEN,
     Batches,
@@ -43,6 +43,7 @@ from barloom.llm.kernels import (
 from barloom.llm.key_filter import KeyFilter
 from barloom.llm.staging import lookup_side, settle
 from barloom.llm.words import Words, run_hashes
+from barloom.session import shuffle_partitions
 
 _STRETCH = ["doc_id", "offset"]
 _STRETCH_FIELDS = """doc_id long, offset int, length int, starts array<int>, ends array<int>, holders array<long>,
@@ -63,8 +64,9 @@ class Repeats:
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    window: int = 12
+    seed_words: int = 4
+    """Every passage has seeds if this is at most ``min_identity / (1 - min_identity)`` and the window is 1."""
+    window: int = 1
     """Of so many consecutive runs of ``seed_words`` words, at least one is a seed."""
 
     def __post_init__(self):
@@ -175,7 +177,8 @@ def _compare(stretches: DataFrame, leads: DataFrame, cuts: DataFrame | None, rep
     own = own.withColumn("cuts", F.lit(None).cast("array<int>")) if cuts is None else own.join(cuts, _STRETCH, "left")
     order = [*_STRETCH, "source_id", "source_offset", "words"]
     rows = own.unionByName(sources, allowMissingColumns=True).select(*order, "cuts")
-    rows = rows.repartition(*_STRETCH).sortWithinPartitions(order)
+    # Few bytes can mean much work here, so the partitions must not be coalesced.
+    rows = rows.repartition(shuffle_partitions(rows.sparkSession), *_STRETCH).sortWithinPartitions(order)
     return settle(map_batches(rows, partial(_aligned, repeats), f"doc_id long, offset int, {_PASSAGE_FIELDS}"))
 
 
@@ -330,9 +333,9 @@ def _passages(repeats: Repeats, rows: Iterable[tuple]):
             own, own_list, uncut = words, words.tolist(), np.ones(len(words), dtype=bool)
             for cut in cuts or ():
                 uncut[cut["start"] - offset : cut["end"] - offset] = False
-        elif uncut.any():
+        elif uncut.any() and min(len(own), len(words)) >= repeats.seed_words:
             source = words.tolist()
-            for chain in chains(maximal_matches(own, words, repeats.seed_words)):
+            for chain in chains(_open_matches(repeats, own, words, uncut)):
                 chain = [match for match in chain if uncut[match.start : match.start + match.length].any()]
                 for start, end, *source_range, edits in align(own_list, source, chain, repeats.min_identity):
                     if end - start >= repeats.min_words and uncut[start:end].any():
@@ -341,6 +344,15 @@ def _passages(repeats: Repeats, rows: Iterable[tuple]):
                         yield doc_id, offset, offset + start, offset + end, *source_range, edits, source_id
 
 
+def _open_matches(repeats: Repeats, words: np.ndarray, source: np.ndarray, uncut: np.ndarray) -> list[Match]:
+    """The matches that hold an uncut word and may grow into a passage."""
+    matches = np.array(maximal_matches(words, source, repeats.seed_words), np.int64).reshape(-1, 3)
+    longest = longest_alignments(matches, (len(words), len(source)), repeats.seed_words, repeats.min_identity)
+    (starts, _, lengths), before = matches.T, offsets_of(uncut)
+    chosen = (longest >= repeats.min_words) & (before[starts + lengths] > before[starts])
+    return [Match(*match) for match in matches[chosen].tolist()]
+
+
 def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
     words, results = Words.of(texts), []
     for index, (text, found) in enumerate(zip(texts.cast(pa.large_binary()).to_pylist(), passages.to_pylist())):

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barloom.llm.chaining import Match, align, chains, maximal_matches
+from barloom.llm.chaining import Match, align, chains, longest_alignments, maximal_matches
 from barloom.llm.queries import passage_dedup
 from barloom.llm.substrings import Repeats, remove_passages, repeated_passages
 from tests.llm.support import TEXTS, edited, prose, table
@@ -69,6 +69,18 @@ def test_maximal_matches_hold_every_common_run_once(words, source):
     assert not any((i - 1, j - 1) in common for i, j, _ in found)
 
 
+def test_no_alignment_outgrows_its_bound():
+    chance = random.Random(7)
+    for _ in range(150):
+        source = chance.choices(range(chance.choice([3, 6, 99])), k=60)
+        words = [new for word in source for new in chance.choices([[word], [], [0], [1, word]], [12, 1, 1, 1])[0]]
+        matches = maximal_matches(np.array(words, np.uint32), np.array(source, np.uint32), 4)
+        bounds = longest_alignments(np.array(matches), (len(words), len(source)), 4, 0.8)
+        for match, bound in zip(matches, bounds):
+            (found,) = align(words, source, [match], 0.8)
+            assert found.end - found.start <= bound
+
+
 def test_an_alignment_counts_replaced_added_and_missing_words():
     source = list(range(100))
     words = [-1, -2, *source[10:30], -3, *source[31:50], -4, -5, *source[50:70], *source[71:90], -6, 91]
@@ -124,6 +136,17 @@ def test_an_edited_copy_is_cut_although_its_pieces_first_occur_elsewhere(spark):
     assert {row["doc_id"]: row["text"] for row in deduplicated(spark, texts.items())} == texts | {4: "", 21: ""}
 
 
+def test_evenly_edited_copies_are_cut_whole_down_to_the_least_identity(spark):
+    chance, texts, expected = random.Random(6), [], []
+    for every, intact, length in [(5, 0, 59), (6, 0, 59), (10, 0, 59), (20, 0, 59), (7, 100, 300), (5, 100, 299)] * 5:
+        passage = prose(chance, length)
+        copy = [word if place <= intact or place % every else "changed" for place, word in enumerate(passage, 1)]
+        texts += [" ".join(prose(chance, 20) + words + prose(chance, 20)) for words in (passage, copy)]
+        expected += [set(), set(range(20, 20 + length))]
+    result = deduplicated(spark, enumerate(texts))
+    assert {row["doc_id"]: cut_places(row) for row in result} == dict(enumerate(expected))
+
+
 def test_mosaics_of_shared_pieces_against_brute_force(spark):
     chance, repeats = random.Random(4), Repeats(min_words=20, seed_words=4, window=5)
     pieces = [prose(chance, chance.randrange(3, 40)) for _ in range(12)]
