@@ -4,6 +4,7 @@ Labelled pages tell, for each kind of token in each zone of a page, the probabil
 lies within the main text. A word then scores p and a tag log p, and one linear scan finds the
 run of tokens with the highest sum. The zones are inside and outside of a declared article, and
 *unknown* for pages that declare none; those weights are learned with the declarations ignored.
+A declaration counts only if, under those weights, no run of tokens outside it outscores it.
 """
 
 import math
@@ -92,8 +93,11 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
 
 def page_text(html: str, weights: Weights) -> str:
     tokens = tokenize(html)
-    scored = zip(tokens, _zones(tokens), _amounts(tokens))
-    region = best_run(weights[zone, token.kind] * amount for token, zone, amount in scored)
+    zones, amounts = _zones(tokens), _amounts(tokens)
+    free = [weights["unknown", token.kind] * amount for token, amount in zip(tokens, amounts)]
+    zoned = [weights[zone, token.kind] * amount for token, zone, amount in zip(tokens, zones, amounts)]
+    is_confirmed = _best_sum(zoned, zones, "inside") >= _best_sum(free, zones, "outside")
+    region = best_run(zoned if is_confirmed else free)
     return "\n".join(text for text, _ in _blocks(tokens[region.start : region.stop]))
 
 
@@ -109,6 +113,11 @@ def best_run(scores: Iterable[float]) -> range:
     return best
 
 
+def _best_sum(scores: Sequence[float], zones: Sequence[str], within: str) -> float:
+    run = best_run(score if zone == within else -math.inf for score, zone in zip(scores, zones))
+    return sum(scores[run.start : run.stop])
+
+
 def _amounts(tokens: Sequence[Token]) -> list[int]:
     """The words of each run of text, and 1 for each tag. Scripts without spaces get a word per ten characters."""
     return [

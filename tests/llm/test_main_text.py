@@ -75,6 +75,14 @@ def test_misleading_names_neither_hide_the_article_nor_let_furniture_in(defaults
     assert page_text(page, defaults) == f"Flood\n{STORY}"
 
 
+@pytest.mark.parametrize("wrapper", ["div", "main"])
+@pytest.mark.parametrize("teasers", [1, 20])
+def test_a_story_outscores_declared_teasers(defaults, wrapper, teasers):
+    teaser = f"<div><ul>{MENU}</ul></div><div><div><article>Ten words that tell of quite another story than this"
+    page = f"<{wrapper}><p>{STORY}<p>{STORY}</{wrapper}>" + f"<hr><hr>{teaser}</article></div></div>" * teasers
+    assert page_text(page, defaults) == f"{STORY}\n{STORY}"
+
+
 @settings(deadline=None, max_examples=300)
 @given(parts=st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_blocks(defaults, parts):
