@@ -2,9 +2,10 @@
 
 import base64
 import hashlib
+import math
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 _END = b"\r\n\r\n"
@@ -66,7 +67,7 @@ def salvage(data: bytes, max_member_bytes: int = 1 << 28) -> Iterator[Record | G
     """The records of a plain or gzipped archive and the gaps between them, which together cover every byte.
 
     After a failed check the scan resumes at the next gzip member or version line that passes all
-    checks. A member that inflates to more than ``max_member_bytes`` is a gap.
+    checks. A member of any size is read; only a record in it of more than ``max_member_bytes`` is a gap.
     """
     position, gap = 0, None
     while position < len(data):
@@ -89,24 +90,55 @@ def salvage(data: bytes, max_member_bytes: int = 1 << 28) -> Iterator[Record | G
         yield gap
 
 
-def _member_at(data: bytes, start: int, max_bytes: int) -> tuple[int, list[Record | Gap]]:
-    inflater, content, position = zlib.decompressobj(_GZIP_FRAMING), bytearray(), start
+def _member_at(data: bytes, start: int, max_bytes: int) -> tuple[int, Iterable[Record | Gap]]:
+    """A member is checked to its end first. If it is too large to keep, it is inflated again as it is parsed."""
+    kept, size = [], 0
+    for piece, end in _inflated(data, start):
+        size += len(piece)
+        if size <= max_bytes:
+            kept.append(piece)
+    pieces = iter(kept) if size <= max_bytes else (piece for piece, _ in _inflated(data, start))
+    return end, (item._replace(start=start, end=end) for item in _items_in(pieces, max_bytes))
+
+
+def _inflated(data: bytes, position: int) -> Iterator[tuple[bytes, int]]:
+    """A member's content piece by piece, each with the position reached in the archive."""
+    inflater = zlib.decompressobj(_GZIP_FRAMING)
     while not inflater.eof:
         chunk = data[position : position + _INFLATE_BYTES]
         if not chunk:
             raise _Damage("truncated_member")
         try:
-            content += inflater.decompress(chunk)
+            piece = inflater.decompress(chunk)
         except zlib.error as error:
             raise _Damage("bad_member") from error
-        if len(content) > max_bytes:
-            raise _Damage("oversized_member")
         position += len(chunk)
-    end = position - len(inflater.unused_data)
-    return end, [item._replace(start=start, end=end) for item in salvage(bytes(content), max_member_bytes=0)]
+        yield piece, position - len(inflater.unused_data)
 
 
-def _record_at(data: bytes, start: int) -> Record:
+def _items_in(pieces: Iterator[bytes], max_bytes: int) -> Iterator[Record | Gap]:
+    """The records and gaps of a member's content, read through a window with room for one record."""
+    window, in_gap = bytearray(), False
+    while True:
+        while len(window) < max(max_bytes, _MAX_HEADER_BYTES) and (piece := next(pieces, None)) is not None:
+            window += piece
+        if not window:
+            return
+        try:
+            record = _record_at(window, 0, max_bytes)
+        except _Damage as damage:
+            if not in_gap:
+                yield Gap(0, 0, str(damage))
+            restart, in_gap = _VERSION.search(window, 1), True
+            # The window may end within a version line.
+            del window[: restart.start() if restart else max(len(window) - len(b"WARC/1.1\r"), 1)]
+        else:
+            yield record
+            in_gap = False
+            del window[: record.end]
+
+
+def _record_at(data: bytes | bytearray, start: int, max_bytes: float = math.inf) -> Record:
     version = _VERSION.match(data, start)
     if not version:
         raise _Damage("no_version_line")
@@ -116,9 +148,11 @@ def _record_at(data: bytes, start: int) -> Record:
     headers = _headers(data[version.end() : headers_end].decode(errors="replace"))
     block_start = headers_end + len(_END)
     block_end = block_start + int(headers["content-length"])
+    if block_end + len(_END) - start > max_bytes and len(data) - start >= max_bytes:
+        raise _Damage("oversized_member")
     if not data.startswith(_END, block_end):
         raise _Damage("bad_length")
-    record = Record(start, block_end + len(_END), headers, data[block_start:block_end])
+    record = Record(start, block_end + len(_END), headers, bytes(data[block_start:block_end]))
     if "warc-block-digest" in headers:
         _check_digest(headers["warc-block-digest"], record.block)
     elif "warc-payload-digest" in headers and headers["warc-type"] != "revisit":
