@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.kernels import Batches, map_batches, owners, run_offsets
 from barloom.llm.staging import settle
-from barloom.llm.vectors import as_matrix, common_length, usable_vectors
+from barloom.llm.vectors import as_matrix, length_counts, usable_vectors
 
 _TILE_ROWS = 1024
 _RESCORED_VALUES = 1 << 20
@@ -39,30 +39,31 @@ def nearest_neighbours(
     Ties go to the smaller id; with fewer than ``k`` candidates, all are returned. Memory per task
     depends on ``block_rows`` only, and ``shard_rows`` bounds the work that a lost task repeats.
 
-    Rows with a null id take no part, nor do vectors that are null, zero, not all finite or of
-    another length than most candidates. Rows that repeat an id count once. Other columns are
-    ignored, and an empty table gives no rows.
+    A query is compared with the candidates of its own length. Rows with a null id take no part, nor
+    do vectors that are null, zero or not all finite. Rows that repeat an id count once. Other
+    columns are ignored, and an empty table gives no rows.
     """
-    candidates = settle(usable_vectors(candidates))
-    length, n_candidates = common_length(candidates)
-    comparable = F.size("embedding") == length
-    queries = settle(usable_vectors(queries).where(comparable))
-    blocks = max(1, math.ceil(queries.count() / block_rows))
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(n_candidates / shard_rows), math.ceil(cores / blocks))
-
-    def dealt(rows: DataFrame, is_query: bool, own: str, own_parts: int, other: str, other_parts: int) -> DataFrame:
-        return rows.selectExpr(
-            *("vec_id", "embedding", f"{int(not is_query)} AS side"),
-            f"CAST(pmod(xxhash64(vec_id), {own_parts}) AS int) AS {own}",
-            f"explode(sequence(0, {other_parts - 1})) AS {other}",
+    queries, candidates = settle(usable_vectors(queries)), settle(usable_vectors(candidates))
+    n_queries, n_candidates = length_counts(queries), length_counts(candidates)
+    spark, layouts, cells = candidates.sparkSession, [], 0
+    for length in sorted(n_queries.keys() & n_candidates.keys()):
+        blocks = math.ceil(n_queries[length] / block_rows)
+        shards = math.ceil(max(n_candidates[length] / shard_rows, spark.sparkContext.defaultParallelism / blocks))
+        layouts.append((length, blocks, shards, cells))
+        cells += blocks * shards
+    columns = list(np.array(layouts, np.int64).reshape(-1, 4).T)
+    layout = F.broadcast(spark.createDataFrame(pa.table(columns, names=["length", "blocks", "shards", "first_cell"])))
+
+    def dealt(rows: DataFrame, is_query: bool, own: str, other: str) -> DataFrame:
+        return rows.join(layout, F.size("embedding") == F.col("length")).selectExpr(
+            *("vec_id", "embedding", "shards", "first_cell", f"{int(not is_query)} AS side"),
+            f"pmod(xxhash64(vec_id), {own}s) AS {own}",
+            f"explode(sequence(0L, {other}s - 1)) AS {other}",
         )
 
-    grid = dealt(queries, True, "block", blocks, "shard", shards).unionByName(
-        dealt(candidates.where(comparable), False, "shard", shards, "block", blocks)
-    )
-    grid = grid.selectExpr(f"block * {shards}L + shard AS cell", "side", "vec_id", "embedding")
-    tasks = min(blocks * shards, _MAX_TASKS)
+    grid = dealt(queries, True, "block", "shard").unionByName(dealt(candidates, False, "shard", "block"))
+    grid = grid.selectExpr("first_cell + block * shards + shard AS cell", "side", "vec_id", "embedding")
+    tasks = min(max(cells, 1), _MAX_TASKS)
     grid = grid.repartitionById(tasks, (F.col("cell") % tasks).cast("int"))
     found = map_batches(
         grid.sortWithinPartitions("cell", "side", "vec_id"),

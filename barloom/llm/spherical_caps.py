@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from barloom.llm.components import connected_components, local_roots, relabel
 from barloom.llm.kernels import Batches, as_lists, map_batches, offsets_of, ranges, share
 from barloom.llm.staging import settle
 from barloom.llm.tiles import Tile, against_leaders, map_tiles, neighbourhoods, still_apart
-from barloom.llm.vectors import as_matrix, common_length, usable_vectors
+from barloom.llm.vectors import as_matrix, length_counts, usable_vectors
 from barloom.session import shuffle_partitions
 
 _PARTS = 3
@@ -101,17 +102,17 @@ def near_duplicate_vectors(
     direct links, ``component_id`` is the smallest id reachable, and that vector is ``kept``. Equal
     vectors are searched once, and links are counted in tiles of ``block_rows``, never listed.
 
-    Vectors that are null, zero, not all finite or of another length than most link with nothing.
-    Rows that repeat an id count once. Rows with a null id and other columns are ignored, and no
-    rows give no rows.
+    Each length of vector is searched on its own. Vectors that are null, zero or not all finite link
+    with nothing. Rows that repeat an id count once. Rows with a null id and other columns are
+    ignored, and no rows give no rows.
     """
     usable = settle(usable_vectors(vectors))
-    length, count = common_length(usable)
-    distinct = usable.where(F.size("embedding") == length).groupBy("embedding")
+    filters = [CapFilters.design(*group, threshold, miss_rate, seed) for group in length_counts(usable).items()]
+    distinct = usable.groupBy("embedding")
     distinct = distinct.agg(F.min("vec_id").cast("long").alias("id"), F.count("*").alias("copies"))
     distinct = settle(distinct.repartition(shuffle_partitions(vectors.sparkSession), "id"))
 
-    passed = settle(_filters_passed(distinct, CapFilters.design(length, count, threshold, miss_rate, seed)))
+    passed = settle(_filters_passed(distinct, filters))
     members = neighbourhoods(passed.selectExpr("id", "explode(buckets) AS bucket"))
     members = settle(members.withColumn("weight", F.lit(1 / block_rows)))
     close = map_tiles(against_leaders(members), distinct, partial(_cores, threshold=threshold), "id long, core long")
@@ -137,16 +138,23 @@ def near_duplicate_vectors(
     )
 
 
-def _filters_passed(vectors: DataFrame, filters: CapFilters) -> DataFrame:
-    codes = share(vectors.sparkSession, [filters.code(number) for number in range(filters.codes)])
+def _filters_passed(vectors: DataFrame, per_length: list[CapFilters]) -> DataFrame:
+    """Every vector's buckets. No bucket holds vectors of two lengths."""
+    codes = share(vectors.sparkSession, [list(map(filters.code, range(filters.codes))) for filters in per_length])
+    groups = {filters.length: group for group, filters in enumerate(per_length)}
+
+    def buckets_of(batch: pa.RecordBatch, group: int):
+        filters, units = per_length[group], _directions(as_matrix(batch["embedding"]))
+        rows, words = zip(*(filters.passed(units, code) for code in codes.value[group]))
+        buckets = np.concatenate([passed * filters.codes + number for number, passed in enumerate(words)])
+        rows, buckets = np.concatenate(rows), buckets * len(groups) + group
+        return batch["id"], as_lists(offsets_of(np.bincount(rows, minlength=len(units))), buckets[np.argsort(rows)])
 
     def kernel(batches: Batches):
         for batch in batches:
-            units = _directions(as_matrix(batch["embedding"]))
-            rows, words = zip(*(filters.passed(units, code) for code in codes.value))
-            buckets = np.concatenate([passed * filters.codes + number for number, passed in enumerate(words)])
-            rows = np.concatenate(rows)
-            yield batch["id"], as_lists(offsets_of(np.bincount(rows, minlength=len(units))), buckets[np.argsort(rows)])
+            lengths = batch["embedding"].value_lengths().to_numpy()
+            for length in np.unique(lengths).tolist():
+                yield buckets_of(batch.filter(lengths == length), groups[length])
 
     return map_batches(vectors.select("id", "embedding"), kernel, "id long, buckets array<long>")
 

@@ -18,10 +18,9 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.where(_USABLE).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
-def common_length(vectors: DataFrame) -> tuple[int, int]:
-    """The most frequent length of the vectors, the shorter on a tie, and how many have it."""
-    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    return tuple(lengths.orderBy(F.desc("count"), "length").first() or (1, 0))
+def length_counts(vectors: DataFrame) -> dict[int, int]:
+    """How many of the vectors have each length, the shortest first."""
+    return dict(sorted(vectors.groupBy(F.size("embedding")).count().collect()))
 
 
 def as_matrix(embeddings: pa.Array) -> np.ndarray:

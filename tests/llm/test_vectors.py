@@ -16,10 +16,14 @@ from tests.support import assert_same
 
 def unusable(length):
     ones = [1.0] * (length - 1)
-    odd = [None, [], [0.0] * length, [None, *ones], [math.nan, *ones], [-math.inf, *ones], [1.0] * (length + 1)]
+    odd = [None, [], [0.0] * length, [None, *ones], [math.nan, *ones], [-math.inf, *ones]]
     return list(enumerate(odd * 2, 10_000))
 
 
+def longer_twins(length):
+    return [(vec_id, [1.0] * (length + 1)) for vec_id in (18_000, 18_001)]
+
+
 def clustered(length, seed):
     """Scattered vectors, a loose cluster, a slow drift, a tight cluster, exact copies and scaled copies."""
     chance = np.random.default_rng(seed)
@@ -57,11 +61,18 @@ def test_links_and_groups_equal_brute_force(spark, length):
     groups = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
     expected = [(vec_id, linked[vec_id].sum(), group, vec_id == group) for vec_id, group in groups.items()]
     expected += [(vec_id, 0, vec_id, True) for vec_id, _ in unusable(length)]
+    expected += [(18_000, 1, 18_000, True), (18_001, 1, 18_000, False)]
     rows = list(enumerate(vectors.tolist()))
-    rows += [*unusable(length), rows[0], (None, rows[0][1])]
+    rows += [*unusable(length), *longer_twins(length), rows[0], (None, rows[0][1])]
     assert sorted(map(tuple, near_duplicate_vectors(table(spark, rows, VECTORS), block_rows=32).collect())) == expected
 
 
+def test_near_copies_are_linked_within_every_length(spark):
+    rows = [(10 * length + step, [1.0] * length + [1 + step / 100]) for length in (3, 4, 70) for step in range(3)]
+    expected = [(vec_id, 2, vec_id // 10 * 10, vec_id % 10 == 0) for vec_id, _ in rows]
+    assert sorted(map(tuple, near_duplicate_vectors(table(spark, rows, VECTORS)).collect())) == expected
+
+
 @pytest.mark.parametrize("length", [1, 64, 2000])
 def test_quantized_bounds_hold_and_are_narrow(length):
     chance = np.random.default_rng(3)
@@ -79,8 +90,9 @@ def test_neighbours_equal_brute_force(spark, k):
         scores = (vectors * vectors[query_id]).sum(axis=1)
         ranked = [vec_id for vec_id in np.argsort(-scores, kind="stable") if vec_id != query_id][:k]
         expected += [(query_id, rank, vec_id, scores[vec_id]) for rank, vec_id in enumerate(ranked, 1)]
+    expected.append((18_000, 1, 18_001, 17.0))
     rows = list(enumerate(vectors.tolist()))
-    rows = table(spark, [*rows, *rows[:20], *unusable(16), (None, rows[0][1])], VECTORS)
+    rows = table(spark, [*rows, *rows[:20], *unusable(16), *longer_twins(16), (None, rows[0][1])], VECTORS)
     found = nearest_neighbours(rows.where("vec_id % 9 = 0"), rows, k, block_rows=20, shard_rows=150)
     assert sorted(map(tuple, found.collect())) == expected
 
