@@ -5,38 +5,38 @@ from pyspark.sql import functions as F
 
 from barloom.session import materialize
 
-BROADCAST_ROWS_SETTING = "spark.barloom.broadcastRows"
+BROADCAST_BYTES_SETTING = "spark.barloom.broadcastBytes"
 
-_DEFAULT_BROADCAST_ROWS = 2_000_000
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DEFAULT_BROADCAST_BYTES = 48 << 20
+_ROW_BYTES = 16
+_FIELD_BYTES = 8
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint rows in the shared folder, and let Spark free the shuffles that led to them at once.
+    """Checkpoint rows in the shared folder, and free the shuffles that led to them at once.
 
     An aggregate is also settled before it is joined back on a key that may be hot, because adaptive
     execution splits a skewed join only if both sides come straight from a shuffle.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        # Spark reads the setting when a DataFrame is made, not when it runs.
-        return materialize(rows.select("*"))
-    finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+    # A new frame has a plan of its own, so no other reader loses its shuffles.
+    rows = rows.select("*")
+    settled = materialize(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return settled
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
-    """Prepare rows of a few numbers each for a join with a table of texts.
+    """Prepare rows of numbers and strings for a join with a table of texts.
 
-    They are counted, and broadcast if there are at most ``spark.barloom.broadcastRows``. Beyond
+    They are measured, and broadcast if they take at most ``spark.barloom.broadcastBytes``. Beyond
     that, both sides are shuffled. The result is the same either way.
     """
     rows = settle(rows)
-    return F.broadcast(rows) if rows.count() <= broadcast_rows(rows.sparkSession) else rows.hint("merge")
+    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary"))
+    size = rows.agg(F.sum(sum(lengths, F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns))))).first()[0] or 0
+    return F.broadcast(rows) if size <= broadcast_bytes(rows.sparkSession) else rows.hint("merge")
 
 
-def broadcast_rows(spark: SparkSession) -> int:
-    """How many rows of a few numbers each may be broadcast."""
-    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+def broadcast_bytes(spark: SparkSession) -> int:
+    """How large one broadcast may be."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))

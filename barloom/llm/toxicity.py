@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.kernels import GOLDEN, map_slices, mix, owners, run_offsets, share, text_function
 from barloom.llm.key_filter import KeyFilter
-from barloom.llm.staging import broadcast_rows, lookup_side, settle
+from barloom.llm.staging import broadcast_bytes, lookup_side, settle
 from barloom.llm.words import BY_PUNCTUATION, Words
 
 _CLASSES = ("ordinary", "toxic")
@@ -39,6 +39,7 @@ _EVIDENCE = 7.0
 _BIT_DECAY = 0.8
 _COUNT_BYTES = 1 << 22
 _ROTATION = 21
+_TERM_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -91,11 +92,11 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, standard_words: in
 
     It is the probability that a text of ``standard_words`` with the same log-likelihood ratio per
     word is toxic, so length itself does not count. Texts without words, and null, score 0. At most
-    ``spark.barloom.broadcastRows`` terms are broadcast; the scores do not depend on that number.
+    ``spark.barloom.broadcastBytes`` of terms are broadcast; the scores do not depend on that number.
     """
     spark = documents.sparkSession
     terms, unseen = _terms(model)
-    least_uses = _least_uses(terms, broadcast_rows(spark))
+    least_uses = _least_uses(terms, broadcast_bytes(spark) // _TERM_BYTES)
     common = terms.where(F.col("uses") >= least_uses).select("key", "weight").toArrow()
     head = share(spark, (pd.Index(common["key"].to_numpy()), np.append(common["weight"].to_numpy(), 0.0)))
 

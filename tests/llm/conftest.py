@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from barloom.llm.staging import BROADCAST_ROWS_SETTING
+from barloom.llm.staging import BROADCAST_BYTES_SETTING
 from tests.llm.support import Corpus
 
 
@@ -25,6 +25,6 @@ def tokenizer_dir():
 @pytest.fixture
 def without_broadcasts(spark):
     """The joins of a corpus too large for any lookup side to be broadcast."""
-    spark.conf.set(BROADCAST_ROWS_SETTING, "-1")
+    spark.conf.set(BROADCAST_BYTES_SETTING, "-1")
     yield
-    spark.conf.unset(BROADCAST_ROWS_SETTING)
+    spark.conf.unset(BROADCAST_BYTES_SETTING)

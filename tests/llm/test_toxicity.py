@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from barloom.llm.queries import toxicity_scores
-from barloom.llm.staging import BROADCAST_ROWS_SETTING
+from barloom.llm.staging import BROADCAST_BYTES_SETTING
 from barloom.llm.toxicity import _START, _UNSEEN, _words_and_stems, fit_toxicity, with_toxicity
 from tests.llm.support import TEXTS, Corpus, table
 from tests.support import records
@@ -62,8 +62,8 @@ def test_both_models_are_distributions_after_every_context(model):
         assert chances.min() > 0 and chances.sum(axis=1) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("head_rows", [-1, 500, 1_000_000])
-def test_scores_are_those_of_the_whole_model_however_much_is_broadcast(spark, model, head_rows):
+@pytest.mark.parametrize("head_bytes", [-1, 8000, 16_000_000])
+def test_scores_are_those_of_the_whole_model_however_much_is_broadcast(spark, model, head_bytes):
     chance, (ordinary, toxic) = random.Random(5), (probabilities(model, name) for name in ("ordinary", "toxic"))
     texts = [sentence(chance, words) for words in ("grumpf", "snarling never seen", "get lost", "snarl3")]
     rows, expected = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (None, texts[2]), (0, texts[2]), (2, texts[3])], {}
@@ -73,11 +73,11 @@ def test_scores_are_those_of_the_whole_model_however_much_is_broadcast(spark, mo
         contexts = [word if word in toxic.index else _UNSEEN for word in [_START, *words]]
         per_word = np.mean([np.log(toxic.at[pair] / ordinary.at[pair]) for pair in zip(contexts, tokens)])
         expected[text] = 1 / (1 + np.exp(-model.prior_log_odds - 100 * per_word))
-    spark.conf.set(BROADCAST_ROWS_SETTING, str(head_rows))
+    spark.conf.set(BROADCAST_BYTES_SETTING, str(head_bytes))
     try:
         found = with_toxicity(table(spark, rows, TEXTS), model).collect()
     finally:
-        spark.conf.unset(BROADCAST_ROWS_SETTING)
+        spark.conf.unset(BROADCAST_BYTES_SETTING)
     assert len(found) == len(rows)
     assert [row.score for row in found] == pytest.approx([expected[row.text] for row in found], abs=1e-10)
 
