@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm import (
     bpe,
+    decontamination,
     language,
     main_text,
     minhash,
@@ -125,3 +126,12 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
     vectors = read(spark, tables_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each document's words lie in a run of ten words of a benchmark item, and which items those are."""
+    found = decontamination.contamination(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    return found.selectExpr(
+        *("doc_id", "n_words", "n_hit", "CAST(size(item_ids) AS long) AS n_items"),
+        *("sha2(array_join(item_ids, ','), 256) AS items_sha256", "n_hit > 0 AS contaminated"),
+    )

@@ -71,3 +71,33 @@ SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DE
        vec_id, score
 FROM scored QUALIFY rank <= 20
 """
+
+BENCHMARK_WINDOW_HITS = r"""
+WITH
+texts AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
+),
+placed AS (
+    SELECT is_item, id, len(words) AS size, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
+),
+ahead AS (
+    SELECT *, list(word) OVER (PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
+    FROM placed
+),
+windows AS (SELECT DISTINCT id AS item_id, run FROM ahead WHERE is_item AND len(run) = least(size, 10)),
+runs AS (
+    SELECT id, place, run[:width] AS run FROM ahead, (SELECT DISTINCT len(run) AS width FROM windows) WHERE NOT is_item
+),
+hit AS (SELECT id, item_id, unnest(range(place, place + len(run))) AS place FROM runs JOIN windows USING (run)),
+hits AS (
+    SELECT id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT CAST(item_id AS VARCHAR))) AS items
+    FROM hit GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, n_hit IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item
+"""

@@ -23,6 +23,7 @@ def _folding(separators: str) -> bytes:
 BY_WHITE_SPACE = _folding(string.whitespace)
 BY_PUNCTUATION = _folding(string.whitespace + string.punctuation)
 BY_NON_LETTERS = _folding(string.whitespace + string.punctuation + string.digits)
+BY_NON_ALPHANUMERICS = _folding("".join(chr(code) for code in range(128) if not chr(code).isalnum()))
 
 
 def word_count(text: str) -> Column:

@@ -34,7 +34,7 @@ class Corpus:
 
     def sql(self, query: str) -> list[dict]:
         database = duckdb.connect()
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "benchmark"):
             database.execute(f"CREATE VIEW {name} AS FROM '{self.folder}/{name}.parquet'")
         return database.sql(query).to_arrow_table().to_pylist()
 
