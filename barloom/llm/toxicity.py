@@ -6,9 +6,9 @@ that toxic text uses far more, in many different contexts. Counting contexts ins
 copies of one document from marking its words. Every word of the examples is a token. An unseen word
 backs off to its stem if that is marked, and otherwise to one shared class.
 
-The model stays in Spark tables, and nothing is pruned. A text's log-likelihood ratio is a sum of
-terms, one for each of its words, stems, contexts and bigrams. The most used terms are broadcast,
-and the others are joined.
+The model is fitted on a bounded number of examples. It stays in Spark tables, and nothing is pruned.
+A text's log-likelihood ratio is a sum of terms, one for each of its words, stems, contexts and
+bigrams. The most used terms are broadcast, and the others are joined.
 """
 
 import math
@@ -30,14 +30,15 @@ _CLASSES = ("ordinary", "toxic")
 _START, _UNSEEN, _ANY = range(3)
 _STEM_BYTES = 5
 _DISCOUNT = 0.75
-# A shorter text is normalised as if it had this many words, so that no single faint hint decides it.
-_LEAST_WORDS = 25
+# A text's length is taken as hypot(words, this), so that no single faint hint decides a short one.
+_DOUBT_WORDS = 25
 # An expression is marked if it is e ** _EVIDENCE times likelier to be _MARKED_RATIO times as frequent than equally so.
 _MARKED_RATIO = 50
 _EVIDENCE = 7.0
 # A context sets bit i of a 64-bit sketch with a probability that falls by this factor from bit to bit.
 _BIT_DECAY = 0.8
 _COUNT_BYTES = 1 << 22
+_EXAMPLES_PER_TASK = 500
 _ROTATION = 21
 _TERM_BYTES = 16
 
@@ -55,17 +56,28 @@ class ToxicityModel:
     prior_log_odds: float
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from all ``documents`` (doc_id, text) that have a non-null row in ``labels`` (doc_id, toxic).
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, max_examples: int | None = 3000, seed: int = 0
+) -> ToxicityModel:
+    """Learn from the ``documents`` (doc_id, text) that have a non-null row in ``labels`` (doc_id, toxic).
+
+    Of each class, the whole texts of at most ``max_examples`` ids are read, chosen by a seeded hash;
+    None reads all. The share of toxic documents comes from all labels.
 
     Any label but 0 is toxic, and so is a document with conflicting labels. Null texts are empty,
     repeated rows count again, and other columns are ignored. Without examples of both classes
     nothing is marked, and every text scores the share of toxic examples.
     """
     verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id")
-    verdicts = lookup_side(verdicts.agg(F.expr("max(CAST(toxic AS int) != 0) AS is_toxic")))
-    examples = documents.select("doc_id", "text").join(verdicts, "doc_id").drop("doc_id")
-    toxic, everything = examples.agg(F.count_if("is_toxic"), F.count("*")).first()
+    verdicts = verdicts.agg(F.expr("max(CAST(toxic AS int) != 0) AS is_toxic"))
+    verdicts = settle(verdicts.join(documents.select("doc_id"), "doc_id", "semi"))
+    toxic, everything = verdicts.agg(F.count_if("is_toxic"), F.count("*")).first()
+    if max_examples is not None:
+        drawn = verdicts.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
+        verdicts = drawn.where("is_toxic").limit(max_examples).union(drawn.where("NOT is_toxic").limit(max_examples))
+    verdicts = lookup_side(verdicts)
+    examples = documents.select("doc_id", "text").join(verdicts, "doc_id")
+    examples = settle(examples.repartition(verdicts.count() // _EXAMPLES_PER_TASK + 1, "doc_id"))
 
     def word_uses(rows: pa.RecordBatch):
         words, stems, offsets = _words_and_stems(rows["text"])
@@ -91,8 +103,12 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, standard_words: in
     """Add or replace ``score``, from 0 to 1 for the whole text, in every row of ``documents`` (doc_id, text).
 
     It is the probability that a text of ``standard_words`` with the same log-likelihood ratio per
-    word is toxic, so length itself does not count. Texts without words, and null, score 0. At most
-    ``spark.barloom.broadcastBytes`` of terms are broadcast; the scores do not depend on that number.
+    word is toxic. So a toxic passage fades in a long clean text, and beyond a few dozen words length
+    itself does not count. At most ``spark.barloom.broadcastBytes`` of terms are broadcast; the scores
+    do not depend on that number.
+
+    Texts without words, and null, score 0. Repeated rows and rows with a null id are scored like any
+    other, all other columns stay whatever their names, and no rows give no rows.
     """
     spark = documents.sparkSession
     terms, unseen = _terms(model)
@@ -115,7 +131,7 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, standard_words: in
     else:
         rows = rows.withColumn("tail", F.lit(0.0))
     rows = rows.withColumn("head", text_function(head_sums, "words long, log_ratio double")("row.text"))
-    per_word = F.expr(f"(head.log_ratio + coalesce(tail, 0)) / greatest(head.words, {_LEAST_WORDS})")
+    per_word = F.expr(f"(head.log_ratio + coalesce(tail, 0)) / hypot(head.words, {_DOUBT_WORDS})")
     score = (1 + F.tanh((model.prior_log_odds + standard_words * per_word) / 2)) / 2
     score = F.when(F.col("head.words") > 0, score).otherwise(0.0)
     return rows.select(F.col("row").withField("score", score).alias("row")).select("row.*")
@@ -139,8 +155,8 @@ def _terms(model: ToxicityModel) -> tuple[DataFrame, float]:
     unseen = model.tokens.where(f"token = {_UNSEEN}").select(of_token).first()[0]
     stems = model.tokens.where("stem IS NULL").select(F.col("token").alias("stem"), of_token.alias("of_stem"))
     tokens = model.tokens.join(stems, "stem", "left")
-    bigrams = model.bigrams.join(lookup_side(model.contexts.drop("uses")), "context")
-    bigrams = bigrams.join(lookup_side(model.tokens.drop("uses", "stem")), "token")
+    bigrams = model.bigrams.join(model.contexts.drop("uses").hint("shuffle_hash"), "context")
+    bigrams = bigrams.join(model.tokens.drop("uses", "stem").hint("shuffle_hash"), "token")
     terms = (
         keyed(tokens, F.col("token"), of_token - F.coalesce("of_stem", F.lit(unseen)))
         .union(keyed(model.contexts, _pair_key(F.lit(_ANY)), of_context))
@@ -150,11 +166,11 @@ def _terms(model: ToxicityModel) -> tuple[DataFrame, float]:
 
 
 def _least_uses(terms: DataFrame, room: int) -> int:
-    """The least number for which the terms with so many uses or more fit into ``room`` rows; 0 if all do."""
-    for uses, count in sorted(terms.groupBy("uses").count().collect(), reverse=True):
+    """The least power of two for which the terms with so many uses or more fit into ``room`` rows; 0 if all do."""
+    for bits, count in sorted(terms.groupBy(F.length(F.bin("uses"))).count().collect(), reverse=True):
         room -= count
         if room < 0:
-            return uses + 1
+            return 1 << bits
     return 0
 
 

@@ -1,7 +1,9 @@
 """The toxicity models. The insults in these tests are made up."""
 
 import random
+from collections import Counter, defaultdict
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,13 @@ def scores(spark, model, texts):
     return [score for _, score in sorted(scored.select("doc_id", "score").collect())]
 
 
-def fitted(spark, ordinary, toxic):
+def fitted(spark, ordinary, toxic, max_examples=None):
     labels = enumerate([0] * len(ordinary) + [1] * len(toxic))
-    return fit_toxicity(table(spark, enumerate(ordinary + toxic), TEXTS), table(spark, labels, LABELS))
+    return fit_toxicity(table(spark, enumerate(ordinary + toxic), TEXTS), table(spark, labels, LABELS), max_examples)
+
+
+def token_of(word):
+    return _words_and_stems(pa.array([word]))[0].view(np.int64).item()
 
 
 def probabilities(model, name):
@@ -71,7 +77,8 @@ def test_scores_are_those_of_the_whole_model_however_much_is_broadcast(spark, mo
         words, stems = (keys.view(np.int64).tolist() for keys in _words_and_stems(pa.array([text]))[:2])
         tokens = [next(key for key in (*keys, _UNSEEN) if key in toxic.columns) for keys in zip(words, stems)]
         contexts = [word if word in toxic.index else _UNSEEN for word in [_START, *words]]
-        per_word = np.mean([np.log(toxic.at[pair] / ordinary.at[pair]) for pair in zip(contexts, tokens)])
+        log_ratio = sum(np.log(toxic.at[pair] / ordinary.at[pair]) for pair in zip(contexts, tokens))
+        per_word = log_ratio / np.hypot(len(words), 25)
         expected[text] = 1 / (1 + np.exp(-model.prior_log_odds - 100 * per_word))
     spark.conf.set(BROADCAST_BYTES_SETTING, str(head_bytes))
     try:
@@ -82,6 +89,42 @@ def test_scores_are_those_of_the_whole_model_however_much_is_broadcast(spark, mo
     assert [row.score for row in found] == pytest.approx([expected[row.text] for row in found], abs=1e-10)
 
 
+def test_the_fit_equals_a_plain_kneser_ney_fit(spark):
+    chance = random.Random(8)
+    texts = {
+        "ordinary": [sentence(chance, vocabulary=ORDINARY[:30]) for _ in range(100)],
+        "toxic": [sentence(chance, "grumpf", "grumpf", vocabulary=ORDINARY[:30]) for _ in range(12)],
+    }
+    model, marked = fitted(spark, *texts.values()), token_of("grumpf")
+    own = {
+        name: Counter(pair for text in texts[name] for pair in pairwise([_START, *map(token_of, text.split())]))
+        for name in texts
+    }
+    shared = own["ordinary"] + own["toxic"]
+    base = Counter([_UNSEEN, *{token for _, token in shared}, *(token for _, token in shared)])
+    for name in texts:
+        scale, counts, continues = shared.total() / own[name].total(), defaultdict(Counter), Counter()
+        for (context, token), uses in shared.items():
+            counts[context][token] = scale * own[name][context, token] if token == marked else uses
+            continues[token] += scale * (own[name][context, token] > 0) if token == marked else 1
+
+        def interpolated(counts, lower):
+            kept = {token: max(counts[token] - 0.75, 0) / counts.total() for token in lower}
+            return {token: kept[token] + (1 - sum(kept.values())) * lower[token] for token in lower}
+
+        continuation = interpolated(continues, {token: count / base.total() for token, count in base.items()})
+        found = probabilities(model, name)
+        for context in counts:
+            assert found.loc[context].to_dict() == pytest.approx(interpolated(counts[context], continuation))
+
+
+def test_the_bound_limits_the_examples_of_each_class_but_not_the_prior(spark):
+    ordinary, toxic = ([f"{name}{number}" for number in range(count)] for name, count in (("fine", 90), ("bad", 10)))
+    whole, bounded = (fitted(spark, ordinary, toxic, bound) for bound in (None, 20))
+    assert (whole.bigrams.count(), bounded.bigrams.count()) == (100, 30)
+    assert bounded.prior_log_odds == whole.prior_log_odds
+
+
 def test_a_phrase_of_two_rare_and_harmless_words_is_learned(spark, default_sizes):
     varied = partial(sentence, random.Random(6), vocabulary=[f"{number:05}y" for number in range(5000)])
     ordinary = [varied() for _ in range(20_000)] + [varied(word) for word in ("soggy", "turnip") * 40]
