@@ -3,17 +3,19 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from barloom.llm.kernels import ranges
+from barloom.llm.kernels import offsets_of, ranges
 from barloom.llm.words import run_hashes
 
 # The cost of each word that a chain skips in either text, in matched words.
 _GAP_COST = 1 / 16
-# An alignment is given up once its score has fallen this far below its best.
-_DROP = 32
+# Beyond a chain's outer matches, an alignment ends once it has made this many more edits than matches.
+_DROP = 6
+_ROUNDING = 1e-9
 
 
 class Match(NamedTuple):
@@ -23,6 +25,14 @@ class Match(NamedTuple):
     source_start: int
     length: int
 
+    @property
+    def end(self) -> int:
+        return self.start + self.length
+
+    @property
+    def source_end(self) -> int:
+        return self.source_start + self.length
+
 
 class Alignment(NamedTuple):
     start: int
@@ -79,23 +89,6 @@ def maximal_matches(words: np.ndarray, source: np.ndarray, least: int) -> list[M
     return list(map(Match, starts.tolist(), source_starts.tolist(), (last_starts + least - starts).tolist()))
 
 
-def longest_alignments(matches: np.ndarray, sizes: tuple[int, int], least: int, min_identity: float) -> np.ndarray:
-    """For each of all maximal matches of two texts, a bound on the words of an alignment grown from it.
-
-    An edit breaks at most ``least`` runs of so many words, so each run that the other text lacks costs part of one.
-    """
-    edit_cost, lengths, reaches = _edit_cost(min_identity), matches[:, 2], []
-    run_cost = min(edit_cost / least, (edit_cost - 0.5) / max(least - 1, 1)) - 1e-6
-    for starts, size in zip(matches.T, sizes):
-        stops, runs = starts + lengths - least + 1, size - least + 1
-        held = np.cumsum(np.bincount(starts, minlength=runs + 1) - np.bincount(stops, minlength=runs + 1))[:-1]
-        gains = np.append(0, np.cumsum(1 - run_cost * (held == 0)))
-        first = np.searchsorted(-np.minimum.accumulate(gains), -gains[starts])
-        last = runs - np.searchsorted(np.maximum.accumulate(gains[::-1]), gains[stops])
-        reaches.append(np.array([starts - first, last - stops]))
-    return lengths + np.minimum(reaches[0], reaches[1] / min_identity).sum(axis=0)
-
-
 def chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
     """Split matches into chains that advance in both texts, the best chain first.
 
@@ -103,7 +96,7 @@ def chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
     into a term for each end of a gap, and the best predecessor is a prefix maximum over the source.
     """
     matches = sorted(matches)
-    ends = [(match.start + match.length, match.source_start + match.length) for match in matches]
+    ends = [(match.end, match.source_end) for match in matches]
     source_ends = sorted(source_end for _, source_end in ends)
     waiting = sorted(range(len(matches)), key=ends.__getitem__, reverse=True)
     finished, scores, before = PrefixMaxima(len(matches)), [], []
@@ -127,46 +120,91 @@ def chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
-def align(words: Sequence, source: Sequence, chain: Sequence[Match], min_identity: float) -> Iterator[Alignment]:
-    """Grow alignments both ways from the chain's matches, skipping those that an earlier alignment took in.
+def align(
+    words: list, source: list, chain: Sequence[Match], min_identity: float, min_words: int = 50
+) -> Iterator[Alignment]:
+    """Align two texts from each match of a chain to the next, and give the spans of that which are passages.
 
-    An edit costs so much that an alignment loses only where less than ``min_identity`` of its words match.
+    A passage begins and ends with a matching word and has ``min_words`` or more, and at most
+    ``1 - min_identity`` of its longer side are edits. It has no ``min_words / min_identity`` words
+    in a row without a seed, so the chain is aligned in sections between such gaps.
     """
-    edit_cost, reached = _edit_cost(min_identity), 0
-    for start, source_start, length in chain:
-        if start + length > reached:
-            behind = min(start, max(start - reached, 0) + _DROP)
-            back = _extend(words, source, start - 1, source_start - 1, -1, (behind, source_start), edit_cost)
-            room = len(words) - start, len(source) - source_start
-            forth = _extend(words, source, start, source_start, 1, room, edit_cost)
-            reached = start + forth[0]
-            source_range = source_start - back[1], source_start + forth[1]
-            yield Alignment(start - back[0], reached, *source_range, back[2] + forth[2])
-
-
-def _edit_cost(min_identity: float) -> float:
-    return round(1 / max(1 - min_identity, 1e-9), 9)
-
-
-def _extend(
-    words: Sequence, source: Sequence, start: int, source_start: int, step: int, room: tuple[int, int], edit_cost: float
-) -> tuple[int, int, int]:
-    """The words of either text and the edits in the best extension: a wavefront of the furthest reach per diagonal."""
-    best, best_score = (0, 0, 0), 0.0
-    front, edits = {0: 0}, 0
+    gaps = (max(after.start - before.end, after.source_start - before.source_end) for before, after in pairwise(chain))
+    breaks = [index for index, gap in enumerate(gaps, 1) if gap > min_words / min_identity]
+    for first, beyond in pairwise([0, *breaks, len(chain)]):
+        path = _path(words, source, chain[first:beyond])
+        if path[-1].end - path[0].start >= min_words:
+            yield from sorted(_passages(path, min_identity, min_words))
+
+
+def _path(words: list, source: list, anchors: Sequence[Match]) -> list[Match]:
+    """All matching runs of an alignment through the anchors: before, between and after them."""
+    start, source_start, _ = anchors[0]
+    behind = _wavefront(words[:start][::-1], source[:source_start][::-1], open_end=True)
+    path = [Match(start - run.end, source_start - run.source_end, run.length) for run in reversed(behind)]
+    for anchor, following in pairwise([*anchors, None]):
+        stop, source_stop, _ = following or (None,) * 3
+        ahead = _wavefront(words[anchor.end : stop], source[anchor.source_end : source_stop], open_end=not following)
+        path.append(anchor)
+        path += [Match(anchor.end + run.start, anchor.source_end + run.source_start, run.length) for run in ahead]
+    return path
+
+
+def _wavefront(words: list, source: list, open_end: bool) -> list[Match]:
+    """The matching runs of an alignment with the fewest edits, found as the furthest reach on each diagonal.
+
+    It covers both texts, or with an ``open_end`` stops where its matches last exceed its edits by most.
+    """
+    if not words or not source or not open_end and set(words).isdisjoint(source):
+        return []
+    front, edits, best, best_score = {0: (0, 0, [])}, 0, [], 0
     while front:
         following = {}
-        for diagonal, taken in front.items():
-            limit = min(room[0], room[1] - diagonal)
-            while taken < limit and words[start + step * taken] == source[source_start + step * (taken + diagonal)]:
+        for diagonal, (since, matched, runs) in front.items():
+            taken, limit = since, min(len(words), len(source) - diagonal)
+            while taken < limit and words[taken] == source[taken + diagonal]:
                 taken += 1
-            score = taken + diagonal / 2 - edit_cost * edits
-            if taken > limit or score < best_score - _DROP:
+            if taken > since:
+                matched, runs = matched + taken - since, [*runs, Match(since, since + diagonal, taken - since)]
+                if matched - edits >= best_score:
+                    best, best_score = runs, matched - edits
+            if not open_end and taken == len(words) == len(source) - diagonal:
+                return runs
+            if taken > limit or open_end and matched - edits <= best_score - _DROP:
                 continue
-            if score >= best_score:
-                best, best_score = (taken, taken + diagonal, edits), score
             for beside, further in ((diagonal, taken + 1), (diagonal - 1, taken + 1), (diagonal + 1, taken)):
-                if following.get(beside, -1) < further:
-                    following[beside] = further
+                if beside not in following or following[beside][:2] < (further, matched):
+                    following[beside] = further, matched, runs
         front, edits = following, edits + 1
     return best
+
+
+def _passages(path: list[Match], min_identity: float, min_words: int) -> Iterator[Alignment]:
+    """Of all spans of a path that are passages, that with the most matches over edits, and then those beside it.
+
+    A gap of more edits than the shortest passage may have is spared if the runs on each side are a passage without it.
+    """
+    starts, source_starts, lengths = np.array(path).T
+    ends, source_ends, edit_share = starts + lengths, source_starts + lengths, 1 - min_identity + _ROUNDING
+    gaps = np.maximum(starts[1:] - ends[:-1], source_starts[1:] - source_ends[:-1])
+    spent, matched = offsets_of(gaps), offsets_of(lengths)
+    # A row per first run and a column per last run.
+    edits, spans = spent - spent[:, None], ends - starts[:, None]
+    fits = (spans >= min_words) & (edits <= edit_share * np.maximum(spans, source_ends - source_starts[:, None]))
+    scores = np.where(fits, matched[1:] - matched[:-1, None] - edits * (1 + _ROUNDING), -np.inf)
+
+    def span(first: int, last: int) -> Alignment:
+        head, tail = path[first], path[last]
+        return Alignment(head.start, tail.end, head.source_start, tail.source_end, int(edits[first, last]))
+
+    pending = [(0, len(path))]
+    while pending:
+        low, high = pending.pop()
+        if fits[low:high, low:high].any():
+            first, last = low + np.array(divmod(scores[low:high, low:high].argmax(), high - low))
+            pending += [(low, first), (last + 1, high)]
+            for gap in first + np.flatnonzero(gaps[first:last] > edit_share * min_words):
+                if fits[first, gap] and fits[gap + 1, last]:
+                    yield span(first, gap)
+                    first = gap + 1
+            yield span(first, last)

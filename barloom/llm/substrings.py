@@ -1,106 +1,64 @@
 """Find passages that repeat across documents, exactly or with edits, and cut the later copies.
 
-1. Seeds are short runs of words. Consecutive seeds that the same documents share form a *piece*, and
-   pieces near each other a *stretch*. A passage begins and ends with a seed, so it lies in a stretch.
-2. A stretch is compared in full with a stretch of a source: all their exact matches are chained, and
-   the texts are aligned along every chain.
-3. The first sources are the *first holders* of the pieces, so a passage in a million documents costs
-   a million comparisons and not their square.
-4. Where pieces stay uncut, pairs of pieces a passage apart are looked up, in the pair's first holder
-   and then in every earlier one. So it does not matter where the parts of a passage first occur.
-
-Thus no run of the minimum length is left whole in two documents.
+1. All seeds, runs of a few words, are joined with their first holders. That gives *leads*: ranges of a
+   text and of an earlier one that share several seeds in line.
+2. The words around a lead are compared in full. Their exact matches are chained with gap costs, the
+   texts are aligned from match to match along each chain, and the spans that reach the identity are cut.
+3. The parts of a passage may each occur first somewhere else. So what is still uncut, but made of
+   earlier pieces, is looked up again by longer keys: whole runs, and junctions of two pieces.
+
+Every key leads to its first holder alone, so a passage or a footer in a million documents costs a
+million comparisons and not their square. No run of the minimum length is left whole in two documents.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.chaining import Match, align, chains, longest_alignments, maximal_matches
-from barloom.llm.kernels import (
-    GOLDEN,
-    Batches,
-    as_lists,
-    flat_bytes,
-    map_batches,
-    map_slices,
-    mix,
-    offsets_of,
-    owners,
-    ranges,
-    run_offsets,
-    text_function,
-    whole_groups,
-)
-from barloom.llm.key_filter import KeyFilter
+from barloom.llm.chaining import Alignment, align, chains, maximal_matches
+from barloom.llm.kernels import Batches, flat_bytes, map_batches, map_slices, offsets_of, owners, ranges, text_function
+from barloom.llm.seeds import JUNCTION, LEAD, SEGMENT_WORDS, SOLID, Repeats, seed_hints
 from barloom.llm.staging import lookup_side, settle
 from barloom.llm.words import Words, run_hashes
 from barloom.session import shuffle_partitions
 
-_STRETCH = ["doc_id", "offset"]
-_STRETCH_FIELDS = """doc_id long, offset int, length int, starts array<int>, ends array<int>, holders array<long>,
-    is_copy array<boolean>, source_id array<long>, source_position array<int>"""
-_SEED_FIELDS = "doc_id long, position int, seed long"
-_PASSAGE_FIELDS = "start int, end int, source_start int, source_end int, edits int, source_id long"
+_RANGE = ["doc_id", "start", "end"]
+_SOURCE_RANGE = ["source_id", "source_start", "source_end"]
+_PASSAGE_FIELDS = "doc_id long, start int, end int, source_start int, source_end int, edits int, source_id long"
 _HASH_BYTES = 4
-# A sketch has so many integers of 64 bits.
-_LANES = 4
-# A piece may pair with a hundred others, so stretches are paired in small slices.
-_PAIRING_BYTES = 1 << 16
 _ROWS_PER_BATCH = 4096
 
 
-@dataclass(frozen=True)
-class Repeats:
-    """What counts as a repeated passage, and how densely texts are seeded."""
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    seed_words: int = 4
-    """Every passage has seeds if this is at most ``min_identity / (1 - min_identity)`` and the window is 1."""
-    window: int = 1
-    """Of so many consecutive runs of ``seed_words`` words, at least one is a seed."""
-
-    def __post_init__(self):
-        if self.seed_words + self.window - 1 > self.min_words:
-            raise ValueError("A passage of min_words must hold a whole window of seeds")
-
-    @property
-    def least_span(self) -> int:
-        """The fewest words from a passage's first seed to the end of its last."""
-        return self.min_words - 2 * (self.window - 1)
-
-
 def repeated_passages(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """The passages of ``documents`` (doc_id, text) that a document with a smaller id also has.
 
     A row is doc_id, the word range ``start`` to ``end`` (exclusive), the range ``source_start`` to
-    ``source_end`` of ``source_id``, and the word ``edits`` between the two. Passages may overlap.
-    Words are split at ASCII white space and compared without the case of A to Z.
+    ``source_end`` of ``source_id``, and the word ``edits`` between the two. Passages may overlap, and
+    a very long one comes in parts. Words are split at ASCII white space and compared without the case
+    of A to Z.
 
     Null, empty and short texts have no passages, and repeats within one document do not count.
     Rows that repeat an id are taken as one document. Rows with a null id and other columns are
     ignored, and no rows give no rows.
     """
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
-    stretches = _shared_stretches(texts, repeats)
-    leads = stretches.selectExpr(*_STRETCH, "inline(arrays_zip(source_id, source_position))")
-    stretches = stretches.drop("source_id", "source_position")
-    found = _compare(stretches, leads, None, repeats)
-    for first_only in (True, False):
-        cuts = found.groupBy(_STRETCH).agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
-        leads = _further_leads(stretches, cuts, first_only, repeats)
-        if not leads.isEmpty():
-            found = found.union(_compare(stretches, leads, cuts, repeats))
-    return found.drop("offset")
+    hints = settle(seed_hints(texts, repeats))
+    leads, solid, junctions = (hints.where(f"kind = {kind}") for kind in (LEAD, SOLID, JUNCTION))
+    words = _word_hashes(texts, leads.select("source_id").union(leads.union(solid).select("doc_id")))
+    found = _compare(leads, words, None, repeats)
+
+    cuts = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    leads = _further_leads(solid, junctions, words, cuts, repeats)
+    if leads.isEmpty():
+        return found
+    words = _word_hashes(texts, leads.select("source_id").union(leads.select("doc_id")))
+    return found.union(_compare(leads, words, cuts, repeats))
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -126,231 +84,111 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     return rows.join(touched, "doc_id", "left_anti").withColumns(nothing).unionByName(cut)
 
 
-def _shared_stretches(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Every stretch with its pieces, the first holders that may have a passage of it, and its ``words`` as hashes."""
+def _word_hashes(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``words`` of the texts with these ids, as hashes end to end."""
 
-    def word_hashes(rows: pa.RecordBatch):
+    def hashed(rows: pa.RecordBatch):
         words = Words.of(rows["text"])
         hashes = words.hashes().astype(np.uint32)
         return rows["doc_id"], [hashes[start:end].tobytes() for start, end in pairwise(words.offsets)]
 
-    shared = map_slices(texts, "text", partial(_seeds, repeats, None), _SEED_FIELDS).groupBy("seed")
-    shared = shared.agg(
+    wanted = texts.join(lookup_side(ids.toDF("doc_id").distinct()), "doc_id", "left_semi")
+    words = map_slices(wanted, "text", hashed, "doc_id long, words binary")
+    return settle(words.groupBy("doc_id").agg(F.max("words").alias("words")))
+
+
+def _excerpt(start: str, end: str) -> str:
+    return f"substring(words, {_HASH_BYTES} * {start} + 1, {_HASH_BYTES} * ({end} - {start})) AS words"
+
+
+def _further_leads(
+    solid: DataFrame, junctions: DataFrame, words: DataFrame, cuts: DataFrame, repeats: Repeats
+) -> DataFrame:
+    """Lead each run and junction that is not wholly cut to the first document in which it is not either."""
+
+    def uncut(hints: DataFrame) -> DataFrame:
+        is_cut = "exists(cuts, cut -> cut.start <= start AND cut.end >= end)"
+        return hints.select(*_RANGE, "key").join(cuts, "doc_id", "left").where(f"{is_cut} IS NOT TRUE")
+
+    runs = uncut(solid).join(words, "doc_id").selectExpr("doc_id", "start", "cuts", _excerpt("start", "end"))
+    runs = map_slices(runs, "words", partial(_uncut_runs, repeats), "doc_id long, start int, end int, key long")
+    keyed = settle(runs.union(uncut(junctions).drop("cuts")))
+    firsts = keyed.groupBy("key").agg(
         F.min("doc_id").alias("source_id"),
-        F.min_by("position", "doc_id").alias("source_position"),
-        # A digest of the set of holders, with room for the sum.
-        F.expr("sum(shiftright(xxhash64(doc_id), 24)) AS holders"),
+        *(F.min_by(name, "doc_id").alias(f"source_{name}") for name in ("start", "end")),
         F.max("doc_id").alias("last_id"),
     )
-    shared = settle(shared.where("last_id > source_id").drop("last_id"))
-    places = map_slices(texts, "text", partial(_seeds, repeats, KeyFilter.of(shared, "seed")), _SEED_FIELDS)
-    places = places.join(shared, "seed").select("doc_id", "position", "source_id", "source_position", "holders")
-    places = places.repartition("doc_id").sortWithinPartitions("doc_id", "position")
-    stretches = map_batches(places, partial(_stretches, repeats), _STRETCH_FIELDS)
-    stretches = stretches.join(map_slices(texts, "text", word_hashes, "doc_id long, words binary"), "doc_id")
-    words = F.expr(f"substring(words, {_HASH_BYTES} * offset + 1, {_HASH_BYTES} * length)")
-    return settle(stretches.withColumn("words", words))
-
-
-def _further_leads(stretches: DataFrame, cuts: DataFrame, first_only: bool, repeats: Repeats) -> DataFrame:
-    """For the pairs of pieces around what is uncut, the earlier stretches that have them with like words between."""
-    own, other = ([f"{side}{lane}" for lane in range(_LANES)] for side in ("own", "other"))
-    fields = f"pair long, doc_id long, offset int, spare int, {' long, '.join(own)} long"
-    known = stretches.join(cuts, _STRETCH, "left")
-    asked = settle(map_slices(known, "words", partial(_open_pairs, repeats), fields, _PAIRING_BYTES))
-    fields = f"pair long, source_id long, source_position int, {' long, '.join(other)} long"
-    held_pairs = partial(_held_pairs, repeats, KeyFilter.of(asked, "pair"))
-    held = map_slices(stretches, "words", held_pairs, fields, _PAIRING_BYTES)
-    if first_only:
-        first = F.min(F.struct("source_id", "source_position", *other)).alias("first")
-        held = settle(held.groupBy("pair").agg(first).select("pair", "first.*"))
-    lacking = " + ".join(f"bit_count({mine} & ~{theirs})" for mine, theirs in zip(own, other))
-    leads = asked.join(held, "pair").where(f"source_id < doc_id AND {lacking} <= spare")
-    return settle(leads.select(*_STRETCH, "source_id", "source_position").distinct())
-
-
-def _compare(stretches: DataFrame, leads: DataFrame, cuts: DataFrame | None, repeats: Repeats) -> DataFrame:
-    """The passages that the leads add to the cuts. Each stretch's sources stream past it, the earliest first."""
-    sources = stretches.selectExpr("doc_id AS source_id", "offset AS source_offset", "length", "words")
-    sources = leads.join(sources, "source_id").where("source_position - source_offset BETWEEN 0 AND length - 1")
-    own = stretches.select(*_STRETCH, "words").join(leads.select(_STRETCH), _STRETCH, "left_semi")
-    own = own.withColumn("cuts", F.lit(None).cast("array<int>")) if cuts is None else own.join(cuts, _STRETCH, "left")
-    order = [*_STRETCH, "source_id", "source_offset", "words"]
-    rows = own.unionByName(sources, allowMissingColumns=True).select(*order, "cuts")
-    # Few bytes can mean much work here, so the partitions must not be coalesced.
-    rows = rows.repartition(shuffle_partitions(rows.sparkSession), *_STRETCH).sortWithinPartitions(order)
-    return settle(map_batches(rows, partial(_aligned, repeats), f"doc_id long, offset int, {_PASSAGE_FIELDS}"))
-
-
-def _seeds(repeats: Repeats, wanted: KeyFilter | None, rows: pa.RecordBatch):
-    """The runs of words whose hash is the least of some window: all places of the wanted, or else each text's first."""
-    words, window = Words.of(rows["text"]), repeats.window
-    if words.offsets[-1] < repeats.min_words:
-        return []
-    starts = np.arange(words.offsets[-1] - repeats.seed_words + 1)
-    hashes, texts = run_hashes(words.hashes(), starts, repeats.seed_words) | 1, owners(words.offsets)
-    least = _sliding(np.minimum, hashes, window).copy()
-    window_limits = np.where(words.counts < repeats.min_words, -1, words.offsets[1:] - repeats.seed_words - window + 1)
-    least[starts[: len(least)] > window_limits[texts[: len(least)]]] = 0
-    chosen = np.flatnonzero(_sliding(np.maximum, np.pad(least, window - 1), window) == hashes)
-    seeds = hashes.view(np.int64)
-    chosen = chosen[wanted.passes(seeds[chosen]) if wanted else _firsts(texts[chosen], hashes[chosen])]
-    return rows["doc_id"].take(texts[chosen]), chosen - words.offsets[texts[chosen]], seeds[chosen]
-
-
-def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = pick(values[:-step], values[step:]), covered + step
-    return values
-
-
-def _firsts(texts: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    return ~pd.Index(seeds + texts.view(np.uint64) * GOLDEN).duplicated()
-
-
-def _stretches(repeats: Repeats, batches: Batches):
-    """Gather shared seeds into pieces, and those into the stretches that are long enough to be a passage's source."""
-    # Unless every run is a seed, a passage may reach beyond its outer seeds.
-    margin = repeats.min_words if repeats.window > 1 else 0
-    for rows, _ in whole_groups(batches, ["doc_id"]):
-        documents, positions, sources, _, holders = (column.to_numpy() for column in rows.columns)
-        first, lengths = _seed_runs(repeats, positions, documents, sources, holders)
-        documents, starts, sources, source_positions, holders = (column.to_numpy()[first] for column in rows.columns)
-        ends, is_copy = starts + lengths, sources < documents
-        apart = np.append(False, starts[1:] - ends[:-1] > repeats.min_words / repeats.min_identity)
-        bounds = run_offsets(documents, np.cumsum(apart))
-        stretch, begins, stops = owners(bounds), starts[bounds[:-1]], ends[bounds[1:] - 1]
-        offsets = np.maximum(begins - margin, 0)
-
-        copies = pd.DataFrame(dict(stretch=stretch, source=sources, place=source_positions, start=starts, end=ends))
-        leads = copies.assign(length=lengths)[is_copy].sort_values("length", kind="stable")
-        leads = leads.groupby(["stretch", "source"]).agg({"start": "min", "end": "max", "place": "last"}).reset_index()
-        leads = leads[leads["end"] - leads["start"] >= repeats.least_span]
-        lead_bounds = np.searchsorted(leads["stretch"].to_numpy(), np.arange(len(bounds)))
-
-        pieces = starts - offsets[stretch], ends - offsets[stretch], holders, is_copy
-        columns = [pa.array(column) for column in (documents[bounds[:-1]], offsets, stops + margin - offsets)]
-        columns += [as_lists(bounds, column) for column in pieces]
-        columns += [as_lists(lead_bounds, leads[name].to_numpy()) for name in ("source", "place")]
-        long = pa.array(stops - begins >= int(repeats.least_span * repeats.min_identity))
-        yield [column.filter(long) for column in columns]
-
-
-def _seed_runs(repeats: Repeats, positions: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first row and the length in words of each run of seeds with equal keys and at most a window apart."""
-    offsets = run_offsets(np.cumsum(np.diff(positions, prepend=0) > repeats.window), *keys)
-    return offsets[:-1], positions[offsets[1:] - 1] - positions[offsets[:-1]] + repeats.seed_words
-
-
-class _Pieces:
-    """The pieces of several stretches, as ranges of their words laid end to end."""
-
-    def __init__(self, rows: pa.RecordBatch, seed_words: int, copies_only: bool):
-        data, offsets = flat_bytes(rows["words"])
-        self.words, self.offsets = data.view(np.uint32).astype(np.uint64), offsets // _HASH_BYTES
-        chosen = rows["is_copy"].flatten().to_numpy(False) | (not copies_only)
-        self.stretch = owners(offsets_of(rows["starts"].value_lengths().to_numpy()))[chosen]
-        *bounds, self.holders = (rows[name].flatten().to_numpy()[chosen] for name in ("starts", "ends", "holders"))
-        # Only different texts under one id can put a piece out of range.
-        first, last = self.offsets[self.stretch], self.offsets[self.stretch + 1]
-        self.starts, self.ends = (np.minimum(first + bound, last) for bound in bounds)
-        self.first_seed_ends, self.last_seed_starts = self.starts + seed_words, self.ends - seed_words
-
-    def pairs(self, shortest: int, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pieces in which a run of so many words can begin and end with a seed, and a hash of each two."""
-        low = np.maximum(np.searchsorted(self.ends, self.starts + shortest), np.arange(len(self.starts)))
-        high = np.searchsorted(self.first_seed_ends, self.last_seed_starts + longest, "right")
-        counts = np.maximum(np.minimum(high, np.searchsorted(self.stretch, self.stretch, "right")) - low, 0)
-        left, right, holders = owners(offsets_of(counts)), ranges(low, counts), self.holders.view(np.uint64)
-        return left, right, mix(holders[left] * GOLDEN + holders[right]).view(np.int64)
-
-    def sketches(self, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
-        """For each range of words, a bit for every two neighbours in it."""
-        bits = (mix(self.words * GOLDEN + np.roll(self.words, -1)) % (64 * _LANES)).view(np.int64)
-        bounds = np.clip(np.column_stack([starts, ends - 1]).ravel(), 0, len(bits) - 1)
-        lanes = (np.where(bits >> 6 == lane, 1 << (bits & 63), 0) for lane in range(_LANES))
-        return [np.bitwise_or.reduceat(lane, bounds)[::2] * (ends - starts > 1) for lane in lanes]
-
-
-def _open_pairs(repeats: Repeats, rows: pa.RecordBatch):
-    """The pairs of pieces that could bound a passage, or one to two minimum lengths of it, with an uncut piece.
-
-    Each has a sketch of the words between the two, and the number of its bits that edits can take away.
-    """
-    pieces, longest = _Pieces(rows, repeats.seed_words, copies_only=True), 2 * repeats.min_words
-    uncut = np.ones(len(pieces.words), dtype=bool)
-    for shift, cuts in zip(pieces.offsets[:-1] - rows["offset"].to_numpy(), rows["cuts"].to_pylist()):
+    leads = keyed.join(settle(firsts.where("last_id > source_id")), "key").where("source_id < doc_id")
+    nearby = (F.expr(f"{name} DIV {SEGMENT_WORDS}") for name in ("start", "source_start"))
+    starts, ends = ([name, f"source_{name}"] for name in ("start", "end"))
+    bounds = *(F.min(name).alias(name) for name in starts), *(F.max(name).alias(name) for name in ends)
+    return settle(leads.groupBy("doc_id", "source_id", *nearby).agg(*bounds).select(*_RANGE, *_SOURCE_RANGE))
+
+
+def _uncut_runs(repeats: Repeats, rows: pa.RecordBatch):
+    """In ranges of texts, every run of the minimum length that has an uncut word, and its hash."""
+    data, offsets = flat_bytes(rows["words"])
+    words, offsets = data.view(np.uint32).astype(np.uint64), offsets // _HASH_BYTES
+    uncut, firsts = np.ones(len(words), dtype=bool), rows["start"].to_numpy()
+    for own, first, cuts in zip(np.split(uncut, offsets[1:-1]), firsts.tolist(), rows["cuts"].to_pylist()):
         for cut in cuts or ():
-            uncut[shift + cut["start"] : shift + cut["end"]] = False
-    # A seed stands for its whole window.
-    beside = repeats.window - 1
-    uncut = offsets_of(np.pad(uncut, beside))
-    open_pieces = offsets_of(uncut[pieces.ends + 2 * beside] > uncut[pieces.starts])
-    seeds = offsets_of(pieces.last_seed_starts - pieces.starts + repeats.window)
-
-    left, right, keys = pieces.pairs(repeats.least_span, longest)
-    starts, ends = pieces.last_seed_starts[left], pieces.first_seed_ends[right]
-    # An edit breaks at most seed_words seeds.
-    intact = 1 - repeats.seed_words * (1 - repeats.min_identity)
-    needed = np.rint(intact * np.maximum(ends - starts, repeats.least_span)) - repeats.seed_words + 1
-    chosen = (seeds[right + 1] - seeds[left] >= needed) & (open_pieces[right + 1] > open_pieces[left])
-    if not chosen.any():
-        return []
-    left, right, keys, starts, ends = (column[chosen] for column in (left, right, keys, starts, ends))
-    edits = (1 - repeats.min_identity) * np.minimum(pieces.ends[right] - pieces.starts[left], longest)
-    stretch = (rows[name].take(pieces.stretch[left]) for name in _STRETCH)
-    return keys, *stretch, np.rint(2 * edits).astype(np.int32), *pieces.sketches(starts, ends)
-
-
-def _held_pairs(repeats: Repeats, asked: KeyFilter, rows: pa.RecordBatch):
-    """The asked pairs at any distance that edits allow, each with a sketch of all words that it could bound."""
-    pieces = _Pieces(rows, repeats.seed_words, copies_only=False)
-    longest = int(2 * repeats.min_words / repeats.min_identity)
-    left, right, keys = pieces.pairs(int(repeats.least_span * repeats.min_identity), longest)
-    chosen = asked.passes(keys)
-    if not chosen.any():
-        return []
-    left, right, keys = left[chosen], right[chosen], keys[chosen]
-    starts = np.maximum(pieces.starts[left], pieces.first_seed_ends[right] - longest)
-    ends = np.minimum(pieces.ends[right], pieces.last_seed_starts[left] + longest)
-    return keys, *(rows[name].take(pieces.stretch[left]) for name in _STRETCH), *pieces.sketches(starts, ends)
+            own[max(cut["start"] - first, 0) : max(cut["end"] - first, 0)] = False
+    counts, before = np.maximum(np.diff(offsets) - repeats.min_words + 1, 0), offsets_of(uncut)
+    starts = ranges(offsets[:-1], counts)
+    chosen = before[starts + repeats.min_words] > before[starts]
+    starts, row = starts[chosen], owners(offsets_of(counts))[chosen]
+    positions, keys = starts - offsets[row] + firsts[row], run_hashes(words, starts, repeats.min_words)
+    return rows["doc_id"].take(row), positions, positions + repeats.min_words, keys.view(np.int64)
+
+
+def _compare(leads: DataFrame, words: DataFrame, cuts: DataFrame | None, repeats: Repeats) -> DataFrame:
+    """The passages that the leads add to the cuts. Excerpts of a text's sources stream past it, the earliest first."""
+    margin = 2 * repeats.min_words
+    sources = leads.select(*_RANGE, *_SOURCE_RANGE).join(words.withColumnRenamed("doc_id", "source_id"), "source_id")
+    sources = sources.selectExpr("*", f"greatest(source_start - {margin}, 0) AS source_offset").selectExpr(
+        *("doc_id", "source_id", f"greatest(start - {margin}, 0) AS start", f"end + {margin} AS end", "source_offset"),
+        _excerpt("source_offset", f"source_end + {margin}"),
+    )
+    own = words.join(leads.select("doc_id"), "doc_id", "left_semi")
+    own = own.withColumn("cuts", F.lit(None).cast("array<int>")) if cuts is None else own.join(cuts, "doc_id", "left")
+    rows = sources.unionByName(own, allowMissingColumns=True)
+    # Few bytes can mean much work here, so the partitions must not be coalesced.
+    rows = rows.repartition(shuffle_partitions(rows.sparkSession), "doc_id").sortWithinPartitions(sources.columns)
+    return settle(map_batches(rows, partial(_aligned, repeats), _PASSAGE_FIELDS))
 
 
 def _aligned(repeats: Repeats, batches: Batches):
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    passages = (passage for _, group in groupby(rows, itemgetter(0, 1)) for passage in _passages(repeats, group))
+    passages = (passage for _, group in groupby(rows, itemgetter(0)) for passage in _passages(repeats, group))
     for chunk in batched(passages, _ROWS_PER_BATCH):
         yield list(zip(*chunk))
 
 
 def _passages(repeats: Repeats, rows: Iterable[tuple]):
-    """From a stretch followed by its sources, the passages that each cut some further word."""
-    for doc_id, offset, source_id, source_offset, data, cuts in rows:
+    """From a text followed by the excerpts of its sources, the passages that each cut some further word."""
+    for doc_id, source_id, offset, stop, source_offset, data, cuts in rows:
         words = np.frombuffer(data, np.uint32)
         if source_id is None:
-            own, own_list, uncut = words, words.tolist(), np.ones(len(words), dtype=bool)
+            own, uncut = words, np.ones(len(words), dtype=bool)
             for cut in cuts or ():
-                uncut[cut["start"] - offset : cut["end"] - offset] = False
-        elif uncut.any() and min(len(own), len(words)) >= repeats.seed_words:
-            source = words.tolist()
-            for chain in chains(_open_matches(repeats, own, words, uncut)):
-                chain = [match for match in chain if uncut[match.start : match.start + match.length].any()]
-                for start, end, *source_range, edits in align(own_list, source, chain, repeats.min_identity):
-                    if end - start >= repeats.min_words and uncut[start:end].any():
-                        uncut[start:end] = False
-                        source_range = (source_offset + place for place in source_range)
-                        yield doc_id, offset, offset + start, offset + end, *source_range, edits, source_id
-
-
-def _open_matches(repeats: Repeats, words: np.ndarray, source: np.ndarray, uncut: np.ndarray) -> list[Match]:
-    """The matches that hold an uncut word and may grow into a passage."""
-    matches = np.array(maximal_matches(words, source, repeats.seed_words), np.int64).reshape(-1, 3)
-    longest = longest_alignments(matches, (len(words), len(source)), repeats.seed_words, repeats.min_identity)
-    (starts, _, lengths), before = matches.T, offsets_of(uncut)
-    chosen = (longest >= repeats.min_words) & (before[starts + lengths] > before[starts])
-    return [Match(*match) for match in matches[chosen].tolist()]
+                uncut[cut["start"] : cut["end"]] = False
+            continue
+        for start, end, *source_range, edits in _cut_from(repeats, own[offset:stop], words, uncut[offset:stop]):
+            source_range = (source_offset + place for place in source_range)
+            yield doc_id, offset + start, offset + end, *source_range, edits, source_id
+
+
+def _cut_from(repeats: Repeats, words: np.ndarray, source: np.ndarray, uncut: np.ndarray) -> Iterator[Alignment]:
+    """Align along every chain that has enough seeds and an uncut word, and strike the passages out of ``uncut``."""
+    matches = maximal_matches(words, source, repeats.seed_words) if uncut.any() else []
+    words, source = words.tolist(), source.tolist()
+    for chain in chains(matches):
+        seeds = sum(match.length - repeats.seed_words + 1 for match in chain)
+        if seeds >= repeats.lead_seeds and any(uncut[match.start : match.end].any() for match in chain):
+            for passage in align(words, source, chain, repeats.min_identity, repeats.min_words):
+                if uncut[passage.start : passage.end].any():
+                    uncut[passage.start : passage.end] = False
+                    yield passage
 
 
 def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:

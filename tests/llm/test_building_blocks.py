@@ -5,10 +5,13 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barloom.llm.components import connected_components, local_roots
+from barloom.llm.kernels import map_batches
+from barloom.llm.parcels import PARCEL_FIELDS, Exchange
 from barloom.llm.tiles import map_tiles
 from barloom.llm.words import Words
 from tests.llm.support import smallest_reachable, table
@@ -51,3 +54,20 @@ def test_tiles_are_small_and_hold_each_wanted_pair_once(spark):
     wanted = [(0, a, b) for a, b in combinations(range(200), 2) if a < 30] + [(7, 7, 8)]
     assert Counter((row.leader, *sorted((row.a, row.b))) for row in met) == Counter(wanted)
     assert max(row.tile_rows for row in met) <= 3 * 16
+
+
+@pytest.mark.parametrize("exchange", [Exchange(11), Exchange(11, fan_out=3)], ids=["one hop", "three hops"])
+def test_parcels_bring_every_record_to_its_node(spark, exchange):
+    def send(batches):
+        for batch in batches:
+            to, values = (column.to_numpy() for column in batch.columns)
+            parcels = exchange.parcels("label", int(to[0]), to, values, 0 * values)
+            assert len(parcels[0]) <= exchange.fan_out
+            yield parcels
+
+    def receive(node, inbox):
+        yield np.full(inbox["label"].shape[1], node), *inbox["label"]
+
+    rows = spark.range(500).selectExpr("id % 11 AS to", "xxhash64(id) AS value")
+    found = exchange.deliver(map_batches(rows, send, PARCEL_FIELDS), receive, "node long, to long, a long, b long")
+    assert sorted(map(tuple, found.collect())) == sorted((to, to, value, 0) for to, value in rows.collect())

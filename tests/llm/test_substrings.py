@@ -6,9 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barloom.llm.chaining import Match, align, chains, longest_alignments, maximal_matches
+from barloom.llm import substrings
+from barloom.llm.chaining import Match, align, chains, maximal_matches
 from barloom.llm.queries import passage_dedup
-from barloom.llm.substrings import Repeats, remove_passages, repeated_passages
+from barloom.llm.seeds import Repeats
+from barloom.llm.substrings import remove_passages, repeated_passages
 from tests.llm.support import TEXTS, edited, prose, table
 from tests.support import records
 
@@ -35,6 +37,20 @@ def edit_distance(first, second):
     return row[-1]
 
 
+def has_passage(words, source):
+    """Whether some span of 50 words or more between two matching words is 80 % identical with a span of the source."""
+    for first, source_first in ((i, j) for i in range(len(words) - 49) for j in range(len(source) - 39)):
+        if words[first] == source[source_first]:
+            row = list(range(len(source) - source_first + 1))
+            for i, word in enumerate(words[first:], 1):
+                above, row = row, [i]
+                for j, other in enumerate(source[source_first:], 1):
+                    row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (word != other)))
+                    if word == other and i >= 50 and 5 * row[-1] <= max(i, j):
+                        return True
+    return False
+
+
 def assert_no_run_survives_twice(texts, result, length):
     holder = {}
     for row in result:
@@ -69,18 +85,6 @@ def test_maximal_matches_hold_every_common_run_once(words, source):
     assert not any((i - 1, j - 1) in common for i, j, _ in found)
 
 
-def test_no_alignment_outgrows_its_bound():
-    chance = random.Random(7)
-    for _ in range(150):
-        source = chance.choices(range(chance.choice([3, 6, 99])), k=60)
-        words = [new for word in source for new in chance.choices([[word], [], [0], [1, word]], [12, 1, 1, 1])[0]]
-        matches = maximal_matches(np.array(words, np.uint32), np.array(source, np.uint32), 4)
-        bounds = longest_alignments(np.array(matches), (len(words), len(source)), 4, 0.8)
-        for match, bound in zip(matches, bounds):
-            (found,) = align(words, source, [match], 0.8)
-            assert found.end - found.start <= bound
-
-
 def test_an_alignment_counts_replaced_added_and_missing_words():
     source = list(range(100))
     words = [-1, -2, *source[10:30], -3, *source[31:50], -4, -5, *source[50:70], *source[71:90], -6, 91]
@@ -130,8 +134,8 @@ def test_an_edited_copy_is_cut_although_its_pieces_first_occur_elsewhere(spark):
     chance = random.Random(5)
     a, b, c, d = (prose(chance, 45) for _ in range(4))
     texts = {1: a, 2: b, 3: a + b, 4: [*a, "x", *b], 20: c + d, 21: [*c, "y", *d]}
-    # These have both pieces first, but too far apart to make a passage.
-    texts |= {doc_id: c + prose(chance, 20) + d for doc_id in range(10, 15)}
+    # These have both pieces first, but just too far apart to be 80 % identical.
+    texts |= {doc_id: c + prose(chance, 23) + d for doc_id in range(10, 15)}
     texts = {doc_id: " ".join(words) for doc_id, words in texts.items()}
     assert {row["doc_id"]: row["text"] for row in deduplicated(spark, texts.items())} == texts | {4: "", 21: ""}
 
@@ -147,8 +151,54 @@ def test_evenly_edited_copies_are_cut_whole_down_to_the_least_identity(spark):
     assert {row["doc_id"]: cut_places(row) for row in result} == dict(enumerate(expected))
 
 
+def test_only_a_chain_bridges_a_long_insertion():
+    source, inserted = list(range(90)), list(range(100, 110))
+    # The insertion quotes the source's end, a match that comes in between but belongs to no chain with the others.
+    words = source[:45] + inserted[:3] + source[85:89] + inserted[3:6] + source[45:]
+    matches = maximal_matches(np.array(words, np.uint32), np.array(source, np.uint32), 4)
+    assert [found for chain in chains(matches) for found in align(words, source, chain, 0.8)] == [(0, 100, 0, 90, 10)]
+    assert [found for match in matches for found in align(words, source, [match], 0.8)] == []
+
+
+def test_copies_with_a_block_inserted_or_left_out_are_cut(spark):
+    chance, texts, expected = random.Random(8), [], []
+    for side, block, removed in [(45, 10, 100), (20, 10, 50), (40, 20, 100), (40, 21, 0)]:
+        head, tail = prose(chance, side), prose(chance, side)
+        texts += [head + tail, head + prose(chance, block) + tail]
+        expected += [0, removed]
+    whole = prose(chance, 100)
+    texts, expected = [*texts, whole, whole[:40] + whole[60:]], [*expected, 0, 80]
+    result = deduplicated(spark, enumerate(map(" ".join, texts)))
+    assert {row["doc_id"]: row["removed_words"] for row in result} == dict(enumerate(expected))
+
+
+def test_recall_against_a_brute_force_search_by_identity(spark):
+    chance, texts, edit_counts = random.Random(9), [], [12, 9, 6] * 60
+    for edits in edit_counts:
+        passage = prose(chance, 60)
+        copy = [[word] for word in passage]
+        for place in chance.sample(range(60), edits):
+            copy[place] = chance.choice([["new"], ["new"], [], ["new", passage[place]]])
+        texts += [prose(chance, 8) + words + prose(chance, 8) for words in (passage, sum(copy, []))]
+    cut = {row["doc_id"] for row in deduplicated(spark, enumerate(map(" ".join, texts))) if row["passages"]}
+    due = {doc_id for doc_id in range(1, len(texts), 2) if has_passage(texts[doc_id], texts[doc_id - 1])}
+    assert cut <= due
+    for edits in set(edit_counts):
+        own = {doc_id for doc_id in due if edit_counts[doc_id // 2] == edits}
+        assert len(own) > 50 and len(own & cut) >= 0.95 * len(own)
+
+
+def test_comparisons_grow_linearly_on_shared_boilerplate(spark, monkeypatch):
+    chance, compared, compare = random.Random(10), [], substrings._compare
+    monkeypatch.setattr(substrings, "_compare", lambda *sides: compared.append(sides[0].count()) or compare(*sides))
+    head, foot = prose(chance, 25), prose(chance, 25)
+    texts = [" ".join(prose(chance, 9) + head + prose(chance, 14) + foot) for _ in range(300)]
+    assert not any(row["passages"] for row in deduplicated(spark, enumerate(texts)))
+    assert 299 <= sum(compared) <= 3 * 300
+
+
 def test_mosaics_of_shared_pieces_against_brute_force(spark):
-    chance, repeats = random.Random(4), Repeats(min_words=20, seed_words=4, window=5)
+    chance, repeats = random.Random(4), Repeats(min_words=20)
     pieces = [prose(chance, chance.randrange(3, 40)) for _ in range(12)]
     mosaics = ([word for piece in chance.choices(pieces, k=5) for word in piece] for _ in range(120))
     texts = dict(enumerate(" ".join(edited(chance, words, chance.randrange(3))) for words in mosaics))
