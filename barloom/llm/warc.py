@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.kernels import map_batches, map_slices
 from barloom.llm.staging import lookup_side, settle
-from barloom.llm.warc_format import Gap, Record, gzip_member, record_bytes, salvage, sha1_base32
+from barloom.llm.warc_format import MAX_VALUE_BYTES, Gap, Record, gzip_member, record_bytes, salvage, sha1_base32
 
 _BUNDLE_BYTES = 1 << 20
 _ROWS_PER_BATCH = 256
@@ -68,13 +68,13 @@ def write_archives(
     _name_as_archives(pages.sparkSession, path)
 
 
-def scan_archives(spark: SparkSession, path: str, max_member_bytes: int = 1 << 28) -> DataFrame:
+def scan_archives(spark: SparkSession, path: str, max_member_bytes: int = MAX_VALUE_BYTES) -> DataFrame:
     """Read every plain or gzipped archive under ``path``: a row per sound record and per quarantined gap.
 
     Each row has its ``archive`` and the byte range ``start`` to ``end``. A gap has only the failed
     check, in ``damage``. A record has record_type, record_id, refers_to_id, page_id, url,
     ``payload`` and ``payload_digest`` (base32 SHA-1: computed, or as stated by a revisit). Headers
-    that a record lacks are null, and an empty file has no rows.
+    that a record lacks are null, headers and payloads may be of any length, and an empty file has no rows.
 
     A task holds one archive at a time, so executors need room for the largest; Spark reads up to 2 GiB.
     """
@@ -145,8 +145,9 @@ def _name_as_archives(spark: SparkSession, path: str) -> None:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
     files = location(path).getFileSystem(spark._jsc.hadoopConfiguration())
     for written in (status.getPath() for status in files.listStatus(location(path))):
-        if written.getName().endswith(".txt"):
-            files.rename(written, location(written.getParent(), written.getName().removesuffix(".txt") + ".warc.gz"))
+        archive = location(written.getParent(), written.getName().removesuffix(".txt") + ".warc.gz")
+        if written.getName().endswith(".txt") and not files.rename(written, archive):
+            raise OSError(f"Could not rename {written.toString()}")
 
 
 def _scan_row(item: Record | Gap) -> tuple:

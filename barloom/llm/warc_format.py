@@ -8,6 +8,9 @@ import zlib
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+# Spark cannot hold a larger value.
+MAX_VALUE_BYTES = (1 << 31) - 1
+
 _END = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FRAMING = 31
@@ -16,8 +19,9 @@ _RESTART = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION.pattern)
 _FIELD = re.compile(r"([\w.-]+):[ \t]*(.*)")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _REQUIRED = ("warc-type", "warc-record-id", "warc-date", "content-length")
-_MAX_HEADER_BYTES = 1 << 20
+_HEADER_LINES = re.compile(rb"(?:(?:[\w.-]++:|[ \t])[^\r\n]*+\r\n)*+")
 _INFLATE_BYTES = 1 << 14
+_KEPT_BYTES = 1 << 26
 
 
 class Record(NamedTuple):
@@ -45,7 +49,10 @@ class Gap(NamedTuple):
 
 
 class _Damage(ValueError):
-    pass
+    def __init__(self, reason: str, needs: float = math.inf):
+        """With ``needs`` bytes from its start, the record might yet prove sound."""
+        super().__init__(reason)
+        self.needs = needs
 
 
 def sha1_base32(data: bytes) -> str:
@@ -63,11 +70,12 @@ def gzip_member(data: bytes, level: int = zlib.Z_DEFAULT_COMPRESSION) -> bytes:
     return zlib.compress(data, level, _GZIP_FRAMING)
 
 
-def salvage(data: bytes, max_member_bytes: int = 1 << 28) -> Iterator[Record | Gap]:
+def salvage(data: bytes, max_member_bytes: int = MAX_VALUE_BYTES) -> Iterator[Record | Gap]:
     """The records of a plain or gzipped archive and the gaps between them, which together cover every byte.
 
     After a failed check the scan resumes at the next gzip member or version line that passes all
-    checks. A member of any size is read; only a record in it of more than ``max_member_bytes`` is a gap.
+    checks. Members, headers and blocks of any size are read. To guard against compression bombs,
+    ``max_member_bytes`` can be lowered: a record that inflates to more is then a gap.
     """
     position, gap = 0, None
     while position < len(data):
@@ -95,10 +103,10 @@ def _member_at(data: bytes, start: int, max_bytes: int) -> tuple[int, Iterable[R
     kept, size = [], 0
     for piece, end in _inflated(data, start):
         size += len(piece)
-        if size <= max_bytes:
+        if size <= _KEPT_BYTES:
             kept.append(piece)
-    pieces = iter(kept) if size <= max_bytes else (piece for piece, _ in _inflated(data, start))
-    return end, (item._replace(start=start, end=end) for item in _items_in(pieces, max_bytes))
+    pieces = iter(kept) if size <= _KEPT_BYTES else (piece for piece, _ in _inflated(data, start))
+    return end, (item._replace(start=start, end=end) for item in _items_in(pieces, size, max_bytes))
 
 
 def _inflated(data: bytes, position: int) -> Iterator[tuple[bytes, int]]:
@@ -116,42 +124,44 @@ def _inflated(data: bytes, position: int) -> Iterator[tuple[bytes, int]]:
         yield piece, position - len(inflater.unused_data)
 
 
-def _items_in(pieces: Iterator[bytes], max_bytes: int) -> Iterator[Record | Gap]:
-    """The records and gaps of a member's content, read through a window with room for one record."""
-    window, in_gap = bytearray(), False
-    while True:
-        while len(window) < max(max_bytes, _MAX_HEADER_BYTES) and (piece := next(pieces, None)) is not None:
-            window += piece
-        if not window:
-            return
+def _items_in(pieces: Iterator[bytes], left: int, max_bytes: int) -> Iterator[Record | Gap]:
+    """The records and gaps in the ``left`` bytes of a member, read through a window that grows to fit each record."""
+    window, wanted, in_gap = bytearray(), _INFLATE_BYTES, False
+    while left:
+        while len(window) < min(wanted, left):
+            window += next(pieces)
         try:
-            record = _record_at(window, 0, max_bytes)
+            record = _record_at(window, 0)
+            if record.end > max_bytes:
+                raise _Damage("oversized_member")
         except _Damage as damage:
+            if len(window) < damage.needs <= min(left, max_bytes):
+                wanted = max(damage.needs, 2 * len(window))
+                continue
             if not in_gap:
-                yield Gap(0, 0, str(damage))
+                yield Gap(0, 0, "oversized_member" if max_bytes < damage.needs <= left else str(damage))
             restart, in_gap = _VERSION.search(window, 1), True
             # The window may end within a version line.
-            del window[: restart.start() if restart else max(len(window) - len(b"WARC/1.1\r"), 1)]
+            done = restart.start() if restart else max(len(window) - len(b"WARC/1.1\r"), 1)
         else:
             yield record
-            in_gap = False
-            del window[: record.end]
+            done, in_gap = record.end, False
+        del window[:done]
+        left, wanted = left - done, _INFLATE_BYTES
 
 
-def _record_at(data: bytes | bytearray, start: int, max_bytes: float = math.inf) -> Record:
+def _record_at(data: bytes | bytearray, start: int) -> Record:
     version = _VERSION.match(data, start)
     if not version:
         raise _Damage("no_version_line")
-    headers_end = data.find(_END, start, start + _MAX_HEADER_BYTES)
-    if headers_end < 0:
-        raise _Damage("bad_headers")
-    headers = _headers(data[version.end() : headers_end].decode(errors="replace"))
-    block_start = headers_end + len(_END)
+    lines_end = _HEADER_LINES.match(data, version.end()).end()
+    if not data.startswith(b"\r\n", lines_end):
+        raise _Damage("bad_headers", math.inf if data.find(b"\n", lines_end) >= 0 else len(data) + 1 - start)
+    headers = _headers(data[version.end() : lines_end].decode(errors="replace").removesuffix("\r\n"))
+    block_start = lines_end + len(b"\r\n")
     block_end = block_start + int(headers["content-length"])
-    if block_end + len(_END) - start > max_bytes and len(data) - start >= max_bytes:
-        raise _Damage("oversized_member")
     if not data.startswith(_END, block_end):
-        raise _Damage("bad_length")
+        raise _Damage("bad_length", block_end + len(_END) - start)
     record = Record(start, block_end + len(_END), headers, bytes(data[block_start:block_end]))
     if "warc-block-digest" in headers:
         _check_digest(headers["warc-block-digest"], record.block)
