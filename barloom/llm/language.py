@@ -58,16 +58,14 @@ class LanguageModel:
         return np.exp(-margins) @ as_plus.T + np.exp(margins) @ as_minus.T
 
 
-def fit_languages(examples: DataFrame, max_languages: int = 256) -> LanguageModel:
-    """Learn from the whole texts of all ``examples`` (text, lang). More than ``max_languages`` is an error.
+def fit_languages(examples: DataFrame) -> LanguageModel:
+    """Learn from the whole texts of all ``examples`` (text, lang). The model grows with the languages, not the rows.
 
     Rows with a null in either column are skipped, repeated rows count again, and other columns are
     ignored. A model of no examples calls every text undetermined.
     """
     examples = examples.select("lang", "text").dropna()
-    languages = sorted(row.lang for row in examples.select("lang").distinct().take(max_languages + 1))
-    if len(languages) > max_languages:
-        raise ValueError(f"There are more than {max_languages} languages")
+    languages = sorted(row.lang for row in examples.select("lang").distinct().collect())
     code_words = output_code(len(languages))
     if not languages:
         return LanguageModel((), code_words, np.zeros((0, _BUCKETS), np.float32), code_words)

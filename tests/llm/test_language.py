@@ -1,3 +1,4 @@
+import math
 import random
 import zlib
 from itertools import combinations
@@ -5,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from barloom.llm.language import fit_languages, identify_languages, output_code
+from barloom.llm.language import _MULTIPLIERS, fit_languages, identify_languages, output_code
 from barloom.llm.queries import document_languages
 from tests.llm.support import TEXTS, table
 from tests.support import records
@@ -69,9 +70,40 @@ def test_models_with_nothing_to_tell_apart(spark, examples, expected):
     assert identify(spark, fit_languages(table(spark, examples, EXAMPLES)), ["text"])[0].lang_pred == expected
 
 
-def test_too_many_languages_are_an_error(spark):
-    with pytest.raises(ValueError, match="more than 2 languages"):
-        fit_languages(table(spark, [(lang, "text") for lang in "abc"], EXAMPLES), max_languages=2)
+def test_any_number_of_languages(spark):
+    def text(lang, chance):
+        return " ".join(chance.choices([random.Random(lang * 9 + word).randbytes(4).hex() for word in range(9)], k=60))
+
+    chance, letters = random.Random(4), str.maketrans("0123456789", "ghijklmnop")
+    examples = [(f"l{lang}", text(lang, chance).translate(letters)) for lang in range(300)]
+    found = identify(spark, fit_languages(table(spark, examples, EXAMPLES)), [text for _, text in examples])
+    assert [row.lang_pred for row in found] == [lang for lang, _ in examples]
+
+
+def test_predictions_equal_a_plain_decoding(spark, model):
+    def losses(text):
+        data = f" {text} ".encode()
+        grams = [(data + b"  ")[start : start + size] for size in (2, 3, 4) for start in range(len(data))]
+        codes = (int.from_bytes(gram, "little") * _MULTIPLIERS[len(gram)] for gram in grams if b"  " not in gram)
+        buckets = [bucket for code in codes if (bucket := code % 2**32 >> 18)]
+        margins = [min(max(sum(weights[buckets]) / (len(buckets) + 16), -1), 1) for weights in model.classifiers]
+        return [
+            sum(weight * math.exp(-bit * margin) for weight, bit, margin in zip(weights, bits, margins))
+            for weights, bits in zip(model.bit_weights, model.code_words)
+        ]
+
+    chance = random.Random(5)
+    texts = [speak(chance, lang, words) for lang in ALPHABETS for words in (1, 3, 30)]
+    for text, row in zip(texts, identify(spark, model, texts), strict=True):
+        best, second, *_ = ranked = sorted(zip(losses(text), model.languages))
+        assert (row.lang_pred, row.ambiguous) == (best[1], second[0] - best[0] <= 0.3)
+        assert row.score == pytest.approx(1 / sum(math.exp(6 * (best[0] - loss)) for loss, _ in ranked), abs=1e-4)
+
+
+def test_repeated_rows_and_null_ids_stay(spark, model):
+    rows = [(doc_id, speak(random.Random(6), "el")) for doc_id in (1, 1, None)]
+    found = identify_languages(table(spark, rows, TEXTS), model).collect()
+    assert [(row.doc_id, row.lang_pred) for row in found] == [(1, "el"), (1, "el"), (None, "el")]
 
 
 def test_held_out_accuracy_on_the_sample(spark, corpus):
