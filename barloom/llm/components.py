@@ -1,29 +1,15 @@
-"""Connected components: of a table of links on Spark, and of one tile's links inside a task."""
+"""Groups of duplicates from the links between them."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.staging import settle
+from barloom.operators import graphs
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For ``links`` (a, b), the smallest id that each id reaches, as (id, component_id).
-
-    An id that is itself the smallest has no row. In each pass a node keeps its lowest neighbour,
-    hooks its other lower neighbours to that one and jumps to that one's own. Paths halve, so the
-    passes are logarithmic in number, and no node's neighbours are ever gathered in one row.
-    """
-    edges = settle(links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent"))
-    while True:
-        lowest = settle(edges.groupBy("node").agg(F.min("parent").alias("low"), F.max("parent").alias("high")))
-        jumped = lowest.join(lowest.selectExpr("node AS low", "low AS next"), "low", "left")
-        if not jumped.where("next IS NOT NULL OR low < high").count():
-            return lowest.selectExpr("node AS id", "low AS component_id")
-        kept = jumped.selectExpr("node", "coalesce(next, low) AS parent")
-        forks = lowest.where("low < high").select("node", "low")
-        hooks = edges.join(forks, "node").where("parent > low").selectExpr("parent AS node", "low AS parent")
-        edges = settle(kept.union(hooks).distinct())
+    """For ``links`` (a, b), the smallest id that each other id reaches, as (id, component_id)."""
+    return graphs.connected_components(links, settle)
 
 
 def relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -31,15 +17,3 @@ def relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
     merged = components.selectExpr("id AS component_id", "component_id AS merged_id")
     joined = rows.join(merged, "component_id", "left")
     return joined.withColumn("component_id", F.coalesce("merged_id", "component_id")).select(*rows.columns)
-
-
-def local_roots(nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For nodes 0, 1, ... and links between ``first`` and ``second``, the smallest node that each reaches."""
-    roots = np.arange(nodes)
-    while len(first):
-        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-        apart = roots[first] != roots[second]
-        first, second = roots[first[apart]], roots[second[apart]]
-    return roots

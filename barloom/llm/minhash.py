@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.components import connected_components, local_roots, relabel
+from barloom.llm.components import connected_components, relabel
 from barloom.llm.kernels import GOLDEN, as_lists, map_slices, mix, offsets_of, owners, ranges
 from barloom.llm.staging import lookup_side, settle
 from barloom.llm.tiles import Tile, against_leaders, map_tiles, neighbourhoods, still_apart
 from barloom.llm.words import Words, run_hashes
+from barloom.operators.graphs import local_roots
 
 _UNFILLED = np.iinfo(np.uint64).max
 _VALUE_BITS = 44

@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.components import connected_components, local_roots, relabel
+from barloom.llm.components import connected_components, relabel
 from barloom.llm.kernels import Batches, as_lists, map_batches, offsets_of, ranges, share
 from barloom.llm.staging import settle
 from barloom.llm.tiles import Tile, against_leaders, map_tiles, neighbourhoods, still_apart
 from barloom.llm.vectors import as_matrix, length_counts, usable_vectors
+from barloom.operators.graphs import local_roots
 from barloom.session import shuffle_partitions
 
 _PARTS = 3

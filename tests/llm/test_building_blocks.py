@@ -9,11 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barloom.llm.components import connected_components, local_roots
+from barloom.llm.components import connected_components
 from barloom.llm.kernels import map_batches
 from barloom.llm.parcels import PARCEL_FIELDS, Exchange
 from barloom.llm.tiles import map_tiles
 from barloom.llm.words import Words
+from barloom.operators.graphs import local_roots
 from tests.llm.support import smallest_reachable, table
 
 
