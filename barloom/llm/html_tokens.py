@@ -1,38 +1,44 @@
-"""Turn a web page, however broken, into a flat sequence of tags and runs of text in linear time."""
+"""Turn a web page, however broken, into its elements and a flat sequence of tags and texts, in linear time."""
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
-TEXT, LINK_TEXT, FURNITURE, OTHER_TAG = "#text", "#link-text", "#furniture", "#other"
+TEXT, LINK_TEXT, OTHER_TAG = "#text", "#link-text", "#other"
+HIDDEN = "#hidden"
 
 # HTML elements by the part that they play in running text.
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
-PROSE_TAGS = frozenset("blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+PROSE_TAGS = frozenset(
+    "blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hgroup li ol p pre section "
+    "table tbody td tfoot th thead tr ul".split()
+)
 LAYOUT_TAGS = frozenset(
-    "address article aside body center details dialog div fieldset footer form head header hgroup hr html main menu "
-    "nav section summary table tbody td tfoot th thead tr".split()
+    "address article aside body center details dialog div fieldset footer form head hr html main menu nav "
+    "summary".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT_TAGS = ("script", "style", "textarea", "title")
+_HEADING_RANKS = {f"h{rank}": rank for rank in range(1, 7)}
 # Elements that an opening tag ends without an end tag; any block also ends a paragraph.
 _ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
-
-# Elements, and words of class names, ids and roles, by which pages mark what is not their article.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form iframe menu nav noscript object select svg template video".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe".split()
-)
-# Class names such as "has-sidebar" say what a page has or is about, not what the element is.
-_MODIFIERS = ("category-", "has-", "no-", "tag-", "with-")
+# The elements that ARIA roles and schema.org properties stand for.
+_ROLES = {
+    "article": "article",
+    "articlebody": "article",
+    "banner": "header",
+    "complementary": "aside",
+    "contentinfo": "footer",
+    "dialog": "dialog",
+    "main": "main",
+    "navigation": "nav",
+    "search": "form",
+}
 
 _MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)
@@ -42,63 +48,57 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_NAME_WORDS = re.compile("[a-z0-9]+")
+_NAME_WORDS = re.compile("[a-z]+")
 _CAMEL_HUMP = re.compile("(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
+@dataclass(slots=True)
+class Element:
+    name: str
+    role: str
+    """The name of the element that it acts as, or HIDDEN."""
+    names: tuple[str, ...]
+    """Its class names and its id, each as lower-case words."""
+    parent: int
+    words: int = 0
+    heading: int = len(_HEADING_RANKS) + 1
+    """The rank of the highest heading in it."""
+
+
 class Token(NamedTuple):
     kind: str
-    """An element's name, or one of TEXT, LINK_TEXT, FURNITURE and OTHER_TAG."""
-    depth: int
-    """2 inside an element declared as the article, else 1 inside the declared main part, else 0."""
+    """An element's name, or one of TEXT, LINK_TEXT and OTHER_TAG."""
+    element: int
     text: str | None
     """None for a tag that ends a block of text."""
+    amount: int = 1
+    """The words of a text. Scripts without spaces get a word per ten characters."""
 
 
-class _Element(NamedTuple):
-    name: str
-    depth: int
-    furniture: str | None
-    """The name of the innermost furniture element around it, itself included."""
-
-
-class _Headline(NamedTuple):
-    """A top-level heading that lies in furniture, although in an article or a form that may be the whole page."""
+class Page(NamedTuple):
+    elements: list[Element]
+    """In the order in which they open, after one that holds all."""
+    tokens: list[Token]
 
-    depth: int
-    wrappers: frozenset[int]
-    """Where the elements around it start."""
 
-
-def tokenize(html: str) -> list[Token]:
-    """The page's tokens. Comments, scripts and styles leave none, and a furniture element one for all it holds.
-
-    Names mislead where a wrapper is called "content-sidebar" or an article "comments-open". So if
-    the only article with a headline lies in furniture, the elements around the headline are cleared.
-    """
-    tokens, headline = _scan(html, frozenset())
-    if headline and not any(token.depth >= headline.depth and token.text and token.text.strip() for token in tokens):
-        tokens, _ = _scan(html, headline.wrappers)
-    return tokens
-
-
-def _scan(html: str, wrappers: frozenset[int]) -> tuple[list[Token], _Headline | None]:
-    tokens, stack, open_names, reached = [], [_Element("", 0, None)], Counter(), 0
-    starts, headline = [], None
+def parse(html: str) -> Page:
+    """Comments, scripts and styles leave no tokens."""
+    elements, tokens, stack, open_names, reached = [Element("", "", (), 0)], [], [0], Counter(), 0
 
     def add_text(text: str) -> None:
-        if text and not stack[-1].furniture:
-            decoded = unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
-            tokens.append(Token(LINK_TEXT if open_names["a"] else TEXT, stack[-1].depth, decoded))
+        if text:
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+            words = max(len(text.split()), len(text.strip()) // 10)
+            elements[stack[-1]].words += words
+            tokens.append(Token(LINK_TEXT if open_names["a"] else TEXT, stack[-1], text, words))
 
-    def close(name: str) -> _Element:
+    def close(name: str) -> int:
         while True:
-            element = stack.pop()
-            starts.pop()
-            open_names[element.name] -= 1
-            if element.name == name:
-                return element
+            number = stack.pop()
+            open_names[elements[number].name] -= 1
+            if elements[number].name == name:
+                return number
 
     for markup in _MARKUP.finditer(html):
         add_text(html[reached : markup.start()])
@@ -109,64 +109,39 @@ def _scan(html: str, wrappers: frozenset[int]) -> tuple[list[Token], _Headline |
         is_block = name in PROSE_TAGS or name in LAYOUT_TAGS
         kind = name if is_block or name in INLINE_TAGS else OTHER_TAG
         if markup["end"]:
-            element = close(name) if open_names[name] else stack[-1]
-            around = stack[-1]
+            number = close(name) if open_names[name] else stack[-1]
         else:
             if is_block and name != "br" and open_names["p"]:
                 close("p")
-            if stack[-1].name in _ENDED_BY.get(name, ()):
-                close(stack[-1].name)
-            around = stack[-1]
-            element = _opened(name, markup["attributes"], around, markup.start() in wrappers)
-            if name == "h1" and around.furniture and (open_names["article"] or around.furniture == "form"):
-                depth = 2 if open_names["article"] else 0
-                if not headline or depth > headline.depth:
-                    headline = _Headline(depth, frozenset(starts))
+            if elements[stack[-1]].name in _ENDED_BY.get(name, ()):
+                close(elements[stack[-1]].name)
+            number = len(elements)
+            elements.append(_opened(name, markup["attributes"], stack[-1]))
             if name not in _VOID_TAGS and not (kind == OTHER_TAG and markup["attributes"].endswith("/")):
-                stack.append(element)
-                starts.append(markup.start())
+                stack.append(number)
                 open_names[name] += 1
-        if not element.furniture:
-            tokens.append(Token(kind, around.depth, None if is_block else ""))
-        elif not around.furniture and not markup["end"]:
-            tokens.append(Token(FURNITURE, around.depth, None if is_block else ""))
+        tokens.append(Token(kind, number, None if is_block else ""))
     add_text(html[reached:])
-    return tokens, headline
-
-
-def _opened(name: str, attributes: str, around: _Element, is_wrapper: bool) -> _Element:
-    values = _values(attributes) if attributes else {}
-    if name in ("html", "body"):
-        return around._replace(name=name)
-    if name == "main" or values.get("role") == "main":
-        return _Element(name, max(around.depth, 1), None)
-    if not is_wrapper and _is_furniture(name, values, around):
-        return _Element(name, around.depth, name)
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return _Element(name, around.depth, name)
-    if name == "article" or values.get("role") == "article" or values.get("itemprop") == "articlebody":
-        # Some sites wrap the whole page in one form.
-        return _Element(name, 2, None if around.furniture == "form" else around.furniture)
-    return _Element(name, around.depth, around.furniture)
-
-
-def _values(attributes: str) -> dict[str, str]:
-    """The attributes in lower case, with names such as "adSlot" read as "ad-slot"."""
-    values = ((key.lower(), "".join(forms)) for key, *forms in _ATTRIBUTE.findall(attributes))
-    return {key: (_CAMEL_HUMP.sub("-", value) if key in ("class", "id") else value).lower() for key, value in values}
-
 
-def _is_furniture(name: str, values: dict[str, str], around: _Element) -> bool:
-    # An article's own header holds its title, unlike the header of the page.
-    return name in _FURNITURE_TAGS or _marked(values, _FURNITURE_WORDS) or around.depth < 2 and _is_header(name, values)
+    for element in reversed(elements[1:]):
+        parent = elements[element.parent]
+        parent.words += element.words
+        parent.heading = min(parent.heading, _HEADING_RANKS.get(element.name, element.heading))
+    return Page(elements, tokens)
 
 
-def _is_header(name: str, values: dict[str, str]) -> bool:
-    return name == "header" or _marked(values, {"header"}) and not _marked(values, {"article", "entry", "post"})
+def _opened(name: str, attributes: str, parent: int) -> Element:
+    # The names of these two describe the page as a whole.
+    if not attributes or name in ("html", "body"):
+        return Element(name, name, (), parent)
+    values = {key.lower(): "".join(forms) for key, *forms in _ATTRIBUTE.findall(attributes)}
+    role = _ROLES.get(values.get("role", values.get("itemprop", "")).lower(), name)
+    if "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", ""):
+        role = HIDDEN
+    names = f"{values.get('class', '')} {values.get('id', '')}".split()
+    return Element(name, role, tuple(map(_name_words, names)), parent)
 
 
-def _marked(values: dict[str, str], words: frozenset[str] | set[str]) -> bool:
-    if not values:
-        return False
-    names = (name for key in ("class", "id", "role") if key in values for name in values[key].split())
-    return any(not name.startswith(_MODIFIERS) and not words.isdisjoint(_NAME_WORDS.findall(name)) for name in names)
+def _name_words(name: str) -> str:
+    """The words of a name such as "ad-slot", "ad_slot2" or "adSlot"."""
+    return " ".join(_NAME_WORDS.findall(_CAMEL_HUMP.sub("-", name).lower()))

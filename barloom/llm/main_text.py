@@ -1,79 +1,80 @@
 """Extract the main text of web pages as their maximum-scoring subsequence (Pasternack and Roth, 2009).
 
-Labelled pages tell, for each kind of token in each zone of a page, the probability p that it
-lies within the main text. A word then scores p and a tag log p, and one linear scan finds the
-run of tokens with the highest sum. The zones are inside and outside of a declared article, and
-*unknown* for pages that declare none; those weights are learned with the declarations ignored.
-A declaration counts only if, under those weights, no run of tokens outside it outscores it.
+Labelled pages tell, for each kind of token, the probability p that it lies within the main text. A word
+then scores p and a tag log p, and one linear scan finds the run of tokens with the highest sum. Every page
+is scored with the same weights. An element that its learned cues show to be furniture, such as an advert
+in mid-article, counts as a single tag.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.html_tokens import (
-    FURNITURE,
-    INLINE_TAGS,
-    LAYOUT_TAGS,
-    LINK_TEXT,
-    OTHER_TAG,
-    PROSE_TAGS,
-    TEXT,
-    Token,
-    tokenize,
-)
-from barloom.llm.kernels import Batches, map_batches, map_slices, slices
-
-Weights = dict[tuple[str, str], float]
+from barloom.llm.html_tokens import INLINE_TAGS, LAYOUT_TAGS, LINK_TEXT, OTHER_TAG, PROSE_TAGS, TEXT, Page, Token, parse
+from barloom.llm.kernels import Batches, map_batches, map_slices, share, slices
+from barloom.llm.page_cues import MAX_CUE_WEIGHT, Outline, first_weight
 
+_FURNITURE = "#furniture"
 _WORD_KINDS = (TEXT, LINK_TEXT)
-# What to expect of a kind of token before any labelled page, and how many tokens that guess is worth.
+# What to expect of a kind of token before any labelled page.
 _EXPECTED = {
     **dict.fromkeys(INLINE_TAGS | PROSE_TAGS, 0.9),
     **dict.fromkeys(LAYOUT_TAGS, 0.2),
-    **{TEXT: 0.9, LINK_TEXT: 0.2, "a": 0.5, OTHER_TAG: 0.5, FURNITURE: 0.1},
+    **{TEXT: 0.9, LINK_TEXT: 0.2, "a": 0.5, "article": 0.05, OTHER_TAG: 0.9, _FURNITURE: 0.8},
 }
-_EXPECTED_IN_ZONE = {"inside": 0.99, "outside": 0.01, "unknown": None}
-_GUESS_TOKENS = 10
+# How many observations a first guess is worth.
+_GUESS_WORTH = 10
 _LEAST_TAG_PROBABILITY = 0.05
+# However short, a headline counts as so many words.
+_HEADLINE_WORDS = 10
+_DRAWS = 1 << 40
 
 
-def fit_token_weights(pages: DataFrame, label: str | None = None) -> Weights:
-    """Learn the score of every (zone, kind of token) from all labelled ``pages`` (html).
+class Weights(NamedTuple):
+    kinds: dict[str, float]
+    """The score of a word or tag of each kind."""
+    cues: dict[str, float]
+    """The weight of each cue that the labelled pages have."""
+
+
+def fit_token_weights(pages: DataFrame, label: str | None = None, max_pages: int = 20_000) -> Weights:
+    """Learn the weights from the labelled ones among about ``max_pages`` of ``pages`` (html), drawn by a hash.
 
     A page is labelled by the column ``label``, its main text with a line per block, or where
-    there is none, by declaring its article in its own markup. Other pages are skipped. There is a
-    fixed number of weights, and without labelled pages they are sensible defaults.
+    there is none, by declaring its article in its own markup. Other pages are skipped. Without
+    labelled pages the weights are sensible defaults.
     """
 
-    def count_tokens(batches: Batches):
+    def count(batches: Batches):
         seen, within = Counter(), Counter()
         for rows in slices(batches, "html"):
             for html, main_text in zip(rows["html"].to_pylist(), rows["main_text"].to_pylist()):
-                tokens = tokenize(html or "")
-                zones, amounts = _zones(tokens), _amounts(tokens)
-                region = _labelled_region(tokens, zones, main_text)
-                for index, token in enumerate(tokens if region is not None else ()):
-                    for zone in {zones[index], "unknown"}:
-                        seen[zone, token.kind] += amounts[index]
-                        within[zone, token.kind] += amounts[index] * (index in region)
+                for key, amount, is_main in _observations(parse(html or ""), main_text):
+                    seen[key] += amount
+                    within[key] += amount * is_main
         yield list(zip(*((*key, count, within[key]) for key, count in seen.items())))
 
     labelled = pages.select("html", (F.col(label) if label else F.lit(None)).cast("string").alias("main_text"))
-    counted = map_batches(labelled, count_tokens, "zone string, kind string, seen long, within long")
-    counts = {(zone, kind): sums for zone, kind, *sums in counted.groupBy("zone", "kind").sum().collect()}
-    weights = {}
-    for zone, expected_in_zone in _EXPECTED_IN_ZONE.items():
-        for kind, expected in _EXPECTED.items():
-            seen, within = counts.get((zone, kind), (0, 0))
-            chance = (within + _GUESS_TOKENS * (expected_in_zone or expected)) / (seen + _GUESS_TOKENS)
-            weights[zone, kind] = chance if kind in _WORD_KINDS else math.log(max(chance, _LEAST_TAG_PROBABILITY))
-    return weights
+    drawn = labelled.where(F.pmod(F.xxhash64("html"), F.lit(_DRAWS)) < _DRAWS * max_pages / max(pages.count(), 1))
+    counted = map_batches(drawn, count, "is_cue boolean, name string, seen long, within long")
+    counts = {(is_cue, name): sums for is_cue, name, *sums in counted.groupBy("is_cue", "name").sum().collect()}
+
+    def chance(is_cue: bool, name: str, guess: float) -> float:
+        seen, within = counts.get((is_cue, name), (0, 0))
+        return (within + _GUESS_WORTH * guess) / (seen + _GUESS_WORTH)
+
+    kinds = {kind: chance(False, kind, guess) for kind, guess in _EXPECTED.items()}
+    cues = {name: chance(True, name, 1 / (1 + math.exp(-first_weight(name)))) for is_cue, name in counts if is_cue}
+    return Weights(
+        {kind: p if kind in _WORD_KINDS else math.log(max(p, _LEAST_TAG_PROBABILITY)) for kind, p in kinds.items()},
+        {cue: min(math.log(p / (1 - p)), MAX_CUE_WEIGHT) for cue, p in cues.items()},
+    )
 
 
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
@@ -84,21 +85,20 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     region. Null html and pages without main text give the empty text, and of two regions that tie
     the first wins. Repeated rows and null ids stay, other columns are ignored, and nothing is shuffled.
     """
+    shared = share(pages.sparkSession, weights)
 
     def kernel(rows: pa.RecordBatch):
-        return rows["page_id"], rows["url"], [page_text(html or "", weights) for html in rows["html"].to_pylist()]
+        return rows["page_id"], rows["url"], [page_text(html or "", shared.value) for html in rows["html"].to_pylist()]
 
     return map_slices(pages.select("page_id", "url", "html"), "html", kernel, "page_id long, url string, text string")
 
 
 def page_text(html: str, weights: Weights) -> str:
-    tokens = tokenize(html)
-    zones, amounts = _zones(tokens), _amounts(tokens)
-    free = [weights["unknown", token.kind] * amount for token, amount in zip(tokens, amounts)]
-    zoned = [weights[zone, token.kind] * amount for token, zone, amount in zip(tokens, zones, amounts)]
-    is_confirmed = _best_sum(zoned, zones, "inside") >= _best_sum(free, zones, "outside")
-    region = best_run(zoned if is_confirmed else free)
-    return "\n".join(text for text, _ in _blocks(tokens[region.start : region.stop]))
+    """The blocks that the best run of the page's tokens touches."""
+    page = parse(html)
+    tokens = _scored_tokens(page, Outline(page.elements, weights.cues).is_furniture)
+    region = best_run(weights.kinds[token.kind] * token.amount for token in tokens)
+    return "\n".join(text for text, block in _blocks(tokens) if block.start < region.stop and region.start < block.stop)
 
 
 def best_run(scores: Iterable[float]) -> range:
@@ -113,36 +113,60 @@ def best_run(scores: Iterable[float]) -> range:
     return best
 
 
-def _best_sum(scores: Sequence[float], zones: Sequence[str], within: str) -> float:
-    run = best_run(score if zone == within else -math.inf for score, zone in zip(scores, zones))
-    return sum(scores[run.start : run.stop])
-
+def _scored_tokens(page: Page, is_furniture: Sequence[bool]) -> list[Token]:
+    """The page's tokens, with one tag in place of each outermost piece of furniture."""
+    tokens, replaced = [], set()
+    for token in page.tokens:
+        element = page.elements[token.element]
+        if not is_furniture[token.element]:
+            is_headline = element.name == "h1" and token.kind == TEXT and token.amount
+            tokens.append(token._replace(amount=max(token.amount, _HEADLINE_WORDS)) if is_headline else token)
+        elif not is_furniture[element.parent] and token.element not in replaced:
+            replaced.add(token.element)
+            tokens.append(token._replace(kind=_FURNITURE))
+    return tokens
 
-def _amounts(tokens: Sequence[Token]) -> list[int]:
-    """The words of each run of text, and 1 for each tag. Scripts without spaces get a word per ten characters."""
-    return [
-        max(len(token.text.split()), len(token.text.strip()) // 10) if token.kind in _WORD_KINDS else 1
-        for token in tokens
-    ]
 
-
-def _zones(tokens: Sequence[Token]) -> list[str]:
-    declared = max((token.depth for token in tokens if token.text and not token.text.isspace()), default=0)
-    return [("inside" if token.depth == declared else "outside") if declared else "unknown" for token in tokens]
-
-
-def _blocks(tokens: Sequence[Token]) -> Iterable[tuple[str, list[int]]]:
+def _blocks(tokens: Sequence[Token]) -> Iterator[tuple[str, range]]:
     """The text of each block that has any, with the indices of its tokens."""
     for _, run in groupby(range(len(tokens)), lambda index: tokens[index].text is None):
         indices = list(run)
         if words := "".join(tokens[index].text or "" for index in indices).split():
-            yield " ".join(words), indices
-
-
-def _labelled_region(tokens: Sequence[Token], zones: Sequence[str], main_text: str | None) -> range | None:
-    if main_text is None:
-        inside = [index for index, token in enumerate(tokens) if zones[index] == "inside" and token.kind != FURNITURE]
-        return range(inside[0], inside[-1] + 1) if inside else None
-    lines, blocks = set(main_text.split("\n")), list(_blocks(tokens))
-    run = best_run(len(text) if text in lines else -len(text) for text, _ in blocks)
-    return range(blocks[run[0]][1][0] - 1, blocks[run[-1]][1][-1] + 2) if run else run
+            yield " ".join(words), range(indices[0], indices[-1] + 1)
+
+
+def _labelled_tokens(tokens: Sequence[Token], main_text: str) -> Iterator[Token]:
+    """The tokens of the main text's lines, where the page has them closest together. Each line is found once."""
+    lines, blocks = Counter(main_text.split("\n")), list(_blocks(tokens))
+    run = best_run(len(text) if text in lines else -1 for text, _ in blocks)
+    for text, block in blocks[run.start : run.stop]:
+        if lines[text]:
+            lines[text] -= 1
+            yield from tokens[block.start : block.stop]
+
+
+def _observations(page: Page, main_text: str | None) -> Iterator[tuple[tuple[bool, str], int, bool]]:
+    """What one page says about kinds of tokens and about cues: how often they occur, and whether in its main text."""
+    outline = Outline(page.elements, {})
+    if main_text is not None:
+        main = _labelled_tokens(page.tokens, main_text)
+    elif outline.article is not None:
+        inside = outline.within(outline.article)
+        main = [token for token in page.tokens if inside[token.element] and not outline.is_furniture[token.element]]
+    else:
+        return
+    main = {token for token in main if token.text and token.amount}
+    holds_main = {token.element for token in main}
+    for number in reversed(range(len(page.elements))):
+        if number in holds_main:
+            holds_main.add(page.elements[number].parent)
+
+    # A cue counts once per page, so a name that wraps the article and the furniture alike is not held against it.
+    beside = (number for number, element in enumerate(page.elements) if element.words and element.parent in holds_main)
+    of_main = set().union(*map(outline.cues, holds_main))
+    yield from (((True, cue), 1, cue in of_main) for cue in of_main.union(*map(outline.cues, beside)))
+
+    tokens = _scored_tokens(page, [own and number not in holds_main for number, own in enumerate(outline.is_furniture)])
+    region = [index for index, token in enumerate(tokens) if token in main]
+    for index, token in enumerate(tokens):
+        yield (False, token.kind), token.amount, bool(region) and region[0] - 1 <= index <= region[-1] + 1

@@ -1,6 +1,7 @@
 """Main-text extraction. The pages in these tests are made up."""
 
 import html
+import math
 import random
 import re
 
@@ -16,6 +17,30 @@ from tests.support import assert_same
 MENU = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "News", "Sport", "About us"))
 SCRAPS = ["<", "</", ">", "p", "li", "article", "nav", "script", "='", '"', " ", "&#", "9", "!--"]
 STORY = "The river rose through the night and by morning the lower town stood in a metre of water."
+LEAD, LEAD_TEXT = f"<h1>Flood</h1><p>{STORY}</p>", f"Flood\n{STORY}"
+LAYOUTS = {
+    "section on a social subject": (
+        f'<article>{LEAD}<section id="social-impact"><p>{STORY}</p></section></article>',
+        f"{LEAD_TEXT}\n{STORY}",
+    ),
+    "headings with ids": (
+        f'<article>{LEAD}<h2 id="market-share">Share</h2><p>{STORY}<h2 id="related-work">Work</h2><p>{STORY}'
+        '<div class="share-buttons">Share this story</div></article>',
+        f"{LEAD_TEXT}\nShare\n{STORY}\nWork\n{STORY}",
+    ),
+    "comments open": (f'<article class="post comments-open"><h2>Flood</h2><p>{STORY}</p></article>', LEAD_TEXT),
+    "sidebar wrapper": (
+        f'<div class="content-sidebar-wrap"><h2>Flood</h2><p>{STORY}</p><div class="sidebar">{STORY}</div></div>',
+        LEAD_TEXT,
+    ),
+    "table": (
+        f"<div>{LEAD}<table>{'<tr><td>May</td><td>7</td></tr>' * 8}</table><p>That is all.</p></div>",
+        LEAD_TEXT + "\nMay\n7" * 8 + "\nThat is all.",
+    ),
+    "comment as a second article": (f"<article>{LEAD}</article><article><p>I say: {STORY}</article>", LEAD_TEXT),
+    "comment in the article": (f"<article>{LEAD}<article><p>I say: {STORY}</article></article>", LEAD_TEXT),
+    "comment service": (f'<div>{LEAD}</div><div id="disqus_thread"><p>I say: {STORY}</p></div>', LEAD_TEXT),
+}
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +48,41 @@ def defaults(spark):
     return fit_token_weights(table(spark, [], PAGES))
 
 
+@pytest.fixture(scope="module")
+def from_sample(spark, corpus):
+    return fit_token_weights(spark.read.parquet(f"{corpus.path}/pages.parquet"))
+
+
+@pytest.fixture(scope="module")
+def from_layouts(spark):
+    return fit_token_weights(table(spark, list(LAYOUTS.values()) * 20, "html string, wanted string"), "wanted")
+
+
+@pytest.mark.parametrize("weights", ["defaults", "from_sample", "from_layouts"])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_whole_article_and_nothing_else_in_many_layouts(request, layout, weights):
+    page, expected = LAYOUTS[layout]
+    assert page_text(f"<nav>{MENU}</nav>{page}<footer>{STORY}</footer>", request.getfixturevalue(weights)) == expected
+
+
+def test_labelled_pages_teach_and_unteach_names(spark, defaults):
+    page = f"<p>{STORY}<div class='row werbung'>Buy {STORY}</div><div class='row menu'>Soup</div><p>{STORY}"
+    wanted = f"{STORY}\nSoup\n{STORY}"
+    weights = fit_token_weights(table(spark, [(page, wanted)] * 200, "html string, wanted string"), "wanted")
+    assert page_text(page, defaults) == f"{STORY}\nBuy {STORY}\n{STORY}"
+    assert page_text(page, weights) == wanted
+
+
+def test_the_weights_of_a_worked_page(spark):
+    page = "<div class=teaser>one two</div><div class=story><p>three four five</p></div>"
+    weights = fit_token_weights(table(spark, [(page, "three four five")] * 5, "html string, wanted string"), "wanted")
+    assert weights.kinds["#text"] == pytest.approx((15 + 9) / (25 + 10))
+    assert [weights.kinds[tag] for tag in ("p", "div")] == pytest.approx([math.log(19 / 20), math.log(2 / 30)])
+    guess = 10 / (1 + math.exp(-3))
+    assert weights.cues["teaser"] == pytest.approx(math.log(guess / (15 - guess)))
+    assert weights.cues["story"] == pytest.approx(math.log((5 + guess) / (10 - guess)))
+
+
 @given(st.lists(st.integers(-5, 5)))
 def test_the_best_run_has_the_highest_sum(scores):
     sums = [sum(scores[start:end]) for end in range(len(scores) + 1) for start in range(end + 1)]
@@ -104,7 +164,7 @@ def test_labelled_pages_teach_where_a_site_keeps_its_text(spark, defaults):
         return f"<p>Welcome here</p><table>{rows}</table><p>Come again</p>", "\n".join(cells)
 
     weights = fit_token_weights(table(spark, [page() for _ in range(50)], "html string, wanted string"), "wanted")
-    assert all((weight > 0) == kind.endswith("text") for (_, kind), weight in weights.items())
+    assert all((weight > 0) == kind.endswith("text") for kind, weight in weights.kinds.items())
     unseen, wanted = page()
     assert page_text(unseen, weights) == wanted != page_text(unseen, defaults)
 
