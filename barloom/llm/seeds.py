@@ -7,7 +7,7 @@ A task reads a chunk of texts and asks for the holder of each distinct seed once
 chunk's *home*, where its other places of the same seeds, the *echoes*, are waiting. There the matches
 become three kinds of hints:
 
-* A *lead*: several seeds in line with each other have one holder, which may be a source.
+* A *lead*: two matches in line with each other, or one long one, have a holder that may be a source.
 * A *solid* range: nearly all its seeds occur earlier, though perhaps each somewhere else.
 * A *junction*: two pieces from different places lie within a passage's length. Texts that join the same
   pieces at about the same distance get the same ``key``.
@@ -32,14 +32,14 @@ from barloom.session import shuffle_partitions
 LEAD, SOLID, JUNCTION = range(3)
 # A long lead is compared in segments of so many words, which bounds the work on repetitive text.
 SEGMENT_WORDS = 1024
+# A *place* is a text's number within a task, followed by so many bits for the word's position.
+POSITION_BITS = 32
 
 _HINT_FIELDS = "kind int, doc_id long, start int, end int, source_id long, source_start int, source_end int, key long"
 _TASK_SEEDS = 1 << 20
 _TYPICAL_WORD_BYTES = 6
 # Within a node, seeds are told apart by so many bits. A rare mix-up only costs a comparison.
 _KEY_BITS = 31
-# A *place* is a document's number at its home, followed by so many bits for the word's position.
-_POSITION_BITS = 32
 _NO_MATCHES = np.zeros((5, 0), np.int64)
 
 
@@ -51,18 +51,21 @@ class Repeats:
     min_identity: float = 0.8
     seed_words: int = 4
     """Every passage has seeds if this is at most ``min_identity / (1 - min_identity)``."""
-    lead_seeds: int = 3
-    """So many seeds from one holder make a lead. With the defaults a passage shares seven or more with its source."""
 
     def __post_init__(self):
-        if not 0 < self.lead_seeds <= self.min_words - self.seed_words + 1 or not 0 < self.min_identity <= 1:
-            raise ValueError("A passage of min_words must hold the seeds of a lead, and min_identity lie in (0, 1]")
+        if not 0 < self.seed_words <= self.min_words or not 0 < self.min_identity <= 1:
+            raise ValueError("A passage of min_words must hold a seed, and min_identity must lie in (0, 1]")
 
     @property
     def max_edits(self) -> int:
         """The edits that the shortest passage may have."""
         return math.floor(round((1 - self.min_identity) * self.min_words, 6))
 
+    @property
+    def least_seeds(self) -> int:
+        """The fewest seeds that a passage shares with its source, as an edit breaks at most ``seed_words``."""
+        return max(self.min_words - self.seed_words + 1 - self.seed_words * self.max_edits, 1)
+
 
 class _Pieces(NamedTuple):
     """Runs of words that repeat those of one holder, ``shifts`` words further into their own text."""
@@ -89,6 +92,13 @@ def seed_hints(texts: DataFrame, repeats: Repeats) -> DataFrame:
     return exchange.deliver(answered, partial(_hints, repeats), _HINT_FIELDS)
 
 
+def once_per_segment(starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Merge the ranges of places in one segment that have the same key, as periodic text has many."""
+    ranged = pd.DataFrame(dict(start=starts, end=ends, key=keys, segment=starts // SEGMENT_WORDS))
+    merged = ranged.groupby(["key", "segment"], as_index=False, sort=False).agg({"start": "min", "end": "max"})
+    return merged[["start", "end", "key"]].to_numpy().T
+
+
 def _chunks(repeats: Repeats, batches: Batches) -> Iterator[np.ndarray]:
     """The seeds of whole texts with their doc_id and position, about a million at a time."""
     parts = []
@@ -141,19 +151,21 @@ def _hints(repeats: Repeats, _: int, inbox: Inbox):
     doc_ids, places, holders, held_at = _matches(inbox.pop("answers", _NO_MATCHES), inbox.pop("echoes", _NO_MATCHES))
 
     def hints(kind: int, starts, ends, source_ids=0, source_starts=0, source_ends=0, keys=0):
-        docs, positions = np.divmod(starts, 1 << _POSITION_BITS)
+        docs, positions = np.divmod(starts, 1 << POSITION_BITS)
         own = kind, doc_ids[docs], positions, positions + ends - starts
         return np.array(np.broadcast_arrays(*own, source_ids, source_starts, source_ends, keys))
 
-    shifts = places % (1 << _POSITION_BITS) - held_at
+    shifts = places % (1 << POSITION_BITS) - held_at
     runs = run_offsets(places - np.arange(len(places)), places // SEGMENT_WORDS, holders, shifts)
     pieces = _Pieces(places, places, holders, shifts).take(runs[:-1])
     pieces = pieces._replace(ends=places[runs[1:] - 1] + repeats.seed_words)
-    pieces = pieces.take(np.lexsort((pieces.shifts, pieces.holders, pieces.starts >> _POSITION_BITS)))
-    yield hints(LEAD, *_leads(repeats, pieces.take(pieces.holders < doc_ids[pieces.starts >> _POSITION_BITS])))
+    pieces = pieces.take(np.lexsort((pieces.shifts, pieces.holders, pieces.starts >> POSITION_BITS)))
+    pieces = pieces.take(pieces.holders < doc_ids[pieces.starts >> POSITION_BITS])
     yield hints(SOLID, *_solid_ranges(repeats, places))
-    starts, ends, keys = _junctions(repeats, _outermost(repeats, pieces))
-    yield hints(JUNCTION, starts, ends, keys=keys)
+    if len(pieces.starts):
+        yield hints(LEAD, *_leads(repeats, pieces))
+        starts, ends, keys = once_per_segment(*_junctions(repeats, _outermost(repeats, pieces)))
+        yield hints(JUNCTION, starts, ends, keys=keys)
 
 
 def _matches(answers: np.ndarray, echoes: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -161,7 +173,7 @@ def _matches(answers: np.ndarray, echoes: np.ndarray) -> tuple[np.ndarray, ...]:
     doc_ids = np.sort(pd.unique(np.concatenate([answers[1], echoes[1], echoes[3]])))
 
     def place(docs: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        return np.searchsorted(doc_ids, docs) << _POSITION_BITS | positions
+        return np.searchsorted(doc_ids, docs) << POSITION_BITS | positions
 
     answered, kept = np.unique(place(*answers[1:3]), return_index=True)
     found = pd.Index(answered).get_indexer(place(*echoes[3:]))
@@ -172,16 +184,20 @@ def _matches(answers: np.ndarray, echoes: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _groups(pieces: _Pieces, apart: np.ndarray) -> np.ndarray:
     """The offsets of the runs of pieces of one text and holder, also broken where two neighbours are ``apart``."""
-    return run_offsets(pieces.starts >> _POSITION_BITS, pieces.holders, offsets_of(apart)[: len(pieces.starts)])
+    return run_offsets(pieces.starts >> POSITION_BITS, pieces.holders, offsets_of(apart)[: len(pieces.starts)])
 
 
 def _leads(repeats: Repeats, pieces: _Pieces) -> np.ndarray:
-    """Per segment of each band of nearby diagonals with enough seeds, its range, holder and range there."""
+    """Per segment of each band of nearby diagonals, its range, holder and range there.
+
+    A lone piece with fewer seeds than any passage is no lead. If it is part of a passage, all the rest of that
+    first occurs elsewhere, which is what solid ranges and junctions are for.
+    """
     bands = owners(_groups(pieces, np.diff(pieces.shifts) > 2 * repeats.max_edits))
     seeds = np.bincount(bands, pieces.ends - pieces.starts - repeats.seed_words + 1)
-    chosen = seeds[bands] >= repeats.lead_seeds
+    chosen = ((seeds >= repeats.least_seeds) | (np.bincount(bands) > 1))[bands]
     starts, ends, holders, shifts = pieces.take(chosen)
-    held_at = starts % (1 << _POSITION_BITS) - shifts
+    held_at = starts % (1 << POSITION_BITS) - shifts
     spans = pd.DataFrame(dict(start=starts, end=ends, holder=holders, held_at=held_at, held_to=held_at + ends - starts))
     extremes = {"start": "min", "end": "max", "holder": "min", "held_at": "min", "held_to": "max"}
     return spans.groupby([bands[chosen], starts // SEGMENT_WORDS]).agg(extremes).to_numpy().T
@@ -190,9 +206,9 @@ def _leads(repeats: Repeats, pieces: _Pieces) -> np.ndarray:
 def _solid_ranges(repeats: Repeats, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The runs of ``min_words`` with too few seeds of their own to give a copy a lead, merged where they overlap."""
     seeds = repeats.min_words - repeats.seed_words + 1
-    lasts = places[seeds - repeats.lead_seeds :]
+    lasts = places[seeds - repeats.least_seeds :]
     chosen = np.flatnonzero(lasts - places[: len(lasts)] < seeds)
-    starts = np.maximum(lasts[chosen] - seeds + 1, places[chosen] >> _POSITION_BITS << _POSITION_BITS)
+    starts = np.maximum(lasts[chosen] - seeds + 1, places[chosen] >> POSITION_BITS << POSITION_BITS)
     ends = places[chosen] + repeats.min_words
     merged = run_offsets(offsets_of(starts[1:] >= ends[:-1])[: len(starts)])
     return starts[merged[:-1]], ends[merged[1:] - 1]

@@ -1,7 +1,7 @@
 """Find passages that repeat across documents, exactly or with edits, and cut the later copies.
 
 1. All seeds, runs of a few words, are joined with their first holders. That gives *leads*: ranges of a
-   text and of an earlier one that share several seeds in line.
+   text and of an earlier one that share seeds in line.
 2. The words around a lead are compared in full. Their exact matches are chained with gap costs, the
    texts are aligned from match to match along each chain, and the spans that reach the identity are cut.
 3. The parts of a passage may each occur first somewhere else. So what is still uncut, but made of
@@ -13,7 +13,7 @@ million comparisons and not their square. No run of the minimum length is left w
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched, groupby, pairwise
+from itertools import batched, compress, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.chaining import Alignment, align, chains, maximal_matches
+from barloom.llm.chaining import Alignment, Match, align, chains, maximal_matches
 from barloom.llm.kernels import Batches, flat_bytes, map_batches, map_slices, offsets_of, owners, ranges, text_function
-from barloom.llm.seeds import JUNCTION, LEAD, SEGMENT_WORDS, SOLID, Repeats, seed_hints
+from barloom.llm.seeds import JUNCTION, LEAD, POSITION_BITS, SEGMENT_WORDS, SOLID, Repeats, once_per_segment, seed_hints
 from barloom.llm.staging import lookup_side, settle
 from barloom.llm.words import Words, run_hashes
 from barloom.session import shuffle_partitions
@@ -50,14 +50,15 @@ def repeated_passages(documents: DataFrame, repeats: Repeats = Repeats()) -> Dat
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     hints = settle(seed_hints(texts, repeats))
     leads, solid, junctions = (hints.where(f"kind = {kind}") for kind in (LEAD, SOLID, JUNCTION))
-    words = _word_hashes(texts, leads.select("source_id").union(leads.union(solid).select("doc_id")))
+    named = f"explode(array(doc_id, IF(kind = {LEAD}, source_id, doc_id)))"
+    words = _word_hashes(texts, hints.where(f"kind != {JUNCTION}").selectExpr(named))
     found = _compare(leads, words, None, repeats)
 
     cuts = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
     leads = _further_leads(solid, junctions, words, cuts, repeats)
     if leads.isEmpty():
         return found
-    words = _word_hashes(texts, leads.select("source_id").union(leads.select("doc_id")))
+    words = _word_hashes(texts, leads.selectExpr("explode(array(doc_id, source_id))"))
     return found.union(_compare(leads, words, cuts, repeats))
 
 
@@ -113,12 +114,9 @@ def _further_leads(
     runs = uncut(solid).join(words, "doc_id").selectExpr("doc_id", "start", "cuts", _excerpt("start", "end"))
     runs = map_slices(runs, "words", partial(_uncut_runs, repeats), "doc_id long, start int, end int, key long")
     keyed = settle(runs.union(uncut(junctions).drop("cuts")))
-    firsts = keyed.groupBy("key").agg(
-        F.min("doc_id").alias("source_id"),
-        *(F.min_by(name, "doc_id").alias(f"source_{name}") for name in ("start", "end")),
-        F.max("doc_id").alias("last_id"),
-    )
-    leads = keyed.join(settle(firsts.where("last_id > source_id")), "key").where("source_id < doc_id")
+    firsts = keyed.groupBy("key").agg(F.min(F.struct(_RANGE)).alias("first"), F.max("doc_id").alias("last_id"))
+    firsts = firsts.where("last_id > first.doc_id").select("key", "first.*").toDF("key", *_SOURCE_RANGE)
+    leads = keyed.join(settle(firsts), "key").where("source_id < doc_id")
     nearby = (F.expr(f"{name} DIV {SEGMENT_WORDS}") for name in ("start", "source_start"))
     starts, ends = ([name, f"source_{name}"] for name in ("start", "end"))
     bounds = *(F.min(name).alias(name) for name in starts), *(F.max(name).alias(name) for name in ends)
@@ -137,8 +135,11 @@ def _uncut_runs(repeats: Repeats, rows: pa.RecordBatch):
     starts = ranges(offsets[:-1], counts)
     chosen = before[starts + repeats.min_words] > before[starts]
     starts, row = starts[chosen], owners(offsets_of(counts))[chosen]
-    positions, keys = starts - offsets[row] + firsts[row], run_hashes(words, starts, repeats.min_words)
-    return rows["doc_id"].take(row), positions, positions + repeats.min_words, keys.view(np.int64)
+    keys = run_hashes(words, starts, repeats.min_words).view(np.int64)
+    shifts = (firsts - offsets[:-1])[row] + (row << POSITION_BITS)
+    starts, ends, keys = once_per_segment(starts + shifts, starts + shifts + repeats.min_words, keys)
+    row, positions = np.divmod(starts, 1 << POSITION_BITS)
+    return rows["doc_id"].take(row), positions, positions + ends - starts, keys.copy()
 
 
 def _compare(leads: DataFrame, words: DataFrame, cuts: DataFrame | None, repeats: Repeats) -> DataFrame:
@@ -179,18 +180,40 @@ def _passages(repeats: Repeats, rows: Iterable[tuple]):
 
 
 def _cut_from(repeats: Repeats, words: np.ndarray, source: np.ndarray, uncut: np.ndarray) -> Iterator[Alignment]:
-    """Align along every chain that has enough seeds and an uncut word, and strike the passages out of ``uncut``."""
+    """Align along every chain that has an uncut word, and strike the passages out of ``uncut``."""
     matches = maximal_matches(words, source, repeats.seed_words) if uncut.any() else []
+    if sum(match.length - repeats.seed_words + 1 for match in matches) < repeats.least_seeds:
+        return
+    cover, matches = _without_redundant(repeats, matches, uncut)
     words, source = words.tolist(), source.tolist()
-    for chain in chains(matches):
-        seeds = sum(match.length - repeats.seed_words + 1 for match in chain)
-        if seeds >= repeats.lead_seeds and any(uncut[match.start : match.end].any() for match in chain):
+    for chain in sorted(chains(matches), key=cover.isdisjoint):
+        if any(uncut[match.start : match.end].any() for match in chain):
             for passage in align(words, source, chain, repeats.min_identity, repeats.min_words):
                 if uncut[passage.start : passage.end].any():
                     uncut[passage.start : passage.end] = False
                     yield passage
 
 
+def _without_redundant(repeats: Repeats, matches: list[Match], uncut: np.ndarray) -> tuple[set[Match], list[Match]]:
+    """A few matches that cut all that long ones can, and with them the matches within reach of what they leave.
+
+    Periodic text matches its source at every offset, and each of those would cut one more word.
+    """
+    if len(matches) == 1:
+        return set(), matches
+    (starts, _, lengths), left, cover = np.array(matches).T, uncut.copy(), []
+    while True:
+        before = offsets_of(left)
+        gains = (before[starts + lengths] - before[starts]) * (lengths >= repeats.min_words)
+        if not gains.any():
+            break
+        cover.append(matches[gains.argmax()])
+        left[cover[-1].start : cover[-1].end] = False
+    reach = int(repeats.min_words / repeats.min_identity)
+    near = before[np.minimum(starts + lengths + reach, len(left))] > before[np.maximum(starts - reach, 0)]
+    return set(cover), list({*cover, *compress(matches, near)})
+
+
 def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
     words, results = Words.of(texts), []
     for index, (text, found) in enumerate(zip(texts.cast(pa.large_binary()).to_pylist(), passages.to_pylist())):
