@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 
 from barloom.catalog import all_jobs
+from barloom.operators.seats import read_experts
 from barloom.rules import DEFAULT_RULES, TradingRules
 from barloom.session import session_builder
 from barloom.sinks.output import Output
@@ -21,6 +22,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = session_builder(f"barloom {options.job.__name__}").getOrCreate()
     settings = _settings(options)
+    if getattr(options, "experts_file", None):
+        seats = inspect.signature(options.job).parameters["seats"].default
+        settings["seats"] = seats.plus(*read_experts(spark, options.experts_file))
     rows = options.job(spark, options.tables_dir, **settings)
     if "output_dir" not in settings:
         rows = Output(spark, options.output_dir).save("result", rows)
@@ -48,6 +52,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument("--model", dest="model_dir", help="the output folder of the job that fitted the model")
     if "training_set_dir" in parameters:
         command.add_argument("--training-set", dest="training_set_dir", help="the output folder that holds it")
+    if "seats" in parameters:
+        command.add_argument("--experts", dest="experts_file", help="a JSON file of further experts to seat")
     if "pace" in parameters:
         command.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
         command.add_argument("--poll-seconds", type=int, help="keep running; default: stop when caught up")

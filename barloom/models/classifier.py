@@ -1,4 +1,4 @@
-"""Spark ML classifiers over an ``inputs`` array and a ``label`` column."""
+"""Spark ML classifiers over an ``inputs`` array, a ``label`` and optionally a ``weight``."""
 
 import json
 from dataclasses import dataclass
@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 
+from barloom.functions.literals import number
 from barloom.functions.statistics import argmax
 from barloom.operators.relational import project
 from barloom.session import materialize
@@ -25,6 +26,9 @@ _RIDGE = 1e-2
 _UNLIMITED = 2**31 - 1
 _LOGISTIC_TOLERANCE = 1e-3
 _HIDDEN_UNITS = 8
+# The least share of the total weight in a tree's leaf.
+_LEAF_SHARE = 0.002
+_BLANK_WEIGHT = 1e-6
 _SEED = 7
 
 
@@ -75,11 +79,34 @@ def fit_logistic(training: DataFrame, width: int, classes: int) -> tuple[Pipelin
         regParam=_RIDGE,
         maxIter=_UNLIMITED,
         tol=_LOGISTIC_TOLERANCE,
+        weightCol="weight" if "weight" in training.columns else "",
     )
     model = estimator.fit(_vectors(_with_every_class(training, width, classes)))
     return PipelineModel([model]), model.summary.totalIterations
 
 
+def fit_forest(training: DataFrame, width: int, classes: int, trees: int, depth: int) -> PipelineModel:
+    """A random forest on weighted samples. Every tree sees all of them, and each split a random third of the inputs."""
+    estimator = RandomForestClassifier(
+        featuresCol="vector",
+        weightCol="weight",
+        numTrees=trees,
+        maxDepth=depth,
+        bootstrap=False,
+        featureSubsetStrategy="onethird",
+        minWeightFractionPerNode=_LEAF_SHARE,
+        seed=_SEED,
+    )
+    return PipelineModel([estimator.fit(_vectors(_with_every_class(training, width, classes)))])
+
+
+def balanced(samples: DataFrame, classes: int) -> DataFrame:
+    """Add the ``weight`` under which every label that occurs weighs the same in total."""
+    counts = samples.selectExpr(*(f"count_if(label = {label})" for label in range(classes))).first()
+    weights = (number(sum(counts) / classes / max(count, 1)) for count in counts)
+    return project(samples, "*", weight=f"array({', '.join(weights)})[label]")
+
+
 def fit_network(
     training: DataFrame, held_out: DataFrame, width: int, classes: int, max_epochs: int, patience: int, steps: int
 ) -> tuple[PipelineModel, list[float]]:
@@ -108,9 +135,11 @@ def fit_network(
 def _with_every_class(training: DataFrame, width: int, classes: int) -> DataFrame:
     """Add one blank sample per class, so that a class missing from a short history keeps a small probability."""
     labels = training.sparkSession.range(classes, numPartitions=1)
-    blanks = project(labels, inputs=f"array_repeat(0F, {width})", label="id")
-    return training.select("inputs", "label").unionByName(blanks)
+    blanks = project(labels, inputs=f"array_repeat(0F, {width})", label="id", weight=number(_BLANK_WEIGHT))
+    columns = [name for name in blanks.columns if name in training.columns]
+    return training.select(columns).union(blanks.select(columns))
 
 
 def _vectors(samples: DataFrame) -> DataFrame:
-    return samples.select(array_to_vector("inputs").alias("vector"), samples["label"].cast("double"))
+    weight = {"weight"}.intersection(samples.columns)
+    return samples.select(array_to_vector("inputs").alias("vector"), samples["label"].cast("double"), *weight)

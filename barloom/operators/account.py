@@ -19,7 +19,16 @@ from barloom.operators.bars import BAR_KEY, HISTORY
 from barloom.operators.groups import FOLD_STATE, fold_lanes
 from barloom.operators.relational import derive, project, summarize
 from barloom.operators.series import Series, total
-from barloom.rules import DAY_END, FLASH_CRASH, LOST_CONVICTION, TARGET, TRAILING, TREND_INVERSION, TradingRules
+from barloom.rules import (
+    BASKET_TARGET,
+    DAY_END,
+    FLASH_CRASH,
+    LOST_CONVICTION,
+    TARGET,
+    TRAILING,
+    TREND_INVERSION,
+    TradingRules,
+)
 
 # What a close says about its cluster, from the columns of a ledger row.
 CLOSE_COLUMNS = {
@@ -31,15 +40,15 @@ CLOSE_COLUMNS = {
     "regimen": f"IF(razon = {text(LOST_CONVICTION)}, regime_id, 0)",
 }
 IS_CLOSE = "razon IS NOT NULL"
-# A row's status is taken before the conviction rule, so it does not yet show such a close.
-PNL_AFTER_STATUS = f"IF(razon = {text(LOST_CONVICTION)}, final_pnl, 0D)"
+# A row's status is taken before the basket and conviction rules, so it does not yet show such a close.
+PNL_AFTER_STATUS = f"IF(razon IN ({text(BASKET_TARGET)}, {text(LOST_CONVICTION)}), final_pnl, 0D)"
 
 # The columns in which a stream's first row of a key brings in the state that earlier batches left.
 NO_SAVED_STATE = {"realized_earlier": "double(NULL)", FOLD_STATE: "string(NULL)"}
 
 # Why a cluster closes. Kernels use the place in this list, from 1, and 0 for no close.
-EXITS = (DAY_END, FLASH_CRASH, TREND_INVERSION, TARGET, TRAILING, LOST_CONVICTION)
-_DAY_END, _, _TREND_INVERSION, _TARGET, _TRAILING, _LOST_CONVICTION = range(1, len(EXITS) + 1)
+EXITS = (DAY_END, FLASH_CRASH, TREND_INVERSION, TARGET, TRAILING, LOST_CONVICTION, BASKET_TARGET)
+_DAY_END, _, _TREND_INVERSION, _TARGET, _TRAILING, _LOST_CONVICTION, _BASKET_TARGET = range(1, len(EXITS) + 1)
 
 _CLOSE = {"opened_at": "bigint", "first_direction": "int", "orders": "int", "final_pnl": "double"}
 CLOSE_FIELDS = ", ".join(f"{name} {kind}" for name, kind in _CLOSE.items())
@@ -63,20 +72,22 @@ class Accounts:
         consensus: np.ndarray,
         direction: np.ndarray,
         cooldown: np.ndarray,
+        basket_hit: np.ndarray,
     ) -> tuple:
-        """One bar of every day: apply the price rules, take the status, apply the conviction rule, place the order."""
+        """One bar of every day: the price rules, the status, the basket and conviction rules, and the order."""
         is_open = self.orders > 0
         pnl = (self.net_units * (price - self.first_price) - self.net_cost).round(PNL_DECIMALS) * is_open + 0.0
         peak = np.maximum(self.peak, pnl)
         # Each rule overrides those above it.
         reason = (self.first_direction * consensus < rules.conviction_floor) * _LOST_CONVICTION
+        reason[basket_hit] = _BASKET_TARGET
         reason[(peak > rules.trailing_from) & (pnl < rules.trailing_share * peak)] = _TRAILING
         reason[pnl >= rules.profit_target] = _TARGET
         reason[self.first_direction * trend < 0] = _TREND_INVERSION
         reason = np.where(forced_exit, forced_exit, reason) * is_open
 
         stays = reason == 0
-        shown = stays | (reason == _LOST_CONVICTION)
+        shown = stays | (reason >= _LOST_CONVICTION)
         daily_pnl = (self.daily_pnl + pnl * (reason > _DAY_END)).round(PNL_DECIMALS)
         status = self.orders * shown, pnl * shown + 0.0, np.where(shown, self.daily_pnl, daily_pnl)
         close = reason, self.opened_at, self.first_direction, self.orders, pnl
@@ -85,7 +96,7 @@ class Accounts:
 
         has_room = (self.orders < rules.max_orders) & (daily_pnl > rules.daily_loss_limit)
         self._place(at, price, direction * (has_room & (at >= self.blocked_until)))
-        return *status, *close
+        return *status, *close, self.net_units
 
     def _place(self, at: np.ndarray, price: np.ndarray, direction: np.ndarray) -> None:
         is_open = self.orders > 0
@@ -123,11 +134,13 @@ def trade_bars(
     forced_exit: str = "0",
     trend: str = "0D",
     cooldown_micros: str = "0",
+    basket_hit: str = "false",
 ) -> DataFrame:
     """The ledger of ``trading_days``: each row with its account's status and the close it caused, if any.
 
-    There is one account per ``keys``. The other keyword arguments are SQL; ``forced_exit`` is an
-    ``exit_code`` or 0, and a null ``trend`` switches its rule off.
+    ``net_orders`` is the buys less the sells that the row leaves open. There is one account per ``keys``.
+    The other keyword arguments are SQL; ``forced_exit`` is an ``exit_code`` or 0, and a null ``trend``
+    switches its rule off.
     """
     inputs = (
         "unix_micros(bar_ts)",
@@ -137,8 +150,9 @@ def trade_bars(
         "consenso",
         f"IF({may_open} AND NOT ends_day, {fired_direction(rules)}, 0)",
         cooldown_micros,
+        basket_hit,
     )
-    adds = f"open_orders int, floating_pnl double, daily_pnl double, razon int, {CLOSE_FIELDS}"
+    adds = f"open_orders int, floating_pnl double, daily_pnl double, razon int, {CLOSE_FIELDS}, net_orders int"
     ledger = fold_lanes(days, (*keys, "day"), "bar_ts", Accounts, inputs, adds, settings=(rules,))
     close = {name: f"IF(razon > 0, {name}, NULL)" for name in _CLOSE}
     return derive(ledger, **close, razon=f"get(array({', '.join(map(text, EXITS))}), razon - 1)")

@@ -6,6 +6,8 @@ how much it moves the weighted sum, for each of the seven regimes. A bar then re
 running sum of the shifts for its own regime.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from barloom.functions.clock import utc_day
@@ -25,14 +27,14 @@ STANDING_SUMS = {"plugins": "joined", **{f"standing_{regime}": f"shift_{regime}"
 
 # Weights are rounded to multiples of 1 / this. Doubles add those exactly, so the running sums never drift.
 _WEIGHT_GRID = number(2**40)
+PLUG_IN_WEIGHT = f"rint(weight * {_WEIGHT_GRID}) / {_WEIGHT_GRID}"
 
 
 def vote_shifts(votes: DataFrame, weights: DataFrame) -> DataFrame:
     """From ``final_votes``, per symbol and bar_ts: how many plug-ins first voted, and the shift per regime."""
     cast = EXPERT_VOTES.scan(project(votes, "*", day=utc_day("bar_ts")), replaced=previous("voto"))
     changes = project(cast.where("NOT voto <=> replaced"), "*", change="voto - coalesce(replaced, 0)")
-    on_grid = f"rint(weight * {_WEIGHT_GRID}) / {_WEIGHT_GRID}"
-    by_regime = {f"weight_{regime}": f"max(IF(regime = '{regime}', {on_grid}, NULL))" for regime in REGIMES}
+    by_regime = {f"weight_{regime}": f"max(IF(regime = '{regime}', {PLUG_IN_WEIGHT}, NULL))" for regime in REGIMES}
     weighted = changes.join(summarize(weights, ["experto_id"], **by_regime), "experto_id", "left")
     shifts = {f"shift_{regime}": f"sum(change * coalesce(weight_{regime}, 1D))" for regime in REGIMES}
     return summarize(weighted, BAR_KEY, joined="count_if(replaced IS NULL)", **shifts)
@@ -82,11 +84,16 @@ def ballot_in_force(rules: TradingRules) -> str:
     return "ballot_before" if rules.vote_lag else "ballot"
 
 
-def weighted_sum(rules: TradingRules) -> str:
-    """SQL over ``with_ballots``. In a stable market the guardian votes; in a noisy one it damps those before it."""
+def weighted_sum(rules: TradingRules, early: Sequence[str] = (), late: Sequence[str] = ()) -> str:
+    """SQL over ``with_ballots``. In a stable market the guardian votes; in a noisy one it damps those before it.
+
+    ``early`` terms are added to momentum's, and ``late`` ones to the plug-ins'.
+    """
     ballot = ballot_in_force(rules)
-    momentum, standing = f"{ballot}.momentum * momentum_weight", f"{ballot}.standing[regime_id]"
-    before, after = (f"({momentum} + {standing})", "0D") if rules.guardian_last else (momentum, standing)
+    before = f"({' + '.join([f'{ballot}.momentum * momentum_weight', *early])})"
+    after = f"({' + '.join([f'{ballot}.standing[regime_id]', *late])})"
+    if rules.guardian_last:
+        before, after = f"({before} + {after})", "0D"
     joined = f"{before} + {rules.guardian_stable_vote} * guardian_weight"
     return f"coalesce(IF({ballot}.is_stable, {joined}, {before} * {number(rules.veto_damping)}) + {after}, 0D)"
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.clock import MICROS_PER_SECOND, TIMEFRAME_SECONDS
 from barloom.operators.bars import BAR_KEY, HISTORY
+from barloom.operators.graphs import connected_components, local_roots
 from barloom.operators.groups import Pack, map_groups
 from barloom.operators.relational import derive, project, summarize
 from barloom.operators.series import previous
@@ -58,6 +59,21 @@ def exposed_peers(
     return summarize(counts, BAR_KEY, peers="int(sum(peers))")
 
 
+def risk_factors(returns: DataFrame, threshold: float, tile_symbols: int = TILE_SYMBOLS) -> DataFrame:
+    """Per day and symbol, the first symbol that a chain of strong correlations leads to, and with which sign.
+
+    That ``factor`` has no row itself. Each symbol is two nodes, itself and its inverse, so signs need
+    no pass of their own: the ``direction`` is -1 if a symbol reaches only its factor's inverse. A pair
+    of tiles gives one link per node, not one per pair of symbols.
+    """
+    added, kernel = "inverse boolean, root string, root_inverse boolean", partial(_forest_kernel, threshold)
+    forest = map_groups(_tile_pairs(returns, tile_symbols), _TILE_PAIR, "symbol", kernel, ("day", "symbol"), added)
+    links = project(forest, a="struct(day, symbol, inverse)", b="struct(day, root AS symbol, root_inverse AS inverse)")
+    reached = connected_components(links).where("NOT id.inverse")
+    factor = {"factor": "component_id.symbol", "direction": "IF(component_id.inverse, -1, 1)"}
+    return project(reached, "id.day", "id.symbol", **factor)
+
+
 def _tile_pairs(days: DataFrame, tile_symbols: int) -> DataFrame:
     """Send each symbol's day to every pair of tiles that includes its own."""
     days = materialize(days)
@@ -100,6 +116,16 @@ def _pair_kernel(pack: Pack) -> Iterator[tuple[np.ndarray, dict]]:
     yield a, {"symbol_b": pack.rows["symbol"].take(b), "shared_minutes": shared, "correlation": correlation}
 
 
+def _forest_kernel(threshold: float, pack: Pack) -> Iterator[tuple[np.ndarray, dict]]:
+    a, b, _, correlation = _correlate(pack)
+    linked = np.abs(np.round(correlation, 6)) >= threshold
+    first, second = 2 * a[linked], 2 * b[linked] + (correlation[linked] < 0)
+    roots = local_roots(2 * len(pack), np.append(first, first ^ 1), np.append(second, second ^ 1))
+    nodes = np.flatnonzero(roots != np.arange(len(roots)))
+    names = pack.rows["symbol"].take(roots[nodes] // 2)
+    yield nodes // 2, {"inverse": nodes % 2 == 1, "root": names, "root_inverse": roots[nodes] % 2 == 1}
+
+
 def _peer_kernel(threshold: float, pack: Pack) -> Iterator[tuple[np.ndarray, dict]]:
     a, b, _, correlation = _correlate(pack)
     linked = np.zeros((len(pack), len(pack)))

@@ -11,6 +11,9 @@ from barloom.operators.bars import BAR_KEY, HISTORY, history_bars
 from barloom.operators.series import previous
 from barloom.rules import GUARDIAN_EXPERT, MOMENTUM_EXPERT, RSI_EXPERT, TradingRules
 
+# Experts vote in order of rank. In a noisy market the guardian damps those before it.
+GUARDIAN_RANK = 0
+
 
 @dataclass(frozen=True)
 class Expert:
@@ -26,17 +29,33 @@ class Expert:
     confianza: str | Column
     """From 0 to 1."""
     meta: str | Column = "NULL"
-    reads: tuple[str, ...] = ()
+    reads: Sequence[str] = ()
+    rank: int = GUARDIAN_RANK + 1
+
+    def part(self, name: str, kind: str) -> Column:
+        rule = getattr(self, name)
+        return (F.expr(rule) if isinstance(rule, str) else rule).cast(kind).alias(name)
 
+    def with_vote(self, bars: DataFrame, history: DataFrame, column: str) -> DataFrame:
+        return bars.withColumn(column, self.part("voto", "int"))
 
-MOMENTUM = Expert(MOMENTUM_EXPERT, **momentum_vote("close_price", "previous_close"), reads=("adx_val", "rsi_val"))
-GUARDIAN = Expert(GUARDIAN_EXPERT, **guardian_vote(noise_verdict("regime_in_force")["is_stable"]), reads=("atr_rel",))
+
+MOMENTUM = Expert(
+    MOMENTUM_EXPERT, **momentum_vote("close_price", "previous_close"), reads=("adx_val", "rsi_val"), rank=-2
+)
+GUARDIAN = Expert(
+    GUARDIAN_EXPERT,
+    **guardian_vote(noise_verdict("regime_in_force")["is_stable"]),
+    reads=("atr_rel",),
+    rank=GUARDIAN_RANK,
+)
 RSI_REVERSAL = Expert(
     RSI_EXPERT,
     voto="CASE WHEN rsi_val > 70 THEN -1 WHEN rsi_val < 30 THEN 1 ELSE 0 END",
     confianza="least(abs(coalesce(rsi_val, 50D) - 50) / 50, 1D)",
     meta="CASE WHEN rsi_val > 70 THEN 'overbought' WHEN rsi_val < 30 THEN 'oversold' END",
     reads=("rsi_val",),
+    rank=-1,
 )
 DEFAULT_PANEL = (MOMENTUM, GUARDIAN, RSI_REVERSAL)
 
@@ -55,16 +74,15 @@ def bars_in_context(history: DataFrame, *columns: str) -> DataFrame:
 
 def cast_votes(bars: DataFrame, panel: Sequence[Expert]) -> DataFrame:
     """One vote per bar and expert, all from one pass over the bars."""
-    ids = [expert.experto_id for expert in panel]
+    require_distinct([expert.experto_id for expert in panel])
+    return bars.select(*BAR_KEY, F.inline(F.array(*map(_ballot, panel))))
+
+
+def require_distinct(ids: Sequence[str]) -> None:
     if len(set(ids)) != len(ids):
         raise ValueError(f"Expert ids must differ: {ids}")
-    return bars.select(*BAR_KEY, F.inline(F.array(*map(_ballot, panel))))
 
 
 def _ballot(expert: Expert) -> Column:
-    def part(name: str, kind: str) -> Column:
-        rule = getattr(expert, name)
-        return (F.expr(rule) if isinstance(rule, str) else rule).cast(kind).alias(name)
-
-    experto_id = F.lit(expert.experto_id).alias("experto_id")
-    return F.struct(experto_id, part("voto", "int"), part("confianza", "double"), part("meta", "string"))
+    parts = expert.part("voto", "int"), expert.part("confianza", "double"), expert.part("meta", "string")
+    return F.struct(F.lit(expert.experto_id).alias("experto_id"), *parts)

@@ -14,6 +14,7 @@ _PARTS = (
     ("opening_id", IS_OPENING, {"side": "order_kind", "lots": "lots", "opened_at": "sent_at", "entry_price": "price"}),
     ("closing_id", IS_CLOSING, {"closed_at": "sent_at", "exit_price": "price", "profit": "profit"}),
 )
+POSITION_STATUS = "CASE WHEN closing_id IS NULL THEN 'open' WHEN opening_id IS NULL THEN 'orphan' ELSE 'closed' END"
 _MINUTES = Series(("symbol",), "mark_ts", "day")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from barloom.functions.clock import utc_day
+from barloom.functions.literals import text
 from barloom.operators.relational import newest, project, stack, summarize
 from barloom.operators.series import Series, previous
 
@@ -25,6 +26,13 @@ def final_votes(votes: DataFrame, *columns: str) -> DataFrame:
     return newest(votes.where(IS_USABLE), VOTE_KEY, "vote_id", ("voto", *columns))
 
 
+def votes_side_by_side(votes: DataFrame, /, **experts: str) -> DataFrame:
+    """Per bar that any of the named experts voted on, a column for each with its last usable vote, if any."""
+    chosen = votes.where(f"{IS_USABLE} AND experto_id IN ({', '.join(map(text, experts.values()))})")
+    last = "max_by(voto, vote_id) FILTER (WHERE experto_id = {})"
+    return summarize(chosen, ["symbol", "bar_ts"], **{name: last.format(text(own)) for name, own in experts.items()})
+
+
 def vote_spans(votes: DataFrame) -> DataFrame:
     """Each of the ``final_votes`` with the time for which it stands: from_ts to until_ts, null for the last."""
     scanned = EXPERT_VOTES.scan(project(votes, "*", day=utc_day("bar_ts")), before=previous("struct(bar_ts, voto)"))

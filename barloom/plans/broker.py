@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.catalog import job
 from barloom.functions.clock import MICROS_PER_SECOND, utc_day
 from barloom.functions.literals import text
-from barloom.operators.positions import WORTH, merge_positions, position_parts, worth_changes
+from barloom.operators.excursions import with_excursions
+from barloom.operators.positions import POSITION_STATUS, WORTH, merge_positions, position_parts, worth_changes
 from barloom.operators.relational import project, summarize
 from barloom.operators.series import as_of, greatest, total
 from barloom.session import materialize
@@ -161,5 +162,18 @@ def currency_exposure(spark: SparkSession, tables_dir: str, magic: int = OWN_MAG
     return project(exposure.where("positions > 0"), "mark_ts", "currency", "positions", "unquoted", **amounts)
 
 
+@job
+def position_excursions(spark: SparkSession, tables_dir: str, magic: int = OWN_MAGIC) -> DataFrame:
+    """Each position's best and worst gain per unit while it was open, and the most gain that it gave back.
+
+    A buy is valued at the bid and a sale at the ask of every sound quote, in order of quote time.
+    This shows whether stops and targets sit where the trades really go.
+    """
+    ledger = merge_positions(position_parts(read_table(spark, tables_dir, "broker_replies"), magic))
+    positions = materialize(project(ledger.where("entry_price IS NOT NULL"), "*", status=POSITION_STATUS))
+    quotes = read_table(spark, tables_dir, "ticks").where(IS_SOUND_TICK).drop("received_at").distinct()
+    return with_excursions(positions, quotes, "ticket", "symbol", "side", "status")
+
+
 def _full_minute_from(micros: str) -> str:
     return f"timestamp_micros({micros} + pmod(-({micros}), {_MINUTE_MICROS}))"

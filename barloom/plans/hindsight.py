@@ -11,7 +11,7 @@ from barloom.operators.bars import BAR_KEY, HISTORY, history_bars
 from barloom.operators.consensus import ballot_in_force, decisions
 from barloom.operators.relational import project, stack, summarize
 from barloom.operators.series import window
-from barloom.operators.votes import IS_USABLE, final_votes, vote_spans
+from barloom.operators.votes import final_votes, vote_spans, votes_side_by_side
 from barloom.operators.windows import ATR_LABEL, FAST_LABEL, LabelSpec, class_vote
 from barloom.plans.trading import history_consensus
 from barloom.rules import (
@@ -58,12 +58,7 @@ def champion_challenger(
     A vote is right if it names the bar's volatility-scaled label. A tie keeps the champion.
     """
     votes = read_table(spark, tables_dir, "expert_votes")
-    duels = summarize(
-        votes.where(f"{IS_USABLE} AND experto_id IN ({text(champion)}, {text(challenger)})"),
-        BAR_KEY,
-        champion=f"max_by(voto, vote_id) FILTER (WHERE experto_id = {text(champion)})",
-        challenger=f"max_by(voto, vote_id) FILTER (WHERE experto_id = {text(challenger)})",
-    )
+    duels = votes_side_by_side(votes, champion=champion, challenger=challenger)
     checked = project(
         duels.dropna().join(_bars_with_outcome(spark, tables_dir, ATR_LABEL, "atr_rel"), list(BAR_KEY)),
         "*",

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.catalog import job
 from barloom.functions.clock import utc_day
+from barloom.functions.literals import text
 from barloom.models import discriminant
-from barloom.models.classifier import MODEL, Classifier, fit_logistic, fit_network
+from barloom.models.autoencoder import Autoencoder
+from barloom.models.classifier import MODEL, Classifier, balanced, fit_forest, fit_logistic, fit_network
 from barloom.models.compression import Compressor
 from barloom.operators.bars import BAR_KEY, HISTORY, INDICATOR_INPUTS, history_bars, polled_bars
 from barloom.operators.frames import trailing_frames
 from barloom.operators.groups import sum_groups
-from barloom.operators.relational import project, summarize
+from barloom.operators.relational import project, stack, summarize
 from barloom.operators.sampling import split_by_time, with_top_share
 from barloom.operators.series import previous
 from barloom.operators.windows import (
@@ -37,10 +39,10 @@ from barloom.operators.windows import (
     with_pooled_inputs,
 )
 from barloom.plans.training import TRAINING_SET, fan_training_set, mixed_training_set
-from barloom.rules import REGIMES
-from barloom.session import materialize
+from barloom.rules import REGIMES, TREE_MODEL
+from barloom.session import materialize, side_by_side
 from barloom.sinks.output import Output, write_parquet
-from barloom.sources.schemas import FAN, INDICATORS
+from barloom.sources.schemas import FAN, INDICATORS, PROBABILITIES
 from barloom.sources.tables import read_table
 
 _TOP_PROBABILITY = "array_max(probabilities)"
@@ -84,6 +86,9 @@ MARKET_STATE = (
     "volumen_relativo",
 )
 
+# The indicators that are in price units.
+_PRICED = (*FAN, "ema_princ", "ema_princ_slope", "macd_val", "atr_act")
+
 
 class _Fit(NamedTuple):
     model: Classifier
@@ -104,6 +109,17 @@ def history_model_votes(history: DataFrame, model: Classifier) -> DataFrame:
     return project(scored, *BAR_KEY, **_CLASS_PROBABILITIES, **MODEL_VOTE)
 
 
+def as_plug_in_votes(votes: DataFrame, experto_id: str) -> DataFrame:
+    """A model's votes in the layout of the plug-ins' table."""
+    return project(
+        votes,
+        "shiftrightunsigned(xxhash64(symbol, bar_ts), 1) AS vote_id",
+        *BAR_KEY,
+        *(f"{text(experto_id)} AS experto_id", "voto", "confianza"),
+        meta="concat('buy ', round(p_buy, 4), ', sell ', round(p_sell, 4))",
+    )
+
+
 @job
 def fan_model_fit(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, training_set_dir: str | None = None
@@ -149,6 +165,34 @@ def direction_model_fit(spark: SparkSession, tables_dir: str, output_dir: str |
     return _class_columns(_validate(output, *_fit_direction(spark, tables_dir, output)))
 
 
+@job
+def tree_model_votes(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, trees: int = 32, depth: int = 7
+) -> DataFrame:
+    """Fit a random forest and a linear model on the production samples; give both votes on the latest tenth.
+
+    Buy and sell labels are rare, and a model that follows their frequency hardly ever votes. So here
+    each label weighs the same. The models are saved in ``trees`` and ``linear``, and either folder can
+    be another job's model. The forest's ``votes`` are written in the layout of the plug-ins' votes.
+    """
+    output, window = Output(spark, output_dir), ZSCORE_SAMPLES.window
+    samples = _direction_samples(spark, tables_dir)
+    problem = balanced(samples.where("is_training"), len(CLASSES)), window.pooled_width, len(CLASSES)
+
+    def voted(name: str, pipeline: PipelineModel) -> DataFrame:
+        model = _publish(Output(spark, (output.folder / name).path), pipeline, asdict(window))
+        return project(model.score(samples.where("NOT is_training")), "*", model=text(name))
+
+    fits = [
+        lambda: voted("trees", fit_forest(*problem, trees, depth)),
+        lambda: voted("linear", fit_logistic(*problem)[0]),
+    ]
+    votes = materialize(project(stack(*side_by_side(spark, fits)), "*", **_CLASS_PROBABILITIES, **MODEL_VOTE))
+    output.save("votes", as_plug_in_votes(votes.where("model = 'trees'"), TREE_MODEL))
+    output.report(**_held_out_figures(votes))
+    return votes.select("model", *BAR_KEY, "label", *_CLASS_PROBABILITIES, "voto")
+
+
 @job
 def model_votes(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, model_dir: str | None = None
@@ -240,6 +284,27 @@ def reconstruction_error(
     return flagged
 
 
+@job
+def market_state_codes(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, code_size: int = 3, passes: int = 20
+) -> DataFrame:
+    """Compress each bar's 18 indicators and 7 regime probabilities to three numbers with a small autoencoder.
+
+    Regimes bend the relations between the indicators, which no linear compression can follow. A bar
+    gets its ``code``, the standardized state ``rebuilt`` from that, and the ``error`` beside the best
+    ``linear_error``. Training reads all bars ``passes`` times. Bars that lack a feature are left out.
+    """
+    output, features = Output(spark, output_dir), (*INDICATORS, *PROBABILITIES)
+    bars = history_bars(read_table(spark, tables_dir, "market_history"), *features).dropna()
+    relative = {name: f"{name} / close_price" if name in _PRICED else name for name in features}
+    states = materialize(project(bars.where(f"least({', '.join(FAN)}) > 0"), *BAR_KEY, **relative))
+    Autoencoder.fit(states, features, code_size, passes).save(output)
+    codes = output.save("codes", Autoencoder.load(output).with_codes(states, BAR_KEY))
+    means = project(codes, bars="count(*)", mean_error="avg(error)", mean_linear_error="avg(linear_error)")
+    output.report(**means.first().asDict())
+    return codes
+
+
 def _stored_samples(
     build: Callable, window: WindowSpec, tables_dir: str, output: Output, training_set_dir: str | None
 ) -> DataFrame:
@@ -262,9 +327,28 @@ def _with_regime_inputs(bars: DataFrame, *kept: str) -> DataFrame:
     return project(bars.dropna(subset=INDICATORS), *kept, inputs=inputs)
 
 
+def _direction_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    history = read_table(spark, tables_dir, "market_history")
+    return split_by_time(training_samples(history, ZSCORE_SAMPLES, pooled=True), 0.9)
+
+
+def _held_out_figures(votes: DataFrame) -> dict[str, dict]:
+    """Per model, its votes of each kind and its log loss, per sample and with every label weighing the same."""
+    kinds = {"neutral_votes": "voto = 0", "buy_votes": "voto > 0", "sell_votes": "voto < 0"}
+    by_label = summarize(
+        votes,
+        ["model", "label"],
+        samples="count(*)",
+        loss="avg(-ln(greatest(probabilities[label], 1e-15D)))",
+        **{name: f"count_if({kind})" for name, kind in kinds.items()},
+    )
+    losses = {"held_out_loss": "sum(loss * samples) / sum(samples)", "balanced_held_out_loss": "avg(loss)"}
+    figures = summarize(by_label, ["model"], **losses, **{name: f"sum({name})" for name in kinds})
+    return {model: dict(zip(figures.columns[1:], values)) for model, *values in figures.collect()}
+
+
 def _fit_direction(spark: SparkSession, tables_dir: str, output: Output) -> _Fit:
-    history, window = read_table(spark, tables_dir, "market_history"), ZSCORE_SAMPLES.window
-    samples = split_by_time(training_samples(history, ZSCORE_SAMPLES, pooled=True), 0.9)
+    samples, window = _direction_samples(spark, tables_dir), ZSCORE_SAMPLES.window
     return _fit_logistic(output, samples, window.pooled_width, len(CLASSES), asdict(window))
 
 

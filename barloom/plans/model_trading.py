@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.catalog import job
 from barloom.functions.clock import utc_day
-from barloom.functions.literals import number, text
+from barloom.functions.literals import number
 from barloom.functions.signals import consensus_values, fired_direction, side_name
 from barloom.models.classifier import MODEL
 from barloom.models.compression import Compressor
@@ -13,7 +13,13 @@ from barloom.operators.bars import BAR_KEY, HAS_PRICE, MINUTE_POLLS, minute_poll
 from barloom.operators.consensus import CONSENSUS_INPUTS, decisions, with_consensus, with_weights
 from barloom.operators.frames import published_frames
 from barloom.operators.relational import project, stack
-from barloom.plans.learning import MARKET_STATE, direction_model, history_model_votes, reconstruction_error
+from barloom.plans.learning import (
+    MARKET_STATE,
+    as_plug_in_votes,
+    direction_model,
+    history_model_votes,
+    reconstruction_error,
+)
 from barloom.plans.trading import counted_consensus, publish_run
 from barloom.rules import DEFAULT_RULES, OWN_MODEL, TradingRules
 from barloom.session import materialize
@@ -38,14 +44,8 @@ def model_trading_run(
     output = Output(spark, output_dir)
     panel, plug_in_votes, weights, counts = counted_consensus(spark, tables_dir, rules)
     model = direction_model(spark, tables_dir, output, model_dir)
-    votes = project(
-        history_model_votes(read_table(spark, tables_dir, "market_history"), model),
-        "shiftrightunsigned(xxhash64(symbol, bar_ts), 1) AS vote_id",
-        *BAR_KEY,
-        *(f"{text(OWN_MODEL)} AS experto_id", "voto", "confianza"),
-        meta="concat('buy ', round(p_buy, 4), ', sell ', round(p_sell, 4))",
-    )
-    votes = output.save("model_votes", votes)
+    votes = history_model_votes(read_table(spark, tables_dir, "market_history"), model)
+    votes = output.save("model_votes", as_plug_in_votes(votes, OWN_MODEL))
 
     panel = with_weights(panel.withColumnRenamed("vote_sum", "panel_sum"), weights, model_weight=OWN_MODEL)
     heard = panel.join(project(votes, *BAR_KEY, model_vote="voto", model_confidence="confianza"), list(BAR_KEY), "left")

@@ -8,6 +8,7 @@ from barloom.functions.literals import number, text
 from barloom.functions.signals import fired_direction, side_name, signal_quality
 from barloom.operators.account import bar_closes, trade_bars, trading_days
 from barloom.operators.bars import BAR_KEY, HISTORY, history_bars
+from barloom.operators.basket import baskets
 from barloom.operators.consensus import decisions
 from barloom.operators.correlation import correlations, daily_returns, exposed_peers
 from barloom.operators.crossings import first_touches
@@ -216,20 +217,11 @@ def basket_target(
     target_percent: float = 2.0,
     rules: TradingRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Per day, when the closed and floating PnL of all symbols together first reaches 2 % of the account.
-
-    Each symbol contributes only the changes of its PnL, so no symbol's value has to be
-    filled forward to the minutes of the others.
-    """
-    status = history_ledger(spark, tables_dir, rules).where("NOT ends_day")
-    worth = project(status, "*", worth=f"bround({exact('daily_pnl')}, 2) + bround({exact('floating_pnl')}, 2)")
-    steps = project(worth, "*", earlier=f"lag(worth) OVER ({window(HISTORY.slice_keys, 'bar_ts')})")
-    minutes = summarize(
-        steps, ["day", "bar_ts"], change="sum(worth - coalesce(earlier, 0))", joined="count_if(earlier IS NULL)"
-    )
+    """Per day, when the closed and floating PnL of all symbols together first reaches 2 % of the account."""
+    minutes = baskets(history_ledger(spark, tables_dir, rules))
     reached = f"FILTER (WHERE basket >= {number(account * target_percent / 100)})"
     return summarize(
-        project(minutes, "*", trade_date="day", basket=f"double(sum(change) OVER ({window(['day'], 'bar_ts')}))"),
+        project(minutes, "bar_ts", "joined", trade_date="day", basket="double(basket)"),
         ["trade_date"],
         symbols="sum(joined)",
         hit_ts=f"min(bar_ts) {reached}",

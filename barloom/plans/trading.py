@@ -39,6 +39,7 @@ from barloom.operators.cooldown import closes_with_cooldown
 from barloom.operators.drawdown import chain_days, daily_shapes, equity_curve
 from barloom.operators.experts import MOMENTUM, cast_votes, guardian
 from barloom.operators.relational import project, stack, summarize
+from barloom.operators.seats import NO_SEATS, Seats
 from barloom.operators.series import window
 from barloom.operators.votes import HAS_CONFIDENCE, final_votes, tallied_votes
 from barloom.rules import DEFAULT_RULES, FLASH_CRASH, LOST_CONVICTION, TREND_REGIMES, TradingRules
@@ -51,11 +52,14 @@ _CONSENSUS_COLUMNS = (*BAR_KEY, "close_price", "regime_id", "int(plugins) AS plu
 _VARIANTS = {"guardian_stable_vote": (1, 0), "guardian_last": (False, True), "vote_lag": (0, 1)}
 
 
-def history_consensus(spark: SparkSession, tables_dir: str, rules: TradingRules, *columns: str) -> DataFrame:
-    """The consensus on every bar of the history, with any further history ``columns``."""
+def history_consensus(
+    spark: SparkSession, tables_dir: str, rules: TradingRules, *columns: str, seats: Seats = NO_SEATS
+) -> DataFrame:
+    """The consensus on every bar of the history, with any further history ``columns`` and further experts."""
     history, votes, weights = _inputs(spark, tables_dir)
-    bars = history_bars(history, *CONSENSUS_INPUTS, *columns)
-    return with_consensus(bars, vote_shifts(final_votes(votes), weights), weights, rules)
+    bars = history_bars(history, *CONSENSUS_INPUTS, *columns, *seats.reads)
+    ballots = with_ballots(bars, vote_shifts(final_votes(votes), weights), weights, lagged=rules.vote_lag > 0)
+    return project(seats.with_terms(ballots, history, weights), "*", **consensus_values(seats.weighted_sum(rules)))
 
 
 def history_ledger(spark: SparkSession, tables_dir: str, rules: TradingRules) -> DataFrame:
@@ -131,23 +135,30 @@ def history_replay(
 
 
 @job
-def weighted_consensus(spark: SparkSession, tables_dir: str, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
+def weighted_consensus(
+    spark: SparkSession, tables_dir: str, rules: TradingRules = DEFAULT_RULES, seats: Seats = NO_SEATS
+) -> DataFrame:
     """The experts' standing votes on every bar, weighted by their reputation in the bar's regime.
 
     A plug-in's vote stands until it votes again; ``plugins`` counts those that have voted so far.
     """
-    return history_consensus(spark, tables_dir, rules).selectExpr(*_CONSENSUS_COLUMNS)
+    return history_consensus(spark, tables_dir, rules, seats=seats).selectExpr(*_CONSENSUS_COLUMNS)
 
 
 @job
 def trade_decisions(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, rules: TradingRules = DEFAULT_RULES
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    rules: TradingRules = DEFAULT_RULES,
+    seats: Seats = NO_SEATS,
 ) -> DataFrame:
     """Write ``decisions``: a buy or sell on every bar whose vote sum reaches the threshold.
 
     Decisions repeat for as long as that holds. Whether one opens an order is up to the risk rules.
     """
-    return Output(spark, output_dir).save("decisions", decisions(history_consensus(spark, tables_dir, rules), rules))
+    consensus = history_consensus(spark, tables_dir, rules, seats=seats)
+    return Output(spark, output_dir).save("decisions", decisions(consensus, rules))
 
 
 @job
@@ -209,14 +220,19 @@ def entry_triggers(spark: SparkSession, tables_dir: str, rules: TradingRules = D
 
 @job
 def cluster_closes(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, rules: TradingRules = DEFAULT_RULES
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    rules: TradingRules = DEFAULT_RULES,
+    seats: Seats = NO_SEATS,
 ) -> DataFrame:
     """Write ``closes``: each cluster of orders, closed on target, trailing stop, lost conviction or day end.
 
     Each decision adds an order of one unit to the symbol's cluster, within the order and loss
     limits. A close ends all of them at the bar's price.
     """
-    return Output(spark, output_dir).save("closes", bar_closes(history_ledger(spark, tables_dir, rules)))
+    ledger = trade_bars(trading_days(history_consensus(spark, tables_dir, rules, seats=seats)), rules)
+    return Output(spark, output_dir).save("closes", bar_closes(ledger))
 
 
 @job

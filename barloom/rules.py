@@ -12,6 +12,7 @@ RSI_EXPERT = "rsi_v1"
 CHAMPION_MODEL = "pattern_v1"
 CHALLENGER_MODEL = "pattern_v2"
 OWN_MODEL = "ia_visual_alpha_v1"
+TREE_MODEL = "trees_v1"
 
 # Reasons for closing a cluster of orders.
 DAY_END = "FIN_DIA_EOD"
@@ -20,6 +21,7 @@ TRAILING = "TRAILING_OPTUNA"
 LOST_CONVICTION = "CONVICCION_BAJA_OPTUNA"
 FLASH_CRASH = "FLASH_CRASH"
 TREND_INVERSION = "INVERSION_REGIMEN"
+BASKET_TARGET = "OBJETIVO_CESTA"
 
 
 @dataclass(frozen=True)
