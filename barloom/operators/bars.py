@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.clock import utc_day
+from barloom.functions.clock import TIMEFRAME_SECONDS, period_start, utc_day
 from barloom.functions.signals import REGIME
 from barloom.operators.relational import newest, project, summarize
 from barloom.operators.series import Series, arrivals
@@ -20,6 +20,17 @@ RANGE_COLUMNS = ("high_price", "low_price", "close_price")
 INDICATOR_INPUTS = (*RANGE_COLUMNS, "tick_volume")
 POLL_COLUMNS = ("poll_id", *INDICATOR_INPUTS)
 
+# A bar made of ticks keeps its first and last tick, so that these aggregates can merge any parts of it.
+TICK_BAR = {
+    "first_tick": "min(first_tick)",
+    "last_tick": "max(last_tick)",
+    "high_price": "max(high_price)",
+    "low_price": "min(low_price)",
+    "tick_volume": "sum(tick_volume)",
+    "spread": "min(spread)",
+}
+TICK_BAR_PRICES = {"open_price": "first_tick.bid", "close_price": "last_tick.bid"}
+
 
 def history_bars(history: DataFrame, *columns: str) -> DataFrame:
     """The last version of each history bar, unless that version has no positive close.
@@ -48,3 +59,19 @@ def polled_bars(polls: DataFrame, *columns: str) -> DataFrame:
 def minute_polls(polls: DataFrame) -> DataFrame:
     """Every poll of a minute bar, as the live feed needs it."""
     return project(polls.where("timeframe = 'M1'"), "symbol", *POLL_COLUMNS, bar_ts="timestamp_seconds(epoch_s)")
+
+
+def minute_parts(ticks: DataFrame) -> DataFrame:
+    """What distinct, sound ticks add to the ``TICK_BAR`` of the bid for each symbol and minute."""
+    one_tick_bars = project(
+        ticks,
+        "symbol",
+        bar_ts=period_start("tick_ts", TIMEFRAME_SECONDS["M1"]),
+        first_tick="struct(tick_ts, tick_id, bid)",
+        last_tick="first_tick",
+        high_price="bid",
+        low_price="bid",
+        tick_volume="1L",
+        spread="ask - bid",
+    )
+    return summarize(one_tick_bars, BAR_KEY, **TICK_BAR)

@@ -8,6 +8,7 @@ running sum of the shifts for its own regime.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from barloom.functions.clock import utc_day
@@ -98,6 +99,17 @@ def weighted_sum(rules: TradingRules, early: Sequence[str] = (), late: Sequence[
     return f"coalesce(IF({ballot}.is_stable, {joined}, {before} * {number(rules.veto_damping)}) + {after}, 0D)"
 
 
+def consensus_cases(weights: DataFrame, rules: TradingRules) -> np.ndarray:
+    """In regime 0 and without plug-ins: vote_sum, consenso and the direction fired, by momentum + 1 and stability."""
+    if rules.vote_lag:
+        raise ValueError("A stream acts on each bar's own votes; vote_lag is for the batch jobs")
+    ballot = "struct(id DIV 2 - 1 AS momentum, id % 2 = 1 AS is_stable, array(0D) AS standing)"
+    ballots = project(weights.sparkSession.range(6, numPartitions=1), "id", regime_id="0", ballot=ballot)
+    ballots = with_weights(ballots, weights, momentum_weight=MOMENTUM_EXPERT, guardian_weight=GUARDIAN_EXPERT)
+    cases = project(ballots, "id", **consensus_values(weighted_sum(rules)), direction=fired_direction(rules))
+    return np.array(sorted(cases.collect()))[:, 1:].reshape(3, 2, -1)
+
+
 def with_weights(bars: DataFrame, weights: DataFrame, /, **experts: str) -> DataFrame:
     """Add a column per named expert: its weight in the bar's regime, 1 if missing. At most seven rows are broadcast."""
     known = weights.where(f"regime IN ({', '.join(text(str(regime)) for regime in REGIMES)})")

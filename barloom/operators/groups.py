@@ -89,12 +89,13 @@ def fold_rows(
     inputs: Sequence[str],
     adds: str,
     settings: tuple = (),
+    vectorized: bool = False,
 ) -> DataFrame:
     """Walk each group in order with a state machine, in constant memory.
 
     ``new_state()`` starts a group. Its ``step`` method takes the ``settings`` and then the SQL
     expressions ``inputs`` of a row, and returns the columns declared in ``adds``. A null
-    double arrives as NaN.
+    double arrives as NaN. A ``vectorized`` step takes and returns arrays of consecutive rows.
 
     Rows that have a ``fold_state`` column make the walk resumable: a group's first row may
     hold a saved state instead of inputs, and its last row gets the state's attributes as JSON.
@@ -110,10 +111,15 @@ def fold_rows(
         schema.add(FOLD_STATE, "string")
     names = schema.names
 
+    def advance(state, values: list[np.ndarray]) -> list[pa.Array]:
+        step = partial(state.step, *settings)
+        results = step(*values) if vectorized else zip(*map(step, *(column.tolist() for column in values)))
+        return [pa.array(column, kind, from_pandas=True) for column, kind in zip(results, types)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = None
         for batch, starts_group in _with_group_starts(batches, keys):
-            values = [batch[name].to_numpy(zero_copy_only=False).tolist() for name in arguments]
+            values = [batch[name].to_numpy(zero_copy_only=False) for name in arguments]
             results, saved = [], [None] * batch.num_rows
             for start, end in _runs(starts_group):
                 if starts_group[start]:
@@ -122,12 +128,13 @@ def fold_rows(
                     vars(state).update(json.loads(batch[FOLD_ENTRY][start].as_py()))
                 if resumable and batch[FOLD_STATE][start].is_valid:
                     vars(state).update(json.loads(batch[FOLD_STATE][start].as_py()))
-                    results.append((None,) * len(types))
+                    results.append([pa.nulls(1, kind) for kind in types])
                     start += 1
-                results.extend(map(partial(state.step, *settings), *(column[start:end] for column in values)))
+                if start < end:
+                    results.append(advance(state, [column[start:end] for column in values]))
                 if resumable:
                     saved[end - 1] = json.dumps(vars(state))
-            new = [pa.array(column, kind, from_pandas=True) for column, kind in zip(zip(*results), types)]
+            new = [pa.concat_arrays(parts) for parts in zip(*results)]
             if resumable:
                 new.append(pa.array(saved, pa.string()))
             yield pa.record_batch([batch[name] for name in kept] + new, names=names)

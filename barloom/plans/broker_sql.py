@@ -1,8 +1,7 @@
 """The gateway reports stated in plain DuckDB SQL, which the tests compare them with."""
 
-from barloom.streaming.records_sql import POSITION_LEDGER_MERGE
-
 from barloom.plans.perception_sql import half_even
+from barloom.streaming.records_sql import POSITION_LEDGER_MERGE
 
 EXECUTION_REPORTS = """
     SELECT request_id, symbol, ticket, order_kind AS side, price, lots, 'executed' AS status, sent_at
@@ -53,3 +52,19 @@ CURRENCY_EXPOSURE = f"""
     FROM valued
     GROUP BY mark_ts, currency
 """
+
+POSITION_EXCURSIONS = f"""
+    WITH positions AS (
+        SELECT * FROM ({POSITION_LEDGER_MERGE}) WHERE entry_price IS NOT NULL
+    ), gains AS (
+        SELECT ticket, tick_ts, tick_id, if(side = 'BUY', bid - entry_price, entry_price - ask) AS gain,
+            max(gain) OVER (PARTITION BY ticket ORDER BY tick_ts, tick_id) - gain AS giveback
+        FROM positions JOIN (SELECT DISTINCT * FROM ticks WHERE bid > 0 AND ask >= bid) USING (symbol)
+        WHERE tick_ts >= opened_at AND tick_ts < coalesce(closed_at, 'infinity')
+    )
+    SELECT ticket, symbol, side, status, count(gain) AS quotes,
+        max(gain) AS best_gain, first(tick_ts ORDER BY gain DESC, tick_ts) AS best_ts,
+        min(gain) AS worst_gain, first(tick_ts ORDER BY gain, tick_ts) AS worst_ts, max(giveback) AS max_giveback
+    FROM positions LEFT JOIN gains USING (ticket)
+    GROUP BY ticket, symbol, side, status
+"""

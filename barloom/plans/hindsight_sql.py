@@ -3,7 +3,7 @@
 from barloom.plans.perception_sql import REGIME_PULSES
 from barloom.plans.training_sql import FORWARD_LABELS
 
-_FINAL_VOTES = """
+FINAL_VOTES = """
     SELECT symbol, bar_ts, experto_id, arg_max(voto, vote_id) AS voto
     FROM expert_votes
     WHERE experto_id IS NOT NULL AND voto IN (-1, 0, 1)
@@ -13,13 +13,13 @@ _FINAL_VOTES = """
 EXPERT_SCORECARD = f"""
     SELECT experto_id, regime_id, count(*) AS calls, count(*) FILTER (voto * return_3 > 0) AS hits,
         hits / calls AS hit_rate, avg(voto * return_3) AS mean_reward
-    FROM ({_FINAL_VOTES}) JOIN ({FORWARD_LABELS}) USING (symbol, bar_ts) JOIN ({REGIME_PULSES}) USING (symbol, bar_ts)
+    FROM ({FINAL_VOTES}) JOIN ({FORWARD_LABELS}) USING (symbol, bar_ts) JOIN ({REGIME_PULSES}) USING (symbol, bar_ts)
     WHERE voto != 0 AND return_3 IS NOT NULL
     GROUP BY experto_id, regime_id
 """
 
 CHAMPION_CHALLENGER = f"""
-    WITH votes AS ({_FINAL_VOTES})
+    WITH votes AS ({FINAL_VOTES})
     SELECT symbol, date_trunc('week', timezone('UTC', bar_ts))::DATE AS week_start, count(*) AS bars,
         avg((champion.voto = [0, 1, -1][label_atr + 1])::INT) AS champion_accuracy,
         avg((challenger.voto = [0, 1, -1][label_atr + 1])::INT) AS challenger_accuracy,

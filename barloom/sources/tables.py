@@ -27,9 +27,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of its files, oldest first, under its declared schema, which is checked first."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", _ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     source = Folder(spark, tables_dir) / f"{name}.parquet"
     if not source.exists():
         raise FileNotFoundError(f"There is no table at {source.path}")
@@ -40,7 +37,14 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batc
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
     # A stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
-    return reader.parquet(source.path if source.is_directory() else f"{tables_dir}/{{{name}.parquet}}")
+    path = source.path if source.is_directory() else f"{tables_dir}/{{{name}.parquet}}"
+    return stream_files(spark, path, TABLES[name], files_per_batch)
+
+
+def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files in a folder, or in all folders of a pattern, as a stream."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
 def collect_settings(rows: DataFrame, limit: int, what: str) -> list[Row]:

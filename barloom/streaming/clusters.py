@@ -1,12 +1,17 @@
-"""The state machines of the two risk processes, one message at a time.
+"""The state machines of the risk processes, over whole arrays of messages.
 
-A session has few and long stretches, unlike the history with its many short days, so there is
-little to advance side by side.
+A session has few and long stretches, unlike the history with its many short days. What can advance side
+by side here are its possible clusters: every decision is followed for a few rows as if it had opened one.
+That tells where nearly all would close, so the real ones are found by jumping from close to close.
 """
 
 import math
+from collections.abc import Callable
+
+import numpy as np
 
 from barloom.functions.amounts import PNL_DECIMALS
+from barloom.functions.clock import MICROS_PER_SECOND, SECONDS_PER_DAY
 from barloom.rules import DAY_END, LOST_CONVICTION, TARGET, TRAILING, TradingRules
 
 # The model's confidence below which a winning cluster is closed, and below which any cluster is.
@@ -20,7 +25,14 @@ PROTECTED_PROFIT = "PROTECCION"
 
 # A PnL bound from sums must lie this far below 0 to be trusted.
 _ROUNDING_MARGIN = 1e-3
-_NO_CLOSE = (None,) * 5
+# For so many rows every possible cluster is followed. A real one that outlives them is followed ever further.
+_GLANCE_ROWS = 16
+_GLANCE_GROWTH = 8
+# The reasons to close by their codes, in order of precedence; 0 is none.
+_RULE_EXITS = np.array([None, DAY_END, TARGET, TRAILING, LOST_CONVICTION])
+_CONFIDENCE_EXITS = np.array([None, GAVE_UP, CHANGED_SIDES, PROTECTED_PROFIT])
+
+Columns = dict[str, np.ndarray]
 
 
 class Cluster:
@@ -30,9 +42,6 @@ class Cluster:
         self.orders = self.net_units = self.first_direction = 0
         self.first_price = self.net_cost = 0.0
 
-    def add(self, direction: int, price: float) -> None:
-        self.add_several(1, direction, price, direction, direction * price)
-
     def add_several(self, orders: int, first_direction: int, first_price: float, net_units: int, outlay: float) -> None:
         """Add orders by their sums; sales count negatively in ``net_units`` and ``outlay``."""
         if not self.orders:
@@ -44,6 +53,57 @@ class Cluster:
     def pnl(self, price: float) -> float:
         return round(self.net_units * (price - self.first_price) - self.net_cost, PNL_DECIMALS) + 0.0
 
+    def holdings(self, price: np.ndarray, *added: np.ndarray) -> Columns:
+        """The attributes and ``pnl`` along each line of a matrix of rows that add orders as in ``add_several``."""
+        orders, first_direction, first_price, net_units, outlay = added
+        first_direction, first_price, held_units, held_cost = first_direction[:, :1], first_price[:, :1], 0, 0.0
+        if self.orders:
+            first_direction, first_price = self.first_direction, self.first_price
+            held_units, held_cost = self.net_units, self.net_cost
+        held = {"orders": self.orders + orders.cumsum(axis=1), "net_units": held_units + net_units.cumsum(axis=1)}
+        held["net_cost"] = held_cost + (outlay - net_units * first_price).cumsum(axis=1)
+        held["pnl"] = (held["net_units"] * (price - first_price) - held["net_cost"]).round(PNL_DECIMALS) + 0.0
+        return held | {"first_direction": first_direction, "first_price": first_price}
+
+    def follow(self, opens: np.ndarray, course: Callable[["Cluster", np.ndarray], Columns]) -> Columns:
+        """Move on past some rows, giving each the values of the cluster that is open there, or zeros.
+
+        A row that ``opens`` starts a cluster unless one is open. For a cluster and a matrix of row numbers,
+        ``course`` gives the ``holdings`` along each line and the code of any ``reason`` to close.
+        """
+        last, starts, fresh = len(opens) - 1, np.flatnonzero(opens), type(self)()
+
+        def look(cluster: Cluster, starts: np.ndarray, width: int) -> tuple[Columns, np.ndarray]:
+            rows = np.minimum(starts[:, None] + np.arange(width), last)
+            values = {name: np.broadcast_to(value, rows.shape) for name, value in course(cluster, rows).items()}
+            ends = (values["reason"] > 0) | (rows == last)
+            return values, ends.any(axis=1) * (ends.argmax(axis=1) + 1)
+
+        def pursue(cluster: Cluster, start: int) -> int:
+            width, length = _GLANCE_ROWS, 0
+            while not length:
+                width = min(width * _GLANCE_GROWTH, len(opens) - start)
+                values, (length,) = look(cluster, np.array([start]), width)
+                for name, value in values.items():
+                    ledger[name][start : start + length] = value[0, :length]
+            return length
+
+        glances, lengths = look(fresh, starts, _GLANCE_ROWS)
+        ledger = {name: np.zeros(len(opens), value.dtype) for name, value in glances.items()}
+        successors, is_real = np.searchsorted(starts, starts + lengths).tolist(), np.zeros(len(starts), dtype=bool)
+        turn = np.searchsorted(starts, pursue(self, 0)) if self.orders else 0
+        while turn < len(starts):
+            is_real[turn] = True
+            is_long = successors[turn] == turn
+            turn = np.searchsorted(starts, starts[turn] + pursue(fresh, starts[turn])) if is_long else successors[turn]
+        turns, steps = np.nonzero(np.arange(_GLANCE_ROWS) < (lengths * is_real)[:, None])
+        for name, value in glances.items():
+            ledger[name][starts[turns] + steps] = value[turns, steps]
+
+        for name in vars(self).keys() & ledger.keys():
+            setattr(self, name, getattr(fresh, name) if ledger["reason"][last] else ledger[name][last].item())
+        return ledger
+
 
 class ManagedCluster(Cluster):
     """Open orders under the trading rules, except for the daily loss limit."""
@@ -55,28 +115,33 @@ class ManagedCluster(Cluster):
     def step(
         self,
         rules: TradingRules,
-        at: int,
-        price: float,
-        ends_day: bool,
-        is_quote: bool,
-        consensus: float,
-        direction: int,
+        at: np.ndarray,
+        price: np.ndarray,
+        ends_day: np.ndarray,
+        is_quote: np.ndarray,
+        consensus: np.ndarray,
+        direction: np.ndarray,
     ) -> tuple:
-        """Take in a quote, a consensus or a decision. Gives the orders left, their PnL and any close."""
-        if direction and self.orders < rules.max_orders:
-            self.opened_at = self.opened_at if self.orders else at
-            self.add(direction, price)
-        if not self.orders:
-            return 0, 0.0, *_NO_CLOSE
-        pnl = self.pnl(price)
-        if is_quote:
-            reason = DAY_END if ends_day else self._price_exit(rules, pnl)
-        else:
-            reason = LOST_CONVICTION if self.first_direction * consensus < rules.conviction_floor else None
-        if not reason:
-            return self.orders, pnl, *_NO_CLOSE
-        closed, self.orders, self.peak = self.orders, 0, 0.0
-        return 0, 0.0, reason, self.opened_at, self.first_direction, closed, pnl
+        """Take in quotes, consensus values and decisions. Gives the orders each leaves, their PnL and its close."""
+
+        def course(cluster: ManagedCluster, rows: np.ndarray) -> Columns:
+            prices, quoted, wished = price[rows], is_quote[rows], direction[rows]
+            placed = wished * (cluster.orders + np.abs(wished).cumsum(axis=1) <= rules.max_orders)
+            held = cluster.holdings(prices, np.abs(placed), placed, prices, placed, placed * prices)
+            peak = np.maximum(np.maximum.accumulate(held["pnl"] * quoted, axis=1), cluster.peak)
+            reason = _first_of(
+                quoted & ends_day[rows],
+                quoted & (held["pnl"] >= rules.profit_target),
+                quoted & (peak > rules.trailing_from) & (held["pnl"] < rules.trailing_share * peak),
+                held["first_direction"] * consensus[rows] < rules.conviction_floor,
+            )
+            opened_at = cluster.opened_at if cluster.orders else at[rows[:, :1]]
+            return held | {"peak": peak, "opened_at": opened_at, "reason": reason}
+
+        held = self.follow((direction != 0) & (rules.max_orders > 0), course)
+        stays, cluster = held["reason"] == 0, (held[name] for name in ("opened_at", "first_direction", "orders"))
+        status = held["orders"] * stays, held["pnl"] * stays + 0.0
+        return *status, _RULE_EXITS[held["reason"]], *cluster, np.where(stays, np.nan, held["pnl"])
 
     def glides(self, rules: TradingRules, ends_day: bool, orders: int, *extremes: float) -> bool:
         """Pass over rows that surely neither close nor add an order, given the extremes of price and consensus."""
@@ -98,21 +163,70 @@ class ManagedCluster(Cluster):
         """All that matters of the past follows from when the cluster opened."""
         return self.opened_at if self.orders else None
 
-    def _price_exit(self, rules: TradingRules, pnl: float) -> str | None:
-        self.peak = max(self.peak, pnl)
-        if pnl >= rules.profit_target:
-            return TARGET
-        return TRAILING if self.peak > rules.trailing_from and pnl < rules.trailing_share * self.peak else None
+
+class BarAccount(ManagedCluster):
+    """One symbol's cluster, with its closed PnL and the daily loss limit."""
+
+    def __init__(self):
+        super().__init__()
+        self.day, self.daily_pnl, self.realized = None, 0.0, 0.0
+
+    def trade(self, rules: TradingRules, at: np.ndarray, *signals: np.ndarray) -> Columns:
+        """The status and any close of bars, given their times, prices, consensus values and directions fired."""
+        days = at // (SECONDS_PER_DAY * MICROS_PER_SECOND)
+        by_day = zip(*(np.split(column, np.flatnonzero(np.diff(days)) + 1) for column in (days, at, *signals)))
+        ledgers = [self._trade_day(rules, int(day[0]), *bars) for day, *bars in by_day]
+        return {name: np.concatenate([ledger[name] for ledger in ledgers]) for name in ledgers[0]}
+
+    def _trade_day(self, rules: TradingRules, day: int, *bars: np.ndarray) -> Columns:
+        """Each bar is three messages: its quote, its consensus and its decision."""
+        at, price, consensus, direction = (column.repeat(3) for column in bars)
+        kind, entry = np.arange(len(at)) % 3, dict(vars(self))
+        ends_day, direction = (np.arange(len(at)) == 0) & (day != self.day), direction * (kind == 2)
+        messages = at, price, ends_day, kind == 0, np.where(kind == 1, consensus, np.nan), direction
+        while True:
+            orders, floating, *close = self.step(rules, *messages)
+            gains = np.nan_to_num(close[-1])
+            daily = (self.daily_pnl * (day == self.day) + np.cumsum(gains * ~ends_day)).round(PNL_DECIMALS)
+            refused = np.flatnonzero((daily <= rules.daily_loss_limit) & (direction != 0))
+            if not len(refused):
+                break
+            direction[refused[0] :] = 0
+            vars(self).update(entry)
+        realized = (self.realized + np.cumsum(gains)).round(PNL_DECIMALS)
+        self.day, self.daily_pnl, self.realized = day, daily[-1], realized[-1]
+
+        status = {"open_orders": orders, "floating_pnl": floating, "daily_pnl": daily, "total_pnl": realized + floating}
+        closing = np.flatnonzero(kind == 0) + np.isnan(close[-1][::3])
+        names = ("razon", "opened_at", "first_direction", "orders", "final_pnl")
+        closes = {name: values[closing] for name, values in zip(names, close)}
+        return {name: values[::3] for name, values in status.items()} | closes
 
 
 class ConfidenceExit(Cluster):
     """Open orders that stay open only while the model stands behind them."""
 
-    def step(self, is_quote: bool, price: float, vote: int, confidence: float, *new_orders) -> tuple:
-        """Answer a quote, if there is one, then add the orders that came after it."""
-        answer = self._review(price, vote, confidence) if is_quote and self.orders else (None, None, None)
-        self.add_several(*new_orders)
-        return answer
+    def step(
+        self, is_quote: np.ndarray, price: np.ndarray, vote: np.ndarray, confidence: np.ndarray, *new_orders: np.ndarray
+    ) -> tuple:
+        """Answer each quote, then add the orders that came after it. Gives the PnL, any reason and the orders left."""
+        # Each row's orders move in front of the next row's quote.
+        is_quote, price, vote, confidence = (np.pad(column, (0, 1)) for column in (is_quote, price, vote, confidence))
+        new_orders = [np.pad(column, (1, 0)) for column in new_orders]
+
+        def course(cluster: Cluster, rows: np.ndarray) -> Columns:
+            held = cluster.holdings(price[rows], *(column[rows] for column in new_orders))
+            wins = held["pnl"] > 0
+            reason = _first_of(
+                ~wins & (confidence[rows] < GIVE_UP_BELOW),
+                wins & (np.sign(vote[rows]) == -held["first_direction"]),
+                wins & ((vote[rows] == 0) | (confidence[rows] < PROTECT_BELOW)),
+            )
+            return held | {"reason": reason * is_quote[rows]}
+
+        held = self.follow(new_orders[0] > 0, course)
+        pnl = np.where(is_quote & (held["orders"] > 0), held["pnl"], np.nan)
+        return pnl[:-1], _CONFIDENCE_EXITS[held["reason"][:-1]], (held["orders"] * (held["reason"] == 0))[:-1]
 
     def glides(self, gives_up: bool, low: float, high: float, best_long: float, best_short: float, *new_orders) -> bool:
         """Pass over quotes that surely close nothing, and add their orders.
@@ -130,15 +244,7 @@ class ConfidenceExit(Cluster):
         """Every decision adds an order, so their number tells where the cluster began."""
         return self.orders
 
-    def _review(self, price: float, vote: int, confidence: float) -> tuple:
-        """The orders' PnL, the reason to close them, if any, and the number left."""
-        pnl, reason = self.pnl(price), None
-        if pnl <= 0:
-            reason = GAVE_UP if confidence < GIVE_UP_BELOW else None
-        elif vote * self.first_direction < 0:
-            reason = CHANGED_SIDES
-        elif vote == 0 or confidence < PROTECT_BELOW:
-            reason = PROTECTED_PROFIT
-        if reason:
-            self.orders = 0
-        return pnl, reason, self.orders
+
+def _first_of(*conditions: np.ndarray) -> np.ndarray:
+    """The number, from 1, of the first condition that holds; 0 if none does."""
+    return np.select(conditions, range(1, len(conditions) + 1))

@@ -1,31 +1,30 @@
-"""The deciding process: weigh the standing votes at each pulse and fire."""
+"""The deciding process: weigh the standing votes at each pulse and fire.
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import lru_cache, partial
+Most experts weigh 1, and their standing votes add up to a running sum of the votes' changes. A pulse
+meets only the experts that its reputation file weighs otherwise, and corrects that sum for them. So
+the work does not grow with the number of experts in a session.
+"""
+
+from collections.abc import Callable
+from functools import lru_cache
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.catalog import job
-from barloom.functions.clock import MICROS_PER_SECOND
+from barloom.functions.literals import number, text
 from barloom.functions.signals import consensus_values, fired_direction, side_name
-from barloom.operators.groups import Pack, map_groups
-from barloom.operators.relational import derive, first_and_last, project, stack, summarize
-from barloom.operators.series import window
+from barloom.operators.relational import derive, first_and_last, project, stack
+from barloom.operators.series import Series, greatest, latest, least, total, window
 from barloom.rules import DEFAULT_RULES, GUARDIAN_EXPERT, TradingRules
 from barloom.session import materialize
 from barloom.sinks.folders import Folder
 from barloom.sources import bus
 from barloom.sources.reputation import parse_files
-from barloom.sources.tables import collect_settings, read_table
+from barloom.sources.tables import read_table
 from barloom.streaming.ordered import OrderedStream
 from barloom.streaming.runner import CATCH_UP, Pace, Writes
 from barloom.streaming.sessions import MESSAGE_KEY, SESSIONS, on
 
-MAX_SAVED_WEIGHTS = 1_000_000
-
 _WANTED = {
     bus.VOTE: ("experto_id", "voto"),
     bus.PULSE: ("Timestamp", "Close_Price", "regime_id"),
@@ -38,61 +37,18 @@ _ROLE = f"""CASE WHEN experto_id IS NOT NULL AND voto IS NOT NULL THEN 'vote'
                  ELSE 'other' END"""
 # Of the messages that agree in these columns, only the first and the last have a lasting effect.
 _SLOT = ("session_id", "role", "experto_id")
+_EXPERTS = Series(("session_id", "experto_id"), SESSIONS.order, SESSIONS.slice)
+# An expert is early if it first voted before the guardian did.
+_SIDES = {"early": "is_early", "late": "NOT is_early"}
 
 
-@dataclass(frozen=True)
-class Reputations:
-    """All saved weight files: their times, oldest first, and each expert's weights by file number and regime."""
-
-    saved_at: list[int]
-    weights: dict[str, dict[tuple[int, str], float]]
-
-    @classmethod
-    def read(cls, files: DataFrame) -> "Reputations":
-        rows = parse_files(files).selectExpr("unix_micros(saved_at)", "version_id", "regime", "experto_id", "weight")
-        rows, weights = collect_settings(rows, MAX_SAVED_WEIGHTS, "saved weights"), {}
-        numbers = {version: number for number, version in enumerate(sorted({row[:2] for row in rows}), start=1)}
-        for saved_at, version_id, regime, expert, weight in rows:
-            weights.setdefault(expert, {})[numbers[saved_at, version_id], regime] = weight
-        return cls([saved_at for saved_at, _ in numbers], weights)
-
-
-def reputation_reader(spark: SparkSession, tables_dir: str) -> Callable[[], Reputations]:
+def reputation_reader(spark: SparkSession, tables_dir: str) -> Callable[[], DataFrame]:
     """A function that gives the saved weights as they are now, and parses them again only if their files changed."""
     table = Folder(spark, tables_dir) / "reputation_files.parquet"
-    read = lru_cache(maxsize=1)(lambda _: Reputations.read(read_table(spark, tables_dir, "reputation_files")))
+    read = lru_cache(maxsize=1)(lambda _: materialize(parse_files(read_table(spark, tables_dir, "reputation_files"))))
     return lambda: read(table.stamps())
 
 
-class Panel:
-    """The standing votes at each pulse of a slice, as running sums of the votes' changes."""
-
-    def __init__(self, messages: Pack, pulses: np.ndarray):
-        rows = np.flatnonzero(messages["role"] == "vote")
-        self.seats, self.experts = pd.factorize(messages["experto_id"][rows])
-        votes = pd.Series(messages["voto"][rows])
-        self.changes = (votes - votes.groupby(self.seats).shift(fill_value=0)).to_numpy()
-        self.votes_before = np.searchsorted(rows, pulses)
-
-    def weighted_sums(self, weights: dict[str, np.ndarray], veto_damping: float) -> np.ndarray:
-        """Experts without ``weights`` count 1. A guardian at 0 damps those who first voted before it did."""
-        is_guardian = self.experts == GUARDIAN_EXPERT
-        is_early, is_weighted = np.cumsum(is_guardian) == 0, np.isin(self.experts, list(weights))
-        vetoes = (self._so_far(is_guardian[self.seats]) > 0) & (self._standing(is_guardian) == 0)
-        early, late = (
-            self._standing(side & ~is_weighted)
-            + sum(self._standing(self.experts == name) * weights[name] for name in self.experts[side & is_weighted])
-            for side in (is_early, ~is_early)
-        )
-        return early * np.where(vetoes, veto_damping, 1.0) + late
-
-    def _standing(self, chosen: np.ndarray) -> np.ndarray:
-        return self._so_far(self.changes * chosen[self.seats])
-
-    def _so_far(self, per_vote: np.ndarray) -> np.ndarray:
-        return np.append(0, np.cumsum(per_vote))[self.votes_before]
-
-
 @job
 def executor_stream(
     spark: SparkSession,
@@ -113,13 +69,11 @@ def executor_stream(
     reputations = reputation_reader(spark, tables_dir)
 
     def step(rows: DataFrame, _: int) -> tuple[Writes, DataFrame]:
-        kernel, kept = partial(_weigh_pulses, reputations(), rules), rows.drop("role", "experto_id", "voto").columns
-        added = "weighted_sum double, since_close double"
         pulses = project(
-            map_groups(stack(rows, _recaps(rows)), SESSIONS.slice_keys, "msg_id", kernel, kept, added),
-            "*",
-            **consensus_values("weighted_sum"),
-            blocked=f"since_close < {block_seconds * MICROS_PER_SECOND}",
+            _weighed_pulses(rows, reputations()),
+            *rows.drop("role", "experto_id", "voto").columns,
+            **consensus_values(f"early * IF(guardian_vote = 0, {number(rules.veto_damping)}, 1D) + late"),
+            blocked=f"(received_at < closed_at + INTERVAL {block_seconds} SECONDS) IS TRUE",
         )
         pulses = materialize(project(pulses, "*", side=f"IF(blocked, NULL, {side_name(fired_direction(rules))})"))
         order = {"action": "side", "price_at_entry": "close_price", "regime": "regime_id"}
@@ -135,50 +89,33 @@ def executor_stream(
     return states.read().selectExpr(*MESSAGE_KEY, *columns)
 
 
-def _weigh_pulses(reputations: Reputations, rules: TradingRules, messages: Pack) -> Iterator[tuple[np.ndarray, dict]]:
-    """For each new pulse of a slice, the weighted sum and the microseconds since the last close."""
-    roles, at = messages["role"], messages["received_at"].astype(np.int64)
-    pulses = np.flatnonzero((roles == "pulse") & messages["is_new"])
-    if not len(pulses):
-        return
-    closed, loaded = (
-        np.maximum.accumulate(np.where(np.isin(roles, kinds), np.arange(len(roles)), -1))[pulses]
-        for kinds in (["close"], ["close", "result"])
-    )
-    files = np.searchsorted(reputations.saved_at, at[np.maximum(loaded, 0)], side="right")
-    cases, case = np.unique([files, messages["regime_id"][pulses].astype(np.int64)], axis=1, return_inverse=True)
-    panel = Panel(messages, pulses)
-    weights = {
-        expert: np.array([reputations.weights[expert].get((file, str(regime)), 1.0) for file, regime in cases.T])[case]
-        for expert in reputations.weights.keys() & panel.experts
-    }
-    since_close = np.where(closed < 0, np.inf, at[pulses] - at[closed])
-    yield pulses, {"weighted_sum": panel.weighted_sums(weights, rules.veto_damping), "since_close": since_close}
-
-
-def _recaps(rows: DataFrame) -> DataFrame:
-    """For each slice of a session, copies of the earlier messages that are still in effect.
-
-    With them in front, a slice can be walked without waiting for the one before it.
-    """
-    message = "struct(msg_id, received_at, voto)"
-    ends = summarize(rows, (*_SLOT, "slice"), head=f"min_by({message}, msg_id)", tail=f"max_by({message}, msg_id)")
-    ends = materialize(ends)
-    turns = project(
-        ends.select(*SESSIONS.slice_keys).distinct(),
-        "*",
-        turn=f"row_number() OVER ({window(SESSIONS.keys, 'slice')})",
-        last_turn="count(*) OVER (PARTITION BY session_id)",
-    )
-    in_slot = f"OVER ({window(_SLOT, 'turn')})"
-    spans = project(
-        ends.join(turns, SESSIONS.slice_keys),
-        *_SLOT,
-        "tail",
-        head=f"first(head) {in_slot}",
-        sent_in="turn",
-        holds_until=f"coalesce(lead(turn) {in_slot}, last_turn)",
+def _weighed_pulses(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """The new pulses with the weighted sums of the ``early`` and the ``late`` experts, guardian_vote and closed_at."""
+    informed = SESSIONS.scan(
+        rows,
+        first_message=least("struct(msg_id, received_at)"),
+        loaded_at=latest("IF(role IN ('close', 'result'), received_at, NULL)"),
+        closed_at=latest("IF(role = 'close', received_at, NULL)"),
+        guardian_vote=latest(f"IF(experto_id = {text(GUARDIAN_EXPERT)}, voto, NULL)"),
     )
-    copies = project(spans.where("sent_in < holds_until"), "*", turn="explode(sequence(sent_in + 1, holds_until))")
-    placed = copies.join(turns, ["session_id", "turn"])
-    return placed.selectExpr(*_SLOT, "slice", "false AS is_new", "inline(array_distinct(array(head, tail)))")
+    informed, place = materialize(informed.where("role IN ('vote', 'pulse')")), (*SESSIONS.slice_keys, SESSIONS.order)
+    votes = project(informed.where("role = 'vote'"), *place, "experto_id", "voto", is_ahead="guardian_vote IS NULL")
+    pulses = informed.where("role = 'pulse' AND is_new")
+    asked = _with_file(pulses, weights).join(weights.where("weight != 1"), ["version_id", "regime"])
+    seats = stack(votes, asked.select(*place, "experto_id", "weight"))
+    seats = _EXPERTS.scan(seats, standing=latest("bigint(voto)", before=True), is_early=greatest("is_ahead"))
+    terms = {"change": "voto - coalesce(standing, 0)", "correction": "standing * (weight - 1)"}
+    terms = materialize(project(seats, *place, "is_early", **terms).where("change != 0 OR correction != 0"))
+
+    changes = {f"{side}_sum": total(f"IF({test}, change, 0)") for side, test in _SIDES.items()}
+    own = f"OVER ({window(SESSIONS.slice_keys, SESSIONS.order)} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
+    sums = {side: f"{side}_sum + coalesce(sum(IF({test}, correction, 0D)) {own}, 0D)" for side, test in _SIDES.items()}
+    return project(SESSIONS.scan(stack(pulses, terms), **changes), "*", **sums).where("role = 'pulse'")
+
+
+def _with_file(pulses: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add the ``regime`` as text and the version_id of the newest file saved when the session last loaded one."""
+    versions = weights.selectExpr("sort_array(collect_set(struct(saved_at, version_id)))").scalar()
+    saved = "filter(versions, version -> version.saved_at <= coalesce(loaded_at, first_message.received_at))"
+    in_force = {"version_id": f"try_element_at({saved}, -1).version_id", "regime": "string(regime_id)"}
+    return project(pulses.withColumn("versions", versions), *SESSIONS.slice_keys, SESSIONS.order, **in_force)

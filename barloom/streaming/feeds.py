@@ -14,6 +14,9 @@ from barloom.operators.bars import (
     POLLED,
     POLLED_BAR_KEY,
     RANGE_COLUMNS,
+    TICK_BAR,
+    TICK_BAR_PRICES,
+    minute_parts,
     minute_polls,
     polled_bars,
 )
@@ -27,20 +30,11 @@ from barloom.sources import bus
 from barloom.sources.gateway import IS_SOUND_TICK
 from barloom.sources.schemas import INDICATORS, MARKET_FIELDS
 from barloom.streaming.ordered import OrderedStream
-from barloom.streaming.runner import CATCH_UP, Pace, Stream, Writes, unseen, with_stored
+from barloom.streaming.runner import CATCH_UP, Pace, Stream, Writes, with_stored
 
 HISTORY_ROWS = arrivals("symbol", "row_id")
 
 _MARKET_TABLE_COLUMNS = tuple(dict.fromkeys([*INDICATORS, *AVERAGES]))
-# A bar made of ticks keeps its first and last tick, so that any two parts of it can be merged.
-_TICK_BAR = {
-    "first_tick": "min(first_tick)",
-    "last_tick": "max(last_tick)",
-    "high_price": "max(high_price)",
-    "low_price": "min(low_price)",
-    "tick_volume": "sum(tick_volume)",
-    "spread": "min(spread)",
-}
 
 
 def publish_bars(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -148,33 +142,17 @@ def tick_bars_stream(
     """
     stream = Stream(spark, tables_dir, "ticks", output_dir, pace)
     bars = stream.upserted("bars", POLLED_BAR_KEY, sorted_by=["bar_ts"])
-    counted, quarantine = stream.appended("counted", sorted_by=["tick_id"]), stream.appended("quarantine")
+    quarantine = stream.appended("quarantine")
     timeframes = f"map({', '.join(f'{text(name)}, {seconds}' for name, seconds in TIMEFRAME_SECONDS.items())})"
 
-    def step(batch: DataFrame, batch_id: int) -> Writes:
-        ticks = materialize(unseen(batch, batch_id, "tick_id", counted))
-        one_tick_bars = project(
-            ticks.where(IS_SOUND_TICK),
-            "symbol",
-            bar_ts=period_start("tick_ts", TIMEFRAME_SECONDS["M1"]),
-            first_tick="struct(tick_ts, tick_id, bid)",
-            last_tick="first_tick",
-            high_price="bid",
-            low_price="bid",
-            tick_volume="1L",
-            spread="ask - bid",
-        )
-        minutes = summarize(one_tick_bars, BAR_KEY, **_TICK_BAR)
+    def step(ticks: DataFrame, batch_id: int) -> Writes:
+        minutes = minute_parts(ticks.where(IS_SOUND_TICK))
         parts = minutes.selectExpr("*", f"explode({timeframes}) AS (timeframe, seconds)")
         parts = derive(parts, bar_ts=period_start("bar_ts", "seconds")).drop("seconds")
-        merged = summarize(with_stored(parts, batch_id, bars, ordered_key="bar_ts"), POLLED_BAR_KEY, **_TICK_BAR)
-        return {
-            bars: project(merged, "*", open_price="first_tick.bid", close_price="last_tick.bid"),
-            counted: ticks.select("tick_id"),
-            quarantine: ticks.where(f"({IS_SOUND_TICK}) IS NOT TRUE"),
-        }
+        merged = summarize(with_stored(parts, batch_id, bars, ordered_key="bar_ts"), POLLED_BAR_KEY, **TICK_BAR)
+        return {bars: derive(merged, **TICK_BAR_PRICES), quarantine: ticks.where(f"({IS_SOUND_TICK}) IS NOT TRUE")}
 
-    stream.run(stream.rows, step)
+    stream.run_once_each(stream.rows, "tick_id", step)
     return bars.read().selectExpr(*POLLED_BAR_KEY, "open_price", *RANGE_COLUMNS, "tick_volume", "spread")
 
 

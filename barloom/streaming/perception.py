@@ -13,7 +13,7 @@ from barloom.rules import CHAMPION_MODEL, GUARDIAN_EXPERT, MOMENTUM_EXPERT
 from barloom.sources import bus
 from barloom.sources.schemas import MARKET_FIELDS, PROBABILITIES
 from barloom.streaming.ordered import OrderedStream
-from barloom.streaming.runner import CATCH_UP, Pace, Stream, Writes, unseen
+from barloom.streaming.runner import CATCH_UP, Pace, Stream, Writes
 from barloom.streaming.sessions import MESSAGE_KEY, SESSIONS, last_per_topic, on, only_on, subscribe
 
 _VOTE_COLUMNS = ("market_time", "experto_id", "voto", "confianza")
@@ -116,10 +116,10 @@ def model_vote_stream(
 
 def _answer_each(stream: Stream, answers: DataFrame, topic: str, columns: tuple[str, ...]) -> DataFrame:
     """Publish answers that depend on nothing but their own message, each once."""
-    messages = stream.appended("messages", sorted_by=["msg_id"])
+    messages = stream.appended("messages")
 
-    def step(batch: DataFrame, batch_id: int) -> Writes:
-        return {messages: bus.replies(unseen(batch, batch_id, "msg_id", messages), topic, columns)}
+    def step(batch: DataFrame, _: int) -> Writes:
+        return {messages: bus.replies(batch, topic, columns)}
 
-    stream.run(answers.selectExpr(*bus.ENVELOPE, *columns), step)
+    stream.run_once_each(answers.selectExpr(*bus.ENVELOPE, *columns), "msg_id", step)
     return messages.read().selectExpr(*MESSAGE_KEY, *columns)

@@ -177,7 +177,7 @@ def _confidence_ledger(quotes: DataFrame) -> DataFrame:
     def fold(rows: DataFrame, piece_keys: Sequence[str]) -> DataFrame:
         inputs = (is_quote, "price", "vote", "confidence", *_NEW_ORDERS)
         answer = "floating_pnl double, razon string, open_orders int"
-        return fold_rows(rows, piece_keys, "msg_id", ConfidenceExit, inputs, answer)
+        return fold_rows(rows, piece_keys, "msg_id", ConfidenceExit, inputs, answer, vectorized=True)
 
     summary = {
         "gives_up": f"any({is_quote} AND confidence < {number(GIVE_UP_BELOW)})",
@@ -215,7 +215,7 @@ def _unlimited_ledger(rows: DataFrame, rules: TradingRules) -> DataFrame:
     def fold(messages: DataFrame, piece_keys: Sequence[str]) -> DataFrame:
         inputs = ("msg_id", _PRICE, "ends_day", on(bus.MARKET), consensus, direction)
         answer = f"open_orders int, floating_pnl double, razon string, {CLOSE_FIELDS}"
-        return fold_rows(messages, piece_keys, "msg_id", ManagedCluster, inputs, answer, settings=(rules,))
+        return fold_rows(messages, piece_keys, "msg_id", ManagedCluster, inputs, answer, (rules,), vectorized=True)
 
     summary = {
         "ends_day": "any(ends_day)",

@@ -1,21 +1,23 @@
 """Run batch operators on a stream, with the state kept in tables.
 
 Keyed streaming state sends all of a key's rows in a micro-batch through one task, so one
-busy symbol or session would set the pace of a whole backfill. These jobs use
-``foreachBatch`` instead. A micro-batch is joined by the few earlier rows that still matter
-and then goes through the same skew-proof operators as the batch jobs.
+busy symbol or session would set the pace of a whole backfill. Jobs that cannot first reduce
+a key's rows use ``foreachBatch`` instead. A micro-batch is joined by the few earlier rows
+that still matter and then goes through the same skew-proof operators as the batch jobs.
 
 A batch reads the state as the batch before it left it and publishes each table at most
 once, so a batch that Spark replays after a stop neither loses nor doubles a row.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from barloom.operators.relational import project, stack, summarize
+from barloom.operators.relational import project, summarize
 from barloom.session import materialize, side_by_side
 from barloom.sinks.folders import Folder
 from barloom.sinks.increments import AppendTable, UpsertTable
@@ -40,15 +42,26 @@ class Pace:
     def trigger(self) -> dict:
         return {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
 
+    def run_chain(self, *starts: Callable[[], StreamingQuery]) -> None:
+        """Run streams that each feed the next: one after the other to catch up, or together until one of them ends."""
+        with ExitStack() as running:
+            queries = []
+            for start in starts:
+                queries.append(start())
+                running.callback(queries[-1].stop)
+                if not self.poll_seconds:
+                    queries[-1].awaitTermination()
+            while not any(query.awaitTermination(1) for query in queries):
+                continue
+
 
 CATCH_UP = Pace()
 
 
-class Stream:
-    """An input table, read as a stream into the tables of an output folder."""
+class StreamOutput:
+    """The output folder of a stream: its tables, and Spark's record of its progress and state."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, table: str, output_dir: str | None, pace: Pace):
-        self.rows = stream_table(spark, tables_dir, table, pace.files_per_batch)
+    def __init__(self, spark: SparkSession, output_dir: str | None, pace: Pace):
         self.output = Output(spark, output_dir)
         self.progress = self.output.folder / "progress"
         self.pace = pace
@@ -66,20 +79,44 @@ class Stream:
     def upserted(self, name: str, keys: Sequence[str], sorted_by: Sequence[str] = ()) -> UpsertTable:
         return UpsertTable(self.table_folder(name), keys, sorted_by)
 
-    def run(self, rows: DataFrame, step: Callable[[DataFrame, int], Writes]) -> None:
+    def start(self, rows: DataFrame, step: Callable[[DataFrame, int], Writes]) -> StreamingQuery:
         """Start or resume: give ``step`` each micro-batch of ``rows`` and store what it returns."""
-        self._listen(rows, lambda batch, batch_id: self._store(batch_id, step(batch, batch_id)))
+        return self._listen(rows, lambda batch, batch_id: self._store(batch_id, step(batch, batch_id)))
 
-    def _listen(self, rows: DataFrame, take: Callable[[DataFrame, int], None]) -> None:
+    def run(self, rows: DataFrame, step: Callable[[DataFrame, int], Writes]) -> None:
+        self.start(rows, step).awaitTermination()
+
+    def _listen(self, rows: DataFrame, take: Callable[[DataFrame, int], None]) -> StreamingQuery:
         writer = rows.writeStream.foreachBatch(take).trigger(**self.pace.trigger)
-        writer.option("checkpointLocation", self.progress.path).start().awaitTermination()
+        return writer.option("checkpointLocation", self.progress.path).start()
 
     def _store(self, batch_id: int, writes: Writes) -> None:
         side_by_side(self.output.spark, (partial(table.write, batch_id, new) for table, new in writes.items()))
 
 
-def unseen(batch: DataFrame, batch_id: int, arrival_id: str, *stored: AppendTable) -> DataFrame:
-    """The distinct rows of a batch whose id no earlier batch has put into one of the ``stored`` tables.
+class Stream(StreamOutput):
+    """An input table, read as a stream into the tables of an output folder."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, table: str, output_dir: str | None, pace: Pace):
+        self.rows = stream_table(spark, tables_dir, table, pace.files_per_batch)
+        super().__init__(spark, output_dir, pace)
+
+    def run_once_each(self, rows: DataFrame, arrival_id: str, step: Callable[[DataFrame, int], Writes]) -> None:
+        """Like ``run``, with a repeated row given to ``step`` once, however much later its copies come.
+
+        The ids are kept in the upsert table ``seen``, so a batch reads a few folders however many came before it.
+        """
+        seen = self.upserted("seen", [arrival_id], sorted_by=[arrival_id])
+
+        def take(batch: DataFrame, batch_id: int) -> Writes:
+            new = materialize(unseen(batch, batch_id, arrival_id, seen))
+            return step(new, batch_id) | {seen: new.select(arrival_id)}
+
+        self.run(rows, take)
+
+
+def unseen(batch: DataFrame, batch_id: int, arrival_id: str, stored: UpsertTable) -> DataFrame:
+    """The distinct rows of a batch whose id no earlier batch has put into the ``stored`` table.
 
     Ids grow with arrival, so looking only near those of the batch skips nearly all stored data.
     """
@@ -87,7 +124,7 @@ def unseen(batch: DataFrame, batch_id: int, arrival_id: str, *stored: AppendTabl
     if batch_id == 0:
         return rows
     rows = materialize(rows)
-    seen = stack(*(table.as_of(batch_id - 1).select(arrival_id) for table in stored))
+    seen = stored.as_of(batch_id - 1).select(arrival_id)
     return rows.join(seen.where(near_values_of(rows, arrival_id)), arrival_id, "anti")
 
 
@@ -105,16 +142,17 @@ def with_stored(changes: DataFrame, batch_id: int, table: UpsertTable, ordered_k
     return changes.unionByName(stored.select(*changes.columns))
 
 
-def near_values_of(rows: DataFrame, column: str) -> str:
+def near_values_of(rows: DataFrame, column: str, margin: int = 0) -> str:
     """A predicate of at most 65 constant ranges that hold the column's values, for Parquet to test on its statistics.
 
     Values share a range if their distance from the newest has the same power of two, so one late
-    row adds a narrow range of its own instead of widening that of the others.
+    row adds a narrow range of its own instead of widening that of the others. Each range is widened by the
+    ``margin``, which for times is in microseconds.
     """
     kind = rows.schema[column].dataType.simpleString()
     as_number, as_value = ("unix_micros", "timestamp_micros") if kind == "timestamp" else ("bigint", "bigint")
     values = project(rows, value=f"{as_number}({column})")
     values = values.withColumn("newest", values.selectExpr("max(value)").scalar())
     aged = project(values, "value", age="floor(log2(double(newest) - value + 1))")
-    ranges = summarize(aged, ["age"], low="min(value)", high="max(value)").collect()
+    ranges = summarize(aged, ["age"], low=f"min(value) - {margin}", high=f"max(value) + {margin}").collect()
     return " OR ".join(["false", *(f"{column} BETWEEN {as_value}({r.low}) AND {as_value}({r.high})" for r in ranges)])

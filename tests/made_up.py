@@ -54,6 +54,22 @@ def history_of(closes: dict[str, list[float]]) -> list[dict]:
     return [dict(zip(("row_id", "symbol", "bar_ts", "close_price"), (row_id, *bar))) for row_id, bar in enumerate(bars)]
 
 
+def handover_ticks() -> list[dict]:
+    """Quotes that start within the polled bars, after them or without any, and go on past midnight."""
+    chance, rows = random.Random(12), []
+    series = [("HOT", 95_000, 0.0004, 3 * DAY + 440), ("STALLS", 1.2, 0.001, DAY + 100), ("NEW", 800_000, 0.0003, 100)]
+    for symbol, level, volatility, first in series:
+        minutes = [*range(first, first + 90), *range(first + DAY, first + DAY + 40)]
+        for minute, price in zip(minutes, _walk(chance, level, volatility, minutes)):
+            for _ in range(chance.choice([0, 1, 3, 4, 6])):
+                at = START + timedelta(minutes=minute, seconds=chance.choice([0, 0, 20, 59.5, -100, -120, -121, -900]))
+                bid = round(price * chance.gauss(1, volatility / 4), 5)
+                ask = chance.choice([bid] * 10 + [round(bid * 1.0001, 5)] * 10 + [None, bid / 2])
+                tick = {"symbol": symbol, "tick_ts": at, "bid": bid, "ask": ask, "received_at": at}
+                rows.append((minute - first, tick))
+    return _numbered(chance, [row for _, row in sorted(rows, key=lambda row: row[0])], "tick_id", repeats=0.05)
+
+
 def _numbered(chance: random.Random, rows: list[dict], id_column: str, repeats: float = 0) -> list[dict]:
     """Give rows rising ids with gaps, repeat a share of them and shuffle all."""
     next_id = 10**12

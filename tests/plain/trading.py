@@ -25,6 +25,17 @@ def momentum(price: float, price_before: float | None, adx: float | None, rsi: f
     return (price > price_before and rsi > 50) - (price < price_before and rsi < 50)
 
 
+def live_consensus(bars: list[dict], weights: list[dict]) -> list[dict]:
+    """Bars with their previous_close and indicators, voted on by momentum and the guardian in regime 0."""
+    weights, consensus = {row["experto_id"]: row["weight"] for row in weights if row["regime"] == "0"}, []
+    for bar in bars:
+        vote = momentum(bar["close_price"], bar["previous_close"], bar["adx_val"], bar["rsi_val"])
+        pull = vote * weights.get("momentum_v1", 1)
+        total = round(pull + weights.get("guardian_vestibular_v1", 1) if bar["atr_rel"] < 0.0008 else pull * 0.1, 6)
+        consensus.append(bar | {"regime_id": 0, "vote_sum": total, "consenso": half_even(total, 2)})
+    return consensus
+
+
 @dataclass
 class Book:
     """Open orders as (direction, entry price, when), and the closes so far."""

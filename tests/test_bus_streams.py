@@ -71,7 +71,8 @@ def test_weights_are_parsed_again_only_when_a_file_arrives(spark, tmp_path):
     current = deciding.reputation_reader(spark, str(tmp_path))
     assert current() is current()
     save(2, r'{"5": {"pattern_v1": 3, "half\ud800": 4}}')
-    assert current().weights == {"pattern_v1": {(1, "5"): 2, (2, "5"): 3}, "half?": {(2, "5"): 4}}
+    weights = current().select("version_id", "regime", "experto_id", "weight").collect()
+    assert sorted(weights) == [(1, "5", "pattern_v1", 2), (2, "5", "half?", 4), (2, "5", "pattern_v1", 3)]
 
 
 def test_risk_manager(tables, run, assert_published):

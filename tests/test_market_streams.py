@@ -10,7 +10,7 @@ from barloom.sources.schemas import MARKET_FIELDS
 from barloom.streaming import feeds, feeds_sql, records, records_sql, trading
 from barloom.streaming.perception import regime_pulse_stream
 from tests.plain.indicators import final_series, last_bar, live_feed
-from tests.plain.trading import half_even, momentum, trade
+from tests.plain.trading import live_consensus, trade
 from tests.support import appended, assert_same, grouped, pick, run_in_installments
 
 BAR_KEY = ("symbol", "bar_ts")
@@ -100,15 +100,12 @@ def test_streamed_replay_trades_only_rows_that_bring_a_newer_bar(spark, tables,
 
 
 def test_live_trading(spark, tables, run, published, tmp_path):
-    weights = {row["experto_id"]: row["weight"] for row in tables.rows("expert_weights") if row["regime"] == "0"}
-    consensus = []
-    for bars in grouped([bar for bar in published if bar["close_price"] > 0], "symbol").values():
-        for before, bar in zip([{}, *bars], bars):
-            vote = momentum(bar["close_price"], before.get("close_price"), bar["adx_val"], bar["rsi_val"])
-            pull = vote * weights.get("momentum_v1", 1)
-            total = round(pull + weights.get("guardian_vestibular_v1", 1) if bar["atr_rel"] < 0.0008 else pull * 0.1, 6)
-            consensus.append(bar | {"regime_id": 0, "vote_sum": total, "consenso": half_even(total, 2)})
-    closes, statuses = trade(consensus)
+    traded = [
+        bar | {"previous_close": before.get("close_price")}
+        for bars in grouped([bar for bar in published if bar["close_price"] > 0], "symbol").values()
+        for before, bar in zip([{}, *bars], bars)
+    ]
+    closes, statuses = trade(live_consensus(traded, tables.rows("expert_weights")))
     assert closes
     assert_same(run(trading.live_trading_run, "bars"), closes, BAR_KEY)
     assert_same(appended(spark, tmp_path, "status"), statuses, BAR_KEY)

@@ -7,9 +7,11 @@ from barloom.session import SHARED_DIR_SETTING, shared_dir
 from barloom.sinks.folders import Folder
 from barloom.sinks.increments import AppendTable, UpsertTable, live_batches
 from barloom.sinks.output import Output
+from barloom.sources import bus
 from barloom.sources.tables import SchemaError
-from barloom.streaming.perception import momentum_vote_stream
+from barloom.streaming.perception import momentum_vote_stream, regime_pulse_stream
 from barloom.streaming.runner import Pace, with_stored
+from tests.made_up import START
 from tests.plain import bus as plain
 from tests.support import appended, assert_same, write_rows
 
@@ -49,6 +51,22 @@ def test_few_folders_are_live_however_long_a_stream_runs():
         assert len(live) <= 76 and set(live) <= {*live_batches(batch_id - 1), batch_id}
 
 
+def test_a_late_repeat_is_found_in_a_few_folders_after_many_batches(spark, default_sizes, tmp_path, monkeypatch):
+    quote = {"session_id": 1, "symbol": "HOT", "topic": bus.MARKET, "received_at": START, "payload": "{}"}
+    source, output, opened = tmp_path / "bus_messages.parquet", tmp_path / "output", []
+    source.mkdir()
+    for msg_id in range(17):
+        write_rows(source / f"{msg_id}.parquet", "bus_messages", [quote | {"msg_id": msg_id}])
+    regime_pulse_stream(spark, str(tmp_path), str(output), Pace(files_per_batch=1))
+
+    load = AppendTable._load
+    monkeypatch.setattr(AppendTable, "_load", lambda table, *paths: opened.extend(paths) or load(table, *paths))
+    write_rows(source / "last.parquet", "bus_messages", [quote | {"msg_id": msg_id} for msg_id in (5, 17)])
+    pulses = regime_pulse_stream(spark, str(tmp_path), str(output))
+    assert sorted(pulse.msg_id for pulse in pulses.collect()) == list(range(18))
+    assert opened == [f"{output}/{name}" for name in ("seen/batch=0", "seen/batch=16", "messages")]
+
+
 @pytest.mark.parametrize("failing", [(1, "messages"), (2, "memory")])
 def test_a_batch_that_stops_between_its_tables_is_completed_once(spark, tables, tmp_path, monkeypatch, failing):
     messages, source = tables.in_arrival_order("bus_messages"), tmp_path / "input" / "bus_messages.parquet"

@@ -108,6 +108,10 @@ CASES = {
         {"side": ["SELL"], "excitation": [-0.8], "experts": [["a", "b"]]},
     ),
     "trade_decisions": (votes((0, "a", -1, 0), (1, "b", -1, 0), a=0.25, b=1e-6), {"side": ["BUY"], "consenso": [0.75]}),
+    "atr_stops": (
+        votes() | history(close_price=[100, 97.5, 97, 96], atr_act=[2, 1, 0, 1], sl_factor_atr=[1.5, 2, 1, None]),
+        {"stop_distance": [3, 2, None, None], "stop_price": [97, 95.5, None, None], "hit_price": [97, *[None] * 3]},
+    ),
 }
 
 
