@@ -4,6 +4,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -62,6 +63,28 @@ class PrefixMaxima:
         return found
 
 
+def within_reach(words: np.ndarray, other: np.ndarray, min_identity: float, min_words: int) -> np.ndarray:
+    """Which words of a text of 32-bit hashes can lie in a passage that it shares with another. None is ever missed.
+
+    An edit breaks one word and at most two pairs of words. So a passage is a span in which a
+    certain share of each also occurs in the other text.
+    """
+    possible, starts = np.ones(len(words), dtype=bool), np.arange(len(words))
+    singles = [text.astype(np.uint16) for text in (words, other)]
+    for width, (own, theirs) in ((2, [3 * text[:-1] + text[1:] for text in singles]), (1, singles)):
+        occurs, share = np.zeros(1 << 16, dtype=bool), 1 - width * (1 - min_identity + _ROUNDING)
+        occurs[theirs] = True
+        # The shorter side of a passage is measured by the length of the longer, which may reach past its end.
+        surplus = np.full(1 + len(words) + min_words, -share)
+        surplus[1 : 1 + len(own)] += occurs.take(own)
+        best_ahead = np.maximum.accumulate(surplus.cumsum(out=surplus)[::-1])
+        ends = len(surplus) + width - 2 - best_ahead.searchsorted(surplus[: len(words)] - (width - 1) * (1 - share))
+        possible &= np.maximum.accumulate(ends * (ends - starts >= min_words)) > starts
+        if not possible.any():
+            break
+    return possible
+
+
 def maximal_matches(words: np.ndarray, source: np.ndarray, least: int) -> list[Match]:
     """Every exact match of ``least`` words or more between two texts of 32-bit hashes, at its full length.
 
@@ -89,6 +112,23 @@ def maximal_matches(words: np.ndarray, source: np.ndarray, least: int) -> list[M
     return list(map(Match, starts.tolist(), source_starts.tolist(), (last_starts + least - starts).tolist()))
 
 
+def without_echoes(matches: Sequence[Match]) -> list[Match]:
+    """Leave out the matches whose words, in both texts, the remaining ones cover at a shift of whole periods.
+
+    Periodic text matches its source at every offset. Of the matches that reach into one corner of such a
+    block the longest stays, and of those that slide along one side the outer two of each length's worth.
+    """
+    matches = sorted(matches, key=attrgetter("length", "start", "source_start"))
+    for corner in (attrgetter("start", "source_end"), attrgetter("end", "source_start")):
+        longest = set({corner(match): match for match in matches}.values())
+        matches = [match for match in matches if match in longest]
+    for fixed, sliding in ((0, 1), (1, 0)):
+        cells = [((match.length, match[fixed], match[sliding] // match.length), match) for match in matches]
+        outer = {*dict(cells).values(), *dict(reversed(cells)).values()}
+        matches = [match for match in matches if match in outer]
+    return matches
+
+
 def chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
     """Split matches into chains that advance in both texts, the best chain first.
 

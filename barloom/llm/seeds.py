@@ -117,21 +117,26 @@ def _chunks(repeats: Repeats, batches: Batches) -> Iterator[np.ndarray]:
         yield np.hstack(parts)
 
 
-def _first_places(seeds: np.ndarray, docs: np.ndarray, positions: np.ndarray) -> tuple[list, np.ndarray, list]:
-    """The distinct seeds with their first places; then which rows lie at a later place, and those rows' matches."""
-    codes, distinct = pd.factorize(seeds)
-    first_docs, first_positions = np.full((2, len(distinct)), np.iinfo(np.int64).max)
-    np.minimum.at(first_docs, codes, docs)
-    in_first = docs == first_docs[codes]
-    np.minimum.at(first_positions, codes[in_first], positions[in_first])
-    later = np.flatnonzero(~in_first | (positions != first_positions[codes]))
-    matches = [docs[later], positions[later], first_docs[codes[later]], first_positions[codes[later]]]
-    return [distinct, first_docs, first_positions], later, matches
+def _later_places(seeds: np.ndarray, docs: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, list]:
+    """The rows that are not their seed's first place, and their matches with it. A text's rows must be in order."""
+    bits = len(seeds).bit_length()
+    keyed = np.sort(seeds << bits | np.arange(len(seeds)))
+    is_repeat = (keyed[1:] ^ keyed[:-1]) >> bits == 0
+    keyed = keyed[np.append(is_repeat, False) | np.append(False, is_repeat)]
+    rows, groups = keyed & (1 << bits) - 1, run_offsets(keyed >> bits)
+
+    def least(values: np.ndarray) -> np.ndarray:
+        return np.repeat(np.minimum.reduceat(values, groups[:-1]), np.diff(groups))
+
+    firsts = least(np.where(docs[rows] == least(docs[rows]), rows, len(seeds)))
+    later, firsts = np.divmod(np.sort((rows << bits | firsts)[rows != firsts]), 1 << bits)
+    return later, [docs[later], positions[later], docs[firsts], positions[firsts]]
 
 
 def _ask(repeats: Repeats, exchange: Exchange, batches: Batches):
     for chunk in _chunks(repeats, batches):
-        (seeds, docs, positions), _, echoes = _first_places(*chunk)
+        later, echoes = _later_places(*chunk)
+        seeds, docs, positions = (np.delete(column, later) for column in chunk)
         home = int(mix(docs[:1].view(np.uint64))[0]) % exchange.nodes
         nodes, keys = (seeds >> _KEY_BITS) % exchange.nodes, seeds & (1 << _KEY_BITS) - 1
         yield exchange.parcels("asks", home, nodes, keys, docs, positions, np.full(len(keys), home))
@@ -143,7 +148,7 @@ def _answer(exchange: Exchange, node: int, inbox: Inbox):
         yield exchange.parcels("echoes", node, *inbox.pop("echoes"))
     if "asks" in inbox:
         _, *asks, homes = inbox["asks"]
-        _, later, matches = _first_places(*asks)
+        later, matches = _later_places(*asks)
         yield exchange.parcels("answers", node, homes[later], *matches)
 
 

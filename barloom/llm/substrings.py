@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.chaining import Alignment, Match, align, chains, maximal_matches
+from barloom.llm.chaining import Alignment, Match, align, chains, maximal_matches, within_reach, without_echoes
 from barloom.llm.kernels import Batches, flat_bytes, map_batches, map_slices, offsets_of, owners, ranges, text_function
 from barloom.llm.seeds import JUNCTION, LEAD, POSITION_BITS, SEGMENT_WORDS, SOLID, Repeats, once_per_segment, seed_hints
 from barloom.llm.staging import lookup_side, settle
@@ -180,12 +180,20 @@ def _passages(repeats: Repeats, rows: Iterable[tuple]):
 
 
 def _cut_from(repeats: Repeats, words: np.ndarray, source: np.ndarray, uncut: np.ndarray) -> Iterator[Alignment]:
-    """Align along every chain that has an uncut word, and strike the passages out of ``uncut``."""
-    matches = maximal_matches(words, source, repeats.seed_words) if uncut.any() else []
+    """The passages that cut further words, struck out of ``uncut``. Echoes get a turn once the others have cut."""
+    matches = _useful_matches(repeats, words, source, uncut) if uncut.any() else []
     if sum(match.length - repeats.seed_words + 1 for match in matches) < repeats.least_seeds:
         return
+    cut_along, distinct = partial(_cut_along, repeats, words.tolist(), source.tolist(), uncut), without_echoes(matches)
+    passages = list(cut_along(distinct))
+    yield from passages
+    if passages and len(distinct) < len(matches):
+        yield from cut_along(matches)
+
+
+def _cut_along(repeats: Repeats, words: list, source: list, uncut: np.ndarray, matches: list) -> Iterator[Alignment]:
+    """Align along every chain of the matches that has an uncut word."""
     cover, matches = _without_redundant(repeats, matches, uncut)
-    words, source = words.tolist(), source.tolist()
     for chain in sorted(chains(matches), key=cover.isdisjoint):
         if any(uncut[match.start : match.end].any() for match in chain):
             for passage in align(words, source, chain, repeats.min_identity, repeats.min_words):
@@ -194,6 +202,17 @@ def _cut_from(repeats: Repeats, words: np.ndarray, source: np.ndarray, uncut: np
                     yield passage
 
 
+def _useful_matches(repeats: Repeats, words: np.ndarray, source: np.ndarray, uncut: np.ndarray) -> list[Match]:
+    """The exact matches that can be part of a passage; none if no uncut word can."""
+    own = within_reach(words, source, repeats.min_identity, repeats.min_words)
+    if not (own & uncut).any():
+        return []
+    other = within_reach(source, words, repeats.min_identity, repeats.min_words)
+    matches = maximal_matches(words, source, repeats.seed_words) if other.any() else []
+    own, other = offsets_of(own), offsets_of(other)
+    return [run for run in matches if own[run.start] < own[run.end] and other[run.source_start] < other[run.source_end]]
+
+
 def _without_redundant(repeats: Repeats, matches: list[Match], uncut: np.ndarray) -> tuple[set[Match], list[Match]]:
     """A few matches that cut all that long ones can, and with them the matches within reach of what they leave.
 

@@ -1,5 +1,5 @@
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barloom.llm import substrings
-from barloom.llm.chaining import Match, align, chains, maximal_matches
+from barloom.llm.chaining import Match, align, chains, maximal_matches, within_reach
 from barloom.llm.queries import passage_dedup
 from barloom.llm.seeds import Repeats
 from barloom.llm.substrings import remove_passages, repeated_passages
@@ -85,6 +85,24 @@ def test_maximal_matches_hold_every_common_run_once(words, source):
     assert not any((i - 1, j - 1) in common for i, j, _ in found)
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 7), st.sampled_from(["both"] * 6 + ["text", "source"])), max_size=14))
+def test_no_word_of_a_passage_is_out_of_reach(script):
+    words, source = ([word for word, home in script if home != other] for other in ("source", "text"))
+    texts = np.array(words, np.uint32), np.array(source, np.uint32)
+    own, other = within_reach(*texts, 0.8, 5), within_reach(*texts[::-1], 0.8, 5)
+    for (start, end), (first, beyond) in product(*(combinations(range(len(text) + 1), 2) for text in texts)):
+        longer = max(end - start, beyond - first)
+        if end - start >= 5 and 5 * edit_distance(words[start:end], source[first:beyond]) <= longer:
+            assert own[start:end].all() and other[first:beyond].all()
+
+
+def test_a_shared_line_or_a_short_run_of_one_word_is_out_of_reach():
+    line, stutter = np.arange(100, 130, dtype=np.uint32), np.ones(900, np.uint32)
+    assert not within_reach(np.arange(300, dtype=np.uint32), line, 0.8, 50).any()
+    assert not within_reach(np.concatenate([line, stutter[:39], line]), stutter, 0.8, 50).any()
+
+
 def test_an_alignment_counts_replaced_added_and_missing_words():
     source = list(range(100))
     words = [-1, -2, *source[10:30], -3, *source[31:50], -4, -5, *source[50:70], *source[71:90], -6, 91]
