@@ -23,6 +23,8 @@ def session_builder(app_name: str = "barloom") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         # Ordered work costs much per byte, so even a small micro-batch should keep all cores busy.
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k")
+        # Both the JVM and a Python worker hold several copies of each Arrow batch.
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )

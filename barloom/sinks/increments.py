@@ -56,14 +56,14 @@ class AppendTable:
 
 
 class CsvAppendTable(AppendTable):
-    """An append table for people to read: CSV files with a header, one folder per key."""
+    """An append table for people to read: CSV files with a header, in a level of folders per key."""
 
-    def __init__(self, folder: Folder, key: str):
+    def __init__(self, folder: Folder, *keys: str):
         super().__init__(folder)
-        self.key = key
+        self.keys = keys
 
     def _store(self, batch_id: int, rows: DataFrame, path: str) -> None:
-        rows.write.partitionBy(self.key).options(**CSV_OPTIONS).csv(path)
+        rows.write.partitionBy(*self.keys).options(**CSV_OPTIONS).csv(path)
 
     def _load(self, *paths: str) -> DataFrame:
         return self.folder.spark.read.options(multiLine=True, **CSV_OPTIONS).csv(list(paths))

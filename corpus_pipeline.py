@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input
-tables. All but the last return the columns of ``docs``.
+tables. All but the last return the columns of ``docs``, whatever further columns those are
+and however they are named. Every stage reads whole texts of any length, and gives no rows for none.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES OUTPUT
 """
@@ -18,7 +19,7 @@ from barloom.sinks.output import Output
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labelled ones rejects. Null and empty texts stay."""
+    """Drop the documents that a model of the labelled ones rejects. Null and empty texts stay, as do clean repeats."""
     packed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
     kept = learned_toxicity(spark, packed, sf_dir).where(F.col("score") < TOXIC_SCORE)
     return _like(docs, kept.select("row.*", "text"))
@@ -35,12 +36,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has, and drop the documents that this empties.
 
-    ``n_chars`` follows the cuts. All other rows, those with null or empty texts too, stay as they are.
+    A column ``n_chars`` follows the cuts. All other rows, those with null or empty texts too, stay as they are.
     """
     packed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
     cleaned = substrings.remove_passages(packed, substrings.repeated_passages(docs))
-    n_chars = F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.expr("IF(removed_words > 0, length(text), row.n_chars)"))
     return _like(docs, cleaned.where("removed_words = 0 OR text != ''").select(row.alias("row")).select("row.*"))
 
 

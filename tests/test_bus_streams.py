@@ -137,12 +137,12 @@ def test_journal(spark, tables, run, tmp_path):
     assert_same(run(records.event_journal_stream), expected, KEY)
     for session, events in grouped(expected, "session_id").items():
         lines = []
-        for file in sorted((tmp_path / "output" / "journal").glob(f"batch=*/session_id={session}/*.csv")):
+        for file in sorted((tmp_path / "output" / "journal").glob(f"batch=*/session_id={session}/date=*/*.csv")):
             header, *content = csv.reader(file.read_text("utf-8").splitlines())
             assert ",".join(header) == "Timestamp_Mercado,Regimen,Evento,Detalle,PnL_Flotante,PnL_Total_Historico"
             lines += content
         assert [line[3] for line in lines] == [event["detalle"] for event in events]
-    stored = CsvAppendTable(Folder(spark, str(tmp_path / "output" / "journal")), "session_id").read()
+    stored = CsvAppendTable(Folder(spark, str(tmp_path / "output" / "journal"))).read()
     assert sorted(line.Detalle for line in stored.collect()) == sorted(event["detalle"] for event in expected)
 
 
