@@ -12,8 +12,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 pytestmark = pytest.mark.usefixtures("tokenizer_dir")
 
 
-def run(spark, folder, documents, labels):
-    table(spark, documents, DOCUMENTS).write.parquet(str(folder / "documents.parquet"))
+def run(spark, folder, documents, labels, schema=DOCUMENTS):
+    table(spark, documents, schema).write.parquet(str(folder / "documents.parquet"))
     table(spark, labels, "doc_id long, toxic int").write.parquet(str(folder / "labels.parquet"))
     return records(corpus_pipeline.run(spark, str(folder), str(folder / "output")))
 
@@ -48,5 +48,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all(row["n_tokens"] == len(row["token_ids"]) > 0 for row in tokens)
 
 
+def test_a_very_long_text_is_handled_to_its_end_in_a_table_without_sizes(spark, default_sizes, tmp_path):
+    words = prose(random.Random(2), 200_000)
+    rows = [(1, " ".join(words[-60:]), "a"), (2, " ".join(words), "a"), (3, " ".join(words[9:]), "a")]
+    tokens = run(spark, tmp_path, rows, [(1, 0), (2, 0)], "doc_id long, text string, source string")
+    assert sorted((row["doc_id"], row["text"].split()) for row in tokens) == [(1, words[-60:]), (2, words[:-60])]
+
+
 def test_no_documents(spark, tmp_path):
     assert run(spark, tmp_path, [], []) == []
