@@ -3,14 +3,14 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 
-from barloom.llm.kernels import offsets_of, ranges
-from barloom.llm.words import run_hashes
+from barloom.llm.kernels import GOLDEN, offsets_of, ranges
 
 # The cost of each word that a chain skips in either text, in matched words.
 _GAP_COST = 1 / 16
@@ -69,14 +69,15 @@ def within_reach(words: np.ndarray, other: np.ndarray, min_identity: float, min_
     An edit breaks one word and at most two pairs of words. So a passage is a span in which a
     certain share of each also occurs in the other text.
     """
-    possible, starts = np.ones(len(words), dtype=bool), np.arange(len(words))
-    singles = [text.astype(np.uint16) for text in (words, other)]
+    possible, starts, singles = True, np.arange(len(words)), [text.astype(np.uint16) for text in (words, other)]
     for width, (own, theirs) in ((2, [3 * text[:-1] + text[1:] for text in singles]), (1, singles)):
         occurs, share = np.zeros(1 << 16, dtype=bool), 1 - width * (1 - min_identity + _ROUNDING)
-        occurs[theirs] = True
+        occurs.put(theirs, True)
+        if np.count_nonzero(shared := occurs.take(own)) < share * min_words - width + 1:
+            return np.zeros(len(words), dtype=bool)
         # The shorter side of a passage is measured by the length of the longer, which may reach past its end.
         surplus = np.full(1 + len(words) + min_words, -share)
-        surplus[1 : 1 + len(own)] += occurs.take(own)
+        surplus[1 : 1 + len(own)] += shared
         best_ahead = np.maximum.accumulate(surplus.cumsum(out=surplus)[::-1])
         ends = len(surplus) + width - 2 - best_ahead.searchsorted(surplus[: len(words)] - (width - 1) * (1 - share))
         possible &= np.maximum.accumulate(ends * (ends - starts >= min_words)) > starts
@@ -93,18 +94,25 @@ def maximal_matches(words: np.ndarray, source: np.ndarray, least: int) -> list[M
     if min(len(words), len(source)) < least:
         return []
     both, step = np.concatenate([words, source]).astype(np.uint64), 1 << 34
-    runs = step * np.unique(run_hashes(both, np.arange(len(both) - least + 1), least), return_inverse=True)[1]
+    hashes = reduce(lambda so_far, skipped: so_far[:-1] * GOLDEN + both[skipped:], range(1, least), both)
+    order, runs = hashes.argsort(), np.zeros(len(hashes), np.int64)
+    runs[order[1:]] = step * (hashes[order[1:]] != hashes[order[:-1]]).cumsum()
     own, other = runs[: len(words) - least + 1], runs[len(words) :]
+    bounds = offsets_of(np.bincount(other // step, minlength=len(runs)))
+    low, high = bounds[own // step], bounds[own // step + 1]
     # Beyond its edges each text has a word that equals no other.
     words, source = np.concatenate([[1 << 32], words, [1 << 32]]), np.concatenate([[2 << 32], source, [2 << 32]])
 
     def ends(beside: int) -> tuple[np.ndarray, np.ndarray]:
         asked, held = own + words[beside : beside + len(own)], other + source[beside : beside + len(other)]
-        order = np.argsort(held)
-        low, same, beyond, high = np.searchsorted(held[order], [own, asked, asked + 1, own + step])
-        counts = np.concatenate([same - low, high - beyond])
-        places = np.repeat(np.arange(len(counts)) % len(own), counts)
-        source_places = order[ranges(np.concatenate([low, beyond]), counts)]
+        order = held.argsort()
+        held = np.append(held[order], -1)
+        # Within a copy, all of a run's places in the source have the same word beside them as here.
+        edges = ((low < high) & ((held[low] != asked) | (held[high - 1] != asked))).nonzero()[0]
+        same, beyond = held[:-1].searchsorted([asked[edges], asked[edges] + 1])
+        counts = np.concatenate([same - low[edges], high[edges] - beyond])
+        places = np.concatenate([edges, edges]).repeat(counts)
+        source_places = order[ranges(np.concatenate([low[edges], beyond]), counts)]
         by_diagonal = np.lexsort((places, source_places - places))
         return places[by_diagonal], source_places[by_diagonal]
 
@@ -224,6 +232,9 @@ def _passages(path: list[Match], min_identity: float, min_words: int) -> Iterato
 
     A gap of more edits than the shortest passage may have is spared if the runs on each side are a passage without it.
     """
+    if len(path) == 1:
+        yield Alignment(path[0].start, path[0].end, path[0].source_start, path[0].source_end, 0)
+        return
     starts, source_starts, lengths = np.array(path).T
     ends, source_ends, edit_share = starts + lengths, source_starts + lengths, 1 - min_identity + _ROUNDING
     gaps = np.maximum(starts[1:] - ends[:-1], source_starts[1:] - source_ends[:-1])

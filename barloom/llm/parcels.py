@@ -78,15 +78,16 @@ def _dealt(stride: int, label: str, sender: int, records: Columns) -> Columns:
     order = np.argsort((runs - runs.min()).astype(np.min_scalar_type(np.ptp(runs))), kind="stable")
     bounds, planes = run_offsets(runs[order]), []
     for column in records:
-        values = column[order].astype(np.int64, copy=False)
-        steps = np.diff(values, prepend=0)
+        values = column.astype(np.int32 if max(int(column.max()), -int(column.min())) < 1 << 30 else np.int64)[order]
+        steps = values - np.roll(values, 1)
         steps[bounds[:-1]] = values[bounds[:-1]]
-        unsigned = ((steps << 1) ^ (steps >> 63)).view("<u8")
-        planes.append(unsigned.view(np.uint8).reshape(-1, 8).T[: (int(unsigned.max()).bit_length() + 7) // 8].copy())
-    widths, planes = bytes(map(len, planes)), np.vstack(planes)
+        unsigned = ((steps << 1) ^ (steps >> 8 * steps.itemsize - 1)).view(f"u{steps.itemsize}")
+        shifts = range(0, max(int(unsigned.max()).bit_length(), 1), 8)
+        planes.append([(unsigned >> shift).astype(np.uint8) for shift in shifts])
+    widths, planes = bytes(map(len, planes)), sum(planes, [])
 
     def packed(start: int, end: int) -> bytes:
-        body = pa.compress(planes[:, start:end].tobytes(), _CODEC, asbytes=True)
+        body = pa.compress(b"".join(plane[start:end] for plane in planes), _CODEC, asbytes=True)
         return struct.pack(_HEADER, end - start, len(widths)) + widths + body
 
     data = [packed(start, end) for start, end in pairwise(bounds.tolist())]
@@ -97,9 +98,10 @@ def _unpacked(data: bytes) -> np.ndarray:
     (count, columns), skipped = struct.unpack_from(_HEADER, data), struct.calcsize(_HEADER)
     bounds = offsets_of(np.frombuffer(data, np.uint8, columns, skipped)).tolist()
     body = pa.decompress(data[skipped + columns :], count * bounds[-1], _CODEC, asbytes=True)
-    planes, wide = np.frombuffer(body, np.uint8).reshape(bounds[-1], count), np.zeros((columns, count, 8), np.uint8)
-    for column, (first, beyond) in enumerate(pairwise(bounds)):
-        for byte, plane in enumerate(planes[first:beyond]):
-            wide[column, :, byte] = plane
-    unsigned = wide.view("<u8")[..., 0]
-    return np.cumsum((unsigned >> 1).view(np.int64) ^ -(unsigned & 1).view(np.int64), axis=1)
+    planes, steps = np.frombuffer(body, np.uint8).reshape(bounds[-1], count), np.empty((columns, count), np.int64)
+    for column, (first, beyond) in zip(steps, pairwise(bounds)):
+        unsigned = planes[beyond - 1].astype(np.min_scalar_type(256 ** (beyond - first) - 1))
+        for plane in planes[first : beyond - 1][::-1]:
+            unsigned = unsigned << 8 | plane
+        column[:] = ((unsigned >> 1) ^ -(unsigned & 1)).view(f"i{unsigned.itemsize}")
+    return steps.cumsum(axis=1, out=steps)

@@ -187,7 +187,7 @@ def _cut_from(repeats: Repeats, words: np.ndarray, source: np.ndarray, uncut: np
     cut_along, distinct = partial(_cut_along, repeats, words.tolist(), source.tolist(), uncut), without_echoes(matches)
     passages = list(cut_along(distinct))
     yield from passages
-    if passages and len(distinct) < len(matches):
+    if passages and len(distinct) < len(matches) and uncut.any():
         yield from cut_along(matches)
 
 
@@ -204,13 +204,15 @@ def _cut_along(repeats: Repeats, words: list, source: list, uncut: np.ndarray, m
 
 def _useful_matches(repeats: Repeats, words: np.ndarray, source: np.ndarray, uncut: np.ndarray) -> list[Match]:
     """The exact matches that can be part of a passage; none if no uncut word can."""
+    if len(words) >= repeats.min_words and words.tobytes() == source.tobytes():
+        return [Match(0, 0, len(words))]
     own = within_reach(words, source, repeats.min_identity, repeats.min_words)
     if not (own & uncut).any():
         return []
     other = within_reach(source, words, repeats.min_identity, repeats.min_words)
     matches = maximal_matches(words, source, repeats.seed_words) if other.any() else []
-    own, other = offsets_of(own), offsets_of(other)
-    return [run for run in matches if own[run.start] < own[run.end] and other[run.source_start] < other[run.source_end]]
+    own, other = own.tobytes(), other.tobytes()
+    return [run for run in matches if 1 in own[run.start : run.end] and 1 in other[run.source_start : run.source_end]]
 
 
 def _without_redundant(repeats: Repeats, matches: list[Match], uncut: np.ndarray) -> tuple[set[Match], list[Match]]:
