@@ -72,7 +72,8 @@ def test_odd_rows(spark):
     items += [(None, "no id here"), (6, "la " * 30)]
     long = " ".join(prose(random.Random(2), 20_000))
     documents = [(1, f"So: {question.replace(' ', ' - ')}."), (1, "another text"), (2, question.replace("É", "é"))]
-    documents += [(3, "zebra ZEBRAS two"), (4, "words two  words"), (None, "No id here"), (5, None), (6, ""), (7, "...")]
+    documents += [(3, "zebra ZEBRAS two"), (4, "words two  words"), (None, "No id here")]
+    documents += [(5, None), (6, ""), (7, "...")]
     documents += [(8, f"{long} {question}"), (9, "la " * 9), (10, "la " * 500), documents[0]]
     assert assert_like_brute_force(spark, documents, items) == 7
 
