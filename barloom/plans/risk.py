@@ -20,7 +20,7 @@ from barloom.operators.management import (
     with_trade_levels,
 )
 from barloom.operators.relational import project, summarize
-from barloom.operators.series import as_of, total, window
+from barloom.operators.series import as_of, total
 from barloom.plans.trading import history_consensus, history_ledger
 from barloom.rules import DEFAULT_RULES, LOST_CONVICTION, TradingRules
 from barloom.session import materialize
