@@ -52,7 +52,7 @@ def basket_hits(days: DataFrame, target: float, rules: TradingRules) -> DataFram
 def trade_with_hits(days: DataFrame, hits: DataFrame, rules: TradingRules) -> DataFrame:
     """The ledger of ``trading_days`` in which every cluster of a day closes at each of its ``hits``.
 
-    A symbol that has no bar at a hit gets a row at its latest price, with ``is_bar`` false.
+    A symbol that has no bar at a hit, but an earlier one that day, gets a row at that price with ``is_bar`` false.
     """
     alerts = days.select(HISTORY.slice_keys).distinct().join(hits.select("day", "bar_ts"), "day")
     timeline = stack(project(days, "*", is_bar="true"), project(alerts, "*", is_bar="false", ends_day="false"))
@@ -63,7 +63,7 @@ def trade_with_hits(days: DataFrame, hits: DataFrame, rules: TradingRules) -> Da
         is_needed=f"is_bar OR lag(bar_ts) {in_day} < bar_ts",
         close_price=f"last(close_price, true) {in_day}",
     )
-    return trade_bars(timeline.where("is_needed"), rules, basket_hit="is_hit")
+    return trade_bars(timeline.where("is_needed AND close_price IS NOT NULL"), rules, basket_hit="is_hit")
 
 
 def _hits(target: float) -> str:

@@ -41,11 +41,12 @@ def test_the_basket_exit_equals_one_loop_over_all_symbols(spark, tables, consens
 
 
 def test_a_hit_closes_losers_and_symbols_without_a_bar_and_trading_resumes(spark, tmp_path):
-    history = history_of({"UP": [100, 130, 160, 200, 240], "DOWN": [50, 49]})
+    # LATE has its first bar after both hits.
+    history = history_of({"UP": [100, 130, 160, 200, 240], "DOWN": [50, 49], "LATE": [None] * 5 + [10, 99]})
     tables = Tables.create(tmp_path, market_history=history, expert_votes=[], expert_weights=[])
     closes = basket_exit_closes(spark, tables.path, account=8900, target_percent=1)
     rows = sorted((row["bar_ts"].minute, row["symbol"], row["orders"], row["final_pnl"]) for row in records(closes))
-    assert rows == [(2, "DOWN", 2, -1), (2, "UP", 2, 90), (4, "UP", 2, 120)]
+    assert rows == [(2, "DOWN", 2, -1), (2, "UP", 2, 90), (4, "UP", 2, 120), (6, "LATE", 1, 89), (6, "UP", 1, 0)]
     assert {row["razon"] for row in records(closes)} == {"OBJETIVO_CESTA"}
 
 
