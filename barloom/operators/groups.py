@@ -29,6 +29,8 @@ FOLD_STATE = "fold_state"
 FOLD_ENTRY = "fold_entry"
 
 _LANES = 256
+# A pack takes no further group once it has this many rows, as a kernel holds several copies of each.
+PACK_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -157,6 +159,7 @@ def fold_lanes(
 
     ``new_state(lanes)`` has an array per attribute. Its ``step`` takes and returns an array per
     column, and replaces its attributes instead of writing into them. Only doubles may be null.
+    A task holds ``PACK_ROWS`` rows and one more lane at most, however many it folds.
     """
     added = StructType.fromDDL(adds)
     resumable = FOLD_STATE in rows.columns
@@ -282,7 +285,7 @@ def _packs(batches: Iterator[pa.RecordBatch], keys: Sequence[str], groups_per_pa
     for batch, starts_group in _with_group_starts(batches, keys):
         for start, end in _runs(starts_group):
             if starts_group[start]:
-                if len(starts) == groups_per_pack:
+                if len(starts) == groups_per_pack or length >= PACK_ROWS:
                     yield Pack(pa.concat_batches(pieces), np.array(starts))
                     pieces, starts, length = [], [], 0
                 starts.append(length)
