@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from barloom.functions.clock import TIMEFRAME_SECONDS, period_start, utc_day
 from barloom.functions.signals import REGIME
 from barloom.operators.relational import newest, project, summarize
-from barloom.operators.series import Series, arrivals
+from barloom.operators.series import Series, arrivals, window
 
 # A day holds at most 1,440 bars of a series, which bounds every slice.
 HISTORY = Series(("symbol",), "bar_ts", "day")
@@ -49,6 +49,18 @@ def last_versions(history: DataFrame, *columns: str) -> DataFrame:
     return project(current, *BAR_KEY, *last, "versions", day=utc_day("bar_ts"))
 
 
+def history_blocks(history: DataFrame, *columns: str, before: int = 0, after: int = 0) -> DataFrame:
+    """``HISTORY.blocks`` of the ``history_bars``, for many of the history's own ``columns``.
+
+    The task that numbers a symbol's day also picks its last versions, which spares the columns a shuffle.
+    """
+    kept = list(dict.fromkeys([*BAR_KEY, "close_price", *columns]))
+    versions = project(history, "row_id", *kept, day=utc_day("bar_ts"))
+    is_last = f"NOT lead(bar_ts) OVER ({window(HISTORY.slice_keys, 'bar_ts, row_id')}) <=> bar_ts"
+    bars = project(versions, "*", is_last=is_last).where(f"is_last AND {HAS_PRICE}")
+    return HISTORY.blocks(bars.select(*kept, "day"), before, after)
+
+
 def polled_bars(polls: DataFrame, *columns: str) -> DataFrame:
     """The last poll of each terminal bar: symbol, timeframe, bar_ts, day and ``columns``."""
     current = newest(polls, ("epoch_s", "symbol", "timeframe"), "poll_id", columns)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.literals import number
-from barloom.operators.bars import BAR_KEY, HISTORY, history_bars
+from barloom.operators.bars import BAR_KEY, HISTORY, history_blocks
 from barloom.operators.groups import Pack, dense_array, map_groups, nested_lists
 from barloom.operators.relational import derive, project
 from barloom.sources.schemas import FAN
@@ -127,8 +127,9 @@ def labelled_blocks(history: DataFrame, specs: Sequence[SampleSpec]) -> DataFram
     specs must share their features.
     """
     features = specs[0].window.features
-    blocks = HISTORY.blocks(
-        history_bars(history, "atr_rel", *features),
+    blocks = history_blocks(
+        history,
+        *("atr_rel", *features),
         before=max(spec.window.length for spec in specs),
         after=max(spec.target.horizon for spec in specs),
     )
@@ -155,7 +156,7 @@ def training_samples(history: DataFrame, spec: SampleSpec, pooled: bool = False,
 
 def live_windows(history: DataFrame, spec: WindowSpec, pooled: bool = False) -> DataFrame:
     """Every bar with the full window that ends at it, as a live model sees it: nulls count as 0."""
-    blocks = HISTORY.blocks(history_bars(history, *spec.features), before=spec.length - 1)
+    blocks = history_blocks(history, *spec.features, before=spec.length - 1)
     wanted = f"is_own AND position >= {spec.length - 1}"
     return cut_windows(blocks, HISTORY.block_keys, spec, wanted, BAR_KEY, pooled=pooled)
 
