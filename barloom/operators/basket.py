@@ -1,23 +1,86 @@
 """The joint PnL of all symbols, and the exit that closes every position when it reaches a target.
 
 The exit couples all symbols of a day, but only through the times of its *hits*. Given those, every
-symbol's day folds on its own as usual. So the hits are found as a fixed point: fold with the hits assumed
-so far, add up the basket, and read the hits off that. A basket depends only on earlier hits, so each pass
-gets at least one more hit of every day right. A day is done when its hits reproduce themselves.
+symbol's day folds on its own as usual. Each hit depends on those before it, so they are found in one walk
+through the day, with all its symbols side by side. Days do not affect each other, and are spread over the tasks.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barloom.functions.amounts import exact
-from barloom.functions.literals import number
-from barloom.operators.account import trade_bars
+from barloom.functions.amounts import PNL_DECIMALS, exact
+from barloom.functions.clock import MICROS_PER_SECOND, SECONDS_PER_DAY
+from barloom.functions.signals import fired_direction
+from barloom.operators.account import Accounts, trade_bars
 from barloom.operators.bars import HISTORY
+from barloom.operators.groups import Pack, map_moments
 from barloom.operators.relational import derive, project, stack, summarize
 from barloom.operators.series import window
 from barloom.rules import TradingRules
 from barloom.session import materialize
 
-_NO_HITS = "CAST(array() AS array<struct<bar_ts timestamp, basket decimal(38, 2)>>)"
+
+class Portfolios:
+    """Many days side by side: each one's basket and base, and a lane for each of its symbols. Sums are in cents."""
+
+    def __init__(self, target: float, rules: TradingRules):
+        self.target, self.rules, self.accounts = target, rules, Accounts(0)
+        self.day_numbers, self.lane_numbers = {}, {}
+        self.basket, self.base, self.price, self.worth = np.zeros((4, 0))
+        self.day = np.zeros(0, np.int64)
+
+    def __call__(self, pack: Pack) -> Iterator[tuple[np.ndarray, dict]]:
+        """One bar of each hit in these minutes, with the basket."""
+        days, lanes = self._admit(pack)
+        columns = days, lanes, pack["close_price"], pack["consenso"], pack["direction"]
+        minutes = zip(pack["moment"][pack.starts], pairwise([*pack.starts, len(pack)]))
+        found = np.concatenate([self._minute(at, *(own[start:end] for own in columns)) for at, (start, end) in minutes])
+        hits = np.flatnonzero(~np.isnan(found))
+        yield hits, {"basket": found[hits] / 100}
+
+    def _admit(self, pack: Pack) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's day and lane. Those not seen before start from nothing."""
+        days, lanes = _numbered(pack.rows["day"], self.day_numbers), _numbered(pack.rows["lane"], self.lane_numbers)
+        new_days, new_lanes = len(self.day_numbers) - len(self.base), len(self.lane_numbers) - len(self.day)
+        self.basket, self.base = (np.pad(own, (0, new_days)) for own in (self.basket, self.base))
+        self.day, self.price, self.worth = (np.pad(own, (0, new_lanes)) for own in (self.day, self.price, self.worth))
+        for name, blank in vars(Accounts(new_lanes)).items():
+            setattr(self.accounts, name, np.append(getattr(self.accounts, name), blank))
+        self.day[lanes] = days
+        return days, lanes
+
+    def _minute(self, at: int, days: np.ndarray, lanes: np.ndarray, price: np.ndarray, *votes) -> np.ndarray:
+        """Trade one minute's bars. Gives the basket on one bar of each day that has a hit, and NaN on the others."""
+        self.price[lanes] = price
+        # The status comes before the basket rule, so it is the same with a hit as without.
+        after, worth = self._tried(lanes, at, *votes, np.zeros(len(lanes), bool))
+        np.add.at(self.basket, days, worth - self.worth[lanes])
+        self.worth[lanes] = worth
+        found, is_hit = np.full(len(lanes), np.nan), (self.basket[days] - self.base[days]) / 100 >= self.target
+        if is_hit.any():
+            hit_days, first = np.unique(days[is_hit], return_index=True)
+            found[np.flatnonzero(is_hit)[first]] = self.base[hit_days] = self.basket[hit_days]
+            after, _ = self._tried(lanes, at, *votes, is_hit)
+            idle = np.setdiff1d(np.flatnonzero(np.isin(self.day, hit_days)), lanes, assume_unique=True)
+            self._adopt(idle, self._tried(idle, at, np.nan, 0, np.ones(len(idle), bool))[0])
+        self._adopt(lanes, after)
+        return found
+
+    def _tried(self, lanes: np.ndarray, at: int, consensus, direction, is_hit: np.ndarray) -> tuple:
+        """A copy of some accounts after a step at their latest price, and the worth that its status shows."""
+        accounts = Accounts(0)
+        vars(accounts).update({name: values[lanes] for name, values in vars(self.accounts).items()})
+        _, floating, daily, *_ = accounts.step(self.rules, at, self.price[lanes], 0, 0, consensus, direction, 0, is_hit)
+        return accounts, _cents(daily) + _cents(floating)
+
+    def _adopt(self, lanes: np.ndarray, accounts: Accounts) -> None:
+        for name, values in vars(accounts).items():
+            getattr(self.accounts, name)[lanes] = values
 
 
 def baskets(ledger: DataFrame) -> DataFrame:
@@ -38,15 +101,18 @@ def baskets(ledger: DataFrame) -> DataFrame:
 def basket_hits(days: DataFrame, target: float, rules: TradingRules) -> DataFrame:
     """The day, bar_ts and basket of each time that the basket has gained ``target`` since midnight or the last hit.
 
-    ``days`` are stored ``trading_days``. A pass folds only the days that are not done.
+    The ``trading_days`` are read once, however many hits they have, and the result is stored. A task
+    keeps the accounts of its days, but not their bars.
     """
-    assumed = materialize(project(days.select("day").distinct(), "day", hits=_NO_HITS, is_done="false"))
-    while not (pending := assumed.where("NOT is_done")).isEmpty():
-        ledger = trade_with_hits(days.join(pending, "day", "semi"), pending.selectExpr("day", "inline(hits)"), rules)
-        found = summarize(baskets(ledger.where("is_bar")), ["day"], found=_hits(target)).join(pending, "day")
-        checked = project(found, "day", "found AS hits", "found.bar_ts = hits.bar_ts AS is_done")
-        assumed = materialize(stack(assumed.where("is_done"), checked).repartition("day"))
-    return assumed.selectExpr("day", "inline(hits)")
+    bars = project(
+        days.where("NOT ends_day"),
+        *("day", "bar_ts", "close_price", "consenso"),
+        direction=fired_direction(rules),
+        lane="concat(unix_date(day), ' ', symbol)",
+        moment=f"pmod(unix_micros(bar_ts), {SECONDS_PER_DAY * MICROS_PER_SECOND})",
+    )
+    portfolios = partial(Portfolios, target, rules)
+    return materialize(map_moments(bars, ["day"], "moment", portfolios, ["day", "bar_ts"], "basket double"))
 
 
 def trade_with_hits(days: DataFrame, hits: DataFrame, rules: TradingRules) -> DataFrame:
@@ -66,8 +132,14 @@ def trade_with_hits(days: DataFrame, hits: DataFrame, rules: TradingRules) -> Da
     return trade_bars(timeline.where("is_needed AND close_price IS NOT NULL"), rules, basket_hit="is_hit")
 
 
-def _hits(target: float) -> str:
-    """An aggregate over one day's baskets, of which there is at most one per minute."""
-    is_hit = f"double(minute.basket - coalesce(try_element_at(hits, -1).basket, 0)) >= {number(target)}"
-    minutes = "sort_array(collect_list(struct(bar_ts, CAST(basket AS decimal(38, 2)) AS basket)))"
-    return f"aggregate({minutes}, {_NO_HITS}, (hits, minute) -> IF({is_hit}, array_append(hits, minute), hits))"
+def _numbered(keys: pa.Array, numbers: dict) -> np.ndarray:
+    """The number of each key. A new key is entered in ``numbers`` with the next one."""
+    coded = keys.dictionary_encode()
+    known = [numbers.setdefault(key, len(numbers)) for key in coded.dictionary.to_pylist()]
+    return np.array(known)[coded.indices.to_numpy()]
+
+
+def _cents(amount: np.ndarray) -> np.ndarray:
+    """Whole cents, rounded like a status: to six places, and then half-even to two."""
+    fraction, whole = np.modf(amount)
+    return 100 * whole + np.rint(np.rint(fraction * 10**PNL_DECIMALS) / 10 ** (PNL_DECIMALS - 2))

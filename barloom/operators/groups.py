@@ -66,21 +66,20 @@ def map_groups(
     The kernel yields pairs of row indices and new columns, declared in ``adds``. Each index
     gives an output row with the ``keep`` columns of that input row. NaN becomes null.
     """
-    added = StructType.fromDDL(adds)
-    types = {field.name: to_arrow_type(field.dataType) for field in added}
-    keep = list(keep)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pack in _packs(batches, keys, groups_per_pack):
-            for indices, columns in kernel(pack):
-                if len(indices):
-                    kept = [pack.rows[name].take(indices) for name in keep]
-                    new = [_as_arrow(columns[name], kind) for name, kind in types.items()]
-                    yield pa.record_batch(kept + new, names=keep + list(types))
-
     # Kernels cost far more than their input's size suggests, so Spark must not merge the partitions.
     grouped = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys, F.expr(order))
-    return grouped.mapInArrow(run, StructType([rows.schema[name] for name in keep] + added.fields))
+    return _map_packs(grouped, keys, lambda: kernel, keep, adds, groups_per_pack)
+
+
+def map_moments(
+    rows: DataFrame, keys: Sequence[str], moment: str, new_kernel: Callable[[], Kernel], keep: Sequence[str], adds: str
+) -> DataFrame:
+    """Like ``map_groups``, for groups of any size, which stream past a kernel that keeps their state.
+
+    Each task has its own ``new_kernel()`` and walks all its groups together, in order of the column
+    ``moment``. So the ``starts`` of a pack are those of its moments.
+    """
+    return _map_packs(rows.repartition(*keys).sortWithinPartitions(moment), [moment], new_kernel, keep, adds, PACK_ROWS)
 
 
 def fold_rows(
@@ -217,6 +216,25 @@ def dense_array(lists: pa.Array, *shape: int) -> np.ndarray:
     return pc.list_flatten(lists, recursive=True).to_numpy(zero_copy_only=False).reshape(len(lists), *shape)
 
 
+def _map_packs(
+    ordered: DataFrame, keys: Sequence[str], new_kernel: Callable, keep: Sequence[str], adds: str, groups_per_pack: int
+) -> DataFrame:
+    added = StructType.fromDDL(adds)
+    types = {field.name: to_arrow_type(field.dataType) for field in added}
+    keep = list(keep)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kernel = new_kernel()
+        for pack in _packs(batches, keys, groups_per_pack):
+            for indices, columns in kernel(pack):
+                if len(indices):
+                    kept = [pack.rows[name].take(indices) for name in keep]
+                    new = [_as_arrow(columns[name], kind) for name, kind in types.items()]
+                    yield pa.record_batch(kept + new, names=keep + list(types))
+
+    return ordered.mapInArrow(run, StructType([ordered.schema[name] for name in keep] + added.fields))
+
+
 def _advance(state, settings: tuple, inputs: list, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list]:
     """Step every lane to its end. Returns the rows in the order walked, and the result columns in that order."""
     final, lanes, walked, results = dict(vars(state)), np.arange(len(starts)), [starts[:0]], []

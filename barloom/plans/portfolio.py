@@ -36,7 +36,7 @@ def basket_exit_closes(
     hits = basket_hits(days, account * target_percent / 100, rules)
     tables = Output(spark, output_dir).save_all(
         closes=bar_closes(trade_with_hits(days, hits, rules)),
-        hits=project(hits, trade_date="day", hit_ts="bar_ts", basket="double(basket)"),
+        hits=project(hits, trade_date="day", hit_ts="bar_ts", basket="basket"),
     )
     return tables["closes"]
 

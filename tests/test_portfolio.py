@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pytest
 
+from barloom.operators import basket
 from barloom.operators.bars import history_bars
 from barloom.operators.correlation import daily_returns, risk_factors
 from barloom.operators.excursions import with_excursions
@@ -15,6 +16,7 @@ from barloom.plans.portfolio import basket_exit_closes, risk_factor_exposure
 from barloom.plans.risk import basket_target
 from barloom.plans.risk_sql import SYMBOL_CORRELATION
 from barloom.plans.trading_sql import WEIGHTED_CONSENSUS
+from barloom.session import materialize
 from barloom.sources.gateway import IS_SOUND_TICK
 from barloom.sources.tables import read_table
 from barloom.streaming.records import position_ledger_merge
@@ -31,8 +33,20 @@ def consensus(tables):
     return tables.sql(WEIGHTED_CONSENSUS)
 
 
-def test_the_basket_exit_equals_one_loop_over_all_symbols(spark, tables, consensus, tmp_path):
-    closes, hits = plain.trade_basket(consensus, 8000)
+def tripled(tables: Tables, folder) -> Tables:
+    """Every symbol three times over, as the made-up ones alone stay short of the basket's target."""
+
+    def copies(name: str, key: str) -> list[dict]:
+        rows = tables.rows(name)
+        return [row | {key: 3 * row[key] + n, "symbol": row["symbol"] + "'" * n} for n in range(3) for row in rows]
+
+    inputs = {"market_history": copies("market_history", "row_id"), "expert_votes": copies("expert_votes", "vote_id")}
+    return Tables.create(folder, **inputs, expert_weights=tables.rows("expert_weights"))
+
+
+def test_the_basket_exit_equals_one_loop_over_all_symbols(spark, tables, tmp_path):
+    tables = tripled(tables, tmp_path / "input")
+    closes, hits = plain.trade_basket(tables.sql(WEIGHTED_CONSENSUS), 8000)
     assert hits
     assert_same(basket_exit_closes(spark, tables.path, str(tmp_path)), closes, KEY)
     assert_same(saved(spark, tmp_path, "hits"), hits, ["hit_ts"])
@@ -40,6 +54,21 @@ def test_the_basket_exit_equals_one_loop_over_all_symbols(spark, tables, consens
     assert firsts == {day["hit_ts"] for day in records(basket_target(spark, tables.path))} - {None}
 
 
+def test_days_with_many_hits_take_no_further_passes(spark, tables, consensus, tmp_path, monkeypatch):
+    passes = []
+
+    def stored_once(rows):
+        assert not passes
+        passes.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(basket, "materialize", stored_once)
+    closes, hits = plain.trade_basket(consensus, 20)
+    assert max(map(len, grouped(hits, "trade_date").values())) > 10
+    assert_same(basket_exit_closes(spark, tables.path, str(tmp_path), account=1000), closes, KEY)
+    assert_same(saved(spark, tmp_path, "hits"), hits, ["hit_ts"])
+
+
 def test_a_hit_closes_losers_and_symbols_without_a_bar_and_trading_resumes(spark, tmp_path):
     # LATE has its first bar after both hits.
     history = history_of({"UP": [100, 130, 160, 200, 240], "DOWN": [50, 49], "LATE": [None] * 5 + [10, 99]})
