@@ -72,10 +72,10 @@ def bars_in_context(history: DataFrame, *columns: str) -> DataFrame:
     return bars.selectExpr("*", "coalesce(previous_regime, 0) AS regime_in_force")
 
 
-def cast_votes(bars: DataFrame, panel: Sequence[Expert]) -> DataFrame:
-    """One vote per bar and expert, all from one pass over the bars."""
+def cast_votes(bars: DataFrame, panel: Sequence[Expert], explained: bool = True) -> DataFrame:
+    """One vote per bar and expert, all from one pass over the bars. Only ``explained`` votes have a ``meta`` text."""
     require_distinct([expert.experto_id for expert in panel])
-    return bars.select(*BAR_KEY, F.inline(F.array(*map(_ballot, panel))))
+    return bars.select(*BAR_KEY, F.inline(F.array(*(_ballot(expert, explained) for expert in panel))))
 
 
 def require_distinct(ids: Sequence[str]) -> None:
@@ -83,6 +83,6 @@ def require_distinct(ids: Sequence[str]) -> None:
         raise ValueError(f"Expert ids must differ: {ids}")
 
 
-def _ballot(expert: Expert) -> Column:
+def _ballot(expert: Expert, explained: bool) -> Column:
     parts = expert.part("voto", "int"), expert.part("confianza", "double"), expert.part("meta", "string")
-    return F.struct(F.lit(expert.experto_id).alias("experto_id"), *parts)
+    return F.struct(F.lit(expert.experto_id).alias("experto_id"), *(parts if explained else parts[:-1]))

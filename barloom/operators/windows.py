@@ -14,11 +14,13 @@ from barloom.functions.literals import number
 from barloom.operators.bars import BAR_KEY, HISTORY, history_blocks
 from barloom.operators.groups import Pack, dense_array, map_groups, nested_lists
 from barloom.operators.relational import derive, project
+from barloom.session import shuffle_partitions
 from barloom.sources.schemas import FAN
 
 # Keeps the z-score of a nearly constant feature finite.
 STD_EPSILON = 1e-8
 WINDOWS_AT_ONCE = 256
+_SHORT_HISTORY_ROWS = 100_000
 
 NEUTRAL, BUY, SELL = CLASSES = (0, 1, 2)
 
@@ -42,17 +44,18 @@ class WindowSpec:
 
     def cut(self, values: np.ndarray, last_rows: np.ndarray) -> np.ndarray:
         """The scaled windows that end at ``last_rows`` of a (bar x feature) matrix."""
-        windows = values[last_rows[:, None] + np.arange(1 - self.length, 1)]
+        # With the bars as the outermost axis, each step works on long contiguous runs.
+        windows = values.take(np.arange(1 - self.length, 1)[:, None] + last_rows, axis=0)
         if self.rebased:
-            base = windows[:, :1, :1].copy()
+            base = windows[0, :, :1].copy()
             windows[..., : self.rebased] = (windows[..., : self.rebased] - base) / base
         else:
             # Measuring from the first bar makes a constant feature exactly 0.
-            windows -= windows[:, :1].copy()
-            windows -= windows.mean(axis=1, keepdims=True)
-            deviation = np.sqrt(np.einsum("wbf,wbf->wf", windows, windows) / self.length)
-            windows /= deviation[:, None] + STD_EPSILON
-        return windows.astype(np.float32)
+            windows -= windows[0].copy()
+            windows -= windows.mean(axis=0)
+            deviation = np.sqrt(np.einsum("bwf,bwf->wf", windows, windows) / self.length)
+            windows /= deviation + STD_EPSILON
+        return windows.astype(np.float32).swapaxes(0, 1)
 
     def pool(self, windows: np.ndarray) -> np.ndarray:
         """A model's inputs: each feature's last value and its steps between ever longer segments.
@@ -62,7 +65,8 @@ class WindowSpec:
         """
         starts = np.maximum([0, self.length - 2 - max(self.length // 4, 1), self.length - 2, self.length - 1], 0)
         sizes = np.maximum(np.diff(starts, append=self.length), 1)
-        means = np.add.reduceat(windows, starts, axis=1, dtype=np.float64) / sizes[:, None]
+        segments = (windows[:, start : start + size] for start, size in zip(starts, sizes))
+        means = np.stack([segment.mean(axis=1, dtype=np.float64) for segment in segments], axis=1)
         pooled = np.concatenate([np.diff(means, axis=1), means[:, -1:]], axis=1)
         pooled[..., : self.rebased] = np.arcsinh(pooled[..., : self.rebased] / _TYPICAL_MOVE)
         return pooled.reshape(len(windows), self.pooled_width).astype(np.float32)
@@ -120,11 +124,16 @@ def class_vote(label: str) -> str:
     return f"CASE {label} WHEN {BUY} THEN 1 WHEN {SELL} THEN -1 ELSE 0 END"
 
 
-def labelled_blocks(history: DataFrame, specs: Sequence[SampleSpec]) -> DataFrame:
+def is_long(history: DataFrame) -> bool:
+    """Whether to ``spread`` its samples. Spark sizes tasks by the bars, though their windows are far larger."""
+    return history.count() > _SHORT_HISTORY_ROWS
+
+
+def labelled_blocks(history: DataFrame, specs: Sequence[SampleSpec], spread: bool = False) -> DataFrame:
     """Blocks of history bars with ``labels``: one per spec, null where the bar gives no sample.
 
     A sample needs a full window without nulls, a usable base and a bar at its horizon. The
-    specs must share their features.
+    specs must share their features. With ``spread``, Spark does not merge the blocks' partitions.
     """
     features = specs[0].window.features
     blocks = history_blocks(
@@ -133,6 +142,8 @@ def labelled_blocks(history: DataFrame, specs: Sequence[SampleSpec]) -> DataFram
         before=max(spec.window.length for spec in specs),
         after=max(spec.target.horizon for spec in specs),
     )
+    if spread:
+        blocks = blocks.repartition(shuffle_partitions(history.sparkSession), *HISTORY.block_keys)
     incomplete = " OR ".join(f"{feature} IS NULL" for feature in features)
     context = {"_last_gap": f"coalesce(max(IF({incomplete}, position, NULL)) {HISTORY.over(last=-1)}, -1)"}
     labels = []
@@ -147,9 +158,11 @@ def labelled_blocks(history: DataFrame, specs: Sequence[SampleSpec]) -> DataFram
     return project(project(blocks, "*", **context), *blocks.columns, labels=f"array({', '.join(labels)})")
 
 
-def training_samples(history: DataFrame, spec: SampleSpec, pooled: bool = False, **columns: str) -> DataFrame:
+def training_samples(
+    history: DataFrame, spec: SampleSpec, pooled: bool = False, spread: bool = False, **columns: str
+) -> DataFrame:
     """Symbol, bar_ts, label and window of every sample, with any further SQL ``columns`` over its block."""
-    blocks = derive(labelled_blocks(history, [spec]), label="labels[0]", **columns)
+    blocks = derive(labelled_blocks(history, [spec], spread), label="labels[0]", **columns)
     keep = (*BAR_KEY, "label", *columns)
     return cut_windows(blocks, HISTORY.block_keys, spec.window, "label IS NOT NULL", keep, back=1, pooled=pooled)
 
@@ -218,7 +231,8 @@ def _z_score_kernel(length: int, scores: Mapping[str, str], pack: Pack) -> Itera
 
 def _window_kernel(spec: WindowSpec, back: int, pooled: bool, pack: Pack) -> Iterator[tuple[np.ndarray, dict]]:
     values, wanted = spec.matrix(pack), np.flatnonzero(pack["is_wanted"])
-    for start in range(0, len(wanted), WINDOWS_AT_ONCE):
-        rows = wanted[start : start + WINDOWS_AT_ONCE]
-        windows = spec.cut(values, rows - back)
-        yield rows, ({"inputs": spec.pool(windows)} if pooled else {"x": windows})
+    chunks = [wanted[start : start + WINDOWS_AT_ONCE] for start in range(0, len(wanted), WINDOWS_AT_ONCE)]
+    if not pooled:
+        yield from ((rows, {"x": spec.cut(values, rows - back)}) for rows in chunks)
+    elif chunks:
+        yield wanted, {"inputs": np.concatenate([spec.pool(spec.cut(values, rows - back)) for rows in chunks])}

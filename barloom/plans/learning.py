@@ -34,6 +34,7 @@ from barloom.operators.windows import (
     ZSCORE_SAMPLES,
     WindowSpec,
     class_vote,
+    is_long,
     live_windows,
     training_samples,
     with_pooled_inputs,
@@ -327,9 +328,10 @@ def _with_regime_inputs(bars: DataFrame, *kept: str) -> DataFrame:
     return project(bars.dropna(subset=INDICATORS), *kept, inputs=inputs)
 
 
-def _direction_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _direction_samples(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
     history = read_table(spark, tables_dir, "market_history")
-    return split_by_time(training_samples(history, ZSCORE_SAMPLES, pooled=True), 0.9)
+    samples = training_samples(history, ZSCORE_SAMPLES, pooled=True, spread=spread and is_long(history))
+    return split_by_time(samples, 0.9)
 
 
 def _held_out_figures(votes: DataFrame) -> dict[str, dict]:
@@ -348,7 +350,7 @@ def _held_out_figures(votes: DataFrame) -> dict[str, dict]:
 
 
 def _fit_direction(spark: SparkSession, tables_dir: str, output: Output) -> _Fit:
-    samples, window = _direction_samples(spark, tables_dir), ZSCORE_SAMPLES.window
+    samples, window = _direction_samples(spark, tables_dir, spread=True), ZSCORE_SAMPLES.window
     return _fit_logistic(output, samples, window.pooled_width, len(CLASSES), asdict(window))
 
 

@@ -20,9 +20,9 @@ from barloom.plans.learning import (
     history_model_votes,
     reconstruction_error,
 )
-from barloom.plans.trading import counted_consensus, publish_run
+from barloom.plans.trading import RUN_COLUMNS, counted_consensus, publish_run
 from barloom.rules import DEFAULT_RULES, OWN_MODEL, TradingRules
-from barloom.session import materialize
+from barloom.session import materialize, side_by_side
 from barloom.sinks.output import Output
 from barloom.sources.tables import read_table
 
@@ -42,17 +42,25 @@ def model_trading_run(
     writes. Returns each bar with the sums before and after the model, its decision, close and status.
     """
     output = Output(spark, output_dir)
-    panel, plug_in_votes, weights, counts = counted_consensus(spark, tables_dir, rules)
-    model = direction_model(spark, tables_dir, output, model_dir)
-    votes = history_model_votes(read_table(spark, tables_dir, "market_history"), model)
-    votes = output.save("model_votes", as_plug_in_votes(votes, OWN_MODEL))
 
+    def poll_panel() -> tuple:
+        panel, *behind = counted_consensus(spark, tables_dir, rules)
+        traded = (*BAR_KEY, "day", "previous_ts", "close_price", "vote_sum")
+        return materialize(panel.select(*traded, *RUN_COLUMNS)), *behind
+
+    def poll_model() -> DataFrame:
+        model = direction_model(spark, tables_dir, output, model_dir)
+        votes = history_model_votes(read_table(spark, tables_dir, "market_history"), model)
+        return output.save("model_votes", as_plug_in_votes(votes, OWN_MODEL))
+
+    # The many short steps of a fit leave cores idle, which the panel can use meanwhile.
+    (panel, plug_in_votes, weights, counts), votes = side_by_side(spark, [poll_panel, poll_model])
     panel = with_weights(panel.withColumnRenamed("vote_sum", "panel_sum"), weights, model_weight=OWN_MODEL)
     heard = panel.join(project(votes, *BAR_KEY, model_vote="voto", model_confidence="confianza"), list(BAR_KEY), "left")
     sums = consensus_values("panel_sum + coalesce(model_vote, 0) * model_weight")
     shown = ("panel_sum", "model_vote", "model_confidence")
     all_votes = stack(plug_in_votes, votes.select(*plug_in_votes.columns))
-    totals = publish_run(output, project(heard.drop("consenso"), "*", **sums), all_votes, rules, *shown)
+    totals = publish_run(output, project(heard, "*", **sums), all_votes, rules, *shown)
 
     classes = project(votes, buy="count_if(voto > 0)", sell="count_if(voto < 0)", neutral="count_if(voto = 0)")
     output.report(**counts, model_votes=classes.first().asDict())

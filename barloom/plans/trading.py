@@ -48,6 +48,9 @@ from barloom.sinks.output import Output
 from barloom.sources.schemas import FAN
 from barloom.sources.tables import read_table
 
+# What a run's tables show of the consensus, beside the columns that are traded on.
+RUN_COLUMNS = ("plugins", "previous_close", "regime_in_force", *CONSENSUS_INPUTS)
+
 _CONSENSUS_COLUMNS = (*BAR_KEY, "close_price", "regime_id", "int(plugins) AS plugins", "vote_sum", "consenso")
 _VARIANTS = {"guardian_stable_vote": (1, 0), "guardian_last": (False, True), "vote_lag": (0, 1)}
 
@@ -99,14 +102,13 @@ def publish_run(
 
     The ledger keeps any further ``columns``. It is stored in order, so the journal's files are too.
     """
-    shown = ("plugins", "previous_close", "regime_in_force", *CONSENSUS_INPUTS, *columns)
-    ledger = materialize(trade_bars(trading_days(consensus, *shown), rules))
+    ledger = materialize(trade_bars(trading_days(consensus, *RUN_COLUMNS, *columns), rules))
     totals = _with_status_before(with_totals(HISTORY, ledger))
     totals = materialize(totals.repartitionByRange(*BAR_KEY).sortWithinPartitions(*BAR_KEY, "day"))
     bars, events = totals.where("NOT ends_day"), project(_journal(totals, rules), "*", market_time=utc_text("bar_ts"))
     save_tables = partial(
         output.save_all,
-        votes=stack(cast_votes(bars, (MOMENTUM, guardian(rules))).drop("meta"), votes),
+        votes=stack(cast_votes(bars, (MOMENTUM, guardian(rules)), explained=False), votes),
         consensus=bars.selectExpr(*_CONSENSUS_COLUMNS),
         decisions=decisions(bars, rules),
         closes=bar_closes(totals),

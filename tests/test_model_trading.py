@@ -1,11 +1,13 @@
 """The saved models at work: voting beside the other experts, and vetoing live decisions."""
 
 import random
+from threading import Barrier
 
 import numpy as np
+import pytest
 
 from barloom.models.compression import Compressor
-from barloom.plans import learning
+from barloom.plans import learning, model_trading
 from barloom.plans.model_trading import model_trading_run, noise_model_veto
 from barloom.plans.trading_sql import WEIGHTED_CONSENSUS
 from barloom.rules import OWN_MODEL
@@ -63,6 +65,19 @@ def test_the_model_learns_a_planted_signal_and_trades_on_it(spark, tables, tmp_p
     assert all(map(stored.has, ("consensus", "decisions", "closes", "status", "journal")))
 
 
+def test_the_panel_votes_while_the_model_is_fitted(spark, tables, tmp_path, monkeypatch):
+    both_begun = Barrier(2, timeout=20)
+
+    def meet(*_):
+        both_begun.wait()
+        raise InterruptedError
+
+    monkeypatch.setattr(model_trading, "counted_consensus", meet)
+    monkeypatch.setattr(model_trading, "direction_model", meet)
+    with pytest.raises(InterruptedError):
+        model_trading_run(spark, tables.path, str(tmp_path))
+
+
 def test_live_decisions_are_vetoed_on_bars_that_the_noise_model_cannot_rebuild(spark, tables, tmp_path):
     published = [bar for bar in live_feed(tables.in_arrival_order("bars")) if bar["close_price"] > 0]
     history = [bar | {"row_id": row_id} for row_id, bar in enumerate(published[::2])]
