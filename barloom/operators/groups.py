@@ -153,16 +153,18 @@ def fold_lanes(
     inputs: Sequence[str],
     adds: str,
     settings: tuple = (),
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Like ``fold_rows``, for many short groups: each is a *lane*, and one NumPy step advances all lanes.
 
     ``new_state(lanes)`` has an array per attribute. Its ``step`` takes and returns an array per
     column, and replaces its attributes instead of writing into them. Only doubles may be null.
-    A task holds ``PACK_ROWS`` rows and one more lane at most, however many it folds.
+    A task holds ``PACK_ROWS`` rows and one more lane at most, however many it folds. With ``keep``,
+    only the keys and those columns pass through Python into the result.
     """
     added = StructType.fromDDL(adds)
     resumable = FOLD_STATE in rows.columns
-    kept = [name for name in rows.columns if name != FOLD_STATE]
+    kept = [name for name in rows.columns if name != FOLD_STATE and (keep is None or name in (*keys, *keep))]
     arguments = [f"_input_{index}" for index in range(len(inputs))]
     schema = StructType([rows.schema[name] for name in kept] + added.fields)
     if resumable:
@@ -190,7 +192,8 @@ def fold_lanes(
             yield pa.record_batch([pack.rows[name] for name in kept] + new, names=names)
 
     ordered = rows.repartition(*keys).sortWithinPartitions(*keys, F.expr(order))
-    return project(ordered, "*", **dict(zip(arguments, inputs))).mapInArrow(run, schema)
+    sent = [*kept, FOLD_STATE] if resumable else kept
+    return project(ordered, *sent, **dict(zip(arguments, inputs))).mapInArrow(run, schema)
 
 
 def sum_groups(rows: DataFrame, keys: Sequence[str], statistic: Statistic | None = None) -> DataFrame:

@@ -137,8 +137,8 @@ def manage_positions(bars: DataFrame, rules: Management) -> DataFrame:
     """One row per position. A decision opens one if none is open and a stop can be set."""
     levels = ("first_stop", "target", "new_low", "new_high")
     inputs = ("unix_micros(bar_ts)", "close_price", "is_last", "direction", *levels)
-    placed = with_trade_levels(bars, rules)
-    outcomes = fold_lanes(placed, HISTORY.slice_keys, HISTORY.order, Positions, inputs, _OUTCOME, settings=(rules,))
+    placed, shown = with_trade_levels(bars, rules), ("bar_ts", "close_price")
+    outcomes = fold_lanes(placed, HISTORY.slice_keys, HISTORY.order, Positions, inputs, _OUTCOME, (rules,), keep=shown)
     return outcomes.where("closes").selectExpr(
         "symbol",
         "timestamp_micros(opened_at) AS opened_ts",
