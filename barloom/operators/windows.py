@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, StructType
 
 from barloom.functions.literals import number
 from barloom.operators.bars import BAR_KEY, HISTORY, history_blocks
@@ -195,12 +195,16 @@ def cut_windows(
 
 def with_pooled_inputs(samples: DataFrame, spec: WindowSpec) -> DataFrame:
     """Replace stored windows ``x`` by their pooled ``inputs``."""
+    kept = [name for name in samples.columns if name != "x"]
 
-    @F.arrow_udf("array<float>")
-    def pooled(windows: pa.Array) -> pa.Array:
-        return nested_lists(spec.pool(dense_array(windows, spec.length, len(spec.features))))
+    def pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs = spec.pool(dense_array(batch["x"], spec.length, len(spec.features)))
+            yield batch.select(kept).append_column("inputs", nested_lists(inputs))
 
-    return samples.withColumn("inputs", pooled("x")).drop("x")
+    # For a scalar function, Spark would queue a copy of every window until its result is back.
+    schema = StructType([samples.schema[name] for name in kept]).add("inputs", ArrayType(FloatType()))
+    return samples.mapInArrow(pooled, schema)
 
 
 def rolling_z_scores(bars: DataFrame, keep: Sequence[str], length: int, scores: Mapping[str, str]) -> DataFrame:

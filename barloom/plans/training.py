@@ -19,6 +19,7 @@ from barloom.operators.windows import (
     MIXED_SAMPLES,
     ZSCORE_SAMPLES,
     SampleSpec,
+    is_long,
     labelled_blocks,
     live_windows,
     training_samples,
@@ -29,6 +30,14 @@ from barloom.sources.tables import read_table
 
 TRAINING_SET = "training_set"
 
+# Higher levels compress scaled windows no better, and no reader skips pages by the values inside a window.
+_STORAGE = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.column.statistics.enabled#x.list.element.list.element": False,
+    "parquet.size.statistics.enabled": False,
+}
+
 
 @job
 def forward_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,5 +100,6 @@ def window_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataF
 
 
 def _save_training_set(spark: SparkSession, tables_dir: str, output_dir: str | None, spec: SampleSpec) -> DataFrame:
-    samples = training_samples(read_table(spark, tables_dir, "market_history"), spec).selectExpr(*BAR_KEY, "x", "label")
-    return Output(spark, output_dir).save(TRAINING_SET, samples, compression="zstd")
+    history = read_table(spark, tables_dir, "market_history")
+    samples = training_samples(history, spec, spread=is_long(history))
+    return Output(spark, output_dir).save(TRAINING_SET, samples.selectExpr(*BAR_KEY, "x", "label"), **_STORAGE)

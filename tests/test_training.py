@@ -2,11 +2,12 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from barloom.plans import training
 from barloom.plans.training_sql import FORWARD_LABELS
-from barloom.sources.schemas import FAN
+from barloom.sources.schemas import FAN, MARKET_COLUMNS
 from tests.plain import windows
 from tests.support import assert_same, pick, records
 
@@ -32,6 +33,18 @@ def test_training_set(spark, tables, made_up_tables, job, definition):
     assert_same(job(spark, tables.path), expected, KEY, tolerance=1e-6)
 
 
+def test_a_long_history_is_written_by_all_tasks_without_window_statistics(spark, default_sizes, tmp_path):
+    bars = spark.range(120_000).selectExpr("id AS row_id", "string(id % 99) AS symbol", "timestamp(60 * id) AS bar_ts")
+    history = bars.selectExpr("*", *(f"1D AS {name}" for name in MARKET_COLUMNS))
+    history.write.parquet(f"{tmp_path}/market_history.parquet")
+    stored = training.mixed_training_set(spark, str(tmp_path), str(tmp_path))
+    assert stored.count() == 120_000 - 99 * (60 + 15)
+    files = list((tmp_path / training.TRAINING_SET).glob("*/*.parquet"))
+    assert len(files) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chunks = pq.read_metadata(files[0]).row_group(0)
+    assert [name for place, name in enumerate(stored.columns) if not chunks.column(place).is_stats_set] == ["x"]
+
+
 def test_live_windows_include_their_bar_and_count_nulls_as_zero(spark, tables):
     expected = []
     for bars in windows.history_series(tables):
