@@ -8,11 +8,12 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, FloatType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, FloatType, StructType
 
 from barloom.functions.literals import number
 from barloom.operators.bars import BAR_KEY, HISTORY, history_blocks
 from barloom.operators.groups import Pack, dense_array, map_groups, nested_lists
+from barloom.operators.overlaps import compress_windows, decompress_windows
 from barloom.operators.relational import derive, project
 from barloom.session import shuffle_partitions
 from barloom.sources.schemas import FAN
@@ -159,12 +160,19 @@ def labelled_blocks(history: DataFrame, specs: Sequence[SampleSpec], spread: boo
 
 
 def training_samples(
-    history: DataFrame, spec: SampleSpec, pooled: bool = False, spread: bool = False, **columns: str
+    history: DataFrame,
+    spec: SampleSpec,
+    pooled: bool = False,
+    spread: bool = False,
+    compressed: bool = False,
+    **columns: str,
 ) -> DataFrame:
     """Symbol, bar_ts, label and window of every sample, with any further SQL ``columns`` over its block."""
     blocks = derive(labelled_blocks(history, [spec], spread), label="labels[0]", **columns)
     keep = (*BAR_KEY, "label", *columns)
-    return cut_windows(blocks, HISTORY.block_keys, spec.window, "label IS NOT NULL", keep, back=1, pooled=pooled)
+    return cut_windows(
+        blocks, HISTORY.block_keys, spec.window, "label IS NOT NULL", keep, back=1, pooled=pooled, compressed=compressed
+    )
 
 
 def live_windows(history: DataFrame, spec: WindowSpec, pooled: bool = False) -> DataFrame:
@@ -182,17 +190,48 @@ def cut_windows(
     keep: Sequence[str],
     back: int = 0,
     pooled: bool = False,
+    compressed: bool = False,
 ) -> DataFrame:
     """For each ``wanted`` row, the window ``x`` that ends ``back`` rows before it, or its pooled ``inputs``.
 
     Windows are cut after the shuffle, so a bar crosses the network once and not once per window.
+    If ``compressed``, a row is a run of up to ``WINDOWS_AT_ONCE`` of them: ``x`` holds their windows without
+    loss, and the ``keep`` columns other than the block's keys are arrays. ``decompress_samples`` undoes that.
     """
+    if pooled and compressed:
+        raise ValueError("Only whole windows can be compressed, not their pooled inputs")
     features = {feature: f"coalesce({feature}, 0D)" for feature in spec.features}
     rows = project(blocks, *dict.fromkeys([*block_keys, "position", *keep]), is_wanted=wanted, **features)
+    if compressed:
+        constant = [name for name in keep if name in block_keys]
+        listed = [name for name in keep if name not in block_keys]
+        added = ", ".join([*(f"{name} array<{kind}>" for name, kind in rows.select(listed).dtypes), "x binary"])
+        return map_groups(rows, block_keys, "position", partial(_run_kernel, spec, back, listed), constant, added)
     added = "inputs array<float>" if pooled else "x array<array<float>>"
     return map_groups(rows, block_keys, "position", partial(_window_kernel, spec, back, pooled), keep, added)
 
 
+def decompress_samples(runs: DataFrame) -> DataFrame:
+    """One row per window ``x`` from compressed runs of them. Samples that are not compressed stay as they are."""
+    if not isinstance(runs.schema["x"].dataType, BinaryType):
+        return runs
+    listed = {field.name: field.dataType.elementType for field in runs.schema if isinstance(field.dataType, ArrayType)}
+    kinds, schema = listed | {"x": ArrayType(ArrayType(FloatType()))}, StructType()
+    for field in runs.schema:
+        schema.add(field.name, kinds.get(field.name, field.dataType))
+
+    def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                columns = {name: batch[name][row].values for name in listed}
+                columns["x"] = nested_lists(decompress_windows(batch["x"][row].as_py()))
+                for name in batch.schema.names - columns.keys():
+                    columns[name] = pa.repeat(batch[name][row], len(columns["x"]))
+                yield pa.record_batch(columns).select(batch.schema.names)
+
+    return runs.mapInArrow(samples, schema)
+
+
 def with_pooled_inputs(samples: DataFrame, spec: WindowSpec) -> DataFrame:
     """Replace stored windows ``x`` by their pooled ``inputs``."""
     kept = [name for name in samples.columns if name != "x"]
@@ -240,3 +279,9 @@ def _window_kernel(spec: WindowSpec, back: int, pooled: bool, pack: Pack) -> Ite
         yield from ((rows, {"x": spec.cut(values, rows - back)}) for rows in chunks)
     elif chunks:
         yield wanted, {"inputs": np.concatenate([spec.pool(spec.cut(values, rows - back)) for rows in chunks])}
+
+
+def _run_kernel(spec: WindowSpec, back: int, listed: Sequence[str], pack: Pack) -> Iterator[tuple[np.ndarray, dict]]:
+    for rows, cut in _window_kernel(spec, back, False, pack):
+        lists = {name: pa.ListArray.from_arrays([0, len(rows)], pack.rows[name].take(rows)) for name in listed}
+        yield rows[:1], lists | {"x": pa.array([compress_windows(cut["x"])])}

@@ -39,7 +39,7 @@ from barloom.operators.windows import (
     training_samples,
     with_pooled_inputs,
 )
-from barloom.plans.training import TRAINING_SET, fan_training_set, mixed_training_set
+from barloom.plans.training import fan_training_set, load_training_set, mixed_training_set
 from barloom.rules import REGIMES, TREE_MODEL
 from barloom.session import materialize, side_by_side
 from barloom.sinks.output import Output, write_parquet
@@ -310,7 +310,7 @@ def _stored_samples(
     build: Callable, window: WindowSpec, tables_dir: str, output: Output, training_set_dir: str | None
 ) -> DataFrame:
     if training_set_dir:
-        stored = Output(output.spark, training_set_dir).load(TRAINING_SET)
+        stored = load_training_set(output.spark, training_set_dir)
     else:
         stored = build(output.spark, tables_dir, output.folder.path)
     return split_by_time(with_pooled_inputs(stored, window), 0.8)

@@ -19,6 +19,7 @@ from barloom.operators.windows import (
     MIXED_SAMPLES,
     ZSCORE_SAMPLES,
     SampleSpec,
+    decompress_samples,
     is_long,
     labelled_blocks,
     live_windows,
@@ -30,12 +31,13 @@ from barloom.sources.tables import read_table
 
 TRAINING_SET = "training_set"
 
-# Higher levels compress scaled windows no better, and no reader skips pages by the values inside a window.
+# The windows come compressed, and no reader skips pages by them. A reader holds up to a whole row group of them.
 _STORAGE = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": 1,
-    "parquet.column.statistics.enabled#x.list.element.list.element": False,
+    "parquet.column.statistics.enabled#x": False,
     "parquet.size.statistics.enabled": False,
+    "parquet.block.size": 8 * 2**20,
 }
 
 
@@ -99,7 +101,13 @@ def window_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataF
     return project(found, "draw_no", *BAR_KEY, "label", is_validation=f"draw_no > {TRAINING_DRAWS}")
 
 
+def load_training_set(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Symbol, bar_ts, x and label of every sample in the newest ``training_set`` of an output folder."""
+    return decompress_samples(Output(spark, output_dir).load(TRAINING_SET))
+
+
 def _save_training_set(spark: SparkSession, tables_dir: str, output_dir: str | None, spec: SampleSpec) -> DataFrame:
     history = read_table(spark, tables_dir, "market_history")
-    samples = training_samples(history, spec, spread=is_long(history))
-    return Output(spark, output_dir).save(TRAINING_SET, samples.selectExpr(*BAR_KEY, "x", "label"), **_STORAGE)
+    runs = training_samples(history, spec, spread=is_long(history), compressed=True)
+    stored = Output(spark, output_dir).save(TRAINING_SET, runs.selectExpr(*BAR_KEY, "x", "label"), **_STORAGE)
+    return decompress_samples(stored)

@@ -5,11 +5,14 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from barloom.operators.windows import FAN_SAMPLES, MIXED_SAMPLES, ZSCORE_SAMPLES, training_samples
 from barloom.plans import training
 from barloom.plans.training_sql import FORWARD_LABELS
+from barloom.sinks.output import Output
 from barloom.sources.schemas import FAN, MARKET_COLUMNS
+from barloom.sources.tables import read_table
 from tests.plain import windows
-from tests.support import assert_same, pick, records
+from tests.support import Tables, assert_same, pick, records
 
 KEY = ("symbol", "bar_ts")
 
@@ -45,6 +48,37 @@ def test_a_long_history_is_written_by_all_tasks_without_window_statistics(spark,
     assert [name for place, name in enumerate(stored.columns) if not chunks.column(place).is_stats_set] == ["x"]
 
 
+@pytest.mark.parametrize(
+    ("job", "spec"),
+    [
+        (training.fan_training_set, FAN_SAMPLES),
+        (training.mixed_training_set, MIXED_SAMPLES),
+        (training.zscore_training_set, ZSCORE_SAMPLES),
+    ],
+    ids=["fan", "mixed", "zscore"],
+)
+def test_a_stored_set_keeps_every_bit_in_a_quarter_of_the_room(spark, default_sizes, tmp_path, job, spec):
+    walks = 100 + np.random.default_rng(1).normal(0, 0.1, (1500, len(MARKET_COLUMNS))).cumsum(axis=0)
+    bars = [
+        {"row_id": number, "symbol": "AB"[number % 2], "bar_ts": 60_000_000 * number, **dict(zip(MARKET_COLUMNS, walk))}
+        for number, walk in enumerate(walks)
+    ]
+    tables = Tables.create(tmp_path / "input", market_history=bars)
+    returned = job(spark, tables.path, str(tmp_path))
+    cut = training_samples(read_table(spark, tables.path, "market_history"), spec).select(*KEY, "x", "label")
+    expected = cut.orderBy(*KEY).toArrow()
+    room = sum(file.stat().st_size for file in (tmp_path / training.TRAINING_SET).glob("*/*.parquet"))
+    assert room < 0.25 * len(expected) * spec.window.length * len(spec.window.features) * np.float32().itemsize
+    for samples in (returned, training.load_training_set(spark, str(tmp_path))):
+        assert samples.orderBy(*KEY).toArrow().equals(expected)
+
+
+def test_a_set_stored_with_one_row_per_sample_is_loaded_too(spark, tmp_path):
+    columns = ("'A' AS symbol", "timestamp(60 * id) AS bar_ts", "array(array(float(id))) AS x", "tinyint(id) AS label")
+    samples = Output(spark, str(tmp_path)).save(training.TRAINING_SET, spark.range(3).selectExpr(*columns))
+    assert_same(training.load_training_set(spark, str(tmp_path)), records(samples), KEY, tolerance=0)
+
+
 def test_live_windows_include_their_bar_and_count_nulls_as_zero(spark, tables):
     expected = []
     for bars in windows.history_series(tables):
