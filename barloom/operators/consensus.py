expert_contribution: gather the plug-ins' votes once

Symptom: expert_contribution shuffled 428 MB for 59 MB of input and scanned expert_votes three times.
Evidence: The final votes were formed twice, 18.6 MB each, and all 890,000 went on to the runs, also those that repeat the standing vote.
Fix: Store once the votes that change an expert's stand, and use them for both the consensus and the runs without each expert.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1250 -> 1159 s, shuffle 4.68 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.29 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 537 -> 185 MB; at 6 GB of input CPU 5455 -> 4688 s, shuffle 28.49 -> 8.07 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 1.74 GB, longest task 48 -> 21 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 1277 -> 1175 s, shuffle 4.68 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.29 GB, longest task 27 -> 7 s, peak JVM execution memory of a task 537 -> 185 MB.

@@ -31,10 +31,20 @@ _WEIGHT_GRID = number(2**40)
 PLUG_IN_WEIGHT = f"rint(weight * {_WEIGHT_GRID}) / {_WEIGHT_GRID}"
 
 
-def vote_shifts(votes: DataFrame, weights: DataFrame) -> DataFrame:
-    """From ``final_votes``, per symbol and bar_ts: how many plug-ins first voted, and the shift per regime."""
+def vote_changes(votes: DataFrame) -> DataFrame:
+    """Those of the ``final_votes`` that differ from the vote they ``replaced``, which is null for an expert's first."""
     cast = EXPERT_VOTES.scan(project(votes, "*", day=utc_day("bar_ts")), replaced=previous("voto"))
-    changes = project(cast.where("NOT voto <=> replaced"), "*", change="voto - coalesce(replaced, 0)")
+    return cast.where("NOT voto <=> replaced")
+
+
+def vote_shifts(votes: DataFrame, weights: DataFrame) -> DataFrame:
+    """From ``final_votes``, per symbol and bar_ts: how many plug-ins first voted, and the shift per regime.
+
+    Their ``vote_changes`` may stand in for the votes.
+    """
+    if "replaced" not in votes.columns:
+        votes = vote_changes(votes)
+    changes = project(votes, "*", change="voto - coalesce(replaced, 0)")
     by_regime = {f"weight_{regime}": f"max(IF(regime = '{regime}', {PLUG_IN_WEIGHT}, NULL))" for regime in REGIMES}
     weighted = changes.join(summarize(weights, ["experto_id"], **by_regime), "experto_id", "left")
     shifts = {f"shift_{regime}": f"sum(change * coalesce(weight_{regime}, 1D))" for regime in REGIMES}

@@ -8,6 +8,7 @@ from barloom.functions.literals import text
 from barloom.functions.signals import fired_direction
 from barloom.operators.account import trade_bars, trading_days
 from barloom.operators.bars import BAR_KEY, HISTORY, history_bars
+from barloom.operators.consensus import vote_changes
 from barloom.operators.experts import RSI_REVERSAL
 from barloom.operators.promotion import daily_tests
 from barloom.operators.relational import project, summarize
@@ -37,10 +38,11 @@ def expert_contribution(
     saved models. ``changed_bars`` counts the decisions that differ. Orders left open are ignored.
     """
     votes, weights = (read_table(spark, tables_dir, name) for name in ("expert_votes", "expert_weights"))
-    consensus = history_consensus(spark, tables_dir, rules, seats=seats)
+    changes = materialize(vote_changes(final_votes(votes)))
+    consensus = history_consensus(spark, tables_dir, rules, seats=seats, changes=changes)
     whole = materialize(project(consensus, "*", panel_direction=fired_direction(rules)))
     needed = ("day", "close_price", "previous_ts", "panel_direction")
-    runs = without_each_expert(whole, final_votes(votes), weights, seats, rules, *needed)
+    runs = without_each_expert(whole, changes, weights, seats, rules, *needed)
 
     def outcomes(consensus: DataFrame, keys: tuple[str, ...], run: str, **more: str) -> DataFrame:
         ledger = trade_bars(trading_days(consensus, *keys, "panel_direction"), rules, keys=keys)

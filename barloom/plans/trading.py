@@ -56,12 +56,21 @@ _VARIANTS = {"guardian_stable_vote": (1, 0), "guardian_last": (False, True), "vo
 
 
 def history_consensus(
-    spark: SparkSession, tables_dir: str, rules: TradingRules, *columns: str, seats: Seats = NO_SEATS
+    spark: SparkSession,
+    tables_dir: str,
+    rules: TradingRules,
+    *columns: str,
+    seats: Seats = NO_SEATS,
+    changes: DataFrame | None = None,
 ) -> DataFrame:
-    """The consensus on every bar of the history, with any further history ``columns`` and further experts."""
+    """The consensus on every bar of the history, with any further history ``columns`` and further experts.
+
+    A caller that already has the plug-ins' ``vote_changes`` may hand them in as ``changes``.
+    """
     history, votes, weights = _inputs(spark, tables_dir)
     bars = history_bars(history, *CONSENSUS_INPUTS, *columns, *seats.reads)
-    ballots = with_ballots(bars, vote_shifts(final_votes(votes), weights), weights, lagged=rules.vote_lag > 0)
+    shifts = vote_shifts(final_votes(votes) if changes is None else changes, weights)
+    ballots = with_ballots(bars, shifts, weights, lagged=rules.vote_lag > 0)
     return project(seats.with_terms(ballots, history, weights), "*", **consensus_values(seats.weighted_sum(rules)))
 
 

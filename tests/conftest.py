@@ -62,6 +62,21 @@ def default_sizes(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch, capsys):
+    """Gives the plans of all frames that were checkpointed or written since it was last asked."""
+    frame = type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+
+    def explained(rows):
+        rows.explain("formatted")
+        return rows
+
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(explained(rows)))
+    monkeypatch.setattr(frame, "write", property(lambda rows: write(explained(rows))))
+    return lambda: capsys.readouterr().out.split("== Physical Plan ==")[1:]
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
     """Opens a folder of sample tables by name."""

@@ -99,12 +99,37 @@ def changing_fortunes(days: int) -> dict[str, list[dict]]:
     return {"market_history": history, "expert_votes": votes}
 
 
+def restless_panel(experts: int) -> dict[str, list[dict]]:
+    """Made-up bars around midnights, and votes that are repeated, revised, incomplete or cast where there is no bar."""
+    chance, prices, choices = random.Random(4), [None, *range(900, 1100, 10)], [-1, -1, 0, 1, 1, None]
+    times = [START + (day * DAY + 180 + minute) * MINUTE for day in range(8) for minute in range(-3, 3)]
+    bars = [{"symbol": symbol, "bar_ts": time} for symbol in ("A", "UNVOTED") for time in times[6:18] + times[36:42]]
+    history = [
+        bar | {"row_id": row_id, "close_price": chance.choice(prices), "prob_regimen_5": row_id % 2}
+        for row_id, bar in enumerate(bars + bars[:4])
+    ]
+    voters = [("A", f"plug_{number}") for number in range(experts)] + [("A", MOMENTUM_EXPERT), ("A", None), ("B", "x")]
+    cast = [(*voter, time) for voter in voters for time in chance.choices([None, *times], k=25)]
+    votes = [
+        dict(zip(("symbol", "experto_id", "bar_ts"), vote), vote_id=vote_id, voto=chance.choice(choices))
+        for vote_id, vote in enumerate(cast + [("A", "too_late", times[42])] * 3)
+    ]
+    weights = [{"regime": "5", "experto_id": "plug_0", "weight": 2.5}]
+    return {"market_history": history, "expert_votes": votes + votes[::7], "expert_weights": weights}
+
+
 def test_each_experts_contribution_equals_two_plain_runs(spark, tables):
     expected = contributions(tables)
     assert any(row["experto_id"] == RSI_EXPERT and row["contribution"] for row in expected)
     assert_same(expert_contribution(spark, tables.path), expected, ("symbol", "experto_id"), 1e-7)
 
 
+def test_odd_votes_are_gathered_once_for_all_runs(spark, tmp_path, stored_plans):
+    tables = Tables.create(tmp_path, **restless_panel(experts=3))
+    assert_same(expert_contribution(spark, tables.path), contributions(tables), ("symbol", "experto_id"), 1e-7)
+    assert sum("vote_id" in plan for plan in stored_plans()) == 1
+
+
 @pytest.mark.parametrize(("rank", "in_noise"), [(GUARDIAN_RANK - 1, -0.3), (GUARDIAN_RANK + 1, -3.0)])
 def test_a_seated_expert_is_damped_only_before_the_guardian(spark, tmp_path, rank, in_noise):
     history = [bar | {"atr_rel": noise, "macd_val": -1} for bar, noise in zip(history_of({"A": [5, 5]}), (0, 1))]
