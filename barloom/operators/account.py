expert_contribution: copy bars for each expert after the shuffle

Symptom: expert_contribution still shuffled 395 MB for 59 MB of input, and more with every expert.
Evidence: 4.4 million copies of 465,000 bars were shuffled twice: 167 MB to meet the expert's votes, 94 MB to be traded.
Fix: Shuffle bars and votes by symbol and day, then copy, look up and trade in that task; a symbol with over 32 experts is split over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1250 -> 1159 s, shuffle 4.68 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.29 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 537 -> 185 MB; at 6 GB of input CPU 5455 -> 4688 s, shuffle 28.49 -> 8.07 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 1.74 GB, longest task 48 -> 21 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 1277 -> 1175 s, shuffle 4.68 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.29 GB, longest task 27 -> 7 s, peak JVM execution memory of a task 537 -> 185 MB.

@@ -130,6 +130,7 @@ def trade_bars(
     rules: TradingRules,
     *,
     keys: Sequence[str] = HISTORY.keys,
+    partition_by: Sequence[str] | None = None,
     may_open: str = "true",
     forced_exit: str = "0",
     trend: str = "0D",
@@ -139,8 +140,8 @@ def trade_bars(
     """The ledger of ``trading_days``: each row with its account's status and the close it caused, if any.
 
     ``net_orders`` is the buys less the sells that the row leaves open. There is one account per ``keys``.
-    The other keyword arguments are SQL; ``forced_exit`` is an ``exit_code`` or 0, and a null ``trend``
-    switches its rule off.
+    ``partition_by`` is that of ``fold_lanes``. The other keyword arguments are SQL; ``forced_exit`` is an
+    ``exit_code`` or 0, and a null ``trend`` switches its rule off.
     """
     inputs = (
         "unix_micros(bar_ts)",
@@ -153,7 +154,7 @@ def trade_bars(
         basket_hit,
     )
     adds = f"open_orders int, floating_pnl double, daily_pnl double, razon int, {CLOSE_FIELDS}, net_orders int"
-    ledger = fold_lanes(days, (*keys, "day"), "bar_ts", Accounts, inputs, adds, settings=(rules,))
+    ledger = fold_lanes(days, (*keys, "day"), "bar_ts", Accounts, inputs, adds, (rules,), partition_by=partition_by)
     close = {name: f"IF(razon > 0, {name}, NULL)" for name in _CLOSE}
     return derive(ledger, **close, razon=f"get(array({', '.join(map(text, EXITS))}), razon - 1)")
 

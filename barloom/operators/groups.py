@@ -154,13 +154,15 @@ def fold_lanes(
     adds: str,
     settings: tuple = (),
     keep: Sequence[str] | None = None,
+    partition_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Like ``fold_rows``, for many short groups: each is a *lane*, and one NumPy step advances all lanes.
 
     ``new_state(lanes)`` has an array per attribute. Its ``step`` takes and returns an array per
     column, and replaces its attributes instead of writing into them. Only doubles may be null.
     A task holds ``PACK_ROWS`` rows and one more lane at most, however many it folds. With ``keep``,
-    only the keys and those columns pass through Python into the result.
+    only the keys and those columns pass through Python into the result. Rows that are already
+    partitioned by some of the keys are not shuffled again if ``partition_by`` names those.
     """
     added = StructType.fromDDL(adds)
     resumable = FOLD_STATE in rows.columns
@@ -191,7 +193,7 @@ def fold_lanes(
                 new.append(pa.array(saved, pa.string()))
             yield pa.record_batch([pack.rows[name] for name in kept] + new, names=names)
 
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, F.expr(order))
+    ordered = rows.repartition(*(partition_by or keys)).sortWithinPartitions(*keys, F.expr(order))
     sent = [*kept, FOLD_STATE] if resumable else kept
     return project(ordered, *sent, **dict(zip(arguments, inputs))).mapInArrow(run, schema)
 

@@ -6,21 +6,27 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.functions.clock import SECONDS_PER_DAY, period_start, utc_day
 from barloom.functions.literals import text
 from barloom.functions.signals import consensus_values
 from barloom.models.classifier import Classifier
-from barloom.operators.bars import BAR_KEY
+from barloom.operators.bars import BAR_KEY, HISTORY
 from barloom.operators.consensus import PLUG_IN_WEIGHT, weighted_sum, with_weights
 from barloom.operators.experts import GUARDIAN_RANK, Expert, require_distinct
-from barloom.operators.relational import derive, project, summarize
-from barloom.operators.series import as_of, latest
-from barloom.operators.votes import EXPERT_VOTES
+from barloom.operators.relational import derive, newest, project, stack, summarize
+from barloom.operators.series import as_of, latest, window
+from barloom.operators.votes import EXPERT_VOTES, VOTE_KEY
 from barloom.operators.windows import ZSCORE_SAMPLES, class_vote, live_windows
-from barloom.rules import GUARDIAN_EXPERT, MOMENTUM_EXPERT, TradingRules
-from barloom.session import materialize
+from barloom.rules import GUARDIAN_EXPERT, MOMENTUM_EXPERT, REGIMES, TradingRules
+from barloom.session import materialize, shuffle_partitions
 from barloom.sinks.folders import Folder
 from barloom.sinks.output import Output
 
+# A symbol's experts sit on *benches* of about this many, which bounds the copies of a day that one task makes.
+BENCH_EXPERTS = 32
+BENCH_DAY = ("symbol", "bench", "day")
+RUN_KEY = ("symbol", "bench", "experto_id")
+
 
 @dataclass(frozen=True)
 class ModelExpert:
@@ -103,6 +109,7 @@ def without_each_expert(
 
     A plug-in among the final ``votes`` is an expert of a symbol if its vote stands on one of its bars.
     Its term is taken out of the plug-ins' sum, so the others' votes are not gathered again.
+    The result is partitioned by ``BENCH_DAY``, and a row knows of no vote after its ``day``.
     """
     voter = list(EXPERT_VOTES.keys)
     symbols = summarize(consensus, ["symbol"], last_ts="max(bar_ts)")
@@ -112,15 +119,45 @@ def without_each_expert(
 
     own_terms = {"momentum_weight": MOMENTUM_EXPERT, "guardian_weight": GUARDIAN_EXPERT}
     own_terms |= {term: expert.experto_id for term, expert in seats.terms.items()}
-    kept = list(dict.fromkeys([*BAR_KEY, "regime_id", *columns]))
-    runs = consensus.select(*kept, "ballot", *own_terms).join(experts, "symbol")
-    runs = as_of(runs, votes, EXPERT_VOTES.keys, "bar_ts", own_vote=latest("voto"))
+    kept = list(dict.fromkeys([*BAR_KEY, "day", "regime_id", *columns]))
+    # Of the plug-ins' sums, a bar needs only that of its own regime.
+    ballot = ("ballot.momentum", "ballot.is_stable", "ballot.standing[regime_id] AS standing")
+    runs = _with_own_votes(project(consensus, *kept, *ballot, *own_terms), votes, experts)
     runs = project(runs, "*", regime="string(regime_id)").join(weights, ["regime", "experto_id"], "left")
-    is_stable = f"ballot.is_stable OR experto_id = {text(GUARDIAN_EXPERT)}"
+    is_stable = f"is_stable OR experto_id = {text(GUARDIAN_EXPERT)}"
     silenced = derive(
         runs,
-        ballot=f"struct(ballot.momentum, {is_stable} AS is_stable, ballot.standing)",
+        ballot=f"struct(momentum, {is_stable} AS is_stable, array_repeat(standing, {len(REGIMES)}) AS standing)",
         **{term: f"IF(experto_id = {text(expert)}, 0D, {term})" for term, expert in own_terms.items()},
     )
     taken_out = f"-coalesce(own_vote, 0) * coalesce({PLUG_IN_WEIGHT}, 1D)"
-    return project(silenced, *kept, "experto_id", **consensus_values(seats.weighted_sum(rules, taken_out)))
+    return project(silenced, *kept, "bench", "experto_id", **consensus_values(seats.weighted_sum(rules, taken_out)))
+
+
+def _with_own_votes(bars: DataFrame, votes: DataFrame, experts: DataFrame) -> DataFrame:
+    """Every bar once per expert of its symbol, with that expert's ``bench`` and the ``own_vote`` that stands.
+
+    A bar is shuffled once per bench, and copied for each expert in the task that has the votes of its day.
+    All that this task needs of earlier days is the vote with which each expert opens the day.
+    """
+    votes = project(votes, *VOTE_KEY, "voto", day=utc_day("bar_ts"))
+    days = summarize(bars, HISTORY.slice_keys, bar_ts=period_start("min(bar_ts)", SECONDS_PER_DAY))
+    panels, closing = days.join(experts, "symbol"), newest(votes, EXPERT_VOTES.slice_keys, "bar_ts")
+    opening = as_of(panels, closing, EXPERT_VOTES.keys, "bar_ts", strict=True, opening_vote=latest("voto"))
+    opening = materialize(project(opening, *EXPERT_VOTES.slice_keys, voto="opening_vote"))
+
+    # Spark knows the size of a stored table, so it spares the bars a shuffle as long as this one is small.
+    sizes = summarize(experts, ["symbol"], benches=f"ceil(count(*) / {BENCH_EXPERTS})")
+    crowded = Output(bars.sparkSession).save("crowded", sizes.where("benches > 1"))
+
+    def by_bench(rows: DataFrame, bench: str = "pmod(hash(experto_id), benches)") -> DataFrame:
+        rows = project(rows.join(crowded, "symbol", "left").fillna({"benches": 1}), *rows.columns, bench=bench)
+        # The bars multiply after the shuffle, so Spark must not merge the partitions by their size.
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *BENCH_DAY)
+
+    copies = by_bench(bars, "explode(sequence(0, benches - 1))")
+    copies = copies.join(by_bench(opening.drop("voto")).hint("shuffle_hash"), list(BENCH_DAY))
+    # An opening vote has no time, so it comes first. A bar has no vote, so it follows the vote cast on it.
+    timeline = stack(copies, by_bench(stack(votes, opening.where("voto IS NOT NULL"))))
+    so_far = f"OVER ({window((*RUN_KEY, 'day'), 'bar_ts, voto NULLS LAST')} ROWS UNBOUNDED PRECEDING)"
+    return project(timeline, "*", own_vote=f"last(voto, true) {so_far}").where("voto IS NULL").drop("voto")

@@ -12,7 +12,7 @@ from barloom.operators.consensus import vote_changes
 from barloom.operators.experts import RSI_REVERSAL
 from barloom.operators.promotion import daily_tests
 from barloom.operators.relational import project, summarize
-from barloom.operators.seats import Seats, without_each_expert
+from barloom.operators.seats import BENCH_DAY, RUN_KEY, Seats, without_each_expert
 from barloom.operators.votes import EXPERT_VOTES, final_votes, votes_side_by_side
 from barloom.operators.windows import ATR_LABEL, class_vote
 from barloom.plans.trading import history_consensus
@@ -41,17 +41,20 @@ def expert_contribution(
     changes = materialize(vote_changes(final_votes(votes)))
     consensus = history_consensus(spark, tables_dir, rules, seats=seats, changes=changes)
     whole = materialize(project(consensus, "*", panel_direction=fired_direction(rules)))
-    needed = ("day", "close_price", "previous_ts", "panel_direction")
-    runs = without_each_expert(whole, changes, weights, seats, rules, *needed)
+    # The row that ends a day closes everything whatever its consensus, so all runs can share the same days.
+    days = trading_days(whole, *whole.columns)
+    needed = ("close_price", "ends_day", "panel_direction")
+    runs = without_each_expert(days, changes, weights, seats, rules, *needed)
 
-    def outcomes(consensus: DataFrame, keys: tuple[str, ...], run: str, **more: str) -> DataFrame:
-        ledger = trade_bars(trading_days(consensus, *keys, "panel_direction"), rules, keys=keys)
+    def outcomes(ledger: DataFrame, keys: tuple[str, ...], run: str, **more: str) -> DataFrame:
         sums = {f"closes_{run}": "count(razon)", f"pnl_{run}": f"coalesce(sum({exact('final_pnl')}), 0)"}
         return summarize(ledger, keys, **more, **sums)
 
     changed = f"count_if(NOT ends_day AND {fired_direction(rules)} != panel_direction)"
-    without = outcomes(runs, EXPERT_VOTES.keys, "without", changed_bars=changed)
-    compared = without.join(outcomes(whole, HISTORY.keys, "with"), "symbol").selectExpr(
+    ledgers = trade_bars(runs, rules, keys=RUN_KEY, partition_by=BENCH_DAY)
+    without = outcomes(ledgers, EXPERT_VOTES.keys, "without", changed_bars=changed)
+    ledger = trade_bars(trading_days(whole), rules)
+    compared = without.join(outcomes(ledger, HISTORY.keys, "with"), "symbol").selectExpr(
         *(*EXPERT_VOTES.keys, "changed_bars", "closes_with", "closes_without"),
         *(f"double({amount}) AS {amount}" for amount in ("pnl_with", "pnl_without")),
         "double(pnl_with - pnl_without) AS contribution",

@@ -1,6 +1,7 @@
 """Helpers for building input tables and comparing results."""
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import cached_property
@@ -126,6 +127,12 @@ def appended(spark: SparkSession, folder: Path, name: str) -> list[dict]:
     return records(spark.read.parquet(str(folder / "output" / name)).drop("batch"))
 
 
+def shuffles(plans: list[str]) -> list[set[str]]:
+    """The columns that each shuffle in some formatted plans moves."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def grouped(rows: list[dict], *keys: str, order: str | None = None) -> dict:
     """Rows by the value of one key, or by the tuple of several."""
     groups = defaultdict(list)

@@ -10,16 +10,18 @@ import pytest
 
 from barloom import cli
 from barloom.operators.experts import GUARDIAN_RANK, Expert
-from barloom.operators.seats import Seats
+from barloom.operators.seats import BENCH_EXPERTS, Seats, without_each_expert
+from barloom.operators.votes import final_votes
 from barloom.plans.hindsight_sql import FINAL_VOTES
 from barloom.plans.panel import expert_contribution, model_promotion
 from barloom.plans.perception_sql import HISTORY_BARS, MOMENTUM_VOTES, NOISE_GATE
-from barloom.plans.trading import weighted_consensus
+from barloom.plans.trading import history_consensus, weighted_consensus
 from barloom.plans.training_sql import FORWARD_LABELS
-from barloom.rules import GUARDIAN_EXPERT, MOMENTUM_EXPERT, RSI_EXPERT
+from barloom.rules import DEFAULT_RULES, GUARDIAN_EXPERT, MOMENTUM_EXPERT, RSI_EXPERT
+from barloom.sources.tables import read_table
 from tests.made_up import DAY, MINUTE, START, history_of
 from tests.plain.trading import half_even, trade
-from tests.support import Tables, assert_same, grouped, pick, records, saved
+from tests.support import Tables, assert_same, grouped, pick, records, saved, shuffles
 
 KEY = ("symbol", "bar_ts")
 MODELS = ("pattern_v1", "pattern_v2")
@@ -130,6 +132,30 @@ def test_odd_votes_are_gathered_once_for_all_runs(spark, tmp_path, stored_plans)
     assert sum("vote_id" in plan for plan in stored_plans()) == 1
 
 
+@pytest.mark.parametrize("experts", [0, 3 * BENCH_EXPERTS])
+def test_bars_are_copied_for_each_expert_only_after_their_last_shuffle(spark, tmp_path, stored_plans, experts):
+    tables = Tables.create(tmp_path, **restless_panel(experts))
+    assert_same(expert_contribution(spark, tables.path), contributions(tables), ("symbol", "experto_id"), 1e-7)
+    priced = [columns for columns in shuffles(stored_plans()) if "close_price" in columns]
+    assert priced and not any("experto_id" in columns for columns in priced)
+
+
+def test_a_day_with_many_experts_is_spread_over_tasks(spark, tmp_path):
+    tables = Tables.create(tmp_path, **restless_panel(20 * BENCH_EXPERTS))
+    votes, weights = (read_table(spark, tables.path, name) for name in ("expert_votes", "expert_weights"))
+    one_day = history_consensus(spark, tables.path, DEFAULT_RULES).where("symbol = 'A' AND day = '2021-03-15'")
+    runs = without_each_expert(one_day, final_votes(votes), weights, Seats(), DEFAULT_RULES)
+    tasks = runs.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    sizes = [task["count"] for task in tasks]
+    assert max(sizes) < 0.4 * sum(sizes)
+
+
+@pytest.mark.parametrize("empty", ["market_history", "expert_votes", "expert_weights"])
+def test_contributions_with_an_empty_table(spark, tmp_path, empty):
+    tables = Tables.create(tmp_path, **restless_panel(experts=2) | {empty: []})
+    assert_same(expert_contribution(spark, tables.path), contributions(tables), ("symbol", "experto_id"), 1e-7)
+
+
 @pytest.mark.parametrize(("rank", "in_noise"), [(GUARDIAN_RANK - 1, -0.3), (GUARDIAN_RANK + 1, -3.0)])
 def test_a_seated_expert_is_damped_only_before_the_guardian(spark, tmp_path, rank, in_noise):
     history = [bar | {"atr_rel": noise, "macd_val": -1} for bar, noise in zip(history_of({"A": [5, 5]}), (0, 1))]
