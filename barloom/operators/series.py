quote_trading_run: drop repeated ticks in the sort that slices them

Symptom: quote_trading_run wrote 293 MB of shuffle and read 359 MB for 71 MB of input.
Evidence: Ticks were shuffled three times; the first shuffle, 66 MB, only dropped repeats and was read twice.
Fix: Drop repeats after the range shuffle, in its sort. A batch whose copies of one id would flood a task still drops them first.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1173 -> 1067 s, shuffle 3.00 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.58 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3659 -> 3084 s, shuffle 18.04 -> 12.41 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 9.24 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1124 -> 1043 s, shuffle 3.00 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.58 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from barloom.functions.clock import SECONDS_PER_DAY, period_number
-from barloom.operators.relational import derive, project, stack, summarize
+from barloom.operators.relational import derive, project, stack, summarize, top
 from barloom.session import block_rows, materialize
 
 
@@ -148,14 +148,18 @@ class Series:
         frame = "" if last is None else f" ROWS BETWEEN {_bound(first)} AND {_bound(last)}"
         return f"OVER ({window(self.block_keys, 'position')}{frame})"
 
-    def sliced_evenly(self, rows: DataFrame) -> DataFrame:
+    def sliced_evenly(self, rows: DataFrame, distinct: bool = False) -> DataFrame:
         """Add the slice column where the order has no natural periods, as with ids that have gaps.
 
         Rows are sorted into range partitions, and each partition is cut into runs of equal
         length. The ranges come from a random sample, so the result is stored at once: every
-        reader then sees the same slices.
+        reader then sees the same slices. With ``distinct``, the same sort serves to drop repeated rows.
         """
-        ordered = rows.repartitionByRange(*self.keys, self.order).sortWithinPartitions(*self.keys, self.order)
+        sort_key = [*self.keys, self.order]
+        ranged = rows.repartitionByRange(*sort_key)
+        if distinct:
+            ranged = top(ranged, list(dict.fromkeys([*sort_key, *rows.columns])), self.order, 1).drop("place")
+        ordered = ranged.sortWithinPartitions(*sort_key)
         number = f"monotonically_increasing_id() DIV {block_rows(rows.sparkSession)}"
         return materialize(derive(ordered, **{self.slice: number}))
 

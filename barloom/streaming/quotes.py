@@ -134,13 +134,16 @@ def quote_trading_run(
             status: ledger.select(*BAR_KEY, "open_orders", *_AMOUNTS),
         }
 
+    def start_sealing() -> StreamingQuery:
+        return ticks.start_in_order(_timed(ticks.rows.drop("received_at")), TICKS, seal, cheap_to_read=True)
+
     def start_trading() -> StreamingQuery:
         minutes = stream_files(spark, f"{sealed.folder.path}/batch=*", f"bar_ts timestamp, {_BAR_FIELDS}")
         symbols = derive(stack(minutes, backfill), at="unix_micros(bar_ts)").drop("bar_ts").groupBy("symbol")
         trade, no_timers = partial(_trade, cases, rules), GroupStateTimeout.NoTimeout
         return desk.start(symbols.applyInPandasWithState(trade, _LEDGER, _DESK, "append", no_timers), publish)
 
-    pace.run_chain(lambda: ticks.start_in_order(_timed(ticks.rows.drop("received_at")), TICKS, seal), start_trading)
+    pace.run_chain(start_sealing, start_trading)
     shown = ("ema_320", "rsi_val", "adx_val", "atr_rel", "volumen_relativo", "vote_sum", "consenso")
     trades = ("side", "razon", "final_pnl", "open_orders", "total_pnl")
     return bars.read().select(*BAR_KEY, "close_price", "tick_volume", *shown, *trades)

@@ -30,6 +30,7 @@ from tests.support import (
     records,
     run_in_installments,
     run_on_shuffled_files,
+    shuffles,
     write_rows,
 )
 
@@ -143,6 +144,25 @@ def test_live_bars_take_over_from_the_backfill_across_restarts_and_a_failure(spa
     assert max(len(str(row.value)) for row in state_of(spark, tmp_path)) < 1500
 
 
+@pytest.mark.parametrize(("copies", "tick_shuffles"), [(2, 2), (9000, 3)], ids=["few repeats", "a flood"])
+def test_repeated_ticks_cost_a_shuffle_only_as_a_flood(spark, tables, tmp_path, stored_plans, copies, tick_shuffles):
+    ticks = made_up.handover_ticks()
+    repeated = tables.replacing("ticks", ticks + ticks[:1] * copies, tmp_path / "tables")
+    result = quote_trading_run(spark, repeated.path)
+    assert_same(result, [pick(bar, *result.columns) for bar in plain.quote_trading(repeated)[0]], BAR_KEY, 5e-9)
+    assert sum("bid" in columns for columns in shuffles(stored_plans())) == tick_shuffles
+
+
+@pytest.mark.parametrize("bids", [[], [None, None, 0, 2]], ids=["no ticks", "unsound ticks"])
+def test_nothing_is_traded_without_sound_ticks(spark, tmp_path, bids):
+    ticks = [
+        {"tick_id": tick_id, "symbol": "A", "tick_ts": at(600 * tick_id), "bid": bid, "ask": 1, "received_at": START}
+        for tick_id, bid in enumerate(bids)
+    ]
+    tables = Tables.create(tmp_path, ticks=ticks * 2, bars=[], expert_weights=[])
+    assert quote_trading_run(spark, tables.path).isEmpty()
+
+
 def test_a_polling_run_keeps_both_streams_going_until_one_is_stopped(spark, quoted, tmp_path):
     arguments = (spark, quoted.path, str(tmp_path / "output"), Pace(poll_seconds=1))
     running = threading.Thread(target=quote_trading_run, args=arguments, daemon=True)

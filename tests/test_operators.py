@@ -68,6 +68,12 @@ def test_even_slices_stay_small_and_in_order_whatever_the_ids(spark):
         assert max(map(len, grouped(own, "part").values())) <= int(spark.conf.get("spark.barloom.blockRows", "4096"))
 
 
+def test_distinct_slices_drop_only_rows_that_are_equal_in_every_column(spark):
+    rows = project(spark.range(900), name="IF(id % 2 = 0, 'a', NULL)", turn="id % 25", value="nullif(id % 3, 0)")
+    kept = SERIES.sliced_evenly(rows, distinct=True).drop("part")
+    assert_same(kept, records(rows.distinct()), rows.columns)
+
+
 def test_averages_stay_precise_over_many_full_size_blocks(spark, default_sizes):
     rows = spark.range(30_000).selectExpr(
         "'a' AS name", "id AS turn", "id DIV 1440 AS part", "IF(id < 9000, 1e5D, 1D) + 900 * sin(id * id) AS value"
