quote_trading_run: number the polled bars once for the backfill

Symptom: The backfill of quote_trading_run shuffled 71 MB for 23 MB of polled bars.
Evidence: Both readers of the exponential averages scanned, deduplicated and numbered the bars; the second cost 16 MB of shuffle.
Fix: Store the numbered bars once and let both readers use them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1173 -> 1067 s, shuffle 3.00 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.58 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3659 -> 3084 s, shuffle 18.04 -> 12.41 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 9.24 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1124 -> 1043 s, shuffle 3.00 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.58 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -19,13 +19,17 @@ from barloom.operators.indicators import (
     with_indicators,
 )
 from barloom.operators.relational import project, summarize, top
+from barloom.operators.series import POSITION
 from barloom.operators.smoothing import decay
+from barloom.session import materialize
 from barloom.sources.schemas import FAN_SPANS
 
 
 def indicator_states(bars: DataFrame) -> DataFrame:
     """Per series of polled bars, its last bar_ts and the ``RunningIndicators`` after it, as JSON in ``indicators``."""
-    recent = top(with_indicators(bars, ("position", *AVERAGES)), POLLED.keys, "bar_ts DESC", VOLUME_BARS - 1)
+    # The averages read the bars twice, and each reader would gather and number them again.
+    numbered = materialize(POLLED.scan(bars, position=POSITION))
+    recent = top(with_indicators(numbered, AVERAGES), POLLED.keys, "bar_ts DESC", VOLUME_BARS - 1)
     state = {
         "bars": "max(position) + 1",
         "averages": f"max_by(struct({', '.join(AVERAGES)}), bar_ts)",

@@ -1,6 +1,7 @@
 """The streams on Spark's own state, watermarks and timers, and the tick screen that feeds one of them."""
 
 import json
+import re
 import threading
 import time
 from datetime import timedelta
@@ -8,10 +9,14 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barloom.operators.bars import INDICATOR_INPUTS, polled_bars
+from barloom.operators.running import indicator_states
 from barloom.sinks.folders import Folder
 from barloom.sinks.increments import AppendTable, UpsertTable
+from barloom.sinks.output import Output
 from barloom.sources import bus
 from barloom.sources.schemas import INDICATORS
+from barloom.sources.tables import read_table
 from barloom.streaming.alarms import silence_alarm_stream
 from barloom.streaming.alarms_sql import SILENCE_ALARM_STREAM
 from barloom.streaming.matching import pulse_vote_stream
@@ -21,6 +26,7 @@ from barloom.streaming.runner import Pace
 from tests import made_up
 from tests.made_up import START
 from tests.plain import live as plain
+from tests.plain.indicators import final_series, last_bar
 from tests.support import (
     Tables,
     appended,
@@ -163,6 +169,17 @@ def test_nothing_is_traded_without_sound_ticks(spark, tmp_path, bids):
     assert quote_trading_run(spark, tables.path).isEmpty()
 
 
+def test_the_backfill_gathers_the_polled_prices_once(spark, tables, tmp_path, stored_plans):
+    polls = read_table(spark, tables.path, "bars")
+    states = Output(spark, str(tmp_path)).save("states", indicator_states(polled_bars(polls, *INDICATOR_INPUTS)))
+    assert len(re.findall("ReadSchema: .*close_price", "".join(stored_plans()))) == 1
+    found = {(row.symbol, row.timeframe): json.loads(row.indicators) for row in states.collect()}
+    for key, series in final_series(tables.in_arrival_order("bars")).items():
+        assert found[key]["bars"] == len(series)
+        assert found.pop(key)["averages"]["ema_320"] == pytest.approx(last_bar(series)["ema_320"], abs=5e-9)
+    assert not found
+
+
 def test_a_polling_run_keeps_both_streams_going_until_one_is_stopped(spark, quoted, tmp_path):
     arguments = (spark, quoted.path, str(tmp_path / "output"), Pace(poll_seconds=1))
     running = threading.Thread(target=quote_trading_run, args=arguments, daemon=True)
