@@ -23,7 +23,7 @@ _IS_SOUND = f"""is_readable AND ({on(bus.PULSE)} OR
     sequence_id IS NOT NULL AND experto_id IS NOT NULL AND voto IS NOT NULL)"""
 _PULSE_COLUMNS = ("pulse_msg_id", "session_id", "sequence_id", "regime_id")
 _ANSWER = {
-    "delay_s": f"(unix_micros(voted_at) - unix_micros(received_at)) / {MICROS_PER_SECOND}",
+    "delay_s": f"(unix_micros(voted_at) - unix_micros(pulsed_at)) / {MICROS_PER_SECOND}",
     "in_time": "vote_msg_id < pulse_msg_id",
 }
 _COLUMNS = ("pulse_msg_id", "vote_msg_id", *_PULSE_COLUMNS[1:], *_FIELDS[bus.VOTE])
@@ -41,7 +41,7 @@ class Reach:
         A period of time is part of the key, so a packet number that never changes makes no hot key.
         """
         span, period = f"INTERVAL {self.seconds} SECONDS", 2 * self.seconds
-        pulses = project(_pulses(pulses), "*", period=period_number("received_at", period))
+        pulses = project(_pulses(pulses), "*", period=period_number("pulsed_at", period))
         earliest = period_number(f"received_at - {span}", period)
         votes = project(
             votes.where(on(bus.VOTE)),
@@ -51,7 +51,7 @@ class Reach:
             voted_period=f"explode(array({earliest}, {earliest} + 1))",
         )
         answers = f"""session_id = voted_session AND sequence_id = voted_packet AND period = voted_period
-            AND voted_at >= received_at - {span} AND voted_at <= received_at + {span}"""
+            AND voted_at >= pulsed_at - {span} AND voted_at <= pulsed_at + {span}"""
         return project(pulses.join(votes, F.expr(answers), how), *_COLUMNS, **_ANSWER)
 
 
@@ -76,11 +76,11 @@ def pulse_vote_stream(
     log = stream.upserted("log", ("msg_id", "received_at"), sorted_by=["msg_id"])
     clock = stream.upserted("clock", ["topic"])
     relevant = stream.rows.where(bus.on_topics(_FIELDS)).drop("symbol")
-    decoded = bus.decode(relevant, _FIELDS)
+    pulses, votes = (_decoded(relevant, topic, grace_seconds) for topic in _FIELDS)
 
     def step(batch: DataFrame, batch_id: int) -> Writes:
         batch = materialize(batch)
-        joined, arrived = batch.where("msg_id IS NULL"), batch.where("msg_id IS NOT NULL").select(decoded.columns)
+        joined, arrived = batch.where("msg_id IS NULL"), batch.where("msg_id IS NOT NULL").select(pulses.columns)
         sound, times = arrived.where(_IS_SOUND).distinct(), summarize(arrived, ["topic"], reached="max(received_at)")
         earlier = [clock.as_of(batch_id - 1)] if batch_id else []
         writes = {
@@ -101,19 +101,30 @@ def pulse_vote_stream(
                 writes |= {answers: stack(*found).distinct(), late: in_doubt.where(F.col("received_at") <= watermark)}
         return writes
 
-    pulses, votes = (_once_each(relevant, topic, grace_seconds) for topic in _FIELDS)
-    stream.run(stack(reach.pairs(pulses, votes, "left"), decoded), step)
+    # The join must come first: Spark hands the watermark only to the first reader of a shared shuffle.
+    stream.run(stack(reach.pairs(_once_each(pulses), _once_each(votes), "left"), pulses, votes), step)
     answered = answers.read()
     waiting = _pulses(log.read()).select(*_PULSE_COLUMNS).join(answered, "pulse_msg_id", "anti")
     return stack(answered, waiting)
 
 
 def _pulses(messages: DataFrame) -> DataFrame:
-    return project(messages.where(on(bus.PULSE)), "msg_id AS pulse_msg_id", *_PULSE_COLUMNS[1:], "received_at")
+    pulses = messages.where(on(bus.PULSE))
+    return project(pulses, "msg_id AS pulse_msg_id", *_PULSE_COLUMNS[1:], pulsed_at="received_at")
 
 
-def _once_each(messages: DataFrame, topic: str, grace_seconds: int) -> DataFrame:
-    """A topic's sound messages without repeats. The other topic moves the watermark too, in case this one stops."""
+def _decoded(messages: DataFrame, topic: str, grace_seconds: int) -> DataFrame:
+    """A topic's messages with their fields. The other topic moves the watermark too, in case this one stops.
+
+    Dropping repeats needs the shuffle by id anyway. The log reads the same one, so a payload is parsed once.
+    """
     clocked = messages.withWatermark("received_at", f"{grace_seconds} seconds").withColumnRenamed("topic", "sent_on")
-    own = computed_once(clocked, topic="sent_on").where(on(topic))
-    return bus.decode(own, _FIELDS).where(_IS_SOUND).dropDuplicatesWithinWatermark(["msg_id"])
+    own = computed_once(clocked, topic="sent_on").where(on(topic)).select(messages.columns)
+    return bus.decode(own, _FIELDS).repartition("msg_id")
+
+
+def _once_each(decoded: DataFrame) -> DataFrame:
+    """The sound messages without repeats."""
+    # Filters and column pruning stop here, which keeps the shuffle the same as the log's.
+    whole = computed_once(decoded, content="struct(* EXCEPT (msg_id, received_at))")
+    return whole.select("msg_id", "received_at", "content.*").where(_IS_SOUND).dropDuplicatesWithinWatermark(["msg_id"])

@@ -22,7 +22,7 @@ from barloom.streaming.alarms_sql import SILENCE_ALARM_STREAM
 from barloom.streaming.matching import pulse_vote_stream
 from barloom.streaming.quotes import late_tick_stream, quote_trading_run
 from barloom.streaming.quotes_sql import LATE_TICK_STREAM
-from barloom.streaming.runner import Pace
+from barloom.streaming.runner import Pace, Stream
 from tests import made_up
 from tests.made_up import START
 from tests.plain import live as plain
@@ -228,6 +228,43 @@ def test_pulses_meet_their_votes_as_in_a_plain_join(spark, tables, tmp_path, run
     assert_same(appended(spark, tmp_path, "answers"), answers, ANSWER_KEY)
 
 
+def test_the_log_shares_the_scans_of_pulses_and_votes(spark, tables, monkeypatch):
+    start, queries = Stream.start, []
+
+    def recorded(*arguments):
+        queries.append(start(*arguments))
+        return queries[-1]
+
+    monkeypatch.setattr(Stream, "start", recorded)
+    assert_same(pulse_vote_stream(spark, tables.path), plain.pulse_votes(tables), ANSWER_KEY)
+    scanned = sum(batch.numInputRows for query in queries for batch in query.recentProgress)
+    assert 0 < scanned <= 2 * len(tables.rows("bus_messages"))
+
+
+def test_unsound_messages_neither_match_nor_hide_a_sound_one_with_their_id(spark, tmp_path):
+    # The payloads are made up for the test, some of them deliberately broken.
+    vote = '{"experto_id": "a", "voto": 1}'
+    sent = [
+        (0, bus.PULSE, 1, None),
+        (0, bus.PULSE, 1, '{"regime_id": 5}'),
+        (1, bus.VOTE, 1, '{"experto_id": "a", "voto": "1"}'),
+        (1, bus.VOTE, 1, vote),
+        (2, bus.PULSE, None, "{}"),
+        (3, bus.VOTE, None, vote),
+        (4, bus.VOTE, 1, vote[:-1]),
+        (5, bus.PULSE, 1, ""),
+        (6, None, 1, vote),
+    ]
+    envelope = {"session_id": 1, "symbol": "A", "received_at": START}
+    messages = [envelope | dict(zip(("msg_id", "topic", "sequence_id", "payload"), message)) for message in sent]
+    result = pulse_vote_stream(spark, Tables.create(tmp_path, bus_messages=messages * 2).path)
+    assert sorted(result.select(*ANSWER_KEY, "regime_id", "voto").collect()) == [(0, 1, 5, 1), (2, None, None, None)]
+
+
+def test_an_empty_bus_gives_no_answers(spark, tmp_path):
+    assert pulse_vote_stream(spark, Tables.create(tmp_path, bus_messages=[]).path).isEmpty()
+
+
 def test_the_watermark_frees_the_state_and_late_messages_are_listed(spark, tmp_path):
     recording = Bus(spark, pulse_vote_stream, tmp_path)
 
